@@ -15,13 +15,15 @@ def _with_shared_relations(sql: str) -> str:
     uses = re.match(r"-- uses: (.*)\n", sql)
     if not uses:
         return sql
-    relations = ",\n".join(
-        f"{name} AS (\n{_with_shared_relations((_PACKAGE / 'sql' / f'{name}.sql').read_text())})"
-        for name in uses.group(1).split(", ")
-    )
+    relations = ",\n".join(f"{name} AS (\n{shared_relation(name)})" for name in uses[1].split(", "))
     return f"WITH {relations}\nSELECT * FROM (\n{sql[uses.end() :]})\n"
 
 
+def shared_relation(name: str) -> str:
+    """The self-contained statement of one shared relation."""
+    return _with_shared_relations((_PACKAGE / "sql" / f"{name}.sql").read_text())
+
+
 def sql_definitions() -> dict[str, str]:
     """One self-contained statement per job that has a definition, by the job's name."""
     files = sorted(_PACKAGE.glob("*/sql/*.sql"))

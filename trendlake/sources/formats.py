@@ -21,9 +21,14 @@ JSON = FileFormat("json", read_options={"mode": "FAILFAST"})
 TEXT_LINES = FileFormat("text", {"lineSep": "\n"}, {"lineSep": "\n"})
 
 # UTF-8 with a header, CRLF, minimal quoting and doubled quotes. Spark's defaults would trim
-# padding, treat backslashes as escapes, split records at carriage returns and ignore a header
-# that lists the columns in another order.
-_CSV_DIALECT = {"header": "true", "encoding": "UTF-8", "escape": '"'}
+# padding, treat backslashes and NUL as escapes, split records at carriage returns and ignore a
+# header that lists the columns in another order.
+_CSV_DIALECT = {
+    "header": "true",
+    "encoding": "UTF-8",
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+}
 LANDING_CSV = FileFormat(
     "csv",
     read_options={**_CSV_DIALECT, "multiLine": "true", "enforceSchema": "false"},

@@ -55,7 +55,9 @@ class Table:
         """The table's rows, by its catalog name."""
         if self._storage.exists(_PENDING_SWAP):
             raise RuntimeError(f"{self.name} is being replaced; wait for its job or run it again")
-        if not self._is_registered():
+        if self._is_registered():
+            self.spark.catalog.refreshTable(self.name)
+        else:
             self.register()
         return self._with_empty_partition_values(self.spark.table(self.name))
 
