@@ -90,11 +90,12 @@ def test_cleaning_deletes_line_feeds_and_quotes_only(spark):
 
 
 @given(texts_from("a", "B", " ", "|", "[none]", "[NONE]", "É", "Σ", "İ", "\t", "\r"))
-def test_tags_are_trimmed_lowered_and_listed_once(spark, texts):
+def test_tags_are_trimmed_and_lowered(spark, texts):
     def tags(value):
-        return sorted({piece.strip(" ").lower() for piece in value.split("|")} - {"", "[none]"})
+        pieces = (piece.strip(" ").lower() for piece in value.split("|"))
+        return [piece for piece in pieces if piece not in ("", "[none]")]
 
-    assert list(map(sorted, applied(spark, text.split_tags, texts))) == list(map(tags, texts))
+    assert applied(spark, text.split_tags, texts) == list(map(tags, texts))
 
 
 def test_landing_keys_name_region_and_run(spark):

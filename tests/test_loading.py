@@ -43,8 +43,8 @@ def test_cleansing_appends_one_file_per_small_region_and_run(spark, sample_data,
 
 def test_passing_and_quarantined_rows_add_up_to_the_input(spark, odd_data, lake):
     validate_raw_statistics(spark, odd_data, lake)
-    passed = rows_of(lake.table("valid_statistics", ["region"]).read())
-    failed = rows_of(lake.table("quarantined_statistics").read().drop("reasons"))
+    passed = rows_of(spark.table(lake.name("valid_statistics")))
+    failed = rows_of(spark.table(lake.name("quarantined_statistics")).drop("reasons"))
     assert passed and failed
     assert_same_rows(passed + failed, duckdb_rows("FROM raw_statistics", odd_data))
 

@@ -240,7 +240,7 @@ def test_frequent_pairs_are_exact_however_baskets_are_split(frame, min_baskets,
     assert_same_rows(
         rows_of(frequent_pairs(members, min_baskets, block_size)),
         [
-            {"a": a, "b": b, "n_both": n, "n_a": singles[a], "n_b": singles[b]}
+            {"a": a, "b": b, "n_both": n, "n_a": singles[a], "n_b": singles[b], "n_baskets": len(baskets)}
             for (a, b), n in pairs.items()
             if n >= min_baskets
         ],

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tests.building import snapshot
 from tests.comparing import assert_same_rows, duckdb_rows, local, rows_of
 from tests.stopping import Stopped, stopping_at
-from trendlake.operators.ranking import replace_rows
 from trendlake.plans.publishing import compact, compact_table, write_manifest, write_with_modes
 from trendlake.session import literal_rows, materialize, shared_folder
 from trendlake.sources.storage import Storage
@@ -78,10 +77,12 @@ def test_a_repeated_load_replaces_itself(lake, rows):
         lake.table("plain").add(rows("us1"), "a")
 
 
-def test_a_merge_leaves_other_partitions_alone(lake, rows):
+@pytest.mark.parametrize("max_key_bytes", [0, 1 << 20], ids=["shuffled", "broadcast"])
+def test_a_merge_leaves_other_partitions_alone(lake, rows, monkeypatch, max_key_bytes):
+    monkeypatch.setattr("trendlake.sources.table.MAX_BROADCAST_KEY_BYTES", max_key_bytes)
     table = lake.table("t", ["region"])
     before = table.write(rows("us1 us2 ca1")).inputFiles()
-    merged = table.merge(rows("us2 us3"), lambda old, new: replace_rows(old, new, ["region", "n"]))
+    merged = table.upsert(rows("us2 us3"), ["region", "n"])
     assert words(merged) == "ca1 us1 us2 us3"
     assert set(before) & set(merged.inputFiles()) == {file for file in before if "region=ca" in file}
 

@@ -19,7 +19,7 @@ _PERIOD_LENGTHS = {"month": 7, "day": 10}
 def parse_trending_date(text: Column) -> Column:
     """Read a chart day, written year.day.month: '24.05.01' is 5 January 2024. Null if not real."""
     year, day, month = (F.substring(text, start, 2) for start in (1, 4, 7))
-    iso_date = F.concat_ws("-", F.concat(F.lit("20"), year), month, day)
+    iso_date = F.concat(F.lit("20"), year, F.lit("-"), month, F.lit("-"), day)
     return F.when(matches(text, r"\d\d\.\d\d\.\d\d"), iso_date.try_cast("date"))
 
 

@@ -20,7 +20,7 @@ _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _EXACT_INTEGER = r"-?\d{1,38}+(?![\d.eE])"
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][-+]?\d++)?"
 _VALUE_END = r"(?=\s*+[,\]}])"
-_MAYBE_RESPELLED = rf"[:,\[]\s*+-?(?:\d++[.eE][-+\deE]++|\d{{39,}}+){_VALUE_END}"
+_MAYBE_RESPELLED = rf"\d(?:[.eE][-+\deE]++|\d{{38,}}+){_VALUE_END}"
 _NEXT_RESPELLED = rf'\G((?:[^"\d-]++|{_STRING}|{_EXACT_INTEGER})*+)({_NUMBER}){_VALUE_END}'
 
 # The kind of a value, by how the name of its variant type starts.
@@ -29,6 +29,7 @@ _KINDS = {
     "BOO": "boolean",
     "BIG": "long",
     "DEC": "double",
+    "DOU": "double",
     "STR": "string",
     "ARR": "array",
     "OBJ": "object",
@@ -60,6 +61,11 @@ def is_json_object(value: Column) -> Column:
     return value.try_cast("struct<>").isNotNull()
 
 
+def json_elements(value: Column) -> Column:
+    """An array as a Spark array of values; null for anything else."""
+    return value.try_cast("array<variant>")
+
+
 def json_kind(value: Column) -> Column:
     """'null', 'boolean', 'long', 'double', 'string', 'array' or 'object'; null if missing.
 
@@ -72,10 +78,8 @@ def json_kind(value: Column) -> Column:
 
 def json_scalar(value: Column) -> Column:
     """A string unchanged, a number as written, 'true' or 'false'; null for anything else."""
-    text = value.try_cast("string")
-    looks_nested = F.ascii(text).isin(ord("{"), ord("["))
-    nested = looks_nested & (F.schema_of_variant(value) != "STRING")
-    return F.when(~nested, F.ltrim(text, F.lit(_MARK)))
+    is_nested = is_json_object(value) | json_elements(value).isNotNull()
+    return F.when(is_nested, None).otherwise(F.ltrim(value.try_cast("string"), F.lit(_MARK)))
 
 
 def json_string(value: Column) -> Column:

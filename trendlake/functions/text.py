@@ -1,5 +1,6 @@
 """Cleaning, quoting and splitting free text."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -12,16 +13,6 @@ TAG_SEPARATOR = "|"
 NO_TAGS = "[none]"
 
 
-def column(name: str) -> Column:
-    """The column with exactly this name, whatever dots or backticks it contains."""
-    return F.col(quote_name(name))
-
-
-def quote_name(name: str) -> str:
-    """Quote one identifier for SQL."""
-    return "`" + name.replace("`", "``") + "`"
-
-
 def clean_text(text: Column) -> Column:
     """Delete line feeds and double quotes, leaving no space. Everything else stays."""
     for character in DELETED_CHARACTERS:
@@ -51,7 +42,9 @@ def join_tags(tags: Column) -> Column:
 
 
 def split_tags(tags: Column) -> Column:
-    """The different tags of a joined list, trimmed of spaces and in lower case."""
-    trimmed_piece = f"[^{TAG_SEPARATOR} ](?:[^{TAG_SEPARATOR}]*[^{TAG_SEPARATOR} ])?"
-    pieces = F.regexp_extract_all(F.lower(tags), F.lit(trimmed_piece), 0)
-    return F.array_distinct(F.array_remove(pieces, NO_TAGS))
+    """The tags of a joined list, trimmed of spaces and in lower case; repeats stay."""
+    separator = re.escape(TAG_SEPARATOR)
+    is_padded = tags.contains(f" {TAG_SEPARATOR}") | tags.contains(f"{TAG_SEPARATOR} ")
+    unpadded = F.when(is_padded, F.regexp_replace(tags, f" *{separator} *", TAG_SEPARATOR))
+    pieces = F.split(F.lower(F.trim(unpadded.otherwise(tags))), separator)
+    return F.array_remove(F.array_remove(pieces, ""), NO_TAGS)

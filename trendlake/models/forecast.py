@@ -13,8 +13,9 @@ from trendlake.session import materialize
 from trendlake.snapshots import video_snapshots
 from trendlake.sources.inputs import read_input
 
-# The situations that are looked up, from the most telling to the vaguest.
-_SITUATIONS = (("age", "pace"), ("age",), ("days_charted",), ())
+# What describes a situation, from the vaguest to the most telling. A forecast uses the most telling
+# description for which there were enough examples.
+_SITUATIONS = ((), ("days_charted",), ("age",), ("age", "pace"))
 _MIN_EXAMPLES = 20
 
 # Videos older than this are alike. Growth is a logarithm, counted in steps of 1 / _GROWTH_STEPS.
@@ -75,17 +76,19 @@ def forecast_views(statistics: DataFrame, forecast_from: str) -> DataFrame:
     days, start = materialize(daily_views(statistics)), F.lit(forecast_from).cast("date")
     examples = days.where(F.col("actual_views").isNotNull() & (F.date_add("snapshot_date", 1) < start))
     model = materialize(growth_table(examples))
+    overall_key, *keys = _situation_keys()
     targets = days.where(F.col("snapshot_date") >= start)
-    for level, key in enumerate(_situation_keys()):
+    growth = [model.where(F.col("situation") == overall_key).select("growth").scalar(), F.lit(0.0)]
+    for level, key in enumerate(keys):
         lookup = model.toDF(f"situation_{level}", f"growth_{level}")
         targets = targets.join(lookup, key == F.col(f"situation_{level}"), "left")
-    growth = F.coalesce(*(f"growth_{level}" for level in range(len(_SITUATIONS))), F.lit(0.0))
+        growth.insert(0, F.col(f"growth_{level}"))
     return targets.select(
         "video_id",
         "snapshot_date",
         "views",
         "actual_views",
-        (F.col("views") * F.exp(growth)).alias("forecast_views"),
+        (F.col("views") * F.exp(F.coalesce(*growth))).alias("forecast_views"),
     )
 
 

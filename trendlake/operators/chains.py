@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trendlake.operators.joins import join_per_key
 from trendlake.session import materialize
 
 # Chains with more links than this are not gathered into one row.
@@ -115,7 +116,7 @@ def _walk_by_doubling(links: DataFrame, chain: Sequence[str]) -> DataFrame:
         F.col("step") == F.col("last"), F.col("next_token"), F.col("furthest") == F.col("last")
     )
     return (
-        walked.join(last.join(furthest, list(chain)), list(chain))
+        join_per_key(walked, last.join(furthest, list(chain)), chain)
         .withColumn("ending", ending)
         .drop("last", "furthest")
     )
@@ -134,6 +135,6 @@ def follow_chains(
     long_chains = links.groupBy(*chain).count().where(F.col("count") > max_gathered).select(*chain)
     if long_chains.isEmpty():
         return _walk_gathered(links, chain)
-    short = _walk_gathered(links.join(long_chains, chain, "left_anti"), chain)
-    long = _walk_by_doubling(materialize(links.join(long_chains, chain, "left_semi")), chain)
-    return short.unionByName(long)
+    short = _walk_gathered(join_per_key(links, long_chains, chain, "anti"), chain)
+    long = materialize(join_per_key(links, long_chains, chain, "semi"))
+    return short.unionByName(_walk_by_doubling(long, chain))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from trendlake.functions.casts import is_blank, to_bigint, to_boolean
 from trendlake.functions.json import json_kind, json_member, json_members, json_text
-from trendlake.functions.text import column
+from trendlake.functions.columns import column
 from trendlake.operators.naming import MAX_COLUMNS, name_columns, sourced
 from trendlake.session import collect_bounded
 

@@ -8,6 +8,7 @@ edges never grows, and a hub's neighbours are only ever aggregated or joined, ne
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trendlake.operators.joins import join_per_key
 from trendlake.session import materialize
 
 
@@ -20,7 +21,7 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hang each node's greater neighbours from the least node around it."""
     least = edges.groupBy(F.col("node").alias("parent")).agg(F.min("parent").alias("least"))
-    return edges.join(least, "parent", "left").select(
+    return join_per_key(edges, least, ["parent"], "left").select(
         "node", F.coalesce("least", "parent").alias("parent")
     )
 
@@ -29,7 +30,9 @@ def _small_star(edges: DataFrame) -> DataFrame:
     """Hang each node and its lesser neighbours from the least of them."""
     least = edges.groupBy("node").agg(F.min("parent").alias("least"))
     moved = F.when(F.col("parent") == F.col("least"), F.col("node")).otherwise(F.col("parent"))
-    return edges.join(least, "node").select(moved.alias("node"), F.col("least").alias("parent"))
+    return join_per_key(edges, least, ["node"]).select(
+        moved.alias("node"), F.col("least").alias("parent")
+    )
 
 
 def _is_forest_of_stars(edges: DataFrame) -> bool:

@@ -12,7 +12,7 @@ from trendlake.functions.csv import (
     csv_value,
     is_whole_record,
 )
-from trendlake.operators.documents import evaluated_once
+from trendlake.functions.columns import evaluated_once
 from trendlake.operators.naming import sourced
 
 

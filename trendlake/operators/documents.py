@@ -3,27 +3,22 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trendlake.functions.columns import evaluated_once
 from trendlake.functions.json import keep_number_spelling
 
 
-def evaluated_once(value: Column) -> Column:
-    """Select a costly expression so that later filters use its result.
-
-    Catalyst copies a projected expression into every filter that it pushes below the projection.
-    It pushes no such filter below a generator.
-    """
-    return F.explode(F.array(value))
-
-
-def parse_documents(rows: DataFrame, text: Column, schema: str, name: str) -> DataFrame:
-    """Add a column with the text read as the declared struct, or null if it is not one JSON object.
+def parse_documents(
+    rows: DataFrame, text: Column, schema: str, name: str, *, as_written: bool = True
+) -> DataFrame:
+    """Add a column with the text read as the declared struct; null unless it is one JSON object.
 
     Unlike with `from_json`, a wrongly shaped value turns only itself into null and leaves its
-    neighbours alone. Read the variant leaves with `trendlake.functions.json`.
+    neighbours alone. Read the variant leaves with `trendlake.functions.json`. Jobs that never turn
+    a number into text can switch `as_written` off, which saves a pass over the text.
     """
     # The parser stops after the first value. As the first of two array elements, a document has
     # to end where its text ends.
-    wrapped = keep_number_spelling(F.concat(F.lit("["), text, F.lit(",0]")))
+    wrapped = F.concat(F.lit("["), keep_number_spelling(text) if as_written else text, F.lit(",0]"))
     elements = F.try_parse_json(wrapped).try_cast(f"array<{schema}>")
     return rows.select("*", evaluated_once(elements).alias(name)).withColumn(
         name, F.when(F.size(name) == 2, F.get(name, 0))

@@ -14,8 +14,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from trendlake.functions.json import json_kind, json_member, json_members, json_scalar, json_text
-from trendlake.functions.text import column
+from trendlake.functions.json import (
+    json_elements,
+    json_kind,
+    json_member,
+    json_members,
+    json_scalar,
+    json_text,
+)
+from trendlake.functions.columns import column
 from trendlake.operators.naming import MAX_COLUMNS, columns_by_source, name_columns, sourced
 from trendlake.session import collect_bounded
 
@@ -108,7 +115,7 @@ def flatten(
     def value_of(leaf: Leaf) -> Column:
         value = json_member(F.col(objects), leaf.path)
         if leaf.is_array:
-            return F.transform(value.try_cast("array<variant>"), json_text)
+            return F.transform(json_elements(value), json_text)
         return json_scalar(value)
 
     flat = (sourced(value_of(leaf), names[leaf.source], leaf.source) for leaf in leaves)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from trendlake.functions.casts import from_text
-from trendlake.functions.text import column
+from trendlake.functions.columns import column
 
 
 class ColumnMapping(NamedTuple):

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, NullType, StructType
 
-from trendlake.functions.text import column
+from trendlake.functions.columns import column
 
 # The names that lead to a field, with None for a step into an array's or a map's values. The empty
 # path stands for the rows themselves.

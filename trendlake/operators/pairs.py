@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendlake.operators.ranking import top_per_group
-from trendlake.session import materialize
+from trendlake.session import materialize, run_together
 
 # The number of items that are gathered into one row; baskets with more are wide.
 BLOCK_SIZE = 256
@@ -72,31 +72,41 @@ def _total(occurrences: DataFrame) -> DataFrame:
     return occurrences.groupBy("a", "b").agg(F.sum("n").alias("n"))
 
 
+def _count_with_wide_baskets(
+    members: DataFrame, wide_baskets: DataFrame, min_baskets: int, block_size: int
+) -> DataFrame:
+    narrow = members.join(wide_baskets, "basket", "anti")
+    wide = materialize(members.join(wide_baskets, "basket"))
+    widest_first = [F.desc("width"), F.asc("basket")]
+    deferred = top_per_group(wide, ["item"], widest_first, min_baskets - 1).select("item", "basket")
+    paired = _pairs_by_blocks(wide.join(deferred, ["item", "basket"], "anti"), block_size)
+    found = materialize(_total(_pairs_within(_gather(narrow, "basket")).unionByName(paired)))
+    return _total(found.unionByName(_probe(found, deferred, wide)))
+
+
 def frequent_pairs(members: DataFrame, min_baskets: int, block_size: int = BLOCK_SIZE) -> DataFrame:
-    """Items `a` < `b` that share at least `min_baskets` baskets, with `n_both`, `n_a` and `n_b`.
+    """Items `a` < `b` that share at least `min_baskets` baskets.
 
+    Returns `n_both`, each item's own baskets `n_a` and `n_b`, and the number of all, `n_baskets`.
     `members` has one row per `basket` and `item`. It is read several times, so pass it stored.
     """
-    counts = members.groupBy("item").count().where(F.col("count") >= min_baskets)
-    frequent = members.join(counts, "item", "semi")
+    item_counts = members.groupBy("item").count().where(F.col("count") >= min_baskets)
     widths = members.groupBy("basket").agg(F.count("*").alias("width"))
-    wide_baskets = widths.where(F.col("width") > block_size)
-
-    if wide_baskets.isEmpty():
-        pairs = _total(_pairs_within(_gather(frequent, "basket")))
+    counts, (n_baskets, widest) = run_together(
+        members.sparkSession,
+        lambda: materialize(item_counts),
+        widths.agg(F.count("*"), F.max("width")).first,
+    )
+    frequent = members.join(counts, "item", "semi")
+    if n_baskets and widest > block_size:
+        wide_baskets = materialize(widths.where(F.col("width") > block_size))
+        pairs = _count_with_wide_baskets(frequent, wide_baskets, min_baskets, block_size)
     else:
-        narrow = frequent.join(wide_baskets, "basket", "anti")
-        wide = materialize(frequent.join(wide_baskets, "basket"))
-        widest_first = [F.desc("width"), F.asc("basket")]
-        deferred = top_per_group(wide, ["item"], widest_first, min_baskets - 1)
-        deferred = deferred.select("item", "basket")
-        paired = _pairs_by_blocks(wide.join(deferred, ["item", "basket"], "anti"), block_size)
-        found = materialize(_total(_pairs_within(_gather(narrow, "basket")).unionByName(paired)))
-        pairs = _total(found.unionByName(_probe(found, deferred, wide)))
-
+        pairs = _total(_pairs_within(_gather(frequent, "basket")))
     return (
         pairs.where(F.col("n") >= min_baskets)
         .join(counts.toDF("a", "n_a"), "a")
         .join(counts.toDF("b", "n_b"), "b")
         .select("a", "b", F.col("n").alias("n_both"), "n_a", "n_b")
+        .withColumn("n_baskets", F.lit(n_baskets).cast("bigint"))
     )

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trendlake.functions.text import column
+from trendlake.functions.columns import column
 
 # Each range of values that is sorted in one task spans about 1% of its values' size.
 _RANGES_PER_DOUBLING = 64

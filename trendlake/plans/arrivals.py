@@ -60,4 +60,5 @@ def reconcile_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
         read_input(spark, data_dir, name).select("object_key", "landed_at")
         for name in ("landing_files", "dimension_docs")
     )
-    return reconcile(read_input(spark, data_dir, "arrival_events"), files.unionByName(documents))
+    events = read_documents(spark, data_dir, "arrival_events")
+    return reconcile(events, files.unionByName(documents))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendlake.functions.json import is_json_object, json_member, json_members
-from trendlake.functions.text import column
+from trendlake.functions.columns import column
 from trendlake.operators.choice import observe_json_kinds, resolve_json_choices, value_of_kind
 from trendlake.operators.flatten import find_leaves, flatten, leaf_column, refuse_collisions
 from trendlake.operators.naming import columns_by_source

@@ -1,8 +1,6 @@
 """The category and region dimensions: reducing them to one row per key, landing and merging them.
 
-Both grow by appending, so their keys repeat, and a plain join would multiply facts. No join is
-hinted: the planner broadcasts a dimension while its size is under the session's threshold, and
-beyond that shuffles it and splits skewed keys.
+Both grow by appending, so their keys repeat, and a plain join would multiply facts.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,6 +8,7 @@ from pyspark.sql import functions as F
 
 from trendlake.functions.json import json_bigint, json_string
 from trendlake.functions.keys import key_region
+from trendlake.operators.joins import join_per_key
 from trendlake.operators.ranking import keep_greatest
 from trendlake.schemas import DIMENSION_ITEM_SCHEMA
 from trendlake.session import run_together
@@ -43,6 +42,16 @@ def region_names(regions: DataFrame) -> DataFrame:
     return named.groupBy("region").agg(F.max("region_name").alias("region_name"))
 
 
+def with_category_title(statistics: DataFrame, categories: DataFrame, how: str) -> DataFrame:
+    """Add `category_title`; an 'inner' join drops the rows that have none and a 'left' keeps them."""
+    return join_per_key(statistics, category_titles(categories), ["category_id"], how)
+
+
+def with_region_name(statistics: DataFrame, regions: DataFrame) -> DataFrame:
+    """Add `region_name`, null if the region has none."""
+    return join_per_key(statistics, region_names(regions), ["region"], "left")
+
+
 def _items(key: str, title: str) -> Column:
     """Aggregate one row per key into a document's items, ordered by key."""
     entries = F.sort_array(F.collect_list(F.when(F.col(title).isNotNull(), F.struct(key, title))))
@@ -166,9 +175,10 @@ def merge_category_documents(documents: DataFrame, target: Table, problems: Tabl
         skipped.select("object_key", F.lit("skipped_item").alias("problem"), "item_no"),
         allowMissingColumns=True,
     )
+    incoming = _current_titles(entries, "inserted")
     merged, _ = run_together(
         target.spark,
-        lambda: target.merge(_current_titles(entries, "inserted"), _merge_titles),
+        lambda: target.merge(incoming, _REGIONAL_CATEGORY, _merge_titles),
         lambda: problems.write(reported, "overwrite"),
     )
     return merged

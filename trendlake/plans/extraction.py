@@ -9,7 +9,7 @@ from trendlake.functions.dates import format_trending_date
 from trendlake.functions.json import is_json_object, json_member, json_scalar
 from trendlake.functions.keys import landing_key
 from trendlake.functions.text import clean_text, flag_text, join_tags, quoted_line
-from trendlake.operators.documents import evaluated_once
+from trendlake.functions.columns import evaluated_once
 from trendlake.schemas import EXTRACTED_REGIONS, LANDING_COLUMNS, LANDING_TYPES
 from trendlake.session import run_together
 from trendlake.sources.formats import LANDING_CSV, TEXT_LINES

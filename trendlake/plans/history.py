@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendlake.functions.dates import period_name
-from trendlake.operators.ranking import keep_greatest, replace_rows
+from trendlake.operators.ranking import keep_greatest
 from trendlake.plans.cleansing import cleanse, select_regions
 from trendlake.session import collect_bounded, materialize, run_together
 from trendlake.snapshots import (
@@ -47,7 +47,7 @@ def dedupe_snapshots(spark: SparkSession, data_dir: str, lake: Lake | None = Non
     target = (lake or Lake.scratch(spark)).table("snapshots", ["region"])
     winners = newest_snapshots(read_input(spark, data_dir, "video_statistics"))
     counts = ("views", "likes", "dislikes", "comment_count")
-    return target.write(winners, "overwrite").select(
+    return target.write(winners, "overwrite", rebalance=False).select(
         *SNAPSHOT_KEY, "title", "category_id", *counts, "loaded_at", "n_rows"
     )
 
@@ -81,7 +81,7 @@ def merge_snapshots(
     incoming = keyed.withColumn("merge_action", F.lit(new_rows_are))
     merged, _ = run_together(
         target.spark,
-        lambda: target.merge(incoming, _newest_of),
+        lambda: target.merge(incoming, SNAPSHOT_KEY, _newest_of),
         lambda: unkeyed.add(dated.where(~has_snapshot_key()).drop("snapshot_date"), load_id),
     )
     return merged
@@ -134,7 +134,7 @@ def refresh_summary(statistics: DataFrame, summary: Table, since: str) -> DataFr
     )
     action = F.when(F.bool_and(is_new), "inserted").otherwise("updated")
     fresh = _daily_figures(with_snapshot_date(rows), action)
-    return summary.merge(fresh, lambda old, new: replace_rows(old, new, ["region", "snapshot_date"]))
+    return summary.upsert(fresh, ["region", "snapshot_date"])
 
 
 def refresh_daily_summary(

@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from trendlake.functions.casts import BOOLEAN, DECIMAL, INTEGER, matches
 from trendlake.functions.csv import csv_fields, csv_first_record, csv_header, is_whole_record
 from trendlake.functions.keys import key_region, key_run_time
-from trendlake.functions.text import column, quote_name
+from trendlake.functions.columns import column, quote_name
 from trendlake.operators.csv_files import bad_records, bind_records, split_files
+from trendlake.operators.joins import join_per_key
 from trendlake.operators.naming import MAX_COLUMNS, columns_by_source, name_columns
 from trendlake.plans.cleansing import cleanse
 from trendlake.plans.extraction import with_empty_text
 from trendlake.schemas import CLEANSED_REGIONS, LANDING_COLUMNS
-from trendlake.session import collect_bounded, literal_rows, run_together
+from trendlake.session import collect_bounded, literal_rows, materialize, run_together
 from trendlake.sources import catalog
 from trendlake.sources.inputs import read_documents, read_input
 from trendlake.sources.lake import Lake
@@ -64,13 +65,7 @@ def landing_csv_to_parquet(
 
 def audit_files(files: DataFrame) -> DataFrame:
     """Per file: how its header compares with the layout, its records, and which file it repeats."""
-    digested = files.select("object_key", F.unhex(F.sha2("csv_text", 256)).alias("digest"), "csv_text")
-    originals = (
-        digested.groupBy("digest")
-        .agg(F.min("object_key").alias("original"), F.count("*").alias("n_files"))
-        .where(F.col("n_files") > 1)
-    )
-
+    digested = files.select("object_key", "csv_text", F.sha2("csv_text", 256).alias("digest"))
     header, expected = F.col("header"), F.lit(list(LANDING_COLUMNS))
     n_missing = F.size(F.array_except(expected, header))
     status = (
@@ -80,7 +75,7 @@ def audit_files(files: DataFrame) -> DataFrame:
         .otherwise("different")
     )
     good = F.filter("records", lambda record: is_whole_record(csv_fields(record), F.size(header)))
-    audited = split_files(digested).select(
+    described = split_files(digested).select(
         "object_key",
         "digest",
         status.alias("header_status"),
@@ -89,8 +84,17 @@ def audit_files(files: DataFrame) -> DataFrame:
         F.size(good).cast("bigint").alias("n_good"),
         F.size("records").alias("n_records"),
     )
-    is_copy = (F.col("n_good") > 0) & (F.col("original") != F.col("object_key"))
-    return audited.join(originals, "digest", "left").select(
+
+    # Stored, so that finding the copies moves one short row per file and reads no text again.
+    audited = materialize(described)
+    originals = (
+        audited.where(F.col("n_good") > 0)
+        .groupBy("digest")
+        .agg(F.min("object_key").alias("original"), F.count("*").alias("n_files"))
+        .where(F.col("n_files") > 1)
+    )
+    is_copy = F.col("original") != F.col("object_key")
+    return join_per_key(audited, originals, ["digest"], "left").select(
         "object_key",
         "header_status",
         "n_missing",

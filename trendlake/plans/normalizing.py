@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendlake.functions.json import is_json_object
-from trendlake.functions.text import column, quote_name
+from trendlake.functions.columns import column, quote_name
 from trendlake.operators.flatten import Leaf, find_leaves, flatten, leaf_column
 from trendlake.operators.naming import MAX_COLUMNS, columns_by_source
 from trendlake.session import collect_bounded, literal_rows, run_together

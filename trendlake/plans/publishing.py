@@ -13,7 +13,7 @@ from trendlake.sources.lake import Lake
 from trendlake.sources.table import WRITE_MODES, Table, check_write_mode
 
 # How many bytes of small files compaction puts into one new file.
-COMPACTED_FILE_BYTES = 512 << 20
+COMPACTED_FILE_BYTES = 256 << 20
 
 
 def write_batch(existing: DataFrame, batch: DataFrame, target: Table, mode: str) -> DataFrame:

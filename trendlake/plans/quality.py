@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from trendlake.functions.casts import from_text, is_blank, matches, to_bigint, to_boolean
 from trendlake.functions.dates import parse_trending_date
-from trendlake.operators.documents import evaluated_once
+from trendlake.functions.columns import evaluated_once
 from trendlake.schemas import LANDING_TYPES
-from trendlake.session import run_together
+from trendlake.session import materialize
 from trendlake.snapshots import dated_rows
 from trendlake.sources.inputs import read_input
 from trendlake.sources.lake import Lake
@@ -42,28 +42,30 @@ def with_reasons(raw: DataFrame) -> DataFrame:
     return raw.select("*", evaluated_once(reasons).alias("reasons"))
 
 
-def validate(raw: DataFrame, passed: Table, quarantine: Table) -> DataFrame:
-    """Write every row to exactly one of the two tables, and return the quarantine."""
-    checked, is_good = with_reasons(raw), F.col("reasons") == ""
-    _, failed = run_together(
-        passed.spark,
-        lambda: passed.write(checked.where(is_good).drop("reasons"), "overwrite", rebalance=False),
-        lambda: quarantine.write(checked.where(~is_good), "overwrite"),
-    )
-    return failed
+def validate(raw: DataFrame, lake: Lake) -> tuple[Table, Table]:
+    """Write every row to exactly one of two tables, and return both: valid rows and quarantine.
+
+    The two are the partitions of one write, so the input is checked once and they always add up.
+    """
+    checked = with_reasons(raw)
+    verdict = F.when(F.col("reasons") == "", "valid").otherwise("quarantined")
+    both = lake.table("checked_statistics", ["verdict"])
+    both.write(checked.withColumn("verdict", verdict), "overwrite", rebalance=False)
+
+    def registered(verdict: str, rows: DataFrame) -> Table:
+        table = Table(lake.spark, lake.name(f"{verdict}_statistics"), f"{both.path}/verdict={verdict}")
+        table.register(rows.schema)
+        return table
+
+    return registered("valid", raw), registered("quarantined", checked)
 
 
 def validate_raw_statistics(
     spark: SparkSession, data_dir: str, lake: Lake | None = None
 ) -> DataFrame:
     """Check landed rows before cleansing, quarantine the bad ones whole and show their reasons."""
-    lake = lake or Lake.scratch(spark)
-    failed = validate(
-        read_input(spark, data_dir, "raw_statistics"),
-        lake.table("valid_statistics", ["region"]),
-        lake.table("quarantined_statistics"),
-    )
-    return failed.select("source_key", "region", "video_id", "trending_date", "reasons")
+    _, quarantine = validate(read_input(spark, data_dir, "raw_statistics"), lake or Lake.scratch(spark))
+    return quarantine.read().select("source_key", "region", "video_id", "trending_date", "reasons")
 
 
 def cast_outcomes(raw: DataFrame) -> DataFrame:
@@ -108,7 +110,7 @@ def profile_cast_failures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def coverage(statistics: DataFrame) -> DataFrame:
     """Per region and calendar day of the whole table: its rows, and whether they are as usual."""
-    loaded = dated_rows(statistics).groupBy("region", "snapshot_date").count()
+    loaded = materialize(dated_rows(statistics).groupBy("region", "snapshot_date").count())
     calendar = loaded.agg(F.sequence(F.min("snapshot_date"), F.max("snapshot_date"))).scalar()
     # A region's map has at most one entry per calendar day.
     by_day = F.map_from_entries(F.collect_list(F.struct("snapshot_date", "count")))

@@ -5,14 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trendlake.operators.joins import join_per_key
 from trendlake.operators.ranking import keep_greatest
 from trendlake.plans.cleansing import cleanse, select_regions
 from trendlake.plans.dimensions import (
     category_entries,
-    category_titles,
     latest_titles,
     region_entries,
-    region_names,
+    with_category_title,
+    with_region_name,
 )
 from trendlake.plans.extraction import extract, in_regions
 from trendlake.schemas import CLEANSED_REGIONS, CLEANSED_TYPES, EXTRACTED_REGIONS
@@ -26,11 +27,9 @@ from trendlake.sources.table import LOAD_ID, Table
 
 def warehouse_rows(statistics: DataFrame, categories: DataFrame, regions: DataFrame) -> DataFrame:
     """The cleansed rows whose category has a title, with their day, that title and region name."""
-    return (
-        with_snapshot_date(statistics)
-        .join(category_titles(categories), "category_id")
-        .join(region_names(regions), "region", "left")
-        .select(*CLEANSED_TYPES, "snapshot_date", "category_title", "region_name")
+    titled = with_category_title(with_snapshot_date(statistics), categories, "inner")
+    return with_region_name(titled, regions).select(
+        *CLEANSED_TYPES, "snapshot_date", "category_title", "region_name"
     )
 
 
@@ -56,14 +55,11 @@ def with_regional_titles(statistics: DataFrame, categories: DataFrame) -> DataFr
         .when(F.col("category_title").isNotNull(), "any")
         .otherwise("none")
     )
-    return (
-        statistics.join(own, ["region", "category_id"], "left")
-        .join(category_titles(categories), "category_id", "left")
-        .select(
-            *statistics.columns,
-            F.coalesce("own_title", "category_title").alias("category_title"),
-            level.alias("match_level"),
-        )
+    with_own = join_per_key(statistics, own, ["region", "category_id"], "left")
+    return with_category_title(with_own, categories, "left").select(
+        *statistics.columns,
+        F.coalesce("own_title", "category_title").alias("category_title"),
+        level.alias("match_level"),
     )
 
 
@@ -79,11 +75,10 @@ def join_categories_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
 def _merge_latest(table: Table, entries: DataFrame, key: str, title: str) -> DataFrame:
     """Keep a dimension table at the latest title of each key."""
 
-    def latest(rows: DataFrame) -> DataFrame:
-        return keep_greatest(rows, [key], ["loaded_at", title])
+    def latest(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+        return keep_greatest(stored.unionByName(incoming), [key], ["loaded_at", title])
 
-    titled = entries.select(key, title, "loaded_at").dropna()
-    return table.merge(titled, lambda stored, incoming: latest(stored.unionByName(incoming)))
+    return table.merge(entries.select(key, title, "loaded_at").dropna(), [key], latest)
 
 
 def run_flow(

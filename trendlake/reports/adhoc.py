@@ -1,7 +1,6 @@
 """SQL over the raw, cleansed and dimension tables by name."""
 
 from collections.abc import Mapping
-from string import ascii_lowercase, ascii_uppercase
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,7 +31,8 @@ BACKLOG_BY_CATEGORY = """
     GROUP BY region, region_name, category_title
 """
 
-VIDEO_SEARCH = f"""
+# The pattern's (?i) folds ASCII letters only, and the word's punctuation is escaped.
+VIDEO_SEARCH = r"""
     WITH matches AS (
         SELECT region, video_id,
                min(snapshot_date) AS first_date,
@@ -42,8 +42,7 @@ VIDEO_SEARCH = f"""
         FROM dated_statistics
         WHERE video_id IS NOT NULL
           AND snapshot_date BETWEEN CAST(:first_day AS DATE) AND CAST(:last_day AS DATE)
-          AND contains(translate(title, '{ascii_uppercase}', '{ascii_lowercase}'),
-                       translate(:word, '{ascii_uppercase}', '{ascii_lowercase}'))
+          AND regexp_like(title, '(?i)' || regexp_replace(:word, r'\p{Punct}', r'\\$0'))
         GROUP BY region, video_id
     )
     SELECT region, region_name, video_id, first_date, last_date, n_days, peak_views

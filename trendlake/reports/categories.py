@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from trendlake.functions.dates import month_start, parse_publish_time, week_start
 from trendlake.plans.cleansing import cleanse
-from trendlake.plans.dimensions import category_titles
+from trendlake.plans.dimensions import with_category_title
 from trendlake.plans.extraction import in_regions, landing_rows
 from trendlake.schemas import CLEANSED_REGIONS
 from trendlake.snapshots import SNAPSHOT_KEY, dated_rows, total, video_snapshots
@@ -21,7 +21,7 @@ CUBE_DIMENSIONS = ("region", "category_id", "month_start")
 def category_totals(statistics: DataFrame, categories: DataFrame) -> DataFrame:
     """Per region and category title: snapshots, videos, and views and likes summed over snapshots."""
     return (
-        statistics.join(category_titles(categories), "category_id")
+        with_category_title(statistics, categories, "inner")
         .groupBy("region", "category_title")
         .agg(
             F.count("*").alias("n_rows"),

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendlake.operators.components import connected_components
+from trendlake.operators.joins import join_per_key
 from trendlake.operators.ranking import with_rank
 from trendlake.session import materialize
 from trendlake.sources.inputs import read_input
@@ -55,11 +56,12 @@ def channel_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 def linked_channels(statistics: DataFrame) -> DataFrame:
     """Per channel name: the least name that shared videos link it to, and that channel's size."""
     named = statistics.where((F.col("video_id") != "") & (F.col("channel_title") != ""))
-    names = named.select("video_id", "channel_title").distinct()
+    names = materialize(named.select("video_id", "channel_title").distinct())
     # Linking each of a video's names to its least connects them all without pairing them. It also
     # gives every video one name to be counted under.
     anchors = names.groupBy("video_id").agg(F.min("channel_title").alias("anchor"))
-    links = materialize(names.join(anchors, "video_id").groupBy("channel_title", "anchor").count())
+    anchored = join_per_key(names, anchors, ["video_id"])
+    links = materialize(anchored.groupBy("channel_title", "anchor").count())
     roots = connected_components(links, "channel_title", "anchor")
 
     own_videos = F.when(F.col("channel_title") == F.col("anchor"), F.col("count")).otherwise(0)
@@ -72,7 +74,7 @@ def linked_channels(statistics: DataFrame) -> DataFrame:
     channels = titles.groupBy("channel_key").agg(
         F.count("*").alias("n_titles"), F.sum("n_own_videos").alias("n_videos")
     )
-    return titles.join(channels, "channel_key").select(
+    return join_per_key(titles, channels, ["channel_key"]).select(
         "channel_title", "channel_key", "n_titles", "n_videos"
     )
 

@@ -113,7 +113,7 @@ def frequent_tags(statistics: DataFrame, min_share: float, tolerance: float) ->
     """
     separators = F.octet_length("tags") - F.octet_length(F.replace("tags", F.lit(TAG_SEPARATOR)))
     n_rows, n_pieces = statistics.agg(F.count("*"), F.sum(separators + 1)).first()
-    tags = statistics.select(F.explode(split_tags(F.col("tags"))).alias("tag"))
+    tags = statistics.select(F.explode(F.array_distinct(split_tags(F.col("tags")))).alias("tag"))
 
     max_error = tolerance / 2 * n_rows
     n_tracked = math.ceil(_SKETCH_ERROR_FACTOR * n_pieces / max_error) if n_pieces else 0

@@ -55,12 +55,12 @@ def tag_associations(
     """The pairs of tags that at least `min_videos` videos have together, with their lift."""
     lists = _tagged(statistics).select("video_id", "tags").distinct()
     members = materialize(_explode_tags(lists).toDF("basket", "item").distinct())
-    n_videos = members.agg(F.count_distinct("basket")).scalar()
     n_both, n_a, n_b = (F.col(name).cast("double") for name in ("n_both", "n_a", "n_b"))
     return (
         frequent_pairs(members, min_videos, block_size)
         .withColumnsRenamed({"a": "tag_a", "b": "tag_b"})
-        .withColumn("lift", n_both * n_videos / (n_a * n_b))
+        .withColumn("lift", n_both * F.col("n_baskets") / (n_a * n_b))
+        .drop("n_baskets")
     )
 
 

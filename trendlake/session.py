@@ -21,6 +21,7 @@ def build_session(master: str | None = None, **settings: str) -> SparkSession:
             "spark.sql.session.timeZone": "UTC",
             "spark.sql.adaptive.enabled": "true",
             "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+            "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.sql.variant.allowDuplicateKeys": "true",
             **settings,
         }
@@ -55,6 +56,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows for the actions of a `with` block; lost parts are computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> list:
     """Collect metadata such as column names or partitions, and fail if there is too much."""
     found = rows.limit(limit + 1).collect()

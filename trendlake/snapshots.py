@@ -4,13 +4,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendlake.functions.dates import parse_trending_date
+from trendlake.functions.columns import evaluated_once
 
 SNAPSHOT_KEY = ("region", "snapshot_date", "video_id")
 
 
 def with_snapshot_date(statistics: DataFrame) -> DataFrame:
     """Add `snapshot_date`, which is null where `trending_date` is not a real day."""
-    return statistics.withColumn("snapshot_date", parse_trending_date(F.col("trending_date")))
+    day = parse_trending_date(F.col("trending_date"))
+    return statistics.withColumn("snapshot_date", evaluated_once(day))
 
 
 def dated_rows(statistics: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
-from trendlake.functions.text import quote_name
+from trendlake.functions.columns import quote_name
 from trendlake.sources.formats import PARQUET, FileFormat
 
 

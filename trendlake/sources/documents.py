@@ -9,21 +9,18 @@ from trendlake.operators.documents import parse_documents
 from trendlake.schemas import DOCUMENT_SCHEMA, LANDING_BUCKET, NOTIFICATION_SCHEMA
 
 
-def _parse(documents: DataFrame) -> DataFrame:
-    return parse_documents(documents, F.col("body"), DOCUMENT_SCHEMA, "document")
-
-
 def document_items(documents: DataFrame) -> DataFrame:
     """One row per element of a document's `items`: `item_no` from 0 and the variant `item`."""
     items = F.posexplode("document.items").alias("item_no", "item")
-    return _parse(documents).select("*", items).drop("body", "document")
+    parsed = parse_documents(documents, F.col("body"), DOCUMENT_SCHEMA, "document")
+    return parsed.select("*", items).drop("body", "document")
 
 
 def document_problems(documents: DataFrame) -> DataFrame:
     """The keys of documents that are 'unreadable' or have 'no_items' array."""
     problem = F.when(F.col("document").isNull(), "unreadable").otherwise("no_items")
     return (
-        _parse(documents)
+        parse_documents(documents, F.col("body"), DOCUMENT_SCHEMA, "document", as_written=False)
         .where(F.col("document.items").isNull())
         .select("object_key", problem.alias("problem"))
     )
@@ -35,7 +32,7 @@ def notification_records(events: DataFrame) -> DataFrame:
     The status is 'ok' or 'missing_field'. A notification without records gives one row, which is
     'no_records' if the body is a JSON object and 'unreadable' if not.
     """
-    messages = parse_documents(events, F.col("body"), NOTIFICATION_SCHEMA, "message")
+    messages = parse_documents(events, F.col("body"), NOTIFICATION_SCHEMA, "message", as_written=False)
     records = messages.select(
         "message_id",
         "received_at",

@@ -19,15 +19,16 @@ HTTP_TOO_MANY_REQUESTS = 429
 PageFetcher = Callable[[str, str | None], tuple[int, str | None]]
 
 
-def parse_pages(pages: DataFrame) -> DataFrame:
+def parse_pages(pages: DataFrame, *, as_written: bool = False) -> DataFrame:
     """Replace each response's body by `is_usable`, `next_token` and `items`.
 
     A response is usable if its status is 200 and its body is one JSON object. `items` holds
-    variants and is null unless the page is usable and has such an array.
+    variants and is null unless the page is usable and has such an array. Ask for numbers
+    `as_written` if they are to become text.
     """
     body = F.when(F.col("http_status") == HTTP_OK, F.col("body"))
     return (
-        parse_documents(pages, body, PAGE_SCHEMA, "page")
+        parse_documents(pages, body, PAGE_SCHEMA, "page", as_written=as_written)
         .withColumns(
             {
                 "is_usable": F.col("page").isNotNull(),
@@ -41,7 +42,7 @@ def parse_pages(pages: DataFrame) -> DataFrame:
 
 def page_items(pages: DataFrame) -> DataFrame:
     """One row per element of a usable page's `items`: `item_no` from 0 and the variant `item`."""
-    usable = parse_pages(pages.where(F.col("http_status") == HTTP_OK))
+    usable = parse_pages(pages.where(F.col("http_status") == HTTP_OK), as_written=True)
     return usable.select("*", F.posexplode("items").alias("item_no", "item")).drop(
         "items", "is_usable", "next_token"
     )

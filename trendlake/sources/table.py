@@ -1,7 +1,7 @@
 """A folder of files that is registered in the catalog and can be rewritten without risk."""
 
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from uuid import uuid4
@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from trendlake.operators.ranking import replace_rows
 from trendlake.session import collect_bounded
 from trendlake.sources import catalog
 from trendlake.sources.formats import PARQUET, FileFormat
@@ -22,6 +23,10 @@ LOAD_ID = "load_id"
 
 MAX_PARTITIONS = 200_000
 
+# A merge broadcasts its incoming keys up to this size, counting each one's text and its overhead.
+MAX_BROADCAST_KEY_BYTES = 64 << 20
+_BYTES_PER_KEY = 48
+
 _SWAPS = ".swaps"
 _PENDING_SWAP = f"{_SWAPS}/pending.json"
 
@@ -111,25 +116,43 @@ class Table:
         return self.write(load, "overwrite_partitions", rebalance=rebalance)
 
     def merge(
-        self, incoming: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
+        self,
+        incoming: DataFrame,
+        keys: Sequence[str],
+        combine: Callable[[DataFrame, DataFrame], DataFrame],
     ) -> DataFrame:
-        """Replace the partitions that `incoming` touches by `combine(stored, incoming)`.
+        """Merge rows by non-null `keys`: `combine(stored, incoming)` gives the new rows of those keys.
 
-        Other partitions are neither read nor written. If `combine` ignores rows it has already
-        seen, the merge can be repeated after a stop.
+        Only the partitions that `incoming` touches are read and rewritten. If its keys are few
+        enough to broadcast, the stored rows of other keys are copied without a shuffle. A merge
+        can be repeated after a stop if `combine` ignores rows that it has already seen.
         """
         stored = self.stored()
-        if stored is None:
-            stored = incoming.limit(0)
-        elif self.partition_by:
-            stored = stored.where(self.touched_by(incoming))
-        return self.write(combine(stored, incoming), "overwrite_partitions")
+        if stored is None or not self._storage.entries():
+            return self.write(combine(incoming.limit(0), incoming), "overwrite_partitions")
+        if not self.partition_by:
+            return self.write(combine(stored, incoming), "overwrite_partitions")
+
+        key_bytes = F.sum(F.octet_length(F.concat_ws("", *keys)) + _BYTES_PER_KEY)
+        touched = dict(self._per_partition(incoming, key_bytes))
+        stored = stored.where(self._partition.isin(list(touched)))
+        if sum(touched.values()) > MAX_BROADCAST_KEY_BYTES:
+            return self.write(combine(stored, incoming), "overwrite_partitions")
+
+        arriving = F.broadcast(incoming.select(*keys))
+        merged = combine(stored.join(arriving, list(keys), "semi"), incoming)
+        rows = merged.hint("rebalance", *self.partition_by).unionByName(
+            stored.join(arriving, list(keys), "anti")
+        )
+        return self.write(rows, "overwrite_partitions", rebalance=False)
+
+    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Merge rows that replace the stored rows of their keys."""
+        return self.merge(rows, keys, lambda stored, incoming: replace_rows(stored, incoming, keys))
 
     def touched_by(self, rows: DataFrame) -> Column:
         """A partition filter that keeps the partitions in which `rows` belong."""
-        partition = F.concat_ws("/", *self.partition_by)
-        touched = collect_bounded(rows.select(partition).distinct(), MAX_PARTITIONS, "partitions")
-        return partition.isin([row[0] for row in touched])
+        return self._partition.isin([name for name, _ in self._per_partition(rows, F.count("*"))])
 
     def register(self, schema: StructType | None = None) -> None:
         """Create the catalog entry, or bring its columns and partitions up to date."""
@@ -166,6 +189,14 @@ class Table:
     def _storage(self) -> Storage:
         return Storage(self.spark, self.path)
 
+    @property
+    def _partition(self) -> Column:
+        return F.concat_ws("/", *self.partition_by)
+
+    def _per_partition(self, rows: DataFrame, measure: Column) -> list:
+        measured = rows.groupBy(self._partition).agg(measure)
+        return collect_bounded(measured, MAX_PARTITIONS, "partitions")
+
     def _is_registered(self) -> bool:
         return self.spark.catalog.tableExists(self.name)
 

@@ -10,7 +10,7 @@ from trendlake.plans.cleansing import cleanse, select_regions
 from trendlake.plans.extraction import LINEAGE_COLUMNS, extract, in_regions, with_empty_text
 from trendlake.plans.normalizing import normalize, shown_fields
 from trendlake.schemas import CLEANSED_REGIONS, EXTRACTED_REGIONS, LANDING_COLUMNS, ddl
-from trendlake.session import fill_cores, materialize, run_together
+from trendlake.session import cached, fill_cores, run_together
 from trendlake.sources.documents import announcements, notification_records
 from trendlake.sources.formats import LANDING_CSV
 from trendlake.sources.inputs import read_input, stream_input
@@ -81,19 +81,24 @@ def normalize_on_arrival(
     message_problems = lake.table("message_problems", [LOAD_ID])
 
     def convert(records: DataFrame, load_id: str) -> None:
-        keys = materialize(ledger.unseen(announcements(records).select("object_key").distinct(), load_id))
+        new_keys = ledger.unseen(announcements(records).select("object_key").distinct(), load_id)
         documents = read_input(spark, data_dir, "dimension_docs")
-        announced = fill_cores(documents).join(keys, "object_key", "semi")
-        normalize(announced, items, document_problems, load_id=load_id)
-        ledger.record(announced, load_id)
-
-    def handle(records: DataFrame, load_id: str) -> None:
+        with cached(new_keys) as keys:
+            # Counting also tells the planner whether the keys are few enough to broadcast.
+            if not keys.count():
+                return
+            with cached(fill_cores(documents).join(keys, "object_key", "semi")) as announced:
+                normalize(announced, items, document_problems, load_id=load_id)
+                ledger.record(announced, load_id)
+
+    def handle(events: DataFrame, load_id: str) -> None:
+        records = notification_records(fill_cores(events))
         run_together(
             spark,
             lambda: convert(records, load_id),
             lambda: message_problems.add(records.where(F.col("status") != "ok"), load_id),
         )
 
-    records = notification_records(stream_input(spark, data_dir, "arrival_events"))
-    run_batches(records, handle, lake.checkpoint("normalize_on_arrival"), every)
+    events = stream_input(spark, data_dir, "arrival_events")
+    run_batches(events, handle, lake.checkpoint("normalize_on_arrival"), every)
     return shown_fields(items.read(), ("id", "snippet.title"))

@@ -71,10 +71,13 @@ def _notification_lags(sightings: DataFrame) -> DataFrame:
     landed, received = F.col("landed_at"), F.col("received_at")
     files = sightings.where(landed.isNotNull()).select("object_key", landed, "period")
     announced = sightings.where(received.isNotNull()).select("object_key", received, "period")
-    timely = F.when(received.between(landed, landed + F.expr(ANNOUNCE_WITHIN)), received)
-    first = F.min(timely)
+    # An inner join, because adaptive execution cannot split the optional side of an outer one.
+    timely = announced.join(files, ["object_key", "period"]).where(
+        received.between(landed, landed + F.expr(ANNOUNCE_WITHIN))
+    )
+    first = F.min(received)
     return (
-        files.join(announced, ["object_key", "period"], "left")
+        files.unionByName(timely, allowMissingColumns=True)
         .groupBy("object_key", "landed_at", "period")
         .agg(
             first.isNotNull().alias("on_time"),

@@ -5,7 +5,6 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from trendlake.operators.ranking import replace_rows
 from trendlake.session import session_setting
 from trendlake.sources.ledger import load_name
 from trendlake.sources.table import Table
@@ -51,11 +50,8 @@ def run_totals(
     Each micro-batch brings the new totals of the groups that it changed, and writing those twice
     does no harm. There is no watermark, so a row counts however late it comes.
     """
-
-    def update(changed: DataFrame, _: int) -> None:
-        table.merge(changed, lambda stored, incoming: replace_rows(stored, incoming, keys))
-
-    writer = totals.writeStream.outputMode("update").foreachBatch(update)
+    writer = totals.writeStream.outputMode("update")
+    writer = writer.foreachBatch(lambda changed, _: table.upsert(changed, keys))
     with session_setting(table.spark, "spark.sql.shuffle.partitions", str(STATE_PARTITIONS)):
         query = _start(writer, checkpoint, every)
     query.awaitTermination()

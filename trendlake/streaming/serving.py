@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from trendlake.functions.dates import period_name
 from trendlake.operators.ranking import keep_greatest
 from trendlake.plans.cleansing import cleanse, select_regions
-from trendlake.plans.dimensions import category_titles
+from trendlake.plans.dimensions import with_category_title
 from trendlake.plans.history import BY_PERIOD, with_period
 from trendlake.schemas import CLEANSED_REGIONS
 from trendlake.snapshots import (
@@ -26,6 +26,8 @@ from trendlake.streaming.runner import run_batches, run_totals
 # A row is late if it is loaded at least this many days after its snapshot date.
 LATE_DAYS = 2
 
+_STATE_KEY = (*BY_PERIOD, "video_id")
+
 
 def stream_warehouse_load(
     spark: SparkSession,
@@ -42,17 +44,18 @@ def stream_warehouse_load(
     lake = lake or Lake.scratch(spark)
     raw = select_regions(stream_input(spark, data_dir, "raw_statistics"), regions)
     keyed = with_snapshot_date(cleanse(raw, keep=["landed_at"])).where(has_snapshot_key())
-    titles = category_titles(read_input(spark, data_dir, "video_categories"))
-    rows = with_period(keyed, period).join(titles, "category_id", "left")
+    categories = read_input(spark, data_dir, "video_categories")
+    rows = with_category_title(with_period(keyed, period), categories, "left")
     warehouse = lake.table("live_warehouse", BY_PERIOD, schema=rows.schema)
 
     def newest(stored: DataFrame, incoming: DataFrame) -> DataFrame:
         order = ["landed_at", "views", "category_id"]
         return keep_greatest(stored.unionByName(incoming), SNAPSHOT_KEY, order)
 
-    run_batches(
-        rows, lambda batch, _: warehouse.merge(batch, newest), lake.checkpoint("warehouse"), every
-    )
+    def update(batch: DataFrame, _: str) -> None:
+        warehouse.merge(batch, SNAPSHOT_KEY, newest)
+
+    run_batches(rows, update, lake.checkpoint("warehouse"), every)
     return warehouse.read().select(
         *SNAPSHOT_KEY, "category_id", "category_title", "views", "landed_at"
     )
@@ -85,9 +88,10 @@ def stream_daily_totals(
     return table.read()
 
 
-def _monthly_state(parts: DataFrame) -> DataFrame:
+def _monthly_state(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """Combine parts of a video's month. Combining a part twice changes nothing."""
-    return parts.groupBy(*BY_PERIOD, "video_id").agg(
+    parts = stored.unionByName(incoming)
+    return parts.groupBy(*_STATE_KEY).agg(
         F.min("first_date").alias("first_date"),
         F.bit_or("day_bits").alias("day_bits"),
         F.max("peak_views").alias("peak_views"),
@@ -129,7 +133,7 @@ def stream_latest_video_state(
     state = lake.table("video_state", BY_PERIOD, schema=parts.schema)
 
     def update(batch: DataFrame, _: str) -> None:
-        state.merge(batch, lambda stored, incoming: _monthly_state(stored.unionByName(incoming)))
+        state.merge(batch, _STATE_KEY, _monthly_state)
 
     run_batches(parts, update, lake.checkpoint("video_state"), every)
     return current_standing(state.read())
