@@ -93,7 +93,7 @@ def csv_text(*records) -> str:
 
 # Few values, so that ties are common, chosen to trip up casts, escaping and ordering.
 _TEXTS = [None, "", " pad ", "a,b", "x\ry", "end\\", "LIVE show", "lİve", "é", "😀", "\uffee", "#1"]
-_REGIONS = ["us", "us", "us", "ca", "gb", "in", "US", "01", "a b/c%", ""]
+_REGIONS = ["us", "us", "us", "ca", "gb", "in", "US", "01", "a b/c%é", ""]
 _BAD_DAYS = [None, "", "24.30.02", "24.5.1", " 24.05.01", "2024-01-05", "24.05.01\n", "٢٤.٠٥.٠١"]
 _TIMES = [
     None,

@@ -7,11 +7,7 @@ from tests.building import NOON, document
 from tests.comparing import assert_same_rows, local, rows_of
 from tests.stopping import stopping_at
 from trendlake.plans.dimensions import prepare_dimension_documents, upsert_category_dimension
-from trendlake.plans.normalizing import (
-    evolve_dimension_schema,
-    normalize,
-    normalize_dimension_documents,
-)
+from trendlake.plans.normalizing import evolve_dimension_schema, normalize, normalize_dimension_documents
 from trendlake.sources.inputs import read_input, read_objects
 from trendlake.sources.ledger import Ledger
 
@@ -62,7 +58,8 @@ def test_normalizing_keeps_every_leaf_and_reports_unusable_documents(spark, inpu
     assert rows_of(stored.drop("object_key", "landed_at", "item_no")) == [
         {"aliases": ["x"], "etag_v": "1", "id": "1.50"}
     ]
-    assert problems_of(lake.table("dimension_items_problems")) == [("bare", "no_items"), ("cut", "unreadable")]
+    problems = problems_of(lake.table("dimension_items_problems"))
+    assert problems == [("bare", "no_items"), ("cut", "unreadable")]
 
 
 def test_normalizing_says_what_it_wrote_and_follows_the_mode(spark, inputs, lake, reopen):
@@ -126,7 +123,7 @@ def test_merging_categories_twice_gives_the_same_table(spark, inputs, lake, reop
     def entry(category_id, title):
         return {"id": category_id, "snippet": {"title": title}}
 
-    entries = items(entry(1, "Same"), entry("2", "Renamed"), entry(4, "New"), entry("x", "No id"), entry(3, 3))
+    entries = items(entry(1, "Same"), entry("2", "Renamed"), entry(4, "New"), entry("x", "Bad"), entry(3, 3))
     inputs.add(
         video_categories=[category(1, "Same"), category(2, "Old"), category(3, "Untouched")],
         dimension_docs=[

@@ -78,7 +78,8 @@ def test_rolling_reach_comes_from_bounded_summaries(spark, history, lake):
 
 def test_view_quantiles(spark, history):
     data_dir, rows = history
-    groups = grouped((row for row in rows if row["views"] is not None), lambda r: (r["region"], r["category_id"]))
+    viewed = (row for row in rows if row["views"] is not None)
+    groups = grouped(viewed, lambda row: (row["region"], row["category_id"]))
     result = rows_of(estimates.approx_view_quantiles(spark, data_dir))
     assert len(result) == len(groups)
     for row in result:
@@ -94,7 +95,8 @@ def test_view_quantiles(spark, history):
 @pytest.mark.parametrize("tolerance", [0.005, 1e-7])
 def test_frequent_tags(spark, history, tolerance):
     data_dir, rows = history
-    counts = Counter(row["tag"] for row in duckdb_rows(f"SELECT tag FROM ({shared_relation('tagged')})", data_dir))
+    tags = duckdb_rows(f"SELECT tag FROM ({shared_relation('tagged')})", data_dir)
+    counts = Counter(row["tag"] for row in tags)
     statistics = read_input(spark, data_dir, "video_statistics")
     result = rows_of(estimates.frequent_tags(statistics, 0.02, tolerance))
     assert {tag for tag, n in counts.items() if n >= 0.02 * len(rows)} <= {row["tag"] for row in result}

@@ -162,5 +162,5 @@ def test_json_values_keep_their_kind_and_spelling(spark, written, kind, scalar):
 
 def test_long_strings_do_not_exhaust_the_stack(spark):
     long_text = 'word \\"quoted\\" 1.0, ' * 50_000
-    (found,) = parsed(spark, lambda doc: json_scalar(doc["a"]), [f'{{"b": "{long_text}", "a": 1.0}}']).values()
-    assert found == "1.0"
+    body = f'{{"b": "{long_text}", "a": 1.0}}'
+    assert parsed(spark, lambda doc: json_scalar(doc["a"]), [body])[body] == "1.0"

@@ -7,6 +7,7 @@ import random
 import re
 from collections import Counter, defaultdict
 from datetime import datetime, timezone
+from pathlib import Path
 
 import pytest
 
@@ -21,8 +22,9 @@ from trendlake.plans.landing import (
     register_landing_partitions,
 )
 from trendlake.schemas import LANDING_COLUMNS, LANDING_TYPES
-from trendlake.sources.inputs import read_objects
+from trendlake.sources.inputs import read_input
 from trendlake.sources.ledger import Ledger
+from trendlake.streaming.monitors import stream_notification_lag
 
 
 def split(text: str) -> tuple[list[str], list[list[str]], int]:
@@ -58,7 +60,8 @@ def damaged_files() -> list[dict]:
         text = csv_text(header, *records)
         cut_off = text[: pick.randint(len(csv_text(header)), len(text))]
         unclosed = text + "," * (len(header) - pick.choice([0, 1])) + '"open,\r\nmore'
-        text = pick.choice([text] * 4 + [cut_off, unclosed, "\r\n" + text, text.removesuffix("\r\n"), "", "\n"])
+        damaged = [cut_off, unclosed, "\r\n" + text, text.removesuffix("\r\n"), "", "\n"]
+        text = pick.choice([text] * 4 + damaged)
         folder = pick.choice(["region=us", "region=ca", "region=in", "region=US", "loose"])
         files.append(landed_file(f"{folder}/{number}.csv", text))
     copies = [file | {"object_key": f"region=gb/{number}.csv"} for number, file in enumerate(files[:15])]
@@ -171,21 +174,26 @@ def test_folders_added_later_become_partitions(spark, inputs, lake):
     register_landing_partitions(spark, inputs.add(landing_files=[landed_file("region=us/1", "é")]), lake)
     inputs.add(landing_files=[landed_file("region=US/2", ""), landed_file("region=us/3", "ab")])
     regions = rows_of(register_landing_partitions(spark, inputs.path, lake))
-    assert {row["region"]: (row["n_files"], row["n_bytes"]) for row in regions} == {"us": (2, 4), "US": (1, 0)}
+    sizes = {row["region"]: (row["n_files"], row["n_bytes"]) for row in regions}
+    assert sizes == {"us": (2, 4), "US": (1, 0)}
     partitions = spark.sql(f"SHOW PARTITIONS {lake.name('landing_inventory')}").collect()
     assert sorted(row[0] for row in partitions) == ["region=US", "region=us"]
 
 
-def test_real_files_read_like_the_table_of_files(spark, tmp_path):
-    file = tmp_path / "region=us" / "a b+100%.csv"
-    file.parent.mkdir()
-    file.write_bytes("é\r\n".encode())
-    (tmp_path / "notes.txt").write_text("not a landed file")
+def test_real_files_serve_as_input_in_batches_and_streams(spark, inputs):
+    inputs.add(arrival_events=[])
+    folder = Path(inputs.path) / "landing_files"
+    (folder / "region=us").mkdir(parents=True)
+    (folder / "notes.txt").write_text("not a landed file")
+    (folder / "zero_bytes_are_skipped.csv").touch()
     landed_at = datetime(2024, 3, 10, 2, 30)
-    os.utime(file, (0, landed_at.replace(tzinfo=timezone.utc).timestamp()))
-    assert rows_of(read_objects(spark, str(tmp_path), "*.csv", "csv_text")) == [
-        landed_file("region=us/a b+100%.csv", "é\r\n", landed_at)
-    ]
+    files = [landed_file(key, "é\r\n", landed_at) for key in ("region=us/a b+100%.csv", "loose.csv")]
+    for file in files:
+        (folder / file["object_key"]).write_bytes(file["csv_text"].encode())
+        os.utime(folder / file["object_key"], (0, landed_at.replace(tzinfo=timezone.utc).timestamp()))
+    assert_same_rows(rows_of(read_input(spark, inputs.path, "landing_files")), files)
+    streamed = stream_notification_lag(spark, inputs.path)
+    assert {row["object_key"] for row in rows_of(streamed)} == {file["object_key"] for file in files}
 
 
 def test_unusable_notifications_are_quarantined(spark, inputs, lake):

@@ -10,7 +10,13 @@ from tests.stopping import stopping_at
 from trendlake.definitions import sql_definitions
 from trendlake.jobs import JOBS
 from trendlake.plans import warehouse
-from trendlake.plans.cleansing import cleanse_raw_statistics, drop_null_fields, resolve_choice_text
+from trendlake.plans.cleansing import (
+    cleanse_raw_statistics,
+    cleanse_table,
+    drop_null_fields,
+    resolve_choice_text,
+)
+from trendlake.plans.extraction import extract_chart_pages
 from trendlake.plans.history import (
     BY_PERIOD,
     dedupe_snapshots,
@@ -19,6 +25,7 @@ from trendlake.plans.history import (
     upsert_statistics,
 )
 from trendlake.plans.quality import validate_raw_statistics
+from trendlake.schemas import CLEANSED_TYPES
 from trendlake.sources.inputs import read_input
 from trendlake.sources.storage import Storage
 
@@ -94,6 +101,19 @@ def test_a_rerun_after_a_stop_gives_the_same_table(spark, odd_data, lake, reopen
     assert_same_rows(rows_of(again), duckdb_rows(DEFINITIONS[name], odd_data))
 
 
+def test_traced_items_agree_with_what_the_flow_loads(spark, odd_data):
+    loaded = warehouse.trace_item_losses(spark, odd_data).where("outcome = 'loaded'")
+    n_loaded = sum(row["n_items"] for row in rows_of(loaded))
+    assert n_loaded == warehouse.pages_to_warehouse(spark, odd_data).count()
+
+
+def test_cleansing_takes_landed_csv_by_its_catalog_name(spark, odd_data, lake):
+    landed = extract_chart_pages(spark, odd_data, lake)
+    cleansed = cleanse_table(spark, lake, lake.name("extracted_statistics"), "only_ca", ["ca"])
+    assert dict(cleansed.dtypes) == CLEANSED_TYPES
+    assert cleansed.count() == landed.where("region = 'ca'").count() > 0
+
+
 def test_a_failed_stage_stops_the_later_ones(spark, odd_data, lake):
     with stopping_at(warehouse, "cleanse"):
         warehouse.pages_to_warehouse(spark, odd_data, lake)
@@ -108,7 +128,7 @@ def test_an_upsert_rewrites_only_the_days_it_touches(spark, inputs, lake):
 
     inputs.add(raw_statistics=[raw_row(views="2", landed_at=NOON + timedelta(1)), raw_row(trending_date="")])
     merged = upsert_statistics(spark, inputs.path, lake, period="day")
-    assert {(row["views"], row["merge_action"]) for row in rows_of(merged)} == {(2, "updated"), (None, "kept")}
+    assert {row["merge_action"]: row["views"] for row in rows_of(merged)} == {"updated": 2, "kept": None}
     (untouched,) = set(before) & set(lake.table("current_statistics", BY_PERIOD).read().inputFiles())
     assert "2024-01-06" in untouched
     assert spark.table(lake.name("unkeyed_statistics")).count() == 2

@@ -134,9 +134,13 @@ def test_odd_rows_get_valid_predictions(spark, odd_data, job, is_valid):
 def test_models_cope_without_anything_to_learn_from(spark, inputs):
     rows = [snapshot("a", "24.05.02", views=5), snapshot("b", "24.25.02")]
     inputs.add(video_statistics=rows)
-    assert {row["predicted_category"] for row in rows_of(predict_missing_category(spark, inputs.path))} == {None}
-    assert [row["predicted_days"] for row in rows_of(predict_days_on_chart(spark, inputs.path))] == [1.0]
-    assert [row["forecast_views"] for row in rows_of(forecast_next_day_views(spark, inputs.path))] == [5.0]
+
+    def predictions(job):
+        return [row[-1] for row in job(spark, inputs.path).collect()]
+
+    assert predictions(predict_missing_category) == [None, None]
+    assert predictions(predict_days_on_chart) == [1.0]
+    assert predictions(forecast_next_day_views) == [5.0]
 
 
 @pytest.mark.parametrize(
@@ -169,7 +173,11 @@ def test_categories_are_not_learned_from_test_videos(statistics):
 @pytest.mark.parametrize(
     ("model", "day_column", "last_day"),
     [
-        (lambda rows: forecast_views(rows, "2024-02-01").drop("actual_views"), "snapshot_date", date(2024, 2, 1)),
+        (
+            lambda rows: forecast_views(rows, "2024-02-01").drop("actual_views"),
+            "snapshot_date",
+            date(2024, 2, 1),
+        ),
         (lambda rows: predict_stays(rows, "2024-01-20"), "first_date", date(2024, 1, 25)),
     ],
     ids=["forecast", "stays"],

@@ -48,11 +48,8 @@ def test_a_job_runs_with_parameters_and_saves_its_result(spark, inputs, tmp_path
     assert spark.table("cli_test.daily_summary").first().refresh_action == "inserted"
 
 
-@pytest.mark.parametrize(
-    "arguments",
-    [["trend_report"], ["trend_report", "--data", "d", "--set", "x=1"], ["trend_report", "--data", "d", "--save", "t"]],
-)
+@pytest.mark.parametrize("arguments", ["", "--data d --set x=1", "--data d --save t"])
 def test_wrong_arguments_are_refused_before_spark_starts(arguments, monkeypatch):
     monkeypatch.delattr(cli, "build_session")
     with pytest.raises(SystemExit):
-        cli.main(["run", *arguments])
+        cli.main(["run", "trend_report", *arguments.split()])

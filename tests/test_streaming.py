@@ -80,7 +80,8 @@ def test_cleansing_does_not_read_a_file_twice(spark, inputs, lake):
 
 
 def test_streamed_extraction_lands_all_columns_and_reports_failures(spark, inputs, lake):
-    pages = [page(1, {"items": [{"id": "a", "statistics": {}}]}), page(2, "{"), page(3, None, http_status=429)]
+    good = {"items": [{"id": "a", "statistics": {}}]}
+    pages = [page(1, good), page(2, "{"), page(3, None, http_status=429)]
     stream_extract_pages(spark, inputs.add(chart_pages=pages), lake)
     (file,) = local(lake.table("streamed_landing").path).glob("region=us/*/*.csv")
     assert file.read_text().splitlines()[0] == ",".join(["page_id", "item_no", *LANDING_COLUMNS])
@@ -102,5 +103,6 @@ def test_arrivals_report_bad_messages_and_documents_and_wait_for_missing_ones(sp
         arrival_events=[notification(3, "cut", "late")],
     )
     assert [row["id"] for row in rows_of(normalize_on_arrival(spark, inputs.path, lake))] == ["1"]
-    assert [row["object_key"] for row in rows_of(spark.table(lake.name("announced_document_problems")))] == ["cut"]
+    bad_documents = spark.table(lake.name("announced_document_problems"))
+    assert [row["object_key"] for row in rows_of(bad_documents)] == ["cut"]
     assert [row["message_id"] for row in rows_of(spark.table(lake.name("message_problems")))] == [2]

@@ -5,7 +5,7 @@ import inspect
 import json
 from collections.abc import Callable, Sequence
 
-from trendlake.jobs import JOB_GROUPS, JOBS
+from trendlake.jobs import JOBS, JOB_GROUPS
 from trendlake.session import build_session
 from trendlake.sources.lake import Lake
 

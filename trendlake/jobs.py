@@ -28,6 +28,7 @@ JOB_GROUPS = {
         extraction.extract_chart_pages,
         extraction.landing_object_keys,
         paging.follow_page_tokens,
+        paging.chart_positions,
         paging.scan_listed_regions,
         paging.resume_failed_extracts,
         chart_items.flatten_chart_items,
@@ -49,6 +50,7 @@ JOB_GROUPS = {
     ),
     "Cleanse and check": (
         cleansing.cleanse_raw_statistics,
+        cleansing.cleanse_table,
         cleansing.apply_column_mapping,
         cleansing.resolve_choice_text,
         cleansing.drop_null_fields,
@@ -60,6 +62,7 @@ JOB_GROUPS = {
     ),
     "Load and maintain": (
         warehouse.pages_to_warehouse,
+        warehouse.trace_item_losses,
         warehouse.load_warehouse,
         warehouse.join_categories_by_region,
         history.dedupe_snapshots,

@@ -135,6 +135,7 @@ def follow_chains(
     long_chains = links.groupBy(*chain).count().where(F.col("count") > max_gathered).select(*chain)
     if long_chains.isEmpty():
         return _walk_gathered(links, chain)
-    short = _walk_gathered(join_per_key(links, long_chains, chain, "anti"), chain)
-    long = materialize(join_per_key(links, long_chains, chain, "semi"))
-    return short.unionByName(_walk_by_doubling(long, chain))
+    long_chains = materialize(long_chains)
+    short = _walk_gathered(links.join(long_chains, chain, "anti"), chain)
+    long = _walk_by_doubling(materialize(links.join(long_chains, chain, "semi")), chain)
+    return short.unionByName(long)

@@ -5,14 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendlake.functions.csv import (
-    csv_fields,
-    csv_header,
-    csv_records,
-    csv_value,
-    is_whole_record,
-)
 from trendlake.functions.columns import evaluated_once
+from trendlake.functions.csv import csv_fields, csv_header, csv_records, csv_value, is_whole_record
 from trendlake.operators.naming import sourced
 
 

@@ -6,11 +6,14 @@ and Fayyad, 1998). Lloyd's algorithm then runs over all rows, one aggregation pe
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trendlake.operators.joins import join_per_key
+
 _SEED_POINTS = 4_096
 _SEED_TRIALS = 10
 _SEED_PASSES = 30
@@ -45,25 +48,52 @@ def _seed_centres(points: np.ndarray, k: int) -> np.ndarray:
     return min(fits, key=lambda centres: _squared_distances(points, centres).min(axis=1).sum())
 
 
-def _distances(columns: Sequence[str], centres: np.ndarray) -> Column:
-    def distance(centre: np.ndarray) -> Column:
-        return sum(F.pow(F.col(name) - float(at), 2) for name, at in zip(columns, centre))
+def _distances(point: Column, centres: np.ndarray) -> Column:
+    """The squared distance from a point, given as an array, to each centre."""
+
+    def distance(centre: Column) -> Column:
+        return sum(F.pow(point[axis] - centre[axis], 2) for axis in range(centres.shape[1]))
 
-    return F.array(*map(distance, centres))
+    return F.transform(F.lit(centres.tolist()), distance)
 
 
-def _nearest(columns: Sequence[str], centres: np.ndarray) -> Column:
-    distances = _distances(columns, centres)
+def _nearest(point: Column, centres: np.ndarray) -> Column:
+    distances = _distances(point, centres)
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 
-def _farthest_point(rows: DataFrame, columns: Sequence[str], centres: np.ndarray) -> list | None:
-    """The point that is farthest from all centres, unless every point is the only one of its own."""
-    points = rows.select(*columns, _nearest(columns, centres).alias("_cluster")).distinct()
-    mixed = points.groupBy("_cluster").count().where(F.col("count") > 1)
-    gap = F.array_min(_distances(columns, centres))
-    farthest = points.join(mixed, "_cluster", "semi").orderBy(gap.desc(), *columns).first()
-    return farthest and [farthest[name] for name in columns]
+class _Pass(NamedTuple):
+    """The centres that attracted rows, their clusters' sizes and means, and the rows that moved."""
+
+    centres: np.ndarray
+    sizes: np.ndarray
+    means: np.ndarray
+    n_moved: int
+
+
+def _assign(points: DataFrame, centres: np.ndarray, previous: _Pass | None) -> _Pass:
+    """One pass of Lloyd's algorithm. Without a previous pass, every row counts as moved."""
+    point, cluster = F.col("point"), F.col("cluster")
+    own_centre = F.get(F.lit(centres.tolist()), cluster)
+    offsets = (
+        F.sum(F.round((point[axis] - own_centre[axis]) / _RESOLUTION).cast("bigint"))
+        for axis in range(centres.shape[1])
+    )
+    has_moved = cluster != _nearest(point, previous.centres) if previous else F.lit(True)
+    clusters = points.withColumn("cluster", _nearest(point, centres)).groupBy("cluster")
+    totals = np.array(sorted(clusters.agg(F.count("*"), F.count_if(has_moved), *offsets).collect()))
+    used, sizes = centres[totals[:, 0]], totals[:, 1]
+    return _Pass(used, sizes, used + totals[:, 3:] * _RESOLUTION / sizes[:, None], totals[:, 2].sum())
+
+
+def _spare_point(points: DataFrame, centres: np.ndarray) -> list[float] | None:
+    """The most remote point among those that share their cluster with a different point."""
+    point = F.col("point")
+    different = points.distinct().withColumn("cluster", _nearest(point, centres))
+    mixed = different.groupBy("cluster").count().where(F.col("count") > 1)
+    remoteness = F.array_min(_distances(point, centres))
+    spare = join_per_key(different, mixed, ["cluster"], "semi").orderBy(remoteness.desc(), point).first()
+    return spare.point if spare else None
 
 
 def cluster_numbers(rows: DataFrame, key: str, columns: Sequence[str], k: int) -> Column:
@@ -75,27 +105,16 @@ def cluster_numbers(rows: DataFrame, key: str, columns: Sequence[str], k: int) -
     sample = rows.orderBy(F.xxhash64(key), key).limit(_SEED_POINTS).select(*columns).collect()
     if not sample:
         return F.lit(None).cast("int")
-    centres, previous, previous_sizes = _seed_centres(np.array(sample), k), None, None
+    points = rows.select(F.array(*columns).alias("point"))
+    centres, previous = _seed_centres(np.array(sample), k), None
 
     for _ in range(_MAX_PASSES):
-        assigned = rows.withColumn("_cluster", _nearest(columns, centres))
-        own_centre = F.get(F.lit(centres.tolist()), F.col("_cluster"))
-        offsets = (
-            F.sum(F.round((F.col(name) - own_centre[axis]) / _RESOLUTION).cast("bigint"))
-            for axis, name in enumerate(columns)
-        )
-        has_moved = F.lit(True) if previous is None else F.col("_cluster") != _nearest(columns, previous)
-        totals = sorted(assigned.groupBy("_cluster").agg(F.count("*"), F.count_if(has_moved), *offsets).collect())
-        used, sizes, n_moved, sums = np.hsplit(np.array(totals), [1, 2, 3])
-        if n_moved.sum() <= _UNSETTLED_SHARE * sizes.sum():
-            break
-        previous, previous_sizes = centres[used[:, 0]], sizes[:, 0]
-        centres = previous + sums * _RESOLUTION / sizes
-        if len(centres) < k and (extra := _farthest_point(rows, columns, centres)):
-            centres, previous = np.vstack([centres, extra]), None
-    else:
-        raise RuntimeError(f"Clusters did not settle in {_MAX_PASSES} passes")
-
-    # `centres` are the means of the clusters around `previous`, and few rows prefer another mean.
-    numbers = np.argsort(np.argsort(-previous_sizes, kind="stable")) + 1
-    return F.get(F.lit(numbers.tolist()), _nearest(columns, previous))
+        current = _assign(points, centres, previous)
+        if current.n_moved <= _UNSETTLED_SHARE * current.sizes.sum():
+            # This pass used the means of the previous clusters, and few rows preferred another.
+            numbers = np.argsort(np.argsort(-previous.sizes, kind="stable")) + 1
+            return F.get(F.lit(numbers.tolist()), _nearest(F.array(*columns), previous.centres))
+        centres, previous = current.means, current
+        if len(centres) < k and (spare := _spare_point(points, centres)):
+            centres, previous = np.vstack([centres, spare]), None
+    raise RuntimeError(f"Clusters did not settle in {_MAX_PASSES} passes")

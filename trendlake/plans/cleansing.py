@@ -47,10 +47,15 @@ def cleanse(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 
 def cleanse_table(
-    source_table: str, target: Table, regions: Sequence[str] = CLEANSED_REGIONS
+    spark: SparkSession,
+    lake: Lake,
+    source_table: str,
+    target: str = "cleansed_statistics",
+    regions: Sequence[str] = CLEANSED_REGIONS,
 ) -> DataFrame:
-    """Append the chosen regions of a raw catalog table, typed, in few files per region."""
-    return target.write(cleanse(select_regions(target.spark.table(source_table), regions)))
+    """Append the chosen regions of any raw catalog table, typed, in few files per region."""
+    rows = cleanse(select_regions(spark.table(source_table), regions))
+    return lake.table(target, ["region"]).write(rows)
 
 
 def cleanse_raw_statistics(
@@ -62,7 +67,7 @@ def cleanse_raw_statistics(
     """Catalogue the raw table, cleanse the chosen regions and return the cleansed table."""
     lake = lake or Lake.scratch(spark)
     source_table = register_input(lake, data_dir, "raw_statistics")
-    return cleanse_table(source_table, lake.table("cleansed_statistics", ["region"]), regions)
+    return cleanse_table(spark, lake, source_table, regions=regions)
 
 
 def apply_column_mapping(

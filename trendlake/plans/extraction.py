@@ -5,17 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trendlake.functions.columns import evaluated_once
 from trendlake.functions.dates import format_trending_date
 from trendlake.functions.json import is_json_object, json_member, json_scalar
 from trendlake.functions.keys import landing_key
 from trendlake.functions.text import clean_text, flag_text, join_tags, quoted_line
-from trendlake.functions.columns import evaluated_once
-from trendlake.schemas import EXTRACTED_REGIONS, LANDING_COLUMNS, LANDING_TYPES
-from trendlake.session import run_together
+from trendlake.schemas import CHART_ITEM_SCHEMA, EXTRACTED_REGIONS, LANDING_COLUMNS, LANDING_TYPES
+from trendlake.session import cached
 from trendlake.sources.formats import LANDING_CSV, TEXT_LINES
 from trendlake.sources.inputs import read_documents, read_input
 from trendlake.sources.lake import Lake
-from trendlake.sources.pages import HTTP_OK, declared_item, page_items, parse_pages
+from trendlake.sources.pages import HTTP_OK, parse_pages
 from trendlake.sources.table import Table
 
 # Where in a chart item each landed column comes from. Tags are a list and are read separately.
@@ -34,6 +34,7 @@ ITEM_FIELDS = {
 
 # The columns that say which item of which response a row came from.
 LINEAGE_COLUMNS = ("page_id", "item_no")
+_RESPONSE_COLUMNS = ("run_id", "region_code", "fetched_at", "http_status")
 
 
 def _field_text(value: Column) -> Column:
@@ -56,23 +57,11 @@ def in_regions(pages: DataFrame, regions: Sequence[str]) -> DataFrame:
     return pages.where(F.col("region_code").isin(*regions))
 
 
-def landing_rows(pages: DataFrame) -> DataFrame:
-    """One row of text per chart item with an id and statistics; no value is null.
+def _landing_values() -> list[Column]:
+    """The 16 landing columns from an item's fields, which are null where the item lacks them.
 
-    The columns are the lineage, the 16 landing columns and `region`. Ratings are all or nothing:
-    an item that lacks either count lands with neither.
+    Ratings are all or nothing: an item that lacks either count lands with neither.
     """
-    items = page_items(pages).select("*", evaluated_once(declared_item(F.col("item"))).alias("video"))
-    fields = items.select(
-        *LINEAGE_COLUMNS,
-        json_scalar(F.col("video.id")).alias("video_id"),
-        format_trending_date(F.col("fetched_at")).alias("trending_date"),
-        *(_field_text(F.col(f"video.{path}")).alias(name) for name, path in ITEM_FIELDS.items()),
-        join_tags(F.transform("video.snippet.tags", _field_text)).alias("tags"),
-        F.col("video.statistics").isNotNull().alias("has_statistics"),
-        F.lower("region_code").alias("region"),
-    ).where(F.col("video_id").isNotNull() & F.col("has_statistics"))
-
     is_rated = F.col("likes").isNotNull() & F.col("dislikes").isNotNull()
     derived = {
         "views": F.coalesce("views", F.lit("0")),
@@ -83,27 +72,54 @@ def landing_rows(pages: DataFrame) -> DataFrame:
         "ratings_disabled": flag_text(~is_rated),
         "video_error_or_removed": F.lit(""),
     }
-    values = (
-        clean_text(F.coalesce(derived.get(name, F.col(name)), F.lit(""))).alias(name)
-        for name in LANDING_COLUMNS
+    texts = {name: derived.get(name, F.col(name)) for name in LANDING_COLUMNS}
+    return [clean_text(F.coalesce(text, F.lit(""))).alias(name) for name, text in texts.items()]
+
+
+def item_fields(pages: DataFrame) -> DataFrame:
+    """One row per chart item with its fields as text, and one for each response without items."""
+    items = (
+        parse_pages(pages, as_written=True)
+        .select("*", F.posexplode_outer("items").alias("item_no", "item"))
+        .select("*", evaluated_once(F.col("item").try_cast(CHART_ITEM_SCHEMA)).alias("video"))
+    )
+    return items.select(
+        *LINEAGE_COLUMNS,
+        *_RESPONSE_COLUMNS,
+        "is_usable",
+        F.col("video.statistics").isNotNull().alias("has_statistics"),
+        json_scalar(F.col("video.id")).alias("video_id"),
+        *(_field_text(F.col(f"video.{path}")).alias(name) for name, path in ITEM_FIELDS.items()),
+        join_tags(F.transform("video.snippet.tags", _field_text)).alias("tags"),
+    )
+
+
+def _landing_rows(fields: DataFrame) -> DataFrame:
+    return (
+        fields.where(F.col("video_id").isNotNull() & F.col("has_statistics"))
+        .withColumn("trending_date", format_trending_date(F.col("fetched_at")))
+        .select(*LINEAGE_COLUMNS, *_landing_values(), F.lower("region_code").alias("region"))
     )
-    return fields.select(*LINEAGE_COLUMNS, *values, "region")
 
 
-def extraction_problems(pages: DataFrame) -> DataFrame:
-    """What extraction cannot use: a 'failed_response', 'unreadable_body' or 'item_without_id'."""
-    items = parse_pages(pages).select("*", F.posexplode_outer("items").alias("item_no", "item"))
+def _problems(fields: DataFrame) -> DataFrame:
     problem = (
         F.when(F.col("http_status") != HTTP_OK, "failed_response")
         .when(~F.col("is_usable"), "unreadable_body")
-        .when(F.col("item_no").isNotNull() & ~has_id(F.col("item")), "item_without_id")
-    )
-    described = items.select(
-        *LINEAGE_COLUMNS, "run_id", "region_code", "fetched_at", "http_status", problem.alias("problem")
+        .when(F.col("item_no").isNotNull() & F.col("video_id").isNull(), "item_without_id")
     )
+    described = fields.select(*LINEAGE_COLUMNS, *_RESPONSE_COLUMNS, problem.alias("problem"))
     return described.where(F.col("problem").isNotNull())
 
 
+def landing_rows(pages: DataFrame) -> DataFrame:
+    """One row of text per chart item with an id and statistics; no value is null.
+
+    The columns are the lineage, the 16 landing columns and `region`.
+    """
+    return _landing_rows(item_fields(pages))
+
+
 def extract(
     pages: DataFrame,
     landing: Table,
@@ -112,17 +128,15 @@ def extract(
     *,
     with_lineage: bool = False,
 ) -> DataFrame:
-    """Land the rows of `pages`, report what could not be used, and return the landing table."""
+    """Land the rows of `pages` and return the landing table.
 
-    def land() -> DataFrame:
-        rows = landing_rows(pages)
-        return landing.add(rows if with_lineage else rows.drop(*LINEAGE_COLUMNS), load_id)
-
-    def report() -> None:
-        problems.add(extraction_problems(pages), load_id)
-
-    landed, _ = run_together(landing.spark, land, report)
-    return with_empty_text(landed)
+    What cannot be used goes to `problems` as a 'failed_response', an 'unreadable_body' or an
+    'item_without_id'. The responses are read and parsed once for both.
+    """
+    with cached(item_fields(pages)) as fields:
+        problems.add(_problems(fields), load_id)
+        rows = _landing_rows(fields)
+        return with_empty_text(landing.add(rows if with_lineage else rows.drop(*LINEAGE_COLUMNS), load_id))
 
 
 def with_empty_text(landed: DataFrame) -> DataFrame:

@@ -5,14 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlake.functions.text import trim_white_space
+from trendlake.functions.json import json_member, json_scalar
+from trendlake.functions.text import clean_text, trim_white_space
 from trendlake.operators.chains import MAX_GATHERED_LINKS, follow_chains
 from trendlake.operators.ranking import keep_greatest
 from trendlake.plans.extraction import has_statistics
 from trendlake.schemas import EXTRACTED_REGIONS
 from trendlake.sources.inputs import read_documents, read_input, read_lines
 from trendlake.sources.lake import Lake
-from trendlake.sources.pages import HTTP_OK, HTTP_TOO_MANY_REQUESTS, parse_pages
+from trendlake.sources.pages import HTTP_OK, HTTP_TOO_MANY_REQUESTS, page_items, parse_pages
 
 CHAIN = ("run_id", "region_code")
 
@@ -47,6 +48,27 @@ def follow_page_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return chart_walks(read_documents(spark, data_dir, "chart_pages"))
 
 
+def positions(pages: DataFrame) -> DataFrame:
+    """Per run and region: each video's `position` from 1, counting through the chart's pages.
+
+    An item without an id gets no row but keeps its place, so the others' positions stay true.
+    """
+    videos = page_items(pages).select(
+        "page_id", "item_no", clean_text(json_scalar(json_member(F.col("item"), ["id"]))).alias("video_id")
+    )
+    position = F.col("items_before") + F.col("item_no") + 1
+    return (
+        chart_walks(pages)
+        .join(videos.dropna(), "page_id")
+        .select(*CHAIN, position.alias("position"), "video_id", "page_id")
+    )
+
+
+def chart_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recover each video's place on the chart, which landed rows do not keep, from the page order."""
+    return positions(read_documents(spark, data_dir, "chart_pages"))
+
+
 def listed_region_yields(lines: DataFrame, pages: DataFrame) -> DataFrame:
     """Per line of a region list: its trimmed code, and the runs, pages and items found for it."""
     listed = lines.select("line_no", trim_white_space(F.col("line_text")).alias("region_code"))

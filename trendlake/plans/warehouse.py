@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trendlake.functions.casts import to_bigint
+from trendlake.functions.text import clean_text
 from trendlake.operators.joins import join_per_key
 from trendlake.operators.ranking import keep_greatest
 from trendlake.plans.cleansing import cleanse, select_regions
@@ -15,9 +17,9 @@ from trendlake.plans.dimensions import (
     with_category_title,
     with_region_name,
 )
-from trendlake.plans.extraction import extract, in_regions
+from trendlake.plans.extraction import extract, in_regions, item_fields
 from trendlake.schemas import CLEANSED_REGIONS, CLEANSED_TYPES, EXTRACTED_REGIONS
-from trendlake.session import run_together
+from trendlake.session import materialize, run_together
 from trendlake.snapshots import with_snapshot_date
 from trendlake.sources.formats import LANDING_CSV
 from trendlake.sources.inputs import read_documents, read_input
@@ -133,3 +135,47 @@ def pages_to_warehouse(
     )
     snapshot = ("region", "snapshot_date", "video_id", "title", "category_id", "views", "likes")
     return warehouse.select(*snapshot, "category_title", "region_name")
+
+
+def item_outcomes(
+    pages: DataFrame,
+    categories: DataFrame,
+    extracted_regions: Sequence[str] = EXTRACTED_REGIONS,
+    cleansed_regions: Sequence[str] = CLEANSED_REGIONS,
+) -> DataFrame:
+    """Per region code: its chart items by the first stage that drops them, or as 'loaded'.
+
+    `n_likes_zeroed` counts the items whose likes extraction discards for want of a dislike count.
+    """
+    code = F.col("region_code")
+    dropped = (
+        F.when(~code.isin(*extracted_regions), "region_not_extracted")
+        .when(F.col("video_id").isNull(), "no_id")
+        .when(~F.col("has_statistics"), "no_statistics")
+        .when(~F.lower(code).isin(*cleansed_regions), "region_not_cleansed")
+    )
+    loses_likes = F.col("likes").isNotNull() & F.col("dislikes").isNull()
+    counted = (
+        item_fields(pages)
+        .where(F.col("item_no").isNotNull())
+        .groupBy(
+            code,
+            dropped.alias("dropped"),
+            to_bigint(clean_text(F.col("category_id"))).alias("category_id"),
+        )
+        .agg(F.count("*").alias("n_items"), F.count_if(loses_likes).alias("n_likes_zeroed"))
+    )
+    joined = F.when(F.col("category_title").isNull(), "unknown_category").otherwise("loaded")
+    return (
+        with_category_title(counted, categories, "left")
+        .groupBy(code, F.coalesce("dropped", joined).alias("outcome"))
+        .agg(F.sum("n_items").alias("n_items"), F.sum("n_likes_zeroed").alias("n_likes_zeroed"))
+    )
+
+
+def trace_item_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Account for every chart item: does it reach the warehouse, and if not, which stage drops it."""
+    categories = materialize(
+        latest_titles(category_entries(read_documents(spark, data_dir, "dimension_docs")), "category_id")
+    )
+    return item_outcomes(read_documents(spark, data_dir, "chart_pages"), categories)

@@ -19,16 +19,20 @@ BACKLOG_BY_CATEGORY = """
         UNION ALL
         SELECT region, try_cast(category_id AS BIGINT), try_cast(views AS BIGINT), false
         FROM raw_statistics
+    ), counted AS (
+        SELECT region, category_id,
+               count_if(is_cleansed) AS n_cleansed_rows,
+               count_if(NOT is_cleansed) AS n_landed_rows,
+               max(views) AS peak_views
+        FROM snapshots
+        WHERE views >= :min_views
+        GROUP BY region, category_id
     )
-    SELECT region, region_name, category_title,
-           count_if(is_cleansed) AS n_cleansed_rows,
-           count_if(NOT is_cleansed) AS n_landed_rows,
-           max(views) AS peak_views
-    FROM snapshots
-    JOIN category_titles USING (category_id)
+    SELECT region, region_name, category_id, category_title,
+           n_cleansed_rows, n_landed_rows, peak_views
+    FROM counted
+    LEFT JOIN category_titles USING (category_id)
     LEFT JOIN region_names USING (region)
-    WHERE views >= :min_views
-    GROUP BY region, region_name, category_title
 """
 
 # The pattern's (?i) folds ASCII letters only, and the word's punctuation is escaped.

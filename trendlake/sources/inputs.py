@@ -1,9 +1,11 @@
-"""Reading the input tables.
+"""Reading the inputs.
 
-A data folder holds each of them as `<name>.parquet`, which may be one file or a folder of files.
+A data folder holds each input table as `<name>.parquet`, which may be one file or a folder of
+files. Landed CSV files and JSON documents may instead lie there as they are, below the folders
+`landing_files` and `dimension_docs`.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendlake.schemas import INPUT_SCHEMAS
@@ -12,8 +14,14 @@ from trendlake.sources.lake import Lake
 from trendlake.sources.storage import Storage
 from trendlake.sources.table import Table
 
-# The most input that one micro-batch takes, so that a long backlog makes progress in steps.
-MAX_BATCH_BYTES = 512 << 30
+# The inputs that can be real files: the pattern of their names, and the column for their text.
+OBJECT_INPUTS = {"landing_files": ("*.csv", "csv_text"), "dimension_docs": ("*.json", "body")}
+
+# A micro-batch takes at most this much, so that a long backlog makes progress in steps. A new file
+# is taken however old its modification time makes it look.
+_STREAM_OPTIONS = {"maxBytesPerTrigger": str(512 << 30), "maxFileAge": "36500d"}
+
+_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def input_path(data_dir: str, name: str) -> str:
@@ -21,28 +29,35 @@ def input_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def _has_objects(spark: SparkSession, data_dir: str, name: str) -> bool:
+    return name in OBJECT_INPUTS and Storage(spark, data_dir).is_folder(name)
+
+
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table, with its declared schema."""
+    """An input, with its declared schema."""
+    if _has_objects(spark, data_dir, name):
+        return read_objects(spark, f"{data_dir}/{name}", *OBJECT_INPUTS[name])
     return spark.read.schema(INPUT_SCHEMAS[name]).parquet(input_path(data_dir, name))
 
 
 def read_documents(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table whose rows are whole responses or files, ready to be parsed on all cores."""
+    """An input whose rows are whole responses or files, ready to be parsed on all cores."""
     return fill_cores(read_input(spark, data_dir, name))
 
 
 def stream_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table as a stream of the files that are added to it, however old they look."""
+    """An input as a stream of the files that are added to it."""
+    if _has_objects(spark, data_dir, name):
+        return read_objects(spark, f"{data_dir}/{name}", *OBJECT_INPUTS[name], as_stream=True)
     path = input_path(data_dir, name)
     if not Storage(spark, path).is_folder():
         # The file source accepts a single file only as a pattern.
         path = f"{data_dir}/{{{name}.parquet}}"
-    reader = spark.readStream.schema(INPUT_SCHEMAS[name])
-    return reader.options(maxBytesPerTrigger=MAX_BATCH_BYTES, maxFileAge="36500d").parquet(path)
+    return spark.readStream.schema(INPUT_SCHEMAS[name]).options(**_STREAM_OPTIONS).parquet(path)
 
 
 def register_input(lake: Lake, data_dir: str, name: str) -> str:
-    """Declare an input as an external table of the lake and return its catalog name.
+    """Declare an input table as an external table of the lake and return its catalog name.
 
     If it lies in `region=` folders, these become its partitions.
     """
@@ -53,19 +68,20 @@ def register_input(lake: Lake, data_dir: str, name: str) -> str:
     return table
 
 
-def read_objects(spark: SparkSession, folder: str, pattern: str, text_column: str) -> DataFrame:
+def read_objects(
+    spark: SparkSession, folder: str, pattern: str, text_column: str, *, as_stream: bool = False
+) -> DataFrame:
     """The whole UTF-8 files below a folder: `object_key`, `landed_at` and their text.
 
-    This gives real files the shape of `landing_files` or `dimension_docs`.
+    Like all of Spark's file sources, this skips files of zero bytes and hidden ones.
     """
-    files = spark.read.format("binaryFile").options(
-        pathGlobFilter=pattern, recursiveFileLookup="true"
-    )
+    reader = spark.readStream.options(**_STREAM_OPTIONS) if as_stream else spark.read
+    files = reader.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
     root = Storage(spark, folder).qualified_root()
     since_epoch = F.make_dt_interval(secs=F.col("modificationTime").cast("decimal(18, 6)"))
-    return files.load(folder).select(
+    return files.load(folder, pathGlobFilter=pattern, recursiveFileLookup="true").select(
         F.substr("path", F.lit(len(root) + 2)).alias("object_key"),
-        (F.lit("1970-01-01").cast("timestamp_ntz") + since_epoch).alias("landed_at"),
+        (_epoch() + since_epoch).alias("landed_at"),
         F.make_valid_utf8(F.col("content").cast("string")).alias(text_column),
     )
 
@@ -82,7 +98,11 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def split_by_arrival(rows: DataFrame, arrived_at: str, n_parts: int) -> list[DataFrame]:
     """Cut a backlog into parts that span equally long times and together hold every row once."""
-    seconds = (F.col(arrived_at) - F.lit("1970-01-01").cast("timestamp_ntz")).cast("bigint")
-    first, last = rows.agg(F.min(seconds), F.max(seconds)).first()
-    part = F.floor((seconds - (first or 0)) * n_parts / ((last or 0) - (first or 0) + 1))
-    return [rows.where(F.coalesce(part, F.lit(0)) == number) for number in range(n_parts)]
+    seconds = (F.col(arrived_at) - _epoch()).cast("bigint")
+    first, last = (bound or 0 for bound in rows.agg(F.min(seconds), F.max(seconds)).first())
+    part = F.coalesce(F.floor((seconds - first) * n_parts / (last - first + 1)), F.lit(0))
+    return [rows.where(part == number) for number in range(n_parts)]
+
+
+def _epoch() -> Column:
+    return F.lit("1970-01-01").cast("timestamp_ntz")

@@ -5,12 +5,12 @@ from collections.abc import Callable, Iterator
 from datetime import datetime, timezone
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendlake.functions.json import json_string
 from trendlake.operators.documents import parse_documents
-from trendlake.schemas import CHART_ITEM_SCHEMA, PAGE_SCHEMA
+from trendlake.schemas import PAGE_SCHEMA
 
 HTTP_OK = 200
 HTTP_TOO_MANY_REQUESTS = 429
@@ -48,11 +48,6 @@ def page_items(pages: DataFrame) -> DataFrame:
     )
 
 
-def declared_item(item: Column) -> Column:
-    """A chart item in its declared layout; null if it is not an object."""
-    return item.try_cast(CHART_ITEM_SCHEMA)
-
-
 def fetch_pages(requests: DataFrame, fetch: PageFetcher) -> DataFrame:
     """Follow each request's page tokens on the executors and return rows for `chart_pages`.
 
