@@ -38,7 +38,9 @@ class Inputs:
             folder = Path(self.path) / f"{name}.parquet"
             folder.mkdir(parents=True, exist_ok=True)
             file = folder / f"part-{len(list(folder.iterdir()))}.parquet"
-            pq.write_table(pa.Table.from_pylist(rows, schema), file)
+            # Hidden until it is complete, as a running stream may be watching the folder.
+            pq.write_table(pa.Table.from_pylist(rows, schema), folder / ".incomplete")
+            (folder / ".incomplete").rename(file)
         return self.path
 
 

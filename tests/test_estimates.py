@@ -11,6 +11,7 @@ from tests.building import Inputs, chart_day, snapshot
 from tests.comparing import duckdb_rows, rows_of
 from trendlake.definitions import shared_relation
 from trendlake.reports import estimates
+from trendlake.session import session_setting
 from trendlake.sources.inputs import read_input
 
 
@@ -104,3 +105,10 @@ def test_frequent_tags(spark, history, tolerance):
         assert row["total_rows"] == len(rows)
         assert counts[row["tag"]] >= (0.02 - tolerance) * len(rows)
         assert abs(row["est_rows"] - counts[row["tag"]]) <= tolerance * len(rows)
+
+
+@pytest.mark.parametrize(("tags", "expected"), [("a|A", [("a", 1, 1)]), ("[none]", [])])
+def test_frequent_tags_with_empty_partitions(spark, inputs, tags, expected):
+    inputs.add(video_statistics=[snapshot(tags=tags)])
+    with session_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        assert estimates.approx_frequent_tags(spark, inputs.path).collect() == expected

@@ -8,7 +8,6 @@ from tests.comparing import rows_of
 from trendlake import cli
 from trendlake.jobs import JOBS
 from trendlake.reports.adhoc import TABLES, adhoc_sql, sql_video_search
-from trendlake.sources.lake import Lake
 
 
 def test_any_statement_can_use_every_table_and_parameters(spark, odd_data):
@@ -43,7 +42,13 @@ def test_a_job_runs_with_parameters_and_saves_its_result(spark, inputs, tmp_path
     lake = ["--lake", str(tmp_path / "lake"), "--database", "cli_test"]
     cli.main(["run", "top_videos_report", "--data", inputs.path, *lake, "--set", "n=1", "--save", "top"])
     assert "most" in capsys.readouterr().out
-    assert Lake(spark, str(tmp_path / "lake"), "cli_test").table("top").read().count() == 1
+
+    attached = [*lake[:3], "cli_attached", "--attach", "top"]
+    inputs.add(raw_statistics=[], video_categories=[], chart_regions=[])
+    statement = "statement=SELECT upper(video_id) FROM cli_attached.top"
+    cli.main(["run", "adhoc_sql", "--data", inputs.path, *attached, "--set", statement])
+    assert "MOST" in capsys.readouterr().out
+
     cli.main(["run", "refresh_daily_summary", "--data", inputs.path, *lake, "--set", "since=2024-01-01"])
     assert spark.table("cli_test.daily_summary").first().refresh_action == "inserted"
 

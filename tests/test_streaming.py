@@ -1,6 +1,8 @@
 """Streaming jobs give the batch answer however their input is divided, ordered or interrupted."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -62,7 +64,7 @@ def test_instalments_in_random_order_with_restarts(spark, inputs, lake, name):
     assert_same_rows(run(3), expected)
 
 
-@pytest.mark.parametrize("name", [name for name in STREAMS if name != "cleanse_incremental"])
+@pytest.mark.parametrize("name", STREAMS)
 def test_a_batch_that_stops_while_publishing_is_finished_by_the_next_run(spark, odd_data, lake, reopen, name):
     with stopping_at(Table, "register"):
         JOBS[name](spark, odd_data, lake)
@@ -70,6 +72,22 @@ def test_a_batch_that_stops_while_publishing_is_finished_by_the_next_run(spark,
     assert_same_rows(rows_of(again), duckdb_rows(DEFINITIONS[name], odd_data))
 
 
+def test_a_stream_with_an_interval_keeps_running_until_it_is_stopped(spark, inputs, lake):
+    inputs.add(raw_statistics=[raw_row("first")])
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(cleanse_incremental, spark, inputs.path, lake, every="1 second")
+        while not spark.streams.active and not running.done():
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            inputs.add(raw_statistics=[raw_row("second")])
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert sorted(row["video_id"] for row in rows_of(running.result())) == ["first", "second"]
+
+
 def test_cleansing_does_not_read_a_file_twice(spark, inputs, lake):
     cleanse_incremental(spark, inputs.add(raw_statistics=[raw_row("first")]), lake)
     (first_file,) = local(inputs.path).glob("*/*.parquet")

@@ -10,6 +10,7 @@ from tests.comparing import assert_same_rows, duckdb_rows, local, rows_of
 from tests.stopping import Stopped, stopping_at
 from trendlake.plans.publishing import compact, compact_table, write_manifest, write_with_modes
 from trendlake.session import literal_rows, materialize, shared_folder
+from trendlake.sources.formats import JSON, LANDING_CSV, PARQUET
 from trendlake.sources.storage import Storage
 from trendlake.sources.table import LOAD_ID, Table
 
@@ -68,6 +69,16 @@ def test_a_table_is_found_again_by_a_catalog_that_forgot_it(lake, rows, reopen):
     assert "extra" in found.columns
 
 
+@pytest.mark.parametrize("file_format", [PARQUET, JSON, LANDING_CSV], ids=lambda found: found.source)
+@pytest.mark.parametrize("partition_by", [(), ("region", LOAD_ID)])
+def test_a_stored_table_shows_its_own_layout(lake, rows, reopen, file_format, partition_by):
+    lake.table("t", partition_by, file_format).write(rows("us1").withColumn(LOAD_ID, F.lit("a")))
+    found = reopen(lake).stored_table("t")
+    assert (found.partition_by, found.file_format, words(found.read())) == (partition_by, file_format, "us1")
+    with pytest.raises(FileNotFoundError):
+        lake.stored_table("never_written")
+
+
 def test_a_repeated_load_replaces_itself(lake, rows):
     table = lake.table("t", ["region", LOAD_ID])
     for load_id, batch in [("a", "us1"), ("b", "us2"), ("b", "us2 ca3")]:
@@ -107,7 +118,7 @@ def test_a_swap_that_stops_at_any_move_loses_nothing(lake, rows, reopen, mode, n
     with stopping_at(Storage, "move", after_calls=n_moves):
         lake.table("t", ["region"]).write(rows("us3 ca4"), mode)
 
-    table = reopen(lake).table("t", ["region"])
+    table = reopen(lake).stored_table("t")
     if n_moves:
         with pytest.raises(RuntimeError, match="being replaced"):
             table.read()

@@ -27,6 +27,13 @@ def _parser() -> argparse.ArgumentParser:
         metavar="NAME=VALUE",
         help="a parameter of the job; write numbers, lists and mappings as JSON",
     )
+    run.add_argument(
+        "--attach",
+        action="append",
+        default=[],
+        metavar="TABLE",
+        help="first register a table of the lake, for a catalog that does not persist",
+    )
     run.add_argument("--save", metavar="TABLE", help="store the result as a table of the lake")
     run.add_argument("--show", type=int, default=20, metavar="N", help="rows of the result to print")
     return parser
@@ -69,13 +76,15 @@ def main(argv: Sequence[str] | None = None) -> None:
         if options.lake and "lake" in signature.parameters:
             arguments["lake"] = options.lake
         signature.bind(spark=None, **arguments)
-        if options.save and not options.lake:
-            raise ValueError("--save needs --lake")
+        if (options.save or options.attach) and not options.lake:
+            raise ValueError("--save and --attach need --lake")
     except (TypeError, ValueError) as error:
         parser.error(str(error))
 
     spark = build_session()
     lake = Lake(spark, options.lake, options.database) if options.lake else None
+    for name in options.attach:
+        lake.stored_table(name).register()
     if "lake" in arguments:
         arguments["lake"] = lake
     result = job(spark, **arguments)

@@ -115,8 +115,6 @@ def compact(table: Table, file_bytes: int = COMPACTED_FILE_BYTES) -> DataFrame:
     return before.drop("_files").join(after, keys)
 
 
-def compact_table(
-    spark: SparkSession, lake: Lake, table: str, partition_by: Sequence[str] = ("region",)
-) -> DataFrame:
-    """Compact a Parquet table of the lake that many small appends have fragmented."""
-    return compact(lake.table(table, partition_by))
+def compact_table(spark: SparkSession, lake: Lake, table: str) -> DataFrame:
+    """Compact a partitioned table of the lake that many small appends have fragmented."""
+    return compact(lake.stored_table(table))

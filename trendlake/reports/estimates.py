@@ -100,7 +100,10 @@ def _sketched_counts(tags: DataFrame, n_tracked: int) -> DataFrame:
     size = F.lit(n_tracked)
     shards = tags.withColumn("shard", F.spark_partition_id() % _MERGE_FAN_IN).groupBy("shard")
     sketches = shards.agg(F.call_function("approx_top_k_accumulate", F.col("tag"), size).alias("s"))
-    merged = sketches.agg(F.call_function("approx_top_k_combine", F.col("s"), size).alias("s"))
+    # Grouped by a constant: a global aggregate gives an empty partition an empty sketch, which
+    # Spark fails to serialize.
+    combined = F.call_function("approx_top_k_combine", F.col("s"), size)
+    merged = sketches.groupBy(F.lit("all")).agg(combined.alias("s"))
     top = merged.select(F.inline(F.call_function("approx_top_k_estimate", F.col("s"), size)))
     return top.toDF("tag", "est_rows")
 

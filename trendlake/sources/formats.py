@@ -40,3 +40,5 @@ LANDING_CSV = FileFormat(
         "ignoreTrailingWhiteSpace": "false",
     },
 )
+
+FORMATS_BY_SUFFIX = {"parquet": PARQUET, "json": JSON, "txt": TEXT_LINES, "csv": LANDING_CSV}

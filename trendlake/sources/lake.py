@@ -49,6 +49,10 @@ class Lake:
         path = f"{self.root}/{name}"
         return Table(self.spark, self.name(name), path, tuple(partition_by), file_format, schema)
 
+    def stored_table(self, name: str) -> Table:
+        """A table of this lake that has files, laid out as they are."""
+        return Table.found_at(self.spark, self.name(name), f"{self.root}/{name}")
+
     def checkpoint(self, job: str) -> str:
         """The folder in which a streaming job records its progress."""
         return f"{self.root}/checkpoints/{_checked(job)}"

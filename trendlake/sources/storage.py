@@ -43,6 +43,15 @@ class Storage:
             for below in self.entries(f"{folder}/{name}", depth - 1)
         ]
 
+    def first_file(self, folder: str = "") -> str | None:
+        """Some visible file at any depth below a folder, relative to it."""
+        for name in self.entries(folder):
+            if not self.is_folder(f"{folder}/{name}"):
+                return name
+            if below := self.first_file(f"{folder}/{name}"):
+                return f"{name}/{below}"
+        return None
+
     def move(self, source: str, target: str) -> None:
         """Rename a file or folder to a path that does not exist yet."""
         target_path = self._path(target)

@@ -13,7 +13,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from trendlake.operators.ranking import replace_rows
 from trendlake.session import collect_bounded
 from trendlake.sources import catalog
-from trendlake.sources.formats import PARQUET, FileFormat
+from trendlake.sources.formats import FORMATS_BY_SUFFIX, PARQUET, FileFormat
 from trendlake.sources.storage import Storage
 
 WRITE_MODES = ("append", "overwrite", "overwrite_partitions")
@@ -56,6 +56,21 @@ class Table:
     file_format: FileFormat = PARQUET
     declared_schema: StructType | None = None
 
+    @classmethod
+    def found_at(cls, spark: SparkSession, name: str, path: str) -> "Table":
+        """The table whose files lie at `path`, with the partition columns and format they show."""
+        storage = Storage(spark, path)
+        if storage.exists(_PENDING_SWAP):
+            data_file = json.loads(storage.read_text(_PENDING_SWAP))["data_file"]
+        else:
+            data_file = storage.first_file()
+        if data_file is None:
+            raise FileNotFoundError(f"{name} has no files in {path}")
+        *folders, file_name = data_file.split("/")
+        partition_by = tuple(folder.partition("=")[0] for folder in folders)
+        file_format = FORMATS_BY_SUFFIX.get(file_name.rpartition(".")[2], PARQUET)
+        return cls(spark, name, path, partition_by, file_format)
+
     def read(self) -> DataFrame:
         """The table's rows, by its catalog name."""
         if self._storage.exists(_PENDING_SWAP):
@@ -236,8 +251,14 @@ class Table:
         depth = len(self.partition_by) if mode == "overwrite_partitions" else 0
         new = storage.entries(f"{folder}/new", depth)
         old = [entry for entry in new if storage.exists(entry)] if depth else storage.entries()
-        swap = {"folder": folder, "mode": mode, "old": old, "new": new}
-        swap["schema"] = rows.schema.jsonValue()
+        swap = {
+            "folder": folder,
+            "mode": mode,
+            "old": old,
+            "new": new,
+            "schema": rows.schema.jsonValue(),
+            "data_file": storage.first_file(f"{folder}/new") or storage.first_file(),
+        }
         storage.write_text(f"{folder}/planned.json", json.dumps(swap))
         storage.move(f"{folder}/planned.json", _PENDING_SWAP)
         self._swap(swap)

@@ -17,7 +17,7 @@ from trendlake.sources.inputs import read_input, stream_input
 from trendlake.sources.lake import Lake
 from trendlake.sources.ledger import Ledger
 from trendlake.sources.table import LOAD_ID
-from trendlake.streaming.runner import run_batches, run_stream
+from trendlake.streaming.runner import run_batches
 
 
 def stream_extract_pages(
@@ -53,16 +53,15 @@ def cleanse_incremental(
 ) -> DataFrame:
     """Cleanse the raw files that no earlier run has taken, and return all cleansed rows.
 
-    Spark's file sink lists a batch's files only once all are written, and readers of the folder
-    go by that list, so a stopped batch leaves nothing visible and is written again.
+    Each micro-batch is one load of the table. Its progress is recorded only after the write, and a
+    load that comes again after a stop replaces its first attempt.
     """
     lake = lake or Lake.scratch(spark)
-    path = f"{lake.root}/incrementally_cleansed"
     raw = select_regions(stream_input(spark, data_dir, "raw_statistics"), regions)
     cleansed = cleanse(raw, keep=["source_key"])
-    writer = cleansed.writeStream.format("parquet").partitionBy("region").option("path", path)
-    run_stream(writer, lake.checkpoint("cleanse"), every)
-    return spark.read.schema(cleansed.schema).parquet(path).select(*cleansed.columns)
+    table = lake.table("incrementally_cleansed", ["region", LOAD_ID], schema=cleansed.schema)
+    run_batches(cleansed, table.add, lake.checkpoint("cleanse"), every)
+    return table.read().select(*cleansed.columns)
 
 
 def normalize_on_arrival(

@@ -1,4 +1,8 @@
-"""Starting a stream and seeing it through."""
+"""Starting a stream and seeing it through.
+
+A stream processes the input that its checkpoint does not cover yet, and returns. Given an interval
+`every` such as '5 minutes', it keeps looking for input that often until it is stopped.
+"""
 
 from collections.abc import Callable, Sequence
 
@@ -19,19 +23,8 @@ def _start(writer: DataStreamWriter, checkpoint: str, every: str | None) -> Stre
     return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
-def run_stream(writer: DataStreamWriter, checkpoint: str, every: str | None = None) -> None:
-    """Process the input that the checkpoint does not cover yet, then return.
-
-    With an interval such as '5 minutes', keep looking for input that often until stopped.
-    """
-    _start(writer, checkpoint, every).awaitTermination()
-
-
 def run_batches(
-    rows: DataFrame,
-    handle: Callable[[DataFrame, str], object],
-    checkpoint: str,
-    every: str | None = None,
+    rows: DataFrame, handle: Callable[[DataFrame, str], object], checkpoint: str, every: str | None = None
 ) -> None:
     """Call `handle` with each micro-batch and its `load_id`.
 
@@ -39,7 +32,7 @@ def run_batches(
     and id, so `handle` must be safe to repeat.
     """
     writer = rows.writeStream.foreachBatch(lambda batch, number: handle(batch, load_name(number)))
-    run_stream(writer, checkpoint, every)
+    _start(writer, checkpoint, every).awaitTermination()
 
 
 def run_totals(
@@ -50,8 +43,7 @@ def run_totals(
     Each micro-batch brings the new totals of the groups that it changed, and writing those twice
     does no harm. There is no watermark, so a row counts however late it comes.
     """
-    writer = totals.writeStream.outputMode("update")
-    writer = writer.foreachBatch(lambda changed, _: table.upsert(changed, keys))
+    writer = totals.writeStream.foreachBatch(lambda changed, _: table.upsert(changed, keys))
     with session_setting(table.spark, "spark.sql.shuffle.partitions", str(STATE_PARTITIONS)):
-        query = _start(writer, checkpoint, every)
+        query = _start(writer.outputMode("update"), checkpoint, every)
     query.awaitTermination()
