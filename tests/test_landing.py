@@ -15,12 +15,8 @@ from tests.building import Inputs, csv_text, landed_file, notification
 from tests.comparing import assert_same_rows, duckdb_rows, rows_of
 from tests.stopping import stopping_at
 from trendlake.plans.arrivals import parse_arrival_events
-from trendlake.plans.landing import (
-    audit_landing_files,
-    crawl_landing_files,
-    landing_csv_to_parquet,
-    register_landing_partitions,
-)
+from trendlake.plans.cataloguing import crawl_landing_files, register_landing_partitions
+from trendlake.plans.landing import audit_landing_files, landing_csv_to_parquet
 from trendlake.schemas import LANDING_COLUMNS, LANDING_TYPES
 from trendlake.sources.inputs import read_input
 from trendlake.sources.ledger import Ledger

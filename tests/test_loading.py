@@ -48,6 +48,11 @@ def test_cleansing_appends_one_file_per_small_region_and_run(spark, sample_data,
     assert sorted(file.parent.name for file in files) == sorted(["region=ca", "region=gb", "region=us"] * 2)
 
 
+def test_cleansing_follows_the_data_folder_that_it_is_given(spark, inputs, empty_data, lake):
+    assert cleanse_raw_statistics(spark, empty_data, lake).isEmpty()
+    assert cleanse_raw_statistics(spark, inputs.add(raw_statistics=[raw_row()]), lake).count() == 1
+
+
 def test_passing_and_quarantined_rows_add_up_to_the_input(spark, odd_data, lake):
     validate_raw_statistics(spark, odd_data, lake)
     passed = rows_of(spark.table(lake.name("valid_statistics")))

@@ -13,7 +13,7 @@ from trendlake.definitions import sql_definitions
 from trendlake.jobs import JOBS
 from trendlake.schemas import LANDING_COLUMNS
 from trendlake.sources.lake import Lake
-from trendlake.sources.table import Table
+from trendlake.sources.swap import Swap
 from trendlake.streaming.ingest import cleanse_incremental, normalize_on_arrival, stream_extract_pages
 
 DEFINITIONS = sql_definitions()
@@ -66,7 +66,7 @@ def test_instalments_in_random_order_with_restarts(spark, inputs, lake, name):
 
 @pytest.mark.parametrize("name", STREAMS)
 def test_a_batch_that_stops_while_publishing_is_finished_by_the_next_run(spark, odd_data, lake, reopen, name):
-    with stopping_at(Table, "register"):
+    with stopping_at(Swap, "end"):
         JOBS[name](spark, odd_data, lake)
     again = JOBS[name](spark, odd_data, reopen(lake))
     assert_same_rows(rows_of(again), duckdb_rows(DEFINITIONS[name], odd_data))

@@ -11,6 +11,7 @@ from tests.stopping import Stopped, stopping_at
 from trendlake.plans.publishing import compact, compact_table, write_manifest, write_with_modes
 from trendlake.session import literal_rows, materialize, shared_folder
 from trendlake.sources.formats import JSON, LANDING_CSV, PARQUET
+from trendlake.sources.lake import Lake
 from trendlake.sources.storage import Storage
 from trendlake.sources.table import LOAD_ID, Table
 
@@ -79,11 +80,21 @@ def test_a_stored_table_shows_its_own_layout(lake, rows, reopen, file_format, pa
         lake.stored_table("never_written")
 
 
+def test_a_database_cannot_serve_two_lakes(spark, tmp_path):
+    for _ in range(2):
+        Lake(spark, str(tmp_path / "a b%é"), "one_lake")
+    with pytest.raises(ValueError, match="lies at"):
+        Lake(spark, str(tmp_path / "other"), "one_lake")
+
+
 def test_a_repeated_load_replaces_itself(lake, rows):
     table = lake.table("t", ["region", LOAD_ID])
-    for load_id, batch in [("a", "us1"), ("b", "us2"), ("b", "us2 ca3")]:
+    for load_id, batch in [("a", "us1"), ("b", "us2 gb5"), ("b", "us2 c=a3 4")]:
         stored = table.add(rows(batch), load_id)
-    assert words(stored) == "ca3 us1 us2"
+    assert words(stored) == "4 c=a3 us1 us2"
+    assert lake.spark.sql(f"SHOW PARTITIONS {table.name}").count() == 4
+    with pytest.raises(ValueError, match="not made of letters"):
+        table.add(rows("us1"), "../a")
     with pytest.raises(ValueError, match="not partitioned by load_id"):
         lake.table("plain").add(rows("us1"), "a")
 

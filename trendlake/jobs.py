@@ -8,6 +8,7 @@ from trendlake.models import categories as category_model
 from trendlake.models import forecast, longevity, segments
 from trendlake.plans import (
     arrivals,
+    cataloguing,
     chart_items,
     cleansing,
     dimensions,
@@ -35,8 +36,8 @@ JOB_GROUPS = {
         chart_items.resolve_choice_json,
     ),
     "Land and catalogue": (
-        landing.crawl_landing_files,
-        landing.register_landing_partitions,
+        cataloguing.crawl_landing_files,
+        cataloguing.register_landing_partitions,
         landing.audit_landing_files,
         landing.landing_csv_to_parquet,
         arrivals.parse_arrival_events,

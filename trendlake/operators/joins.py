@@ -1,10 +1,11 @@
-"""Joining rows back to an aggregate without leaving a hot key to one task."""
+"""Joins that leave no hot key to one task and move no wide rows without need."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
 from trendlake.functions.columns import column, evaluated_once
+from trendlake.session import materialize
 
 
 def join_per_key(
@@ -19,3 +20,8 @@ def join_per_key(
     """
     hidden = per_key.withColumn(keys[0], evaluated_once(column(keys[0])))
     return rows.join(hidden, list(keys), how)
+
+
+def with_keys_among(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows whose key is listed. Wide rows stay where they are if the list can be broadcast."""
+    return rows.join(materialize(keys), keys.columns, "semi")

@@ -106,7 +106,7 @@ def write_without_empty_fields(rows: DataFrame, target: Table) -> DataFrame:
         for name in rows.columns
     ]
     return literal_rows(
-        target.spark, report, "column_name: string, n_values: bigint, dropped: boolean, n_rows: bigint"
+        target.spark, report, "column_name string, n_values bigint, dropped boolean, n_rows bigint"
     )
 
 

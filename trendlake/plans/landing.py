@@ -1,32 +1,21 @@
-"""Jobs over the landed CSV files: convert them, audit them and catalogue them."""
+"""Jobs over the landed CSV files: converting and auditing them."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlake.functions.casts import BOOLEAN, DECIMAL, INTEGER, matches
-from trendlake.functions.columns import column, quote_name
-from trendlake.functions.csv import csv_fields, csv_first_record, csv_header, is_whole_record
-from trendlake.functions.keys import key_region, key_run_time
+from trendlake.functions.csv import csv_fields, is_whole_record
+from trendlake.functions.keys import key_region
 from trendlake.operators.csv_files import bad_records, bind_records, split_files
 from trendlake.operators.joins import join_per_key
-from trendlake.operators.naming import MAX_COLUMNS, columns_by_source, name_columns
 from trendlake.plans.cleansing import cleanse
 from trendlake.plans.extraction import with_empty_text
 from trendlake.schemas import CLEANSED_REGIONS, LANDING_COLUMNS
-from trendlake.session import collect_bounded, literal_rows, materialize, run_together
-from trendlake.sources import catalog
-from trendlake.sources.inputs import read_documents, read_input
+from trendlake.session import materialize, run_together
+from trendlake.sources.inputs import read_documents
 from trendlake.sources.lake import Lake
-from trendlake.sources.ledger import Ledger
-from trendlake.sources.table import LOAD_ID, Table
-
-# A file is late if it lands more than this after its run.
-LATE_AFTER = "INTERVAL 1 HOUR"
-
-# The types that a crawl can infer, in the order in which they are tried.
-INFERRED_TYPES = ("bigint", "double", "boolean")
+from trendlake.sources.table import Table
 
 
 def with_region(files: DataFrame) -> DataFrame:
@@ -108,122 +97,3 @@ def audit_files(files: DataFrame) -> DataFrame:
 def audit_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every landed file against the 16-column layout; find broken, empty and re-sent ones."""
     return audit_files(read_documents(spark, data_dir, "landing_files"))
-
-
-def _value_profile(records: DataFrame, names: dict[str, str]) -> DataFrame:
-    """Per header name: its non-empty values, and how many of them fit each inferred type."""
-    texts = [column(name).alias(f"c{index}") for index, name in enumerate(names.values())]
-    values = records.select(F.posexplode(F.array(*texts).cast("array<string>")).alias("at", "text"))
-    text = F.col("text")
-    fits = {
-        "bigint": matches(text, INTEGER) & text.try_cast("bigint").isNotNull(),
-        "double": matches(text, DECIMAL),
-        "boolean": matches(text, BOOLEAN),
-    }
-    profile = values.where(text != "").groupBy("at").agg(
-        F.count("*").alias("n_values"), *(F.count_if(fits[t]).alias(f"n_{t}") for t in INFERRED_TYPES)
-    )
-    header_name = F.get(F.lit(list(names)).cast("array<string>"), F.col("at"))
-    return profile.select(header_name.alias("column_name"), *profile.columns[1:])
-
-
-def _inferred_columns(profiles: DataFrame) -> DataFrame:
-    n_values = F.sum("n_values")
-    inferred = F.when(n_values == 0, "string")
-    for data_type in INFERRED_TYPES:
-        inferred = inferred.when(F.sum(f"n_{data_type}") == n_values, data_type)
-    return profiles.groupBy("column_name").agg(
-        inferred.otherwise("string").alias("inferred_type"),
-        F.sum("n_files").alias("n_files"),
-        n_values.alias("n_values"),
-    )
-
-
-def crawl(files: DataFrame, lake: Lake) -> DataFrame:
-    """Catalogue the files that no earlier crawl has seen, and return the inferred columns.
-
-    A catalog table over the CSV files themselves would bind their fields by position. So the good
-    records go, bound by header and still as text, into the table `landed_text`, and the view
-    `landed` gives them their inferred types. When later files widen a type, only the view changes.
-    """
-    spark, ledger = lake.spark, Ledger(lake, "crawled_files")
-    text_table = lake.table("landed_text", ["region", LOAD_ID])
-    load_id = ledger.next_load_id()
-    new_files = ledger.unseen(files, load_id)
-
-    headers = new_files.select(csv_header(csv_first_record(F.col("csv_text"))).alias("header"))
-    header_names = headers.select(F.explode(F.array_distinct("header")).alias("column_name"))
-    n_files = dict(collect_bounded(header_names.groupBy("column_name").count(), MAX_COLUMNS, "columns"))
-    in_order = sorted(n_files, key=lambda name: (_layout_position(name), name))
-    stored = text_table.stored()
-    names = name_columns(
-        {name: name for name in in_order},
-        stored.schema if stored is not None else None,
-        reserved=["object_key", "region", LOAD_ID],
-    )
-
-    located = with_region(new_files).fillna("", ["region"]).select("object_key", "region", "csv_text")
-    records = text_table.add(bind_records(split_files(located), names), load_id)
-    file_counts = literal_rows(
-        spark,
-        [{"column_name": name, "n_files": count} for name, count in n_files.items()],
-        "column_name: string, n_files: bigint",
-    )
-    value_counts = _value_profile(records.where(F.col(LOAD_ID) == load_id), names)
-    profile = file_counts.join(value_counts, "column_name", "left").fillna(0)
-    columns = _inferred_columns(lake.table("landed_profile", [LOAD_ID]).add(profile, load_id))
-
-    types = dict(collect_bounded(columns.select("column_name", "inferred_type"), MAX_COLUMNS, "columns"))
-    typed = {
-        name: f"try_cast({quote_name(name)} AS {types.get(header_name, 'string')})"
-        for header_name, name in columns_by_source(records.schema).items()
-    }
-    plain = {name: name for name in ("object_key", "region")}
-    catalog.create_view(spark, lake.name("landed"), text_table.name, typed | plain)
-    ledger.record(new_files, load_id)
-    return columns
-
-
-def _layout_position(name: str) -> int:
-    return LANDING_COLUMNS.index(name) if name in LANDING_COLUMNS else len(LANDING_COLUMNS)
-
-
-def crawl_landing_files(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
-    """Infer the schema of the landed files and keep a partitioned catalog table of them current."""
-    return crawl(read_documents(spark, data_dir, "landing_files"), lake or Lake.scratch(spark))
-
-
-def register_partitions(files: DataFrame, inventory: Table) -> DataFrame:
-    """List the files of the region folders in a table with one catalog partition per folder.
-
-    Files that the table already lists are not read again. Returns each partition's freshness.
-    """
-    listed = inventory.stored()
-    if listed is not None:
-        files = files.join(listed, "object_key", "anti")
-    entries = with_region(files).where(F.col("region").isNotNull())
-    listed = inventory.write(
-        entries.select(
-            "object_key",
-            F.octet_length("csv_text").cast("bigint").alias("n_bytes"),
-            key_run_time(F.col("object_key")).alias("run_at"),
-            "landed_at",
-            "region",
-        )
-    )
-    return listed.groupBy("region").agg(
-        F.count("*").alias("n_files"),
-        F.sum("n_bytes").alias("n_bytes"),
-        F.min("run_at").alias("first_run_at"),
-        F.max("run_at").alias("last_run_at"),
-        F.count_if(F.col("landed_at") > F.col("run_at") + F.expr(LATE_AFTER)).alias("n_late_files"),
-        F.max("landed_at").alias("last_landed_at"),
-    )
-
-
-def register_landing_partitions(
-    spark: SparkSession, data_dir: str, lake: Lake | None = None
-) -> DataFrame:
-    """Discover the landing area's region folders, register them and show how fresh each is."""
-    inventory = (lake or Lake.scratch(spark)).table("landing_inventory", ["region"])
-    return register_partitions(read_input(spark, data_dir, "landing_files"), inventory)

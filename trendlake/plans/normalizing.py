@@ -123,7 +123,7 @@ def _field_profile(rows: DataFrame, leaves: Mapping[Leaf, set[str]]) -> DataFram
     described = literal_rows(
         rows.sparkSession,
         [{"field_path": path, **field} for path, field in fields.items()],
-        "field_path: string, columns: array<string>, kinds: array<string>",
+        "field_path string, columns array<string>, kinds array<string>",
     )
     return described.join(counts, "field_path")
 

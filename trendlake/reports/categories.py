@@ -131,33 +131,38 @@ def time_to_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return days_to_trend(read_input(spark, data_dir, "video_statistics"))
 
 
+def _in_every_subset(rows: DataFrame) -> DataFrame:
+    """Repeat each row per subset of the cube's dimensions, with null for those outside it.
+
+    Unlike `cube`, this keeps the rows' partitioning.
+    """
+
+    def cell(subset: Sequence[str]) -> Column:
+        values = (F.when(F.lit(name in subset), F.col(name)).alias(name) for name in CUBE_DIMENSIONS)
+        return F.struct(F.lit(",".join(subset) or "all").alias("grouped_by"), *values)
+
+    subsets = (s for size in range(len(CUBE_DIMENSIONS) + 1) for s in combinations(CUBE_DIMENSIONS, size))
+    others = (name for name in rows.columns if name not in CUBE_DIMENSIONS)
+    return rows.select(*others, F.inline(F.array(*map(cell, subsets))))
+
+
 def totals_cube(statistics: DataFrame) -> DataFrame:
     """Rows, videos, channels and views for every subset of region, category and month.
 
-    `grouped_by` names the subset. Rows are first reduced per video and per channel, so that the
-    cube multiplies those few and not the snapshots.
+    `grouped_by` names the subset. Rows are first reduced to one per cell for each video and each
+    channel. With all cells of a video or channel in one task, it is counted once in every subset
+    there, and only the totals are shuffled.
     """
     rows = dated_rows(statistics).withColumn("month_start", month_start(F.col("snapshot_date")))
+    members = ("video_id", "channel_title")
     is_video = F.grouping("video_id") == 0
-    per_member = rows.groupingSets(
-        [[*CUBE_DIMENSIONS, "video_id"], [*CUBE_DIMENSIONS, "channel_title"]],
-        *CUBE_DIMENSIONS,
-        "video_id",
-        "channel_title",
-    ).agg(
-        F.when(is_video, F.count("*")).alias("n_rows"),
-        F.when(is_video, F.sum("views")).alias("views"),
+    per_cell = rows.groupingSets([[*CUBE_DIMENSIONS, m] for m in members], *CUBE_DIMENSIONS, *members).agg(
+        F.when(is_video, F.count("*")).alias("n_rows"), F.when(is_video, F.sum("views")).alias("views")
     )
-
-    subsets = [list(s) for size in range(4) for s in combinations(CUBE_DIMENSIONS, size)]
-    member = ["video_id", "channel_title"]
-    names = F.concat_ws(",", *(F.when(F.grouping(name) == 0, name) for name in CUBE_DIMENSIONS))
-    per_subset = per_member.groupingSets(
-        [subset + member for subset in subsets], *CUBE_DIMENSIONS, *member
-    ).agg(
-        F.when(names == "", "all").otherwise(names).alias("grouped_by"),
-        F.sum("n_rows").alias("n_rows"),
-        F.sum("views").alias("views"),
+    per_subset = (
+        _in_every_subset(per_cell.repartition(*members))
+        .groupBy(*members, "grouped_by", *CUBE_DIMENSIONS)
+        .agg(F.sum("n_rows").alias("n_rows"), F.sum("views").alias("views"))
     )
     return per_subset.groupBy("grouped_by", *CUBE_DIMENSIONS).agg(
         F.sum("n_rows").alias("n_rows"),

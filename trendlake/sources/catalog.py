@@ -1,12 +1,14 @@
 """Registering folders of files as catalog tables, and keeping those entries current."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from trendlake.functions.columns import quote_name
-from trendlake.sources.formats import PARQUET, FileFormat
+from trendlake.sources.formats import FileFormat
+from trendlake.sources.storage import Storage
 
 
 def _literal(text: str) -> str:
@@ -17,21 +19,28 @@ def _types(schema: StructType) -> dict[str, str]:
     return {field.name.lower(): field.dataType.simpleString() for field in schema}
 
 
+def _described(schema: StructType) -> set[tuple]:
+    return {(field.name, field.dataType.simpleString(), field.metadata.get("comment")) for field in schema}
+
+
 def create_database(spark: SparkSession, name: str, path: str) -> None:
-    """Create a database at a folder, unless the catalog has one of that name."""
+    """Create a database at a folder. If the catalog has one of that name, it must lie there."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote_name(name)} LOCATION {_literal(path)}")
+    location = unquote(spark.catalog.getDatabase(name).locationUri)
+    if Storage(spark, location).qualified_root() != Storage(spark, path).qualified_root():
+        raise ValueError(f"The database {name} lies at {location}, not at {path}")
 
 
 def create_table(
     spark: SparkSession,
     name: str,
     path: str,
-    columns: str,
-    partition_by: Sequence[str] = (),
-    file_format: FileFormat = PARQUET,
+    schema: StructType,
+    partition_by: Sequence[str],
+    file_format: FileFormat,
 ) -> None:
-    """Declare an external table over a path, unless the catalog has one of that name."""
-    statement = f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING {file_format.source}"
+    """Declare an external table over a path."""
+    statement = f"CREATE TABLE {name} ({schema.toNullable().toDDL()}) USING {file_format.source}"
     if file_format.read_options:
         options = (f"{key} {_literal(value)}" for key, value in file_format.read_options.items())
         statement += f" OPTIONS ({', '.join(options)})"
@@ -40,12 +49,14 @@ def create_table(
     spark.sql(f"{statement} LOCATION {_literal(path)}")
 
 
-def drop_changed_table(spark: SparkSession, name: str, schema: StructType) -> None:
-    """Forget an external table whose columns are no longer these. Its files stay."""
-    if _types(spark.table(name).schema) == _types(schema):
+def forget_table(spark: SparkSession, name: str, unless_like: StructType | None = None) -> None:
+    """Drop an external table's entry, unless it has just these columns. Its files stay."""
+    if not spark.catalog.tableExists(name):
+        return
+    if unless_like and _described(spark.table(name).schema) == _described(unless_like):
         return
     if spark.catalog.getTable(name).tableType != "EXTERNAL":
-        raise ValueError(f"{name} is not an external table, so its columns cannot be replaced")
+        raise ValueError(f"{name} is not an external table, so dropping it would delete its files")
     spark.sql(f"DROP TABLE {name}")
 
 
@@ -58,11 +69,12 @@ def check_same_types(name: str, known: StructType, incoming: StructType) -> None
 
 
 def add_new_columns(spark: SparkSession, name: str, schema: StructType) -> None:
-    """Add the columns that the table lacks. They read as null in older files."""
+    """Add the columns that the table lacks, which read as null in older files, and refresh it."""
     known = _types(spark.table(name).schema)
     new = StructType([field for field in schema if field.name.lower() not in known])
     if new.fields:
         spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({new.toNullable().toDDL()})")
+    spark.catalog.refreshTable(name)
 
 
 def sync_partitions(spark: SparkSession, name: str) -> None:
@@ -70,6 +82,20 @@ def sync_partitions(spark: SparkSession, name: str) -> None:
     spark.sql(f"REPAIR TABLE {name} SYNC PARTITIONS")
 
 
+def change_partitions(spark: SparkSession, name: str, added: Collection[str], gone: Collection[str]) -> None:
+    """Register and forget partitions, given as folders such as 'region=us/load_id=7'."""
+
+    def spec(folder: str) -> str:
+        levels = (level.split("=") for level in folder.split("/"))
+        values = (f"{quote_name(column)} = {_literal(unquote(value))}" for column, value in levels)
+        return f"PARTITION ({', '.join(values)})"
+
+    if added:
+        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(map(spec, added))}")
+    if gone:
+        spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {', '.join(map(spec, gone))}")
+
+
 def create_view(
     spark: SparkSession, name: str, table: str, columns: Mapping[str, str], where: str = "true"
 ) -> None:

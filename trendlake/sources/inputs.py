@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from trendlake.schemas import INPUT_SCHEMAS
 from trendlake.session import fill_cores
+from trendlake.sources import catalog
 from trendlake.sources.lake import Lake
 from trendlake.sources.storage import Storage
 from trendlake.sources.table import Table
@@ -64,6 +65,7 @@ def register_input(lake: Lake, data_dir: str, name: str) -> str:
     spark, path, table = lake.spark, input_path(data_dir, name), lake.name(name)
     by_region = any(entry.startswith("region=") for entry in Storage(spark, path).entries())
     schema = read_input(spark, data_dir, name).schema
+    catalog.forget_table(spark, table)
     Table(spark, table, path, ("region",) if by_region else ()).register(schema)
     return table
 

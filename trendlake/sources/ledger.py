@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trendlake.operators.joins import with_keys_among
 from trendlake.sources.lake import Lake
 from trendlake.sources.table import LOAD_ID
 
@@ -25,14 +26,20 @@ class Ledger:
     def next_load_id(self) -> str:
         """The id that follows the last recorded load."""
         self._table.stored()
-        return load_name(max(map(int, self._table.partition_values(LOAD_ID)), default=0) + 1)
+        return load_name(max(map(int, self._table.load_ids()), default=0) + 1)
 
-    def unseen(self, objects: DataFrame, load_id: str) -> DataFrame:
-        """The objects that no other load has taken."""
-        recorded = self._table.stored()
+    def unseen_keys(self, objects: DataFrame, load_id: str) -> DataFrame:
+        """The `object_key` of each object that no other load has taken."""
+        keys, recorded = objects.select("object_key"), self._table.stored()
         if recorded is None:
+            return keys
+        return keys.join(recorded.where(F.col(LOAD_ID) != load_id), "object_key", "anti")
+
+    def unseen(self, objects: DataFrame, load_id: str) -> DataFrame:
+        """The objects that no other load has taken. Only their keys meet the ledger."""
+        if self._table.stored() is None:
             return objects
-        return objects.join(recorded.where(F.col(LOAD_ID) != load_id), "object_key", "left_anti")
+        return with_keys_among(objects, self.unseen_keys(objects, load_id))
 
     def record(self, objects: DataFrame, load_id: str) -> None:
         """Mark the load as complete."""

@@ -1,12 +1,11 @@
 """A folder of files that is registered in the catalog and can be rewritten without risk."""
 
-import json
+import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
-from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -15,10 +14,11 @@ from trendlake.session import collect_bounded
 from trendlake.sources import catalog
 from trendlake.sources.formats import FORMATS_BY_SUFFIX, PARQUET, FileFormat
 from trendlake.sources.storage import Storage
+from trendlake.sources.swap import Swap, new_swap_folder
 
 WRITE_MODES = ("append", "overwrite", "overwrite_partitions")
 
-# The partition column that makes a load repeatable; see `Table.add`.
+# The last partition column of a table whose loads can be repeated; see `Table.add`.
 LOAD_ID = "load_id"
 
 MAX_PARTITIONS = 200_000
@@ -27,8 +27,7 @@ MAX_PARTITIONS = 200_000
 MAX_BROADCAST_KEY_BYTES = 64 << 20
 _BYTES_PER_KEY = 48
 
-_SWAPS = ".swaps"
-_PENDING_SWAP = f"{_SWAPS}/pending.json"
+Check = Callable[[DataFrame], None]
 
 
 def check_write_mode(mode: str) -> None:
@@ -42,8 +41,7 @@ class Table:
     """A plain, Hive-style dataset at `path`, known to the catalog as `name`.
 
     Spark's own overwrite deletes first and writes afterwards, so a stop loses rows. Here the new
-    files are written beside the table and swapped in only once they are complete. The old ones go
-    to `.swaps/`, and the next writer finishes a swap that was interrupted.
+    files are written beside the table and swapped in only once they are complete.
 
     A table has one writer at a time. Partition columns are strings and never null. A catalog that
     does not know the table learns its columns from its Parquet files, else from `declared_schema`.
@@ -60,10 +58,8 @@ class Table:
     def found_at(cls, spark: SparkSession, name: str, path: str) -> "Table":
         """The table whose files lie at `path`, with the partition columns and format they show."""
         storage = Storage(spark, path)
-        if storage.exists(_PENDING_SWAP):
-            data_file = json.loads(storage.read_text(_PENDING_SWAP))["data_file"]
-        else:
-            data_file = storage.first_file()
+        swap = Swap.pending(storage)
+        data_file = swap.data_file if swap else storage.first_file()
         if data_file is None:
             raise FileNotFoundError(f"{name} has no files in {path}")
         *folders, file_name = data_file.split("/")
@@ -73,68 +69,59 @@ class Table:
 
     def read(self) -> DataFrame:
         """The table's rows, by its catalog name."""
-        if self._storage.exists(_PENDING_SWAP):
+        if Swap.pending(self._storage):
             raise RuntimeError(f"{self.name} is being replaced; wait for its job or run it again")
         if self._is_registered():
             self.spark.catalog.refreshTable(self.name)
         else:
             self.register()
-        return self._with_empty_partition_values(self.spark.table(self.name))
+        return self._restored(self.spark.table(self.name))
 
     def stored(self) -> DataFrame | None:
-        """The rows that a writer builds on, or None if nothing was ever written."""
-        if self._storage.exists(_PENDING_SWAP):
-            self._swap(json.loads(self._storage.read_text(_PENDING_SWAP)))
+        """The rows that a writer builds on, once any interrupted swap is finished; else None."""
+        if swap := Swap.pending(self._storage):
+            self._finish(swap)
+            # The catalog may have known nothing of the files that the swap left in place.
+            if self.file_format == PARQUET and self._storage.entries():
+                self.register()
         return self.read() if self._is_registered() or self._storage.entries() else None
 
     def write(
-        self,
-        rows: DataFrame,
-        mode: str = "append",
-        *,
-        rebalance: bool = True,
-        check: Callable[[DataFrame], None] | None = None,
+        self, rows: DataFrame, mode: str = "append", *, rebalance: bool = True, check: Check | None = None
     ) -> DataFrame:
         """Write rows, register the table and return all its rows as read back.
 
         'append' adds the rows, 'overwrite' leaves only them, and 'overwrite_partitions' replaces
         just the partitions that occur in them. `rebalance` shuffles the rows so that a partition
-        gets few files, with large partitions still split over many tasks; turn it off for rows
-        that already arrive grouped. `check` sees the new files of a replacing write before they
-        are swapped in, and may raise to keep the old ones.
+        gets few files, with large partitions still split over many tasks; turn it off where that
+        shuffle costs more than the extra files. `check` sees the new files of a replacing write
+        before they are swapped in, and may raise to keep the old ones.
         """
         check_write_mode(mode)
-        stored = self.stored()
-        if stored is not None and mode != "overwrite":
-            catalog.check_same_types(self.name, stored.schema, rows.schema)
-        if rebalance and self.partition_by:
-            rows = rows.hint("rebalance", *self.partition_by)
+        rows = self._prepared(rows, rebalance, keeps_rows=mode != "overwrite")
         if mode == "append":
             self._save(rows, self.path)
             self.register(rows.schema)
         else:
-            self._replace(rows, mode, check)
-        return self._with_empty_partition_values(self.spark.table(self.name))
+            self._replace(rows, replaces_all=mode == "overwrite" or not self.partition_by, check=check)
+        return self._restored(self.spark.table(self.name))
 
-    def add(
-        self, rows: DataFrame, load_id: str | None = None, *, rebalance: bool = True
-    ) -> DataFrame:
-        """Append rows. With a `load_id`, a repeated load replaces its earlier attempt.
-
-        For that the table must have `load_id` among its partition columns.
-        """
+    def add(self, rows: DataFrame, load_id: str | None = None, *, rebalance: bool = True) -> DataFrame:
+        """Append rows. With a `load_id`, they replace all that an earlier attempt at it wrote."""
         if load_id is None:
             return self.write(rows, rebalance=rebalance)
-        if LOAD_ID not in self.partition_by:
+        if self.partition_by[-1:] != (LOAD_ID,):
             raise ValueError(f"{self.name} is not partitioned by {LOAD_ID}")
-        load = rows.withColumn(LOAD_ID, F.lit(load_id))
-        return self.write(load, "overwrite_partitions", rebalance=rebalance)
+        if not re.fullmatch(r"[\w.-]+", load_id, re.ASCII):
+            raise ValueError(f"The load id {load_id!r} is not made of letters, digits, '.', '-' and '_'")
+        rows = self._prepared(rows.withColumn(LOAD_ID, F.lit(load_id)), rebalance, keeps_rows=True)
+        n_levels = len(self.partition_by) - 1
+        parents = [f"{folder}/" for folder in self._storage.entries(depth=n_levels)] if n_levels else [""]
+        self._replace(rows, also=[f"{parent}{LOAD_ID}={load_id}" for parent in parents])
+        return self._restored(self.spark.table(self.name))
 
     def merge(
-        self,
-        incoming: DataFrame,
-        keys: Sequence[str],
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
+        self, incoming: DataFrame, keys: Sequence[str], combine: Callable[[DataFrame, DataFrame], DataFrame]
     ) -> DataFrame:
         """Merge rows by non-null `keys`: `combine(stored, incoming)` gives the new rows of those keys.
 
@@ -149,16 +136,15 @@ class Table:
             return self.write(combine(stored, incoming), "overwrite_partitions")
 
         key_bytes = F.sum(F.octet_length(F.concat_ws("", *keys)) + _BYTES_PER_KEY)
-        touched = dict(self._per_partition(incoming, key_bytes))
+        touched = self._per_partition(incoming, key_bytes)
         stored = stored.where(self._partition.isin(list(touched)))
         if sum(touched.values()) > MAX_BROADCAST_KEY_BYTES:
             return self.write(combine(stored, incoming), "overwrite_partitions")
 
         arriving = F.broadcast(incoming.select(*keys))
         merged = combine(stored.join(arriving, list(keys), "semi"), incoming)
-        rows = merged.hint("rebalance", *self.partition_by).unionByName(
-            stored.join(arriving, list(keys), "anti")
-        )
+        others = stored.join(arriving, list(keys), "anti")
+        rows = merged.hint("rebalance", *self.partition_by).unionByName(others)
         return self.write(rows, "overwrite_partitions", rebalance=False)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -167,37 +153,27 @@ class Table:
 
     def touched_by(self, rows: DataFrame) -> Column:
         """A partition filter that keeps the partitions in which `rows` belong."""
-        return self._partition.isin([name for name, _ in self._per_partition(rows, F.count("*"))])
+        return self._partition.isin(list(self._per_partition(rows, F.count("*"))))
 
     def register(self, schema: StructType | None = None) -> None:
         """Create the catalog entry, or bring its columns and partitions up to date."""
         schema = schema or self._discovered_schema()
         if self._is_registered():
             catalog.add_new_columns(self.spark, self.name, schema)
-            self.spark.catalog.refreshTable(self.name)
         else:
-            columns = schema.toNullable().toDDL()
-            catalog.create_table(
-                self.spark, self.name, self.path, columns, self.partition_by, self.file_format
-            )
+            layout = (schema, self.partition_by, self.file_format)
+            catalog.create_table(self.spark, self.name, self.path, *layout)
         if self.partition_by and self._storage.exists():
             catalog.sync_partitions(self.spark, self.name)
 
     def manifest(self, *measures: Column) -> DataFrame:
         """One row per data file that holds rows: partition, path, bytes, rows and `measures`."""
-        return (
-            self.read()
-            .groupBy(
-                *self.partition_by,
-                F.col("_metadata.file_path").alias("file_path"),
-                F.col("_metadata.file_size").alias("n_bytes"),
-            )
-            .agg(F.count("*").alias("n_rows"), *measures)
-        )
+        file = [F.col("_metadata.file_path"), F.col("_metadata.file_size").alias("n_bytes")]
+        return self.read().groupBy(*self.partition_by, *file).agg(F.count("*").alias("n_rows"), *measures)
 
-    def partition_values(self, column: str) -> list[str]:
-        """The values of a partition column, from the folder names and as spelled there."""
-        folders = self._storage.entries(depth=self.partition_by.index(column) + 1)
+    def load_ids(self) -> list[str]:
+        """The loads that hold rows, in order."""
+        folders = self._storage.entries(depth=len(self.partition_by))
         return sorted({folder.rpartition("=")[2] for folder in folders})
 
     @cached_property
@@ -208,21 +184,19 @@ class Table:
     def _partition(self) -> Column:
         return F.concat_ws("/", *self.partition_by)
 
-    def _per_partition(self, rows: DataFrame, measure: Column) -> list:
+    def _per_partition(self, rows: DataFrame, measure: Column) -> dict[str, int]:
         measured = rows.groupBy(self._partition).agg(measure)
-        return collect_bounded(measured, MAX_PARTITIONS, "partitions")
+        return dict(collect_bounded(measured, MAX_PARTITIONS, "partitions"))
 
     def _is_registered(self) -> bool:
         return self.spark.catalog.tableExists(self.name)
 
-    def _with_empty_partition_values(self, rows: DataFrame) -> DataFrame:
+    def _restored(self, rows: DataFrame) -> DataFrame:
         # Spark stores '' in the folder meant for null and reads it back as null.
         return rows.withColumns({name: F.coalesce(name, F.lit("")) for name in self.partition_by})
 
-    def _reader(self):
-        return self.spark.read.format(self.file_format.source).options(
-            **self.file_format.read_options
-        )
+    def _reader(self) -> DataFrameReader:
+        return self.spark.read.format(self.file_format.source).options(**self.file_format.read_options)
 
     def _discovered_schema(self) -> StructType:
         found = self.declared_schema
@@ -233,47 +207,48 @@ class Table:
             + [StructField(name, StringType()) for name in self.partition_by]
         )
 
+    def _prepared(self, rows: DataFrame, rebalance: bool, keeps_rows: bool) -> DataFrame:
+        stored = self.stored()
+        if stored is not None and keeps_rows:
+            catalog.check_same_types(self.name, stored.schema, rows.schema)
+        return rows.hint("rebalance", *self.partition_by) if rebalance and self.partition_by else rows
+
     def _save(self, rows: DataFrame, path: str) -> None:
         writer = rows.write.format(self.file_format.source).partitionBy(*self.partition_by)
         writer.options(**self.file_format.write_options).mode("append").save(path)
 
     def _replace(
-        self, rows: DataFrame, mode: str, check: Callable[[DataFrame], None] | None
+        self,
+        rows: DataFrame,
+        *,
+        replaces_all: bool = False,
+        also: Sequence[str] = (),
+        check: Check | None = None,
     ) -> None:
-        storage = self._storage
-        folder = f"{_SWAPS}/{uuid4().hex}"
-        staged = f"{self.path}/{folder}/new"
-        self._save(rows, staged)
+        """Swap in the rows, for everything or for their own partitions and `also` these."""
+        storage, folder = self._storage, new_swap_folder()
+        staged = f"{folder}/new"
+        self._save(rows, f"{self.path}/{staged}")
         if check:
-            written = self._reader().schema(rows.schema).load(staged)
-            check(self._with_empty_partition_values(written))
-
-        depth = len(self.partition_by) if mode == "overwrite_partitions" else 0
-        new = storage.entries(f"{folder}/new", depth)
-        old = [entry for entry in new if storage.exists(entry)] if depth else storage.entries()
-        swap = {
-            "folder": folder,
-            "mode": mode,
-            "old": old,
-            "new": new,
-            "schema": rows.schema.jsonValue(),
-            "data_file": storage.first_file(f"{folder}/new") or storage.first_file(),
-        }
-        storage.write_text(f"{folder}/planned.json", json.dumps(swap))
-        storage.move(f"{folder}/planned.json", _PENDING_SWAP)
-        self._swap(swap)
-
-    def _swap(self, swap: dict) -> None:
-        """Carry out the moves of a swap, skipping those that an earlier attempt made."""
-        storage, folder = self._storage, swap["folder"]
-        for entry in swap["old"]:
-            if not storage.exists(f"{folder}/old/{entry}"):
-                storage.move(entry, f"{folder}/old/{entry}")
-        for entry in swap["new"]:
-            if storage.exists(f"{folder}/new/{entry}"):
-                storage.move(f"{folder}/new/{entry}", entry)
-        schema = StructType.fromJson(swap["schema"])
-        if swap["mode"] == "overwrite" and self._is_registered():
-            catalog.drop_changed_table(self.spark, self.name, schema)
-        self.register(schema)
-        storage.move(_PENDING_SWAP, f"{folder}/done.json")
+            check(self._restored(self._reader().schema(rows.schema).load(f"{self.path}/{staged}")))
+        if replaces_all:
+            old, new = storage.entries(), storage.entries(staged)
+        else:
+            new = storage.entries(staged, len(self.partition_by))
+            old = sorted(filter(storage.exists, {*new, *also}))
+        data_file = storage.first_file(staged) or storage.first_file()
+        swap = Swap(folder, old, new, replaces_all, rows.schema.jsonValue(), data_file)
+        swap.begin(storage)
+        self._finish(swap)
+
+    def _finish(self, swap: Swap) -> None:
+        swap.move_files(self._storage)
+        schema = StructType.fromJson(swap.schema)
+        if swap.replaces_all or not self._is_registered():
+            catalog.forget_table(self.spark, self.name, unless_like=schema)
+            self.register(schema)
+        else:
+            # Only the swapped partitions are named, so a load costs the same however many came before.
+            catalog.add_new_columns(self.spark, self.name, schema)
+            catalog.change_partitions(self.spark, self.name, swap.new, set(swap.old) - set(swap.new))
+        swap.end(self._storage)

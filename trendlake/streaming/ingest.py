@@ -80,7 +80,7 @@ def normalize_on_arrival(
     message_problems = lake.table("message_problems", [LOAD_ID])
 
     def convert(records: DataFrame, load_id: str) -> None:
-        new_keys = ledger.unseen(announcements(records).select("object_key").distinct(), load_id)
+        new_keys = ledger.unseen_keys(announcements(records).select("object_key").distinct(), load_id)
         documents = read_input(spark, data_dir, "dimension_docs")
         with cached(new_keys) as keys:
             # Counting also tells the planner whether the keys are few enough to broadcast.
