@@ -1,6 +1,7 @@
 """Every job that has a SQL definition returns what DuckDB computes from it."""
 
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -8,7 +9,7 @@ from tests.comparing import assert_same_rows, duckdb_rows, rows_of
 from trendlake.definitions import sql_definitions
 from trendlake.jobs import JOBS
 
-DEFINITIONS = sql_definitions()
+DEFINITIONS = {name: sql for name, sql in sql_definitions().items() if name in JOBS}
 UNDEFINED = [
     name
     for name, job in JOBS.items()
@@ -16,25 +17,30 @@ UNDEFINED = [
 ]
 
 
-def check(spark, name: str, data_dir: str) -> list[dict]:
-    expected = duckdb_rows(DEFINITIONS[name], data_dir)
-    assert_same_rows(rows_of(JOBS[name](spark, data_dir)), expected)
-    return expected
+@pytest.fixture(scope="module", params=["sample", "odd", "empty"])
+def tables(request, spark, sample_data, odd_data, empty_data):
+    """A data folder and, by job, the future rows of the selected tests' jobs.
 
+    Small jobs mostly wait, so they run side by side.
+    """
+    data_dir = {"sample": sample_data("sf0.01"), "odd": odd_data, "empty": empty_data}[request.param]
+    selected = (item.callspec.params for item in request.session.items if "tables" in item.fixturenames)
+    names = {params["name"] for params in selected if params["tables"] == request.param}
 
-@pytest.mark.parametrize("name", DEFINITIONS)
-def test_on_sample_tables(spark, sample_data, name):
-    assert check(spark, name, sample_data("sf0.01"))
+    def run(name):
+        return rows_of(JOBS[name](spark, data_dir))
 
-
-@pytest.mark.parametrize("name", DEFINITIONS)
-def test_on_odd_rows(spark, odd_data, name):
-    assert check(spark, name, odd_data)
+    with ThreadPoolExecutor(6) as pool:
+        results = {name: pool.submit(run, name) for name in sorted(names)}
+    return data_dir, results
 
 
 @pytest.mark.parametrize("name", DEFINITIONS)
-def test_on_empty_tables(spark, empty_data, name):
-    check(spark, name, empty_data)
+def test_job_matches_its_sql(tables, empty_data, name):
+    data_dir, results = tables
+    expected = duckdb_rows(DEFINITIONS[name], data_dir)
+    assert expected or data_dir == empty_data
+    assert_same_rows(results[name].result(), expected)
 
 
 @pytest.mark.parametrize("name", UNDEFINED)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.building import snapshot
 from tests.comparing import assert_same_rows, duckdb_rows, rows_of
-from trendlake.definitions import shared_relation
+from trendlake.definitions import sql_definitions
 from trendlake.models.categories import predict_categories, predict_missing_category
 from trendlake.models.forecast import forecast_next_day_views, forecast_views
 from trendlake.models.longevity import predict_days_on_chart, predict_stays
@@ -18,43 +18,12 @@ from trendlake.models.segments import SCORES, segment_videos, segment_videos_by_
 from trendlake.snapshots import with_snapshot_date
 from trendlake.sources.inputs import read_input
 
-SNAPSHOTS = f"({shared_relation('snapshots')})"
-
-# What each model returns apart from its prediction.
+# The SQL that states what each model returns apart from its prediction.
 FACTS = {
-    predict_missing_category: """
-        SELECT video_id,
-               first(category_id ORDER BY n DESC, category_id) FILTER (category_id IS NOT NULL)
-                   AS known_category,
-               CASE WHEN known_category IS NULL THEN 'unlabeled'
-                    WHEN min(loaded_at) < '2024-02-01' THEN 'train' ELSE 'test' END AS data_split
-        FROM (SELECT video_id, category_id, count(*) AS n, min(loaded_at) AS loaded_at
-              FROM video_statistics WHERE video_id IS NOT NULL GROUP BY ALL)
-        GROUP BY video_id""",
-    predict_days_on_chart: f"""
-        SELECT region, video_id, first_date,
-               if(first_date < '2024-01-20', 'train', 'test') AS data_split,
-               count(DISTINCT snapshot_date)::INT AS actual_days
-        FROM (SELECT *, min(snapshot_date) OVER (PARTITION BY region, video_id) AS first_date,
-                     max(snapshot_date) OVER () AS last_date FROM {SNAPSHOTS})
-        WHERE first_date + 13 <= last_date AND snapshot_date <= first_date + 13
-        GROUP BY region, video_id, first_date""",
-    forecast_next_day_views: f"""
-        WITH days AS (
-            SELECT video_id, snapshot_date, max(views) AS views
-            FROM {SNAPSHOTS} WHERE views > 0 GROUP BY ALL)
-        SELECT d.*, n.views AS actual_views
-        FROM days d LEFT JOIN days n
-            ON n.video_id = d.video_id AND n.snapshot_date = d.snapshot_date + 1
-        WHERE d.snapshot_date >= '2024-02-01'""",
-    segment_videos_by_engagement: """
-        SELECT video_id, ln((max(likes) + 1) / max(views)) AS like_score,
-               ln((max(dislikes) + 1) / max(views)) AS dislike_score,
-               ln((max(comment_count) + 1) / max(views)) AS comment_score
-        FROM video_statistics
-        WHERE video_id IS NOT NULL AND views > 0 AND likes >= 0 AND dislikes >= 0
-          AND comment_count >= 0 AND NOT ratings_disabled AND NOT comments_disabled
-        GROUP BY video_id""",
+    predict_missing_category: "labelled_videos",
+    predict_days_on_chart: "observed_stays",
+    forecast_next_day_views: "next_day_views",
+    segment_videos_by_engagement: "reaction_scores",
 }
 
 
@@ -73,7 +42,7 @@ def checked(spark, job, data_dir) -> list[dict]:
     result = job(spark, data_dir)
     rows = rows_of(result)
     facts = [{name: row[name] for name in result.columns[:-1]} for row in rows]
-    assert_same_rows(facts, duckdb_rows(FACTS[job], data_dir))
+    assert_same_rows(facts, duckdb_rows(sql_definitions()[FACTS[job]], data_dir))
     return rows
 
 

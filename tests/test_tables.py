@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tests.building import snapshot
 from tests.comparing import assert_same_rows, duckdb_rows, local, rows_of
 from tests.stopping import Stopped, stopping_at
+from trendlake.definitions import sql_definitions
 from trendlake.plans.publishing import compact, compact_table, write_manifest, write_with_modes
 from trendlake.session import literal_rows, materialize, shared_folder
 from trendlake.sources.formats import JSON, LANDING_CSV, PARQUET
@@ -144,9 +145,7 @@ def test_the_manifest_lists_exactly_the_stored_files(spark, lake, sample_data):
     assert {local(entry["file_path"]): entry["n_bytes"] for entry in manifest} == on_disk
     assert sum(row.pop("n_bytes") for row in summary) == sum(on_disk.values())
     assert sum(row.pop("n_files") for row in summary) == len(on_disk)
-    totals = """SELECT region, count(*) AS n_rows, min(loaded_at) AS first_loaded_at,
-                       max(loaded_at) AS last_loaded_at FROM video_statistics GROUP BY region"""
-    assert_same_rows(summary, duckdb_rows(totals, sample_data("sf0.01")))
+    assert_same_rows(summary, duckdb_rows(sql_definitions()["published_totals"], sample_data("sf0.01")))
 
 
 def test_published_rows_are_unchanged(spark, lake, odd_data):

@@ -1,8 +1,9 @@
 """What each job returns, stated a second time in plain SQL for DuckDB.
 
 `<job>.sql` lies in the `sql` folder of the job's package and reads the input tables by name. It is
-written for clarity and not for scale, and the tests compare every job with it. A first line
-`-- uses: a, b` names shared relations, which are defined in `trendlake/sql`.
+written for clarity and not for scale, and the tests compare the job with it. A file that states
+only some of a job's columns is named for those. A first line `-- uses: a, b` names shared
+relations, which are defined in `trendlake/sql`.
 """
 
 import re
@@ -25,6 +26,6 @@ def shared_relation(name: str) -> str:
 
 
 def sql_definitions() -> dict[str, str]:
-    """One self-contained statement per job that has a definition, by the job's name."""
+    """One self-contained statement per file, by the file's name."""
     files = sorted(_PACKAGE.glob("*/sql/*.sql"))
     return {file.stem: _with_shared_relations(file.read_text()) for file in files}

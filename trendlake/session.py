@@ -2,6 +2,7 @@
 
 import json
 import tempfile
+import threading
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -12,6 +13,9 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Keeps two threads from restoring each other's temporary setting.
+_SETTINGS_LOCK = threading.RLock()
+
 
 def build_session(master: str | None = None, **settings: str) -> SparkSession:
     """Return a session with the settings the jobs are tuned for; `settings` override them."""
@@ -98,10 +102,11 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list:
 
 @contextmanager
 def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Change one setting of the session for the length of a `with` block."""
-    previous = spark.conf.get(key)
-    spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        spark.conf.set(key, previous)
+    """Change one setting of the session for the length of a short `with` block."""
+    with _SETTINGS_LOCK:
+        previous = spark.conf.get(key)
+        spark.conf.set(key, value)
+        try:
+            yield
+        finally:
+            spark.conf.set(key, previous)
