@@ -10,6 +10,7 @@ from trendlake.plans.dimensions import prepare_dimension_documents, upsert_categ
 from trendlake.plans.normalizing import evolve_dimension_schema, normalize, normalize_dimension_documents
 from trendlake.sources.inputs import read_input, read_objects
 from trendlake.sources.ledger import Ledger
+from trendlake.sources.table import LOAD_ID
 
 LATER = NOON + timedelta(days=1)
 
@@ -87,6 +88,15 @@ def test_normalizing_says_what_it_wrote_and_follows_the_mode(spark, inputs, lake
     assert rows_of(run(lake, "first", "overwrite").table.read().select("id")) == [{"id": "a"}]
 
 
+def test_a_load_reports_only_its_own_files(spark, inputs, lake):
+    inputs.add(dimension_docs=[document("a", items({"id": 1}))])
+    documents = read_input(spark, inputs.path, "dimension_docs")
+    target, problems = lake.table("t", [LOAD_ID]), lake.table("p", [LOAD_ID])
+    for load_id in ("first", "second"):
+        (file,) = normalize(documents, target, problems, load_id=load_id).files
+        assert f"load_id={load_id}" in file
+
+
 def test_types_widen_across_loads_without_losing_values(spark, inputs, lake, reopen):
     inputs.add(dimension_docs=[document("1", items({"id": 7, "weight": 2**53 + 1, "also": ["x"]}))])
     evolve_dimension_schema(spark, inputs.path, lake)

@@ -3,6 +3,7 @@
 from datetime import timedelta
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from tests.building import NOON, raw_row, snapshot
 from tests.comparing import assert_same_rows, duckdb_rows, local, rows_of
@@ -18,7 +19,6 @@ from trendlake.plans.cleansing import (
 )
 from trendlake.plans.extraction import extract_chart_pages
 from trendlake.plans.history import (
-    BY_PERIOD,
     dedupe_snapshots,
     newest_snapshots,
     refresh_daily_summary,
@@ -134,11 +134,18 @@ def test_an_upsert_rewrites_only_the_days_it_touches(spark, inputs, lake):
     inputs.add(raw_statistics=[raw_row(views="2", landed_at=NOON + timedelta(1)), raw_row(trending_date="")])
     merged = upsert_statistics(spark, inputs.path, lake, period="day")
     assert {row["merge_action"]: row["views"] for row in rows_of(merged)} == {"updated": 2, "kept": None}
-    (untouched,) = set(before) & set(lake.table("current_statistics", BY_PERIOD).read().inputFiles())
+    (untouched,) = set(before) & set(lake.stored_table("current_statistics").read().inputFiles())
     assert "2024-01-06" in untouched
     assert spark.table(lake.name("unkeyed_statistics")).count() == 2
 
 
+def test_a_table_stored_by_month_is_not_merged_by_day(spark, inputs, lake, reopen):
+    upsert_statistics(spark, inputs.add(video_statistics=[snapshot()], raw_statistics=[]), lake)
+    for current in (lake, reopen(lake)):
+        with pytest.raises((AnalysisException, ValueError), match="snapshot_day"):
+            upsert_statistics(spark, inputs.path, current, period="day")
+
+
 def test_a_refresh_recomputes_only_touched_days_and_can_be_repeated(spark, inputs, lake):
     late = NOON + timedelta(days=40)
     inputs.add(video_statistics=[snapshot(views=1), snapshot(region="ca", views=2)])

@@ -13,7 +13,6 @@ TEXT_COLUMNS = ("title", "tags", "description", "channel_title")
 # The model holds one weight per category and hashed word, whatever the size of the data.
 N_FEATURES = 1 << 16
 MAX_CATEGORIES = 1_000
-SMOOTHING = 0.1
 
 
 def _words() -> Column:
@@ -51,6 +50,7 @@ def labelled_videos(statistics: DataFrame, test_from: str) -> DataFrame:
 def predict_categories(statistics: DataFrame, test_from: str) -> DataFrame:
     """Train naive Bayes on the videos first loaded before `test_from`, and apply it to all.
 
+    The complement form (Rennie et al., 2003) keeps a large category from drowning the small ones.
     Training only counts words, so the model does not depend on how the rows are partitioned.
     """
     videos = materialize(labelled_videos(statistics, test_from))
@@ -65,7 +65,7 @@ def predict_categories(statistics: DataFrame, test_from: str) -> DataFrame:
     hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=N_FEATURES, binary=True)
     examples = hashing.transform(videos.withColumn("words", _words()))
     label = F.array_position(labels, F.col("known_category")) - 1
-    model = NaiveBayes(smoothing=SMOOTHING, probabilityCol="", rawPredictionCol="").fit(
+    model = NaiveBayes(modelType="complement", probabilityCol="", rawPredictionCol="").fit(
         examples.where(is_train).withColumn("label", label)
     )
     predicted = F.get(labels, F.col("prediction").cast("int"))

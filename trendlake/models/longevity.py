@@ -5,6 +5,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from trendlake.functions.dates import parse_publish_time
 from trendlake.session import materialize
 from trendlake.snapshots import SNAPSHOT_KEY, video_snapshots
 from trendlake.sources.inputs import read_input
@@ -22,8 +23,13 @@ _WEIGHT_DIGITS = 6
 
 
 def debuts(statistics: DataFrame) -> DataFrame:
-    """Per region and video: its first day, that day's counts, and its days within the horizon."""
-    days = video_snapshots(statistics).groupBy(*SNAPSHOT_KEY).agg(*(F.max(c).alias(c) for c in _COUNTS))
+    """Per region and video: its first day, its counts and age then, and its days within the horizon."""
+    published_on = F.min(parse_publish_time(F.col("publish_time"))).cast("date")
+    days = (
+        video_snapshots(statistics)
+        .groupBy(*SNAPSHOT_KEY)
+        .agg(F.datediff("snapshot_date", published_on).alias("age"), *(F.max(c).alias(c) for c in _COUNTS))
+    )
     first_date = F.min("snapshot_date").over(Window.partitionBy("region", "video_id"))
     days_since = F.datediff("snapshot_date", "first_date")
     return (
@@ -32,20 +38,28 @@ def debuts(statistics: DataFrame) -> DataFrame:
         .agg(
             F.max("snapshot_date").alias("last_date"),
             F.count_if(days_since < HORIZON_DAYS).cast("int").alias("actual_days"),
-            *(F.max(F.when(days_since == 0, F.col(name))).alias(name) for name in _COUNTS),
+            *(F.max(F.when(days_since == 0, F.col(name))).alias(name) for name in ("age", *_COUNTS)),
         )
     )
 
 
 def _features() -> dict[str, Column]:
-    """The first day's size and reaction rates, as logarithms; 0 and a marker where unknown."""
-    views = F.when(F.col("views") > 0, F.col("views"))
-    logs = {"views": F.log(views)} | {
-        name: F.log(F.when(F.col(name) > 0, F.col(name)) / views) for name in _REACTIONS
+    """The first day's views, reaction rates and youth; 0 and a marker where one is unknown.
+
+    Youth matters because the same views mean more the sooner they were gathered.
+    """
+
+    def known(name: str) -> Column:
+        return F.when(F.col(name) > 0, F.col(name))
+
+    measures = {
+        "log_views": F.log(known("views")),
+        "youth": 1 / known("age"),
+        **{f"log_{name}_rate": F.log(known(name) / known("views")) for name in _REACTIONS},
     }
     features = {}
-    for name, value in logs.items():
-        features[f"log_{name}"] = F.coalesce(value, F.lit(0.0))
+    for name, value in measures.items():
+        features[name] = F.coalesce(value, F.lit(0.0))
         features[f"lacks_{name}"] = value.isNull().cast("double")
     return features
 
@@ -71,7 +85,7 @@ def predict_stays(statistics: DataFrame, test_from: str) -> DataFrame:
 
     train = observed.where(is_train)
     shortest, longest = train.agg(F.min("actual_days"), F.max("actual_days")).first()
-    days = F.lit(float(shortest or 1)) if shortest == longest else F.exp(_fit_log_days(train))
+    days = F.lit(float(shortest or 1)) if shortest == longest else F.round(F.exp(_fit_log_days(train)))
     return observed.select(
         "region",
         "video_id",

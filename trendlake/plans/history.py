@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from trendlake.functions.dates import period_name
 from trendlake.operators.ranking import keep_greatest
 from trendlake.plans.cleansing import cleanse, select_regions
-from trendlake.session import collect_bounded, materialize, run_together
+from trendlake.session import collect_bounded, materialize
 from trendlake.snapshots import (
     SNAPSHOT_KEY,
     dated_rows,
@@ -19,10 +19,6 @@ from trendlake.sources.inputs import read_input
 from trendlake.sources.lake import Lake
 from trendlake.sources.table import LOAD_ID, Table
 
-# Tables of snapshots are split by region and by month or day, so that a merge rewrites only the
-# periods that it touches. Days suit tables whose months are too large to rewrite.
-BY_PERIOD = ("region", "snapshot_period")
-
 # What decides between rows for the same region, day and video, in order.
 _NEWEST = ("loaded_at", "views", "likes", "dislikes", "comment_count", "category_id", "title")
 _MERGE_ORDER = ("loaded_at", "is_stored", "views", "likes", "title")
@@ -31,9 +27,17 @@ _MERGE_ORDER = ("loaded_at", "is_stored", "views", "likes", "title")
 _MAX_DAYS = 36_525
 
 
+def by_period(period: str) -> tuple[str, str]:
+    """The partition columns of a table of snapshots: the region, and the 'month' or 'day'.
+
+    A merge rewrites only the periods that it touches. Days suit a table whose months are too large.
+    """
+    return "region", f"snapshot_{period}"
+
+
 def with_period(snapshots: DataFrame, period: str) -> DataFrame:
-    """Add the `snapshot_period` that a dated row is stored under: its 'month' or 'day'."""
-    return snapshots.withColumn("snapshot_period", period_name(F.col("snapshot_date"), period))
+    """Add the month or day that a dated row is stored under."""
+    return snapshots.withColumn(f"snapshot_{period}", period_name(F.col("snapshot_date"), period))
 
 
 def newest_snapshots(statistics: DataFrame) -> DataFrame:
@@ -77,14 +81,9 @@ def merge_snapshots(
     same rows again changes nothing. Rows without a usable key go to `unkeyed`.
     """
     dated = with_snapshot_date(statistics)
+    unkeyed.add(dated.where(~has_snapshot_key()).drop("snapshot_date"), load_id)
     keyed = with_period(dated.where(has_snapshot_key()), period)
-    incoming = keyed.withColumn("merge_action", F.lit(new_rows_are))
-    merged, _ = run_together(
-        target.spark,
-        lambda: target.merge(incoming, SNAPSHOT_KEY, _newest_of),
-        lambda: unkeyed.add(dated.where(~has_snapshot_key()).drop("snapshot_date"), load_id),
-    )
-    return merged
+    return target.merge(keyed.withColumn("merge_action", F.lit(new_rows_are)), SNAPSHOT_KEY, _newest_of)
 
 
 def upsert_statistics(
@@ -96,9 +95,9 @@ def upsert_statistics(
 ) -> DataFrame:
     """Merge newly landed rows into the snapshot table, which starts from the cleansed history."""
     lake = lake or Lake.scratch(spark)
-    target = lake.table("current_statistics", BY_PERIOD)
+    target = lake.table("current_statistics", by_period(period))
     unkeyed = lake.table("unkeyed_statistics", [LOAD_ID])
-    if target.stored() is None or unkeyed.stored() is None:
+    if target.stored() is None:
         history = read_input(spark, data_dir, "video_statistics")
         merge_snapshots(history, target, unkeyed, "history", period=period, new_rows_are="kept")
     raw = select_regions(read_input(spark, data_dir, "raw_statistics"))

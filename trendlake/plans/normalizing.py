@@ -59,21 +59,21 @@ def normalize(
     """
     items = document_items(documents).where(is_json_object(F.col("item")))
     stored = target.stored()
-    earlier_files = set(stored.inputFiles()) if stored is not None else set()
+    existing = stored.schema if stored is not None and mode != "overwrite" else None
 
-    def write(table: Table, rows: DataFrame) -> DataFrame:
-        return table.write(rows, mode) if load_id is None else table.add(rows, load_id)
+    def write(table: Table, rows: DataFrame) -> list[str]:
+        if load_id is not None:
+            return table.add(rows, load_id).where(F.col(LOAD_ID) == load_id).inputFiles()
+        before = table.stored()
+        earlier_files = set(before.inputFiles()) if before is not None else set()
+        return [file for file in table.write(rows, mode).inputFiles() if file not in earlier_files]
 
     def write_items() -> Normalized:
         leaves = find_leaves(items, "item")
-        existing = stored.schema if stored is not None and mode != "overwrite" else None
-        flat = flatten(items, "item", leaves, existing=existing, reserved=[LOAD_ID])
-        files = set(write(target, flat).inputFiles()) - earlier_files
+        files = write(target, flatten(items, "item", leaves, existing=existing, reserved=[LOAD_ID]))
         return Normalized(target, sorted(files), leaves)
 
-    result, _ = run_together(
-        target.spark, write_items, lambda: write(problems, document_problems(documents))
-    )
+    result, _ = run_together(target.spark, write_items, lambda: write(problems, document_problems(documents)))
     logger.info("Wrote %d files to %s at %s", len(result.files), target.name, target.path)
     return result
 

@@ -36,6 +36,10 @@ def check_write_mode(mode: str) -> None:
         raise ValueError(f"Unknown write mode {mode!r}; choose from {', '.join(WRITE_MODES)}")
 
 
+def _partition_columns(data_file: str) -> tuple[str, ...]:
+    return tuple(folder.partition("=")[0] for folder in data_file.split("/")[:-1])
+
+
 @dataclass(frozen=True)
 class Table:
     """A plain, Hive-style dataset at `path`, known to the catalog as `name`.
@@ -62,10 +66,8 @@ class Table:
         data_file = swap.data_file if swap else storage.first_file()
         if data_file is None:
             raise FileNotFoundError(f"{name} has no files in {path}")
-        *folders, file_name = data_file.split("/")
-        partition_by = tuple(folder.partition("=")[0] for folder in folders)
-        file_format = FORMATS_BY_SUFFIX.get(file_name.rpartition(".")[2], PARQUET)
-        return cls(spark, name, path, partition_by, file_format)
+        file_format = FORMATS_BY_SUFFIX.get(data_file.rpartition(".")[2], PARQUET)
+        return cls(spark, name, path, _partition_columns(data_file), file_format)
 
     def read(self) -> DataFrame:
         """The table's rows, by its catalog name."""
@@ -161,6 +163,9 @@ class Table:
         if self._is_registered():
             catalog.add_new_columns(self.spark, self.name, schema)
         else:
+            data_file = self._storage.first_file()
+            if data_file and _partition_columns(data_file) != self.partition_by:
+                raise ValueError(f"{self.name} is not partitioned by {self.partition_by}: it has {data_file}")
             layout = (schema, self.partition_by, self.file_format)
             catalog.create_table(self.spark, self.name, self.path, *layout)
         if self.partition_by and self._storage.exists():

@@ -52,33 +52,31 @@ def stream_fetch_error_alerts(
 
 
 def _sightings(files: DataFrame, events: DataFrame, period: str) -> DataFrame:
-    """Landings and announcements in one table, under the period in which their file landed.
+    """Landings and announcements in one table, under the 'month' or 'day' in which their file landed.
 
     An announcement does not know that period, so it goes under each that it could be timely for.
     """
     received = F.col("received_at")
     periods = (period_name(moment, period) for moment in (received, received - F.expr(ANNOUNCE_WITHIN)))
     announced = announcements(notification_records(events)).select(
-        "object_key", received, F.explode(F.array_distinct(F.array(*periods))).alias("period")
-    )
-    landed = files.select(
-        "object_key", "landed_at", period_name(F.col("landed_at"), period).alias("period")
+        "object_key", received, F.explode(F.array_distinct(F.array(*periods))).alias(period)
     )
+    landed = files.select("object_key", "landed_at", period_name(F.col("landed_at"), period).alias(period))
     return landed.unionByName(announced, allowMissingColumns=True)
 
 
-def _notification_lags(sightings: DataFrame) -> DataFrame:
+def _notification_lags(sightings: DataFrame, period: str) -> DataFrame:
     landed, received = F.col("landed_at"), F.col("received_at")
-    files = sightings.where(landed.isNotNull()).select("object_key", landed, "period")
-    announced = sightings.where(received.isNotNull()).select("object_key", received, "period")
+    files = sightings.where(landed.isNotNull()).select("object_key", landed, period)
+    announced = sightings.where(received.isNotNull()).select("object_key", received, period)
     # An inner join, because adaptive execution cannot split the optional side of an outer one.
-    timely = announced.join(files, ["object_key", "period"]).where(
+    timely = announced.join(files, ["object_key", period]).where(
         received.between(landed, landed + F.expr(ANNOUNCE_WITHIN))
     )
     first = F.min(received)
     return (
         files.unionByName(timely, allowMissingColumns=True)
-        .groupBy("object_key", "landed_at", "period")
+        .groupBy("object_key", "landed_at", period)
         .agg(
             first.isNotNull().alias("on_time"),
             first.alias("first_received_at"),
@@ -101,8 +99,8 @@ def stream_notification_lag(
     a file shows as unannounced at once and is corrected when its announcement turns up.
     """
     lake = lake or Lake.scratch(spark)
-    seen = lake.table("landing_sightings", ["period", LOAD_ID])
-    lags = lake.table("notification_lags", ["period"], schema=StructType.fromDDL(_LAG_SCHEMA))
+    seen = lake.table("landing_sightings", [period, LOAD_ID])
+    lags = lake.table("notification_lags", [period], schema=StructType.fromDDL(_LAG_SCHEMA))
     sightings = _sightings(
         stream_input(spark, data_dir, "landing_files"),
         stream_input(spark, data_dir, "arrival_events"),
@@ -112,7 +110,7 @@ def stream_notification_lag(
     def update(batch: DataFrame, load_id: str) -> None:
         stored = seen.add(batch, load_id)
         touched = lags.touched_by(stored.where(F.col(LOAD_ID) == load_id))
-        lags.write(_notification_lags(stored.where(touched)), "overwrite_partitions")
+        lags.write(_notification_lags(stored.where(touched), period), "overwrite_partitions")
 
     run_batches(sightings, update, lake.checkpoint("notification_lag"), every)
-    return lags.read().drop("period")
+    return lags.read().drop(period)

@@ -5,11 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlake.functions.dates import period_name
 from trendlake.operators.ranking import keep_greatest
 from trendlake.plans.cleansing import cleanse, select_regions
 from trendlake.plans.dimensions import with_category_title
-from trendlake.plans.history import BY_PERIOD, with_period
+from trendlake.plans.history import by_period, with_period
 from trendlake.schemas import CLEANSED_REGIONS
 from trendlake.snapshots import (
     SNAPSHOT_KEY,
@@ -26,7 +25,7 @@ from trendlake.streaming.runner import run_batches, run_totals
 # A row is late if it is loaded at least this many days after its snapshot date.
 LATE_DAYS = 2
 
-_STATE_KEY = (*BY_PERIOD, "video_id")
+_STATE_KEY = (*by_period("month"), "video_id")
 
 
 def stream_warehouse_load(
@@ -46,7 +45,7 @@ def stream_warehouse_load(
     keyed = with_snapshot_date(cleanse(raw, keep=["landed_at"])).where(has_snapshot_key())
     categories = read_input(spark, data_dir, "video_categories")
     rows = with_category_title(with_period(keyed, period), categories, "left")
-    warehouse = lake.table("live_warehouse", BY_PERIOD, schema=rows.schema)
+    warehouse = lake.table("live_warehouse", by_period(period), schema=rows.schema)
 
     def newest(stored: DataFrame, incoming: DataFrame) -> DataFrame:
         order = ["landed_at", "views", "category_id"]
@@ -121,16 +120,15 @@ def stream_latest_video_state(
     """
     lake = lake or Lake.scratch(spark)
     day = F.col("snapshot_date")
-    parts = video_snapshots(stream_input(spark, data_dir, "video_statistics")).select(
-        "region",
-        period_name(day, "month").alias("snapshot_period"),
-        "video_id",
+    snapshots = video_snapshots(stream_input(spark, data_dir, "video_statistics"))
+    parts = with_period(snapshots, "month").select(
+        *_STATE_KEY,
         day.alias("first_date"),
         F.call_function("shiftleft", F.lit(1), F.day(day) - 1).alias("day_bits"),
         F.col("views").alias("peak_views"),
         F.struct(day, "loaded_at", "views", "likes", "title").alias("latest"),
     )
-    state = lake.table("video_state", BY_PERIOD, schema=parts.schema)
+    state = lake.table("video_state", by_period("month"), schema=parts.schema)
 
     def update(batch: DataFrame, _: str) -> None:
         state.merge(batch, _STATE_KEY, _monthly_state)
