@@ -10,7 +10,7 @@ from trendlake.operators.choice import observe_text_kinds, resolve_text_choices,
 from trendlake.operators.mapping import ColumnMapping, apply_mapping, same_names
 from trendlake.operators.null_fields import count_values, without_null_fields
 from trendlake.schemas import CLEANSED_REGIONS, CLEANSED_TYPES
-from trendlake.session import literal_rows
+from trendlake.session import fill_cores, literal_rows
 from trendlake.snapshots import with_snapshot_date
 from trendlake.sources.inputs import read_input, register_input
 from trendlake.sources.lake import Lake
@@ -87,7 +87,8 @@ def resolve_choice_text(
     lake = lake or Lake.scratch(spark)
     raw = read_input(spark, data_dir, "raw_statistics")
     kinds = observe_text_kinds(raw, columns)
-    stored = lake.table("resolved_statistics").write(resolve_text_choices(raw, kinds), "overwrite")
+    resolved = resolve_text_choices(fill_cores(raw), kinds)
+    stored = lake.table("resolved_statistics").write(resolved, "overwrite")
     fields = (
         value_of_kind(F.col(name), kinds[name], kind).alias(f"{name}_{kind}")
         for name in columns

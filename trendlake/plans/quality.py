@@ -7,7 +7,7 @@ from trendlake.functions.casts import from_text, is_blank, matches, to_bigint, t
 from trendlake.functions.columns import evaluated_once
 from trendlake.functions.dates import parse_trending_date
 from trendlake.schemas import LANDING_TYPES
-from trendlake.session import materialize
+from trendlake.session import fill_cores, materialize
 from trendlake.snapshots import dated_rows
 from trendlake.sources.inputs import read_input
 from trendlake.sources.lake import Lake
@@ -64,7 +64,8 @@ def validate_raw_statistics(
     spark: SparkSession, data_dir: str, lake: Lake | None = None
 ) -> DataFrame:
     """Check landed rows before cleansing, quarantine the bad ones whole and show their reasons."""
-    _, quarantine = validate(read_input(spark, data_dir, "raw_statistics"), lake or Lake.scratch(spark))
+    raw = fill_cores(read_input(spark, data_dir, "raw_statistics"))
+    _, quarantine = validate(raw, lake or Lake.scratch(spark))
     return quarantine.read().select("source_key", "region", "video_id", "trending_date", "reasons")
 
 

@@ -86,8 +86,8 @@ def literal_rows(spark: SparkSession, rows: Sequence[dict], ddl: str) -> DataFra
 def fill_cores(rows: DataFrame) -> DataFrame:
     """Spread a scan over the cores if it would leave most of them idle.
 
-    Meant for whole documents, which cost far more to parse than to move. A scan that is large
-    enough to occupy the cluster is returned as it is.
+    Meant for rows that cost far more to parse than to move. A scan that is large enough to occupy
+    the cluster is returned as it is.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows

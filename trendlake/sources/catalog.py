@@ -24,10 +24,10 @@ def _described(schema: StructType) -> set[tuple]:
 
 
 def create_database(spark: SparkSession, name: str, path: str) -> None:
-    """Create a database at a folder. If the catalog has one of that name, it must lie there."""
+    """Create a database at a qualified path. If the catalog has one of that name, it must lie there."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote_name(name)} LOCATION {_literal(path)}")
     location = unquote(spark.catalog.getDatabase(name).locationUri)
-    if Storage(spark, location).qualified_root() != Storage(spark, path).qualified_root():
+    if Storage(spark, location).qualified_root() != path:
         raise ValueError(f"The database {name} lies at {location}, not at {path}")
 
 

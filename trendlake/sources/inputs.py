@@ -62,11 +62,12 @@ def register_input(lake: Lake, data_dir: str, name: str) -> str:
 
     If it lies in `region=` folders, these become its partitions.
     """
-    spark, path, table = lake.spark, input_path(data_dir, name), lake.name(name)
-    by_region = any(entry.startswith("region=") for entry in Storage(spark, path).entries())
+    spark, table = lake.spark, lake.name(name)
+    storage = Storage(spark, input_path(data_dir, name))
+    by_region = any(entry.startswith("region=") for entry in storage.entries())
     schema = read_input(spark, data_dir, name).schema
     catalog.forget_table(spark, table)
-    Table(spark, table, path, ("region",) if by_region else ()).register(schema)
+    Table(spark, table, storage.qualified_root(), ("region",) if by_region else ()).register(schema)
     return table
 
 

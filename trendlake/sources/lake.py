@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from trendlake.session import shared_folder
 from trendlake.sources import catalog
 from trendlake.sources.formats import PARQUET, FileFormat
+from trendlake.sources.storage import Storage
 from trendlake.sources.table import Table
 
 
@@ -24,7 +25,7 @@ class Lake:
 
     def __init__(self, spark: SparkSession, root: str, database: str) -> None:
         self.spark = spark
-        self.root = root.rstrip("/")
+        self.root = Storage(spark, root).qualified_root()
         self.database = _checked(database)
         catalog.create_database(spark, database, self.root)
 

@@ -11,10 +11,9 @@ class Storage:
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._root = root
-        self._fs = self._path_class(root).getFileSystem(
-            spark._jsparkSession.sessionState().newHadoopConf()
-        )
+        self._root = str(root)
+        hadoop_settings = spark._jsparkSession.sessionState().newHadoopConf()
+        self._fs = self._path("").getFileSystem(hadoop_settings)
 
     def _path(self, relative: str):
         return self._path_class(f"{self._root}/{relative}")
