@@ -13,14 +13,18 @@ from trendlake.session import materialize
 from trendlake.snapshots import video_snapshots
 from trendlake.sources.inputs import read_input
 
-# What describes a situation, from the vaguest to the most telling. A forecast uses the most telling
+# What describes a situation, from the most telling to nothing at all. A forecast uses the first
 # description for which there were enough examples.
-_SITUATIONS = ((), ("days_charted",), ("age",), ("age", "pace"))
+_SITUATIONS = (("age", "pace"), ("age",), ("days_charted",), ())
 _MIN_EXAMPLES = 20
 
-# Videos older than this are alike. Growth is a logarithm, counted in steps of 1 / _GROWTH_STEPS.
+# Videos older than this many days are alike.
 _MAX_AGE = 21
+
+# Growth is the logarithm of a ratio of views, counted in steps of 1 / _GROWTH_STEPS. The pace is the
+# last growth per day, in this many classes per doubling.
 _GROWTH_STEPS = 1_000
+_PACES_PER_DOUBLING = 4
 
 
 def daily_views(statistics: DataFrame) -> DataFrame:
@@ -43,15 +47,19 @@ def daily_views(statistics: DataFrame) -> DataFrame:
         day,
         views,
         F.when(has_next_day, F.lead(views).over(by_date)).alias("actual_views"),
-        F.when(age >= 0, F.least(age, F.lit(_MAX_AGE))).otherwise(-1).alias("age"),
+        F.when(age >= 0, F.least(age, F.lit(_MAX_AGE))).alias("age"),
         F.least(F.datediff(day, F.min(day).over(by_date)), F.lit(_MAX_AGE)).alias("days_charted"),
-        F.coalesce(F.floor(4 * F.log2(last_growth)), F.lit(99)).alias("pace"),
+        F.floor(_PACES_PER_DOUBLING * F.log2(last_growth)).alias("pace"),
     )
 
 
 def _situation_keys() -> list[Column]:
-    """The row's key in each level of the model; -1 and 99 stand for an unknown age and pace."""
-    return [F.concat_ws(":", F.lit(level), *names) for level, names in enumerate(_SITUATIONS)]
+    """The row's situation under each description, such as 'age=3,pace=unknown'."""
+
+    def trait(name: str) -> Column:
+        return F.concat(F.lit(f"{name}="), F.coalesce(F.col(name).cast("string"), F.lit("unknown")))
+
+    return [F.concat_ws(",", *map(trait, names)) for names in _SITUATIONS]
 
 
 def growth_table(examples: DataFrame) -> DataFrame:
@@ -76,19 +84,19 @@ def forecast_views(statistics: DataFrame, forecast_from: str) -> DataFrame:
     days, start = materialize(daily_views(statistics)), F.lit(forecast_from).cast("date")
     examples = days.where(F.col("actual_views").isNotNull() & (F.date_add("snapshot_date", 1) < start))
     model = materialize(growth_table(examples))
-    overall_key, *keys = _situation_keys()
+    *keys, overall_key = _situation_keys()
     targets = days.where(F.col("snapshot_date") >= start)
-    growth = [model.where(F.col("situation") == overall_key).select("growth").scalar(), F.lit(0.0)]
     for level, key in enumerate(keys):
         lookup = model.toDF(f"situation_{level}", f"growth_{level}")
         targets = targets.join(lookup, key == F.col(f"situation_{level}"), "left")
-        growth.insert(0, F.col(f"growth_{level}"))
+    overall = model.where(F.col("situation") == overall_key).select("growth").scalar()
+    growth = F.coalesce(*(f"growth_{level}" for level in range(len(keys))), overall, F.lit(0.0))
     return targets.select(
         "video_id",
         "snapshot_date",
         "views",
         "actual_views",
-        (F.col("views") * F.exp(F.coalesce(*growth))).alias("forecast_views"),
+        (F.col("views") * F.exp(growth)).alias("forecast_views"),
     )
 
 

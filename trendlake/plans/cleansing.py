@@ -46,6 +46,11 @@ def cleanse(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return apply_mapping(raw, same_names(CLEANSED_TYPES | kept_types))
 
 
+def as_history(raw: DataFrame) -> DataFrame:
+    """Landed rows in the layout of the cleansed history, loaded at the time they landed."""
+    return cleanse(raw, keep=["landed_at"]).withColumnRenamed("landed_at", "loaded_at")
+
+
 def cleanse_table(
     spark: SparkSession,
     lake: Lake,

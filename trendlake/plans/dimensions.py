@@ -179,7 +179,7 @@ def merge_category_documents(documents: DataFrame, target: Table, problems: Tabl
     merged, _ = run_together(
         target.spark,
         lambda: target.merge(incoming, _REGIONAL_CATEGORY, _merge_titles),
-        lambda: problems.write(reported, "overwrite"),
+        lambda: problems.write(reported, "overwrite", rebalance=True),
     )
     return merged
 

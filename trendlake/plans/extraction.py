@@ -134,7 +134,7 @@ def extract(
     'item_without_id'. The responses are read and parsed once for both.
     """
     with cached(item_fields(pages)) as fields:
-        problems.add(_problems(fields), load_id)
+        problems.add(_problems(fields), load_id, rebalance=True)
         rows = _landing_rows(fields)
         return with_empty_text(landing.add(rows if with_lineage else rows.drop(*LINEAGE_COLUMNS), load_id))
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from trendlake.functions.dates import period_name
 from trendlake.operators.ranking import keep_greatest
-from trendlake.plans.cleansing import cleanse, select_regions
+from trendlake.plans.cleansing import as_history, select_regions
 from trendlake.session import collect_bounded, materialize
 from trendlake.snapshots import (
     SNAPSHOT_KEY,
@@ -100,8 +100,7 @@ def upsert_statistics(
     if target.stored() is None:
         history = read_input(spark, data_dir, "video_statistics")
         merge_snapshots(history, target, unkeyed, "history", period=period, new_rows_are="kept")
-    raw = select_regions(read_input(spark, data_dir, "raw_statistics"))
-    batch = cleanse(raw, keep=["landed_at"]).withColumnRenamed("landed_at", "loaded_at")
+    batch = as_history(select_regions(read_input(spark, data_dir, "raw_statistics")))
     return merge_snapshots(batch, target, unkeyed, load_id, period=period).select(
         *SNAPSHOT_KEY, "title", "views", "likes", "loaded_at", "merge_action"
     )

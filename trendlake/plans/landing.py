@@ -30,7 +30,7 @@ def convert_files(files: DataFrame, target: Table, quarantine: Table) -> DataFra
     converted, _ = run_together(
         target.spark,
         lambda: target.write(cleanse(with_empty_text(records)), "overwrite"),
-        lambda: quarantine.write(bad_records(split), "overwrite"),
+        lambda: quarantine.write(bad_records(split), "overwrite", rebalance=True),
     )
     return converted
 

@@ -61,19 +61,23 @@ def normalize(
     stored = target.stored()
     existing = stored.schema if stored is not None and mode != "overwrite" else None
 
-    def write(table: Table, rows: DataFrame) -> list[str]:
-        if load_id is not None:
-            return table.add(rows, load_id).where(F.col(LOAD_ID) == load_id).inputFiles()
-        before = table.stored()
-        earlier_files = set(before.inputFiles()) if before is not None else set()
-        return [file for file in table.write(rows, mode).inputFiles() if file not in earlier_files]
-
     def write_items() -> Normalized:
         leaves = find_leaves(items, "item")
-        files = write(target, flatten(items, "item", leaves, existing=existing, reserved=[LOAD_ID]))
+        flat = flatten(items, "item", leaves, existing=existing, reserved=[LOAD_ID])
+        if load_id is None:
+            earlier_files = set(stored.inputFiles()) if stored is not None else set()
+            files = set(target.write(flat, mode).inputFiles()) - earlier_files
+        else:
+            files = target.add(flat, load_id).where(F.col(LOAD_ID) == load_id).inputFiles()
         return Normalized(target, sorted(files), leaves)
 
-    result, _ = run_together(target.spark, write_items, lambda: write(problems, document_problems(documents)))
+    def report() -> None:
+        if load_id is None:
+            problems.write(document_problems(documents), mode, rebalance=True)
+        else:
+            problems.add(document_problems(documents), load_id)
+
+    result, _ = run_together(target.spark, write_items, report)
     logger.info("Wrote %d files to %s at %s", len(result.files), target.name, target.path)
     return result
 

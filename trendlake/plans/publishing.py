@@ -6,8 +6,9 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlake.plans.cleansing import cleanse, select_regions
+from trendlake.plans.cleansing import as_history, select_regions
 from trendlake.session import materialize, run_together
+from trendlake.sources.formats import PARQUET
 from trendlake.sources.inputs import read_input
 from trendlake.sources.lake import Lake
 from trendlake.sources.table import WRITE_MODES, Table, check_write_mode
@@ -36,8 +37,7 @@ def write_with_modes(
         check_write_mode(mode)
     lake = lake or Lake.scratch(spark)
     history = read_input(spark, data_dir, "video_statistics")
-    raw = select_regions(read_input(spark, data_dir, "raw_statistics"))
-    batch = cleanse(raw, keep=["landed_at"]).withColumnRenamed("landed_at", "loaded_at")
+    batch = as_history(select_regions(read_input(spark, data_dir, "raw_statistics")))
     writes = (
         partial(write_batch, history, batch, lake.table(f"statistics_{mode}", ["region"]), mode)
         for mode in modes
@@ -82,8 +82,8 @@ def compact(table: Table, file_bytes: int = COMPACTED_FILE_BYTES) -> DataFrame:
     """
     keys = list(table.partition_by)
     rows = table.stored()
-    if rows is None or not keys:
-        raise ValueError(f"{table.name} is not a stored, partitioned table")
+    if rows is None or not keys or table.file_format != PARQUET:
+        raise ValueError(f"{table.name} is not a stored, partitioned Parquet table")
     needed = F.least(F.ceil(F.sum("n_bytes") / file_bytes), F.count("*"))
     before = materialize(
         table.manifest()
@@ -116,5 +116,5 @@ def compact(table: Table, file_bytes: int = COMPACTED_FILE_BYTES) -> DataFrame:
 
 
 def compact_table(spark: SparkSession, lake: Lake, table: str) -> DataFrame:
-    """Compact a partitioned table of the lake that many small appends have fragmented."""
+    """Compact a partitioned Parquet table of the lake that many small appends have fragmented."""
     return compact(lake.stored_table(table))

@@ -89,15 +89,20 @@ class Table:
         return self.read() if self._is_registered() or self._storage.entries() else None
 
     def write(
-        self, rows: DataFrame, mode: str = "append", *, rebalance: bool = True, check: Check | None = None
+        self,
+        rows: DataFrame,
+        mode: str = "append",
+        *,
+        rebalance: bool | None = None,
+        check: Check | None = None,
     ) -> DataFrame:
         """Write rows, register the table and return all its rows as read back.
 
         'append' adds the rows, 'overwrite' leaves only them, and 'overwrite_partitions' replaces
-        just the partitions that occur in them. `rebalance` shuffles the rows so that a partition
-        gets few files, with large partitions still split over many tasks; turn it off where that
-        shuffle costs more than the extra files. `check` sees the new files of a replacing write
-        before they are swapped in, and may raise to keep the old ones.
+        just the partitions that occur in them. `rebalance` shuffles the rows into few files, with
+        large partitions still split over many tasks; by default, partitioned tables do. `check`
+        sees the new files of a replacing write before they are swapped in, and may raise to keep
+        the old ones.
         """
         check_write_mode(mode)
         rows = self._prepared(rows, rebalance, keeps_rows=mode != "overwrite")
@@ -108,7 +113,7 @@ class Table:
             self._replace(rows, replaces_all=mode == "overwrite" or not self.partition_by, check=check)
         return self._restored(self.spark.table(self.name))
 
-    def add(self, rows: DataFrame, load_id: str | None = None, *, rebalance: bool = True) -> DataFrame:
+    def add(self, rows: DataFrame, load_id: str | None = None, *, rebalance: bool | None = None) -> DataFrame:
         """Append rows. With a `load_id`, they replace all that an earlier attempt at it wrote."""
         if load_id is None:
             return self.write(rows, rebalance=rebalance)
@@ -212,11 +217,13 @@ class Table:
             + [StructField(name, StringType()) for name in self.partition_by]
         )
 
-    def _prepared(self, rows: DataFrame, rebalance: bool, keeps_rows: bool) -> DataFrame:
+    def _prepared(self, rows: DataFrame, rebalance: bool | None, keeps_rows: bool) -> DataFrame:
         stored = self.stored()
         if stored is not None and keeps_rows:
             catalog.check_same_types(self.name, stored.schema, rows.schema)
-        return rows.hint("rebalance", *self.partition_by) if rebalance and self.partition_by else rows
+        if rebalance is None:
+            rebalance = bool(self.partition_by)
+        return rows.hint("rebalance", *self.partition_by) if rebalance else rows
 
     def _save(self, rows: DataFrame, path: str) -> None:
         writer = rows.write.format(self.file_format.source).partitionBy(*self.partition_by)

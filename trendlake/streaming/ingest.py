@@ -88,7 +88,7 @@ def normalize_on_arrival(
                 return
             with cached(fill_cores(documents).join(keys, "object_key", "semi")) as announced:
                 normalize(announced, items, document_problems, load_id=load_id)
-                ledger.record(announced, load_id)
+            ledger.record(documents.select("object_key").join(keys, "object_key", "semi"), load_id)
 
     def handle(events: DataFrame, load_id: str) -> None:
         records = notification_records(fill_cores(events))
