@@ -48,7 +48,7 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, **write_options: str) -> DataFrame:
     """Compute `rows` once into the shared folder and return them as read from there.
 
     This cuts the lineage in a way that survives lost executors. It also gives the planner the
@@ -56,7 +56,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = f"{shared_folder(spark)}/trendlake_steps/{uuid4().hex}"
-    rows.write.parquet(path)
+    rows.write.options(**write_options).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -77,6 +77,11 @@ def collect_bounded(rows: DataFrame, limit: int, what: str) -> list:
     return found
 
 
+def broadcast_if_few(stored: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
+    """Mark narrow, stored rows for broadcast if they are few; otherwise a join shuffles them."""
+    return F.broadcast(stored) if stored.count() <= max_rows else stored
+
+
 def literal_rows(spark: SparkSession, rows: Sequence[dict], ddl: str) -> DataFrame:
     """A few rows of metadata as a DataFrame, without starting Python workers."""
     values = F.from_json(F.lit(json.dumps(list(rows))), f"array<struct<{ddl}>>")

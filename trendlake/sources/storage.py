@@ -60,13 +60,16 @@ class Storage:
         if not self._fs.rename(self._path(source), target_path):
             raise OSError(f"Could not move {source} to {target} in {self._root}")
 
-    def write_text(self, path: str, text: str) -> None:
+    def write_bytes(self, path: str, content: bytes) -> None:
         stream = self._fs.create(self._path(path), False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
 
+    def write_text(self, path: str, text: str) -> None:
+        self.write_bytes(path, text.encode())
+
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._path(path))
         try:
