@@ -91,9 +91,8 @@ def archived_pages(spark: SparkSession, path: str, **options: str) -> DataFrame:
     `payload_bytes` and `payload_digest` are measured on the stored payload; for a revisit, on that
     of the response that it refers to. They are null if the archives lack that response.
     """
-    records = read_warc(spark, path, extraHeaders="Page-ID", **options)
     responses = materialize(
-        records.where(F.col("record_type") == "response").select(
+        read_warc(spark, path, "record_type = 'response'", extraHeaders="Page-ID", **options).select(
             "page_id",
             "target_uri",
             "record_type",
@@ -102,10 +101,8 @@ def archived_pages(spark: SparkSession, path: str, **options: str) -> DataFrame:
             evaluated_once(F.sha1("payload")).alias("sha1"),
         )
     )
-    headers = read_warc(spark, path, extraHeaders="Page-ID", payloads="false", **options)
-    revisits = headers.where(F.col("record_type") == "revisit").select(
-        "page_id", "target_uri", "record_type", F.col("refers_to").alias("record_id")
-    )
+    headers = read_warc(spark, path, "record_type = 'revisit'", extraHeaders="Page-ID", payloads="false", **options)
+    revisits = headers.select("page_id", "target_uri", "record_type", F.col("refers_to").alias("record_id"))
     originals = responses.select("record_id", F.col("page_id").alias("refers_to"), "payload_bytes", "sha1")
     resolved = join_per_key(revisits, originals.dropDuplicates(["record_id"]), ["record_id"], "left")
     return responses.unionByName(resolved, allowMissingColumns=True).select(

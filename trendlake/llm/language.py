@@ -30,6 +30,9 @@ _BATCH_SIZE = 64
 _MIN_STEPS = 300
 _LEARNING_RATE = 0.5
 
+# A text's score falls in proportion if less than this share of its subwords were seen in training.
+_FAMILIAR_SHARE = 0.6
+
 
 def _subwords(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The buckets of all words' n-grams, and how many each word has. Only letters and marks count."""
@@ -61,21 +64,23 @@ class LanguageModel(NamedTuple):
 
     languages: list[str]
     bucket_logits: np.ndarray
+    trained: np.ndarray
     scale: float = 1.0
     exponent: float = 0.0
     longest: int = 1
-    min_confidence: float = 0.0
+    min_confidence: float = 0.5
 
-    def mean_logits(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each text's logits before calibration, and its number of subwords."""
+    def mean_logits(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each text's logits before calibration, its number of subwords, and the trained share of them."""
         words = split_words(texts)
         buckets, by_word = _subwords(words.vocabulary)
         counts = count_runs(by_word[words.codes], words.lengths)
         sums = [
             reduce_runs(np.add, reduce_runs(np.add, row[buckets], by_word, np.float64)[words.codes], words.lengths)
-            for row in self.bucket_logits
+            for row in (*self.bucket_logits, self.trained)
         ]
-        return np.column_stack(sums) / np.maximum(counts, 1)[:, None], counts
+        means = np.column_stack(sums) / np.maximum(counts, 1)[:, None]
+        return means[:, :-1], counts, means[:, -1]
 
     def chances(self, logits: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """The calibrated probability of each language."""
@@ -84,9 +89,10 @@ class LanguageModel(NamedTuple):
     def identify(self, texts: pa.Array) -> pa.StructArray:
         """The `lang`, `score` and whether it is `accepted`, for each text."""
         has_letter = pc.match_substring_regex(texts, r"\pL").fill_null(False).to_numpy(zero_copy_only=False)
-        chances = self.chances(*self.mean_logits(texts))
+        logits, counts, familiar = self.mean_logits(texts)
+        chances = self.chances(logits, counts)
         names = np.where(has_letter, np.array(self.languages)[chances.argmax(axis=1)], UNDETERMINED)
-        scores = chances.max(axis=1) * has_letter
+        scores = chances.max(axis=1) * np.minimum(familiar / _FAMILIAR_SHARE, 1) * has_letter
         accepted = (names != UNDETERMINED) & (scores >= self.min_confidence)
         return pa.StructArray.from_arrays([pa.array(names.tolist(), pa.string()), scores, accepted], ["lang", "score", "accepted"])
 
@@ -117,8 +123,8 @@ def _passages(texts: list[str], random: np.random.Generator) -> tuple[pa.Array,
     return pa.array(passages, pa.string()), owners_of(counts)
 
 
-def _descend(passages: pa.Array, classes: np.ndarray, n_classes: int, epochs: int, random: np.random.Generator) -> np.ndarray:
-    """Fit embeddings and softmax weights on mini-batches, and return their product."""
+def _descend(passages: pa.Array, classes: np.ndarray, n_classes: int, epochs: int, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+    """Fit embeddings and softmax weights on mini-batches. Returns their product and the buckets met."""
     words = split_words(passages)
     buckets, by_word = _subwords(words.vocabulary)
     word_starts, passage_starts = offsets_of(by_word), offsets_of(words.lengths)
@@ -140,12 +146,12 @@ def _descend(passages: pa.Array, classes: np.ndarray, n_classes: int, epochs: in
         embeddings[used] += rate * (shares.T @ (errors @ weights.T))
         weights += rate / _BATCH_SIZE**0.5 * (hidden.T @ errors)
     # A subword that was never seen is evidence for no language.
-    return np.ascontiguousarray((embeddings @ weights * trained[:, None]).T)
+    return np.ascontiguousarray((embeddings @ weights * trained[:, None]).T), trained
 
 
 def _calibrate(model: LanguageModel, passages: pa.Array, classes: np.ndarray, min_precision: float) -> LanguageModel:
     """Choose the temperature with the least log loss, then the lowest confidence that is precise enough."""
-    logits, counts = model.mean_logits(passages)
+    logits, counts, _ = model.mean_logits(passages)
     logits, classes, counts = logits[counts > 0], classes[counts > 0], counts[counts > 0]
     if not len(classes):
         return model
@@ -183,13 +189,13 @@ def train_language_model(
     labelled = docs.select(column(lang_column).cast("string").alias("lang"), whole_text(text_column).alias("text"))
     sample = _sample(labelled.dropna(), max_sample_chars)
     if not sample.num_rows:
-        return LanguageModel([UNDETERMINED], np.zeros((1, N_BUCKETS), np.float32))
+        return LanguageModel([UNDETERMINED], np.zeros((1, N_BUCKETS), np.float32), np.zeros(N_BUCKETS, bool))
     languages, firsts, classes = np.unique(sample["lang"].to_pylist(), return_index=True, return_inverse=True)
     random = np.random.default_rng(seed)
     passages, owners = _passages(sample["text"].to_pylist(), random)
     held_back, classes = (owners - firsts[classes[owners]]) % 5 == 4, classes[owners]
-    bucket_logits = _descend(passages.filter(~held_back), classes[~held_back], len(languages), epochs, random)
-    model = LanguageModel(languages.tolist(), bucket_logits)
+    fitted = _descend(passages.filter(~held_back), classes[~held_back], len(languages), epochs, random)
+    model = LanguageModel(languages.tolist(), *fitted)
     return _calibrate(model, passages.filter(held_back), classes[held_back], min_precision)
 
 

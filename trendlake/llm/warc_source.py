@@ -2,6 +2,8 @@
 
 Reading plans partitions from the sizes of the files. Filters on the header columns are pushed into
 the scan, which parses a record's headers first and skips the payloads that no one asked for.
+Spark 4.1 keeps the filters that it last pushed into a Python source for all other uses of the same
+DataFrame, which would lose rows. So they are only taken from `read_warc`, which guards against that.
 Files are opened through Arrow, so a path may be local or on HDFS, S3 or GCS.
 
 Options for reading:
@@ -24,8 +26,9 @@ from uuid import uuid4
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import datasource as source
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BinaryType, IntegerType, LongType, MapType, StringType, StructField, StructType
 
@@ -59,6 +62,7 @@ _COMPARISONS = {
 _DEFAULT_BYTES = 128 << 20
 _BATCH_BYTES = 4 << 20
 _PENDING = "_pending-"
+_FIXED_FILTERS = "fixedFilters"
 
 
 def _file_system(path: str) -> tuple[fs.FileSystem, str]:
@@ -85,13 +89,14 @@ class WarcReader(source.DataSourceReader):
         self._with_payloads = options.get("payloads", "true").lower() == "true"
         self._reports_damage = {"fail": False, "report": True}[options.get("onDamage", "fail")]
         self._partition_bytes = int(options.get("partitionBytes", _DEFAULT_BYTES))
+        self._takes_filters = options.get(_FIXED_FILTERS) == "true"
         self._pushed: list[source.Filter] = []
 
     def _can_push(self, condition: source.Filter) -> bool:
         tested = condition.child if isinstance(condition, source.Not) else condition
         is_known = type(tested) in (*_COMPARISONS, source.IsNull, source.IsNotNull)
         lists_null = isinstance(tested, source.In) and None in tested.value
-        return is_known and not lists_null and ".".join(tested.attribute) in self._columns
+        return self._takes_filters and is_known and not lists_null and ".".join(tested.attribute) in self._columns
 
     def pushFilters(self, filters: list[source.Filter]) -> list[source.Filter]:
         self._pushed = [condition for condition in filters if self._can_push(condition)]
@@ -236,7 +241,12 @@ def register_warc(spark: SparkSession) -> None:
     getattr(spark._jvm, "org.apache.spark.sql.SparkSession").setActiveSession(spark._jsparkSession)
 
 
-def read_warc(spark: SparkSession, path: str, **options: str) -> DataFrame:
-    """The records of one archive, or of all below a folder. An empty file or folder has none."""
+def read_warc(spark: SparkSession, path: str, where: Column | str = "true", **options: str) -> DataFrame:
+    """The records of one archive, or of all below a folder. An empty file or folder has none.
+
+    What `where` asks of header columns is pushed into the scan; later filters are not.
+    """
     register_warc(spark)
-    return spark.read.format("warc").options(**options).load(path)
+    records = spark.read.format("warc").options(**options).option(_FIXED_FILTERS, "true").load(path)
+    # This always holds, but Spark moves no filter past a condition that is not deterministic.
+    return records.where(where).where(F.spark_partition_id() >= 0)
