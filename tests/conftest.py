@@ -44,6 +44,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_data():
     """The path of the supplied tables at a scale such as 'sf0.01'."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return lambda scale: str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 

@@ -112,3 +112,13 @@ def test_frequent_tags_with_empty_partitions(spark, inputs, tags, expected):
     inputs.add(video_statistics=[snapshot(tags=tags)])
     with session_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
         assert estimates.approx_frequent_tags(spark, inputs.path).collect() == expected
+
+
+def test_frequent_tags_are_found_alike_by_many_shards(spark, history, monkeypatch):
+    monkeypatch.setattr(estimates, "_ITEMS_PER_SHARD", 256)
+    test_frequent_tags(spark, history, 0.005)
+
+
+def test_view_quantiles_keep_values_that_no_double_holds(spark, inputs):
+    inputs.add(video_statistics=[snapshot(views=2**53 + 1)])
+    assert estimates.approx_view_quantiles(spark, inputs.path).first()[-5:] == (2**53 + 1,) * 5

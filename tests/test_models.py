@@ -1,14 +1,14 @@
 """Models beat their naive baselines on held-out rows, repeat exactly and see nothing they may not."""
 
 from collections import Counter
-from datetime import date
+from datetime import date, timedelta
 from statistics import mean, median
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.building import snapshot
+from tests.building import NOON, snapshot
 from tests.comparing import assert_same_rows, duckdb_rows, rows_of
 from trendlake.definitions import sql_definitions
 from trendlake.models.categories import predict_categories, predict_missing_category
@@ -156,3 +156,19 @@ def test_predictions_do_not_see_later_counts(statistics, model, day_column, last
     changed = statistics.withColumn("views", F.when(is_later, F.col("views") * 9).otherwise(F.col("views")))
     until = F.col(day_column) <= last_day
     assert_same_rows(rows_of(model(changed).where(until)), rows_of(model(statistics).where(until)))
+
+
+def test_every_version_of_a_text_helps_to_predict_its_category(spark, inputs):
+    late = NOON + timedelta(days=60)
+    train = [
+        snapshot(f"{word}{n}", title=f"zz {word}", category_id=c)
+        for c, word in enumerate(["cat", "dog"])
+        for n in range(5)
+    ]
+    versions = [
+        snapshot(word, title=title, loaded_at=late) for word in ("cat", "dog") for title in (word, "zz")
+    ]
+    predicted = predict_missing_category(spark, inputs.add(video_statistics=train + versions))
+    assert dict(
+        predicted.where("data_split = 'unlabeled'").select("video_id", "predicted_category").collect()
+    ) == {"cat": 0, "dog": 1}

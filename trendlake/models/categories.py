@@ -10,9 +10,13 @@ from trendlake.sources.inputs import read_input
 
 TEXT_COLUMNS = ("title", "tags", "description", "channel_title")
 
-# The model holds one weight per category and hashed word, whatever the size of the data.
+# The model holds one weight per category and hashed word, whatever the size of the data. With very
+# many categories, words share fewer features.
 N_FEATURES = 1 << 16
-MAX_CATEGORIES = 1_000
+MAX_WEIGHTS = 1 << 24
+
+# Words are gathered as hashes below this, which bounds a video's row however many texts it has had.
+_WORD_HASHES = 1 << 20
 
 
 def _words() -> Column:
@@ -23,15 +27,11 @@ def _words() -> Column:
 
 
 def labelled_videos(statistics: DataFrame, test_from: str) -> DataFrame:
-    """Per video: its commonest category, its `data_split`, and one version of each text."""
+    """Per video: its commonest category and its `data_split`."""
     per_category = (
         statistics.where(F.col("video_id").isNotNull())
         .groupBy("video_id", "category_id")
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.min("loaded_at").alias("loaded_at"),
-            *(F.max(name).alias(name) for name in TEXT_COLUMNS),
-        )
+        .agg(F.count("*").alias("n_rows"), F.min("loaded_at").alias("loaded_at"))
     )
     vote = F.when(F.col("category_id").isNotNull(), F.struct(-F.col("n_rows"), "category_id"))
     known = F.min(vote)["category_id"]
@@ -40,10 +40,15 @@ def labelled_videos(statistics: DataFrame, test_from: str) -> DataFrame:
         .when(F.min("loaded_at") < F.lit(test_from).cast("timestamp_ntz"), "train")
         .otherwise("test")
     )
-    return per_category.groupBy("video_id").agg(
-        known.alias("known_category"),
-        split.alias("data_split"),
-        *(F.max(name).alias(name) for name in TEXT_COLUMNS),
+    return per_category.groupBy("video_id").agg(known.alias("known_category"), split.alias("data_split"))
+
+
+def video_words(statistics: DataFrame) -> DataFrame:
+    """Per video, the hashes of the distinct `words` in all versions of its texts."""
+    versions = statistics.where(F.col("video_id").isNotNull()).select("video_id", *TEXT_COLUMNS).distinct()
+    words = versions.select("video_id", F.explode(F.array_distinct(_words())).alias("word"))
+    return words.groupBy("video_id").agg(
+        F.collect_set(F.pmod(F.xxhash64("word"), F.lit(_WORD_HASHES))).alias("words")
     )
 
 
@@ -53,17 +58,18 @@ def predict_categories(statistics: DataFrame, test_from: str) -> DataFrame:
     The complement form (Rennie et al., 2003) keeps a large category from drowning the small ones.
     Training only counts words, so the model does not depend on how the rows are partitioned.
     """
-    videos = materialize(labelled_videos(statistics, test_from))
+    videos = materialize(labelled_videos(statistics, test_from).join(video_words(statistics), "video_id"))
     shown = ("video_id", "known_category", "data_split")
     is_train = F.col("data_split") == "train"
     trained = videos.where(is_train).select("known_category").distinct()
-    categories = sorted(c for (c,) in collect_bounded(trained, MAX_CATEGORIES, "categories"))
+    categories = sorted(c for (c,) in collect_bounded(trained, MAX_WEIGHTS, "categories"))
     if not categories:
         return videos.select(*shown, F.lit(None).cast("bigint").alias("predicted_category"))
 
     labels = F.lit(categories).cast("array<bigint>")
-    hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=N_FEATURES, binary=True)
-    examples = hashing.transform(videos.withColumn("words", _words()))
+    n_features = min(N_FEATURES, MAX_WEIGHTS // len(categories))
+    hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=n_features, binary=True)
+    examples = hashing.transform(videos)
     label = F.array_position(labels, F.col("known_category")) - 1
     model = NaiveBayes(modelType="complement", probabilityCol="", rawPredictionCol="").fit(
         examples.where(is_train).withColumn("label", label)

@@ -1,8 +1,8 @@
 """k-means that gives the same clusters however the rows are partitioned.
 
 MLlib's seeding depends on the partitioning, so its clusters change with the cluster's size. Here
-the starting centres are the best of several fits to a few thousand points chosen by hash (Bradley
-and Fayyad, 1998). Lloyd's algorithm then runs over all rows, one aggregation per pass.
+the starting centres come from k-means|| (Bahmani et al., 2012) over all rows, with draws that are
+hashes of each row's key. Lloyd's algorithm then runs over all rows, one aggregation per pass.
 """
 
 from collections.abc import Sequence
@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from trendlake.operators.joins import join_per_key
 
-_SEED_POINTS = 4_096
+# Seeding draws this many candidates per cluster in each of its rounds.
+_OVERSAMPLING = 4
+_SEED_ROUNDS = 3
 _SEED_TRIALS = 10
 _SEED_PASSES = 30
 
@@ -31,21 +33,24 @@ def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return ((points[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
 
 
-def _seed_centres(points: np.ndarray, k: int) -> np.ndarray:
-    """Up to k centres: the best of several k-means++ fits to a small array of points."""
+def _reduce_candidates(candidates: np.ndarray, weights: np.ndarray, k: int) -> np.ndarray:
+    """Up to k centres: the best of several k-means++ fits to the weighted candidates."""
     random = np.random.default_rng(0)
 
+    def costs(centres: np.ndarray) -> np.ndarray:
+        return weights * _squared_distances(candidates, centres).min(axis=1)
+
     def fit() -> np.ndarray:
-        centres = points[[random.integers(len(points))]]
-        while len(centres) < k and (gaps := _squared_distances(points, centres).min(axis=1)).any():
-            centres = np.vstack([centres, points[random.choice(len(points), p=gaps / gaps.sum())]])
+        centres = candidates[[random.choice(len(candidates), p=weights / weights.sum())]]
+        while len(centres) < k and (gaps := costs(centres)).any():
+            centres = np.vstack([centres, candidates[random.choice(len(candidates), p=gaps / gaps.sum())]])
         for _ in range(_SEED_PASSES):
-            nearest = _squared_distances(points, centres).argmin(axis=1)
-            centres = np.array([points[nearest == c].mean(axis=0) for c in np.unique(nearest)])
+            nearest = _squared_distances(candidates, centres).argmin(axis=1)
+            clusters = (nearest == cluster for cluster in np.unique(nearest))
+            centres = np.array([np.average(candidates[own], 0, weights[own]) for own in clusters])
         return centres
 
-    fits = (fit() for _ in range(_SEED_TRIALS))
-    return min(fits, key=lambda centres: _squared_distances(points, centres).min(axis=1).sum())
+    return min((fit() for _ in range(_SEED_TRIALS)), key=lambda centres: costs(centres).sum())
 
 
 def _distances(point: Column, centres: np.ndarray) -> Column:
@@ -86,10 +91,25 @@ def _assign(points: DataFrame, centres: np.ndarray, previous: _Pass | None) -> _
     return _Pass(used, sizes, used + totals[:, 3:] * _RESOLUTION / sizes[:, None], totals[:, 2].sum())
 
 
+def _seed_centres(points: DataFrame, k: int) -> np.ndarray | None:
+    """Draw candidates from all rows by their squared distance, and weigh them by the rows they attract."""
+    first = points.orderBy(F.xxhash64("key"), "key").first()
+    if first is None:
+        return None
+    candidates = np.array([first.point])
+    for seed_round in range(_SEED_ROUNDS):
+        uniform = (F.pmod(F.xxhash64("key", F.lit(seed_round)), F.lit(2**52)) + 0.5) / 2**52
+        priority = F.array_min(_distances(F.col("point"), candidates)) / -F.log(uniform)
+        drawn = points.orderBy(priority.desc(), "key").limit(_OVERSAMPLING * k).collect()
+        candidates = np.unique(np.vstack([candidates, [row.point for row in drawn]]), axis=0)
+    weighed = _assign(points, candidates, None)
+    return _reduce_candidates(weighed.means, weighed.sizes, k)
+
+
 def _spare_point(points: DataFrame, centres: np.ndarray) -> list[float] | None:
     """The most remote point among those that share their cluster with a different point."""
     point = F.col("point")
-    different = points.distinct().withColumn("cluster", _nearest(point, centres))
+    different = points.select("point").distinct().withColumn("cluster", _nearest(point, centres))
     mixed = different.groupBy("cluster").count().where(F.col("count") > 1)
     remoteness = F.array_min(_distances(point, centres))
     spare = join_per_key(different, mixed, ["cluster"], "semi").orderBy(remoteness.desc(), point).first()
@@ -102,11 +122,10 @@ def cluster_numbers(rows: DataFrame, key: str, columns: Sequence[str], k: int) -
     There are fewer than k clusters only if there are fewer distinct points. `rows` are read once
     per pass, so pass them stored; `key` must be unique.
     """
-    sample = rows.orderBy(F.xxhash64(key), key).limit(_SEED_POINTS).select(*columns).collect()
-    if not sample:
+    points = rows.select(F.col(key).alias("key"), F.array(*columns).alias("point"))
+    centres, previous = _seed_centres(points, k), None
+    if centres is None:
         return F.lit(None).cast("int")
-    points = rows.select(F.array(*columns).alias("point"))
-    centres, previous = _seed_centres(np.array(sample), k), None
 
     for _ in range(_MAX_PASSES):
         current = _assign(points, centres, previous)

@@ -14,12 +14,12 @@ from trendlake.sources.lake import Lake
 # 2^14 registers give a standard error of 0.8% in at most 16 KB.
 DISTINCT_SKETCH_BITS = 14
 
-# A quantile's rank is off by at most one part in this many.
-QUANTILE_ACCURACY = 1_000
+# A KLL sketch of this size is off by about a thousandth in rank, and only ever returns real values.
+QUANTILE_SKETCH_SIZE = 2_400
 
 # A frequent-items sketch that tracks k items overcounts by at most 3.5 / k of all occurrences.
 _SKETCH_ERROR_FACTOR = 3.5
-_MAX_TRACKED_ITEMS = 1_000_000
+_ITEMS_PER_SHARD = 100_000
 _MERGE_FAN_IN = 256
 
 
@@ -75,7 +75,8 @@ def approx_rolling_reach(spark: SparkSession, data_dir: str, lake: Lake | None =
 
 def view_quantiles(statistics: DataFrame) -> DataFrame:
     """Per region and category: the exact range of views and estimates of three quantiles."""
-    quantiles = F.percentile_approx("views", [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
+    sketch = F.kll_sketch_agg_bigint("views", QUANTILE_SKETCH_SIZE)
+    quantiles = F.kll_sketch_get_quantile_bigint(sketch, F.lit([0.5, 0.9, 0.99]))
     return (
         statistics.where(F.col("views").isNotNull())
         .groupBy("region", "category_id")
@@ -96,14 +97,21 @@ def approx_view_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _sketched_counts(tags: DataFrame, n_tracked: int) -> DataFrame:
-    """Overestimates of the commonest tags' counts, merged in two levels to spare the last task."""
-    size = F.lit(n_tracked)
-    shards = tags.withColumn("shard", F.spark_partition_id() % _MERGE_FAN_IN).groupBy("shard")
-    sketches = shards.agg(F.call_function("approx_top_k_accumulate", F.col("tag"), size).alias("s"))
-    # Grouped by a constant: a global aggregate gives an empty partition an empty sketch, which
-    # Spark fails to serialize.
-    combined = F.call_function("approx_top_k_combine", F.col("s"), size)
-    merged = sketches.groupBy(F.lit("all")).agg(combined.alias("s"))
+    """Overestimates of the commonest tags' counts, from one sketch per hash shard of the tags.
+
+    A shard sees its share of the rare tags, which cause the error, and has twice its share of room.
+    """
+    n_shards = math.ceil(n_tracked / _ITEMS_PER_SHARD)
+    size = F.lit(min(n_tracked, 2 * _ITEMS_PER_SHARD))
+    shard = F.pmod(F.xxhash64("tag"), F.lit(n_shards))
+    # Merged in two levels, to spare the last task.
+    parts = tags.withColumns(
+        {"shard": shard, "part": F.spark_partition_id() % _MERGE_FAN_IN}
+    ).groupBy("shard", "part")
+    sketches = parts.agg(F.call_function("approx_top_k_accumulate", F.col("tag"), size).alias("s"))
+    merged = sketches.groupBy("shard").agg(
+        F.call_function("approx_top_k_combine", F.col("s"), size).alias("s")
+    )
     top = merged.select(F.inline(F.call_function("approx_top_k_estimate", F.col("s"), size)))
     return top.toDF("tag", "est_rows")
 
@@ -111,19 +119,16 @@ def _sketched_counts(tags: DataFrame, n_tracked: int) -> DataFrame:
 def frequent_tags(statistics: DataFrame, min_share: float, tolerance: float) -> DataFrame:
     """Every tag on at least `min_share` of the rows, and none under `min_share - tolerance`.
 
-    The sketch is sized from the number of tags per row, so that its worst error is half the
-    tolerance. If that takes more than a sketch can track, the tags are counted exactly.
+    The sketches are sized from the number of tags per row, so that their worst error is half the
+    tolerance; they never need more room than there are tags.
     """
     separators = F.octet_length("tags") - F.octet_length(F.replace("tags", F.lit(TAG_SEPARATOR)))
     n_rows, n_pieces = statistics.agg(F.count("*"), F.sum(separators + 1)).first()
     tags = statistics.select(F.explode(F.array_distinct(split_tags(F.col("tags")))).alias("tag"))
 
     max_error = tolerance / 2 * n_rows
-    n_tracked = math.ceil(_SKETCH_ERROR_FACTOR * n_pieces / max_error) if n_pieces else 0
-    if 0 < n_tracked <= _MAX_TRACKED_ITEMS:
-        counts = _sketched_counts(tags, n_tracked)
-    else:
-        counts = tags.groupBy("tag").agg(F.count("*").alias("est_rows"))
+    n_tracked = math.ceil(n_pieces * min(_SKETCH_ERROR_FACTOR / max_error, 2)) if n_pieces else 0
+    counts = _sketched_counts(tags, max(n_tracked, 16))
     reported = counts.where(F.col("est_rows") >= min_share * n_rows - max_error)
     return reported.withColumn("total_rows", F.lit(n_rows).cast("bigint"))
 
