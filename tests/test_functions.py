@@ -130,6 +130,7 @@ def test_a_document_is_exactly_one_json_object(spark):
     objects = ["{}", ' \n{"a": 1}\r\n', '{"a": "]}"}', '{"a": 1.50}']
     others = ["", "[]", '[{"a": 1}]', "1", "null", "{'a': 1}", '{"a": NaN}', '{"a": 01.5}', "{1.5: 2}"]
     others += ['{"a": 1} x', '{"a": 1}}', '{"a": 1}]', '{"a": 1}{}', '{"a": 1},{}', '{"a": 1', None]
+    others += ['{"a": 1},1] junk', '{"a": 1},0]', '{"a": 1},null]']
     expected = dict.fromkeys(objects, True) | dict.fromkeys(others, False)
     assert parsed(spark, lambda doc: doc.isNotNull(), list(expected)) == expected
 
@@ -137,13 +138,14 @@ def test_a_document_is_exactly_one_json_object(spark):
 @pytest.mark.parametrize(
     ("written", "kind", "scalar"),
     [
-        (["7", "-9223372036854775808"], "long", str),
+        (["7", "-0", "-9223372036854775808"], "long", str),
         (["1.50", "1000.0", "1e3", "-2E-7", "12345678.5", "9223372036854775808", "9" * 50], "double", str),
         (["true", "false"], "boolean", str),
         (['"1"', '""', '"{\\"x\\": 1.50}"', '"[1.0,2]"', '"\\\\"', '" \\u00e9"'], "string", json.loads),
+        (['"\ufdd01.50"', '"\\uFDD0\\ufdd0"', '"\ufdd0"'], "string", json.loads),
         (["null"], "null", json.loads),
-        (["[]", "[1.50]"], "array", lambda _: None),
-        (["{}", '{"b":2.0}'], "object", lambda _: None),
+        (["[]", "[1.50]", '["\ufdd01",-0,"\\"\ufdd02"]'], "array", lambda _: None),
+        (["{}", '{"b":2.0}', '{"\ufdd01":"\ufdd0"}'], "object", lambda _: None),
     ],
 )
 def test_json_values_keep_their_kind_and_spelling(spark, written, kind, scalar):
@@ -160,6 +162,12 @@ def test_json_values_keep_their_kind_and_spelling(spark, written, kind, scalar):
     assert list(parsed(spark, described, bodies).values()) == expected
 
 
+def test_the_last_of_repeated_keys_counts_in_any_session(spark):
+    plain = spark.newSession()
+    assert plain.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
+    assert list(parsed(plain, lambda doc: json_scalar(doc["a"]), ['{"a": 1, "a": 2}']).values()) == ["2"]
+
+
 def test_long_strings_do_not_exhaust_the_stack(spark):
     long_text = 'word \\"quoted\\" 1.0, ' * 50_000
     body = f'{{"b": "{long_text}", "a": 1.0}}'

@@ -2,7 +2,7 @@
 
 A variant keeps a number's value but not its spelling: 1.50 would land as '1.5', and 1000.0 would
 pass for an integer. Such numbers are therefore parsed as strings behind a mark, which the
-functions here take off again.
+functions here take off again. A real string that begins with the mark gets a second one.
 """
 
 import re
@@ -16,11 +16,14 @@ from trendlake.functions.casts import to_bigint
 # A code point that Unicode reserves for use inside programs.
 _MARK = "\ufdd0"
 
-_STRING = r'"(?:[^"\\]++|\\.)*+"'
-_EXACT_INTEGER = r"-?\d{1,38}+(?![\d.eE])"
+_REST_OF_STRING = r'(?:[^"\\]++|\\.)*+"'
+_STRING = f'"{_REST_OF_STRING}'
+_UNMARKED_OR_KEY = rf'"(?!{_MARK}|\\u(?i:fdd0)){_REST_OF_STRING}|{_STRING}(?=\s*+:)'
+_NEXT_MARKED_STRING = rf'\G((?:[^"]++|{_UNMARKED_OR_KEY})*+)"({_REST_OF_STRING})'
+_EXACT_INTEGER = r"(?!-0)-?\d{1,38}+(?![\d.eE])"
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][-+]?\d++)?"
 _VALUE_END = r"(?=\s*+[,\]}])"
-_MAYBE_RESPELLED = rf"\d(?:[.eE][-+\deE]++|\d{{38,}}+){_VALUE_END}"
+_MAYBE_RESPELLED = rf"\d(?:[.eE][-+\deE]++|\d{{38,}}+|(?<=-0)){_VALUE_END}"
 _NEXT_RESPELLED = rf'\G((?:[^"\d-]++|{_STRING}|{_EXACT_INTEGER})*+)({_NUMBER}){_VALUE_END}'
 
 # The kind of a value, by how the name of its variant type starts.
@@ -36,6 +39,20 @@ _KINDS = {
 }
 
 
+def escape_marks(text: Column) -> Column:
+    """Rewrite JSON text so that none of its strings can pass for a marked number."""
+    may_have_mark = text.contains(_MARK) | text.contains("\\uf") | text.contains("\\uF")
+    return F.when(may_have_mark, F.regexp_replace(text, _NEXT_MARKED_STRING, f'$1"{_MARK}$2')).otherwise(text)
+
+
+def _is_marked_number(text: Column) -> Column:
+    return text.startswith(_MARK) & ~text.startswith(_MARK * 2)
+
+
+def _unmarked(text: Column) -> Column:
+    return F.when(text.startswith(_MARK), F.substr(text, F.lit(2))).otherwise(text)
+
+
 def keep_number_spelling(text: Column) -> Column:
     """Rewrite JSON text so that parsing cannot respell its numbers."""
     marked = F.regexp_replace(text, _NEXT_RESPELLED, f'$1"{_MARK}$2"')
@@ -61,6 +78,11 @@ def is_json_object(value: Column) -> Column:
     return value.try_cast("struct<>").isNotNull()
 
 
+def is_json_value(value: Column) -> Column:
+    """Whether the value is there and is not a JSON null."""
+    return value.isNotNull() & ~F.is_variant_null(value)
+
+
 def json_elements(value: Column) -> Column:
     """An array as a Spark array of values; null for anything else."""
     return value.try_cast("array<variant>")
@@ -73,19 +95,22 @@ def json_kind(value: Column) -> Column:
     """
     kinds = F.create_map(*(F.lit(part) for entry in _KINDS.items() for part in entry))
     kind = F.try_element_at(kinds, F.substring(F.schema_of_variant(value), 1, 3))
-    return F.when(value.try_cast("string").startswith(_MARK), "double").otherwise(kind)
+    text = value.try_cast("string")
+    return F.when(
+        _is_marked_number(text), F.when(text == f"{_MARK}-0", "long").otherwise("double")
+    ).otherwise(kind)
 
 
 def json_scalar(value: Column) -> Column:
     """A string unchanged, a number as written, 'true' or 'false'; null for anything else."""
     is_nested = is_json_object(value) | json_elements(value).isNotNull()
-    return F.when(is_nested, None).otherwise(F.ltrim(value.try_cast("string"), F.lit(_MARK)))
+    return F.when(is_nested, None).otherwise(_unmarked(value.try_cast("string")))
 
 
 def json_string(value: Column) -> Column:
     """The value if it is a string, else null."""
     text = value.try_cast("string")
-    return F.when((F.schema_of_variant(value) == "STRING") & ~text.startswith(_MARK), text)
+    return F.when((F.schema_of_variant(value) == "STRING") & ~_is_marked_number(text), _unmarked(text))
 
 
 def json_bigint(value: Column) -> Column:
@@ -95,5 +120,6 @@ def json_bigint(value: Column) -> Column:
 
 def json_text(value: Column) -> Column:
     """Like `json_scalar`, but an array or object gives its JSON text."""
-    unmarked = F.regexp_replace(value.try_cast("string"), f'"{_MARK}([^"]*+)"', "$1")
+    marked_value = rf'(?<=[\[:,])(?:"{_MARK}([-\d][^"]*+)"|("){_MARK}({_MARK}{_REST_OF_STRING}))(?!:)'
+    unmarked = F.regexp_replace(value.try_cast("string"), marked_value, "$1$2$3")
     return F.coalesce(json_scalar(value), unmarked)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendlake.functions.columns import evaluated_once
-from trendlake.functions.json import keep_number_spelling
+from trendlake.functions.json import escape_marks, keep_number_spelling
 
 
 def parse_documents(
@@ -15,11 +15,21 @@ def parse_documents(
     Unlike with `from_json`, a wrongly shaped value turns only itself into null and leaves its
     neighbours alone. Read the variant leaves with `trendlake.functions.json`. Jobs that never turn
     a number into text can switch `as_written` off, which saves a pass over the text.
+
+    Of a repeated key the last value counts. Spark allows that only by a setting of the session,
+    which is therefore turned on here.
     """
-    # The parser stops after the first value. As the first of two array elements, a document has
-    # to end where its text ends.
-    wrapped = F.concat(F.lit("["), keep_number_spelling(text) if as_written else text, F.lit(",0]"))
-    elements = F.try_parse_json(wrapped).try_cast(f"array<{schema}>")
-    return rows.select("*", evaluated_once(elements).alias(name)).withColumn(
-        name, F.when(F.size(name) == 2, F.get(name, 0))
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    # The parser stops after the first value. So the document is the first of two array elements,
+    # and the second is its own hash, which a text that closes the array itself cannot supply.
+    source, seal = F.col(f"{name}.source"), F.col(f"{name}.seal")
+    sealed = F.struct(escape_marks(text).alias("source"), F.xxhash64(text).alias("seal"))
+    spelled = keep_number_spelling(source) if as_written else source
+    wrapped = F.concat(F.lit("["), spelled, F.lit(","), seal.cast("string"), F.lit("]"))
+    parsed = F.try_parse_json(wrapped).try_cast("array<variant>")
+    is_sealed = (F.size(f"{name}.parsed") == 2) & (F.get(f"{name}.parsed", 1).try_cast("bigint") == seal)
+    return (
+        rows.select("*", evaluated_once(sealed).alias(name))
+        .withColumn(name, evaluated_once(F.struct(parsed.alias("parsed"), seal)))
+        .withColumn(name, evaluated_once(F.when(is_sealed, F.get(f"{name}.parsed", 0).try_cast(schema))))
     )
