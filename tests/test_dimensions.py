@@ -75,9 +75,12 @@ def test_normalizing_says_what_it_wrote_and_follows_the_mode(spark, inputs, lake
         documents = read_input(spark, inputs.path, "dimension_docs").where(f"object_key = '{key}'")
         return normalize(documents, lake.table("t"), lake.table("p"), mode)
 
-    first, second = run(lake, "first", "append"), run(reopen(lake), "second", "append")
+    first_files = run(lake, "first", "append").files.collect()
+    second = run(reopen(lake), "second", "append")
     stored = second.table.read()
-    assert sorted(first.files + second.files) == sorted(stored.inputFiles())
+    assert sorted(first_files + second.files.collect()) == sorted(
+        second.table.manifest().select("file_path").collect()
+    )
     assert_same_rows(
         rows_of(stored.drop("object_key", "landed_at", "item_no")),
         [
@@ -93,20 +96,23 @@ def test_a_load_reports_only_its_own_files(spark, inputs, lake):
     documents = read_input(spark, inputs.path, "dimension_docs")
     target, problems = lake.table("t", [LOAD_ID]), lake.table("p", [LOAD_ID])
     for load_id in ("first", "second"):
-        (file,) = normalize(documents, target, problems, load_id=load_id).files
+        ((file,),) = normalize(documents, target, problems, load_id=load_id).files.collect()
         assert f"load_id={load_id}" in file
 
 
 def test_types_widen_across_loads_without_losing_values(spark, inputs, lake, reopen):
-    inputs.add(dimension_docs=[document("1", items({"id": 7, "weight": 2**53 + 1, "also": ["x"]}))])
+    inputs.add(
+        dimension_docs=[document("1", items({"id": 7, "weight": 2**53 + 1, "also": ["x"], "w": 2**53}))]
+    )
     evolve_dimension_schema(spark, inputs.path, lake)
     assert spark.table(lake.name("dimension_fields")).dtypes[3:] == [
         ("also", "array<string>"),
         ("id", "bigint"),
+        ("w", "bigint"),
         ("weight", "bigint"),
     ]
 
-    later = {"id": "seven", "weight": 0.5, "also": True, "new": {"flag": False}}
+    later = {"id": "seven", "weight": 0.5, "w": 0.5, "also": True, "new": {"flag": False}}
     inputs.add(dimension_docs=[document("2", items(later), LATER)])
     with stopping_at(Ledger, "record", after_calls=1):
         evolve_dimension_schema(spark, inputs.path, lake)
@@ -114,15 +120,16 @@ def test_types_widen_across_loads_without_losing_values(spark, inputs, lake, reo
     drift = rows_of(evolve_dimension_schema(spark, inputs.path, lake))
     assert {row["field_path"]: (row["json_types"], row["column_type"], row["n_docs"]) for row in drift} == {
         "id": ("long,string", "string", 2),
-        "weight": ("double,long", "double", 2),
+        "w": ("double,long", "double", 2),
+        "weight": ("double,long", "string", 2),
         "also": ("array,boolean", "string", 2),
         "new.flag": ("boolean", "boolean", 1),
     }
     assert_same_rows(
         rows_of(spark.table(lake.name("dimension_fields")).drop("object_key", "landed_at", "item_no")),
         [
-            {"also": '["x"]', "id": "7", "new_flag": None, "weight": 2.0**53},
-            {"also": "true", "id": "seven", "new_flag": False, "weight": 0.5},
+            {"also": '["x"]', "id": "7", "new_flag": None, "w": 2.0**53, "weight": str(2**53 + 1)},
+            {"also": "true", "id": "seven", "new_flag": False, "w": 0.5, "weight": "0.5"},
         ],
     )
     as_written = lake.table("dimension_text").read()

@@ -11,15 +11,20 @@ from pathlib import Path
 
 import pytest
 
-from tests.building import Inputs, csv_text, landed_file, notification
-from tests.comparing import assert_same_rows, duckdb_rows, rows_of
+from tests.building import NOON, Inputs, csv_text, landed_file, notification, page, snapshot
+from tests.comparing import assert_same_rows, duckdb_rows, local, rows_of
 from tests.stopping import stopping_at
 from trendlake.plans.arrivals import parse_arrival_events
 from trendlake.plans.cataloguing import crawl_landing_files, register_landing_partitions
+from trendlake.plans.cleansing import cleanse_table
+from trendlake.plans.in_place import catalogue_in_place
 from trendlake.plans.landing import audit_landing_files, landing_csv_to_parquet
+from trendlake.plans.repairs import backfill_missing_days
+from trendlake.plans.run_files import land_run_files
 from trendlake.schemas import LANDING_COLUMNS, LANDING_TYPES
 from trendlake.sources.inputs import read_input
 from trendlake.sources.ledger import Ledger
+from trendlake.sources.table import Table
 from trendlake.streaming.monitors import stream_notification_lag
 
 
@@ -205,3 +210,77 @@ def test_unusable_notifications_are_quarantined(spark, inputs, lake):
     }
     quarantine = spark.table(lake.name("arrival_quarantine")).select("message_id", "status")
     assert sorted(map(tuple, quarantine.collect())) == [(2, "missing_field"), (3, "unreadable")]
+
+
+def records_by_region(files: list[dict]) -> list[dict]:
+    """The good records of the files in region folders, with the landing columns as text."""
+    rows = []
+    for file in files:
+        header, records, _ = split(file["csv_text"])
+        if region := re.match("region=([^/]+)/", file["object_key"]):
+            origin = {"region": region[1], "source_key": file["object_key"]}
+            rows += [
+                {name: bound(header, record).get(name, "") for name in LANDING_COLUMNS} | origin
+                for record in records
+            ]
+    return rows
+
+
+def test_landed_files_are_read_where_they_lie(spark, tmp_path, lake):
+    files = [*damaged_files(), landed_file("region=a %41+é/deep/x y.txt", csv_text(["title"], ["t"]))]
+    for some in (files[:10], files):
+        for file in some:
+            (tmp_path / file["object_key"]).parent.mkdir(parents=True, exist_ok=True)
+            (tmp_path / file["object_key"]).write_bytes(file["csv_text"].encode())
+        view = catalogue_in_place(lake, str(tmp_path))
+        assert_same_rows(rows_of(spark.sql(f"SELECT * FROM {view}")), records_by_region(some))
+    assert not list(local(lake.root).iterdir())
+    # Hadoop refuses to open a file whose checksum is wrong.
+    (tmp_path / "region=us/.types.csv.crc").write_bytes(b"crc\0\0\0\2\0\0\0\0\0")
+    n_rows = sum(row["region"] == "ca" for row in records_by_region(files))
+    assert cleanse_table(spark, lake, view, regions=["ca"]).count() == n_rows > 0
+
+
+def test_each_run_lands_once_under_its_own_name(spark, inputs, lake):
+    items = [{"id": key, "snippet": {"title": "a,\r b\\"}, "statistics": {}} for key in ("v", "v", 7, True)]
+    inputs.add(chart_pages=[page(1, {"items": items}, run_id=5), page(2, None, run_id=6, http_status=429)])
+    with stopping_at(Table, "write"):
+        land_run_files(spark, inputs.path, lake)
+    land_run_files(spark, inputs.path, lake)
+    manifest = land_run_files(spark, inputs.add(chart_pages=[page(3, {"items": items[:1]}, run_id=1)]), lake)
+
+    stem = "region=us/240105120000_US_videos"
+    expected = [(f"{stem}.csv", 0, 3, 2), (f"{stem}_1.csv", 0, 1, 1), (f"{stem}_6.csv", 1, 0, 0)]
+    assert sorted(manifest.select("object_key", "n_failed", "n_rows", "n_videos").collect()) == expected
+    folder = local(lake.root) / "landing_files"
+    assert len(list(folder.glob("*/*"))) == 3
+    for key, _, n_rows, _ in expected:
+        header, records, n_bad = split((folder / key).read_bytes().decode())
+        assert (header, n_bad) == (list(LANDING_COLUMNS), 0)
+        assert [bound(header, record)["title"] for record in records] == ["a,\r b\\"] * n_rows
+
+
+def test_missing_days_are_filled_once_from_their_own_region(spark, inputs, lake):
+    history = [snapshot(trending_date=day) for day in ("24.01.01", "24.04.01")] + [
+        snapshot(region="a/b", trending_date="")
+    ]
+    text = csv_text(
+        ["views", "video_id", "trending_date"],
+        [" 7", "v", "24.02.01"],
+        ["x", "", "24.02.01"],
+        [1, "v", "24.01.01"],
+        [1],
+    )
+    files = [
+        landed_file(key, text)
+        for key in ("region=us/1.csv", "region=us/again/1.csv", "region=US/1.csv", "region=a/b/1.csv")
+    ]
+    inputs.add(video_statistics=history, landing_files=files)
+    for _ in range(2):
+        gaps = backfill_missing_days(spark, inputs.path, lake).collect()
+        assert {(row.region, row.snapshot_date.day): row[2:] for row in gaps} == {
+            ("us", 2): (4, 2, 1, 14),
+            ("a/b", 1): (1, 1, 1, 1),
+            ("a/b", 2): (2, 1, 1, 7),
+        } | dict.fromkeys([("us", 3), ("a/b", 3), ("a/b", 4)], (0, 0, 0, 0))
+        assert spark.table(lake.name("repaired_statistics")).where(f"loaded_at = '{NOON}'").count() == 3 + 7

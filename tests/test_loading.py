@@ -5,7 +5,7 @@ from datetime import timedelta
 import pytest
 from pyspark.errors import AnalysisException
 
-from tests.building import NOON, raw_row, snapshot
+from tests.building import NOON, document, page, raw_row, snapshot
 from tests.comparing import assert_same_rows, duckdb_rows, local, rows_of
 from tests.stopping import stopping_at
 from trendlake.definitions import sql_definitions
@@ -97,6 +97,9 @@ def test_a_rerun_loads_nothing_twice(spark, odd_data, lake, reopen, name):
         ("upsert_statistics", 24),
         ("refresh_daily_summary", 5),
         ("pages_to_warehouse", 14),
+        ("scheduled_warehouse_loads", 30),
+        ("scheduled_warehouse_loads", 75),
+        ("mark_removed_videos", 4),
     ],
 )
 def test_a_rerun_after_a_stop_gives_the_same_table(spark, odd_data, lake, reopen, name, n_moves):
@@ -119,11 +122,77 @@ def test_cleansing_takes_landed_csv_by_its_catalog_name(spark, odd_data, lake):
     assert cleansed.count() == landed.where("region = 'ca'").count() > 0
 
 
-def test_a_failed_stage_stops_the_later_ones(spark, odd_data, lake):
-    with stopping_at(warehouse, "cleanse"):
+@pytest.mark.parametrize(
+    ("stage", "n_earlier"), [("extract", 0), ("cleanse", 1), ("_merge_latest", 2), ("warehouse_rows", 4)]
+)
+def test_a_failed_stage_stops_the_later_ones(spark, odd_data, lake, stage, n_earlier):
+    with stopping_at(warehouse, stage):
         warehouse.pages_to_warehouse(spark, odd_data, lake)
-    assert spark.catalog.tableExists(lake.name("flow_landing"))
-    assert not spark.catalog.tableExists(lake.name("flow_warehouse"))
+    tables = [
+        "flow_landing", "flow_cleansed", "flow_categories", "flow_regions", "flow_warehouse", "flow_pages"
+    ]
+    assert [name for name in tables if spark.catalog.tableExists(lake.name(name))] == tables[:n_earlier]
+
+
+def test_a_second_load_takes_only_new_pages(spark, inputs, lake):
+    def chart(number):
+        return page(number, {"items": [{"id": f"v{number}", "snippet": {"categoryId": 1}, "statistics": {}}]})
+
+    categories = document("categories/a", {"items": [{"id": 1, "snippet": {"title": "one"}}]})
+    warehouse.pages_to_warehouse(spark, inputs.add(chart_pages=[chart(1)], dimension_docs=[categories]), lake)
+    inputs.add(chart_pages=[chart(2)])
+    for _ in range(2):
+        loaded = warehouse.pages_to_warehouse(spark, inputs.path, lake, "second")
+        assert sorted(row.video_id for row in loaded.collect()) == ["v1", "v2"]
+
+
+def test_rows_wait_for_their_category_and_keep_the_title_of_their_load(spark, inputs, lake):
+    def chart(number, category, day):
+        item = {"id": f"v{number}", "snippet": {"categoryId": category}, "statistics": {}}
+        return page(number, {"items": [item]}, fetched_at=NOON + timedelta(day))
+
+    def titles(day, title, *ids):
+        items = [{"id": each, "snippet": {"title": title}} for each in ids]
+        return document(f"categories/{day}", {"items": items}, NOON + timedelta(day))
+
+    def loaded():
+        rows = JOBS["scheduled_warehouse_loads"](spark, inputs.path, lake, ["2024-01-06"])
+        return sorted(rows.select("video_id", "category_title", "taken_in", "loaded_in").collect())
+
+    inputs.add(
+        chart_pages=[chart(1, 1, 0), chart(2, 2, 0), chart(3, 3, 0)],
+        dimension_docs=[titles(0, "old", 1), titles(5, "new", 1, 2)],
+    )
+    first = loaded()
+    assert first == [("v1", "old", 1, 1), ("v2", "new", 1, 2)]
+    inputs.add(chart_pages=[chart(4, 1, -9)], dimension_docs=[titles(-9, "late", 1, 3)])
+    assert loaded() == [*first, ("v3", "late", 1, 3), ("v4", "new", 3, 3)]
+
+
+def test_a_repeated_upsert_writes_nothing(spark, inputs, lake):
+    inputs.add(
+        video_statistics=[snapshot()], raw_statistics=[raw_row(landed_at=NOON + timedelta(1)), raw_row("w")]
+    )
+    files = sorted(upsert_statistics(spark, inputs.path, lake).inputFiles())
+    assert sorted(upsert_statistics(spark, inputs.path, lake).inputFiles()) == files
+
+
+def test_a_refresh_skips_what_an_earlier_one_has_seen(spark, inputs, lake):
+    first, second = NOON + timedelta(days=40), NOON + timedelta(days=50)
+    inputs.add(
+        video_statistics=[
+            snapshot(views=1, loaded_at=first), snapshot(region="ca", views=2, loaded_at=second)
+        ]
+    )
+    refresh_daily_summary(spark, inputs.path, lake)
+    # This row claims a load time that was dealt with, which shows whether its day is read again.
+    inputs.add(
+        video_statistics=[
+            snapshot(views=4, loaded_at=first), snapshot(region="ca", views=8, loaded_at=second)
+        ]
+    )
+    summary = refresh_daily_summary(spark, inputs.path, lake)
+    assert dict(summary.select("region", "total_views").collect()) == {"us": 1, "ca": 10}
 
 
 def test_an_upsert_rewrites_only_the_days_it_touches(spark, inputs, lake):

@@ -92,7 +92,7 @@ def test_mixed_text_becomes_a_struct_and_uniform_text_stays_plain(frame):
 
 def test_json_values_are_resolved_by_type_and_not_by_look(objects):
     rows = objects({"v": 1, "V": True}, {"v": "1", "odd key": 2}, {"v": [1.5]}, {"v": None})
-    resolved = resolve_json_choices(rows, "object", observe_json_kinds(rows, "object"))
+    resolved = resolve_json_choices(rows, "object", *observe_json_kinds(rows, "object"))
     assert resolved.dtypes[1:] == [
         ("V", "boolean"),
         ("odd_key", "bigint"),

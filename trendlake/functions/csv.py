@@ -5,14 +5,19 @@ one, so files of unknown quality are split with these patterns instead. They are
 so take linear time and constant stack on any input.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from trendlake.functions.columns import quote_name, quote_text
+
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _QUOTED_PART = rf'(?:"{_INSIDE_QUOTES}"?+)?+'
 _FIELD = rf"{_QUOTED_PART}(?:[^,\r\n]++|\r(?!\n|\z))*+"
 _RECORD = rf"{_FIELD}(?:,{_FIELD})*+"
 _NEXT_FIELD = rf"\G(?!\z)({_QUOTED_PART}[^,]*+),?"
+_LEADING_QUOTES = rf'^"({_INSIDE_QUOTES})"?'
 
 # One more field that is put behind every record. An unclosed quote swallows it.
 _END_FIELD = "."
@@ -46,7 +51,7 @@ def is_whole_record(fields: Column, n_columns: Column) -> Column:
 
 def csv_value(field: Column) -> Column:
     """A field without its quoting."""
-    bare = F.regexp_replace(field, rf'^"({_INSIDE_QUOTES})"?', "$1")
+    bare = F.regexp_replace(field, _LEADING_QUOTES, "$1")
     return F.when(field.startswith('"'), F.replace(bare, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
@@ -54,3 +59,34 @@ def csv_header(record: Column) -> Column:
     """The column names in a header record; none if the record is null."""
     fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_NEXT_FIELD), 1)
     return F.coalesce(F.transform(fields, csv_value), F.array().cast("array<string>"))
+
+
+def good_records_sql(files: str, names: Sequence[str], keep: Sequence[str]) -> str:
+    """The same splitting as a statement for a view: the good records of each `csv_text` in `files`.
+
+    Each of `names` is bound by the file's header and is '' if the file lacks it.
+    """
+
+    def fields_of(record: str, ending: str) -> str:
+        return f"regexp_extract_all(concat({record}, '{ending}'), {quote_text(_NEXT_FIELD)}, 1)"
+
+    def value_of(field: str) -> str:
+        bare = f"regexp_replace({field}, {quote_text(_LEADING_QUOTES)}, '$1')"
+        return f"""if(startswith({field}, '"'), replace({bare}, '""', '"'), {field})"""
+
+    places = ", ".join(f"CAST(array_position(header, {quote_text(name)}) AS INT) - 1" for name in names)
+    values = (
+        f"coalesce({value_of(f'get(fields, places[{at}])')}, '') AS {quote_name(name)}"
+        for at, name in enumerate(names)
+    )
+    records = f"array_remove(regexp_extract_all(csv_text, {quote_text(_RECORD)}, 0), '')"
+    header = f"transform({fields_of('get(records, 0)', ',')}, name -> {value_of('name')})"
+    return f"""
+        SELECT {", ".join([*values, *map(quote_name, keep)])}
+        FROM ({files})
+        LATERAL VIEW explode(array({records})) AS records
+        LATERAL VIEW explode(array({header})) AS header
+        LATERAL VIEW inline(array(struct(array({places}), size(header)))) AS places, width
+        LATERAL VIEW OUTER explode(slice(records, 2, size(records))) AS record
+        LATERAL VIEW explode(array({fields_of("record", f",{_END_FIELD}")})) AS fields
+        WHERE size(fields) = width + 1 AND get(fields, width) = '{_END_FIELD}'"""

@@ -14,11 +14,15 @@ from trendlake.plans import (
     dimensions,
     extraction,
     history,
+    in_place,
     landing,
     normalizing,
     paging,
     publishing,
     quality,
+    repairs,
+    run_files,
+    schedule,
     warehouse,
 )
 from trendlake.reports import adhoc, categories, channels, estimates, regions, tags, videos
@@ -27,6 +31,7 @@ from trendlake.streaming import ingest, monitors, serving
 JOB_GROUPS = {
     "Extract": (
         extraction.extract_chart_pages,
+        run_files.land_run_files,
         extraction.landing_object_keys,
         paging.follow_page_tokens,
         paging.chart_positions,
@@ -37,6 +42,7 @@ JOB_GROUPS = {
     ),
     "Land and catalogue": (
         cataloguing.crawl_landing_files,
+        in_place.query_landing_in_place,
         cataloguing.register_landing_partitions,
         landing.audit_landing_files,
         landing.landing_csv_to_parquet,
@@ -63,12 +69,15 @@ JOB_GROUPS = {
     ),
     "Load and maintain": (
         warehouse.pages_to_warehouse,
+        schedule.scheduled_warehouse_loads,
         warehouse.trace_item_losses,
         warehouse.load_warehouse,
         warehouse.join_categories_by_region,
         history.dedupe_snapshots,
         history.upsert_statistics,
         history.refresh_daily_summary,
+        repairs.backfill_missing_days,
+        repairs.mark_removed_videos,
         publishing.write_with_modes,
         publishing.write_manifest,
         publishing.compact_table,

@@ -4,17 +4,15 @@ A column in which several types occur becomes a struct with one field for each,
 one is filled. A column in which one type occurs becomes a plain column of that type.
 """
 
-from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from trendlake.functions.casts import is_blank, to_bigint, to_boolean
 from trendlake.functions.columns import column
 from trendlake.functions.json import json_kind, json_member, json_members, json_text
-from trendlake.operators.naming import MAX_COLUMNS, name_columns, sourced
-from trendlake.session import collect_bounded
+from trendlake.operators.naming import OVERFLOW, fitting_fields, name_columns, ranked_fields, sourced
 
 # The Spark type of each kind of value, in the order of a struct's fields. Arrays and objects are
 # kept as JSON text.
@@ -38,12 +36,15 @@ def _text_kind(text: Column) -> Column:
     )
 
 
-def _observe(values: DataFrame) -> dict[str, list[str]]:
-    """Gather rows of `name` and `kind` into each name's kinds."""
-    seen = defaultdict(set)
-    for name, kind in collect_bounded(values.distinct(), MAX_COLUMNS, "fields and types"):
-        seen[name].add(kind)
-    return {name: [kind for kind in KIND_TYPES if kind in seen[name]] for name in sorted(seen)}
+def _by_name(values: DataFrame) -> DataFrame:
+    """Gather rows of `name`, `kind` and `width` into one per name."""
+    return values.groupBy("name").agg(
+        F.collect_set("kind").alias("kinds"), F.count("*").alias("n"), F.min("width").alias("width")
+    )
+
+
+def _in_order(fields: Iterable[Row]) -> dict[str, list[str]]:
+    return {field.name: [kind for kind in KIND_TYPES if kind in field.kinds] for field in sorted(fields)}
 
 
 def _choice(text: Column, kind: Column, kinds: Sequence[str]) -> Column:
@@ -56,7 +57,8 @@ def _choice(text: Column, kind: Column, kinds: Sequence[str]) -> Column:
 def observe_text_kinds(rows: DataFrame, names: Sequence[str]) -> ObservedKinds:
     """Which of long, boolean and string occur in each text column. Blank values have no type."""
     values = rows.unpivot([], [column(name) for name in names], "name", "text")
-    return {name: [] for name in names} | _observe(values.select("name", _text_kind(F.col("text"))))
+    kinds = values.withColumns({"kind": _text_kind(F.col("text")), "width": F.lit(len(names))})
+    return {name: [] for name in names} | _in_order(_by_name(kinds).collect())
 
 
 def resolve_text_choices(rows: DataFrame, kinds: ObservedKinds) -> DataFrame:
@@ -66,25 +68,41 @@ def resolve_text_choices(rows: DataFrame, kinds: ObservedKinds) -> DataFrame:
     )
 
 
-def observe_json_kinds(rows: DataFrame, objects: str) -> ObservedKinds:
-    """The keys in a column of JSON objects, with the JSON types that occur under each."""
-    members = rows.select(F.explode(json_members(F.col(objects))).alias("name", "value"))
-    return _observe(members.select("name", json_kind(F.col("value"))))
+def observe_json_kinds(
+    rows: DataFrame, objects: str, assured: Sequence[str] = ()
+) -> tuple[ObservedKinds, bool]:
+    """The keys in a column of JSON objects with the JSON types under each, and whether these are all.
 
-
-def resolve_json_choices(rows: DataFrame, objects: str, kinds: ObservedKinds) -> DataFrame:
+    If there are more than a table can take, the `assured` keys and the commonest others are chosen.
+    """
+    members = rows.select(
+        json_members(F.col(objects)).alias("members")
+    ).withColumn("width", F.size("members"))
+    values = members.select("width", F.explode("members").alias("name", "value"))
+    fields = _by_name(values.withColumn("kind", json_kind(F.col("value"))))
+    ranked = ranked_fields(fields, F.col("name").isin(list(assured)).desc())
+    chosen = fitting_fields(ranked, lambda field: field.name in assured)
+    return _in_order(chosen), len(chosen) == len(ranked)
+
+
+def resolve_json_choices(
+    rows: DataFrame, objects: str, kinds: ObservedKinds, is_complete: bool = True
+) -> DataFrame:
     """Replace a column of JSON objects by one typed column per key.
 
-    Values go by their JSON type and never by their look: 1 is a long and "1" a string.
+    Values go by their JSON type and never by their look: 1 is a long and "1" a string. If `kinds`
+    is not complete, `overflow` holds each whole object that has other keys.
     """
     kept = [name for name in rows.columns if name != objects]
-    names = name_columns({key: key for key in kinds}, reserved=kept)
+    names = name_columns({key: key for key in kinds}, reserved=[*kept, OVERFLOW])
 
     def resolved(key: str) -> Column:
         value = json_member(F.col(objects), [key])
         return sourced(_choice(json_text(value), json_kind(value), kinds[key]), names[key], key)
 
-    return rows.select(*map(column, kept), *map(resolved, kinds))
+    has_others = F.exists(F.map_keys(json_members(F.col(objects))), lambda key: ~key.isin(list(kinds)))
+    whole = [] if is_complete else [F.when(has_others, json_text(F.col(objects))).alias(OVERFLOW)]
+    return rows.select(*map(column, kept), *map(resolved, kinds), *whole)
 
 
 def value_of_kind(choice: Column, kinds: Sequence[str], kind: str) -> Column:

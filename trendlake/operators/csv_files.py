@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from trendlake.functions.columns import evaluated_once
 from trendlake.functions.csv import csv_fields, csv_header, csv_records, csv_value, is_whole_record
-from trendlake.operators.naming import sourced
+from trendlake.operators.naming import OVERFLOW, sourced
 
 
 def split_files(files: DataFrame, text: str = "csv_text") -> DataFrame:
@@ -33,20 +33,30 @@ def _explode_records(files: DataFrame) -> DataFrame:
     )
 
 
-def bind_records(files: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+def bind_records(files: DataFrame, columns: Mapping[str, str], with_others: bool = False) -> DataFrame:
     """The good records of split files, with a text column for each header name in `columns`.
 
     `columns` maps header names to column names. Of a repeated name the first counts, and a name
-    that a file lacks gives null.
+    that a file lacks gives null. `with_others` adds the map `overflow` of all other names' values.
     """
     kept = [name for name in files.columns if name not in ("header", "records")]
     positions = F.array(*(F.array_position("header", name).cast("int") - 1 for name in columns))
-    records = _explode_records(files.withColumn("positions", positions.cast("array<int>")))
+    files = files.withColumn("positions", positions.cast("array<int>"))
+    others = []
+    if with_others:
+        names = F.array_except("header", F.lit(list(columns)).cast("array<string>"))
+        places = F.transform(
+            names, lambda name: F.struct(name.alias("name"), F.array_position("header", name).alias("at"))
+        )
+        files = files.withColumn("others", evaluated_once(places))
+        texts = F.transform("others.at", lambda at: csv_value(F.element_at("fields", at.cast("int"))))
+        others = [F.when(F.size("others") > 0, F.map_from_arrays("others.name", texts)).alias(OVERFLOW)]
+    records = _explode_records(files)
     values = (
         sourced(csv_value(F.get("fields", F.col("positions")[index])), name, header_name)
         for index, (header_name, name) in enumerate(columns.items())
     )
-    return records.where("is_whole").select(*kept, *values)
+    return records.where("is_whole").select(*kept, *values, *others)
 
 
 def bad_records(files: DataFrame) -> DataFrame:

@@ -6,15 +6,15 @@ Scalars are stored as text, so that no load can contradict the types of an earli
 
 import json
 import re
-from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from trendlake.functions.columns import column
+from trendlake.functions.columns import column, evaluated_once
 from trendlake.functions.json import (
     json_elements,
     json_kind,
@@ -23,8 +23,16 @@ from trendlake.functions.json import (
     json_scalar,
     json_text,
 )
-from trendlake.operators.naming import MAX_COLUMNS, columns_by_source, name_columns, sourced
-from trendlake.session import collect_bounded
+from trendlake.operators.naming import (
+    MAX_COLUMNS,
+    OVERFLOW,
+    columns_by_source,
+    fitting_fields,
+    name_columns,
+    ranked_fields,
+    sourced,
+)
+from trendlake.session import literal_rows
 
 _FIRST_DEPTH = 4
 
@@ -42,10 +50,31 @@ class Leaf(NamedTuple):
         return "$" + "".join(steps) + ("[*]" if self.is_array else "")
 
 
-def _descend(nodes: DataFrame) -> DataFrame:
+@dataclass(frozen=True)
+class Layout:
+    """The leaves that get a column, the `depth` that reaches all leaves, and whether all got one."""
+
+    leaves: list[Leaf]
+    depth: int
+    is_complete: bool
+
+    def __iter__(self) -> Iterator[Leaf]:
+        return iter(self.leaves)
+
+    def as_rows(self, like: DataFrame) -> DataFrame:
+        described = [{**leaf._asdict(), "source": leaf.source} for leaf in self.leaves]
+        return literal_rows(
+            like.sparkSession, described, "path array<string>, is_array boolean, source string"
+        )
+
+
+def _descend(nodes: DataFrame, origin: Sequence[str]) -> DataFrame:
     """Replace each object by its members. Empty objects and other values stay as they are."""
-    members = nodes.select("*", F.explode_outer(json_members(F.col("node"))).alias("key", "member"))
-    return members.select(
+    opened = nodes.withColumn("members", json_members(F.col("node")))
+    opened = opened.withColumn("width", F.greatest("width", F.size("members")))
+    return opened.select("*", F.explode_outer("members").alias("key", "member")).select(
+        *origin,
+        "width",
         F.when(F.col("key").isNull(), F.col("path"))
         .otherwise(F.concat("path", F.array("key")))
         .alias("path"),
@@ -53,28 +82,57 @@ def _descend(nodes: DataFrame) -> DataFrame:
     )
 
 
-def find_leaves(rows: DataFrame, objects: str) -> dict[Leaf, set[str]]:
-    """The leaves in a column of JSON objects, at any depth, with the kinds of value seen.
+def leaf_values(rows: DataFrame, objects: str, depth: int, origin: Sequence[str] = ()) -> DataFrame:
+    """One row per leaf of each object: its `origin` columns, `path`, `kind`, `is_array` and `node`.
+
+    Nulls and empty objects are no leaves. An object at the given depth has the kind 'object'.
+    """
+    root = (
+        F.lit(0).alias("width"), F.array().cast("array<string>").alias("path"), F.col(objects).alias("node")
+    )
+    nodes = rows.select(*origin, *root)
+    for _ in range(depth):
+        nodes = _descend(nodes, origin)
+    kinds = nodes.withColumn("kind", evaluated_once(json_kind(F.col("node"))))
+    is_leaf = ~F.col("kind").isin("null", "object") | (F.size(json_members(F.col("node"))) > 0)
+    return kinds.where(is_leaf).withColumn("is_array", F.col("kind") == "array")
+
+
+def find_leaves(
+    rows: DataFrame, objects: str, assured: Sequence[str] = (), existing: StructType | None = None
+) -> Layout:
+    """The leaves in a column of JSON objects, at any depth.
 
-    Paths that only ever hold null or an empty object are not leaves.
+    If there are more than a table can take, columns go to the `assured` dotted paths, to the leaves
+    of the `existing` schema and to the commonest others.
     """
-    depth = _FIRST_DEPTH
+    known, depth = columns_by_source(existing), _FIRST_DEPTH
+    is_assured = F.array_join("path", ".").isin(list(assured))
     while True:
-        nodes = rows.select(F.array().cast("array<string>").alias("path"), F.col(objects).alias("node"))
-        for _ in range(depth):
-            nodes = _descend(nodes)
-        is_open = F.size(json_members(F.col("node"))) > 0
-        kinds = nodes.select("path", json_kind(F.col("node")).alias("kind"), is_open.alias("open"))
-        found = collect_bounded(kinds.distinct(), MAX_COLUMNS, "JSON paths")
-        if not any(node.open for node in found):
+        paths = (
+            leaf_values(rows, objects, depth)
+            .groupBy(
+                "path", "is_array", (F.col("kind") == "object").alias("open"), is_assured.alias("assured")
+            )
+            .agg(F.count("*").alias("n"), F.min("width").alias("width"))
+        )
+        ranked = ranked_fields(paths, F.desc("open"), F.desc("assured"))
+        if not any(path.open for path in ranked):
             break
         depth *= 2
 
-    leaves = defaultdict(set)
-    for node in found:
-        if node.kind not in ("null", "object"):
-            leaves[Leaf(tuple(node.path), node.kind == "array")].add(node.kind)
-    return dict(sorted(leaves.items()))
+    def leaf_of(path: Row) -> Leaf:
+        return Leaf(tuple(path.path), path.is_array)
+
+    chosen = fitting_fields(ranked, lambda path: path.assured or leaf_of(path).source in known, len(known))
+    return Layout(sorted(map(leaf_of, chosen)), depth, len(chosen) == len(ranked) <= MAX_COLUMNS)
+
+
+def overflowing(rows: DataFrame, objects: str, layout: Layout, origin: Sequence[str]) -> DataFrame:
+    """The `origin` of the objects that have leaves without a column, and that `problem`."""
+    values = leaf_values(rows, objects, layout.depth, origin)
+    unplaced = values.join(layout.as_rows(rows), ["path", "is_array"], "anti")
+    return unplaced.select(*origin).distinct().withColumn("problem", F.lit("too_many_fields"))
 
 
 def flat_name(leaf: Leaf, lower_case: bool = False) -> str:
@@ -96,7 +154,7 @@ def refuse_collisions(leaves: Iterable[Leaf]) -> None:
 def flatten(
     rows: DataFrame,
     objects: str,
-    leaves: Iterable[Leaf],
+    layout: Layout,
     *,
     lower_case: bool = False,
     existing: StructType | None = None,
@@ -105,12 +163,11 @@ def flatten(
     """Replace a column of JSON objects by one column per leaf; arrays stay whole.
 
     Pass the `existing` schema of the table that the rows are for, so that every leaf lands in the
-    column it already has there.
+    column it already has there. If some leaves have no column, `overflow` holds each whole object.
     """
-    leaves = list(leaves)
     kept = [name for name in rows.columns if name != objects]
-    wishes = {leaf.source: flat_name(leaf, lower_case) for leaf in leaves}
-    names = name_columns(wishes, existing, [*kept, *reserved])
+    wishes = {leaf.source: flat_name(leaf, lower_case) for leaf in layout}
+    names = name_columns(wishes, existing, [*kept, *reserved, OVERFLOW])
 
     def value_of(leaf: Leaf) -> Column:
         value = json_member(F.col(objects), leaf.path)
@@ -118,8 +175,9 @@ def flatten(
             return F.transform(json_elements(value), json_text)
         return json_scalar(value)
 
-    flat = (sourced(value_of(leaf), names[leaf.source], leaf.source) for leaf in leaves)
-    return rows.select(*map(column, kept), *flat)
+    flat = (sourced(value_of(leaf), names[leaf.source], leaf.source) for leaf in layout)
+    whole = [] if layout.is_complete else [json_text(F.col(objects)).alias(OVERFLOW)]
+    return rows.select(*map(column, kept), *flat, *whole)
 
 
 def leaf_column(flat: DataFrame, path: str, is_array: bool = False) -> Column:

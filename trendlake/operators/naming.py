@@ -5,14 +5,38 @@ find their columns again by that comment, whatever they had to be called.
 """
 
 import re
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from itertools import chain, count
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-# Discovered fields become columns, so there is a limit to how many a table can take.
+# Discovered fields become columns, so there is a limit to how many a table can take. A load with
+# more gives columns to its commonest fields and keeps everything in one further column.
 MAX_COLUMNS = 5_000
+OVERFLOW = "overflow"
+
+
+def ranked_fields(fields: DataFrame, *first: Column) -> list[Row]:
+    """The fields with the best claim to a column, and one more if there is one.
+
+    `fields` has their number of values `n`, and the `width` of the narrowest record that has them.
+    """
+    return fields.orderBy(*first, F.desc("n"), "width").limit(MAX_COLUMNS + 1).collect()
+
+
+def fitting_fields(ranked: list[Row], is_assured: Callable[[Row], bool], n_taken: int = 0) -> list[Row]:
+    """The ranked fields that get a column in a table which has `n_taken`.
+
+    Fields with equal claims all get one or all go without, so one wide record takes none.
+    """
+    new = [field for field in ranked if not is_assured(field)]
+    room = max(MAX_COLUMNS - max(n_taken, len(ranked) - len(new)), 0)
+    if len(new) > room:
+        refused = (new[room].n, new[room].width)
+        new = [field for field in new[:room] if (field.n, field.width) != refused]
+    return [*filter(is_assured, ranked), *new]
 
 
 def sourced(value: Column, name: str, source: str) -> Column:

@@ -2,8 +2,9 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from trendlake.functions.casts import BOOLEAN, DECIMAL, INTEGER, matches
 from trendlake.functions.columns import column, quote_name
@@ -11,10 +12,16 @@ from trendlake.functions.csv import csv_first_record, csv_header
 from trendlake.functions.keys import key_run_time
 from trendlake.operators.csv_files import bind_records, split_files
 from trendlake.operators.joins import with_keys_among
-from trendlake.operators.naming import MAX_COLUMNS, columns_by_source, name_columns
+from trendlake.operators.naming import (
+    OVERFLOW,
+    columns_by_source,
+    fitting_fields,
+    name_columns,
+    ranked_fields,
+)
 from trendlake.plans.landing import with_region
 from trendlake.schemas import LANDING_COLUMNS
-from trendlake.session import collect_bounded, literal_rows
+from trendlake.session import materialize
 from trendlake.sources import catalog
 from trendlake.sources.inputs import read_documents, read_input
 from trendlake.sources.lake import Lake
@@ -28,48 +35,48 @@ LATE_AFTER = "INTERVAL 1 HOUR"
 INFERRED_TYPES = ("bigint", "double", "boolean")
 
 
-def _files_per_name(files: DataFrame) -> dict[str, int]:
-    """How many files have each header name: the landing layout's names first, then the others."""
-    header = csv_header(csv_first_record(F.col("csv_text")))
-    counts = files.select(F.explode(F.array_distinct(header)).alias("name")).groupBy("name").count()
-    found = dict(collect_bounded(counts, MAX_COLUMNS, "columns"))
-    return {name: found[name] for name in [*LANDING_COLUMNS, *sorted(found)] if name in found}
+def _headers(files: DataFrame) -> DataFrame:
+    """One row per file and distinct `name` of its header, with the `width` of the header."""
+    names = F.array_distinct(csv_header(csv_first_record(F.col("csv_text"))))
+    sized = files.select("object_key", names.alias("names")).withColumn("width", F.size("names"))
+    return sized.select("object_key", "width", F.explode("names").alias("name"))
 
 
-def _append_records(files: DataFrame, header_names: list[str], table: Table, load_id: str) -> DataFrame:
-    """Store the good records as one load, adding a column for each header name that is new."""
-    stored = table.stored()
-    columns = name_columns(
-        {name: name for name in header_names},
-        stored.schema if stored is not None else None,
-        reserved=["object_key", "region", LOAD_ID],
-    )
-    located = with_region(files).fillna("", ["region"]).select("object_key", "region", "csv_text")
-    return table.add(bind_records(split_files(located), columns), load_id)
+def _choose_columns(names: DataFrame, existing: StructType | None) -> tuple[dict[str, str], bool]:
+    """The column of each header name that gets one, the landing layout's first, and whether all do."""
+    known = columns_by_source(existing)
+    assured = {*LANDING_COLUMNS, *known}
+    ranked = ranked_fields(names, F.col("name").isin(*assured).desc())
+    chosen = {field.name for field in fitting_fields(ranked, lambda field: field.name in assured, len(known))}
+    ordered = {name: name for name in [*LANDING_COLUMNS, *sorted(chosen)] if name in chosen}
+    columns = name_columns(ordered, existing, ["object_key", "region", LOAD_ID, OVERFLOW])
+    return columns, len(chosen) == len(ranked)
 
 
-def _profile(records: DataFrame, n_files: Mapping[str, int]) -> DataFrame:
+def _profile(records: DataFrame, names: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """Per header name: its files, its non-empty values, and how many fit each inferred type."""
-    columns = columns_by_source(records.schema)
-    texts = F.array(*(column(columns[name]) for name in n_files)).cast("array<string>")
+    texts = F.array(*map(column, columns.values())).cast("array<string>")
+    values = records.select(F.posexplode(texts).alias("position", "text"))
     text = F.col("text")
     fits = {
         "bigint": matches(text, INTEGER) & text.try_cast("bigint").isNotNull(),
         "double": matches(text, DECIMAL),
         "boolean": matches(text, BOOLEAN),
     }
-    values = (
-        records.select(F.posexplode(texts).alias("position", "text"))
-        .where(text != "")
-        .groupBy("position")
-        .agg(F.count("*").alias("n_values"), *(F.count_if(fits[t]).alias(f"n_{t}") for t in INFERRED_TYPES))
-    )
-    names = literal_rows(
-        records.sparkSession,
-        [{"position": at, "column_name": name, "n_files": n_files[name]} for at, name in enumerate(n_files)],
-        "position int, column_name string, n_files bigint",
-    )
-    return names.join(values, "position", "left").drop("position").fillna(0)
+
+    def counted(values: DataFrame, name: Column) -> DataFrame:
+        measures = (F.count_if(fits[kind]).alias(f"n_{kind}") for kind in INFERRED_TYPES)
+        return values.where(text != "").groupBy(name.alias("name")).agg(
+            F.count("*").alias("n_values"), *measures
+        )
+
+    counts = counted(values, F.get(F.lit(list(columns)).cast("array<string>"), F.col("position")))
+    if OVERFLOW in records.columns:
+        counts = counts.union(
+            counted(records.select(F.explode(OVERFLOW).alias("other", "text")), F.col("other"))
+        )
+    files = names.select("name", F.col("n").alias("n_files"))
+    return files.join(counts, "name", "left").withColumnRenamed("name", "column_name").fillna(0)
 
 
 def _inferred_columns(profiles: DataFrame) -> DataFrame:
@@ -86,10 +93,15 @@ def _inferred_columns(profiles: DataFrame) -> DataFrame:
 
 
 def _publish_typed_view(lake: Lake, text_table: Table, inferred: DataFrame) -> None:
-    types = dict(collect_bounded(inferred.select("column_name", "inferred_type"), MAX_COLUMNS, "columns"))
+    columns = columns_by_source(text_table.read().schema)
+    types = dict(
+        inferred.where(F.col("column_name").isin(list(columns)))
+        .select("column_name", "inferred_type")
+        .collect()
+    )
     view = {
         name: f"try_cast({quote_name(name)} AS {types.get(header_name, 'string')})"
-        for header_name, name in columns_by_source(text_table.read().schema).items()
+        for header_name, name in columns.items()
     }
     origin = {name: name for name in ("object_key", "region")}
     catalog.create_view(lake.spark, lake.name("landed"), text_table.name, view | origin)
@@ -101,15 +113,26 @@ def crawl(files: DataFrame, lake: Lake) -> DataFrame:
     A catalog table over the CSV files themselves would bind their fields by position. So the good
     records go, bound by header and still as text, into the table `landed_text`, and the view
     `landed` gives them their inferred types. When later files widen a type, only the view changes.
+    Names for which the table has no room keep their values in its map `overflow`, and their files
+    are listed in `landed_problems`.
     """
     ledger = Ledger(lake, "crawled_files")
     text_table = lake.table("landed_text", ["region", LOAD_ID])
     load_id = ledger.next_load_id()
     new_files = ledger.unseen(files, load_id)
 
-    n_files = _files_per_name(new_files)
-    records = _append_records(new_files, list(n_files), text_table, load_id)
-    profile = _profile(records.where(F.col(LOAD_ID) == load_id), n_files)
+    names = materialize(
+        _headers(new_files).groupBy("name").agg(F.count("*").alias("n"), F.min("width").alias("width"))
+    )
+    stored = text_table.stored()
+    columns, is_complete = _choose_columns(names, stored.schema if stored is not None else None)
+    located = with_region(new_files).fillna("", ["region"]).select("object_key", "region", "csv_text")
+    records = text_table.add(bind_records(split_files(located), columns, not is_complete), load_id)
+    if not is_complete:
+        unplaced = _headers(new_files).where(~F.col("name").isin(list(columns)))
+        too_wide = unplaced.select("object_key", F.lit("too_many_fields").alias("problem")).distinct()
+        lake.table("landed_problems", [LOAD_ID]).add(too_wide, load_id)
+    profile = _profile(records.where(F.col(LOAD_ID) == load_id), names, columns)
     inferred = _inferred_columns(lake.table("landed_profile", [LOAD_ID]).add(profile, load_id))
     _publish_typed_view(lake, text_table, inferred)
     ledger.record(new_files, load_id)

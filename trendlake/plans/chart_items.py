@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from trendlake.functions.columns import column
 from trendlake.functions.json import is_json_object, json_member, json_members
 from trendlake.operators.choice import observe_json_kinds, resolve_json_choices, value_of_kind
-from trendlake.operators.flatten import find_leaves, flatten, leaf_column, refuse_collisions
-from trendlake.operators.naming import columns_by_source
+from trendlake.operators.flatten import find_leaves, flatten, leaf_column, overflowing, refuse_collisions
+from trendlake.operators.naming import OVERFLOW, columns_by_source
 from trendlake.plans.extraction import LINEAGE_COLUMNS
 from trendlake.sources.inputs import read_documents
 from trendlake.sources.lake import Lake
@@ -26,18 +26,24 @@ SHOWN_PATHS = (
 )
 
 
-def write_wide_items(pages: DataFrame, target: Table) -> DataFrame:
-    """Store every chart item with one lower-case column per leaf that occurs in any of them."""
+def write_wide_items(pages: DataFrame, target: Table, problems: Table) -> DataFrame:
+    """Store every chart item with one lower-case column per leaf that occurs in any of them.
+
+    If there are more leaves than a table can take, `problems` lists the items that have the others.
+    """
     items = page_items(pages).select(*LINEAGE_COLUMNS, "item").where(is_json_object(F.col("item")))
-    leaves = find_leaves(items, "item")
-    refuse_collisions(leaves)
-    return target.write(flatten(items, "item", leaves, lower_case=True), "overwrite")
+    layout = find_leaves(items, "item", [*SHOWN_PATHS, "snippet.tags"])
+    refuse_collisions(layout)
+    if not layout.is_complete:
+        problems.write(overflowing(items, "item", layout, LINEAGE_COLUMNS), "overwrite")
+    return target.write(flatten(items, "item", layout, lower_case=True), "overwrite")
 
 
 def flatten_chart_items(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Store the chart items of all regions as a wide, uncleaned table and show its main fields."""
     lake = lake or Lake.scratch(spark)
-    wide = write_wide_items(read_documents(spark, data_dir, "chart_pages"), lake.table("chart_items"))
+    pages = read_documents(spark, data_dir, "chart_pages")
+    wide = write_wide_items(pages, lake.table("chart_items"), lake.table("chart_items_problems"))
     return wide.select(
         *LINEAGE_COLUMNS,
         *(leaf_column(wide, path).alias(path.replace(".", "_").lower()) for path in SHOWN_PATHS),
@@ -57,12 +63,17 @@ def resolve_choice_json(spark: SparkSession, data_dir: str, lake: Lake | None =
         .select(*LINEAGE_COLUMNS, counts.alias("statistics"))
         .where(is_json_object(F.col("statistics")))
     )
-    kinds = observe_json_kinds(items, "statistics")
+    kinds, is_complete = observe_json_kinds(items, "statistics", ["viewCount"])
     nulls = F.map_filter(json_members(F.col("statistics")), lambda _, v: F.is_variant_null(v))
     resolved = resolve_json_choices(
-        items.withColumn("null_fields", F.map_keys(nulls)), "statistics", kinds
+        items.withColumn("null_fields", F.map_keys(nulls)), "statistics", kinds, is_complete
     )
     stored = lake.table("item_statistics").write(resolved, "overwrite")
+    if not is_complete:
+        too_wide = stored.where(F.col(OVERFLOW).isNotNull()).withColumn("problem", F.lit("too_many_fields"))
+        lake.table("item_statistics_problems").write(
+            too_wide.select(*LINEAGE_COLUMNS, "problem"), "overwrite"
+        )
 
     view_kinds = kinds.get("viewCount", [])
     views = column(columns_by_source(stored.schema).get("viewCount", "viewCount"))

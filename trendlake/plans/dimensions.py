@@ -12,7 +12,7 @@ from trendlake.operators.joins import join_per_key
 from trendlake.operators.ranking import keep_greatest
 from trendlake.schemas import DIMENSION_ITEM_SCHEMA
 from trendlake.session import run_together
-from trendlake.sources.documents import document_items, document_problems
+from trendlake.sources.documents import document_items, document_problems, parsed_documents
 from trendlake.sources.formats import JSON
 from trendlake.sources.inputs import read_documents, read_input
 from trendlake.sources.lake import Lake
@@ -171,7 +171,7 @@ def merge_category_documents(documents: DataFrame, target: Table, problems: Tabl
     documents = documents.where(key_region(F.col("object_key"), CATEGORY_FOLDER).isNotNull())
     entries = category_entries(documents)
     skipped = entries.where(F.col("category_id").isNull() | F.col("category_title").isNull())
-    reported = document_problems(documents).unionByName(
+    reported = document_problems(parsed_documents(documents)).unionByName(
         skipped.select("object_key", F.lit("skipped_item").alias("problem"), "item_no"),
         allowMissingColumns=True,
     )

@@ -1,17 +1,19 @@
 """Extraction: from recorded chart responses to cleaned rows in landed CSV files."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trendlake.functions.casts import to_bigint
 from trendlake.functions.columns import evaluated_once
 from trendlake.functions.dates import format_trending_date
-from trendlake.functions.json import is_json_object, json_member, json_scalar
+from trendlake.functions.json import is_json_value, json_kind, json_member, json_scalar, json_text
 from trendlake.functions.keys import landing_key
 from trendlake.functions.text import clean_text, flag_text, join_tags, quoted_line
 from trendlake.schemas import CHART_ITEM_SCHEMA, EXTRACTED_REGIONS, LANDING_COLUMNS, LANDING_TYPES
-from trendlake.session import cached
+from trendlake.session import run_together
 from trendlake.sources.formats import LANDING_CSV, TEXT_LINES
 from trendlake.sources.inputs import read_documents, read_input
 from trendlake.sources.lake import Lake
@@ -37,19 +39,48 @@ LINEAGE_COLUMNS = ("page_id", "item_no")
 _RESPONSE_COLUMNS = ("run_id", "region_code", "fetched_at", "http_status")
 
 
+class ItemRule(NamedTuple):
+    """How a job reads values of an unexpected form.
+
+    `by_key`: an id, statistics or count exists if its key does, even with the wrong shape.
+    `integers_only`: a number that is no integer lands empty, so that cleaning cannot make it one.
+    `boolean_ids`: true and false count as ids, like strings and numbers.
+    """
+
+    by_key: bool = False
+    integers_only: bool = False
+    boolean_ids: bool = True
+
+
+BY_SHAPE, BY_KEY, FOR_TYPING = ItemRule(), ItemRule(by_key=True), ItemRule(by_key=True, integers_only=True)
+
+
 def _field_text(value: Column) -> Column:
     """A field as text: '' for a JSON null, and null if it is absent or not a scalar."""
     return F.when(F.is_variant_null(value), "").otherwise(json_scalar(value))
 
 
+def _field(name: str, rule: ItemRule) -> Column:
+    value, is_number = F.col(f"video.{ITEM_FIELDS[name]}"), LANDING_TYPES[name] == "bigint"
+    text = _field_text(value)
+    if is_number and rule.integers_only:
+        text = F.when(to_bigint(text).isNotNull(), text)
+    return F.when(value.isNotNull(), F.coalesce(text, F.lit(""))) if is_number and rule.by_key else text
+
+
+def _video_id(value: Column, rule: ItemRule) -> Column:
+    text = json_text(value) if rule.by_key else json_scalar(value)
+    return text if rule.boolean_ids else F.when(json_kind(value) != "boolean", text)
+
+
 def has_id(item: Column) -> Column:
     """Whether a chart item says which video it is about."""
-    return json_scalar(json_member(item, ["id"])).isNotNull()
+    return is_json_value(json_member(item, ["id"]))
 
 
 def has_statistics(item: Column) -> Column:
-    """Whether a chart item has counts; the service leaves them out for removed videos."""
-    return is_json_object(json_member(item, ["statistics"]))
+    """Whether a chart item has statistics of any shape; the service leaves them out for removed videos."""
+    return is_json_value(json_member(item, ["statistics"]))
 
 
 def in_regions(pages: DataFrame, regions: Sequence[str]) -> DataFrame:
@@ -76,50 +107,51 @@ def _landing_values() -> list[Column]:
     return [clean_text(F.coalesce(text, F.lit(""))).alias(name) for name, text in texts.items()]
 
 
-def item_fields(pages: DataFrame) -> DataFrame:
+def item_fields(pages: DataFrame, rule: ItemRule = BY_SHAPE) -> DataFrame:
     """One row per chart item with its fields as text, and one for each response without items."""
     items = (
         parse_pages(pages, as_written=True)
         .select("*", F.posexplode_outer("items").alias("item_no", "item"))
         .select("*", evaluated_once(F.col("item").try_cast(CHART_ITEM_SCHEMA)).alias("video"))
     )
+    is_counted = has_statistics(F.col("item")) if rule.by_key else F.col("video.statistics").isNotNull()
     return items.select(
         *LINEAGE_COLUMNS,
         *_RESPONSE_COLUMNS,
         "is_usable",
-        F.col("video.statistics").isNotNull().alias("has_statistics"),
-        json_scalar(F.col("video.id")).alias("video_id"),
-        *(_field_text(F.col(f"video.{path}")).alias(name) for name, path in ITEM_FIELDS.items()),
+        is_counted.alias("has_statistics"),
+        _video_id(F.col("video.id"), rule).alias("video_id"),
+        *(_field(name, rule).alias(name) for name in ITEM_FIELDS),
         join_tags(F.transform("video.snippet.tags", _field_text)).alias("tags"),
     )
 
 
-def _landing_rows(fields: DataFrame) -> DataFrame:
+def landing_rows(pages: DataFrame, rule: ItemRule = BY_SHAPE, keep: Sequence[str] = ()) -> DataFrame:
+    """One row of text per chart item with an id and statistics; no value is null.
+
+    The columns are the lineage, the 16 landing columns, `region` and those of the response in `keep`.
+    """
     return (
-        fields.where(F.col("video_id").isNotNull() & F.col("has_statistics"))
+        item_fields(pages, rule)
+        .where(F.col("video_id").isNotNull() & F.col("has_statistics"))
         .withColumn("trending_date", format_trending_date(F.col("fetched_at")))
-        .select(*LINEAGE_COLUMNS, *_landing_values(), F.lower("region_code").alias("region"))
+        .select(*LINEAGE_COLUMNS, *_landing_values(), F.lower("region_code").alias("region"), *keep)
     )
 
 
-def _problems(fields: DataFrame) -> DataFrame:
+def _problems(pages: DataFrame, rule: ItemRule) -> DataFrame:
+    """A narrow pass that looks at nothing of an item but its id."""
+    items = parse_pages(pages).select("*", F.posexplode_outer("items").alias("item_no", "item"))
+    lacks_id = _video_id(json_member(F.col("item"), ["id"]), rule).isNull()
     problem = (
         F.when(F.col("http_status") != HTTP_OK, "failed_response")
         .when(~F.col("is_usable"), "unreadable_body")
-        .when(F.col("item_no").isNotNull() & F.col("video_id").isNull(), "item_without_id")
+        .when(F.col("item_no").isNotNull() & lacks_id, "item_without_id")
     )
-    described = fields.select(*LINEAGE_COLUMNS, *_RESPONSE_COLUMNS, problem.alias("problem"))
+    described = items.select(*LINEAGE_COLUMNS, *_RESPONSE_COLUMNS, problem.alias("problem"))
     return described.where(F.col("problem").isNotNull())
 
 
-def landing_rows(pages: DataFrame) -> DataFrame:
-    """One row of text per chart item with an id and statistics; no value is null.
-
-    The columns are the lineage, the 16 landing columns and `region`.
-    """
-    return _landing_rows(item_fields(pages))
-
-
 def extract(
     pages: DataFrame,
     landing: Table,
@@ -127,16 +159,20 @@ def extract(
     load_id: str | None = None,
     *,
     with_lineage: bool = False,
+    rule: ItemRule = BY_SHAPE,
 ) -> DataFrame:
     """Land the rows of `pages` and return the landing table.
 
     What cannot be used goes to `problems` as a 'failed_response', an 'unreadable_body' or an
-    'item_without_id'. The responses are read and parsed once for both.
+    'item_without_id'.
     """
-    with cached(item_fields(pages)) as fields:
-        problems.add(_problems(fields), load_id, rebalance=True)
-        rows = _landing_rows(fields)
-        return with_empty_text(landing.add(rows if with_lineage else rows.drop(*LINEAGE_COLUMNS), load_id))
+    rows = landing_rows(pages, rule)
+    landed, _ = run_together(
+        landing.spark,
+        lambda: landing.add(rows if with_lineage else rows.drop(*LINEAGE_COLUMNS), load_id),
+        lambda: problems.add(_problems(pages, rule), load_id, rebalance=True),
+    )
+    return with_empty_text(landed)
 
 
 def with_empty_text(landed: DataFrame) -> DataFrame:

@@ -66,6 +66,13 @@ def _newest_of(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     return winners.withColumn("merge_action", action).drop("is_stored", "was_stored")
 
 
+def _newer_rows(incoming: DataFrame, stored: DataFrame) -> DataFrame:
+    """The incoming rows that would beat the stored row of their key. Only narrow stored columns are read."""
+    times = stored.select(*SNAPSHOT_KEY, F.struct("loaded_at").alias("stored_at"))
+    is_newer = F.col("stored_at").isNull() | (F.struct("loaded_at") > F.col("stored_at"))
+    return incoming.join(times, list(SNAPSHOT_KEY), "left").where(is_newer).select(*incoming.columns)
+
+
 def merge_snapshots(
     statistics: DataFrame,
     target: Table,
@@ -78,11 +85,18 @@ def merge_snapshots(
     """Merge cleansed rows into a table that keeps the newest per region, day and video.
 
     A stored row wins a tie, and `merge_action` says how a row came by its values, so merging the
-    same rows again changes nothing. Rows without a usable key go to `unkeyed`.
+    same rows again changes nothing. Rows without a usable key go to `unkeyed`. The batch is read
+    once, and only periods in which one of its rows wins are rewritten.
     """
-    dated = with_snapshot_date(statistics)
+    stored, dated = target.stored(), with_snapshot_date(statistics)
+    if stored is not None:
+        dated = materialize(dated)
     unkeyed.add(dated.where(~has_snapshot_key()).drop("snapshot_date"), load_id)
     keyed = with_period(dated.where(has_snapshot_key()), period)
+    if stored is not None:
+        keyed = materialize(_newer_rows(keyed, stored.where(target.touched_by(keyed))))
+        if keyed.isEmpty():
+            return stored
     return target.merge(keyed.withColumn("merge_action", F.lit(new_rows_are)), SNAPSHOT_KEY, _newest_of)
 
 
@@ -115,9 +129,10 @@ def _daily_figures(rows: DataFrame, action: Column) -> DataFrame:
     )
 
 
-def refresh_summary(statistics: DataFrame, summary: Table, since: str) -> DataFrame:
+def refresh_summary(statistics: DataFrame, summary: Table, progress: Table, since: str) -> DataFrame:
     """Recompute the regions and days that have rows loaded at or after the timestamp `since`.
 
+    `progress` holds the latest load time that a finished refresh has seen; older rows touch no day.
     Distinct videos cannot be added up, so a touched day is recomputed from all its rows. The days
     are pushed into the scan, which skips the files and row groups that hold none of them.
     """
@@ -125,14 +140,21 @@ def refresh_summary(statistics: DataFrame, summary: Table, since: str) -> DataFr
     if summary.stored() is None:
         summary.write(_daily_figures(dated_rows(statistics.where(~is_new)), F.lit("kept")), "overwrite")
 
-    touched = materialize(dated_rows(statistics.where(is_new)).select("region", "trending_date").distinct())
+    seen = progress.stored()
+    mark = seen.agg(F.max("loaded_at").cast("string")).first()[0] if seen is not None else None
+    recent = statistics.where(is_new & (F.col("loaded_at") >= F.lit(mark or since).cast("timestamp_ntz")))
+    touched = materialize(
+        dated_rows(recent).groupBy("region", "trending_date").agg(F.max("loaded_at").alias("loaded_at"))
+    )
     days = collect_bounded(touched.select("trending_date").distinct(), _MAX_DAYS, "days")
     rows = statistics.where(F.col("trending_date").isin([day for (day,) in days])).join(
         touched, ["region", "trending_date"], "semi"
     )
     action = F.when(F.bool_and(is_new), "inserted").otherwise("updated")
     fresh = _daily_figures(with_snapshot_date(rows), action)
-    return summary.upsert(fresh, ["region", "snapshot_date"])
+    refreshed = summary.upsert(fresh, ["region", "snapshot_date"])
+    progress.write(touched.agg(F.max("loaded_at").alias("loaded_at")))
+    return refreshed
 
 
 def refresh_daily_summary(
@@ -142,5 +164,8 @@ def refresh_daily_summary(
 
     A lake without a summary first gets one from the rows loaded before.
     """
-    summary = (lake or Lake.scratch(spark)).table("daily_summary")
-    return refresh_summary(read_input(spark, data_dir, "video_statistics"), summary, since)
+    lake = lake or Lake.scratch(spark)
+    statistics = read_input(spark, data_dir, "video_statistics")
+    return refresh_summary(
+        statistics, lake.table("daily_summary"), lake.table("daily_summary_progress"), since
+    )

@@ -1,20 +1,18 @@
 """Normalizing: from whole JSON documents to a flat table that follows their changing layout."""
 
 import logging
-from collections import defaultdict
-from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlake.functions.columns import column, quote_name
-from trendlake.functions.json import is_json_object
-from trendlake.operators.flatten import Leaf, find_leaves, flatten, leaf_column
-from trendlake.operators.naming import MAX_COLUMNS, columns_by_source
-from trendlake.session import collect_bounded, literal_rows, run_together
+from trendlake.functions.columns import quote_name
+from trendlake.functions.json import is_json_object, json_bigint
+from trendlake.operators.flatten import Layout, find_leaves, flatten, leaf_column, leaf_values, overflowing
+from trendlake.operators.naming import columns_by_source
+from trendlake.session import materialize, run_together
 from trendlake.sources import catalog
-from trendlake.sources.documents import document_items, document_problems
+from trendlake.sources.documents import document_problems, items_of, parsed_documents
 from trendlake.sources.inputs import read_documents, split_by_arrival
 from trendlake.sources.lake import Lake
 from trendlake.sources.ledger import Ledger
@@ -36,13 +34,26 @@ SHOWN_PATHS = (
 _SQL_TYPES = {"long": "bigint", "double": "double", "boolean": "boolean", "string": "string"}
 
 
+# A double holds every integer up to this.
+_EXACT_IN_DOUBLE = 2**53
+
+
 @dataclass(frozen=True)
 class Normalized:
-    """What one run of `normalize` wrote."""
+    """What one run of `normalize` read and wrote. `files` has the `file_path` of each file with its rows."""
 
     table: Table
-    files: list[str]
-    leaves: Mapping[Leaf, set[str]]
+    files: DataFrame
+    documents: DataFrame
+    layout: Layout
+
+
+def _object_items(parsed: DataFrame) -> DataFrame:
+    return items_of(parsed).where(is_json_object(F.col("item")))
+
+
+def _files_of(rows: DataFrame) -> DataFrame:
+    return rows.select(F.col("_metadata.file_path")).distinct()
 
 
 def normalize(
@@ -54,32 +65,35 @@ def normalize(
 ) -> Normalized:
     """Write one flat row per object in the documents' `items`, and report unusable documents.
 
-    Fields that the table has not seen become new columns. With a `load_id`, the rows replace
-    those of an earlier attempt at the same load.
+    The bodies are read and parsed once. Fields that the table has not seen become new columns; if
+    they are too many, the rows also keep their whole objects and the documents are reported. With a
+    `load_id`, the rows replace those of an earlier attempt at the same load.
     """
-    items = document_items(documents).where(is_json_object(F.col("item")))
-    stored = target.stored()
+    parsed = materialize(parsed_documents(documents))
+    items, stored = _object_items(parsed), target.stored()
     existing = stored.schema if stored is not None and mode != "overwrite" else None
-
-    def write_items() -> Normalized:
-        leaves = find_leaves(items, "item")
-        flat = flatten(items, "item", leaves, existing=existing, reserved=[LOAD_ID])
-        if load_id is None:
-            earlier_files = set(stored.inputFiles()) if stored is not None else set()
-            files = set(target.write(flat, mode).inputFiles()) - earlier_files
-        else:
-            files = target.add(flat, load_id).where(F.col(LOAD_ID) == load_id).inputFiles()
-        return Normalized(target, sorted(files), leaves)
+    layout = find_leaves(items, "item", SHOWN_PATHS, existing)
+    flat = flatten(items, "item", layout, existing=existing, reserved=[LOAD_ID])
+    found = document_problems(parsed)
+    if not layout.is_complete:
+        found = found.unionByName(overflowing(items, "item", layout, ["object_key"]))
+
+    def write_items() -> DataFrame:
+        if load_id is not None:
+            return _files_of(target.add(flat, load_id).where(F.col(LOAD_ID) == load_id))
+        earlier = materialize(_files_of(stored)) if existing else None
+        files = _files_of(target.write(flat, mode))
+        return files.join(earlier, "file_path", "anti") if existing else files
 
     def report() -> None:
         if load_id is None:
-            problems.write(document_problems(documents), mode, rebalance=True)
+            problems.write(found, mode, rebalance=True)
         else:
-            problems.add(document_problems(documents), load_id)
+            problems.add(found, load_id)
 
-    result, _ = run_together(target.spark, write_items, report)
-    logger.info("Wrote %d files to %s at %s", len(result.files), target.name, target.path)
-    return result
+    files, _ = run_together(target.spark, write_items, report)
+    logger.info("Wrote %d fields to %s at %s", len(layout.leaves), target.name, target.path)
+    return Normalized(target, files, parsed, layout)
 
 
 def shown_fields(normalized: DataFrame, paths: tuple[str, ...]) -> DataFrame:
@@ -102,34 +116,25 @@ def normalize_dimension_documents(
     return shown_fields(written.table.read(), SHOWN_PATHS)
 
 
-def _field_profile(rows: DataFrame, leaves: Mapping[Leaf, set[str]]) -> DataFrame:
-    """Per field of one load: its columns and kinds, and how often and since when it occurs."""
-    names = columns_by_source(rows.schema)
-    fields = defaultdict(lambda: {"columns": [], "kinds": []})
-    for leaf, kinds in leaves.items():
-        field = fields[".".join(leaf.path)]
-        field["columns"].append(names[leaf.source])
-        field["kinds"].extend(kinds)
-
-    def path_if_present(path: str, columns: list[str]) -> Column:
-        return F.when(F.greatest(F.lit(False), *(column(c).isNotNull() for c in columns)), path)
-
-    present = F.array(*(path_if_present(path, field["columns"]) for path, field in fields.items()))
-    counts = (
-        rows.select("object_key", "landed_at", F.explode(present.cast("array<string>")).alias("field_path"))
-        .groupBy("field_path")
+def _field_profile(written: Normalized) -> DataFrame:
+    """Per field of one load: its leaves with a column, its kinds, and how often and since when it occurs."""
+    items, origin = _object_items(written.documents), ["object_key", "landed_at"]
+    values = leaf_values(items, "item", written.layout.depth, origin)
+    is_inexact = (F.col("kind") == "long") & ~json_bigint(F.col("node")).between(
+        -_EXACT_IN_DOUBLE, _EXACT_IN_DOUBLE
+    )
+    return (
+        values.join(written.layout.as_rows(items), ["path", "is_array"], "left")
+        .groupBy(F.array_join("path", ".").alias("field_path"))
         .agg(
+            F.collect_set("source").alias("sources"),
+            F.collect_set("kind").alias("kinds"),
+            F.bool_or(is_inexact).alias("has_large_long"),
             F.count_distinct("object_key").alias("n_docs"),
             F.count("*").alias("n_values"),
             F.min("landed_at").alias("first_landed_at"),
         )
     )
-    described = literal_rows(
-        rows.sparkSession,
-        [{"field_path": path, **field} for path, field in fields.items()],
-        "field_path string, columns array<string>, kinds array<string>",
-    )
-    return described.join(counts, "field_path")
 
 
 def _drift(profiles: DataFrame) -> DataFrame:
@@ -141,7 +146,7 @@ def _drift(profiles: DataFrame) -> DataFrame:
     json_types = F.array_join(union_of("kinds"), ",")
     column_type = (
         F.when(~json_types.contains(","), json_types)
-        .when(json_types == "double,long", "double")
+        .when((json_types == "double,long") & ~F.bool_or("has_large_long"), "double")
         .otherwise("string")
     )
     return profiles.groupBy("field_path").agg(
@@ -150,15 +155,16 @@ def _drift(profiles: DataFrame) -> DataFrame:
         F.sum("n_docs").alias("n_docs"),
         F.sum("n_values").alias("n_values"),
         F.min("first_landed_at").alias("first_landed_at"),
-        union_of("columns").alias("columns"),
+        union_of("sources").alias("sources"),
     )
 
 
 def _publish_typed_view(lake: Lake, text_table: Table, drift: DataFrame) -> None:
-    text_types = dict(text_table.read().dtypes)
+    stored = text_table.read()
+    text_types, names = dict(stored.dtypes), columns_by_source(stored.schema)
     view = {name: name for name in ("object_key", "landed_at", "item_no")}
-    fields = collect_bounded(drift.select("columns", "column_type"), MAX_COLUMNS, "fields")
-    for columns, column_type in sorted(fields):
+    fields = drift.where(F.size("sources") > 0).select("sources", "column_type").collect()
+    for columns, column_type in sorted((sorted(map(names.get, sources)), kind) for sources, kind in fields):
         if column_type == "array":
             view[columns[0]] = f"coalesce({', '.join(map(quote_name, columns))})"
             continue
@@ -185,13 +191,12 @@ def evolve(loads: list[DataFrame], lake: Lake) -> DataFrame:
     for documents in loads:
         load_id = ledger.next_load_id()
         unseen = ledger.unseen(documents, load_id)
-        leaves = normalize(unseen, text_table, problems, load_id=load_id).leaves
-        rows = text_table.read().where(F.col(LOAD_ID) == load_id)
-        profiles.add(_field_profile(rows, leaves), load_id)
-        ledger.record(unseen, load_id)
+        written = normalize(unseen, text_table, problems, load_id=load_id)
+        profiles.add(_field_profile(written), load_id)
+        ledger.record(written.documents, load_id)
     drift = _drift(profiles.read())
     _publish_typed_view(lake, text_table, drift)
-    return drift.drop("columns")
+    return drift.drop("sources")
 
 
 def evolve_dimension_schema(

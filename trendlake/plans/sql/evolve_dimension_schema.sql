@@ -18,7 +18,8 @@ WITH RECURSIVE nodes AS (
 SELECT field_path,
        string_agg(DISTINCT kind, ',' ORDER BY kind) AS json_types,
        CASE WHEN count(DISTINCT kind) = 1 THEN min(kind)
-            WHEN bool_and(kind IN ('long', 'double')) THEN 'double'
+            WHEN bool_and(kind = 'double' OR kind = 'long'
+                          AND abs(try_cast(node AS HUGEINT)) <= 9007199254740992) THEN 'double'
             ELSE 'string' END AS column_type,
        count(DISTINCT object_key) AS n_docs,
        count(DISTINCT (object_key, item_no)) AS n_values,

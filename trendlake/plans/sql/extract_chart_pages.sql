@@ -3,4 +3,4 @@ SELECT video_id, trending_date, title, channel_title, category_id, publish_time,
        likes, dislikes, comment_count, thumbnail_link, comments_disabled, ratings_disabled,
        video_error_or_removed, description, region
 FROM extracted
-WHERE region_code IN ('US', 'CA', 'IN')
+WHERE is_object AND region_code IN ('US', 'CA', 'IN')

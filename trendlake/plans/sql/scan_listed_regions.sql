@@ -4,7 +4,7 @@ SELECT line_no, region_code,
            AS n_runs,
        (SELECT count(page) FROM responses r WHERE r.region_code = l.region_code) AS n_pages,
        (SELECT count(*) FROM chart_items i
-        WHERE i.region_code = l.region_code AND json_type(item, '$.statistics') = 'OBJECT')
+        WHERE i.region_code = l.region_code AND json_type(item, '$.statistics') <> 'NULL')
            AS n_items
 FROM (
     SELECT line_no,

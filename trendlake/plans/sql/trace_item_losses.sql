@@ -2,7 +2,7 @@
 SELECT region_code,
        CASE WHEN region_code NOT IN ('US', 'CA', 'IN') THEN 'region_not_extracted'
             WHEN (item ->> '$.id') IS NULL THEN 'no_id'
-            WHEN json_type(item, '$.statistics') IS DISTINCT FROM 'OBJECT' THEN 'no_statistics'
+            WHEN coalesce(json_type(item, '$.statistics'), 'NULL') = 'NULL' THEN 'no_statistics'
             WHEN lower(region_code) NOT IN ('ca', 'gb', 'us') THEN 'region_not_cleansed'
             WHEN try_cast(regexp_extract(item ->> '$.snippet.categoryId',
                                          '^[\s\v]*([+-]?\d+)[\s\v]*$', 1) AS BIGINT)

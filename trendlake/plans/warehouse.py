@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendlake.functions.casts import to_bigint
-from trendlake.functions.text import clean_text
 from trendlake.operators.joins import join_per_key
 from trendlake.operators.ranking import keep_greatest
 from trendlake.plans.cleansing import cleanse, select_regions
@@ -17,21 +16,24 @@ from trendlake.plans.dimensions import (
     with_category_title,
     with_region_name,
 )
-from trendlake.plans.extraction import extract, in_regions, item_fields
+from trendlake.plans.extraction import FOR_TYPING, extract, in_regions, item_fields
 from trendlake.schemas import CLEANSED_REGIONS, CLEANSED_TYPES, EXTRACTED_REGIONS
 from trendlake.session import materialize, run_together
 from trendlake.snapshots import with_snapshot_date
 from trendlake.sources.formats import LANDING_CSV
 from trendlake.sources.inputs import read_documents, read_input
 from trendlake.sources.lake import Lake
+from trendlake.sources.ledger import Ledger
 from trendlake.sources.table import LOAD_ID, Table
 
 
-def warehouse_rows(statistics: DataFrame, categories: DataFrame, regions: DataFrame) -> DataFrame:
+def warehouse_rows(
+    statistics: DataFrame, categories: DataFrame, regions: DataFrame, keep: Sequence[str] = ()
+) -> DataFrame:
     """The cleansed rows whose category has a title, with their day, that title and region name."""
     titled = with_category_title(with_snapshot_date(statistics), categories, "inner")
     return with_region_name(titled, regions).select(
-        *CLEANSED_TYPES, "snapshot_date", "category_title", "region_name"
+        *CLEANSED_TYPES, "snapshot_date", "category_title", "region_name", *keep
     )
 
 
@@ -83,6 +85,29 @@ def _merge_latest(table: Table, entries: DataFrame, key: str, title: str) -> Dat
     return table.merge(entries.select(key, title, "loaded_at").dropna(), [key], latest)
 
 
+def cleanse_load(
+    pages: DataFrame, lake: Lake, prefix: str, load_id: str, regions: Sequence[str]
+) -> DataFrame:
+    """Land one load of responses as catalogued CSV, then store and return its cleansed rows."""
+    by_load, this_load = ["region", LOAD_ID], F.col(LOAD_ID) == load_id
+    landing, problems = (
+        lake.table(f"{prefix}_landing", by_load, LANDING_CSV), lake.table(f"{prefix}_problems", [LOAD_ID])
+    )
+    landed = extract(pages, landing, problems, load_id, rule=FOR_TYPING)
+    typed = cleanse(select_regions(landed.where(this_load), regions))
+    return lake.table(f"{prefix}_cleansed", by_load).add(typed, load_id, rebalance=False).where(this_load)
+
+
+def merge_dimensions(documents: DataFrame, lake: Lake, prefix: str) -> list[DataFrame]:
+    """Bring the tables of category titles and of region names up to date, and return both."""
+    categories, regions = lake.table(f"{prefix}_categories"), lake.table(f"{prefix}_regions")
+    return run_together(
+        lake.spark,
+        lambda: _merge_latest(categories, category_entries(documents), "category_id", "category_title"),
+        lambda: _merge_latest(regions, region_entries(documents), "region", "region_name"),
+    )
+
+
 def run_flow(
     pages: DataFrame,
     documents: DataFrame,
@@ -93,34 +118,17 @@ def run_flow(
 ) -> DataFrame:
     """Take one load of responses and documents through every stage into the warehouse.
 
-    Each stage reads what the one before it stored, so an error stops all that depend on it. Each
-    replaces its own earlier output for `load_id`, so a stopped load is simply run again.
+    The stages run in order and each reads what earlier ones stored, so an error stops all later
+    ones. Each replaces its own earlier output for `load_id`, so a stopped load is simply run again.
+    A load takes only the responses that no other finished load has taken.
     """
-    by_load = ["region", LOAD_ID]
-    this_load = F.col(LOAD_ID) == load_id
-
-    def extract_and_cleanse() -> DataFrame:
-        landed = extract(
-            in_regions(pages, extracted_regions),
-            lake.table("flow_landing", by_load, LANDING_CSV),
-            lake.table("flow_problems", [LOAD_ID]),
-            load_id,
-        )
-        typed = cleanse(select_regions(landed.where(this_load), cleansed_regions))
-        return lake.table("flow_cleansed", by_load).add(typed, load_id, rebalance=False)
-
-    cleansed, categories, regions = run_together(
-        lake.spark,
-        extract_and_cleanse,
-        lambda: _merge_latest(
-            lake.table("flow_categories"), category_entries(documents), "category_id", "category_title"
-        ),
-        lambda: _merge_latest(
-            lake.table("flow_regions"), region_entries(documents), "region", "region_name"
-        ),
-    )
-    joined = warehouse_rows(cleansed.where(this_load), categories, regions)
-    return lake.table("flow_warehouse", by_load).add(joined, load_id, rebalance=False)
+    ledger = Ledger(lake, "flow_pages", "page_id")
+    new_pages = ledger.unseen(in_regions(pages, extracted_regions), load_id)
+    cleansed = cleanse_load(new_pages, lake, "flow", load_id, cleansed_regions)
+    joined = warehouse_rows(cleansed, *merge_dimensions(documents, lake, "flow"))
+    warehouse = lake.table("flow_warehouse", ["region", LOAD_ID]).add(joined, load_id, rebalance=False)
+    ledger.record(new_pages, load_id)
+    return warehouse
 
 
 def pages_to_warehouse(
@@ -156,12 +164,12 @@ def item_outcomes(
     )
     loses_likes = F.col("likes").isNotNull() & F.col("dislikes").isNull()
     counted = (
-        item_fields(pages)
+        item_fields(pages, FOR_TYPING)
         .where(F.col("item_no").isNotNull())
         .groupBy(
             code,
             dropped.alias("dropped"),
-            to_bigint(clean_text(F.col("category_id"))).alias("category_id"),
+            to_bigint(F.col("category_id")).alias("category_id"),
         )
         .agg(F.count("*").alias("n_items"), F.count_if(loses_likes).alias("n_likes_zeroed"))
     )

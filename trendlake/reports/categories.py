@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from trendlake.functions.dates import month_start, parse_publish_time, week_start
 from trendlake.plans.cleansing import cleanse
 from trendlake.plans.dimensions import with_category_title
-from trendlake.plans.extraction import in_regions, landing_rows
+from trendlake.plans.extraction import FOR_TYPING, in_regions, landing_rows
 from trendlake.schemas import CLEANSED_REGIONS
 from trendlake.snapshots import SNAPSHOT_KEY, dated_rows, total, video_snapshots
 from trendlake.sources.inputs import read_documents, read_input
@@ -44,8 +44,8 @@ def category_report_from_pages(
     spark: SparkSession, data_dir: str, regions: Sequence[str] = CLEANSED_REGIONS
 ) -> DataFrame:
     """The same question straight from raw responses: extract, cleanse and join in one plan."""
-    pages = read_documents(spark, data_dir, "chart_pages")
-    snapshots = cleanse(landing_rows(in_regions(pages, [region.upper() for region in regions])))
+    pages = in_regions(read_documents(spark, data_dir, "chart_pages"), [region.upper() for region in regions])
+    snapshots = cleanse(landing_rows(pages, FOR_TYPING))
     return category_totals(snapshots, read_input(spark, data_dir, "video_categories"))
 
 

@@ -1,21 +1,31 @@
 """Creating a session, and helpers for jobs that take more than one Spark action."""
 
+import io
 import json
 import tempfile
 import threading
+import zipfile
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from pathlib import Path
 from typing import Any
 from uuid import uuid4
+from weakref import WeakSet
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trendlake.sources.storage import Storage
+
 # Keeps two threads from restoring each other's temporary setting.
 _SETTINGS_LOCK = threading.RLock()
 
+_PACKAGE = Path(__file__).resolve().parent
+_SHIPPED = WeakSet()
+_SHIPPING = threading.Lock()
+
 
 def build_session(master: str | None = None, **settings: str) -> SparkSession:
     """Return a session with the settings the jobs are tuned for; `settings` override them."""
@@ -26,7 +36,6 @@ def build_session(master: str | None = None, **settings: str) -> SparkSession:
             "spark.sql.adaptive.enabled": "true",
             "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
-            "spark.sql.variant.allowDuplicateKeys": "true",
             **settings,
         }
     )
@@ -48,6 +57,22 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def ship_library(spark: SparkSession) -> None:
+    """Let the executors import this library, whether or not it is installed on them."""
+    context = spark.sparkContext
+    with _SHIPPING:
+        if context in _SHIPPED or not _PACKAGE.is_dir():
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
+            for file in _PACKAGE.rglob("*.py"):
+                archive.write(file, file.relative_to(_PACKAGE.parent))
+        storage, name = Storage(spark, shared_folder(spark)), f"trendlake-{uuid4().hex}.zip"
+        storage.write_bytes(name, content.getvalue())
+        context.addPyFile(f"{storage.qualified_root()}/{name}")
+        _SHIPPED.add(context)
+
+
 def materialize(rows: DataFrame, **write_options: str) -> DataFrame:
     """Compute `rows` once into the shared folder and return them as read from there.
 
@@ -60,15 +85,6 @@ def materialize(rows: DataFrame, **write_options: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows for the actions of a `with` block; lost parts are computed again."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
-
-
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> list:
     """Collect metadata such as column names or partitions, and fail if there is too much."""
     found = rows.limit(limit + 1).collect()

@@ -6,15 +6,11 @@ from urllib.parse import unquote
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
-from trendlake.functions.columns import quote_name
+from trendlake.functions.columns import quote_name, quote_text
 from trendlake.sources.formats import FileFormat
 from trendlake.sources.storage import Storage
 
 
-def _literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 def _types(schema: StructType) -> dict[str, str]:
     return {field.name.lower(): field.dataType.simpleString() for field in schema}
 
@@ -25,7 +21,7 @@ def _described(schema: StructType) -> set[tuple]:
 
 def create_database(spark: SparkSession, name: str, path: str) -> None:
     """Create a database at a qualified path. If the catalog has one of that name, it must lie there."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote_name(name)} LOCATION {_literal(path)}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote_name(name)} LOCATION {quote_text(path)}")
     location = unquote(spark.catalog.getDatabase(name).locationUri)
     if Storage(spark, location).qualified_root() != path:
         raise ValueError(f"The database {name} lies at {location}, not at {path}")
@@ -42,11 +38,11 @@ def create_table(
     """Declare an external table over a path."""
     statement = f"CREATE TABLE {name} ({schema.toNullable().toDDL()}) USING {file_format.source}"
     if file_format.read_options:
-        options = (f"{key} {_literal(value)}" for key, value in file_format.read_options.items())
+        options = (f"{key} {quote_text(value)}" for key, value in file_format.read_options.items())
         statement += f" OPTIONS ({', '.join(options)})"
     if partition_by:
         statement += f" PARTITIONED BY ({', '.join(map(quote_name, partition_by))})"
-    spark.sql(f"{statement} LOCATION {_literal(path)}")
+    spark.sql(f"{statement} LOCATION {quote_text(path)}")
 
 
 def forget_table(spark: SparkSession, name: str, unless_like: StructType | None = None) -> None:
@@ -87,7 +83,7 @@ def change_partitions(spark: SparkSession, name: str, added: Collection[str], go
 
     def spec(folder: str) -> str:
         levels = (level.split("=") for level in folder.split("/"))
-        values = (f"{quote_name(column)} = {_literal(unquote(value))}" for column, value in levels)
+        values = (f"{quote_name(column)} = {quote_text(unquote(value))}" for column, value in levels)
         return f"PARTITION ({', '.join(values)})"
 
     if added:
@@ -96,6 +92,20 @@ def change_partitions(spark: SparkSession, name: str, added: Collection[str], go
         spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {', '.join(map(spec, gone))}")
 
 
+def add_partitions_at(
+    spark: SparkSession, name: str, columns: Sequence[str], locations: Mapping[tuple, str]
+) -> None:
+    """Register partitions that lie in the given folders, by the values of their `columns`."""
+
+    def spec(values: tuple) -> str:
+        pairs = (f"{quote_name(column)} = {quote_text(value)}" for column, value in zip(columns, values))
+        return f"PARTITION ({', '.join(pairs)}) LOCATION {quote_text(locations[values])}"
+
+    if locations:
+        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(map(spec, locations))}")
+    spark.catalog.refreshTable(name)
+
+
 def create_view(
     spark: SparkSession, name: str, table: str, columns: Mapping[str, str], where: str = "true"
 ) -> None:

@@ -9,21 +9,25 @@ from trendlake.operators.documents import parse_documents
 from trendlake.schemas import DOCUMENT_SCHEMA, LANDING_BUCKET, NOTIFICATION_SCHEMA
 
 
+def parsed_documents(documents: DataFrame) -> DataFrame:
+    """Replace each `body` by its `document`: a struct of its `items`, or null if it is unreadable."""
+    return parse_documents(documents, F.col("body"), DOCUMENT_SCHEMA, "document").drop("body")
+
+
+def items_of(parsed: DataFrame) -> DataFrame:
+    """One row per element of a parsed document's `items`: `item_no` from 0 and the variant `item`."""
+    return parsed.select("*", F.posexplode("document.items").alias("item_no", "item")).drop("document")
+
+
 def document_items(documents: DataFrame) -> DataFrame:
-    """One row per element of a document's `items`: `item_no` from 0 and the variant `item`."""
-    items = F.posexplode("document.items").alias("item_no", "item")
-    parsed = parse_documents(documents, F.col("body"), DOCUMENT_SCHEMA, "document")
-    return parsed.select("*", items).drop("body", "document")
+    """The items of documents that have not been parsed yet."""
+    return items_of(parsed_documents(documents))
 
 
-def document_problems(documents: DataFrame) -> DataFrame:
-    """The keys of documents that are 'unreadable' or have 'no_items' array."""
+def document_problems(parsed: DataFrame) -> DataFrame:
+    """The keys of parsed documents that are 'unreadable' or have 'no_items' array."""
     problem = F.when(F.col("document").isNull(), "unreadable").otherwise("no_items")
-    return (
-        parse_documents(documents, F.col("body"), DOCUMENT_SCHEMA, "document", as_written=False)
-        .where(F.col("document.items").isNull())
-        .select("object_key", problem.alias("problem"))
-    )
+    return parsed.where(F.col("document.items").isNull()).select("object_key", problem.alias("problem"))
 
 
 def notification_records(events: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendlake.schemas import INPUT_SCHEMAS
-from trendlake.session import fill_cores
+from trendlake.session import fill_cores, materialize
 from trendlake.sources import catalog
 from trendlake.sources.lake import Lake
 from trendlake.sources.storage import Storage
@@ -22,7 +22,10 @@ OBJECT_INPUTS = {"landing_files": ("*.csv", "csv_text"), "dimension_docs": ("*.j
 # is taken however old its modification time makes it look.
 _STREAM_OPTIONS = {"maxBytesPerTrigger": str(512 << 30), "maxFileAge": "36500d"}
 
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+# Up to this many keys are pushed into a scan, which then skips the files and row groups of others.
+_MAX_PUSHED_KEYS = 1_000
+
+BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def input_path(data_dir: str, name: str) -> str:
@@ -46,6 +49,15 @@ def read_documents(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return fill_cores(read_input(spark, data_dir, name))
 
 
+def read_announced(spark: SparkSession, data_dir: str, name: str, keys: DataFrame) -> DataFrame | None:
+    """The objects of an input whose `object_key` is among the distinct `keys`; None if there are no keys."""
+    keys, objects = materialize(keys), read_input(spark, data_dir, name)
+    some = [key for (key,) in keys.limit(_MAX_PUSHED_KEYS + 1).collect()]
+    if len(some) > _MAX_PUSHED_KEYS:
+        return fill_cores(objects).join(keys, "object_key", "semi")
+    return fill_cores(objects.where(F.col("object_key").isin(some))) if some else None
+
+
 def stream_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input as a stream of the files that are added to it."""
     if _has_objects(spark, data_dir, name):
@@ -79,11 +91,13 @@ def read_objects(
     Like all of Spark's file sources, this skips files of zero bytes and hidden ones.
     """
     reader = spark.readStream.options(**_STREAM_OPTIONS) if as_stream else spark.read
-    files = reader.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
+    files = reader.format("binaryFile").schema(BINARY_FILE_SCHEMA)
     root = Storage(spark, folder).qualified_root()
     since_epoch = F.make_dt_interval(secs=F.col("modificationTime").cast("decimal(18, 6)"))
+    # Spark opens no file whose key fails a filter, if the key is made from the file's metadata.
+    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
     return files.load(folder, pathGlobFilter=pattern, recursiveFileLookup="true").select(
-        F.substr("path", F.lit(len(root) + 2)).alias("object_key"),
+        F.substr(F.regexp_replace(path, "^(\\w+):///", "$1:/"), F.lit(len(root) + 2)).alias("object_key"),
         (_epoch() + since_epoch).alias("landed_at"),
         F.make_valid_utf8(F.col("content").cast("string")).alias(text_column),
     )

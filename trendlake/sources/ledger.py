@@ -14,14 +14,14 @@ def load_name(number: int) -> str:
 
 
 class Ledger:
-    """A table of object keys by load.
+    """A table of the keys of objects, or of other inputs, by load.
 
     A job writes its outputs under a load's id and records the load here last. After a stop the
     load is missing from the ledger, so it runs again and replaces what the first attempt left.
     """
 
-    def __init__(self, lake: Lake, name: str) -> None:
-        self._table = lake.table(name, [LOAD_ID])
+    def __init__(self, lake: Lake, name: str, key: str = "object_key") -> None:
+        self._table, self._key = lake.table(name, [LOAD_ID]), key
 
     def next_load_id(self) -> str:
         """The id that follows the last recorded load."""
@@ -29,11 +29,11 @@ class Ledger:
         return load_name(max(map(int, self._table.load_ids()), default=0) + 1)
 
     def unseen_keys(self, objects: DataFrame, load_id: str) -> DataFrame:
-        """The `object_key` of each object that no other load has taken."""
-        keys, recorded = objects.select("object_key"), self._table.stored()
+        """The key of each object that no other load has taken."""
+        keys, recorded = objects.select(self._key), self._table.stored()
         if recorded is None:
             return keys
-        return keys.join(recorded.where(F.col(LOAD_ID) != load_id), "object_key", "anti")
+        return keys.join(recorded.where(F.col(LOAD_ID) != load_id), self._key, "anti")
 
     def unseen(self, objects: DataFrame, load_id: str) -> DataFrame:
         """The objects that no other load has taken. Only their keys meet the ledger."""
@@ -43,4 +43,4 @@ class Ledger:
 
     def record(self, objects: DataFrame, load_id: str) -> None:
         """Mark the load as complete."""
-        self._table.add(objects.select("object_key"), load_id)
+        self._table.add(objects.select(self._key), load_id)

@@ -1,10 +1,12 @@
 -- uses: chart_items
 -- The landing columns of every item that has an id and statistics, in all regions.
-SELECT page_id, item_no, run_id, region_code, fetched_at,
-       translate(coalesce(COLUMNS(* EXCLUDE (page_id, item_no, run_id, region_code, fetched_at)),
+SELECT page_id, item_no, run_id, region_code, fetched_at, is_object,
+       translate(coalesce(COLUMNS(* EXCLUDE (page_id, item_no, run_id, region_code, fetched_at,
+                                             is_object)),
                           ''), chr(10) || '"', '')
 FROM (
     SELECT page_id, item_no, run_id, region_code, fetched_at,
+           json_type(item, '$.statistics') = 'OBJECT' AS is_object,
            item ->> '$.id' AS video_id,
            strftime(fetched_at, '%y.%d.%m') AS trending_date,
            item ->> '$.snippet.title' AS title,
@@ -31,4 +33,4 @@ FROM (
                json_exists(item, '$.statistics.likeCount')
                    AND json_exists(item, '$.statistics.dislikeCount') AS is_rated
         FROM chart_items
-        WHERE (item ->> '$.id') IS NOT NULL AND json_type(item, '$.statistics') = 'OBJECT'))
+        WHERE (item ->> '$.id') IS NOT NULL AND json_type(item, '$.statistics') <> 'NULL'))

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from trendlake.plans.cleansing import cleanse, select_regions
-from trendlake.plans.extraction import LINEAGE_COLUMNS, extract, in_regions, with_empty_text
+from trendlake.plans.extraction import BY_KEY, LINEAGE_COLUMNS, extract, in_regions, with_empty_text
 from trendlake.plans.normalizing import normalize, shown_fields
 from trendlake.schemas import CLEANSED_REGIONS, EXTRACTED_REGIONS, LANDING_COLUMNS, ddl
-from trendlake.session import cached, fill_cores, run_together
+from trendlake.session import fill_cores, run_together
 from trendlake.sources.documents import announcements, notification_records
 from trendlake.sources.formats import LANDING_CSV
-from trendlake.sources.inputs import read_input, stream_input
+from trendlake.sources.inputs import read_announced, stream_input
 from trendlake.sources.lake import Lake
 from trendlake.sources.ledger import Ledger
 from trendlake.sources.table import LOAD_ID
@@ -36,7 +36,7 @@ def stream_extract_pages(
     pages = in_regions(stream_input(spark, data_dir, "chart_pages"), regions)
 
     def land(batch: DataFrame, load_id: str) -> None:
-        extract(fill_cores(batch), landing, problems, load_id, with_lineage=True)
+        extract(fill_cores(batch), landing, problems, load_id, with_lineage=True, rule=BY_KEY)
 
     run_batches(pages, land, lake.checkpoint("extract_pages"), every)
     landed = with_empty_text(landing.read())
@@ -81,14 +81,9 @@ def normalize_on_arrival(
 
     def convert(records: DataFrame, load_id: str) -> None:
         new_keys = ledger.unseen_keys(announcements(records).select("object_key").distinct(), load_id)
-        documents = read_input(spark, data_dir, "dimension_docs")
-        with cached(new_keys) as keys:
-            # Counting also tells the planner whether the keys are few enough to broadcast.
-            if not keys.count():
-                return
-            with cached(fill_cores(documents).join(keys, "object_key", "semi")) as announced:
-                normalize(announced, items, document_problems, load_id=load_id)
-            ledger.record(documents.select("object_key").join(keys, "object_key", "semi"), load_id)
+        announced = read_announced(spark, data_dir, "dimension_docs", new_keys)
+        if announced is not None:
+            ledger.record(normalize(announced, items, document_problems, load_id=load_id).documents, load_id)
 
     def handle(events: DataFrame, load_id: str) -> None:
         records = notification_records(fill_cores(events))
