@@ -22,7 +22,8 @@ from sentencepiece import SentencePieceProcessor
 
 from trendlake.functions.columns import column
 from trendlake.llm.arrays import count_runs, cut_bytes, mix, offsets_of, ranges, raw_bytes
-from trendlake.llm.batches import ddl_type, map_batches, ship_library, text_slices
+from trendlake.llm.batches import ddl_type, map_batches, text_slices
+from trendlake.session import ship_library
 
 # The lattice takes some hundred bytes of memory for each byte of distinct words.
 _SLICE_BYTES = 2 << 20

@@ -17,11 +17,9 @@ Writing takes the columns `headers` (a map) and `block`, and starts a new file e
 
 import io
 import operator
-import os
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import chain
-from urllib.parse import urlparse
 from uuid import uuid4
 
 import pyarrow as pa
@@ -32,8 +30,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BinaryType, IntegerType, LongType, MapType, StringType, StructField, StructType
 
-from trendlake.llm.batches import ship_library
 from trendlake.llm.warc_format import DamagedArchive, Record, encode_record, read_records, split_http
+from trendlake.session import ship_library
+from trendlake.sources.executor_files import file_system
 
 # The standard headers that have a column.
 HEADER_COLUMNS = {
@@ -65,13 +64,6 @@ _PENDING = "_pending-"
 _FIXED_FILTERS = "fixedFilters"
 
 
-def _file_system(path: str) -> tuple[fs.FileSystem, str]:
-    address = urlparse(path)
-    if address.scheme in ("", "file"):
-        return fs.LocalFileSystem(), os.path.abspath(path.removeprefix("file://").removeprefix("file:"))
-    return fs.FileSystem.from_uri(path.replace("s3a://", "s3://", 1))
-
-
 def _header_columns(options: Mapping[str, str]) -> dict[str, str]:
     extra = (name.strip().lower() for name in options.get("extraHeaders", "").split(","))
     return HEADER_COLUMNS | {name.replace("-", "_"): name for name in extra if name}
@@ -120,7 +112,7 @@ class WarcReader(source.DataSourceReader):
         return all(self._holds(condition, headers) for condition in self._pushed)
 
     def partitions(self) -> list[_Files]:
-        system, root = _file_system(self._path)
+        system, root = file_system(self._path)
         files = [system.get_file_info(root)]
         if not files[0].is_file:
             listed = system.get_file_info(fs.FileSelector(root, recursive=True))
@@ -153,7 +145,7 @@ class WarcReader(source.DataSourceReader):
                     yield {"file": path, "error": str(error)}
 
     def read(self, partition: _Files) -> Iterator[pa.RecordBatch]:
-        system, schema = _file_system(self._path)[0], to_arrow_schema(self._schema)
+        system, schema = file_system(self._path)[0], to_arrow_schema(self._schema)
         rows, size = [], 0
         for row in chain.from_iterable(self._rows(system, path) for path in partition.paths):
             rows.append(row)
@@ -177,7 +169,7 @@ class WarcWriter(source.DataSourceArrowWriter):
         self._path, self._file_bytes = options["path"], int(options.get("fileBytes", _DEFAULT_BYTES))
 
     def write(self, iterator: Iterator[pa.RecordBatch]) -> _Written:
-        system, root = _file_system(self._path)
+        system, root = file_system(self._path)
         system.create_dir(root)
         members = (
             encode_record({name: value for name, value in headers or () if value is not None}, block or b"")
@@ -195,7 +187,7 @@ class WarcWriter(source.DataSourceArrowWriter):
         return _Written(names)
 
     def _for_each_file(self, messages: Sequence[_Written | None], action: Callable[[fs.FileSystem, str, str], None]) -> None:
-        system, root = _file_system(self._path)
+        system, root = file_system(self._path)
         system.create_dir(root)
         for name in chain.from_iterable(message.names for message in messages if message):
             action(system, f"{root}/{_PENDING}{name}", f"{root}/{name}")
