@@ -29,7 +29,14 @@ def odd_rows() -> list[tuple]:
     texts = [None, "", " \t\r\n\v\f", "one", "One  ONE", "İKK ÉÉ éé", "a b c\x1cd\x85e", "\x00 \x00"]
     texts += ["12 34 !?", "😀 日本語▁x é", " it's <|endoftext|> <s> ", "x" * 3_000, prose(pick, 30_000)]
     texts += ["a b c\na b c\n\n \n \nA b c\r\na b c", "#*$%&|<> " * 60]
-    return [*enumerate(texts), (20, repeated), (20, repeated), (20, prose(pick, 70)), (None, repeated), (None, None)]
+    return [
+        *enumerate(texts),
+        (20, repeated),
+        (20, repeated),
+        (20, prose(pick, 70)),
+        (None, repeated),
+        (None, None),
+    ]
 
 
 def words_of(text: str | None, lower: bool = True) -> list[str]:

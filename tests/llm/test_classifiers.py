@@ -31,7 +31,9 @@ def plain_counts(text):
         "word_chars": sum(map(len, words)),
         "n_symbols": sum(character in "#*$%&|<>" for character in text or ""),
         "n_dup_lines": len(lines) - len(set(lines)),
-        "n_repeat_words": len({start + i for start, window in enumerate(windows) if found[window] > 1 for i in range(3)}),
+        "n_repeat_words": len(
+            {start + i for start, window in enumerate(windows) if found[window] > 1 for i in range(3)}
+        ),
         "n_distinct_words": len(set(words)),
         "top_word_count": max(Counter(words).values(), default=0),
     }
@@ -48,6 +50,8 @@ def noisy_examples(seed):
     """Bad if one feature is high, or two others are low together; 3% of the labels are flipped."""
     pick = np.random.default_rng(seed)
     features = pick.random((4_000, len(NAMES)))
+    features[:, NAMES.index("n_words")] += 100
+    features[:, NAMES.index("repeat_word_share")] /= 2
     bad = (features[:, 2] > 0.85) | ((features[:, 1] < 0.3) & (features[:, 5] < 0.4))
     return features, ~bad ^ (pick.random(len(bad)) < 0.03), ~bad
 
@@ -59,10 +63,18 @@ def test_rules_recover_conjunctions_despite_noise():
         frozenset({(NAMES[1], False), (NAMES[5], False)}),
     }
     features, _, good = noisy_examples(2)
-    rejected = np.any([np.all([c.holds(features) for c in rule.conditions], axis=0) for rule in rules], axis=0)
+    rejected = np.any(
+        [np.all([c.holds(features) for c in rule.conditions], axis=0) for rule in rules], axis=0
+    )
     assert (rejected != good).mean() > 0.98
 
 
+def test_examples_below_the_floor_teach_no_rule():
+    features, good, _ = noisy_examples(1)
+    features[~good, NAMES.index("n_words")] = 10
+    assert learn_rules(features, good) == []
+
+
 def test_trees_predict_held_out_examples_and_descend_like_a_loop():
     model, (features, _, good) = fit_trees(*noisy_examples(1)[:2]), noisy_examples(2)
     scores = model.predict(features)
@@ -78,9 +90,14 @@ def test_trees_predict_held_out_examples_and_descend_like_a_loop():
 
 
 def test_the_first_rule_that_holds_decides_and_a_tie_is_not_above(documents, some_prose):
-    rules = [Rule((Condition("symbols_per_word", True, 0.5),), 9, 1.0), Rule((Condition("n_words", True, 60),), 9, 1.0)]
+    rules = [
+        Rule((Condition("symbols_per_word", True, 0.5),), 9, 1.0),
+        Rule((Condition("n_words", True, 60),), 9, 1.0),
+    ]
     texts = [some_prose(60), some_prose(61), some_prose(61) + "#" * 40, some_prose(49), "a b c " * 20]
-    found = apply_rules(documents(texts), rules).orderBy("doc_id").select("kept", "base_failed", "rule").collect()
+    found = (
+        apply_rules(documents(texts), rules).orderBy("doc_id").select("kept", "base_failed", "rule").collect()
+    )
     assert found == [
         (True, False, None),
         (False, False, "n_words > 60"),
@@ -92,7 +109,9 @@ def test_the_first_rule_that_holds_decides_and_a_tie_is_not_above(documents, som
 
 def test_examples_are_bounded_and_ignore_partitions_and_useless_labels(spark, documents, some_prose):
     rows = [(doc_id, some_prose(10 + doc_id)) for doc_id in range(30)]
-    labels = spark.createDataFrame([*((i, i % 2) for i in range(30)), (0, 0), (1, None), (None, 1), (99, 1)], LABELS)
+    labels = spark.createDataFrame(
+        [*((i, i % 2) for i in range(30)), (0, 0), (1, None), (None, 1), (99, 1)], LABELS
+    )
     assert len(labelled_examples(documents(rows + rows), labels)[1]) == 30
     few, same = (labelled_examples(documents(rows, n), labels, max_examples=9)[0] for n in (1, 4))
     assert len(few) == 9 and (few == same).all()
@@ -103,7 +122,9 @@ def test_without_labels_only_the_floor_rejects_and_all_scores_are_even(spark, od
     rules, model = learn_rules(*examples), fit_trees(*examples)
     verdicts = rows_of(apply_rules(odd_documents, rules))
     assert rules == [] and all(row["kept"] != row["base_failed"] for row in verdicts)
-    assert Counter(row["n_repeat_words"] for row in verdicts) == Counter(plain_counts(t)["n_repeat_words"] for _, t in odd_rows())
+    assert Counter(row["n_repeat_words"] for row in verdicts) == Counter(
+        plain_counts(t)["n_repeat_words"] for _, t in odd_rows()
+    )
     kept = keep_by_rules(odd_documents, rules)
     assert kept.columns == odd_documents.columns and kept.count() == sum(row["kept"] for row in verdicts) == 5
     assert odd_documents.select(quality_score(odd_documents, model)).collect() == [(0.5,)] * len(odd_rows())
@@ -115,7 +136,11 @@ def test_without_labels_only_the_floor_rejects_and_all_scores_are_even(spark, od
 def language_model(spark):
     """Learned from three languages of very different sizes, one text of which is copied many times."""
     pick = random.Random(5)
-    rows = [(prose(pick, 80, lang), lang) for lang, n_texts in (("en", 900), ("de", 60), ("es", 12)) for _ in range(n_texts)]
+    rows = [
+        (prose(pick, 80, lang), lang)
+        for lang, n_texts in (("en", 900), ("de", 60), ("es", 12))
+        for _ in range(n_texts)
+    ]
     rows += rows[:1] * 500 + [(None, "en"), ("text", None), ("", "fr")]
     return train_language_model(spark.createDataFrame(rows, LANGUAGES), max_sample_chars=60_000)
 
@@ -123,8 +148,12 @@ def language_model(spark):
 def test_unseen_texts_are_identified_from_their_whole_length(language_model, some_prose):
     assert language_model.languages == ["de", "en", "es"]
     for lang in language_model.languages:
-        texts = [some_prose(12, lang) for _ in range(100)] + [f"{some_prose(300, 'de')} {some_prose(3_000, lang)}".upper()]
-        assert {(row["lang"], row["accepted"]) for row in language_model.identify(pa.array(texts)).to_pylist()} == {(lang, True)}
+        texts = [some_prose(12, lang) for _ in range(100)] + [
+            f"{some_prose(300, 'de')} {some_prose(3_000, lang)}".upper()
+        ]
+        assert {
+            (row["lang"], row["accepted"]) for row in language_model.identify(pa.array(texts)).to_pylist()
+        } == {(lang, True)}
 
 
 def test_text_without_evidence_is_named_but_rejected(language_model):
@@ -133,7 +162,9 @@ def test_text_without_evidence_is_named_but_rejected(language_model):
 
 
 def test_only_texts_without_a_letter_are_undetermined(language_model, odd_documents):
-    for text, found in odd_documents.select("text", identified_language(odd_documents, language_model)).collect():
+    for text, found in odd_documents.select(
+        "text", identified_language(odd_documents, language_model)
+    ).collect():
         has_letter = any(map(str.isalpha, text or ""))
         assert (found.lang != "und") == has_letter and 0 <= found.score <= has_letter
     kept = keep_identified(odd_documents, language_model)

@@ -23,7 +23,10 @@ VECTORS = "vec_id long, embedding array<float>, label int, node string, content
 def all_pairs_result(rows, search):
     size = search.shingle_words
     texts = [words_of(text) for _, text in rows]
-    sets = [{tuple(words[i : i + size]) for i in range(max(len(words) - size + 1, bool(words)))} for words in texts]
+    sets = [
+        {tuple(words[i : i + size]) for i in range(max(len(words) - size + 1, bool(words)))}
+        for words in texts
+    ]
     pairs = combinations(enumerate(sets), 2)
     links = ((a, b) for (a, x), (b, y) in pairs if x and 100 * len(x & y) >= search.min_percent * len(x | y))
     least = [least_id(rows[row][0] for row in group) for group in components(len(rows), links)]
@@ -62,7 +65,10 @@ def test_components_are_those_of_all_pairs_however_groups_are_tiled(spark, docum
 
 
 def test_a_pair_exactly_at_the_threshold_is_linked(documents):
-    texts = [" ".join(f"{letter}{i}" for i in range(n)) for letter, n in (("a", 100), ("a", 85), ("b", 100), ("b", 84))]
+    texts = [
+        " ".join(f"{letter}{i}" for i in range(n))
+        for letter, n in (("a", 100), ("a", 85), ("b", 100), ("b", 84))
+    ]
     found = rows_of(near_duplicates(documents(texts), MinHash(1, 85)).orderBy("doc_id"))
     assert [row["component_id"] for row in found] == [0, 0, 2, 3]
 
@@ -80,7 +86,9 @@ def test_odd_documents_get_a_row_each(odd_documents):
 def test_one_row_of_each_group_stays_with_its_columns(odd_documents):
     kept, rows = drop_near_duplicates(odd_documents), odd_rows()
     assert kept.columns == odd_documents.columns
-    assert Counter((row.doc_id, row.text) for row in kept.collect()) == Counter([*rows[:-4], rows[-3], rows[-1]])
+    assert Counter(
+        (row.doc_id, row.text) for row in kept.collect()
+    ) == Counter([*rows[:-4], rows[-3], rows[-1]])
 
 
 def test_empty_tables_have_no_duplicates(spark, documents):
@@ -89,7 +97,11 @@ def test_empty_tables_have_no_duplicates(spark, documents):
 
 
 def test_a_huge_group_is_split_and_its_settled_members_share_no_tile(spark):
-    members = spark.range(20_000).select(F.lit(0).cast("long").alias("group"), F.col("id").alias("node"), F.lit(1).alias("weight"))
+    members = (
+        spark.range(20_000).select(
+            F.lit(0).cast("long").alias("group"), F.col("id").alias("node"), F.lit(1).alias("weight")
+        )
+    )
     sizes = deal_tiles(members, 100, F.col("node") >= 50).groupBy("low", "high").count()
     n_rows, largest = sizes.agg(F.sum("count"), F.max("count")).first()
     assert n_rows < 2 * 20_000 and largest < 250
@@ -99,11 +111,21 @@ def vector_rows():
     """Clouds with cosines on both sides of the threshold, exact copies, and unusable vectors."""
     pick = np.random.default_rng(4)
     centres = pick.standard_normal((4, 16))
-    vectors = [(centres[row % 4] + pick.uniform(0.05, 0.45) * pick.standard_normal(16)).astype(np.float32).tolist() for row in range(240)]
+    vectors = [
+        (centres[row % 4] + pick.uniform(0.05, 0.45) * pick.standard_normal(16)).astype(np.float32).tolist()
+        for row in range(240)
+    ]
     rows = [(row, vector, row % 3 // 2) for row, vector in enumerate(vectors + vectors[:1] * 12)]
     unusable = [None, [], [0.0] * 16, [1.0, None], [1.0, math.nan], [1.0, math.inf]]
     rows += [(300 + row, vector, 0) for row, vector in enumerate(unusable * 2)]
-    return rows + [(400, vectors[0], None), (401, vectors[0], None), rows[5], (None, vectors[1], 0), (402, [3e38, 3e38], 0), (403, [1e-40, 1e-40], 0)]
+    return rows + [
+        (400, vectors[0], None),
+        (401, vectors[0], None),
+        rows[5],
+        (None, vectors[1], 0),
+        (402, [3e38, 3e38], 0),
+        (403, [1e-40, 1e-40], 0),
+    ]
 
 
 @pytest.mark.parametrize("block_bytes", [1 << 21, 10 * MIN_WEIGHT])

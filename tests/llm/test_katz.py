@@ -55,7 +55,9 @@ class PlainKatz:
             "n_tokens": len(tokens),
             "n_known": sum(token in self.words for token in tokens),
             "base_score": sum(math.log10((self.words[token] + 0.5) / divisor) for token in tokens),
-            "score": sum(n * math.log10(self.chance(w, v)) for (v, w), n in Counter(pairwise([END, *tokens])).items()),
+            "score": sum(
+                n * math.log10(self.chance(w, v)) for (v, w), n in Counter(pairwise([END, *tokens])).items()
+            ),
         }
 
 
@@ -69,16 +71,24 @@ def test_the_plain_model_is_normalised():
     model = PlainKatz(zipf_texts(1, 60))
     assert model.kept[None] != dict(model.words)
     for context in [None, UNKNOWN, *list(model.words)[:25]]:
-        assert sum(model.chance(word, context) for word in [*model.words, UNKNOWN]) == pytest.approx(1, abs=1e-12)
+        assert sum(
+            model.chance(word, context) for word in [*model.words, UNKNOWN]
+        ) == pytest.approx(1, abs=1e-12)
 
 
 @pytest.mark.parametrize(
     "sizes",
-    [{}, {"head_words": 12, "head_pairs": 6, "tokens_per_shard": 250}, {"head_words": 0, "tokens_per_shard": 600}],
+    [
+        {},
+        {"head_words": 12, "head_pairs": 6, "tokens_per_shard": 250},
+        {"head_words": 0, "tokens_per_shard": 600},
+    ],
 )
 def test_scores_follow_the_definition_wherever_counts_are_kept(documents, sizes):
     training = [*zipf_texts(1, 70), None, "rare pair " * 9]
-    scored = [*enumerate(training[:20] + zipf_texts(2, 25) + ["rare w1", "new words", training[0]]), (0, "W1 w2")]
+    scored = [
+        *enumerate(training[:20] + zipf_texts(2, 25) + ["rare w1", "new words", training[0]]), (0, "W1 w2")
+    ]
     found = score_texts(documents(scored), train_katz(documents(training), **sizes))
     plain = PlainKatz(training)
     assert_same_rows(rows_of(found.drop("perplexity")), [plain.row(*row) for row in scored])
@@ -88,7 +98,9 @@ def test_scores_follow_the_definition_wherever_counts_are_kept(documents, sizes)
 def test_odd_rows_are_scored_even_by_a_model_of_nothing(documents, odd_documents, n_training):
     training = [text for _, text in odd_rows()[:n_training]]
     model, plain = train_katz(documents(training)), PlainKatz(training)
-    assert_same_rows(rows_of(score_texts(odd_documents, model).drop("perplexity")), [plain.row(*row) for row in odd_rows()])
+    assert_same_rows(
+        rows_of(score_texts(odd_documents, model).drop("perplexity")), [plain.row(*row) for row in odd_rows()]
+    )
     assert rows_of(score_texts(documents([]), model)) == []
 
 

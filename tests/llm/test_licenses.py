@@ -28,11 +28,18 @@ def test_base_phrases_are_found_at_every_place(documents):
 
 def test_every_template_finds_itself(documents):
     for template, row in zip(TEMPLATES, scanned(documents([f"a b {each.wording} c" for each in TEMPLATES]))):
-        assert {"start": 2, "label": template.label, "is_base": template.is_base, "coverage": 1.0} in row["matches"]
+        assert {
+            "start": 2, "label": template.label, "is_base": template.is_base, "coverage": 1.0
+        } in row["matches"]
 
 
 def test_a_notice_may_change_a_word_but_not_a_key_phrase(documents):
-    texts = [GRANT.replace("person", "party"), GRANT.replace("free of", "at a"), "free of charge to any", f"{GRANT} cc by nc"]
+    texts = [
+        GRANT.replace("person", "party"),
+        GRANT.replace("free of", "at a"),
+        "free of charge to any",
+        f"{GRANT} cc by nc",
+    ]
     changed, paid, fragment, both = scanned(documents(texts))
     assert changed["labels"] == "mit" and 0.8 <= changed["score"] < 1 and changed["n_base"] == 0
     assert (paid["labels"], paid["score"], fragment["labels"]) == ("", 0.0, "")
@@ -40,7 +47,9 @@ def test_a_notice_may_change_a_word_but_not_a_key_phrase(documents):
 
 
 def test_own_templates_are_weighed_by_the_corpus(documents):
-    docs, templates = documents(["the end", "the wtfpl", "the"]), [phrase("own", "The WTFPL"), phrase("short", "end")]
+    docs, templates = (
+        documents(["the end", "the wtfpl", "the"]), [phrase("own", "The WTFPL"), phrase("short", "end")]
+    )
     idf = word_idf(docs, templates)
     assert idf["wtfpl"] > idf["the"] > 0
     assert [row["labels"] for row in scanned(docs, templates)] == ["short", "own", ""]
@@ -51,7 +60,9 @@ def test_own_templates_are_weighed_by_the_corpus(documents):
 def test_odd_rows_and_empty_tables_have_no_notices(odd_documents, documents):
     rows = scanned(odd_documents)
     assert len(rows) == len(odd_rows())
-    assert {(row["n_base"], row["first_word"], row["labels"], row["score"]) for row in rows} == {(0, None, "", 0.0)}
+    assert {
+        (row["n_base"], row["first_word"], row["labels"], row["score"]) for row in rows
+    } == {(0, None, "", 0.0)}
     assert scanned(documents([])) == []
 
 

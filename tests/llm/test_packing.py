@@ -28,11 +28,15 @@ def ids_of(text, tokenizer=TOKENIZER):
 
 def assert_encodes(encoder, texts, tokenizer=TOKENIZER):
     ids, lengths = encoder.encode(pa.array(texts, pa.string()))
-    assert [part.tolist() for part in np.split(ids, np.cumsum(lengths))[:-1]] == [ids_of(t, tokenizer) for t in texts]
+    assert [part.tolist() for part in np.split(ids, np.cumsum(lengths))[:-1]] == [
+        ids_of(t, tokenizer) for t in texts
+    ]
 
 
 @settings(max_examples=300)
-@given(st.lists(st.text(st.characters(max_codepoint=0x17F) | st.sampled_from(" 'stΣ́.")) | st.text(), min_size=1))
+@given(
+    st.lists(st.text(st.characters(max_codepoint=0x17F) | st.sampled_from(" 'stΣ́.")) | st.text(), min_size=1)
+)
 def test_encoding_word_by_word_gives_the_ids_of_whole_texts(texts):
     assert_encodes(ENCODER, texts)
 
@@ -73,7 +77,9 @@ def test_only_a_last_sequence_that_is_no_power_of_two_is_padded(documents, n_ids
     ids = np.frombuffer(first["ids"] + last["ids"], ID_TYPE).tolist()
     assert (first["n_tokens"], last["n_tokens"], len(ids)) == (8, n_ids - 8, 8 + last_length)
     assert Counter(ids[:n_ids]) == {ids_of("a")[0]: n_ids - 2, 1: 2} and not any(ids[n_ids:])
-    assert len([key for key, _ in groupby(each["doc_id"] for each in first["boundaries"] + last["boundaries"])]) == 2
+    assert len(
+        [key for key, _ in groupby(each["doc_id"] for each in first["boundaries"] + last["boundaries"])]
+    ) == 2
 
 
 def test_no_documents_give_no_pieces(documents):

@@ -25,7 +25,9 @@ def all_segmentations(text):
     if not text:
         yield ()
         return
-    starts = [((piece,), size) for size in range(1, len(text) + 1) if (piece := LIBRARY.piece_to_id(text[:size]))]
+    starts = [
+        ((piece,), size) for size in range(1, len(text) + 1) if (piece := LIBRARY.piece_to_id(text[:size]))
+    ]
     if not LIBRARY.piece_to_id(text[0]):
         starts.append((tuple(LIBRARY.piece_to_id(f"<0x{byte:02X}>") for byte in text[0].encode()), 1))
     for first, size in starts:
@@ -37,7 +39,9 @@ def test_each_segmentation_is_drawn_with_its_probability(text, alpha):
     paths = all_segmentations(f" {text}".replace(" ", "▁"))
     weights = {path: math.exp(alpha * MODEL.log_chances[list(path)].sum()) for path in paths}
     n_draws, total = 40_000, sum(weights.values())
-    drawn = Counter(map(tuple, MODEL.sample(pa.array([text] * n_draws), np.arange(n_draws), alpha).to_pylist()))
+    drawn = Counter(
+        map(tuple, MODEL.sample(pa.array([text] * n_draws), np.arange(n_draws), alpha).to_pylist())
+    )
     assert drawn.keys() <= weights.keys()
     for path, weight in weights.items():
         expected = n_draws * weight / total

@@ -26,7 +26,9 @@ def data_dir(sample_data):
 
 @pytest.fixture(scope="module")
 def docs(data_dir):
-    return {row["doc_id"]: row for row in sql_rows("FROM documents LEFT JOIN labels USING (doc_id)", data_dir)}
+    return {
+        row["doc_id"]: row for row in sql_rows("FROM documents LEFT JOIN labels USING (doc_id)", data_dir)
+    }
 
 
 def fold_of(row, n_folds):
@@ -50,7 +52,9 @@ def test_a_query_matches_its_sql(spark, data_dir, query, sql):
 
 def test_packed_pieces_carry_the_checksums_of_their_ids(spark, data_dir, docs):
     tokenizer = Tokenizer.from_buffer(tokenizer_file(queries.WORD_TOKENIZER))
-    ids = {key: [*tokenizer.encode(doc["text"], add_special_tokens=False).ids, 1] for key, doc in docs.items()}
+    ids = {
+        key: [*tokenizer.encode(doc["text"], add_special_tokens=False).ids, 1] for key, doc in docs.items()
+    }
     pieces = rows_of(queries.packed_pieces(spark, data_dir))
     assert sum(piece["length"] for piece in pieces) == sum(map(len, ids.values()))
     for piece in pieces:
@@ -60,8 +64,13 @@ def test_packed_pieces_carry_the_checksums_of_their_ids(spark, data_dir, docs):
 
 def test_every_page_is_read_back(spark, data_dir):
     pages = sql_rows("FROM pages", data_dir)
-    expected = {page["page_id"]: base64.b32encode(hashlib.sha1(page["html"].encode()).digest()).decode() for page in pages}
-    assert dict(queries.page_archive(spark, data_dir).select("page_id", "payload_digest").collect()) == expected
+    expected = {
+        page["page_id"]: base64.b32encode(hashlib.sha1(page["html"].encode()).digest()).decode()
+        for page in pages
+    }
+    assert dict(
+        queries.page_archive(spark, data_dir).select("page_id", "payload_digest").collect()
+    ) == expected
 
 
 def test_held_out_texts_are_likelier_under_the_model_than_under_the_baseline(spark, data_dir, docs):
@@ -79,12 +88,18 @@ def test_every_segmentation_is_lossless(spark, data_dir, docs):
 def test_held_out_languages_are_right(spark, data_dir, docs):
     rows = [row for row in rows_of(queries.document_languages(spark, data_dir)) if row["held_out"]]
     assert {fold_of(row, 4) for row in rows} == {2}
-    assert np.mean([row["lang_pred"] == docs[row["doc_id"]]["lang"] and row["accepted"] for row in rows]) > 0.97
+    assert np.mean(
+        [row["lang_pred"] == docs[row["doc_id"]]["lang"] and row["accepted"] for row in rows]
+    ) > 0.97
 
 
 def test_held_out_quality_beats_the_commonest_label(spark, data_dir, docs):
     rows = [row for row in rows_of(queries.document_quality(spark, data_dir)) if row["held_out"]]
-    pairs = [(row["predicted"], docs[row["doc_id"]]["quality"]) for row in rows if docs[row["doc_id"]]["quality"] is not None]
+    pairs = [
+        (row["predicted"], docs[row["doc_id"]]["quality"])
+        for row in rows
+        if docs[row["doc_id"]]["quality"] is not None
+    ]
     n_wrong = sum(predicted != label for predicted, label in pairs)
     assert n_wrong < 0.6 * min(Counter(label for _, label in pairs).values())
 
@@ -97,8 +112,12 @@ def test_each_stage_removes_what_it_should_and_keeps_clean_documents(spark, data
         data_dir,
     )[0]["text"]
     # Made-up rows: no letters, junk, a near copy, and one without a text.
-    planted = {-1: "123 456 " * 40, -2: prose(pick, 200).replace(" ", "### "), 9_001: f"{clean} end", None: None}
-    current = table.union(spark.createDataFrame([(*row, None, None, None) for row in planted.items()], table.schema))
+    planted = {
+        -1: "123 456 " * 40, -2: prose(pick, 200).replace(" ", "### "), 9_001: f"{clean} end", None: None
+    }
+    current = table.union(
+        spark.createDataFrame([(*row, None, None, None) for row in planted.items()], table.schema)
+    )
     left = []
     for _, stage in corpus_pipeline.STAGES[:-1]:
         current = spark.createDataFrame(stage(spark, current, data_dir).toArrow())

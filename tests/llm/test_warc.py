@@ -20,13 +20,23 @@ TRICKY = "é😀\r\n\r\nWARC/1.1\r\nContent-Length: 3\r\n\r\n"
 
 
 def plain_record(kind: str, block: bytes, more: str = "") -> bytes:
-    return f"WARC/1.0\r\nwarc-type: {kind}\r\n{more}Content-Length: {len(block)}\r\n\r\n".encode() + block + b"\r\n\r\n"
+    return (
+        f"WARC/1.0\r\nwarc-type: {kind}\r\n{more}Content-Length: {len(block)}\r\n\r\n".encode()
+        + block
+        + b"\r\n\r\n"
+    )
 
 
 RECORDS = [
     plain_record("warcinfo", b""),
-    plain_record("response", b"HTTP/1.1 404 Gone\r\n\r\nbody", "Content-Type: application/http\r\nWARC-Target-URI: http://a\r\n"),
-    plain_record("resource", bytes(range(256)) * 9_000, "WARC-Target-URI: http://b\r\nNote: two\r\n lines\r\n"),
+    plain_record(
+        "response",
+        b"HTTP/1.1 404 Gone\r\n\r\nbody",
+        "Content-Type: application/http\r\nWARC-Target-URI: http://a\r\n",
+    ),
+    plain_record(
+        "resource", bytes(range(256)) * 9_000, "WARC-Target-URI: http://b\r\nNote: two\r\n lines\r\n"
+    ),
 ]
 LAYOUTS = {
     "plain.warc": b"".join(RECORDS),
@@ -39,11 +49,19 @@ def records_in(content, wanted=lambda headers: True):
     return list(read_records(io.BufferedReader(io.BytesIO(content)), wanted, True))
 
 
-@pytest.mark.parametrize(("min_bytes", "originals"), [(0, {9: "2", 3: "2", None: "2", 5: "4"}), (1, {9: "2", 3: "2", None: "2"})])
+@pytest.mark.parametrize(
+    ("min_bytes", "originals"), [(0, {9: "2", 3: "2", None: "2", 5: "4"}), (1, {9: "2", 3: "2", None: "2"})]
+)
 def test_pages_come_back_and_equal_payloads_are_stored_once(spark, tmp_path, min_bytes, originals):
-    pages = [(9, "http://a", TRICKY), (2, "http://b\r\nPage-ID: 7", TRICKY), (3, None, TRICKY), (None, "u", TRICKY)]
+    pages = [
+        (9, "http://a", TRICKY), (2, "http://b\r\nPage-ID: 7", TRICKY), (3, None, TRICKY), (None, "u", TRICKY)
+    ]
     pages += [(4, "u", None), (5, "u", ""), (6, "u", "long " * 500_000), (7, "u", "x"), (7, "u", "x")]
-    archive_pages(spark.createDataFrame([(*page, "x", "y") for page in pages], PAGES), str(tmp_path), min_revisit_bytes=min_bytes)
+    archive_pages(
+        spark.createDataFrame([(*page, "x", "y") for page in pages], PAGES),
+        str(tmp_path),
+        min_revisit_bytes=min_bytes,
+    )
     expected = [
         {
             "page_id": page_id and str(page_id),
@@ -55,7 +73,9 @@ def test_pages_come_back_and_equal_payloads_are_stored_once(spark, tmp_path, min
         for page_id, _, html in pages
     ]
     assert_same_rows(rows_of(archived_pages(spark, str(tmp_path)).drop("target_uri")), expected)
-    assert b"".join(gzip.decompress(file.read_bytes()) for file in tmp_path.iterdir()).count(TRICKY.encode()) == 1
+    assert b"".join(
+        gzip.decompress(file.read_bytes()) for file in tmp_path.iterdir()
+    ).count(TRICKY.encode()) == 1
 
 
 def test_no_pages_give_an_empty_archive(spark, tmp_path):
@@ -78,7 +98,9 @@ def test_an_unwanted_payload_is_not_inflated():
     skipped = bytearray(encode_record({"WARC-Type": "resource"}, hashlib.shake_128().digest(100_000)))
     skipped[50_000:60_000] = bytes(10_000)
     content = bytes(skipped) + encode_record({"WARC-Type": "response"}, b"kept")
-    assert [each.block for each in records_in(content, lambda headers: headers["warc-type"] == "response")] == [b"kept"]
+    assert [
+        each.block for each in records_in(content, lambda headers: headers["warc-type"] == "response")
+    ] == [b"kept"]
     with pytest.raises(DamagedArchive):
         records_in(content)
 
@@ -86,7 +108,9 @@ def test_an_unwanted_payload_is_not_inflated():
 def test_header_filters_are_pushed_and_files_are_grouped_by_size(tmp_path):
     for name in ("a.warc", "b.warc", "c.warc", "_pending-d.warc", "e.txt"):
         (tmp_path / name).write_bytes(RECORDS[0])
-    warc = WarcSource({"path": str(tmp_path), "partitionBytes": str(2 * len(RECORDS[0])), "fixedFilters": "true"})
+    warc = WarcSource(
+        {"path": str(tmp_path), "partitionBytes": str(2 * len(RECORDS[0])), "fixedFilters": "true"}
+    )
     reader, on_payload = warc.reader(warc.schema()), source.IsNotNull(("payload",))
     assert reader.pushFilters([source.EqualTo(("record_type",), "response"), on_payload]) == [on_payload]
     assert [len(part.paths) for part in reader.partitions()] == [2, 1]
@@ -96,7 +120,11 @@ def test_pushed_filters_keep_what_spark_would_keep(spark, tmp_path):
     for name, content in LAYOUTS.items():
         (tmp_path / name).write_bytes(content)
     uri = F.col("target_uri")
-    for condition, n_kept in [(uri != "http://a", 3), (uri.isNull(), 3), (uri.startswith("http") & (F.col("content_length") < 99), 3)]:
+    for condition, n_kept in [
+        (uri != "http://a", 3),
+        (uri.isNull(), 3),
+        (uri.startswith("http") & (F.col("content_length") < 99), 3),
+    ]:
         assert read_warc(spark, str(tmp_path), condition).count() == n_kept
     responses = read_warc(spark, str(tmp_path), F.col("record_type").isin("response", "request"))
     assert "In(record_type" in responses._jdf.queryExecution().executedPlan().toString()
@@ -105,7 +133,9 @@ def test_pushed_filters_keep_what_spark_would_keep(spark, tmp_path):
 
 def test_filters_of_one_use_do_not_reach_another(spark, tmp_path):
     (tmp_path / "a.warc").write_bytes(LAYOUTS["plain.warc"])
-    for records in (read_warc(spark, str(tmp_path), "record_type <> 'x'"), spark.read.format("warc").load(str(tmp_path))):
+    for records in (
+        read_warc(spark, str(tmp_path), "record_type <> 'x'"), spark.read.format("warc").load(str(tmp_path))
+    ):
         assert [records.where("record_type = 'response'").count(), records.count()] == [1, 3]
 
 

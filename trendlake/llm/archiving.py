@@ -22,12 +22,16 @@ _HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nConte
 def base32_digest(sha1: Column) -> Column:
     """Respell a hexadecimal SHA-1 in the base 32 of RFC 4648, 40 bits at a time."""
     parts = (F.lpad(F.conv(F.substring(sha1, start, 10), 16, 32), 8, "0") for start in (1, 11, 21, 31))
-    return F.translate(F.concat(*parts), string.digits + string.ascii_uppercase[:22], string.ascii_uppercase + "234567")
+    return F.translate(
+        F.concat(*parts), string.digits + string.ascii_uppercase[:22], string.ascii_uppercase + "234567"
+    )
 
 
 def _record_id(page: Column, sha1: Column) -> Column:
     """A name-based UUID, so that a retried task and a revisit both arrive at the same id."""
-    digits = F.md5(F.to_json(F.struct(page["page_id"].alias("id"), page["url"].alias("url"), sha1.alias("sha1"))))
+    digits = F.md5(
+        F.to_json(F.struct(page["page_id"].alias("id"), page["url"].alias("url"), sha1.alias("sha1")))
+    )
     return F.regexp_replace(digits, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>")
 
 
@@ -101,10 +105,17 @@ def archived_pages(spark: SparkSession, path: str, **options: str) -> DataFrame:
             evaluated_once(F.sha1("payload")).alias("sha1"),
         )
     )
-    headers = read_warc(spark, path, "record_type = 'revisit'", extraHeaders="Page-ID", payloads="false", **options)
+    headers = read_warc(
+        spark, path, "record_type = 'revisit'", extraHeaders="Page-ID", payloads="false", **options
+    )
     revisits = headers.select("page_id", "target_uri", "record_type", F.col("refers_to").alias("record_id"))
     originals = responses.select("record_id", F.col("page_id").alias("refers_to"), "payload_bytes", "sha1")
     resolved = join_per_key(revisits, originals.dropDuplicates(["record_id"]), ["record_id"], "left")
     return responses.unionByName(resolved, allowMissingColumns=True).select(
-        "page_id", "payload_bytes", base32_digest(F.col("sha1")).alias("payload_digest"), "record_type", "refers_to", "target_uri"
+        "page_id",
+        "payload_bytes",
+        base32_digest(F.col("sha1")).alias("payload_digest"),
+        "record_type",
+        "refers_to",
+        "target_uri",
     )

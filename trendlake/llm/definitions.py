@@ -36,13 +36,15 @@ WITH RECURSIVE items AS (SELECT vec_id AS id, label, embedding::DOUBLE[] AS vect
     SELECT x.id AS a, y.id AS b FROM usable x JOIN usable y ON x.label = y.label AND x.id <> y.id
     WHERE list_cosine_similarity(x.vector, y.vector) >= 0.93
 ), {_COMPONENTS}
-SELECT id AS vec_id, (SELECT count(*) FROM links WHERE a = id) AS n_links, component_id, id = component_id AS kept
+SELECT id AS vec_id, (SELECT count(*) FROM links WHERE a = id) AS n_links,
+       component_id, id = component_id AS kept
 FROM components
 """
 
 BASE_LICENSE_PLACES = rf"""
 WITH texts AS (
-    SELECT doc_id, regexp_extract_all({_LOWER_ASCII}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words FROM documents
+    SELECT doc_id, regexp_extract_all({_LOWER_ASCII}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
+    FROM documents
 ), phrases (label, phrase) AS (
     VALUES ('mit', ['under', 'the', 'mit', 'license']), ('apache-2', ['apache', 'license', 'version', '2']),
            ('cc-by-nc', ['cc', 'by', 'nc'])
@@ -59,7 +61,8 @@ FROM texts LEFT JOIN places USING (doc_id) GROUP BY doc_id
 BASE_QUALITY_COUNTS = f"""
 WITH texts AS (
     SELECT doc_id, coalesce(text, '') AS text, regexp_extract_all(coalesce(text, ''), {_WORD}) AS words,
-           [line FOR line IN string_split(coalesce(text, ''), chr(10)) IF regexp_matches(line, {_WORD})] AS lines
+           [line FOR line IN string_split(coalesce(text, ''), chr(10))
+            IF regexp_matches(line, {_WORD})] AS lines
     FROM documents
 ), windows AS (
     SELECT doc_id, start, count(*) OVER (PARTITION BY doc_id, three) AS n_found
@@ -70,7 +73,8 @@ WITH texts AS (
     WHERE n_found > 1 GROUP BY doc_id
 )
 SELECT doc_id, len(words) AS n_words, coalesce(length(array_to_string(words, '')), 0) AS word_chars,
-       len(regexp_extract_all(text, '[#*$%&|<>]')) AS n_symbols, len(lines) - list_unique(lines)::BIGINT AS n_dup_lines,
+       len(regexp_extract_all(text, '[#*$%&|<>]')) AS n_symbols,
+       len(lines) - list_unique(lines)::BIGINT AS n_dup_lines,
        coalesce(n, 0) AS n_repeat_words, n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed
 FROM texts LEFT JOIN repeats USING (doc_id)
 """

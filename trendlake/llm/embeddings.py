@@ -64,7 +64,9 @@ def _with_codes(nodes: DataFrame, bits: int, n_tables: int, seed: int) -> DataFr
     """Add each vector's sign code for every table."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (whole[start : start + 2048] for whole in batches for start in range(0, len(whole), 2048)):
+        for batch in (
+            whole[start : start + 2048] for whole in batches for start in range(0, len(whole), 2048)
+        ):
             values, offsets = _unit_vectors(batch["vector"])
             dimensions, codes = np.diff(offsets), np.zeros((batch.num_rows, n_tables), np.int32)
             for dimension in np.unique(dimensions).tolist():
@@ -147,12 +149,18 @@ def similar_vectors(
     nodes = materialize(
         rows.where(F.col("content").isNotNull())
         .groupBy("content", "scope")
-        .agg(F.min("vec_id").alias("least_id"), F.count("*").alias("n_copies"), F.first("vector").alias("vector"))
+        .agg(
+            F.min("vec_id").alias("least_id"),
+            F.count("*").alias("n_copies"),
+            F.first("vector").alias("vector"),
+        )
         .withColumn("node", F.monotonically_increasing_id())
     )
     largest = nodes.groupBy("scope").count().agg(F.max("count")).first()[0] or 0
     bits, n_tables = plan_tables(largest, min_cosine, max_miss)
-    coded = materialize(_with_codes(nodes.select("node", "scope", "n_copies", "vector"), bits, n_tables, seed))
+    coded = materialize(
+        _with_codes(nodes.select("node", "scope", "n_copies", "vector"), bits, n_tables, seed)
+    )
     members = coded.select("*", F.posexplode("codes").alias("table", "code")).withColumns(
         {
             "group": F.xxhash64("scope", "table", "code"),

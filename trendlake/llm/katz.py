@@ -24,7 +24,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendlake.functions.columns import column
-from trendlake.llm.arrays import count_runs, find, hash_strings, mix, offsets_of, owners_of, reduce_runs, split_words
+from trendlake.llm.arrays import (
+    count_runs,
+    find,
+    hash_strings,
+    mix,
+    offsets_of,
+    owners_of,
+    reduce_runs,
+    split_words,
+)
 from trendlake.llm.batches import map_batches, text_slices, whole_text
 from trendlake.llm.katz_math import Unigrams, context_logs, freed_by_discounts, freed_from
 from trendlake.llm.shards import BLOCK_SCHEMA, block_rows, by_shard, pack, scatter, shard_blocks, unpack
@@ -94,7 +103,9 @@ class PairCounts:
         keys, totals = np.unique(rows._keys, return_counts=True)
         several = counts > 1
         np.add.at(totals, np.searchsorted(keys, rows._keys[several]), counts[several] - 1)
-        ids = np.concatenate(([0], rows._tail, np.arange(max(contexts.max(initial=0), words.max(initial=0)) + 1)))
+        ids = np.concatenate(
+            ([0], rows._tail, np.arange(max(contexts.max(initial=0), words.max(initial=0)) + 1))
+        )
         return np.stack((ids[keys & 0xFFFFFFFF], ids[keys >> 32], totals))
 
     def of_pairs(self, contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
@@ -167,7 +178,11 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, codes, _ = _hashed_tokens(batch["text"])
         found = pa.table({"word": hashes, "count": np.bincount(codes, minlength=len(hashes))})
         counted = pa.concat_tables([counted, found]) if counted else found
-        counted = counted.group_by("word", use_threads=False).aggregate([("count", "sum")]).rename_columns(["word", "count"])
+        counted = (
+            counted.group_by("word", use_threads=False)
+            .aggregate([("count", "sum")])
+            .rename_columns(["word", "count"])
+        )
         if len(counted) > _MERGE_ROWS:
             yield from counted.to_batches()
             counted = None
@@ -180,12 +195,16 @@ def _head_and_unigrams(texts: DataFrame, head_words: int) -> tuple[Head, Unigram
     # N tokens have at most the root of 2 N different counts.
     histogram = dict(vocabulary.groupBy("count").agg(F.count("*")).collect())
     common = vocabulary.where(F.col("count") >= _least_kept_count(histogram, head_words)).toArrow()
-    hashes, counts = (values.to_numpy() for values in common.sort_by([("count", "descending"), ("word", "ascending")]))
+    hashes, counts = (
+        values.to_numpy() for values in common.sort_by([("count", "descending"), ("word", "ascending")])
+    )
     ranks = np.argsort(hashes)
     return Head(hashes[ranks], ranks, counts), Unigrams.from_histogram(histogram)
 
 
-def _count_pairs(head: Broadcast, n_shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_pairs(
+    head: Broadcast, n_shards: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches):
         contexts, words, _ = head.value.pairs(batch["text"])
         counted = PairCounts.summed(contexts, words, np.ones(len(words), np.int64))
@@ -260,32 +279,50 @@ def train_katz(
     head, unigrams = _head_and_unigrams(texts, head_words)
     n_shards, shared_head = unigrams.n_tokens // tokens_per_shard + 1, broadcast(head)
 
-    counted = by_shard(map_batches(texts, partial(_count_pairs, shared_head, n_shards), BLOCK_SCHEMA), n_shards)
-    pairs = materialize(map_batches(counted, _merge_pairs, f"{BLOCK_SCHEMA}, histogram array<struct<count long, n_pairs long>>"))
+    counted = by_shard(
+        map_batches(texts, partial(_count_pairs, shared_head, n_shards), BLOCK_SCHEMA), n_shards
+    )
+    pairs = materialize(
+        map_batches(
+            counted, _merge_pairs, f"{BLOCK_SCHEMA}, histogram array<struct<count long, n_pairs long>>"
+        )
+    )
     histogram = dict(pairs.select(F.inline("histogram")).groupBy("count").sum("n_pairs").collect())
     pairs, freed = pairs.drop("histogram"), freed_by_discounts(histogram)
 
     parts = map_batches(pairs, partial(_context_parts, shared_head, unigrams, freed, n_shards), BLOCK_SCHEMA)
-    contexts = materialize(map_batches(by_shard(parts, n_shards), _merge_contexts, "context long, log_total double, log_alpha double"))
+    contexts = materialize(
+        map_batches(
+            by_shard(parts, n_shards), _merge_contexts, "context long, log_total double, log_alpha double"
+        )
+    )
 
     of_head = contexts.where(F.col("context") >= 0).toArrow().sort_by("context")
     common_pairs = partial(_common_pairs, _least_kept_count(histogram, head_pairs))
     common = map_batches(pairs, common_pairs, "context long, word long, count long").toArrow()
     common = PairCounts.summed(*(values.to_numpy() for values in common))
     logs = (of_head[name].to_numpy() for name in ("log_total", "log_alpha"))
-    return KatzModel(pairs, contexts, n_shards, shared_head, broadcast(_Common(unigrams, freed, common, *logs)))
+    return KatzModel(
+        pairs, contexts, n_shards, shared_head, broadcast(_Common(unigrams, freed, common, *logs))
+    )
 
 
-def _log_chances(common: _Common, contexts: np.ndarray, pair_counts: np.ndarray, word_counts: np.ndarray) -> np.ndarray:
+def _log_chances(
+    common: _Common, contexts: np.ndarray, pair_counts: np.ndarray, word_counts: np.ndarray
+) -> np.ndarray:
     """log10 P(word | context) for each token. The factor of a tail context is left for a join."""
     seen, in_head = pair_counts > 0, contexts >= 0
-    chances = np.where(seen, pair_counts - freed_from(pair_counts, common.freed), common.unigrams.chances(word_counts))
+    chances = np.where(
+        seen, pair_counts - freed_from(pair_counts, common.freed), common.unigrams.chances(word_counts)
+    )
     logs, known = np.log10(chances), contexts[in_head]
     logs[in_head] += np.where(seen[in_head], -common.log_totals[known], common.log_alphas[known])
     return logs
 
 
-def _occurrences(head: Broadcast, shared: Broadcast, n_shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _occurrences(
+    head: Broadcast, shared: Broadcast, n_shards: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Score what the common parts of the model can, and send the other tokens to their shards."""
     common = shared.value
     common_pairs = PairCounts(*common.pairs)
@@ -297,7 +334,12 @@ def _occurrences(head: Broadcast, shared: Broadcast, n_shards: int, batches: Ite
         here, scores = pair_counts > 0, np.zeros(len(words))
         scores[here] = _log_chances(common, contexts[here], pair_counts[here], word_counts[here])
         base = common.unigrams.add_half_logs(word_counts) * in_head
-        sums = (keys, lengths, count_runs(in_head, lengths), *(reduce_runs(np.add, each, lengths) for each in (base, scores)))
+        sums = (
+            keys,
+            lengths,
+            count_runs(in_head, lengths),
+            *(reduce_runs(np.add, each, lengths) for each in (base, scores)),
+        )
         yield block_rows(_shard_of(keys[:1], n_shards), _SUMS, [pack(sums)])
         sent = (keys[owners_of(lengths)[~here]], contexts[~here], words[~here])
         yield scatter(_pair_shards(*sent[1:], n_shards), sent, _OCCURRENCES)
@@ -308,7 +350,9 @@ def _terms(size: int, **given: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch(zeros | given)
 
 
-def _score_shard(head: Broadcast, shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _score_shard(
+    head: Broadcast, shared: Broadcast, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Terms that add up to each text's figures. Those with a tail `context` still need its factor."""
     common = shared.value
     for _, blocks in shard_blocks(batches):
@@ -319,24 +363,40 @@ def _score_shard(head: Broadcast, shared: Broadcast, batches: Iterator[pa.Record
             elif kind == _SUMS:
                 keys, n_tokens, n_known = columns[:3]
                 base, score = columns[3:].view(np.float64)
-                yield _terms(len(keys), key=keys, n_texts=np.ones_like(keys), n_tokens=n_tokens, n_known=n_known, base_score=base, score=score)
+                yield _terms(
+                    len(keys),
+                    key=keys,
+                    n_texts=np.ones_like(keys),
+                    n_tokens=n_tokens,
+                    n_known=n_known,
+                    base_score=base,
+                    score=score,
+                )
             else:
                 keys, contexts, words = columns
-                pair_counts, word_counts = pairs.of_pairs(contexts, words), _counts_of_words(words, *known_words)
+                pair_counts, word_counts = (
+                    pairs.of_pairs(contexts, words), _counts_of_words(words, *known_words)
+                )
                 starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
                 yield _terms(
                     len(starts),
                     key=keys[starts],
                     n_known=np.add.reduceat((words < 0) & (word_counts > 0), starts, dtype=np.int64),
-                    base_score=np.add.reduceat(common.unigrams.add_half_logs(word_counts) * (words < 0), starts),
+                    base_score=np.add.reduceat(
+                        common.unigrams.add_half_logs(word_counts) * (words < 0), starts
+                    ),
                     score=np.add.reduceat(_log_chances(common, contexts, pair_counts, word_counts), starts),
                 )
                 tail = contexts < 0
                 seen = (pair_counts[tail] > 0).astype(np.int64)
-                yield _terms(len(seen), key=keys[tail], context=contexts[tail], n_seen=seen, n_unseen=1 - seen)
+                yield _terms(
+                    len(seen), key=keys[tail], context=contexts[tail], n_seen=seen, n_unseen=1 - seen
+                )
 
 
-def score_texts(docs: DataFrame, model: KatzModel, *, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def score_texts(
+    docs: DataFrame, model: KatzModel, *, id_column: str = "doc_id", text_column: str = "text"
+) -> DataFrame:
     """One row per input row: `doc_id`, `n_tokens`, `n_known`, `base_score`, `score` and `perplexity`.
 
     `score` is the model's log10 probability of the whole text and its end, and `base_score` that of
@@ -347,15 +407,23 @@ def score_texts(docs: DataFrame, model: KatzModel, *, id_column: str = "doc_id",
     """
     text = whole_text(text_column)
     texts = docs.select(column(id_column).alias("doc_id"), F.xxhash64(text).alias("key"), text.alias("text"))
-    sent = map_batches(texts.drop("doc_id"), partial(_occurrences, model.head, model.common, model.n_shards), BLOCK_SCHEMA)
+    sent = map_batches(
+        texts.drop("doc_id"), partial(_occurrences, model.head, model.common, model.n_shards), BLOCK_SCHEMA
+    )
     schema = ", ".join(f"{name} {'double' if name.endswith('score') else 'long'}" for name in _TERMS)
     shards = by_shard(model.pairs.unionByName(sent), model.n_shards)
-    terms = materialize(map_batches(shards, partial(_score_shard, model.head, model.common), schema), compression="zstd")
+    terms = materialize(
+        map_batches(shards, partial(_score_shard, model.head, model.common), schema), compression="zstd"
+    )
 
     # A context that was never seen has no row: it backs off with the weight 1.
     waiting = terms.where(F.col("context") < 0).select("key", "context", "n_seen", "n_unseen")
     factor = F.col("n_unseen") * F.col("log_alpha") - F.col("n_seen") * F.col("log_total")
-    factors = join_per_key(waiting, model.contexts.where(F.col("context") < 0), ["context"]).select("key", factor.alias("score"))
+    factors = (
+        join_per_key(
+            waiting, model.contexts.where(F.col("context") < 0), ["context"]
+        ).select("key", factor.alias("score"))
+    )
     all_terms = terms.where(F.col("context") == 0).unionByName(factors, allowMissingColumns=True)
     # Copies of a text share its key, and each has added the same terms.
     copies = F.sum("n_texts")

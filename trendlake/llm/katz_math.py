@@ -65,7 +65,9 @@ class Unigrams(NamedTuple):
         return np.log10((counts + 0.5) / (self.n_tokens + 0.5 * (self.n_words + 1)))
 
 
-def context_logs(totals: np.ndarray, freed: np.ndarray, lower_mass: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def context_logs(
+    totals: np.ndarray, freed: np.ndarray, lower_mass: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """log10 of total(v) and of alpha(v). `lower_mass` is the sum of P(w) over the words seen after v."""
     totals, freed = with_reserve(totals, freed)
     return np.log10(totals), np.log10(freed / totals / (1 - lower_mass))

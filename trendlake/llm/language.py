@@ -15,7 +15,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendlake.functions.columns import column
-from trendlake.llm.arrays import count_runs, mix, offsets_of, owners_of, ranges, raw_bytes, reduce_runs, split_words
+from trendlake.llm.arrays import (
+    count_runs,
+    mix,
+    offsets_of,
+    owners_of,
+    ranges,
+    raw_bytes,
+    reduce_runs,
+    split_words,
+)
 from trendlake.llm.batches import text_function, unused_name, whole_text
 from trendlake.session import materialize
 
@@ -76,7 +85,9 @@ class LanguageModel(NamedTuple):
         buckets, by_word = _subwords(words.vocabulary)
         counts = count_runs(by_word[words.codes], words.lengths)
         sums = [
-            reduce_runs(np.add, reduce_runs(np.add, row[buckets], by_word, np.float64)[words.codes], words.lengths)
+            reduce_runs(
+                np.add, reduce_runs(np.add, row[buckets], by_word, np.float64)[words.codes], words.lengths
+            )
             for row in (*self.bucket_logits, self.trained)
         ]
         means = np.column_stack(sums) / np.maximum(counts, 1)[:, None]
@@ -94,22 +105,34 @@ class LanguageModel(NamedTuple):
         names = np.where(has_letter, np.array(self.languages)[chances.argmax(axis=1)], UNDETERMINED)
         scores = chances.max(axis=1) * np.minimum(familiar / _FAMILIAR_SHARE, 1) * has_letter
         accepted = (names != UNDETERMINED) & (scores >= self.min_confidence)
-        return pa.StructArray.from_arrays([pa.array(names.tolist(), pa.string()), scores, accepted], ["lang", "score", "accepted"])
+        return pa.StructArray.from_arrays(
+            [pa.array(names.tolist(), pa.string()), scores, accepted], ["lang", "score", "accepted"]
+        )
 
 
 def _sample(labelled: DataFrame, max_chars: int) -> pa.Table:
     """Distinct whole texts drawn by their hash, up to an equal share of `max_chars` per language."""
-    sized = labelled.withColumns({"size": F.length("text"), "draw": F.pmod(F.xxhash64("text"), F.lit(2**53)) / 2**53})
+    sized = labelled.withColumns(
+        {"size": F.length("text"), "draw": F.pmod(F.xxhash64("text"), F.lit(2**53)) / 2**53}
+    )
     sized = sized.where(F.col("size").between(1, max_chars // 8))
-    totals = materialize(sized.groupBy("lang").agg(F.sum("size").alias("total"), F.min("draw").alias("first")))
+    totals = materialize(
+        sized.groupBy("lang").agg(F.sum("size").alias("total"), F.min("draw").alias("first"))
+    )
     n_languages = totals.count()
     if n_languages * N_BUCKETS * 4 > 256 << 20:
         raise ValueError(f"A model of {n_languages} languages would be too large to broadcast")
     share = max_chars // max(n_languages, 1)
-    likely = sized.join(F.broadcast(totals), "lang").where(F.col("draw") <= F.col("first") + 2 * share / F.col("total"))
+    likely = (
+        sized.join(F.broadcast(totals), "lang").where(
+            F.col("draw") <= F.col("first") + 2 * share / F.col("total")
+        )
+    )
     before = F.sum("size").over(Window.partitionBy("lang").orderBy("draw")) - F.col("size")
     drawn = likely.select("lang", "draw", "size", "text").distinct().withColumn("before", before)
-    return drawn.where(F.col("before") < share).toArrow().sort_by([("lang", "ascending"), ("draw", "ascending")])
+    return (
+        drawn.where(F.col("before") < share).toArrow().sort_by([("lang", "ascending"), ("draw", "ascending")])
+    )
 
 
 def _passages(texts: list[str], random: np.random.Generator) -> tuple[pa.Array, np.ndarray]:
@@ -123,7 +146,9 @@ def _passages(texts: list[str], random: np.random.Generator) -> tuple[pa.Array,
     return pa.array(passages, pa.string()), owners_of(counts)
 
 
-def _descend(passages: pa.Array, classes: np.ndarray, n_classes: int, epochs: int, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+def _descend(
+    passages: pa.Array, classes: np.ndarray, n_classes: int, epochs: int, random: np.random.Generator
+) -> tuple[np.ndarray, np.ndarray]:
     """Fit embeddings and softmax weights on mini-batches. Returns their product and the buckets met."""
     words = split_words(passages)
     buckets, by_word = _subwords(words.vocabulary)
@@ -135,11 +160,18 @@ def _descend(passages: pa.Array, classes: np.ndarray, n_classes: int, epochs: in
     for rate in np.linspace(_LEARNING_RATE, 0, n_steps, endpoint=False, dtype=np.float32):
         batch = random.integers(len(classes), size=_BATCH_SIZE)
         codes = words.codes[ranges(passage_starts[batch], words.lengths[batch])]
-        grams, counts = buckets[ranges(word_starts[codes], by_word[codes])], count_runs(by_word[codes], words.lengths[batch])
+        grams, counts = (
+            buckets[ranges(word_starts[codes], by_word[codes])],
+            count_runs(by_word[codes], words.lengths[batch]),
+        )
         used = np.flatnonzero(np.bincount(grams))
         slots[used], trained[used] = np.arange(len(used)), True
         cells = np.bincount(owners_of(counts) * len(used) + slots[grams], minlength=_BATCH_SIZE * len(used))
-        shares = cells.reshape(_BATCH_SIZE, -1).astype(np.float32) / np.maximum(counts, 1)[:, None].astype(np.float32)
+        shares = (
+            cells.reshape(
+                _BATCH_SIZE, -1
+            ).astype(np.float32) / np.maximum(counts, 1)[:, None].astype(np.float32)
+        )
         hidden = shares @ embeddings[used]
         errors = -_softmax(hidden @ weights)
         errors[np.arange(_BATCH_SIZE), classes[batch]] += 1
@@ -149,7 +181,9 @@ def _descend(passages: pa.Array, classes: np.ndarray, n_classes: int, epochs: in
     return np.ascontiguousarray((embeddings @ weights * trained[:, None]).T), trained
 
 
-def _calibrate(model: LanguageModel, passages: pa.Array, classes: np.ndarray, min_precision: float) -> LanguageModel:
+def _calibrate(
+    model: LanguageModel, passages: pa.Array, classes: np.ndarray, min_precision: float
+) -> LanguageModel:
     """Choose the temperature with the least log loss, then the lowest confidence that is precise enough."""
     logits, counts, _ = model.mean_logits(passages)
     logits, classes, counts = logits[counts > 0], classes[counts > 0], counts[counts > 0]
@@ -186,7 +220,9 @@ def train_language_model(
     an eighth of that bound. Every fifth text is held back for calibration: of its passages that
     the model accepts, `min_precision` are right. Without labelled text the model knows only 'und'.
     """
-    labelled = docs.select(column(lang_column).cast("string").alias("lang"), whole_text(text_column).alias("text"))
+    labelled = docs.select(
+        column(lang_column).cast("string").alias("lang"), whole_text(text_column).alias("text")
+    )
     sample = _sample(labelled.dropna(), max_sample_chars)
     if not sample.num_rows:
         return LanguageModel([UNDETERMINED], np.zeros((1, N_BUCKETS), np.float32), np.zeros(N_BUCKETS, bool))
@@ -217,4 +253,8 @@ def identified_language(docs: DataFrame, model: LanguageModel, text_column: str
 def keep_identified(docs: DataFrame, model: LanguageModel, text_column: str = "text") -> DataFrame:
     """The rows whose language the model accepts, with all their columns unchanged."""
     name = unused_name(docs, "identified")
-    return docs.withColumn(name, identified_language(docs, model, text_column)).where(F.col(name)["accepted"]).drop(name)
+    return (
+        docs.withColumn(name, identified_language(docs, model, text_column))
+        .where(F.col(name)["accepted"])
+        .drop(name)
+    )

@@ -27,7 +27,9 @@ WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 INDEXED_WORDS = 4
 
 _LOWER_ASCII = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
-_TEMPLATE_TYPE = "label string, is_base boolean, terms array<struct<word string, weight double, is_key boolean>>"
+_TEMPLATE_TYPE = (
+    "label string, is_base boolean, terms array<struct<word string, weight double, is_key boolean>>"
+)
 
 
 def _words_of(wording: str) -> list[str]:
@@ -99,7 +101,9 @@ def _votes(words: Column, postings: Mapping[str, list[int]], n_templates: int) -
 
 
 def _agreed(votes: Column) -> Column:
-    return F.array_distinct(F.filter(votes, lambda vote, place: (vote >= 0) & (vote == F.get(votes, place + 1))))
+    return F.array_distinct(
+        F.filter(votes, lambda vote, place: (vote >= 0) & (vote == F.get(votes, place + 1)))
+    )
 
 
 def _laid_over(words: Column, table: Column, n_templates: int, candidate: Column) -> Column:
@@ -147,13 +151,19 @@ def scan_licenses(
     """
     idf = word_idf(docs, templates, text_column)
     table, n_templates, words = _template_table(templates, idf), len(templates), F.col("words")
-    laid_over = F.transform(_agreed(F.col("votes")), lambda found: _laid_over(words, table, n_templates, found))
+    laid_over = F.transform(
+        _agreed(F.col("votes")), lambda found: _laid_over(words, table, n_templates, found)
+    )
     matches = F.filter(laid_over, lambda match: match["coverage"] >= min_coverage)
     base = F.filter("matches", lambda match: match["is_base"])
     return (
-        docs.select(column(id_column).alias("doc_id"), evaluated_once(_words(column(text_column))).alias("words"))
+        docs.select(
+            column(id_column).alias("doc_id"), evaluated_once(_words(column(text_column))).alias("words")
+        )
         .withColumn("votes", evaluated_once(_votes(words, _postings(templates, idf), n_templates)))
-        .select("doc_id", F.size(words).cast("long").alias("n_words"), evaluated_once(matches).alias("matches"))
+        .select(
+            "doc_id", F.size(words).cast("long").alias("n_words"), evaluated_once(matches).alias("matches")
+        )
         .select(
             "doc_id",
             "n_words",

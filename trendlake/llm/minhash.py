@@ -86,7 +86,9 @@ def _distinct(values: np.ndarray) -> np.ndarray:
 
 def signatures(sets: list[np.ndarray], search: MinHash) -> np.ndarray:
     """Each set's minima under multiply-add-shift hash functions, which are strongly universal."""
-    factors, addends = np.random.default_rng(search.seed).integers(0, 2**64, (2, search.n_hashes, 1), np.uint64)
+    factors, addends = (
+        np.random.default_rng(search.seed).integers(0, 2**64, (2, search.n_hashes, 1), np.uint64)
+    )
     minima = np.full((len(sets), search.n_hashes), 2**64 - 1, np.uint64)
     for least, shingles in zip(minima, sets):
         keys = shingles >> np.uint64(32)
@@ -150,7 +152,9 @@ def _bucket_members(sets: DataFrame) -> DataFrame:
 
 def _signatures_agree(min_agreement: int, left: list[bytes], right: list[bytes]) -> np.ndarray:
     a, b = (np.frombuffer(b"".join(side), np.uint8).reshape(len(side), -1) for side in (left, right))
-    agreeing = [(a[start : start + 64, None] == b).sum(axis=2, dtype=np.int32) for start in range(0, len(a), 64)]
+    agreeing = [
+        (a[start : start + 64, None] == b).sum(axis=2, dtype=np.int32) for start in range(0, len(a), 64)
+    ]
     return np.concatenate(agreeing) >= min_agreement
 
 
@@ -199,10 +203,14 @@ def _sets_overlap(min_percent: int, left: list[bytes], right: list[bytes]) -> np
     return 100 * common >= min_percent * union
 
 
-def _search(docs: DataFrame, search: MinHash, id_column: str, text_column: str) -> tuple[DataFrame, DataFrame]:
+def _search(
+    docs: DataFrame, search: MinHash, id_column: str, text_column: str
+) -> tuple[DataFrame, DataFrame]:
     """The sketch of every row, and every distinct set with its component."""
     text = whole_text(text_column)
-    texts = docs.select(column(id_column).alias("doc_id"), F.xxhash64(text).alias("text_hash"), text.alias("text"))
+    texts = docs.select(
+        column(id_column).alias("doc_id"), F.xxhash64(text).alias("text_hash"), text.alias("text")
+    )
     sketches = materialize(_sketches(texts, search))
     sets = materialize(_distinct_sets(sketches))
 
@@ -230,7 +238,10 @@ def near_duplicates(
     labelled = join_per_key(sketches, sets.select("fingerprint", "component_id"), ["fingerprint"], "left")
     component_id = F.coalesce("component_id", "doc_id")
     return labelled.select(
-        "doc_id", "n_shingles", component_id.alias("component_id"), component_id.eqNullSafe(F.col("doc_id")).alias("kept")
+        "doc_id",
+        "n_shingles",
+        component_id.alias("component_id"),
+        component_id.eqNullSafe(F.col("doc_id")).alias("kept"),
     )
 
 
@@ -252,7 +263,10 @@ def drop_near_duplicates(
     verdicts = (
         join_per_key(sketches, contested, ["fingerprint"])
         .groupBy("doc_id", "text_hash")
-        .agg(F.bool_or(_is_row(F.col("winner"), F.col("doc_id"), F.col("text_hash"))).alias("wins"), F.count("*").alias("n_rows"))
+        .agg(
+            F.bool_or(_is_row(F.col("winner"), F.col("doc_id"), F.col("text_hash"))).alias("wins"),
+            F.count("*").alias("n_rows"),
+        )
         .where(~F.col("wins") | (F.col("n_rows") > 1))
     )
     name = unused_name(docs, "verdict")

@@ -60,7 +60,12 @@ class PieceModel:
         spelled = {
             piece: model.id_to_piece(piece).replace("▁", " ")
             for piece in ids
-            if not (model.is_byte(piece) or model.is_control(piece) or model.is_unknown(piece) or model.is_unused(piece))
+            if not (
+                model.is_byte(piece)
+                or model.is_control(piece)
+                or model.is_unknown(piece)
+                or model.is_unused(piece)
+            )
         }
         self._byte_pieces = np.array([model.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)], np.int32)
         if not all(map(model.is_byte, self._byte_pieces.tolist())):
@@ -123,7 +128,9 @@ class PieceModel:
             counts = degrees[lasts]
             ending, bounds = ranges(first[lasts], counts), offsets_of(counts)[:-1]
             spans = self.sizes[pieces[ending]]
-            paths = weights[pieces[ending]] + np.where(spans > depth, 0, reached[np.repeat(lasts, counts) - spans])
+            paths = weights[pieces[ending]] + np.where(
+                spans > depth, 0, reached[np.repeat(lasts, counts) - spans]
+            )
             reached[lasts] = _normalise(paths, bounds, counts)
             cumulative[ending] = paths
         return Lattice(first, pieces, cumulative)
@@ -131,7 +138,9 @@ class PieceModel:
     def sample(self, texts: pa.Array, keys: np.ndarray, alpha: float) -> pa.ListArray:
         """One drawn segmentation per text. As in SentencePiece, a text begins with an added space."""
         filled = texts.cast(pa.string()).fill_null("")
-        content, sizes = raw_bytes(pc.if_else(pc.equal(filled, ""), "", pc.binary_join_element_wise(" ", filled, "")))
+        content, sizes = raw_bytes(
+            pc.if_else(pc.equal(filled, ""), "", pc.binary_join_element_wise(" ", filled, ""))
+        )
         text_starts = offsets_of(sizes)
         begins_word = content == _SPACE
         begins_word[1:] &= content[:-1] != _SPACE
@@ -142,7 +151,9 @@ class PieceModel:
 
         # Each occurrence walks from its last byte to its first; the lattice is `shift` bytes away.
         places, remaining = bounds[1:] - 1, np.diff(bounds)
-        shifts = offsets_of(pc.binary_length(words.dictionary).to_numpy())[words.indices.to_numpy()] - bounds[:-1]
+        shifts = offsets_of(
+            pc.binary_length(words.dictionary).to_numpy()
+        )[words.indices.to_numpy()] - bounds[:-1]
         salts = np.repeat(mix(keys) - text_starts[:-1].astype(np.uint64), count_runs(begins_word, sizes))
         chosen = np.full(len(content), _NO_PIECE, np.int32)
         while len(places):
@@ -226,7 +237,9 @@ def sample_pieces(
             lossless = pc.equal(pieces.decode(ids), batch["text"].cast(pa.binary())).fill_null(True)
             yield pa.record_batch({"doc_id": batch["doc_id"], "piece_ids": ids, "lossless": lossless})
 
-    return map_batches(texts, sample, f"doc_id {ddl_type(texts, 'doc_id')}, piece_ids array<int>, lossless boolean")
+    return map_batches(
+        texts, sample, f"doc_id {ddl_type(texts, 'doc_id')}, piece_ids array<int>, lossless boolean"
+    )
 
 
 def decoded_text(rows: DataFrame, model: bytes, ids_column: str = "piece_ids") -> Column:

@@ -34,17 +34,26 @@ class BoostedTrees(NamedTuple):
         trees, rows = np.arange(n_trees), np.arange(len(examples))[:, None]
         nodes = np.zeros((len(examples), n_trees), np.intp)
         for _ in range(n_splits.bit_length()):
-            nodes = 2 * nodes + 1 + (examples[rows, self.features[trees, nodes]] > self.thresholds[trees, nodes])
+            nodes = 2 * nodes + 1 + (
+                examples[rows, self.features[trees, nodes]] > self.thresholds[trees, nodes]
+            )
         return _sigmoid(self.prior + self.leaves[trees, nodes - n_splits].sum(axis=1))
 
 
 def _best_splits(
-    bins: np.ndarray, nodes: np.ndarray, n_nodes: int, slopes: tuple[np.ndarray, np.ndarray], l2: float, min_gain: float
+    bins: np.ndarray,
+    nodes: np.ndarray,
+    n_nodes: int,
+    slopes: tuple[np.ndarray, np.ndarray],
+    l2: float,
+    min_gain: float,
 ) -> tuple[np.ndarray, np.ndarray]:
     """For each node of a level, the feature and the last bin that goes left: all, if no split pays."""
     cells = nodes * _N_BINS + bins
     gradient, curvature = (
-        np.stack([np.bincount(row, values, n_nodes * _N_BINS).reshape(n_nodes, -1) for row in cells], 1).cumsum(2)
+        np.stack(
+            [np.bincount(row, values, n_nodes * _N_BINS).reshape(n_nodes, -1) for row in cells], 1
+        ).cumsum(2)
         for values in slopes
     )
     total_gradient, total_curvature = gradient[..., -1:], curvature[..., -1:]

@@ -23,6 +23,7 @@ MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 
 _N_BINS = 128
+_LEAST_SUPPORT = 4
 _NAMES = list(FEATURES)
 
 
@@ -66,7 +67,9 @@ def _best_condition(features: np.ndarray, bad: np.ndarray) -> Condition | None:
     for name, cuts, places in zip(_NAMES, thresholds, bins.T):
         n_below = np.cumsum(np.bincount(places, minlength=len(cuts) + 1))[:-1]
         bad_below = np.cumsum(np.bincount(places, bad, len(cuts) + 1))[:-1]
-        for above, n_bad, n_all in ((False, bad_below, n_below), (True, bad.sum() - bad_below, len(bad) - n_below)):
+        for above, n_bad, n_all in (
+            (False, bad_below, n_below), (True, bad.sum() - bad_below, len(bad) - n_below)
+        ):
             gains = n_bad * np.log(np.maximum(n_bad, 0.5) / n_all / bad.mean())
             if len(gains) and gains.max() > best_gain:
                 best, best_gain = Condition(name, above, float(cuts[gains.argmax()])), gains.max()
@@ -100,21 +103,26 @@ def learn_rules(
     good: np.ndarray,
     *,
     min_precision: float = 0.75,
-    min_support: int = 4,
+    min_share: float = 0.001,
     max_rules: int = 24,
     max_conditions: int = 4,
 ) -> list[Rule]:
     """Learn ordered rules that reject bad documents, from `labelled_examples`.
 
-    Learning ends at the first rule that covers under `min_support` examples, is right for under
-    `min_precision` of them, or does harm on the pruning third. Examples of one kind give no rules.
+    The fixed floor heads the list, so only the examples above it are learned from. Learning ends at
+    the first rule that covers under `min_share` of them, is right for under `min_precision` of those,
+    or does harm on the pruning third. Examples of one kind give no rules.
     """
-    rules, bad = [], ~good
-    pruning = np.arange(len(bad)) % 3 == 2
+    n_words, repeat_share = (features[:, _NAMES.index(name)] for name in ("n_words", "repeat_word_share"))
+    above_floor = (n_words >= MIN_WORDS) & (repeat_share <= MAX_REPEAT_PERCENT / 100)
+    rules, features, bad = [], features[above_floor], ~good[above_floor]
+    pruning, min_support = np.arange(len(bad)) % 3 == 2, max(min_share * len(bad), _LEAST_SUPPORT)
     while len(rules) < max_rules and (grown := _grow(features[~pruning], bad[~pruning], max_conditions)):
         conditions = _prune(grown, features[pruning], bad[pruning])
         covered = _covered(conditions, features)
-        rule, unseen = Rule(tuple(conditions), int(covered.sum()), float(bad[covered].mean())), bad[covered & pruning]
+        rule, unseen = (
+            Rule(tuple(conditions), int(covered.sum()), float(bad[covered].mean())), bad[covered & pruning]
+        )
         if rule.support < min_support or rule.precision < min_precision or 2 * unseen.sum() < len(unseen):
             break
         rules.append(rule)

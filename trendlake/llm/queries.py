@@ -44,8 +44,12 @@ def held_out(n_folds: int, fold: int) -> Column:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """The boundary records of all documents in sequences of 2,048 tokens, with a checksum of the ids."""
-    pieces = pack_documents(_documents(spark, data_dir), tokenizer_file(WORD_TOKENIZER), end_id=END_OF_DOCUMENT)
-    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+    pieces = pack_documents(
+        _documents(spark, data_dir), tokenizer_file(WORD_TOKENIZER), end_id=END_OF_DOCUMENT
+    )
+    return pieces.select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +72,9 @@ def page_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     pages, folder = read_table(spark, data_dir, "pages"), f"{shared_folder(spark)}/archives/{uuid4().hex}"
     archive_pages(pages, folder)
     archived = archived_pages(spark, folder, partitionBytes=str(16 << 20))
-    return archived.withColumns({name: F.col(name).cast(pages.schema["page_id"].dataType) for name in ("page_id", "refers_to")})
+    return archived.withColumns(
+        {name: F.col(name).cast(pages.schema["page_id"].dataType) for name in ("page_id", "refers_to")}
+    )
 
 
 def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +98,15 @@ def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _documents(spark, data_dir)
     verdicts = apply_rules(docs, learn_rules(*labelled_examples(docs, read_table(spark, data_dir, "labels"))))
     return verdicts.select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "rule"
+        "doc_id",
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        "base_failed",
+        "kept",
+        "rule",
     )
 
 
@@ -107,7 +121,11 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, is_held_out = _documents(spark, data_dir), held_out(4, 2)
     found = identified_language(docs, train_language_model(docs.where(~is_held_out)))
     return docs.select("doc_id", found.alias("found")).select(
-        "doc_id", is_held_out.alias("held_out"), F.col("found.lang").alias("lang_pred"), "found.score", "found.accepted"
+        "doc_id",
+        is_held_out.alias("held_out"),
+        F.col("found.lang").alias("lang_pred"),
+        "found.score",
+        "found.accepted",
     )
 
 

@@ -62,6 +62,10 @@ def by_shard(blocks: DataFrame, n_shards: int) -> DataFrame:
 
 def shard_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[tuple[int, np.ndarray]]]]:
     """Each shard of a task, with the kind and the columns of its blocks, unpacked one at a time."""
-    rows = (row for batch in batches for row in zip(*(batch[name].to_pylist() for name in ("shard", "kind", "block"))))
+    rows = (
+        row
+        for batch in batches
+        for row in zip(*(batch[name].to_pylist() for name in ("shard", "kind", "block")))
+    )
     for shard, own in groupby(rows, lambda row: row[0]):
         yield shard, ((kind, unpack(block)) for _, kind, block in own)

@@ -142,7 +142,9 @@ def labelled_examples(
     known = labels.select(doc_id.alias("id"), (column(label_column) == 1).alias("good")).dropna().distinct()
     known = known.join(docs.select(doc_id.alias("id")), "id", "semi")
     drawn = materialize(known.orderBy(F.xxhash64("id"), "good").limit(max_examples))
-    texts = docs.select(doc_id.alias("id"), column(text_column).alias("text")).join(broadcast_if_few(drawn), "id")
+    texts = (
+        docs.select(doc_id.alias("id"), column(text_column).alias("text")).join(broadcast_if_few(drawn), "id")
+    )
     examples = texts.select("id", "good", text_counts(texts).alias("counts")).distinct()
     table = examples.orderBy(F.xxhash64("id"), "good", "counts").limit(max_examples).toArrow()
     return feature_matrix(table["counts"].combine_chunks()), table["good"].to_numpy().astype(bool)

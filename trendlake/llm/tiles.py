@@ -83,7 +83,9 @@ def _sides(batch: pa.RecordBatch) -> list[tuple[slice, slice]]:
     return sides
 
 
-def tile_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[tuple[slice, slice]]]]:
+def tile_runs(
+    batches: Iterable[pa.RecordBatch]
+) -> Iterator[tuple[pa.RecordBatch, list[tuple[slice, slice]]]]:
     """Batches of whole tiles, each with the two sides of its tiles; these are equal within a block."""
     unfinished = []
     for batch in batches:

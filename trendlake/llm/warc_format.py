@@ -40,7 +40,9 @@ def encode_record(headers: Mapping[str, str], block: bytes) -> bytes:
     deflated = zlib.compress(record, 3, -zlib.MAX_WBITS)
     trailer = struct.pack("<II", zlib.crc32(record), len(record))
     size = _SIZED_HEADER.size + len(deflated) + len(trailer)
-    header = _SIZED_HEADER.pack(_GZIP_MAGIC, _HAS_EXTRA_FIELD, 0, 0, _UNKNOWN_SYSTEM, 12, b"sl", 8, size, len(record))
+    header = _SIZED_HEADER.pack(
+        _GZIP_MAGIC, _HAS_EXTRA_FIELD, 0, 0, _UNKNOWN_SYSTEM, 12, b"sl", 8, size, len(record)
+    )
     return header + deflated + trailer
 
 
@@ -118,7 +120,9 @@ def _skip_block(stream: BinaryIO, length: int) -> None:
         _read_block(stream, min(_MAX_HEADER_BYTES, length - start))
 
 
-def read_records(file: BinaryIO, wanted: Callable[[dict[str, str]], bool], with_blocks: bool) -> Iterator[Record]:
+def read_records(
+    file: BinaryIO, wanted: Callable[[dict[str, str]], bool], with_blocks: bool
+) -> Iterator[Record]:
     """The records of a buffered file whose headers are wanted. No other block is decoded or kept."""
     while first_byte := file.peek(1)[:1]:
         offset = file.tell()

@@ -88,7 +88,12 @@ class WarcReader(source.DataSourceReader):
         tested = condition.child if isinstance(condition, source.Not) else condition
         is_known = type(tested) in (*_COMPARISONS, source.IsNull, source.IsNotNull)
         lists_null = isinstance(tested, source.In) and None in tested.value
-        return self._takes_filters and is_known and not lists_null and ".".join(tested.attribute) in self._columns
+        return (
+            self._takes_filters
+            and is_known
+            and not lists_null
+            and ".".join(tested.attribute) in self._columns
+        )
 
     def pushFilters(self, filters: list[source.Filter]) -> list[source.Filter]:
         self._pushed = [condition for condition in filters if self._can_push(condition)]
@@ -116,7 +121,9 @@ class WarcReader(source.DataSourceReader):
         files = [system.get_file_info(root)]
         if not files[0].is_file:
             listed = system.get_file_info(fs.FileSelector(root, recursive=True))
-            visible = (file for file in listed if not any(mark in file.path[len(root) :] for mark in ("/_", "/.")))
+            visible = (
+                file for file in listed if not any(mark in file.path[len(root) :] for mark in ("/_", "/."))
+            )
             files = [file for file in visible if file.is_file and file.path.endswith((".warc", ".warc.gz"))]
         planned, room = [], 0
         for file in sorted(files, key=lambda file: (-file.size, file.path)):
@@ -131,13 +138,22 @@ class WarcReader(source.DataSourceReader):
         status, payload = None, record.block
         if payload is not None and record.headers.get("content-type", "").startswith("application/http"):
             status, payload = split_http(payload)
-        row = {"file": path, "offset": record.offset, "headers": record.headers, "http_status": status, "payload": payload}
+        row = {
+            "file": path,
+            "offset": record.offset,
+            "headers": record.headers,
+            "http_status": status,
+            "payload": payload,
+        }
         return row | {name: self._value(record.headers, name) for name in self._columns}
 
     def _rows(self, system: fs.FileSystem, path: str) -> Iterator[dict]:
         with io.BufferedReader(system.open_input_file(path), 1 << 18) as file:
             try:
-                yield from (self._row(path, record) for record in read_records(file, self._wanted, self._with_payloads))
+                yield from (
+                    self._row(path, record)
+                    for record in read_records(file, self._wanted, self._with_payloads)
+                )
             except DamagedArchive as error:
                 if not self._reports_damage:
                     raise DamagedArchive(f"{path}: {error}") from error
@@ -175,7 +191,9 @@ class WarcWriter(source.DataSourceArrowWriter):
             encode_record({name: value for name, value in headers or () if value is not None}, block or b"")
             for batch in iterator
             for start in range(0, batch.num_rows, 256)
-            for headers, block in zip(*(batch[name][start : start + 256].to_pylist() for name in ("headers", "block")))
+            for headers, block in zip(
+                *(batch[name][start : start + 256].to_pylist() for name in ("headers", "block"))
+            )
         )
         names = []
         for first in members:
@@ -186,7 +204,9 @@ class WarcWriter(source.DataSourceArrowWriter):
                     size += file.write(member)
         return _Written(names)
 
-    def _for_each_file(self, messages: Sequence[_Written | None], action: Callable[[fs.FileSystem, str, str], None]) -> None:
+    def _for_each_file(
+        self, messages: Sequence[_Written | None], action: Callable[[fs.FileSystem, str, str], None]
+    ) -> None:
         system, root = file_system(self._path)
         system.create_dir(root)
         for name in chain.from_iterable(message.names for message in messages if message):
@@ -205,7 +225,9 @@ class WarcSource(source.DataSource):
         return "warc"
 
     def schema(self) -> StructType:
-        types = {"file": StringType(), "offset": LongType()} | dict.fromkeys(_header_columns(self.options), StringType())
+        types = {"file": StringType(), "offset": LongType()} | dict.fromkeys(
+            _header_columns(self.options), StringType()
+        )
         types |= {
             "content_length": LongType(),
             "headers": MapType(StringType(), StringType()),
