@@ -196,6 +196,13 @@ def test_real_files_serve_as_input_in_batches_and_streams(spark, inputs):
     streamed = stream_notification_lag(spark, inputs.path)
     assert {row["object_key"] for row in rows_of(streamed)} == {file["object_key"] for file in files}
 
+    (folder / "region=us" / "empty.csv").touch()
+    audited = dict(audit_landing_files(spark, inputs.path).select("object_key", "header_status").collect())
+    assert audited["region=us/empty.csv"] == audited["zero_bytes_are_skipped.csv"] == "empty"
+    assert register_landing_partitions(spark, inputs.path).select(
+        "region", "n_files"
+    ).collect() == [("us", 2)]
+
 
 def test_unusable_notifications_are_quarantined(spark, inputs, lake):
     events = [

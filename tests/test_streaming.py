@@ -14,6 +14,7 @@ from trendlake.jobs import JOBS
 from trendlake.schemas import LANDING_COLUMNS
 from trendlake.sources.lake import Lake
 from trendlake.sources.swap import Swap
+from trendlake.streaming import folding
 from trendlake.streaming.ingest import cleanse_incremental, normalize_on_arrival, stream_extract_pages
 
 DEFINITIONS = sql_definitions()
@@ -88,6 +89,20 @@ def test_a_stream_with_an_interval_keeps_running_until_it_is_stopped(spark, inpu
     assert sorted(row["video_id"] for row in rows_of(running.result())) == ["first", "second"]
 
 
+def test_micro_batches_leave_the_table_alone_until_they_are_folded(spark, lake, monkeypatch):
+    def greatest(stored, incoming):
+        return stored.unionByName(incoming).groupBy("key").max("n").toDF("key", "n")
+
+    monkeypatch.setattr(folding, "FOLD_EVERY", 3)
+    live = folding.FoldedTable.of(lake, lake.table("t"), ["key"], greatest)
+    seen = []
+    for number in range(5):
+        live.add(spark.createDataFrame([("a", number), ("a", -1)], "key string, n int"), str(number))
+        seen.append(live.table.read().first().n)
+    assert seen == [0, 0, 0, 3, 3]
+    assert live.fold().collect() == [("a", 4)] and live.deltas.load_ids() == []
+
+
 def test_cleansing_does_not_read_a_file_twice(spark, inputs, lake):
     cleanse_incremental(spark, inputs.add(raw_statistics=[raw_row("first")]), lake)
     (first_file,) = local(inputs.path).glob("*/*.parquet")

@@ -1,5 +1,6 @@
 """Writing, replacing, merging and compacting tables, also when a job stops halfway."""
 
+from itertools import product
 from types import SimpleNamespace
 
 import pytest
@@ -10,6 +11,7 @@ from tests.comparing import assert_same_rows, duckdb_rows, local, rows_of
 from tests.stopping import Stopped, stopping_at
 from trendlake.definitions import sql_definitions
 from trendlake.plans.publishing import compact, compact_table, write_manifest, write_with_modes
+from trendlake.plans.retention import list_superseded
 from trendlake.session import literal_rows, materialize, shared_folder
 from trendlake.sources.formats import JSON, LANDING_CSV, PARQUET
 from trendlake.sources.lake import Lake
@@ -123,8 +125,9 @@ def test_a_failed_write_or_check_keeps_the_old_rows(lake, rows):
     assert words(table.read()) == "us1"
 
 
-@pytest.mark.parametrize("mode", ["overwrite", "overwrite_partitions"])
-@pytest.mark.parametrize("n_moves", range(6))
+@pytest.mark.parametrize(
+    ("mode", "n_moves"), [*product(["overwrite"], range(4)), *product(["overwrite_partitions"], range(6))]
+)
 def test_a_swap_that_stops_at_any_move_loses_nothing(lake, rows, reopen, mode, n_moves):
     lake.table("t", ["region"]).write(rows("us1 ca2"))
     with stopping_at(Storage, "move", after_calls=n_moves):
@@ -137,6 +140,26 @@ def test_a_swap_that_stops_at_any_move_loses_nothing(lake, rows, reopen, mode, n
     assert words(table.stored()) == ("ca4 us3" if n_moves else "ca2 us1")
 
 
+def test_an_overwrite_makes_four_moves_however_many_files_it_has(spark, lake, monkeypatch):
+    table, moves, move = lake.table("t"), [], Storage.move
+    table.write(spark.range(0, 30, 1, 30))
+    old_bytes = sum(file.stat().st_size for file in local(table.path).glob("*.parquet"))
+    monkeypatch.setattr(Storage, "move", lambda *arguments: (moves.append(arguments), move(*arguments)))
+    assert table.write(spark.range(0, 20, 1, 20), "overwrite").count() == 20
+    assert len(moves) == 4
+    (listed,) = list_superseded(spark, lake).collect()
+    assert listed.table_name == "t" and listed.n_bytes >= old_bytes and local(listed.folder).is_dir()
+
+
+def test_compaction_joins_numbered_loads_except_the_last(spark, lake, rows):
+    table = lake.table("t", ["region", LOAD_ID])
+    for load_id, loaded in {"01": "us1 ca2", "02": "us3", "03": "us4", "04": "us5", "named": "us6"}.items():
+        table.add(rows(loaded), load_id)
+    compact_table(spark, lake, "t")
+    assert table.load_ids() == ["03", "04", "named"]
+    assert words(table.add(rows("us5"), "04")) == "ca2 us1 us3 us4 us5 us6"
+
+
 def test_the_manifest_lists_exactly_the_stored_files(spark, lake, sample_data):
     summary = rows_of(write_manifest(spark, sample_data("sf0.01"), lake))
     folder = local(lake.table("published_statistics").path)

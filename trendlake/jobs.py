@@ -21,6 +21,7 @@ from trendlake.plans import (
     publishing,
     quality,
     repairs,
+    retention,
     run_files,
     schedule,
     warehouse,
@@ -81,6 +82,7 @@ JOB_GROUPS = {
         publishing.write_with_modes,
         publishing.write_manifest,
         publishing.compact_table,
+        retention.list_superseded,
         extraction.export_quoted_lines,
     ),
     "Stream": (

@@ -23,7 +23,7 @@ from trendlake.plans.landing import with_region
 from trendlake.schemas import LANDING_COLUMNS
 from trendlake.session import materialize
 from trendlake.sources import catalog
-from trendlake.sources.inputs import read_documents, read_input
+from trendlake.sources.inputs import read_documents, read_with_empty_files
 from trendlake.sources.lake import Lake
 from trendlake.sources.ledger import Ledger
 from trendlake.sources.table import LOAD_ID, Table
@@ -177,4 +177,4 @@ def register_landing_partitions(
 ) -> DataFrame:
     """Discover the landing area's region folders, register them and show how fresh each is."""
     inventory = (lake or Lake.scratch(spark)).table("landing_inventory", ["region"])
-    return register_partitions(read_input(spark, data_dir, "landing_files"), inventory)
+    return register_partitions(read_with_empty_files(spark, data_dir, "landing_files"), inventory)

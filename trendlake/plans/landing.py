@@ -12,8 +12,8 @@ from trendlake.operators.joins import join_per_key
 from trendlake.plans.cleansing import cleanse
 from trendlake.plans.extraction import with_empty_text
 from trendlake.schemas import CLEANSED_REGIONS, LANDING_COLUMNS
-from trendlake.session import materialize, run_together
-from trendlake.sources.inputs import read_documents
+from trendlake.session import fill_cores, materialize, run_together
+from trendlake.sources.inputs import read_documents, read_with_empty_files
 from trendlake.sources.lake import Lake
 from trendlake.sources.table import Table
 
@@ -96,4 +96,4 @@ def audit_files(files: DataFrame) -> DataFrame:
 
 def audit_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every landed file against the 16-column layout; find broken, empty and re-sent ones."""
-    return audit_files(read_documents(spark, data_dir, "landing_files"))
+    return audit_files(fill_cores(read_with_empty_files(spark, data_dir, "landing_files")))

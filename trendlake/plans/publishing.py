@@ -116,5 +116,11 @@ def compact(table: Table, file_bytes: int = COMPACTED_FILE_BYTES) -> DataFrame:
 
 
 def compact_table(spark: SparkSession, lake: Lake, table: str) -> DataFrame:
-    """Compact a partitioned Parquet table of the lake that many small appends have fragmented."""
-    return compact(lake.stored_table(table))
+    """Compact a partitioned Parquet table of the lake that many small appends have fragmented.
+
+    The loads that a stream has appended are first put together.
+    """
+    stored = lake.stored_table(table)
+    if stored.file_format == PARQUET and stored.partition_by:
+        stored.fold_loads()
+    return compact(stored)

@@ -1,9 +1,16 @@
 """Reaching files from Python on the executors, where Spark's own file systems are not at hand."""
 
 import os
+from collections.abc import Iterator
+from fnmatch import fnmatchcase
 from urllib.parse import urlparse
 
+import pyarrow as pa
 from pyarrow import fs
+from pyspark.sql import DataFrame, SparkSession
+
+from trendlake.session import ship_library
+from trendlake.sources.storage import Storage
 
 
 def file_system(path: str) -> tuple[fs.FileSystem, str]:
@@ -11,3 +18,27 @@ def file_system(path: str) -> tuple[fs.FileSystem, str]:
     if urlparse(path).scheme in ("", "file"):
         return fs.LocalFileSystem(), os.path.abspath(path.removeprefix("file://").removeprefix("file:"))
     return fs.FileSystem.from_uri(path.replace("s3a://", "s3://", 1))
+
+
+def empty_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    """The `object_key` and `landed_at` of the visible zero-byte files; tasks list the subfolders."""
+    storage = Storage(spark, folder)
+    address = storage.qualified_root()
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, root = file_system(address)
+        for entry in (name for batch in batches for name in batch["entry"].to_pylist()):
+            files = [system.get_file_info(f"{root}/{entry}")]
+            if not files[0].is_file:
+                files = system.get_file_info(fs.FileSelector(files[0].path, recursive=True))
+            empty = {
+                file.path[len(root) + 1 :]: file.mtime_ns // 1_000_000 * 1_000
+                for file in files
+                if file.size == 0 and fnmatchcase(file.base_name, pattern) and file.base_name[0] not in "._"
+            }
+            columns = [pa.array(empty.keys(), pa.string()), pa.array(empty.values(), pa.timestamp("us"))]
+            yield pa.record_batch(columns, ["object_key", "landed_at"])
+
+    ship_library(spark)
+    entries = spark.createDataFrame([(entry,) for entry in storage.entries()], "entry string")
+    return entries.mapInArrow(listed, "object_key string, landed_at timestamp_ntz")

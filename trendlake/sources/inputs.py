@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from trendlake.schemas import INPUT_SCHEMAS
 from trendlake.session import fill_cores, materialize
 from trendlake.sources import catalog
+from trendlake.sources.executor_files import empty_files
 from trendlake.sources.lake import Lake
 from trendlake.sources.storage import Storage
 from trendlake.sources.table import Table
@@ -44,6 +45,17 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_SCHEMAS[name]).parquet(input_path(data_dir, name))
 
 
+def read_with_empty_files(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """An input of objects, including real files of zero bytes, which Spark's readers skip."""
+    objects = read_input(spark, data_dir, name)
+    if not _has_objects(spark, data_dir, name):
+        return objects
+    pattern, text_column = OBJECT_INPUTS[name]
+    return objects.unionByName(
+        empty_files(spark, f"{data_dir}/{name}", pattern).withColumn(text_column, F.lit(""))
+    )
+
+
 def read_documents(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input whose rows are whole responses or files, ready to be parsed on all cores."""
     return fill_cores(read_input(spark, data_dir, name))

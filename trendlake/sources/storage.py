@@ -3,6 +3,8 @@
 Nothing here deletes: replaced data is moved aside and left to the lake's retention rules.
 """
 
+from functools import cached_property
+
 from pyspark.sql import SparkSession
 
 
@@ -18,6 +20,11 @@ class Storage:
     def _path(self, relative: str):
         return self._path_class(f"{self._root}/{relative}")
 
+    @cached_property
+    def name(self) -> str:
+        """The last part of the root."""
+        return self._path("").getName()
+
     def qualified_root(self) -> str:
         """The root as Spark reports paths: absolute and with its scheme."""
         return self._fs.makeQualified(self._path("")).toString()
@@ -28,6 +35,10 @@ class Storage:
     def is_folder(self, path: str = "") -> bool:
         return self._fs.isDirectory(self._path(path))
 
+    def size(self, path: str = "") -> int:
+        """The bytes of all files below a path; 0 if there is none."""
+        return self._fs.getContentSummary(self._path(path)).getLength() if self.exists(path) else 0
+
     def entries(self, folder: str = "", depth: int = 1) -> list[str]:
         """The paths `depth` levels below a folder, relative to it, without hidden ones."""
         if not self.is_folder(folder):

@@ -1,7 +1,8 @@
 """Replacing folders of a table by renames that can be resumed after a stop.
 
-New files are written to `.swaps/<id>/new`. Once they are complete the moves are noted down, and
-from then on the swap counts: whoever writes next finishes it. Old files go to `.swaps/<id>/old`.
+New files are written to `.swaps/<table>/<id>/new`, beside the table's folder. Once they are complete
+the moves are noted down, and from then on the swap counts: whoever writes next finishes it. Old files
+go to `old`. Only folders move: a partition's, or for an overwrite that of the whole table.
 """
 
 import json
@@ -10,13 +11,19 @@ from uuid import uuid4
 
 from trendlake.sources.storage import Storage
 
-_SWAPS = ".swaps"
-_PENDING = f"{_SWAPS}/pending.json"
+SWAPS = ".swaps"
 
+# The entry that stands for the table's own folder.
+WHOLE_TABLE = ""
 
-def new_swap_folder() -> str:
+
+def _pending_note(storage: Storage) -> str:
+    return f"../{SWAPS}/{storage.name}/pending.json"
+
+
+def new_swap_folder(storage: Storage) -> str:
     """A fresh folder for one swap, relative to the table. Readers skip it, as it is hidden."""
-    return f"{_SWAPS}/{uuid4().hex}"
+    return f"../{SWAPS}/{storage.name}/{uuid4().hex}"
 
 
 @dataclass(frozen=True)
@@ -33,12 +40,13 @@ class Swap:
     @classmethod
     def pending(cls, storage: Storage) -> "Swap | None":
         """The swap that has begun and not ended, if any."""
-        return cls(**json.loads(storage.read_text(_PENDING))) if storage.exists(_PENDING) else None
+        note = _pending_note(storage)
+        return cls(**json.loads(storage.read_text(note))) if storage.exists(note) else None
 
     def begin(self, storage: Storage) -> None:
         """Note the swap down. The note appears by a rename, so it is never seen half written."""
         storage.write_text(f"{self.folder}/planned.json", json.dumps(asdict(self)))
-        storage.move(f"{self.folder}/planned.json", _PENDING)
+        storage.move(f"{self.folder}/planned.json", _pending_note(storage))
 
     def move_files(self, storage: Storage) -> None:
         """Make the moves that no earlier attempt has made."""
@@ -51,4 +59,4 @@ class Swap:
 
     def end(self, storage: Storage) -> None:
         """Mark the swap as done, after which its folder may be expired."""
-        storage.move(_PENDING, f"{self.folder}/done.json")
+        storage.move(_pending_note(storage), f"{self.folder}/done.json")

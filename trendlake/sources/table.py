@@ -14,7 +14,7 @@ from trendlake.session import collect_bounded
 from trendlake.sources import catalog
 from trendlake.sources.formats import FORMATS_BY_SUFFIX, PARQUET, FileFormat
 from trendlake.sources.storage import Storage
-from trendlake.sources.swap import Swap, new_swap_folder
+from trendlake.sources.swap import WHOLE_TABLE, Swap, new_swap_folder
 
 WRITE_MODES = ("append", "overwrite", "overwrite_partitions")
 
@@ -127,6 +127,15 @@ class Table:
         self._replace(rows, also=[f"{parent}{LOAD_ID}={load_id}" for parent in parents])
         return self._restored(self.spark.table(self.name))
 
+    def fold_loads(self) -> None:
+        """Rewrite all numbered loads but the last, which may still be repeated, as one load."""
+        rows, folders = self.stored(), self._storage.entries(depth=len(self.partition_by))
+        loads = [load_id for load_id in self.load_ids() if load_id.isdecimal()][:-1]
+        if self.partition_by[-1:] == (LOAD_ID,) and len(loads) > 1:
+            folded = rows.where(F.col(LOAD_ID).isin(loads)).withColumn(LOAD_ID, F.lit(loads[-1]))
+            gone = [folder for folder in folders if folder.rpartition("=")[2] in loads]
+            self._replace(folded.hint("rebalance", *self.partition_by), also=gone)
+
     def merge(
         self, incoming: DataFrame, keys: Sequence[str], combine: Callable[[DataFrame, DataFrame], DataFrame]
     ) -> DataFrame:
@@ -181,6 +190,10 @@ class Table:
         file = [F.col("_metadata.file_path"), F.col("_metadata.file_size").alias("n_bytes")]
         return self.read().groupBy(*self.partition_by, *file).agg(F.count("*").alias("n_rows"), *measures)
 
+    def has_files(self) -> bool:
+        """Whether the table's folder holds anything."""
+        return bool(self._storage.entries())
+
     def load_ids(self) -> list[str]:
         """The loads that hold rows, in order."""
         folders = self._storage.entries(depth=len(self.partition_by))
@@ -238,13 +251,13 @@ class Table:
         check: Check | None = None,
     ) -> None:
         """Swap in the rows, for everything or for their own partitions and `also` these."""
-        storage, folder = self._storage, new_swap_folder()
+        storage, folder = self._storage, new_swap_folder(self._storage)
         staged = f"{folder}/new"
         self._save(rows, f"{self.path}/{staged}")
         if check:
             check(self._restored(self._reader().schema(rows.schema).load(f"{self.path}/{staged}")))
         if replaces_all:
-            old, new = storage.entries(), storage.entries(staged)
+            old, new = [WHOLE_TABLE] if storage.exists() else [], [WHOLE_TABLE]
         else:
             new = storage.entries(staged, len(self.partition_by))
             old = sorted(filter(storage.exists, {*new, *also}))

@@ -1,5 +1,7 @@
 """Watching extraction and notifications for trouble."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -10,6 +12,7 @@ from trendlake.sources.inputs import stream_input
 from trendlake.sources.lake import Lake
 from trendlake.sources.pages import HTTP_TOO_MANY_REQUESTS, parse_pages
 from trendlake.sources.table import LOAD_ID
+from trendlake.streaming.folding import FoldedTable
 from trendlake.streaming.runner import run_batches, run_totals
 
 # How long after a file has landed an announcement still counts as timely.
@@ -85,6 +88,18 @@ def _notification_lags(sightings: DataFrame, period: str) -> DataFrame:
     )
 
 
+def _earliest_lags(period: str, stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Announcements only ever add to what is known of a file, so its earliest one counts."""
+    return (
+        stored.unionByName(incoming)
+        .groupBy("object_key", "landed_at", period)
+        .agg(
+            F.max("on_time").alias("on_time"),
+            *(F.min(name).alias(name) for name in ("first_received_at", "lag_seconds")),
+        )
+    )
+
+
 def stream_notification_lag(
     spark: SparkSession,
     data_dir: str,
@@ -95,12 +110,13 @@ def stream_notification_lag(
     """Watch landed files and notifications together; flag files not announced within an hour.
 
     A join of two streams would drop what arrives behind its watermark and hold back the newest
-    files. So both sides are stored, and each micro-batch recomputes the periods that it touches:
-    a file shows as unannounced at once and is corrected when its announcement turns up.
+    files. So both sides are stored, and each micro-batch recomputes the files that it mentions:
+    a file counts as unannounced at first and is corrected when its announcement turns up.
     """
     lake = lake or Lake.scratch(spark)
     seen = lake.table("landing_sightings", [period, LOAD_ID])
-    lags = lake.table("notification_lags", [period], schema=StructType.fromDDL(_LAG_SCHEMA))
+    table = lake.table("notification_lags", [period], schema=StructType.fromDDL(_LAG_SCHEMA))
+    lags = FoldedTable.of(lake, table, ["object_key"], partial(_earliest_lags, period))
     sightings = _sightings(
         stream_input(spark, data_dir, "landing_files"),
         stream_input(spark, data_dir, "arrival_events"),
@@ -109,8 +125,9 @@ def stream_notification_lag(
 
     def update(batch: DataFrame, load_id: str) -> None:
         stored = seen.add(batch, load_id)
-        touched = lags.touched_by(stored.where(F.col(LOAD_ID) == load_id))
-        lags.write(_notification_lags(stored.where(touched), period), "overwrite_partitions")
+        new = stored.where(F.col(LOAD_ID) == load_id)
+        mentioned = stored.where(table.touched_by(new)).join(new.select("object_key"), "object_key", "semi")
+        lags.add(_notification_lags(mentioned, period), load_id)
 
     run_batches(sightings, update, lake.checkpoint("notification_lag"), every)
-    return lags.read().drop(period)
+    return lags.fold().drop(period)

@@ -20,6 +20,7 @@ from trendlake.snapshots import (
 )
 from trendlake.sources.inputs import read_input, stream_input
 from trendlake.sources.lake import Lake
+from trendlake.streaming.folding import FoldedTable
 from trendlake.streaming.runner import run_batches, run_totals
 
 # A row is late if it is loaded at least this many days after its snapshot date.
@@ -51,13 +52,9 @@ def stream_warehouse_load(
         order = ["landed_at", "views", "category_id"]
         return keep_greatest(stored.unionByName(incoming), SNAPSHOT_KEY, order)
 
-    def update(batch: DataFrame, _: str) -> None:
-        warehouse.merge(batch, SNAPSHOT_KEY, newest)
-
-    run_batches(rows, update, lake.checkpoint("warehouse"), every)
-    return warehouse.read().select(
-        *SNAPSHOT_KEY, "category_id", "category_title", "views", "landed_at"
-    )
+    live = FoldedTable.of(lake, warehouse, SNAPSHOT_KEY, newest)
+    run_batches(rows, live.add, lake.checkpoint("warehouse"), every)
+    return live.fold().select(*SNAPSHOT_KEY, "category_id", "category_title", "views", "landed_at")
 
 
 def daily_totals(statistics: DataFrame) -> DataFrame:
@@ -116,7 +113,7 @@ def stream_latest_video_state(
     """Maintain each video's standing per region from repeated and unordered snapshots.
 
     The state table has one row of fixed size per region, video and month, with a bit for each day
-    seen. A micro-batch therefore rewrites only the months that it touches.
+    seen. A micro-batch adds its own such rows, which are merged into the table from time to time.
     """
     lake = lake or Lake.scratch(spark)
     day = F.col("snapshot_date")
@@ -128,10 +125,7 @@ def stream_latest_video_state(
         F.col("views").alias("peak_views"),
         F.struct(day, "loaded_at", "views", "likes", "title").alias("latest"),
     )
-    state = lake.table("video_state", by_period("month"), schema=parts.schema)
-
-    def update(batch: DataFrame, _: str) -> None:
-        state.merge(batch, _STATE_KEY, _monthly_state)
-
-    run_batches(parts, update, lake.checkpoint("video_state"), every)
-    return current_standing(state.read())
+    table = lake.table("video_state", by_period("month"), schema=parts.schema)
+    state = FoldedTable.of(lake, table, _STATE_KEY, _monthly_state)
+    run_batches(parts, state.add, lake.checkpoint("video_state"), every)
+    return current_standing(state.fold())
