@@ -48,12 +48,28 @@ def count_runs(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return reduce_runs(np.add, values, lengths, np.int64)
 
 
+def _rough_order(keys: np.ndarray) -> np.ndarray:
+    """Sort 64-bit keys by their leading bits. Carrying the index in the key is far faster than argsort."""
+    index_bits = len(keys).bit_length()
+    packed = (keys - keys.min()).view(np.uint64)
+    packed >>= np.uint64(max(int(packed.max()).bit_length() + index_bits - 64, 0))
+    packed <<= np.uint64(index_bits)
+    packed |= np.arange(len(keys), dtype=np.uint64)
+    packed.sort()
+    packed &= np.uint64((1 << index_bits) - 1)
+    return packed.view(np.int64)
+
+
 def find(sorted_keys: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which keys are among the sorted ones, and the places of those that are."""
-    places = np.searchsorted(sorted_keys, keys)
-    found = places < len(sorted_keys)
-    found[found] = sorted_keys[places[found]] == keys[found]
-    return found, places[found]
+    """Which 64-bit keys are among the sorted ones, and the places of those that are."""
+    if not len(sorted_keys) or not len(keys):
+        return np.zeros(len(keys), bool), np.empty(0, np.intp)
+    # Searching in order keeps a large table in the processor's cache.
+    order = _rough_order(keys)
+    ordered, places = keys[order], np.empty(len(keys), np.intp)
+    nearest = np.searchsorted(sorted_keys[:-1], ordered)
+    places[order] = np.where(sorted_keys[nearest] == ordered, nearest, -1)
+    return places >= 0, places[places >= 0]
 
 
 def raw_bytes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -46,7 +46,7 @@ _PAIRS, _OCCURRENCES, _SUMS = range(3)
 # The end of a text is the empty word. It is also the context of a text's first word.
 _END = pa.array([""])
 _TAIL_BIT = np.uint64(1 << 63)
-_MERGE_ROWS = 2_000_000
+_MERGE_ROWS = 1_500_000
 
 _TERMS = ("key", "context", "n_seen", "n_unseen", "n_texts", "n_tokens", "n_known", "base_score", "score")
 
@@ -67,10 +67,9 @@ class Head(NamedTuple):
     counts: np.ndarray
 
     def ids(self, hashes: np.ndarray) -> np.ndarray:
-        order = np.argsort(hashes)
-        found, places = find(self.hashes, hashes[order])
+        found, places = find(self.hashes, hashes)
         ids = hashes.copy()
-        ids[order[found]] = self.ranks[places]
+        ids[found] = self.ranks[places]
         return ids
 
     def pairs(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -102,7 +101,7 @@ class PairCounts:
         rows = cls(contexts, words, counts)
         keys, totals = np.unique(rows._keys, return_counts=True)
         several = counts > 1
-        np.add.at(totals, np.searchsorted(keys, rows._keys[several]), counts[several] - 1)
+        np.add.at(totals, find(keys, rows._keys[several])[1], counts[several] - 1)
         ids = np.concatenate(
             ([0], rows._tail, np.arange(max(contexts.max(initial=0), words.max(initial=0)) + 1))
         )
@@ -171,22 +170,21 @@ class KatzModel:
         return self.common.value.unigrams.n_tokens
 
 
+def _word_totals(parts: list[pa.Table]) -> list[pa.RecordBatch]:
+    totals = pa.concat_tables(parts).group_by("word", use_threads=False).aggregate([("count", "sum")])
+    return totals.rename_columns(["word", "count"]).to_batches()
+
+
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts added up over a whole task, or over as much of it as has a bounded vocabulary."""
-    counted = None
+    """Counts of words, added up over as many slices of a task as memory safely holds."""
+    parts = []
     for batch in text_slices(batches):
         hashes, codes, _ = _hashed_tokens(batch["text"])
-        found = pa.table({"word": hashes, "count": np.bincount(codes, minlength=len(hashes))})
-        counted = pa.concat_tables([counted, found]) if counted else found
-        counted = (
-            counted.group_by("word", use_threads=False)
-            .aggregate([("count", "sum")])
-            .rename_columns(["word", "count"])
-        )
-        if len(counted) > _MERGE_ROWS:
-            yield from counted.to_batches()
-            counted = None
-    yield from counted.to_batches() if counted else ()
+        parts.append(pa.table({"word": hashes, "count": np.bincount(codes, minlength=len(hashes))}))
+        if sum(map(len, parts)) > _MERGE_ROWS:
+            yield from _word_totals(parts)
+            parts = []
+    yield from _word_totals(parts) if parts else ()
 
 
 def _head_and_unigrams(texts: DataFrame, head_words: int) -> tuple[Head, Unigrams]:

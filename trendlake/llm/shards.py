@@ -6,6 +6,7 @@ that it stands for, in bytes and in time. Here a task sends one block to each sh
 
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -16,12 +17,16 @@ from trendlake.llm.arrays import offsets_of
 
 BLOCK_SCHEMA = "shard int, kind int, block binary"
 
+_MAX_TASKS = 50_000
 _CODEC = pa.Codec("zstd", 1)
 
 
 def pack(columns: Sequence[np.ndarray]) -> bytes:
     """Compress equally long columns of 8-byte values, with bytes of equal rank side by side."""
-    planes = np.stack([np.ascontiguousarray(values).view(np.uint8).reshape(-1, 8).T for values in columns])
+    planes = np.empty((len(columns), 8, len(columns[0])), np.uint8)
+    for own, values in zip(planes, columns):
+        for plane, ranked in zip(own, np.ascontiguousarray(values).view(np.uint8).reshape(-1, 8).T):
+            plane[:] = ranked
     shape = np.array([len(columns), len(columns[0])], "<i8")
     return shape.tobytes() + _CODEC.compress(planes.ravel(), asbytes=True)
 
@@ -56,16 +61,32 @@ def scatter(shards: np.ndarray, columns: Sequence[np.ndarray], kind: int = 0) ->
 
 
 def by_shard(blocks: DataFrame, n_shards: int) -> DataFrame:
-    """Give each shard a task of its own, which gets the blocks in the order of their kinds."""
-    return blocks.repartitionById(n_shards, F.col("shard")).sortWithinPartitions("shard", "kind")
-
-
-def shard_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[tuple[int, np.ndarray]]]]:
-    """Each shard of a task, with the kind and the columns of its blocks, unpacked one at a time."""
-    rows = (
-        row
-        for batch in batches
-        for row in zip(*(batch[name].to_pylist() for name in ("shard", "kind", "block")))
-    )
-    for shard, own in groupby(rows, lambda row: row[0]):
-        yield shard, ((kind, unpack(block)) for _, kind, block in own)
+    """Deal the shards out to tasks in turn; each gets its blocks in the order of their kinds."""
+    dealt = blocks.repartitionById(min(n_shards, _MAX_TASKS), F.col("shard"))
+    return dealt.sortWithinPartitions("shard", "kind")
+
+
+def _joined(blocks: Iterable[bytes], n_rows: int) -> Iterator[np.ndarray]:
+    """Unpack blocks, and put small ones together until they have `n_rows`."""
+    pending, n_pending = [], 0
+    for block in blocks:
+        pending.append(unpack(block))
+        n_pending += pending[-1].shape[1]
+        if n_pending >= n_rows:
+            yield np.hstack(pending) if len(pending) > 1 else pending[0]
+            pending, n_pending = [], 0
+    if pending:
+        yield np.hstack(pending)
+
+
+def shard_blocks(
+    batches: Iterable[pa.RecordBatch], n_rows: int = 1 << 18
+) -> Iterator[tuple[int, Iterator[tuple[int, np.ndarray]]]]:
+    """Each shard of a task, with the kind and the columns of its blocks, about `n_rows` at a time."""
+
+    def by_kind(rows: Iterable[dict]) -> Iterator[tuple[int, np.ndarray]]:
+        for kind, own in groupby(rows, itemgetter("kind")):
+            yield from ((kind, columns) for columns in _joined(map(itemgetter("block"), own), n_rows))
+
+    rows = (row for batch in batches for row in batch.to_pylist())
+    return ((shard, by_kind(own)) for shard, own in groupby(rows, itemgetter("shard")))
