@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from trendlake.llm.batches import map_batches
 from trendlake.operators.components import connected_components
 from trendlake.operators.joins import join_per_key
-from trendlake.session import materialize
+from trendlake.session import broadcast_if_few, materialize
 
 BLOCK_BYTES = 2 << 20
 
@@ -48,11 +48,15 @@ def deal_tiles(members: DataFrame, block_bytes: int, settled: Column | None = No
         _blocks(F.when(~F.col("settled"), F.col("weight")), block_bytes).alias("n_open"),
         _blocks(F.when(F.col("settled"), F.col("weight")), block_bytes).alias("n_settled"),
     )
-    n_open = F.col("n_open")
-    block = F.when(F.col("settled"), n_open + _block_among("n_settled")).otherwise(_block_among("n_open"))
-    n_partners = F.when(F.col("settled"), n_open).otherwise(n_open + F.col("n_settled"))
+    # Most groups are one open block. Listing only the others usually spares the payloads a shuffle.
+    unusual = materialize(counts.where((F.col("n_open") != 1) | (F.col("n_settled") > 0)))
+    n_open, n_settled, is_settled = F.col("n_open"), F.col("n_settled"), F.col("settled")
+    block = F.when(is_settled, n_open + _block_among("n_settled")).otherwise(_block_among("n_open"))
+    n_partners = F.when(is_settled, n_open).otherwise(n_open + n_settled)
     return (
-        join_per_key(members, counts.where(n_open > 0), ["group"])
+        members.join(broadcast_if_few(unusual), "group", "left")
+        .fillna({"n_open": 1, "n_settled": 0})
+        .where(n_open > 0)
         .withColumn("block", block)
         .withColumn("partner", F.explode(F.sequence(F.lit(0), n_partners - 1)))
         .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
@@ -170,7 +174,8 @@ def spanning_links(members: DataFrame, similar: Similar, block_bytes: int = BLOC
     )
     large = materialize(sizes.where(F.col("n_blocks") > 1))
     if large.isEmpty():
-        return _tile_links(deal_tiles(members, block_bytes), similar).drop("group")
+        whole = members.withColumns(dict.fromkeys(("low", "high", "block"), F.lit(0)))
+        return _tile_links(whole, similar).drop("group")
     to_pivots = materialize(_links_to_pivots(members, large, similar))
     marked = members.join(to_pivots, ["group", "node"], "left")
     others = _tile_links(deal_tiles(marked, block_bytes, F.col("parent").isNotNull()), similar)
