@@ -14,7 +14,7 @@ from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpus import components, least_id, odd_rows, prose, words_of
 from trendlake.llm.embeddings import plan_tables, similar_vectors
 from trendlake.llm.minhash import MinHash, drop_near_duplicates, near_duplicates, shingle_sets, signatures
-from trendlake.llm.tiles import MIN_WEIGHT, deal_tiles
+from trendlake.llm.tiles import MIN_WEIGHT, components_of, deal_tiles, spanning_links
 from trendlake.session import session_setting
 
 VECTORS = "vec_id long, embedding array<float>, label int, node string, content string"
@@ -107,6 +107,28 @@ def test_a_huge_group_is_split_and_its_settled_members_share_no_tile(spark):
     assert n_rows < 2 * 20_000 and largest < 250
 
 
+def test_copies_that_only_their_original_joins_are_not_all_compared(spark):
+    n_compared = spark.sparkContext.accumulator(0)
+
+    def is_or_has_original(left, right):
+        n_compared.add(len(left) * len(right))
+        return np.logical_or.outer(*([payload == b"777" for payload in side] for side in (left, right)))
+
+    members = (
+        spark.range(3_000).selectExpr(
+            "0L AS group", "id AS node", "1 AS weight", "binary(string(id)) AS payload"
+        )
+    )
+    components = components_of(spanning_links(members, is_or_has_original, block_bytes=20))
+    assert components.groupBy("component").count().collect() == [(0, 3_000)]
+    assert n_compared.value < 3_000 * 30
+
+
+def test_members_heavier_than_a_block_are_not_copied_for_their_weight(spark):
+    members = spark.range(2).selectExpr("0L AS group", "id AS node", "1000000 AS weight")
+    assert deal_tiles(members, 100).count() == 4
+
+
 def vector_rows():
     """Clouds with cosines on both sides of the threshold, exact copies, and unusable vectors."""
     pick = np.random.default_rng(4)

@@ -33,8 +33,11 @@ _MAX_PENDING_LINKS = 1 << 20
 Similar = Callable[[list[bytes], list[bytes]], np.ndarray]
 
 
-def _blocks(weight: Column, block_bytes: int) -> Column:
-    return F.ceil(F.coalesce(F.sum(weight), F.lit(0)) / block_bytes)
+def _blocks(block_bytes: int, chosen: Column | None = None) -> Column:
+    """How many blocks the chosen members fill. However heavy a member is, it needs only one."""
+    weight = F.least("weight", F.lit(block_bytes))
+    total = F.sum(weight if chosen is None else F.when(chosen, weight))
+    return F.ceil(F.coalesce(total, F.lit(0)) / block_bytes)
 
 
 def _block_among(count: str) -> Column:
@@ -45,8 +48,8 @@ def deal_tiles(members: DataFrame, block_bytes: int, settled: Column | None = No
     """Copy each member to its tiles. Two `settled` members need no comparison and share none."""
     members = members.withColumn("settled", F.lit(False) if settled is None else settled)
     counts = members.groupBy("group").agg(
-        _blocks(F.when(~F.col("settled"), F.col("weight")), block_bytes).alias("n_open"),
-        _blocks(F.when(F.col("settled"), F.col("weight")), block_bytes).alias("n_settled"),
+        _blocks(block_bytes, ~F.col("settled")).alias("n_open"),
+        _blocks(block_bytes, F.col("settled")).alias("n_settled"),
     )
     # Most groups are one open block. Listing only the others usually spares the payloads a shuffle.
     unusual = materialize(counts.where((F.col("n_open") != 1) | (F.col("n_settled") > 0)))
@@ -135,14 +138,22 @@ class Forest:
         return self._roots
 
 
+def _compared(
+    batch: pa.RecordBatch, sides: list[tuple[slice, slice]], similar: Similar
+) -> Iterator[tuple[np.ndarray, slice, slice]]:
+    """The matrix of each tile, with its sides."""
+    payloads = batch["payload"].to_pylist()
+    for left, right in sides:
+        first = payloads[left]
+        yield similar(first, first if left == right else payloads[right]), left, right
+
+
 def _tile_links(dealt: DataFrame, similar: Similar) -> DataFrame:
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, sides in tile_runs(batches):
-            payloads, forest = batch["payload"].to_pylist(), Forest(batch.num_rows)
-            for left, right in sides:
-                first = payloads[left]
-                matrix = similar(first, first if left == right else payloads[right])
-                forest.link(*linked_rows(matrix, left, right))
+            forest = Forest(batch.num_rows)
+            for tile in _compared(batch, sides, similar):
+                forest.link(*linked_rows(*tile))
             nodes, roots = batch["node"].to_numpy(), forest.roots()
             links = pa.record_batch({"group": batch["group"], "node": nodes, "parent": nodes[roots]})
             yield links.filter(roots != np.arange(len(roots)))
@@ -150,34 +161,48 @@ def _tile_links(dealt: DataFrame, similar: Similar) -> DataFrame:
     return map_batches(gather_tiles(dealt, "payload"), link, "group long, node long, parent long")
 
 
+def _pivots(blocked: DataFrame, similar: Similar) -> DataFrame:
+    """For each group, the `node` that is similar to the greatest share of its own block."""
+
+    def elect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, sides in tile_runs(batches):
+            shares = np.zeros(batch.num_rows)
+            for matrix, block, _ in _compared(batch, sides, similar):
+                n_similar = matrix.sum(axis=1) - matrix.diagonal()
+                shares[block.start + n_similar.argmax()] = n_similar.max() / len(matrix)
+            yield batch.select(["group", "node"]).append_column("share", pa.array(shares)).filter(shares > 0)
+
+    own_blocks = gather_tiles(blocked.withColumn("low", F.col("block")), "payload")
+    best = map_batches(own_blocks, elect, "group long, node long, share double")
+    return best.groupBy("group").agg(F.max(F.struct("share", "node"))["node"].alias("node"))
+
+
 def _links_to_pivots(members: DataFrame, large: DataFrame, similar: Similar) -> DataFrame:
-    """Compare all members of each large group with one of them, a block at a time."""
-    sized = join_per_key(members, large, ["group"]).withColumn("low", F.lit(_PIVOT_BLOCK).cast("long"))
-    others = sized.withColumns({"block": _block_among("n_blocks"), "high": _block_among("n_blocks")})
+    """Compare all members of each large group with its most central one, a block at a time."""
+    sized = members.join(broadcast_if_few(large), "group")
+    blocked = sized.withColumns(dict.fromkeys(("block", "high"), _block_among("n_blocks")))
     pivots = (
-        sized.where(F.col("node") == F.col("pivot"))
-        .withColumn("block", F.col("low"))
+        sized.join(broadcast_if_few(materialize(_pivots(blocked, similar))), ["group", "node"])
+        .withColumn("block", F.lit(_PIVOT_BLOCK))
         .withColumn("high", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
     )
-    return _tile_links(others.unionByName(pivots), similar)
+    return _tile_links(blocked.unionByName(pivots).withColumn("low", F.lit(_PIVOT_BLOCK)), similar)
 
 
 def spanning_links(members: DataFrame, similar: Similar, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Links (`node`, `parent`) that connect exactly what all similar pairs within groups connect.
 
     `members` should be stored, and has a binary `payload`. Those members of a large group that are
-    similar to its first one are connected already and are not compared with each other, so a group
-    of near copies costs as much as it has members.
+    similar to its most central one are connected already and are not compared with each other. A
+    group of near copies thus costs as much as it has members, also if only their original joins them.
     """
-    sizes = members.groupBy("group").agg(
-        _blocks(F.col("weight"), block_bytes).alias("n_blocks"), F.min("node").alias("pivot")
-    )
+    sizes = members.groupBy("group").agg(_blocks(block_bytes).alias("n_blocks"))
     large = materialize(sizes.where(F.col("n_blocks") > 1))
     if large.isEmpty():
         whole = members.withColumns(dict.fromkeys(("low", "high", "block"), F.lit(0)))
         return _tile_links(whole, similar).drop("group")
     to_pivots = materialize(_links_to_pivots(members, large, similar))
-    marked = members.join(to_pivots, ["group", "node"], "left")
+    marked = members.join(broadcast_if_few(to_pivots), ["group", "node"], "left")
     others = _tile_links(deal_tiles(marked, block_bytes, F.col("parent").isNotNull()), similar)
     return to_pivots.unionByName(others).drop("group")
 
