@@ -42,7 +42,7 @@ def test_encoding_word_by_word_gives_the_ids_of_whole_texts(texts):
 
 
 def test_forgetting_words_changes_no_id(monkeypatch, some_prose):
-    monkeypatch.setattr(tokenizing, "MAX_REMEMBERED_WORDS", 20)
+    monkeypatch.setattr(tokenizing, "MAX_REMEMBERED_BYTES", 500)
     encoder = TextEncoder(DEFINITION)
     for _ in range(4):
         assert_encodes(encoder, [some_prose(60, "de"), some_prose(60, "es")])

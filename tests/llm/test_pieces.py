@@ -60,6 +60,13 @@ def test_the_library_decodes_the_same_text(some_prose):
     assert LIBRARY.decode(MODEL.sample(pa.array([text]), np.arange(1), 0.3)[0].as_py()) == text
 
 
+def test_megabytes_without_a_space_are_segmented_in_whole_characters():
+    text = "xé日" * 400_000
+    ids = MODEL.sample(pa.array([text]), np.arange(1), 0.3)
+    assert MODEL.decode(ids)[0].as_py() == text.encode()
+    assert not any(map(LIBRARY.is_byte, np.unique(ids.flatten()).tolist()))
+
+
 def test_draws_depend_on_seed_and_key_but_not_on_partitions(documents, some_prose):
     texts = [some_prose(40)] * 6
 

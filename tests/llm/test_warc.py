@@ -127,7 +127,7 @@ def test_pushed_filters_keep_what_spark_would_keep(spark, tmp_path):
     ]:
         assert read_warc(spark, str(tmp_path), condition).count() == n_kept
     responses = read_warc(spark, str(tmp_path), F.col("record_type").isin("response", "request"))
-    assert "In(record_type" in responses._jdf.queryExecution().executedPlan().toString()
+    assert " IN " not in responses._jdf.queryExecution().executedPlan().toString()
     assert responses.select("http_status", "payload").collect() == [(404, b"body")] * 3
 
 

@@ -28,6 +28,10 @@ from trendlake.session import ship_library
 # The lattice takes some hundred bytes of memory for each byte of distinct words.
 _SLICE_BYTES = 2 << 20
 
+# The passes take one step per byte of the longest word. A longer run without a space is therefore
+# segmented in parts of this size, which costs it only the pieces that would span two parts.
+MAX_WORD_BYTES = 1_024
+
 _SPACE = ord(" ")
 _NO_PIECE = -1
 
@@ -51,6 +55,20 @@ def _log_chances(scores: np.ndarray) -> np.ndarray:
     return np.log(weights / weights.sum())
 
 
+def _word_beginnings(content: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
+    """Which bytes begin a word. A word takes the spaces before it, and never ends within a character."""
+    begins = content == _SPACE
+    begins[1:] &= content[:-1] != _SPACE
+    begins[text_starts] = True
+    bounds = np.append(np.flatnonzero(begins), len(content))
+    for word in np.flatnonzero(np.diff(bounds) > MAX_WORD_BYTES):
+        cuts = np.arange(bounds[word], bounds[word + 1], MAX_WORD_BYTES)
+        while (is_inside := content[cuts] >> 6 == 0b10).any():
+            cuts[is_inside] -= 1
+        begins[cuts] = True
+    return begins
+
+
 class PieceModel:
     """A SentencePiece model with byte fallback. Texts are not normalised, which keeps them lossless."""
 
@@ -142,9 +160,7 @@ class PieceModel:
             pc.if_else(pc.equal(filled, ""), "", pc.binary_join_element_wise(" ", filled, ""))
         )
         text_starts = offsets_of(sizes)
-        begins_word = content == _SPACE
-        begins_word[1:] &= content[:-1] != _SPACE
-        begins_word[text_starts[:-1][sizes > 0]] = True
+        begins_word = _word_beginnings(content, text_starts[:-1][sizes > 0])
         bounds = np.append(np.flatnonzero(begins_word), len(content))
         words = cut_bytes(content, bounds).dictionary_encode()
         lattice = self.filter_forward(words.dictionary, alpha)

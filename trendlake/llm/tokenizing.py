@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 
 from trendlake.llm.arrays import count_runs, offsets_of, split_words
 
-MAX_REMEMBERED_WORDS = 1_500_000
+MAX_REMEMBERED_BYTES = 64 << 20
 
 # Latin letters and closing punctuation, which a lower-casing word tokenizer only has to cut apart.
 _PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:;?]*)")
@@ -66,9 +66,9 @@ class TextEncoder:
         return [token.id for token in self._merge(letters)] + self._ending_ids(plain[2])
 
     def _vocabulary_ids(self, vocabulary: pa.Array) -> pa.ListArray:
-        if len(self._words) > MAX_REMEMBERED_WORDS:
+        if self._words.nbytes + self._ids.nbytes > MAX_REMEMBERED_BYTES:
             # Frequent words are met early, so the older half is the one worth keeping.
-            half = MAX_REMEMBERED_WORDS // 2
+            half = len(self._words) // 2
             self._words, self._ids = self._words[:half], self._ids[:half]
         met = pc.index_in(self._words, value_set=vocabulary).fill_null(-1).to_numpy()
         places = np.full(len(vocabulary), -1)
