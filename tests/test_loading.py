@@ -99,7 +99,7 @@ def test_a_rerun_loads_nothing_twice(spark, odd_data, lake, reopen, name):
         ("pages_to_warehouse", 14),
         ("scheduled_warehouse_loads", 30),
         ("scheduled_warehouse_loads", 75),
-        ("mark_removed_videos", 4),
+        ("mark_removed_videos", 1),
     ],
 )
 def test_a_rerun_after_a_stop_gives_the_same_table(spark, odd_data, lake, reopen, name, n_moves):
