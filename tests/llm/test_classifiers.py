@@ -156,6 +156,18 @@ def test_unseen_texts_are_identified_from_their_whole_length(language_model, som
         } == {(lang, True)}
 
 
+def test_quoted_passages_in_training_do_not_make_clean_texts_doubtful(spark, some_prose):
+    rows = [
+        (f"{some_prose(70, lang)} {some_prose(40 * (number % 3 == 0), quoted)}", lang)
+        for lang, quoted in (("en", "de"), ("de", "es"), ("es", "en"))
+        for number in range(80)
+    ]
+    model = train_language_model(spark.createDataFrame(rows, LANGUAGES))
+    for lang in model.languages:
+        found = model.identify(pa.array([some_prose(60, lang) for _ in range(50)])).to_pylist()
+        assert all(row["lang"] == lang and row["accepted"] and row["score"] > 0.8 for row in found)
+
+
 def test_text_without_evidence_is_named_but_rejected(language_model):
     for row in language_model.identify(pa.array(["日本語 のテキスト", "Привет мир"])).to_pylist():
         assert row["lang"] in language_model.languages and row["score"] < 0.5 and not row["accepted"]

@@ -14,6 +14,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpus import prose, sql_rows, words_of
+from trendlake.llm import __main__ as command_line
 from trendlake.llm import definitions, queries
 from trendlake.llm.packing import ID_TYPE
 from trendlake.llm.tokenizing import tokenizer_file
@@ -81,6 +82,12 @@ def test_held_out_texts_are_likelier_under_the_model_than_under_the_baseline(spa
     assert sum(row["score"] - row["base_score"] for row in rows if row["held_out"]) > 0
 
 
+def test_a_query_runs_from_the_command_line(spark, data_dir, docs, tmp_path, monkeypatch):
+    monkeypatch.setattr(command_line, "build_session", lambda: spark)
+    command_line.main(["document_licenses", "--data", data_dir, "--out", f"{tmp_path}/result"])
+    assert spark.read.parquet(f"{tmp_path}/result").count() == len(docs)
+
+
 def test_every_segmentation_is_lossless(spark, data_dir, docs):
     assert queries.sampled_segmentations(spark, data_dir).where("lossless").count() == len(docs)
 
@@ -128,6 +135,17 @@ def test_each_stage_removes_what_it_should_and_keeps_clean_documents(spark, data
     assert current.count() == current.select("text").distinct().count()
 
 
+def test_the_language_stage_keeps_nearly_all_of_a_corpus_with_shared_passages(spark, data_dir):
+    table = queries.read_table(spark, data_dir, "documents")
+    passage = table.where("lang = 'en' AND n_chars > 400").orderBy("doc_id").first().text[:400]
+    quoting = (
+        F.when(F.col("doc_id") % 4 == 0, F.concat_ws("\n", "text", F.lit(passage))).otherwise(F.col("text"))
+    )
+    assert corpus_pipeline.identify_languages(
+        spark, table.withColumn("text", quoting), data_dir
+    ).count() > 980
+
+
 def test_the_pipeline_packs_what_it_keeps(spark, sample_data):
     pieces = corpus_pipeline.run(spark, sample_data("sf0.001"))
     assert pieces.where("start = 0").count() == pieces.select("doc_id").distinct().count() > 100

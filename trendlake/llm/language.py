@@ -2,7 +2,7 @@
 
 A text is the mean of the embeddings of its words' byte n-grams, and a linear softmax names its
 language. The model is fitted by stochastic gradient descent on passages of many lengths. Held-back
-passages then calibrate its confidence by length, and fix the confidence below which it rejects.
+passages then calibrate its confidence by length, so that it can reject a text by its chance of error.
 """
 
 from itertools import pairwise, product
@@ -38,6 +38,7 @@ _PASSAGE_CHARS = (8, 16, 32, 64, 128, 256)
 _BATCH_SIZE = 64
 _MIN_STEPS = 300
 _LEARNING_RATE = 0.5
+_LABEL_NOISE = (0.001, 0.004, 0.015, 0.06, 0.25)
 
 # A text's score falls in proportion if less than this share of its subwords were seen in training.
 _FAMILIAR_SHARE = 0.6
@@ -181,10 +182,12 @@ def _descend(
     return np.ascontiguousarray((embeddings @ weights * trained[:, None]).T), trained
 
 
-def _calibrate(
-    model: LanguageModel, passages: pa.Array, classes: np.ndarray, min_precision: float
-) -> LanguageModel:
-    """Choose the temperature with the least log loss, then the lowest confidence that is precise enough."""
+def _calibrate(model: LanguageModel, passages: pa.Array, classes: np.ndarray) -> LanguageModel:
+    """Choose the temperature, and how it depends on length, under which the labels are likeliest.
+
+    A passage only has its document's label, and documents quote other languages. The share of such
+    wrong labels is fitted too, so that a few of them do not set the temperature.
+    """
     logits, counts, _ = model.mean_logits(passages)
     logits, classes, counts = logits[counts > 0], classes[counts > 0], counts[counts > 0]
     if not len(classes):
@@ -192,23 +195,17 @@ def _calibrate(
 
     def loss(candidate: LanguageModel) -> float:
         right = candidate.chances(logits, counts)[np.arange(len(classes)), classes]
-        return -np.log(right + 1e-4).mean()
+        return min(-np.log((1 - noise) * right + noise / logits.shape[1]).mean() for noise in _LABEL_NOISE)
 
-    grid = product(2.0 ** np.arange(-7, 3, 0.5), (0.0, 0.25, 0.5, 0.75, 1.0))
-    model = min((model._replace(scale=a, exponent=b, longest=int(counts.max())) for a, b in grid), key=loss)
-    chances = model.chances(logits, counts)
-    order = np.argsort(-chances.max(axis=1), kind="stable")
-    precision = np.cumsum(chances.argmax(axis=1)[order] == classes[order]) / np.arange(1, len(order) + 1)
-    precise = order[precision >= min_precision]
-    lowest = chances[precise[-1]].max() if len(precise) else min_precision
-    return model._replace(min_confidence=float(np.clip(lowest, 0.5, min_precision)))
+    grid = product((2.0 ** np.arange(-7, 3, 0.5)).tolist(), (0.0, 0.25, 0.5, 0.75, 1.0))
+    return min((model._replace(scale=a, exponent=b, longest=int(counts.max())) for a, b in grid), key=loss)
 
 
 def train_language_model(
     docs: DataFrame,
     *,
     max_sample_chars: int = 2_400_000,
-    min_precision: float = 0.995,
+    min_confidence: float = 0.5,
     epochs: int = 3,
     seed: int = 1,
     text_column: str = "text",
@@ -217,8 +214,8 @@ def train_language_model(
     """Fit a model on a sample of the whole texts whose language is not null.
 
     Each language fills an equal share of `max_sample_chars` and may pass it by one text, of at most
-    an eighth of that bound. Every fifth text is held back for calibration: of its passages that
-    the model accepts, `min_precision` are right. Without labelled text the model knows only 'und'.
+    an eighth of that bound. Every fifth text is held back for calibration, and the model accepts a
+    text whose calibrated score reaches `min_confidence`. Without labelled text it knows only 'und'.
     """
     labelled = docs.select(
         column(lang_column).cast("string").alias("lang"), whole_text(text_column).alias("text")
@@ -231,8 +228,8 @@ def train_language_model(
     passages, owners = _passages(sample["text"].to_pylist(), random)
     held_back, classes = (owners - firsts[classes[owners]]) % 5 == 4, classes[owners]
     fitted = _descend(passages.filter(~held_back), classes[~held_back], len(languages), epochs, random)
-    model = LanguageModel(languages.tolist(), *fitted)
-    return _calibrate(model, passages.filter(held_back), classes[held_back], min_precision)
+    model = LanguageModel(languages.tolist(), *fitted, min_confidence=min_confidence)
+    return _calibrate(model, passages.filter(held_back), classes[held_back])
 
 
 def identified_language(docs: DataFrame, model: LanguageModel, text_column: str = "text") -> Column:
