@@ -7,7 +7,7 @@ ids. All other words go by their hash and are only ever in the tables.
 * Pairs that end in a head word are spread over all shards by their first word.
 * The commonest pairs are also held by every task and are scored where they occur.
 
-So no word and no pair is a hot key, and each shard stays the same size as the corpus grows.
+So nothing that is common in training is a hot key, and shards keep their size as the corpus grows.
 """
 
 from collections.abc import Iterable, Iterator, Mapping
@@ -18,24 +18,15 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendlake.functions.columns import column
-from trendlake.llm.arrays import (
-    count_runs,
-    find,
-    hash_strings,
-    mix,
-    offsets_of,
-    owners_of,
-    reduce_runs,
-    split_words,
-)
+from trendlake.llm.arrays import count_runs, mix, owners_of, reduce_runs
 from trendlake.llm.batches import map_batches, text_slices, whole_text
 from trendlake.llm.katz_math import Unigrams, context_logs, freed_by_discounts, freed_from
+from trendlake.llm.ngrams import Head, PairCounts, counts_of_words, hashed_tokens
 from trendlake.llm.shards import BLOCK_SCHEMA, block_rows, by_shard, pack, scatter, shard_blocks, unpack
 from trendlake.operators.joins import join_per_key
 from trendlake.session import materialize
@@ -43,88 +34,12 @@ from trendlake.session import materialize
 # The kinds of blocks, in the order in which a shard needs them.
 _PAIRS, _OCCURRENCES, _SUMS = range(3)
 
-# The end of a text is the empty word. It is also the context of a text's first word.
-_END = pa.array([""])
-_TAIL_BIT = np.uint64(1 << 63)
 _MERGE_ROWS = 1_500_000
 
-_TERMS = ("key", "context", "n_seen", "n_unseen", "n_texts", "n_tokens", "n_known", "base_score", "score")
-
-
-def _hashed_tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Negative hashes of the distinct words, each token's place among them, and the tokens per text."""
-    words = split_words(pc.ascii_lower(texts))
-    hashes = np.concatenate([hash_strings(words.vocabulary), hash_strings(_END)]) | _TAIL_BIT
-    codes = np.insert(words.codes, offsets_of(words.lengths)[1:], len(words.vocabulary))
-    return hashes.view(np.int64), codes, words.lengths + 1
-
-
-class Head(NamedTuple):
-    """The commonest words. Their ids are their ranks; a tail word's id is its negative hash."""
-
-    hashes: np.ndarray
-    ranks: np.ndarray
-    counts: np.ndarray
-
-    def ids(self, hashes: np.ndarray) -> np.ndarray:
-        found, places = find(self.hashes, hashes)
-        ids = hashes.copy()
-        ids[found] = self.ranks[places]
-        return ids
-
-    def pairs(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The id of each token's context, its own id, and the tokens per text."""
-        hashes, codes, lengths = _hashed_tokens(texts)
-        words = self.ids(hashes)[codes]
-        return np.roll(words, 1), words, lengths
-
-
-class PairCounts:
-    """Counts of distinct pairs, sorted by word and then by context."""
-
-    def __init__(self, contexts: np.ndarray, words: np.ndarray, counts: np.ndarray) -> None:
-        self.contexts, self.words, self.counts = contexts, words, counts
-        self._tail = np.unique(np.concatenate((contexts[contexts < 0], words[words < 0])))
-        self._keys = self._dense(words) << 32 | self._dense(contexts)
-
-    def _dense(self, ids: np.ndarray) -> np.ndarray:
-        """Ids of 31 bits in the same order. A tail word that is not here becomes 0."""
-        dense, tail = ids + len(self._tail) + 1, np.flatnonzero(ids < 0)
-        found, places = find(self._tail, ids[tail])
-        dense[tail] = 0
-        dense[tail[found]] = places + 1
-        return dense
-
-    @classmethod
-    def summed(cls, contexts: np.ndarray, words: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """The three columns with equal pairs added up, and sorted."""
-        rows = cls(contexts, words, counts)
-        keys, totals = np.unique(rows._keys, return_counts=True)
-        several = counts > 1
-        np.add.at(totals, find(keys, rows._keys[several])[1], counts[several] - 1)
-        ids = np.concatenate(
-            ([0], rows._tail, np.arange(max(contexts.max(initial=0), words.max(initial=0)) + 1))
-        )
-        return np.stack((ids[keys & 0xFFFFFFFF], ids[keys >> 32], totals))
-
-    def of_pairs(self, contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
-        found, places = find(self._keys, self._dense(words) << 32 | self._dense(contexts))
-        counts = np.zeros(len(words), np.int64)
-        counts[found] = self.counts[places]
-        return counts
-
-    def word_counts(self, head: Head) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of the tail words here, and the counts of those and then of the head's words."""
-        ids, n_pairs = np.unique(self.words[self.words < 0], return_counts=True)
-        return ids, np.concatenate((count_runs(self.counts[: n_pairs.sum()], n_pairs), head.counts))
+_PAIR_TABLE = f"{BLOCK_SCHEMA}, histogram array<struct<count long, n_pairs long>>"
+_CONTEXT_TABLE = "context long, log_total double, log_alpha double"
 
-
-def _counts_of_words(words: np.ndarray, tail_ids: np.ndarray, known_counts: np.ndarray) -> np.ndarray:
-    counts, tail = np.zeros(len(words), np.int64), np.flatnonzero(words < 0)
-    counts[words >= 0] = known_counts[len(tail_ids) + words[words >= 0]]
-    found, places = find(tail_ids, words[tail])
-    counts[tail[found]] = known_counts[places]
-    return counts
+_TERMS = ("key", "context", "n_seen", "n_unseen", "n_texts", "n_tokens", "n_known", "base_score", "score")
 
 
 def _shard_of(ids: np.ndarray, n_shards: int) -> np.ndarray:
@@ -179,7 +94,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Counts of words, added up over as many slices of a task as memory safely holds."""
     parts = []
     for batch in text_slices(batches):
-        hashes, codes, _ = _hashed_tokens(batch["text"])
+        hashes, codes, _ = hashed_tokens(batch["text"])
         parts.append(pa.table({"word": hashes, "count": np.bincount(codes, minlength=len(hashes))}))
         if sum(map(len, parts)) > _MERGE_ROWS:
             yield from _word_totals(parts)
@@ -240,7 +155,7 @@ def _context_parts(
 ) -> Iterator[pa.RecordBatch]:
     """What each shard of pairs adds to its contexts' total, freed and lower-order mass."""
     for contexts, words, counts in _stored_pairs(batches):
-        word_counts = _counts_of_words(words, *PairCounts(contexts, words, counts).word_counts(head.value))
+        word_counts = counts_of_words(words, *PairCounts(contexts, words, counts).word_counts(head.value))
         parts = _summed_by(contexts, (counts, freed_from(counts, freed), unigrams.chances(word_counts)))
         yield scatter(_shard_of(parts[0], n_shards), parts)
 
@@ -277,32 +192,21 @@ def train_katz(
     head, unigrams = _head_and_unigrams(texts, head_words)
     n_shards, shared_head = unigrams.n_tokens // tokens_per_shard + 1, broadcast(head)
 
-    counted = by_shard(
-        map_batches(texts, partial(_count_pairs, shared_head, n_shards), BLOCK_SCHEMA), n_shards
-    )
-    pairs = materialize(
-        map_batches(
-            counted, _merge_pairs, f"{BLOCK_SCHEMA}, histogram array<struct<count long, n_pairs long>>"
-        )
-    )
+    counted = map_batches(texts, partial(_count_pairs, shared_head, n_shards), BLOCK_SCHEMA)
+    pairs = materialize(map_batches(by_shard(counted, n_shards), _merge_pairs, _PAIR_TABLE))
     histogram = dict(pairs.select(F.inline("histogram")).groupBy("count").sum("n_pairs").collect())
     pairs, freed = pairs.drop("histogram"), freed_by_discounts(histogram)
 
     parts = map_batches(pairs, partial(_context_parts, shared_head, unigrams, freed, n_shards), BLOCK_SCHEMA)
-    contexts = materialize(
-        map_batches(
-            by_shard(parts, n_shards), _merge_contexts, "context long, log_total double, log_alpha double"
-        )
-    )
+    contexts = materialize(map_batches(by_shard(parts, n_shards), _merge_contexts, _CONTEXT_TABLE))
 
     of_head = contexts.where(F.col("context") >= 0).toArrow().sort_by("context")
     common_pairs = partial(_common_pairs, _least_kept_count(histogram, head_pairs))
     common = map_batches(pairs, common_pairs, "context long, word long, count long").toArrow()
     common = PairCounts.summed(*(values.to_numpy() for values in common))
     logs = (of_head[name].to_numpy() for name in ("log_total", "log_alpha"))
-    return KatzModel(
-        pairs, contexts, n_shards, shared_head, broadcast(_Common(unigrams, freed, common, *logs))
-    )
+    shared_common = broadcast(_Common(unigrams, freed, common, *logs))
+    return KatzModel(pairs, contexts, n_shards, shared_head, shared_common)
 
 
 def _log_chances(
@@ -327,7 +231,7 @@ def _occurrences(
     for batch in text_slices(batches):
         contexts, words, lengths = head.value.pairs(batch["text"])
         keys, in_head = batch["key"].to_numpy(), words >= 0
-        word_counts = _counts_of_words(words, np.empty(0, np.int64), head.value.counts)
+        word_counts = counts_of_words(words, np.empty(0, np.int64), head.value.counts)
         pair_counts = common_pairs.of_pairs(contexts, words)
         here, scores = pair_counts > 0, np.zeros(len(words))
         scores[here] = _log_chances(common, contexts[here], pair_counts[here], word_counts[here])
@@ -343,53 +247,50 @@ def _occurrences(
         yield scatter(_pair_shards(*sent[1:], n_shards), sent, _OCCURRENCES)
 
 
-def _terms(size: int, **given: np.ndarray) -> pa.RecordBatch:
-    zeros = {name: np.zeros(size, np.float64 if name.endswith("score") else np.int64) for name in _TERMS}
-    return pa.record_batch(zeros | given)
+def _terms(keys: np.ndarray, **given: np.ndarray) -> pa.RecordBatch:
+    zeros = {name: np.zeros(len(keys), np.float64 if name.endswith("score") else np.int64) for name in _TERMS}
+    return pa.record_batch(zeros | given | {"key": keys})
+
+
+def _summed_terms(columns: np.ndarray) -> pa.RecordBatch:
+    """What was scored where the texts lay; there is one such term for each text."""
+    (keys, n_tokens, n_known), (base, score) = columns[:3], columns[3:].view(np.float64)
+    counts = {"n_texts": np.ones_like(keys), "n_tokens": n_tokens, "n_known": n_known}
+    return _terms(keys, **counts, base_score=base, score=score)
+
+
+def _token_terms(
+    common: _Common, columns: np.ndarray, pair_counts: np.ndarray, word_counts: np.ndarray
+) -> Iterator[pa.RecordBatch]:
+    """The terms of some tokens: their sums by text, and a row for each that has a tail context."""
+    keys, contexts, words = columns
+    starts, is_tail_word = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])), words < 0
+    yield _terms(
+        keys[starts],
+        n_known=np.add.reduceat(is_tail_word & (word_counts > 0), starts, dtype=np.int64),
+        base_score=np.add.reduceat(common.unigrams.add_half_logs(word_counts) * is_tail_word, starts),
+        score=np.add.reduceat(_log_chances(common, contexts, pair_counts, word_counts), starts),
+    )
+    waiting = contexts < 0
+    seen = (pair_counts[waiting] > 0).astype(np.int64)
+    yield _terms(keys[waiting], context=contexts[waiting], n_seen=seen, n_unseen=1 - seen)
 
 
 def _score_shard(
     head: Broadcast, shared: Broadcast, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Terms that add up to each text's figures. Those with a tail `context` still need its factor."""
-    common = shared.value
     for _, blocks in shard_blocks(batches):
+        # A shard in which training left no pair has an empty table.
         for kind, columns in chain([(_PAIRS, np.empty((3, 0), np.int64))], blocks):
             if kind == _PAIRS:
                 pairs = PairCounts(*columns)
                 known_words = pairs.word_counts(head.value)
             elif kind == _SUMS:
-                keys, n_tokens, n_known = columns[:3]
-                base, score = columns[3:].view(np.float64)
-                yield _terms(
-                    len(keys),
-                    key=keys,
-                    n_texts=np.ones_like(keys),
-                    n_tokens=n_tokens,
-                    n_known=n_known,
-                    base_score=base,
-                    score=score,
-                )
+                yield _summed_terms(columns)
             else:
-                keys, contexts, words = columns
-                pair_counts, word_counts = (
-                    pairs.of_pairs(contexts, words), _counts_of_words(words, *known_words)
-                )
-                starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
-                yield _terms(
-                    len(starts),
-                    key=keys[starts],
-                    n_known=np.add.reduceat((words < 0) & (word_counts > 0), starts, dtype=np.int64),
-                    base_score=np.add.reduceat(
-                        common.unigrams.add_half_logs(word_counts) * (words < 0), starts
-                    ),
-                    score=np.add.reduceat(_log_chances(common, contexts, pair_counts, word_counts), starts),
-                )
-                tail = contexts < 0
-                seen = (pair_counts[tail] > 0).astype(np.int64)
-                yield _terms(
-                    len(seen), key=keys[tail], context=contexts[tail], n_seen=seen, n_unseen=1 - seen
-                )
+                word_counts = counts_of_words(columns[2], *known_words)
+                yield from _token_terms(shared.value, columns, pairs.of_pairs(*columns[1:]), word_counts)
 
 
 def score_texts(
@@ -417,11 +318,8 @@ def score_texts(
     # A context that was never seen has no row: it backs off with the weight 1.
     waiting = terms.where(F.col("context") < 0).select("key", "context", "n_seen", "n_unseen")
     factor = F.col("n_unseen") * F.col("log_alpha") - F.col("n_seen") * F.col("log_total")
-    factors = (
-        join_per_key(
-            waiting, model.contexts.where(F.col("context") < 0), ["context"]
-        ).select("key", factor.alias("score"))
-    )
+    tail_contexts = model.contexts.where(F.col("context") < 0)
+    factors = join_per_key(waiting, tail_contexts, ["context"]).select("key", factor.alias("score"))
     all_terms = terms.where(F.col("context") == 0).unionByName(factors, allowMissingColumns=True)
     # Copies of a text share its key, and each has added the same terms.
     copies = F.sum("n_texts")
