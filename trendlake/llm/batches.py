@@ -15,6 +15,22 @@ from trendlake.session import ship_library
 # A task works on about this much text at a time, or on one text if that is longer.
 SLICE_BYTES = 4 << 20
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def _prepare(spark: SparkSession) -> None:
+    """Ship the library, and have the session send Python no more than a slice at a time.
+
+    Spark's own batches are up to 16 times as large, and are held in the JVM, off its heap and in Python.
+    """
+    ship_library(spark)
+    spark.conf.set(_BATCH_BYTES_SETTING, str(SLICE_BYTES))
+
+
+def _release_memory() -> None:
+    """Workers outlive their tasks, and Arrow would otherwise keep the most that any of them needed."""
+    pa.default_memory_pool().release_unused()
+
 
 def whole_text(name: str) -> Column:
     """A text column as the operators read it: valid UTF-8, and empty in place of null."""
@@ -33,11 +49,12 @@ def text_slices(batches: Iterable[pa.RecordBatch], max_bytes: int = SLICE_BYTES)
     for batch in batches:
         if batch.num_rows:
             yield from (batch[part] for part in slices(batch["text"], max_bytes))
+        _release_memory()
 
 
 def map_batches(rows: DataFrame, function: Callable[[Iterator], Iterator], schema: str) -> DataFrame:
     """`mapInArrow` for functions of this library."""
-    ship_library(rows.sparkSession)
+    _prepare(rows.sparkSession)
     return rows.mapInArrow(function, schema)
 
 
@@ -45,10 +62,11 @@ def text_function(
     spark: SparkSession, function: Callable[..., pa.Array], return_type: str
 ) -> Callable[..., Column]:
     """Turn a function of an array of texts, and of further arrays, into one of columns."""
-    ship_library(spark)
+    _prepare(spark)
 
     def in_slices(*arrays):
-        parts = slices(arrays[0])
+        _release_memory()
+        parts = slices(arrays[0], SLICE_BYTES // 2)
         return pa.concat_arrays([function(*(array[part] for array in arrays)) for part in parts])
 
     in_slices.__name__ = getattr(function, "__name__", "text_function")

@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 
 from trendlake.llm.arrays import count_runs, offsets_of, split_words
 
-MAX_REMEMBERED_BYTES = 64 << 20
+MAX_REMEMBERED_BYTES = 48 << 20
 
 # Latin letters and closing punctuation, which a lower-casing word tokenizer only has to cut apart.
 _PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:;?]*)")
