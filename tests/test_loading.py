@@ -26,6 +26,7 @@ from trendlake.plans.history import (
 )
 from trendlake.plans.quality import validate_raw_statistics
 from trendlake.schemas import CLEANSED_TYPES
+from trendlake.session import shared_folder
 from trendlake.sources.inputs import read_input
 from trendlake.sources.storage import Storage
 
@@ -208,6 +209,16 @@ def test_an_upsert_rewrites_only_the_days_it_touches(spark, inputs, lake):
     assert spark.table(lake.name("unkeyed_statistics")).count() == 2
 
 
+def test_an_upsert_leaves_no_intermediate_results(spark, inputs, lake):
+    inputs.add(video_statistics=[snapshot()], raw_statistics=[raw_row(landed_at=NOON + timedelta(1))])
+    steps = Storage(spark, f"{shared_folder(spark)}/trendlake_steps")
+    before = steps.entries()
+    for _ in range(2):
+        (merged,) = upsert_statistics(spark, inputs.path, lake).collect()
+        assert merged.merge_action == "updated"
+    assert steps.entries() == before
+
+
 def test_a_table_stored_by_month_is_not_merged_by_day(spark, inputs, lake, reopen):
     upsert_statistics(spark, inputs.add(video_statistics=[snapshot()], raw_statistics=[]), lake)
     for current in (lake, reopen(lake)):

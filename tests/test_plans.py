@@ -4,7 +4,7 @@ import re
 from contextlib import ExitStack
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from trendlake.jobs import JOBS, JOB_GROUPS
@@ -86,3 +86,25 @@ def test_a_hot_key_is_split_when_its_aggregate_is_too_large_to_broadcast(spark):
             stack.enter_context(session_setting(spark, *setting))
         assert "skew=true" not in final_plan(rows.join(sizes, "key"))
         assert "skew=true" in final_plan(join_per_key(rows, sizes, ["key"]))
+
+
+@pytest.mark.parametrize(
+    ("job", "wide_column"),
+    [("normalize_dimension_documents", "body"), ("upsert_statistics", "description")],
+)
+def test_a_load_writes_from_one_scan_of_its_wide_input(spark, odd_data, monkeypatch, job, wide_column):
+    scans = []
+
+    def recording(write):
+        def recorded(writer, *arguments, **options):
+            plan = writer._df._jdf.queryExecution().executedPlan().toString()
+            scans.extend(re.findall(rf"FileScan parquet \[[^\]]*\b{wide_column}#.*", plan))
+            return write(writer, *arguments, **options)
+
+        return recorded
+
+    for name in ("save", "parquet"):
+        monkeypatch.setattr(DataFrameWriter, name, recording(getattr(DataFrameWriter, name)))
+    with session_setting(spark, "spark.sql.maxMetadataStringLength", "2000"):
+        JOBS[job](spark, odd_data)
+    assert sum("dimension_docs" in scan or "raw_statistics" in scan for scan in scans) == 1

@@ -6,7 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.building import document, notification, odd_tables, page, raw_row
+from tests.building import document, notification, odd_tables, page, raw_row, snapshot
 from tests.comparing import assert_same_rows, duckdb_rows, local, rows_of
 from tests.stopping import stopping_at
 from trendlake.definitions import sql_definitions
@@ -16,6 +16,7 @@ from trendlake.sources.lake import Lake
 from trendlake.sources.swap import Swap
 from trendlake.streaming import folding
 from trendlake.streaming.ingest import cleanse_incremental, normalize_on_arrival, stream_extract_pages
+from trendlake.streaming.serving import stream_latest_video_state
 
 DEFINITIONS = sql_definitions()
 
@@ -65,6 +66,16 @@ def test_instalments_in_random_order_with_restarts(spark, inputs, lake, name):
     assert_same_rows(run(3), expected)
 
 
+def test_video_state_kept_by_day_rewrites_only_the_days_that_arrive(spark, inputs, lake):
+    inputs.add(video_statistics=[snapshot(views=1), snapshot(trending_date="24.06.01", views=2)])
+    before = stream_latest_video_state(spark, inputs.path, lake, period="day").inputFiles()
+    inputs.add(video_statistics=[snapshot(trending_date="24.06.01", views=3)])
+    state = stream_latest_video_state(spark, inputs.path, lake, period="day")
+    assert_same_rows(rows_of(state), duckdb_rows(DEFINITIONS["stream_latest_video_state"], inputs.path))
+    (untouched,) = set(before) & set(state.inputFiles())
+    assert "2024-01-05" in untouched
+
+
 @pytest.mark.parametrize("name", STREAMS)
 def test_a_batch_that_stops_while_publishing_is_finished_by_the_next_run(spark, odd_data, lake, reopen, name):
     with stopping_at(Swap, "end"):

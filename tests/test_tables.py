@@ -1,5 +1,6 @@
 """Writing, replacing, merging and compacting tables, also when a job stops halfway."""
 
+import re
 from itertools import product
 from types import SimpleNamespace
 
@@ -12,7 +13,7 @@ from tests.stopping import Stopped, stopping_at
 from trendlake.definitions import sql_definitions
 from trendlake.plans.publishing import compact, compact_table, write_manifest, write_with_modes
 from trendlake.plans.retention import list_superseded
-from trendlake.session import literal_rows, materialize, shared_folder
+from trendlake.session import Steps, broadcast_if_few, literal_rows, materialize, shared_folder
 from trendlake.sources.formats import JSON, LANDING_CSV, PARQUET
 from trendlake.sources.lake import Lake
 from trendlake.sources.storage import Storage
@@ -112,6 +113,18 @@ def test_a_merge_leaves_other_partitions_alone(lake, rows, monkeypatch, max_key_
     assert set(before) & set(merged.inputFiles()) == {file for file in before if "region=ca" in file}
 
 
+def test_touched_partitions_are_asked_for_by_plain_lists(lake, rows):
+    table = lake.table("t", ["region", LOAD_ID])
+    for load_id in "ab":
+        table.add(rows("us1 ca2 gb3 4"), load_id)
+    crosswise = rows("us1 ca2").withColumn(LOAD_ID, F.when(F.col("n") == 1, "a").otherwise("b"))
+    touched = table.touched_by(crosswise)
+    assert words(touched) == "ca2 us1"
+    assert re.search(r"region#\d+ IN \(ca,us\)", touched._jdf.queryExecution().optimizedPlan().toString())
+    assert words(table.touched_by(rows("gb1 1"))) == "4 4 gb3 gb3"
+    assert table.touched_by(rows("")).isEmpty()
+
+
 def test_a_failed_write_or_check_keeps_the_old_rows(lake, rows):
     def refuse(_):
         raise Stopped
@@ -221,6 +234,28 @@ def test_intermediate_results_go_to_the_shared_folder(spark, inputs):
     assert local(file).is_relative_to(local(shared_folder(spark)))
 
 
+def test_steps_remove_what_they_stored_and_nothing_else(spark, rows):
+    def folder_of(stored):
+        return local(stored.inputFiles()[0]).parent
+
+    other = materialize(rows("ca1"))
+    with pytest.raises(Stopped), Steps() as steps:
+        first = steps.store(other.union(rows("us2")))
+        second = steps.advance(first.union(rows("gb3")))
+        assert words(second) == "ca1 gb3 us2" and not folder_of(first).exists()
+        raise Stopped
+    assert not folder_of(second).exists() and words(other) == "ca1"
+
+
+@pytest.mark.parametrize(
+    ("limits", "is_broadcast"), [({}, True), ({"max_rows": 1}, False), ({"max_bytes": 3}, False)]
+)
+def test_only_few_and_short_rows_are_broadcast(rows, limits, is_broadcast):
+    nested = rows("us1 ca2").select(F.struct("region", "n").alias("a.b"), F.lit(None).cast("array<int>"))
+    plan = broadcast_if_few(nested, **limits)._jdf.queryExecution().analyzed().toString()
+    assert ("broadcast" in plan) == is_broadcast
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

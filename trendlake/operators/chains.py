@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendlake.operators.joins import join_per_key
-from trendlake.session import materialize
+from trendlake.session import Steps, materialize
 
 # Chains with more links than this are not gathered into one row.
 MAX_GATHERED_LINKS = 256
@@ -77,6 +77,7 @@ def _walk_by_doubling(links: DataFrame, chain: Sequence[str]) -> DataFrame:
 
     # `reached` holds the tokens met in the first `distance` steps, even if they name no link.
     distance, n_reached = 1, reached.count()
+    reached_steps, jump_steps = Steps(), Steps()
     while True:
         further = at_same_link(reached, jumps).select(
             *chain,
@@ -84,7 +85,7 @@ def _walk_by_doubling(links: DataFrame, chain: Sequence[str]) -> DataFrame:
             (F.col("step") + distance).alias("step"),
             (F.col("size_before") + F.col("passed")).alias("size_before"),
         )
-        reached = materialize(
+        reached = reached_steps.advance(
             reached.unionByName(further)
             .groupBy(*chain, "token")
             .agg(F.min("step").alias("step"), F.min_by("size_before", "step").alias("size_before"))
@@ -98,7 +99,7 @@ def _walk_by_doubling(links: DataFrame, chain: Sequence[str]) -> DataFrame:
             F.col("target").alias("token"),
             F.col("passed").alias("passed_first"),
         )
-        jumps = materialize(
+        jumps = jump_steps.advance(
             at_same_link(halfway, jumps).select(
                 *chain,
                 F.col("origin").alias("token"),

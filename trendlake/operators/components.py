@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendlake.operators.joins import join_per_key
-from trendlake.session import materialize
+from trendlake.session import Steps
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -51,7 +51,8 @@ def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
     edges = edges.where(F.col(a) != F.col(b)).select(
         F.greatest(a, b).alias("node"), F.least(a, b).alias("parent")
     )
-    edges = materialize(edges.distinct())
+    passes = Steps()
+    edges = passes.advance(edges.distinct())
     while not _is_forest_of_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)).distinct())
+        edges = passes.advance(_small_star(_large_star(edges)).distinct())
     return edges.withColumnRenamed("parent", "component")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from trendlake.functions.dates import period_name
 from trendlake.operators.ranking import keep_greatest
 from trendlake.plans.cleansing import as_history, select_regions
-from trendlake.session import collect_bounded, materialize
+from trendlake.session import Steps, collect_bounded, materialize
 from trendlake.snapshots import (
     SNAPSHOT_KEY,
     dated_rows,
@@ -51,7 +51,7 @@ def dedupe_snapshots(spark: SparkSession, data_dir: str, lake: Lake | None = Non
     target = (lake or Lake.scratch(spark)).table("snapshots", ["region"])
     winners = newest_snapshots(read_input(spark, data_dir, "video_statistics"))
     counts = ("views", "likes", "dislikes", "comment_count")
-    return target.write(winners, "overwrite", rebalance=False).select(
+    return target.write(winners, "overwrite").select(
         *SNAPSHOT_KEY, "title", "category_id", *counts, "loaded_at", "n_rows"
     )
 
@@ -89,15 +89,16 @@ def merge_snapshots(
     once, and only periods in which one of its rows wins are rewritten.
     """
     stored, dated = target.stored(), with_snapshot_date(statistics)
-    if stored is not None:
-        dated = materialize(dated)
-    unkeyed.add(dated.where(~has_snapshot_key()).drop("snapshot_date"), load_id)
-    keyed = with_period(dated.where(has_snapshot_key()), period)
-    if stored is not None:
-        keyed = materialize(_newer_rows(keyed, stored.where(target.touched_by(keyed))))
-        if keyed.isEmpty():
-            return stored
-    return target.merge(keyed.withColumn("merge_action", F.lit(new_rows_are)), SNAPSHOT_KEY, _newest_of)
+    with Steps() as steps:
+        if stored is not None:
+            dated = steps.store(dated)
+        unkeyed.add(dated.where(~has_snapshot_key()).drop("snapshot_date"), load_id)
+        keyed = with_period(dated.where(has_snapshot_key()), period)
+        if stored is not None:
+            keyed = steps.advance(_newer_rows(keyed, target.touched_by(keyed)))
+            if keyed.isEmpty():
+                return stored
+        return target.merge(keyed.withColumn("merge_action", F.lit(new_rows_are)), SNAPSHOT_KEY, _newest_of)
 
 
 def upsert_statistics(

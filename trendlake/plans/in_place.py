@@ -12,13 +12,11 @@ from pyspark.sql.types import StructType
 from trendlake.functions.csv import good_records_sql
 from trendlake.functions.keys import key_region
 from trendlake.schemas import LANDING_COLUMNS
-from trendlake.session import collect_bounded
 from trendlake.sources import catalog
 from trendlake.sources.formats import FileFormat
 from trendlake.sources.inputs import BINARY_FILE_SCHEMA, read_objects
 from trendlake.sources.lake import Lake
 from trendlake.sources.storage import Storage
-from trendlake.sources.table import MAX_PARTITIONS
 
 _PARTITIONS = ("region", "folder")
 
@@ -36,7 +34,7 @@ def catalogue_in_place(lake: Lake, folder: str) -> str:
         key = F.col("object_key")
         places = (key_region(key).alias("region"), F.regexp_extract(key, "(?s)(.*)/", 1).alias("folder"))
         folders = read_objects(spark, root, "*", "text").select(*places)
-        found = collect_bounded(folders.dropna().distinct(), MAX_PARTITIONS, "folders")
+        found = folders.dropna().distinct().collect()
         catalog.add_partitions_at(
             spark, table, _PARTITIONS, {tuple(row): f"{root}/{row.folder}" for row in found}
         )

@@ -103,7 +103,7 @@ def compact(table: Table, file_bytes: int = COMPACTED_FILE_BYTES) -> DataFrame:
         # A row's place in its old file picks its new file: even, and the same if a task is retried.
         place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
         placed = (
-            rows.where(table.touched_by(fragmented))
+            table.touched_by(fragmented)
             .withColumn("_place", place)
             .join(fragmented.select(*keys, "_files"), keys)
         )

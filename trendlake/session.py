@@ -14,10 +14,12 @@ from uuid import uuid4
 from weakref import WeakSet
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-from trendlake.sources.storage import Storage
+from trendlake.functions.columns import column
+from trendlake.sources.storage import FreshFolder, Storage
 
 # Keeps two threads from restoring each other's temporary setting.
 _SETTINGS_LOCK = threading.RLock()
@@ -73,16 +75,48 @@ def ship_library(spark: SparkSession) -> None:
         _SHIPPED.add(context)
 
 
+class Steps:
+    """Stored intermediate results that are removed once they have served.
+
+    As a context manager it removes them all at the end of the block, so nothing that is still to be
+    computed from them may leave it.
+    """
+
+    def __init__(self) -> None:
+        self._folders: list[FreshFolder] = []
+
+    def __enter__(self) -> "Steps":
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self._keep_last(0)
+
+    def store(self, rows: DataFrame, **write_options: str) -> DataFrame:
+        """Compute `rows` once into the shared folder and return them as read from there."""
+        spark = rows.sparkSession
+        folder = FreshFolder(spark, f"{shared_folder(spark)}/trendlake_steps")
+        self._folders.append(folder)
+        rows.write.options(**write_options).parquet(folder.path)
+        return spark.read.schema(rows.schema).parquet(folder.path)
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """Store `rows` in place of all earlier steps, so that a loop takes the room of two passes."""
+        stored = self.store(rows)
+        self._keep_last(1)
+        return stored
+
+    def _keep_last(self, n_steps: int) -> None:
+        while len(self._folders) > n_steps:
+            self._folders.pop(0).remove()
+
+
 def materialize(rows: DataFrame, **write_options: str) -> DataFrame:
     """Compute `rows` once into the shared folder and return them as read from there.
 
     This cuts the lineage in a way that survives lost executors. It also gives the planner the
     true size, so the result is broadcast in later joins if, and only if, it is small.
     """
-    spark = rows.sparkSession
-    path = f"{shared_folder(spark)}/trendlake_steps/{uuid4().hex}"
-    rows.write.options(**write_options).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return Steps().store(rows, **write_options)
 
 
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> list:
@@ -93,9 +127,24 @@ def collect_bounded(rows: DataFrame, limit: int, what: str) -> list:
     return found
 
 
-def broadcast_if_few(stored: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
-    """Mark narrow, stored rows for broadcast if they are few; otherwise a join shuffles them."""
-    return F.broadcast(stored) if stored.count() <= max_rows else stored
+def _varying_sizes(value: Column, kind: DataType) -> list[Column]:
+    """About how many bytes each part of a value has whose type does not fix that."""
+    if isinstance(kind, StructType):
+        return [size for field in kind for size in _varying_sizes(value[field.name], field.dataType)]
+    if isinstance(kind, (ArrayType, MapType)):
+        return [F.octet_length(value.cast("string"))]
+    return [F.octet_length(value)] if isinstance(kind, (StringType, BinaryType)) else []
+
+
+def broadcast_if_few(stored: DataFrame, max_rows: int = 1_000_000, max_bytes: int = 64 << 20) -> DataFrame:
+    """Mark stored rows for broadcast if they are few, and their texts, binaries and lists are short.
+
+    Otherwise a join shuffles them.
+    """
+    sizes = (size for field in stored.schema for size in _varying_sizes(column(field.name), field.dataType))
+    n_rows, *n_bytes = stored.agg(F.count("*"), *map(F.sum, sizes)).first()
+    is_small = n_rows <= max_rows and sum(filter(None, n_bytes)) <= max_bytes
+    return F.broadcast(stored) if is_small else stored
 
 
 def literal_rows(spark: SparkSession, rows: Sequence[dict], ddl: str) -> DataFrame:

@@ -1,9 +1,11 @@
 """The few file operations that tables need, on whichever file system Spark is using.
 
-Nothing here deletes: replaced data is moved aside and left to the lake's retention rules.
+Replaced data is moved aside and left to the lake's retention rules. All that can be removed is a
+`FreshFolder`, which makes up its own name.
 """
 
 from functools import cached_property
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
@@ -81,9 +83,23 @@ class Storage:
     def write_text(self, path: str, text: str) -> None:
         self.write_bytes(path, text.encode())
 
-    def read_text(self, path: str) -> str:
+    def read_bytes(self, path: str) -> bytes:
         stream = self._fs.open(self._path(path))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
+
+    def read_text(self, path: str) -> str:
+        return self.read_bytes(path).decode()
+
+
+class FreshFolder(Storage):
+    """A folder below `parent` with a new, random name, so that all it holds was written by its owner."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        self.path = f"{parent}/{uuid4().hex}"
+        super().__init__(spark, self.path)
+
+    def remove(self) -> None:
+        self._fs.delete(self._path(""), True)

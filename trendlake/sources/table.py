@@ -1,7 +1,7 @@
 """A folder of files that is registered in the catalog and can be rewritten without risk."""
 
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from trendlake.operators.ranking import replace_rows
-from trendlake.session import collect_bounded
 from trendlake.sources import catalog
 from trendlake.sources.formats import FORMATS_BY_SUFFIX, PARQUET, FileFormat
 from trendlake.sources.storage import Storage
@@ -21,8 +20,6 @@ WRITE_MODES = ("append", "overwrite", "overwrite_partitions")
 # The last partition column of a table whose loads can be repeated; see `Table.add`.
 LOAD_ID = "load_id"
 
-MAX_PARTITIONS = 200_000
-
 # A merge broadcasts its incoming keys up to this size, counting each one's text and its overhead.
 MAX_BROADCAST_KEY_BYTES = 64 << 20
 _BYTES_PER_KEY = 48
@@ -40,6 +37,12 @@ def _partition_columns(data_file: str) -> tuple[str, ...]:
     return tuple(folder.partition("=")[0] for folder in data_file.split("/")[:-1])
 
 
+def _per_partition(rows: DataFrame, names: Sequence[str], measure: Column) -> dict[tuple[str, ...], int]:
+    """One figure per partition: no more than the catalog holds about the table once they are written."""
+    measured = rows.groupBy(*(F.coalesce(name, F.lit("")) for name in names)).agg(measure)
+    return {tuple(values): figure for *values, figure in measured.collect()}
+
+
 @dataclass(frozen=True)
 class Table:
     """A plain, Hive-style dataset at `path`, known to the catalog as `name`.
@@ -152,8 +155,8 @@ class Table:
             return self.write(combine(stored, incoming), "overwrite_partitions")
 
         key_bytes = F.sum(F.octet_length(F.concat_ws("", *keys)) + _BYTES_PER_KEY)
-        touched = self._per_partition(incoming, key_bytes)
-        stored = stored.where(self._partition.isin(list(touched)))
+        touched = _per_partition(incoming, self.partition_by, key_bytes)
+        stored = self._rows_in(self.partition_by, touched)
         if sum(touched.values()) > MAX_BROADCAST_KEY_BYTES:
             return self.write(combine(stored, incoming), "overwrite_partitions")
 
@@ -167,9 +170,10 @@ class Table:
         """Merge rows that replace the stored rows of their keys."""
         return self.merge(rows, keys, lambda stored, incoming: replace_rows(stored, incoming, keys))
 
-    def touched_by(self, rows: DataFrame) -> Column:
-        """A partition filter that keeps the partitions in which `rows` belong."""
-        return self._partition.isin(list(self._per_partition(rows, F.count("*"))))
+    def touched_by(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of the partitions in which `rows` belong, by the partition columns they have."""
+        names = [name for name in self.partition_by if name in rows.columns]
+        return self._rows_in(names, _per_partition(rows, names, F.count("*")))
 
     def register(self, schema: StructType | None = None) -> None:
         """Create the catalog entry, or bring its columns and partitions up to date."""
@@ -203,13 +207,13 @@ class Table:
     def _storage(self) -> Storage:
         return Storage(self.spark, self.path)
 
-    @property
-    def _partition(self) -> Column:
-        return F.concat_ws("/", *self.partition_by)
-
-    def _per_partition(self, rows: DataFrame, measure: Column) -> dict[str, int]:
-        measured = rows.groupBy(self._partition).agg(measure)
-        return dict(collect_bounded(measured, MAX_PARTITIONS, "partitions"))
+    def _rows_in(self, names: Sequence[str], partitions: Collection[tuple[str, ...]]) -> DataFrame:
+        rows = self.spark.table(self.name)
+        # A metastore can apply only plain lists of one column's values. Spark picks the combinations.
+        for name, values in zip(names, zip(*partitions)):
+            is_listed = F.col(name).isin(sorted(set(values)))
+            rows = rows.where(is_listed | F.col(name).isNull() if "" in values else is_listed)
+        return self._restored(rows).where(F.concat_ws("/", *names).isin(list(map("/".join, partitions))))
 
     def _is_registered(self) -> bool:
         return self.spark.catalog.tableExists(self.name)

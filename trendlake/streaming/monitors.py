@@ -124,9 +124,8 @@ def stream_notification_lag(
     )
 
     def update(batch: DataFrame, load_id: str) -> None:
-        stored = seen.add(batch, load_id)
-        new = stored.where(F.col(LOAD_ID) == load_id)
-        mentioned = stored.where(table.touched_by(new)).join(new.select("object_key"), "object_key", "semi")
+        new = seen.add(batch, load_id).where(F.col(LOAD_ID) == load_id)
+        mentioned = seen.touched_by(new.select(period)).join(new.select("object_key"), "object_key", "semi")
         lags.add(_notification_lags(mentioned, period), load_id)
 
     run_batches(sightings, update, lake.checkpoint("notification_lag"), every)

@@ -1,6 +1,7 @@
 """Keeping the warehouse and dashboard tables current as rows arrive, in any order."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,8 +27,6 @@ from trendlake.streaming.runner import run_batches, run_totals
 # A row is late if it is loaded at least this many days after its snapshot date.
 LATE_DAYS = 2
 
-_STATE_KEY = (*by_period("month"), "video_id")
-
 
 def stream_warehouse_load(
     spark: SparkSession,
@@ -84,10 +83,10 @@ def stream_daily_totals(
     return table.read()
 
 
-def _monthly_state(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Combine parts of a video's month. Combining a part twice changes nothing."""
+def _period_state(keys: Sequence[str], stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Combine parts of a video's month or day. Combining a part twice changes nothing."""
     parts = stored.unionByName(incoming)
-    return parts.groupBy(*_STATE_KEY).agg(
+    return parts.groupBy(*keys).agg(
         F.min("first_date").alias("first_date"),
         F.bit_or("day_bits").alias("day_bits"),
         F.max("peak_views").alias("peak_views"),
@@ -95,10 +94,10 @@ def _monthly_state(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     )
 
 
-def current_standing(monthly_state: DataFrame) -> DataFrame:
+def current_standing(state: DataFrame) -> DataFrame:
     """Per region and video: its days, its peak and its latest counts, from the stored state."""
     latest = F.max("latest")
-    return monthly_state.groupBy("region", "video_id").agg(
+    return state.groupBy("region", "video_id").agg(
         F.min("first_date").alias("first_date"),
         latest["snapshot_date"].alias("last_date"),
         F.sum(F.bit_count("day_bits")).alias("n_days"),
@@ -108,24 +107,28 @@ def current_standing(monthly_state: DataFrame) -> DataFrame:
 
 
 def stream_latest_video_state(
-    spark: SparkSession, data_dir: str, lake: Lake | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    lake: Lake | None = None,
+    period: str = "month",
+    every: str | None = None,
 ) -> DataFrame:
     """Maintain each video's standing per region from repeated and unordered snapshots.
 
-    The state table has one row of fixed size per region, video and month, with a bit for each day
+    The state table has one row of fixed size per region, video and `period`, with a bit for each day
     seen. A micro-batch adds its own such rows, which are merged into the table from time to time.
     """
     lake = lake or Lake.scratch(spark)
-    day = F.col("snapshot_date")
+    day, keys = F.col("snapshot_date"), (*by_period(period), "video_id")
     snapshots = video_snapshots(stream_input(spark, data_dir, "video_statistics"))
-    parts = with_period(snapshots, "month").select(
-        *_STATE_KEY,
+    parts = with_period(snapshots, period).select(
+        *keys,
         day.alias("first_date"),
         F.call_function("shiftleft", F.lit(1), F.day(day) - 1).alias("day_bits"),
         F.col("views").alias("peak_views"),
         F.struct(day, "loaded_at", "views", "likes", "title").alias("latest"),
     )
-    table = lake.table("video_state", by_period("month"), schema=parts.schema)
-    state = FoldedTable.of(lake, table, _STATE_KEY, _monthly_state)
+    table = lake.table("video_state", by_period(period), schema=parts.schema)
+    state = FoldedTable.of(lake, table, keys, partial(_period_state, keys))
     run_batches(parts, state.add, lake.checkpoint("video_state"), every)
     return current_standing(state.fold())
