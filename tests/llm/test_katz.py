@@ -3,7 +3,7 @@
 import math
 import random
 from collections import Counter, defaultdict
-from itertools import pairwise
+from functools import cache
 
 import numpy as np
 import pytest
@@ -11,6 +11,7 @@ import pytest
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpus import odd_rows, words_of
 from trendlake.llm.katz import score_texts, train_katz
+from trendlake.llm.katz_storage import load_katz, save_katz
 from trendlake.llm.shards import pack, unpack
 
 END, UNKNOWN = "", " "
@@ -28,24 +29,35 @@ def discounted(counts: Counter) -> dict:
     return {key: count * ratio(count) for key, count in counts.items()}
 
 
+def grams_of(text, n):
+    """Each token after the n - 1 before it."""
+    padded = (*[END] * (n - 1), *words_of(text), END)
+    return [(padded[end - n : end - 1], padded[end - 1]) for end in range(n, len(padded) + 1)]
+
+
 class PlainKatz:
-    def __init__(self, texts):
-        pairs = Counter(pair for text in texts for pair in pairwise([END, *words_of(text), END]))
+    def __init__(self, texts, order=2):
         self.words = Counter(word for text in texts for word in [*words_of(text), END])
-        self.kept = defaultdict(dict, {None: discounted(self.words)})
-        for (context, word), count in discounted(pairs).items():
-            self.kept[context][word] = count
-
-    def chance(self, word, context=None):
+        self.order, self.kept, self.totals = order, defaultdict(dict, {(): {}}), Counter()
+        for n in range(1, order + 1):
+            counts = Counter(gram for text in texts for gram in grams_of(text, n))
+            for (context, word), count in discounted(counts).items():
+                self.kept[context][word] = count
+                self.totals[context] += counts[context, word]
+
+    @cache
+    def chance(self, word, context=()):
         if context not in self.kept:
-            return self.chance(word)
-        kept = self.kept[context]
-        total = self.words.total() if context is None else self.words[context]
+            return self.chance(word, context[1:])
+        kept, total = self.kept[context], self.totals[context]
         total += sum(kept.values()) == total
         if word in kept:
             return kept[word] / total
         left = 1 - sum(kept.values()) / total
-        return left if context is None else left / (1 - sum(map(self.chance, kept))) * self.chance(word)
+        if not context:
+            return left
+        alpha = left / (1 - sum(self.chance(seen, context[1:]) for seen in kept))
+        return alpha * self.chance(word, context[1:])
 
     def row(self, doc_id, text):
         tokens = [*words_of(text), END]
@@ -55,9 +67,7 @@ class PlainKatz:
             "n_tokens": len(tokens),
             "n_known": sum(token in self.words for token in tokens),
             "base_score": sum(math.log10((self.words[token] + 0.5) / divisor) for token in tokens),
-            "score": sum(
-                n * math.log10(self.chance(w, v)) for (v, w), n in Counter(pairwise([END, *tokens])).items()
-            ),
+            "score": sum(math.log10(self.chance(w, context)) for context, w in grams_of(text, self.order)),
         }
 
 
@@ -68,9 +78,10 @@ def zipf_texts(seed, n_texts):
 
 
 def test_the_plain_model_is_normalised():
-    model = PlainKatz(zipf_texts(1, 60))
-    assert model.kept[None] != dict(model.words)
-    for context in [None, UNKNOWN, *list(model.words)[:25]]:
+    model = PlainKatz(zipf_texts(1, 60), order=3)
+    assert model.kept[()] != dict(model.words)
+    singles = [(word,) for word in [UNKNOWN, *list(model.words)[:25]]]
+    for context in [(), *singles, *list(model.kept)[-25:], (END, END), (UNKNOWN, "w1")]:
         assert sum(
             model.chance(word, context) for word in [*model.words, UNKNOWN]
         ) == pytest.approx(1, abs=1e-12)
@@ -82,6 +93,8 @@ def test_the_plain_model_is_normalised():
         {},
         {"head_words": 12, "head_pairs": 6, "tokens_per_shard": 250},
         {"head_words": 0, "tokens_per_shard": 600},
+        {"order": 3, "head_words": 12},
+        {"order": 4},
     ],
 )
 def test_scores_follow_the_definition_wherever_counts_are_kept(documents, sizes):
@@ -90,20 +103,34 @@ def test_scores_follow_the_definition_wherever_counts_are_kept(documents, sizes)
         *enumerate(training[:20] + zipf_texts(2, 25) + ["rare w1", "new words", training[0]]), (0, "W1 w2")
     ]
     found = score_texts(documents(scored), train_katz(documents(training), **sizes))
-    plain = PlainKatz(training)
+    plain = PlainKatz(training, sizes.get("order", 2))
     assert_same_rows(rows_of(found.drop("perplexity")), [plain.row(*row) for row in scored])
 
 
+@pytest.mark.parametrize("order", [2, 3])
 @pytest.mark.parametrize("n_training", [0, 11])
-def test_odd_rows_are_scored_even_by_a_model_of_nothing(documents, odd_documents, n_training):
+def test_odd_rows_are_scored_even_by_a_model_of_nothing(documents, odd_documents, n_training, order):
     training = [text for _, text in odd_rows()[:n_training]]
-    model, plain = train_katz(documents(training)), PlainKatz(training)
+    model, plain = train_katz(documents(training), order=order), PlainKatz(training, order)
     assert_same_rows(
         rows_of(score_texts(odd_documents, model).drop("perplexity")), [plain.row(*row) for row in odd_rows()]
     )
     assert rows_of(score_texts(documents([]), model)) == []
 
 
+@pytest.mark.parametrize("order", [2, 3])
+def test_a_saved_model_scores_like_the_trained_one(spark, documents, tmp_path, order):
+    training, scored, path = zipf_texts(1, 70), list(enumerate(zipf_texts(2, 25))), str(tmp_path)
+    with pytest.raises(FileNotFoundError):
+        load_katz(spark, path)
+    model = train_katz(documents(training), order=order, head_words=12, tokens_per_shard=250)
+    save_katz(model, path)
+    found, plain = score_texts(documents(scored), load_katz(spark, path)), PlainKatz(training, order)
+    assert_same_rows(rows_of(found.drop("perplexity")), [plain.row(*row) for row in scored])
+    with pytest.raises(FileExistsError):
+        save_katz(model, path)
+
+
 def test_blocks_keep_every_bit():
     integers, doubles = np.array([0, -1, 2**63 - 1]), np.array([0.1, -0.0, np.inf])
     first, second = unpack(pack([integers, doubles]))

@@ -1,5 +1,6 @@
-"""A Katz backoff model of word pairs, trained on a whole corpus and kept in partitioned tables.
+"""A Katz backoff model of word n-grams, trained on a whole corpus and kept in partitioned tables.
 
+This module has the orders that every model needs, words and pairs; `katz_orders` adds the higher ones.
 The commonest words form a head of bounded size, which every task holds and which gives them small
 ids. All other words go by their hash and are only ever in the tables.
 
@@ -26,10 +27,11 @@ from trendlake.functions.columns import column
 from trendlake.llm.arrays import count_runs, mix, owners_of, reduce_runs
 from trendlake.llm.batches import map_batches, text_slices, whole_text
 from trendlake.llm.katz_math import Unigrams, context_logs, freed_by_discounts, freed_from
+from trendlake.llm.katz_orders import factor_terms, train_factors
 from trendlake.llm.ngrams import Head, PairCounts, counts_of_words, hashed_tokens
 from trendlake.llm.shards import BLOCK_SCHEMA, block_rows, by_shard, pack, scatter, shard_blocks, unpack
 from trendlake.operators.joins import join_per_key
-from trendlake.session import materialize
+from trendlake.session import Steps, materialize
 
 # The kinds of blocks, in the order in which a shard needs them.
 _PAIRS, _OCCURRENCES, _SUMS = range(3)
@@ -60,7 +62,7 @@ def _least_kept_count(count_of_counts: Mapping[int, int], limit: int) -> int:
     return 1
 
 
-class _Common(NamedTuple):
+class Common(NamedTuple):
     """What every scoring task holds, beside the head."""
 
     unigrams: Unigrams
@@ -72,13 +74,18 @@ class _Common(NamedTuple):
 
 @dataclass(frozen=True)
 class KatzModel:
-    """The stored tables `pairs` (a block per shard) and `contexts`, and their bounded common parts."""
+    """The stored tables `pairs` (a block per shard) and `contexts`, and their bounded common parts.
+
+    A model whose `order` is above 2 also has the table `factors`.
+    """
 
     pairs: DataFrame
     contexts: DataFrame
     n_shards: int
     head: Broadcast
     common: Broadcast
+    order: int = 2
+    factors: DataFrame | None = None
 
     @property
     def n_tokens(self) -> int:
@@ -104,10 +111,11 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _head_and_unigrams(texts: DataFrame, head_words: int) -> tuple[Head, Unigrams]:
     partial_counts = map_batches(texts, _count_words, "word long, count long").where(F.col("count") > 0)
-    vocabulary = materialize(partial_counts.groupBy("word").agg(F.sum("count").alias("count")))
-    # N tokens have at most the root of 2 N different counts.
-    histogram = dict(vocabulary.groupBy("count").agg(F.count("*")).collect())
-    common = vocabulary.where(F.col("count") >= _least_kept_count(histogram, head_words)).toArrow()
+    with Steps() as steps:
+        vocabulary = steps.store(partial_counts.groupBy("word").agg(F.sum("count").alias("count")))
+        # N tokens have at most the root of 2 N different counts.
+        histogram = dict(vocabulary.groupBy("count").agg(F.count("*")).collect())
+        common = vocabulary.where(F.col("count") >= _least_kept_count(histogram, head_words)).toArrow()
     hashes, counts = (
         values.to_numpy() for values in common.sort_by([("count", "descending"), ("word", "ascending")])
     )
@@ -176,17 +184,22 @@ def _common_pairs(least_count: int, batches: Iterator[pa.RecordBatch]) -> Iterat
 def train_katz(
     docs: DataFrame,
     *,
+    order: int = 2,
     head_words: int = 1 << 20,
     head_pairs: int = 1 << 19,
     tokens_per_shard: int = 4_000_000,
     text_column: str = "text",
 ) -> KatzModel:
-    """Count all words and pairs of all texts. No count is pruned.
+    """Count all n-grams of up to `order` words in all texts. No count is pruned.
 
     A to Z are lower-cased, words end at ASCII white space, and each text has one more token, its
     end; a null text has only that. The three sizes decide where counts are kept and change no score.
     A model of no rows gives every token the probability 1, as the unknown word.
+
+    Pairs travel as compressed blocks, and longer n-grams as rows, which cost several times as much.
     """
+    if order < 2:
+        raise ValueError("The order must be at least 2")
     broadcast = docs.sparkSession.sparkContext.broadcast
     texts = docs.select(whole_text(text_column).alias("text"))
     head, unigrams = _head_and_unigrams(texts, head_words)
@@ -205,12 +218,13 @@ def train_katz(
     common = map_batches(pairs, common_pairs, "context long, word long, count long").toArrow()
     common = PairCounts.summed(*(values.to_numpy() for values in common))
     logs = (of_head[name].to_numpy() for name in ("log_total", "log_alpha"))
-    shared_common = broadcast(_Common(unigrams, freed, common, *logs))
-    return KatzModel(pairs, contexts, n_shards, shared_head, shared_common)
+    shared_common = broadcast(Common(unigrams, freed, common, *logs))
+    factors = train_factors(texts, order) if order > 2 else None
+    return KatzModel(pairs, contexts, n_shards, shared_head, shared_common, order, factors)
 
 
 def _log_chances(
-    common: _Common, contexts: np.ndarray, pair_counts: np.ndarray, word_counts: np.ndarray
+    common: Common, contexts: np.ndarray, pair_counts: np.ndarray, word_counts: np.ndarray
 ) -> np.ndarray:
     """log10 P(word | context) for each token. The factor of a tail context is left for a join."""
     seen, in_head = pair_counts > 0, contexts >= 0
@@ -260,7 +274,7 @@ def _summed_terms(columns: np.ndarray) -> pa.RecordBatch:
 
 
 def _token_terms(
-    common: _Common, columns: np.ndarray, pair_counts: np.ndarray, word_counts: np.ndarray
+    common: Common, columns: np.ndarray, pair_counts: np.ndarray, word_counts: np.ndarray
 ) -> Iterator[pa.RecordBatch]:
     """The terms of some tokens: their sums by text, and a row for each that has a tail context."""
     keys, contexts, words = columns
@@ -320,6 +334,8 @@ def score_texts(
     factor = F.col("n_unseen") * F.col("log_alpha") - F.col("n_seen") * F.col("log_total")
     tail_contexts = model.contexts.where(F.col("context") < 0)
     factors = join_per_key(waiting, tail_contexts, ["context"]).select("key", factor.alias("score"))
+    if model.factors is not None:
+        factors = factors.union(factor_terms(texts.drop("doc_id"), model.factors, model.order))
     all_terms = terms.where(F.col("context") == 0).unionByName(factors, allowMissingColumns=True)
     # Copies of a text share its key, and each has added the same terms.
     copies = F.sum("n_texts")
