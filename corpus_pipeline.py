@@ -13,7 +13,7 @@ from trendlake.llm.quality_rules import keep_by_rules, learn_rules
 from trendlake.llm.queries import END_OF_DOCUMENT, WORD_TOKENIZER, read_table
 from trendlake.llm.statistics import labelled_examples
 from trendlake.llm.tokenizing import tokenizer_file
-from trendlake.session import fill_cores, materialize
+from trendlake.session import Steps, fill_cores
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,8 +49,8 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`, each through Parquet files in the shared folder."""
-    docs = read_table(spark, sf_dir, "documents")
+    """Apply the stages to `documents`, each through Parquet files that stay until the next are written."""
+    docs, steps = read_table(spark, sf_dir, "documents"), Steps()
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = steps.advance(stage(spark, docs, sf_dir))
     return docs

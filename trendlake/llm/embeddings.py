@@ -30,7 +30,7 @@ from trendlake.llm.tiles import (
     tile_runs,
 )
 from trendlake.operators.joins import join_per_key
-from trendlake.session import materialize
+from trendlake.session import Steps, materialize
 
 # Comparing a vector with this many others costs about as much as moving it to one more table.
 BUCKET_SIZE = 256
@@ -158,7 +158,8 @@ def similar_vectors(
     )
     largest = nodes.groupBy("scope").count().agg(F.max("count")).first()[0] or 0
     bits, n_tables = plan_tables(largest, min_cosine, max_miss)
-    coded = materialize(
+    steps = Steps()
+    coded = steps.store(
         _with_codes(nodes.select("node", "scope", "n_copies", "vector"), bits, n_tables, seed)
     )
     members = coded.select("*", F.posexplode("codes").alias("table", "code")).withColumns(
@@ -167,7 +168,7 @@ def similar_vectors(
             "weight": F.greatest(F.lit(MIN_WEIGHT), 8 * F.size("vector") + 4 * n_tables),
         }
     )
-    findings = materialize(_tile_findings(deal_tiles(members, block_bytes), min_cosine))
+    findings = steps.advance(_tile_findings(deal_tiles(members, block_bytes), min_cosine))
 
     to_others = findings.groupBy("node").agg(F.sum("n_links").alias("to_others"))
     labelled = least_ids(nodes.drop("vector", "scope"), findings).join(to_others, "node", "left")

@@ -29,7 +29,7 @@ from trendlake.llm.arrays import find, hash_strings, mix, offsets_of, owners_of,
 from trendlake.llm.batches import ddl_type, map_batches, text_slices, unused_name, whole_text
 from trendlake.llm.tiles import BLOCK_BYTES, MIN_WEIGHT, components_of, least_ids, spanning_links
 from trendlake.operators.joins import join_per_key
-from trendlake.session import broadcast_if_few, materialize
+from trendlake.session import Steps, broadcast_if_few, materialize
 
 # The chance that comparing signatures turns down a pair that is exactly at the threshold.
 _SIGNATURE_MISS = 1e-7
@@ -215,10 +215,12 @@ def _search(
     sets = materialize(_distinct_sets(sketches))
 
     agree = partial(_signatures_agree, search.min_agreement)
-    clusters = components_of(spanning_links(materialize(_bucket_members(sets)), agree, search.block_bytes))
-    members = materialize(_cluster_members(texts, sets, clusters, search))
-    links = spanning_links(members, partial(_sets_overlap, search.min_percent), search.block_bytes)
-    return sketches, least_ids(sets.drop("signature", "buckets"), links)
+    with Steps() as steps:
+        bucketed = steps.store(_bucket_members(sets))
+        clusters = components_of(spanning_links(bucketed, agree, search.block_bytes))
+        members = steps.advance(_cluster_members(texts, sets, clusters, search))
+        links = spanning_links(members, partial(_sets_overlap, search.min_percent), search.block_bytes)
+        return sketches, least_ids(sets.drop("signature", "buckets"), links)
 
 
 def near_duplicates(

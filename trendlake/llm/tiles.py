@@ -214,7 +214,10 @@ def components_of(links: DataFrame) -> DataFrame:
 
 
 def least_ids(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """Give `nodes` their `component`, and as `component_id` the smallest `least_id` in it."""
+    """Give `nodes` their `component`, and as `component_id` the smallest `least_id` in it.
+
+    The links are read during the call, and the result does not need them again.
+    """
     linked = components_of(links).join(nodes.select("node", "least_id"), "node")
     least = linked.groupBy("component").agg(F.min("least_id").alias("component_id"))
     labels = join_per_key(linked.drop("least_id"), least, ["component"])
