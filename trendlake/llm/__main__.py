@@ -8,6 +8,7 @@ from trendlake.session import build_session
 QUERIES = {
     query.__name__: query
     for query in (
+        queries.page_texts,
         queries.document_languages,
         queries.rule_verdicts,
         queries.document_quality,

@@ -1,13 +1,15 @@
 """Running Python on the executors, over Arrow batches of bounded size."""
 
 from collections.abc import Callable, Iterable, Iterator
-from itertools import pairwise
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from trendlake.functions.columns import column
 from trendlake.session import ship_library
@@ -58,6 +60,30 @@ def map_batches(rows: DataFrame, function: Callable[[Iterator], Iterator], schem
     return rows.mapInArrow(function, schema)
 
 
+def map_rows(rows: DataFrame, function: Callable[[Iterator], Iterator[dict]], schema: str) -> DataFrame:
+    """`map_batches` for work that cannot be done on arrays: from a task's tuples to rows by column name.
+
+    Results are sent on whenever a new batch has been begun, so they take about as much room as one.
+    """
+    layout = to_arrow_schema(StructType.fromDDL(schema))
+
+    def by_row(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n_begun = 0
+
+        def tuples() -> Iterator[tuple]:
+            nonlocal n_begun
+            for batch in batches:
+                n_begun += 1
+                yield from zip(*(values.to_pylist() for values in batch.columns))
+                _release_memory()
+
+        for _, results in groupby(function(tuples()), lambda _: n_begun):
+            yield pa.RecordBatch.from_pylist(list(results), layout)
+
+    by_row.__name__ = function.__name__
+    return map_batches(rows, by_row, schema)
+
+
 def text_function(
     spark: SparkSession, function: Callable[..., pa.Array], return_type: str
 ) -> Callable[..., Column]:

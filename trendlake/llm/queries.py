@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from trendlake.llm.archiving import archive_pages, archived_pages
 from trendlake.llm.embeddings import similar_vectors
+from trendlake.llm.html_extraction import extract_main_text
 from trendlake.llm.katz import score_texts, train_katz
 from trendlake.llm.language import identified_language, train_language_model
 from trendlake.llm.licenses import scan_licenses
@@ -77,6 +78,12 @@ def page_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each page, and its length in code points."""
+    texts = extract_main_text(fill_cores(read_table(spark, data_dir, "pages")))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability under a Katz model that has learned from four fifths of them."""
     docs, is_held_out = _documents(spark, data_dir), held_out(5, 1)
