@@ -36,7 +36,9 @@ def cut_large_groups(
     return whole.join(large, is_large, "anti"), materialize(ordered.withColumn(SEGMENT, segment))
 
 
-def numbered(rows: DataFrame, key: str, order: Sequence[str], name: str, max_rows: int = 100_000) -> DataFrame:
+def numbered(
+    rows: DataFrame, key: str, order: Sequence[str], name: str, max_rows: int = 100_000
+) -> DataFrame:
     """Number the rows of each non-null key from 1, as `row_number` would. `rows` should be stored."""
     within = F.row_number().over(Window.partitionBy(key, SEGMENT).orderBy(*order)).cast("bigint")
     small, large = cut_large_groups(rows, key, order, max_rows)
