@@ -6,7 +6,7 @@ import os
 import random
 import re
 from collections import Counter, defaultdict
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
 import pytest
@@ -14,9 +14,11 @@ import pytest
 from tests.building import NOON, Inputs, csv_text, landed_file, notification, page, snapshot
 from tests.comparing import assert_same_rows, duckdb_rows, local, rows_of
 from tests.stopping import stopping_at
+from trendlake.plans import run_files
 from trendlake.plans.arrivals import parse_arrival_events
 from trendlake.plans.cataloguing import crawl_landing_files, register_landing_partitions
 from trendlake.plans.cleansing import cleanse_table
+from trendlake.plans.column_statistics import profile_landed_columns
 from trendlake.plans.in_place import catalogue_in_place
 from trendlake.plans.landing import audit_landing_files, landing_csv_to_parquet
 from trendlake.plans.repairs import backfill_missing_days
@@ -80,8 +82,23 @@ def landing(request, sample_data, tmp_path_factory):
     return data_dir, duckdb_rows("FROM landing_files", data_dir)
 
 
-def test_good_records_are_typed_and_bad_ones_quarantined(spark, lake, landing):
+def write_files(folder: Path, files: list[dict]) -> str:
+    """Store landed files as real ones, and return the data folder that `folder` lies in."""
+    for file in files:
+        (folder / file["object_key"]).parent.mkdir(parents=True, exist_ok=True)
+        (folder / file["object_key"]).write_bytes(file["csv_text"].encode())
+    return str(folder.parent)
+
+
+def spoil_checksum(file: Path) -> None:
+    """Hadoop refuses to open a file whose checksum is wrong, which shows whether a job opens it."""
+    file.with_name(f".{file.name}.crc").write_bytes(b"crc\0\0\0\2\0\0\0\0\0")
+
+
+@pytest.mark.parametrize("are_real", [False, True], ids=["table", "files"])
+def test_good_records_are_typed_and_bad_ones_quarantined(spark, lake, landing, tmp_path, are_real):
     data_dir, files = landing
+    data_dir = write_files(tmp_path / "landing_files", files) if are_real else data_dir
     convert = {
         "string": str,
         "bigint": lambda text: integer(text.strip()),
@@ -168,7 +185,7 @@ def test_a_later_crawl_adds_columns_and_partitions_and_widens_types(spark, input
             {"views": 6.5, "id": "b", "ratio": 0.5, "region": "ca"},
         ],
     )
-    assert spark.sql(f"SHOW PARTITIONS {lake.name('landed_text')}").count() == 2
+    assert spark.sql(f"SHOW PARTITIONS {lake.name('landed_inventory')}").count() == 2
 
 
 def test_folders_added_later_become_partitions(spark, inputs, lake):
@@ -235,19 +252,64 @@ def records_by_region(files: list[dict]) -> list[dict]:
 
 def test_landed_files_are_read_where_they_lie(spark, tmp_path, lake):
     files = [*damaged_files(), landed_file("region=a %41+é/deep/x y.txt", csv_text(["title"], ["t"]))]
+    unusual = ["us/_resent.csv", "us/.b.csv", "us/_old/d.csv", "us/2024-02-01T10:00:00.csv", "us/_a=b"]
+    files += [landed_file(f"region={key}", csv_text(["title"], [key])) for key in [*unusual, "a:b/c"]]
     for some in (files[:10], files):
-        for file in some:
-            (tmp_path / file["object_key"]).parent.mkdir(parents=True, exist_ok=True)
-            (tmp_path / file["object_key"]).write_bytes(file["csv_text"].encode())
+        write_files(tmp_path, some)
         view = catalogue_in_place(lake, str(tmp_path))
         assert_same_rows(rows_of(spark.sql(f"SELECT * FROM {view}")), records_by_region(some))
-    assert not list(local(lake.root).iterdir())
-    # Hadoop refuses to open a file whose checksum is wrong.
-    (tmp_path / "region=us/.types.csv.crc").write_bytes(b"crc\0\0\0\2\0\0\0\0\0")
+    assert not any(entry.is_file() for entry in local(lake.root).rglob("*"))
+    spoil_checksum(tmp_path / "region=us/types.csv")
+    of_one_region = spark.table(view).where("region = 'ca'")._jdf.queryExecution().executedPlan().toString()
+    assert "unusual_landed_files" not in of_one_region
     n_rows = sum(row["region"] == "ca" for row in records_by_region(files))
     assert cleanse_table(spark, lake, view, regions=["ca"]).count() == n_rows > 0
 
 
+def column_statistics(files: list[dict]) -> list[dict]:
+    convert = {"bigint": int, "double": float, "boolean": str.lower, "string": str}
+    files = [file for file in files if re.match("region=[^/]+/", file["object_key"])]
+    records = defaultdict(list)
+    for file in files:
+        header, good, _ = split(file["csv_text"])
+        for record in good:
+            records[file["object_key"].split("/")[0].removeprefix("region=")].append(bound(header, record))
+    statistics = []
+    for name, kind, *_ in (column.values() for column in inferred_columns(files)):
+        for region, own in records.items():
+            values = [convert[kind](record[name]) for record in own if record.get(name)]
+            numbers = [float(value) for value in values if kind in ("bigint", "double")]
+            statistics.append(
+                {"region": region, "column_name": name, "column_type": kind}
+                | {"n_nulls": len(own) - len(values), "n_distinct": len(set(values))}
+                | {"min_number": min(numbers, default=None), "max_number": max(numbers, default=None)}
+            )
+    return statistics
+
+
+def test_columns_are_profiled_in_place_and_a_refresh_widens_them(spark, tmp_path, lake):
+    header, folder = ["n", "${spark.master}", "flag"], tmp_path / "landing_files"
+    records = [["07", "x" * 64, "TRUE"], ["+7", "x" * 65, "true"]]
+    first = [landed_file("region=us/first.csv", csv_text(header, *records))]
+    later = [*damaged_files(), landed_file("region=gb/_2.csv", csv_text(["N", "n"], [1, "-0.0"], [2, "0"]))]
+    for files, n_type in ((first, "bigint"), (first + later, "double")):
+        profile = profile_landed_columns(spark, write_files(folder, files), lake)
+        assert_same_rows(rows_of(profile), column_statistics(files))
+        assert dict(spark.table(lake.name("regional_landed")).dtypes)["n"] == n_type
+    view = spark.table(lake.name("regional_landed"))
+    assert all(local(file).is_relative_to(folder) for file in view.inputFiles())
+    spoil_checksum(folder / "region=us/first.csv")
+    assert view.where("region = 'gb'").selectExpr("sum(N_2)").first()[0] == 3
+
+
+def test_a_later_crawl_opens_only_new_files(spark, tmp_path, lake):
+    files = [landed_file(f"region=us/{number}.csv", csv_text(["views"], [number])) for number in range(2)]
+    crawl_landing_files(spark, write_files(tmp_path / "landing_files", files[:1]), lake)
+    spoil_checksum(tmp_path / "landing_files/region=us/0.csv")
+    columns = crawl_landing_files(spark, write_files(tmp_path / "landing_files", files[1:]), lake)
+    assert rows_of(columns) == inferred_columns(files)
+
+
 def test_each_run_lands_once_under_its_own_name(spark, inputs, lake):
     items = [{"id": key, "snippet": {"title": "a,\r b\\"}, "statistics": {}} for key in ("v", "v", 7, True)]
     inputs.add(chart_pages=[page(1, {"items": items}, run_id=5), page(2, None, run_id=6, http_status=429)])
@@ -267,6 +329,52 @@ def test_each_run_lands_once_under_its_own_name(spark, inputs, lake):
         assert [bound(header, record)["title"] for record in records] == ["a,\r b\\"] * n_rows
 
 
+def test_stops_and_late_pages_end_in_one_full_file_per_run(spark, inputs, lake):
+    def record_page(number: int, minutes: int) -> None:
+        body = {"items": [{"id": f"v{number}", "statistics": {}}]}
+        inputs.add(chart_pages=[page(number, body, fetched_at=NOON + timedelta(minutes=minutes))])
+
+    def files() -> dict[str, int]:
+        landed = (local(lake.root) / "landing_files").glob("*/*")
+        return {f"region=us/{file.name}": len(split(file.read_text())[1]) for file in landed}
+
+    def manifest() -> dict[str, int]:
+        return dict(lake.table("run_manifest").read().select("object_key", "n_rows").collect())
+
+    record_page(1, minutes=0)
+    with stopping_at(run_files, "read_csv_parts"):
+        land_run_files(spark, inputs.path, lake)
+    record_page(2, minutes=1)
+    land_run_files(spark, inputs.path, lake)
+    assert files() == manifest() == {"region=us/240105120100_US_videos.csv": 2}
+
+    record_page(3, minutes=2)
+    with stopping_at(run_files, "write_named_files"):
+        land_run_files(spark, inputs.path, lake)
+    assert files() == manifest() == {}
+    record_page(4, minutes=-9)
+    land_run_files(spark, inputs.path, lake)
+    assert files() == manifest() == {"region=us/240105120200_US_videos.csv": 4}
+    assert len(list((local(lake.root) / "landing_files_retired").glob("*/*"))) == 2
+
+
+def test_a_rerun_keeps_filled_days_whatever_became_of_their_files(spark, inputs, lake):
+    def fill(*files: dict) -> dict[int, int]:
+        gaps = backfill_missing_days(spark, write_files(folder, list(files)), lake)
+        return {row.snapshot_date.day: row.n_rows for row in gaps.collect()}
+
+    def of_day(name: str, day: int) -> dict:
+        return landed_file(f"region=us/{name}.csv", csv_text(["trending_date"], [f"24.0{day}.01"]))
+
+    inputs.add(video_statistics=[snapshot(trending_date=day) for day in ("24.01.01", "24.04.01")])
+    folder = Path(inputs.path) / "landing_files"
+    assert fill(of_day("first", 2)) == fill(of_day("again", 2)) == {2: 1, 3: 0}
+    for file in folder.glob("*/*"):
+        file.unlink()
+    assert fill(of_day("late", 3)) == {2: 1, 3: 1}
+    assert spark.table(lake.name("repaired_statistics")).count() == 4
+
+
 def test_missing_days_are_filled_once_from_their_own_region(spark, inputs, lake):
     history = [snapshot(trending_date=day) for day in ("24.01.01", "24.04.01")] + [
         snapshot(region="a/b", trending_date="")

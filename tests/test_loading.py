@@ -2,6 +2,7 @@
 
 from datetime import timedelta
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 
@@ -25,6 +26,7 @@ from trendlake.plans.history import (
     upsert_statistics,
 )
 from trendlake.plans.quality import validate_raw_statistics
+from trendlake.plans.repairs import mark_removed_videos
 from trendlake.schemas import CLEANSED_TYPES
 from trendlake.session import shared_folder
 from trendlake.sources.inputs import read_input
@@ -135,12 +137,23 @@ def test_a_failed_stage_stops_the_later_ones(spark, odd_data, lake, stage, n_ear
     assert [name for name in tables if spark.catalog.tableExists(lake.name(name))] == tables[:n_earlier]
 
 
-def test_a_second_load_takes_only_new_pages(spark, inputs, lake):
+def spoil_bodies(data_dir: str) -> None:
+    """Overwrite the stored bodies, and nothing else, so that a job which reads any of them fails."""
+    for file in local(data_dir).glob("*/*.parquet"):
+        content, metadata = bytearray(file.read_bytes()), pq.read_metadata(file)
+        chunk = metadata.row_group(0).column(metadata.schema.names.index("body"))
+        start, size = chunk.dictionary_page_offset, chunk.total_compressed_size
+        content[start : start + size] = bytes(size)
+        file.write_bytes(content)
+
+
+def test_a_second_load_takes_only_new_pages_and_reads_no_old_body(spark, inputs, lake):
     def chart(number):
         return page(number, {"items": [{"id": f"v{number}", "snippet": {"categoryId": 1}, "statistics": {}}]})
 
     categories = document("categories/a", {"items": [{"id": 1, "snippet": {"title": "one"}}]})
     warehouse.pages_to_warehouse(spark, inputs.add(chart_pages=[chart(1)], dimension_docs=[categories]), lake)
+    spoil_bodies(inputs.path)
     inputs.add(chart_pages=[chart(2)])
     for _ in range(2):
         loaded = warehouse.pages_to_warehouse(spark, inputs.path, lake, "second")
@@ -166,10 +179,27 @@ def test_rows_wait_for_their_category_and_keep_the_title_of_their_load(spark, in
     )
     first = loaded()
     assert first == [("v1", "old", 1, 1), ("v2", "new", 1, 2)]
+    spoil_bodies(inputs.path)
     inputs.add(chart_pages=[chart(4, 1, -9)], dimension_docs=[titles(-9, "late", 1, 3)])
     assert loaded() == [*first, ("v3", "late", 1, 3), ("v4", "new", 3, 3)]
 
 
+def test_flagging_rewrites_only_the_partitions_in_which_a_flag_changes(spark, inputs, lake):
+    history = [snapshot("gone"), snapshot("live", "24.05.02"), snapshot("live", region="ca")]
+    listed = [{"id": video, "statistics": {}} for video in ("gone", "live")]
+    inputs.add(video_statistics=history, chart_pages=[page(1, {"items": listed})])
+    files = set(mark_removed_videos(spark, inputs.path, lake).inputFiles())
+    everything = set(local(lake.root).rglob("*"))
+    mark_removed_videos(spark, inputs.path, lake)
+    assert set(local(lake.root).rglob("*")) == everything
+
+    inputs.add(chart_pages=[page(2, {"items": [{"id": "gone"}]}, fetched_at=NOON + timedelta(1))])
+    flagged = mark_removed_videos(spark, inputs.path, lake)
+    assert_same_rows(rows_of(flagged), duckdb_rows(DEFINITIONS["mark_removed_videos"], inputs.path))
+    (rewritten,) = files - set(flagged.inputFiles())
+    assert "region=us/snapshot_month=2024-01" in rewritten
+
+
 def test_a_repeated_upsert_writes_nothing(spark, inputs, lake):
     inputs.add(
         video_statistics=[snapshot()], raw_statistics=[raw_row(landed_at=NOON + timedelta(1)), raw_row("w")]

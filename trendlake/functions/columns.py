@@ -10,8 +10,8 @@ def quote_name(name: str) -> str:
 
 
 def quote_text(text: str) -> str:
-    """Quote one string for SQL."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """Quote one string for SQL. Spark would fill in a setting for an unescaped '${name}'."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{") + "'"
 
 
 def column(name: str) -> Column:

@@ -5,7 +5,7 @@ one, so files of unknown quality are split with these patterns instead. They are
 so take linear time and constant stack on any input.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -61,10 +61,13 @@ def csv_header(record: Column) -> Column:
     return F.coalesce(F.transform(fields, csv_value), F.array().cast("array<string>"))
 
 
-def good_records_sql(files: str, names: Sequence[str], keep: Sequence[str]) -> str:
+def good_records_sql(
+    files: str, columns: Mapping[str, str], keep: Sequence[str], others: str | None = None
+) -> str:
     """The same splitting as a statement for a view: the good records of each `csv_text` in `files`.
 
-    Each of `names` is bound by the file's header and is '' if the file lacks it.
+    `columns` maps header names to text columns, which are null where a file lacks the name. `others`
+    names a further column, the map of all remaining names to their texts.
     """
 
     def fields_of(record: str, ending: str) -> str:
@@ -74,11 +77,18 @@ def good_records_sql(files: str, names: Sequence[str], keep: Sequence[str]) -> s
         bare = f"regexp_replace({field}, {quote_text(_LEADING_QUOTES)}, '$1')"
         return f"""if(startswith({field}, '"'), replace({bare}, '""', '"'), {field})"""
 
-    places = ", ".join(f"CAST(array_position(header, {quote_text(name)}) AS INT) - 1" for name in names)
-    values = (
-        f"coalesce({value_of(f'get(fields, places[{at}])')}, '') AS {quote_name(name)}"
-        for at, name in enumerate(names)
-    )
+    def places_of(names: str) -> str:
+        return f"transform({names}, name -> CAST(array_position(header, name) AS INT) - 1)"
+
+    bound = f"CAST(array({', '.join(map(quote_text, columns))}) AS ARRAY<STRING>)"
+    rest = f"array_except(header, {bound})"
+    values = [
+        f"{value_of(f'get(fields, places[{at}])')} AS {quote_name(name)}"
+        for at, name in enumerate(columns.values())
+    ]
+    if others:
+        texts = f"transform(other_places, place -> {value_of('get(fields, place)')})"
+        values.append(f"map_from_arrays(other_names, {texts}) AS {quote_name(others)}")
     records = f"array_remove(regexp_extract_all(csv_text, {quote_text(_RECORD)}, 0), '')"
     header = f"transform({fields_of('get(records, 0)', ',')}, name -> {value_of('name')})"
     return f"""
@@ -86,7 +96,8 @@ def good_records_sql(files: str, names: Sequence[str], keep: Sequence[str]) -> s
         FROM ({files})
         LATERAL VIEW explode(array({records})) AS records
         LATERAL VIEW explode(array({header})) AS header
-        LATERAL VIEW inline(array(struct(array({places}), size(header)))) AS places, width
+        LATERAL VIEW inline(array(struct({places_of(bound)}, size(header), {rest}, {places_of(rest)})))
+            AS places, width, other_names, other_places
         LATERAL VIEW OUTER explode(slice(records, 2, size(records))) AS record
         LATERAL VIEW explode(array({fields_of("record", f",{_END_FIELD}")})) AS fields
         WHERE size(fields) = width + 1 AND get(fields, width) = '{_END_FIELD}'"""

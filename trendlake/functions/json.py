@@ -88,17 +88,21 @@ def json_elements(value: Column) -> Column:
     return value.try_cast("array<variant>")
 
 
+def variant_kind(value: Column) -> Column:
+    """`json_kind` for a plain variant, which has no marked numbers."""
+    kinds = F.create_map(*(F.lit(part) for entry in _KINDS.items() for part in entry))
+    return F.try_element_at(kinds, F.substring(F.schema_of_variant(value), 1, 3))
+
+
 def json_kind(value: Column) -> Column:
     """'null', 'boolean', 'long', 'double', 'string', 'array' or 'object'; null if missing.
 
     'long' is a number written as a 64-bit integer and 'double' is any other number.
     """
-    kinds = F.create_map(*(F.lit(part) for entry in _KINDS.items() for part in entry))
-    kind = F.try_element_at(kinds, F.substring(F.schema_of_variant(value), 1, 3))
     text = value.try_cast("string")
     return F.when(
         _is_marked_number(text), F.when(text == f"{_MARK}-0", "long").otherwise("double")
-    ).otherwise(kind)
+    ).otherwise(variant_kind(value))
 
 
 def json_scalar(value: Column) -> Column:

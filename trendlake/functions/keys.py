@@ -33,3 +33,12 @@ def decode_object_key(key: Column) -> Column:
     escaped = F.regexp_replace(key, r"%(?!\p{XDigit}{2})", "%25")
     # Unicode asks for one U+FFFD per byte of an encoded surrogate; Java would give one for all.
     return F.url_decode(F.regexp_replace(escaped, r"(?i)%ED(?=%[AB])", "%FF"))
+
+
+def file_key(root: str) -> Column:
+    """The path, below a qualified `root`, of the file that a scanned row lies in.
+
+    Spark opens no file whose key fails a filter, because the key is made from the file's metadata.
+    """
+    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    return F.substr(F.regexp_replace(path, "^(\\w+):///", "$1:/"), F.lit(len(root) + 2))

@@ -1,13 +1,14 @@
 """Turning a table of whole CSV files into records, each file bound by its own header."""
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendlake.functions.columns import evaluated_once
 from trendlake.functions.csv import csv_fields, csv_header, csv_records, csv_value, is_whole_record
-from trendlake.operators.naming import OVERFLOW, sourced
+
+_RECORD_COLUMNS = ("record_no", "record", "is_whole")
 
 
 def split_files(files: DataFrame, text: str = "csv_text") -> DataFrame:
@@ -21,44 +22,50 @@ def split_files(files: DataFrame, text: str = "csv_text") -> DataFrame:
     )
 
 
-def _explode_records(files: DataFrame) -> DataFrame:
-    """One row per record, with its number, text and fields, and whether it `is_whole`."""
-    files = files.withColumn("n_columns", F.size("header")).drop("header")
-    return (
-        files.select("*", F.posexplode_outer("records").alias("record_no", "record"))
+def all_records(files: DataFrame, names: Sequence[str], *, empty_is_null: bool = False) -> DataFrame:
+    """One row per record of split files, with its number, its text and whether it `is_whole`.
+
+    A record is whole if it closes its quotes and is as wide as its header. It then has a text column
+    for each of `names`; of a repeated name the first counts, and one that the file lacks gives null.
+    With `empty_is_null`, only a quoted field can be ''.
+    """
+    kept = [name for name in files.columns if name not in ("header", "records")]
+    positions = F.array(*(F.array_position("header", name).cast("int") - 1 for name in names))
+    records = (
+        files.select(*kept, "records", F.size("header").alias("width"), evaluated_once(positions).alias("at"))
+        .select("*", F.posexplode_outer("records").alias("record_no", "record"))
         .where(F.col("record").isNotNull())
         .select("*", evaluated_once(csv_fields(F.col("record"))).alias("fields"))
-        .withColumn("is_whole", is_whole_record(F.col("fields"), F.col("n_columns")))
-        .drop("records", "n_columns")
+        .withColumn("is_whole", is_whole_record(F.col("fields"), F.col("width")))
     )
 
+    def value(index: int) -> Column:
+        field = F.get("fields", F.col("at")[index])
+        is_given = F.col("is_whole") & (field != "") if empty_is_null else F.col("is_whole")
+        return F.when(is_given, csv_value(field))
 
-def bind_records(files: DataFrame, columns: Mapping[str, str], with_others: bool = False) -> DataFrame:
-    """The good records of split files, with a text column for each header name in `columns`.
+    values = (value(index).alias(name) for index, name in enumerate(names))
+    return records.select(*kept, *_RECORD_COLUMNS, *values)
+
+
+def bind_records(files: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The whole records of split files, with a text column for each of `names`."""
+    return all_records(files, names).where("is_whole").drop(*_RECORD_COLUMNS)
 
-    `columns` maps header names to column names. Of a repeated name the first counts, and a name
-    that a file lacks gives null. `with_others` adds the map `overflow` of all other names' values.
-    """
-    kept = [name for name in files.columns if name not in ("header", "records")]
-    positions = F.array(*(F.array_position("header", name).cast("int") - 1 for name in columns))
-    files = files.withColumn("positions", positions.cast("array<int>"))
-    others = []
-    if with_others:
-        names = F.array_except("header", F.lit(list(columns)).cast("array<string>"))
-        places = F.transform(
-            names, lambda name: F.struct(name.alias("name"), F.array_position("header", name).alias("at"))
-        )
-        files = files.withColumn("others", evaluated_once(places))
-        texts = F.transform("others.at", lambda at: csv_value(F.element_at("fields", at.cast("int"))))
-        others = [F.when(F.size("others") > 0, F.map_from_arrays("others.name", texts)).alias(OVERFLOW)]
-    records = _explode_records(files)
-    values = (
-        sourced(csv_value(F.get("fields", F.col("positions")[index])), name, header_name)
-        for index, (header_name, name) in enumerate(columns.items())
-    )
-    return records.where("is_whole").select(*kept, *values, *others)
 
+def csv_cells(files: DataFrame) -> DataFrame:
+    """Each field of the whole records of split files: its header's `name` for it, its `text` and the `width`.
 
-def bad_records(files: DataFrame) -> DataFrame:
-    """The records of split files that leave a quote open or differ in width from their header."""
-    return _explode_records(files).where(~F.col("is_whole")).drop("fields", "is_whole")
+    A header gives a row per name as well, with a null text. Of a repeated name the first counts.
+    """
+    firsts = F.transform("header", lambda name, at: F.when(F.array_position("header", name) == at + 1, name))
+    record, fields, width = F.col("record"), F.col("fields"), F.col("width")
+    cells = F.when(record.isNull(), F.array_repeat(record, width))
+    return (
+        files.select("records", F.size("header").alias("width"), evaluated_once(firsts).alias("names"))
+        .withColumn("record", F.explode(F.array_prepend("records", F.lit(None).cast("string"))))
+        .withColumn("fields", evaluated_once(csv_fields(record)))
+        .select("names", "width", F.posexplode_outer(cells.when(is_whole_record(fields, width), fields)))
+        .select(F.get("names", F.col("pos")).alias("name"), csv_value(F.col("col")).alias("text"), "width")
+        .where(F.col("name").isNotNull())
+    )

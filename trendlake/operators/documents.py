@@ -1,29 +1,22 @@
-"""Parsing a column of whole JSON documents."""
+"""Parsing a column of whole JSON documents.
+
+Of a repeated key the last value counts. Spark allows that only by a setting of the session, which
+is therefore turned on here.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendlake.functions.columns import evaluated_once
-from trendlake.functions.json import escape_marks, keep_number_spelling
-
-
-def parse_documents(
-    rows: DataFrame, text: Column, schema: str, name: str, *, as_written: bool = True
-) -> DataFrame:
-    """Add a column with the text read as the declared struct; null unless it is one JSON object.
+from trendlake.functions.json import escape_marks, is_json_object, keep_number_spelling
 
-    Unlike with `from_json`, a wrongly shaped value turns only itself into null and leaves its
-    neighbours alone. Read the variant leaves with `trendlake.functions.json`. Jobs that never turn
-    a number into text can switch `as_written` off, which saves a pass over the text.
 
-    Of a repeated key the last value counts. Spark allows that only by a setting of the session,
-    which is therefore turned on here.
-    """
+def _parse(rows: DataFrame, text: Column, schema: str, name: str, marks: bool, as_written: bool) -> DataFrame:
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # The parser stops after the first value. So the document is the first of two array elements,
     # and the second is its own hash, which a text that closes the array itself cannot supply.
-    source, seal = F.col(f"{name}.source"), F.col(f"{name}.seal")
-    sealed = F.struct(escape_marks(text).alias("source"), F.xxhash64(text).alias("seal"))
+    source, seal, first = F.col(f"{name}.source"), F.col(f"{name}.seal"), F.get(f"{name}.parsed", 0)
+    sealed = F.struct((escape_marks(text) if marks else text).alias("source"), F.xxhash64(text).alias("seal"))
     spelled = keep_number_spelling(source) if as_written else source
     wrapped = F.concat(F.lit("["), spelled, F.lit(","), seal.cast("string"), F.lit("]"))
     parsed = F.try_parse_json(wrapped).try_cast("array<variant>")
@@ -31,5 +24,22 @@ def parse_documents(
     return (
         rows.select("*", evaluated_once(sealed).alias(name))
         .withColumn(name, evaluated_once(F.struct(parsed.alias("parsed"), seal)))
-        .withColumn(name, evaluated_once(F.when(is_sealed, F.get(f"{name}.parsed", 0).try_cast(schema))))
+        .withColumn(name, evaluated_once(F.when(is_sealed & is_json_object(first), first.try_cast(schema))))
     )
+
+
+def parse_documents(
+    rows: DataFrame, text: Column, schema: str, name: str, *, as_written: bool = True
+) -> DataFrame:
+    """Add a column with the text read as the declared struct; null unless it is one JSON object.
+
+    Unlike with `from_json`, a wrongly shaped value turns only itself into null and leaves its
+    neighbours alone. Read the variant leaves with `trendlake.functions.json`. Jobs that never turn
+    a number into text can switch `as_written` off, which saves a pass over the text.
+    """
+    return _parse(rows, text, schema, name, marks=True, as_written=as_written)
+
+
+def parse_objects(rows: DataFrame, text: Column, name: str) -> DataFrame:
+    """Add a column with the text as a plain variant, fit to be stored; null unless it is one JSON object."""
+    return _parse(rows, text, "variant", name, marks=False, as_written=False)

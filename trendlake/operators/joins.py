@@ -3,10 +3,14 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from trendlake.functions.columns import column, evaluated_once
+from trendlake.functions.columns import column, evaluated_once, quote_text
 from trendlake.session import materialize
 
+# The column in which scanned rows may carry the path of their file.
+INPUT_FILE = "input_file"
+
 
 def join_per_key(
     rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -23,5 +27,14 @@ def join_per_key(
 
 
 def with_keys_among(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows whose key is listed. Wide rows stay where they are if the list can be broadcast."""
-    return rows.join(materialize(keys), keys.columns, "semi")
+    """The rows whose key is listed. Wide rows stay where they are if the list can be broadcast.
+
+    If the rows name their `input_file`, a scan of their keys alone finds the files that matter, and
+    the other columns are read only from those. They are no more than Spark itself lists for the scan.
+    """
+    keys = materialize(keys)
+    if INPUT_FILE in rows.columns:
+        matched = rows.select(*keys.columns, INPUT_FILE).join(keys, keys.columns, "semi")
+        files = ", ".join(quote_text(file) for (file,) in matched.select(INPUT_FILE).distinct().collect())
+        rows = rows.where(F.expr(f"{INPUT_FILE} IN ({files or 'NULL'})")).drop(INPUT_FILE)
+    return rows.join(keys, keys.columns, "semi")

@@ -1,30 +1,22 @@
 """Keeping the catalog current with the landed CSV files: their columns and their partitions."""
 
-from collections.abc import Mapping
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from trendlake.functions.casts import BOOLEAN, DECIMAL, INTEGER, matches
-from trendlake.functions.columns import column, quote_name
-from trendlake.functions.csv import csv_first_record, csv_header
+from trendlake.functions.columns import quote_name
+from trendlake.functions.csv import good_records_sql
 from trendlake.functions.keys import key_run_time
-from trendlake.operators.csv_files import bind_records, split_files
+from trendlake.operators.csv_files import csv_cells, split_files
 from trendlake.operators.joins import with_keys_among
-from trendlake.operators.naming import (
-    OVERFLOW,
-    columns_by_source,
-    fitting_fields,
-    name_columns,
-    ranked_fields,
-)
+from trendlake.operators.naming import OVERFLOW, fitting_fields, name_columns, ranked_fields
 from trendlake.plans.landing import with_region
 from trendlake.schemas import LANDING_COLUMNS
-from trendlake.session import materialize
+from trendlake.session import fill_cores, literal_rows
 from trendlake.sources import catalog
-from trendlake.sources.inputs import read_documents, read_with_empty_files
+from trendlake.sources.inputs import read_with_empty_files
 from trendlake.sources.lake import Lake
+from trendlake.sources.landing_area import catalogue_landed_texts
 from trendlake.sources.ledger import Ledger
 from trendlake.sources.table import LOAD_ID, Table
 
@@ -34,49 +26,23 @@ LATE_AFTER = "INTERVAL 1 HOUR"
 # The types that a crawl can infer, in the order in which they are tried.
 INFERRED_TYPES = ("bigint", "double", "boolean")
 
-
-def _headers(files: DataFrame) -> DataFrame:
-    """One row per file and distinct `name` of its header, with the `width` of the header."""
-    names = F.array_distinct(csv_header(csv_first_record(F.col("csv_text"))))
-    sized = files.select("object_key", names.alias("names")).withColumn("width", F.size("names"))
-    return sized.select("object_key", "width", F.explode("names").alias("name"))
-
-
-def _choose_columns(names: DataFrame, existing: StructType | None) -> tuple[dict[str, str], bool]:
-    """The column of each header name that gets one, the landing layout's first, and whether all do."""
-    known = columns_by_source(existing)
-    assured = {*LANDING_COLUMNS, *known}
-    ranked = ranked_fields(names, F.col("name").isin(*assured).desc())
-    chosen = {field.name for field in fitting_fields(ranked, lambda field: field.name in assured, len(known))}
-    ordered = {name: name for name in [*LANDING_COLUMNS, *sorted(chosen)] if name in chosen}
-    columns = name_columns(ordered, existing, ["object_key", "region", LOAD_ID, OVERFLOW])
-    return columns, len(chosen) == len(ranked)
+_ORIGIN = ("object_key", "region")
 
 
-def _profile(records: DataFrame, names: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+def _profile(files: DataFrame) -> DataFrame:
     """Per header name: its files, its non-empty values, and how many fit each inferred type."""
-    texts = F.array(*map(column, columns.values())).cast("array<string>")
-    values = records.select(F.posexplode(texts).alias("position", "text"))
     text = F.col("text")
     fits = {
         "bigint": matches(text, INTEGER) & text.try_cast("bigint").isNotNull(),
         "double": matches(text, DECIMAL),
         "boolean": matches(text, BOOLEAN),
     }
-
-    def counted(values: DataFrame, name: Column) -> DataFrame:
-        measures = (F.count_if(fits[kind]).alias(f"n_{kind}") for kind in INFERRED_TYPES)
-        return values.where(text != "").groupBy(name.alias("name")).agg(
-            F.count("*").alias("n_values"), *measures
-        )
-
-    counts = counted(values, F.get(F.lit(list(columns)).cast("array<string>"), F.col("position")))
-    if OVERFLOW in records.columns:
-        counts = counts.union(
-            counted(records.select(F.explode(OVERFLOW).alias("other", "text")), F.col("other"))
-        )
-    files = names.select("name", F.col("n").alias("n_files"))
-    return files.join(counts, "name", "left").withColumnRenamed("name", "column_name").fillna(0)
+    return csv_cells(split_files(files.select("csv_text"))).groupBy(F.col("name").alias("column_name")).agg(
+        F.count_if(text.isNull()).alias("n_files"),
+        F.count_if(text != "").alias("n_values"),
+        *(F.count_if(fits[kind]).alias(f"n_{kind}") for kind in INFERRED_TYPES),
+        F.min("width").alias("width"),
+    )
 
 
 def _inferred_columns(profiles: DataFrame) -> DataFrame:
@@ -89,59 +55,52 @@ def _inferred_columns(profiles: DataFrame) -> DataFrame:
         inferred.otherwise("string").alias("inferred_type"),
         F.sum("n_files").alias("n_files"),
         n_values.alias("n_values"),
+        F.min("width").alias("width"),
     )
 
 
-def _publish_typed_view(lake: Lake, text_table: Table, inferred: DataFrame) -> None:
-    columns = columns_by_source(text_table.read().schema)
-    types = dict(
-        inferred.where(F.col("column_name").isin(list(columns)))
-        .select("column_name", "inferred_type")
-        .collect()
-    )
-    view = {
-        name: f"try_cast({quote_name(name)} AS {types.get(header_name, 'string')})"
-        for header_name, name in columns.items()
-    }
-    origin = {name: name for name in ("object_key", "region")}
-    catalog.create_view(lake.spark, lake.name("landed"), text_table.name, view | origin)
-
-
-def crawl(files: DataFrame, lake: Lake) -> DataFrame:
-    """Catalogue the files that no earlier crawl has seen, and return the inferred columns.
-
-    A catalog table over the CSV files themselves would bind their fields by position. So the good
-    records go, bound by header and still as text, into the table `landed_text`, and the view
-    `landed` gives them their inferred types. When later files widen a type, only the view changes.
-    Names for which the table has no room keep their values in its map `overflow`, and their files
-    are listed in `landed_problems`.
+def _publish(files: str, inferred: DataFrame, view: str, listing: Table) -> DataFrame:
+    """Define the typed view, in which header names keep the columns they had, and store the list of them."""
+    spark, listed = listing.spark, listing.stored()
+    known = {} if listed is None else dict(listed.select("column_name", "view_column").dropna().collect())
+    assured = {*LANDING_COLUMNS, *known}
+    claims = inferred.withColumnRenamed("n_files", "n")
+    ranked = ranked_fields(claims, F.col("column_name").isin(*assured).desc())
+    chosen = fitting_fields(ranked, lambda field: field.column_name in assured, len(known))
+    types = {field.column_name: field.inferred_type for field in chosen}
+    ordered = [name for name in dict.fromkeys([*LANDING_COLUMNS, *sorted(types)]) if name in types]
+    wishes = {name: name for name in ordered if name not in known}
+    names = known | name_columns(wishes, reserved=[*_ORIGIN, OVERFLOW, *known.values()])
+
+    others = None if len(chosen) == len(ranked) else OVERFLOW
+    records = good_records_sql(files, {name: names[name] for name in ordered}, _ORIGIN, others)
+    typed = {names[n]: f"try_cast(nullif({quote_name(names[n])}, '') AS {types[n]})" for n in ordered}
+    catalog.create_view(spark, view, f"({records})", typed | {n: n for n in (others, *_ORIGIN) if n})
+    placed = [{"column_name": name, "view_column": names[name]} for name in ordered]
+    placed = literal_rows(spark, placed, "column_name string, view_column string")
+    return listing.write(inferred.drop("width").join(placed, "column_name", "left"), "overwrite")
+
+
+def crawl(files: str, lake: Lake, view: str = "landed") -> DataFrame:
+    """Infer the columns of the landed files that a statement selects, and publish a typed view over them.
+
+    The view reads the files where they lie and binds each by its own header, so nothing is copied, and a
+    wider type changes only the view. Only files that no earlier crawl has seen are opened here. Names for
+    which the view has no room are keys of its map `overflow`. Returns the table `<view>_columns`.
     """
-    ledger = Ledger(lake, "crawled_files")
-    text_table = lake.table("landed_text", ["region", LOAD_ID])
+    ledger = Ledger(lake, f"{view}_inventory", by=["region"])
     load_id = ledger.next_load_id()
-    new_files = ledger.unseen(files, load_id)
-
-    names = materialize(
-        _headers(new_files).groupBy("name").agg(F.count("*").alias("n"), F.min("width").alias("width"))
-    )
-    stored = text_table.stored()
-    columns, is_complete = _choose_columns(names, stored.schema if stored is not None else None)
-    located = with_region(new_files).fillna("", ["region"]).select("object_key", "region", "csv_text")
-    records = text_table.add(bind_records(split_files(located), columns, not is_complete), load_id)
-    if not is_complete:
-        unplaced = _headers(new_files).where(~F.col("name").isin(list(columns)))
-        too_wide = unplaced.select("object_key", F.lit("too_many_fields").alias("problem")).distinct()
-        lake.table("landed_problems", [LOAD_ID]).add(too_wide, load_id)
-    profile = _profile(records.where(F.col(LOAD_ID) == load_id), names, columns)
-    inferred = _inferred_columns(lake.table("landed_profile", [LOAD_ID]).add(profile, load_id))
-    _publish_typed_view(lake, text_table, inferred)
+    new_files = ledger.unseen(fill_cores(lake.spark.sql(files)), load_id)
+    profiles = lake.table(f"{view}_profile", [LOAD_ID]).add(_profile(new_files), load_id)
+    columns = _publish(files, _inferred_columns(profiles), lake.name(view), lake.table(f"{view}_columns"))
     ledger.record(new_files, load_id)
-    return inferred
+    return columns
 
 
 def crawl_landing_files(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Infer the schema of the landed files and keep a partitioned catalog table of them current."""
-    return crawl(read_documents(spark, data_dir, "landing_files"), lake or Lake.scratch(spark))
+    lake = lake or Lake.scratch(spark)
+    return crawl(f"SELECT * FROM {catalogue_landed_texts(lake, data_dir)}", lake).drop("view_column")
 
 
 def register_partitions(files: DataFrame, inventory: Table) -> DataFrame:

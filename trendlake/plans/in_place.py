@@ -1,51 +1,25 @@
 """Reading the landed CSV files through the catalog where they lie, without copying any.
 
-The table `landed_files` has one row per file and a partition for each folder of a region. The view
-`landed_records` splits those files into their good records and binds them by header name. A filter
-on the view's region reaches the table's partitions, so only that region's files are opened.
+The view `landed_records` splits the files of the region folders into their good records and binds them
+by header name. A filter on its region opens only that region's files.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from trendlake.functions.csv import good_records_sql
-from trendlake.functions.keys import key_region
 from trendlake.schemas import LANDING_COLUMNS
 from trendlake.sources import catalog
-from trendlake.sources.formats import FileFormat
-from trendlake.sources.inputs import BINARY_FILE_SCHEMA, read_objects
 from trendlake.sources.lake import Lake
-from trendlake.sources.storage import Storage
-
-_PARTITIONS = ("region", "folder")
+from trendlake.sources.landing_area import catalogue_folder
 
 
 def catalogue_in_place(lake: Lake, folder: str) -> str:
-    """Register the landing area in `folder`, or refresh it, and return the name of its records' view.
-
-    Files are only listed here. Like all of Spark's readers, the view skips files with hidden names.
-    """
-    spark, table, root = lake.spark, lake.name("landed_files"), Storage(lake.spark, folder).qualified_root()
-    if not spark.catalog.tableExists(table):
-        schema = StructType.fromDDL(f"{BINARY_FILE_SCHEMA}, region string, folder string")
-        catalog.create_table(spark, table, root, schema, _PARTITIONS, FileFormat("binaryFile"))
-    if Storage(spark, root).exists():
-        key = F.col("object_key")
-        places = (key_region(key).alias("region"), F.regexp_extract(key, "(?s)(.*)/", 1).alias("folder"))
-        folders = read_objects(spark, root, "*", "text").select(*places)
-        found = folders.dropna().distinct().collect()
-        catalog.add_partitions_at(
-            spark, table, _PARTITIONS, {tuple(row): f"{root}/{row.folder}" for row in found}
-        )
-    files = f"""
-        SELECT region, concat(folder, '/', substring_index(path, '/', -1)) AS source_key,
-               make_valid_utf8(CAST(content AS STRING)) AS csv_text
-        FROM {table}"""
-    view = lake.name("landed_records")
-    records = good_records_sql(files, LANDING_COLUMNS, ("region", "source_key"))
-    spark.sql(f"CREATE OR REPLACE VIEW {view} AS {records}")
-    return view
+    """Register the landing area in `folder`, or refresh it, and return the name of its records' view."""
+    files = f"SELECT * FROM {catalogue_folder(lake, folder)} WHERE region IS NOT NULL"
+    records = good_records_sql(files, {name: name for name in LANDING_COLUMNS}, ("region", "object_key"))
+    columns = {name: f"coalesce({name}, '')" for name in LANDING_COLUMNS}
+    columns |= {"region": "region", "source_key": "object_key"}
+    return catalog.create_view(lake.spark, lake.name("landed_records"), f"({records})", columns)
 
 
 def query_landing_in_place(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:

@@ -7,15 +7,17 @@ from pyspark.sql import functions as F
 
 from trendlake.functions.csv import csv_fields, is_whole_record
 from trendlake.functions.keys import key_region
-from trendlake.operators.csv_files import bad_records, bind_records, split_files
+from trendlake.operators.csv_files import all_records, split_files
 from trendlake.operators.joins import join_per_key
 from trendlake.plans.cleansing import cleanse
 from trendlake.plans.extraction import with_empty_text
-from trendlake.schemas import CLEANSED_REGIONS, LANDING_COLUMNS
-from trendlake.session import fill_cores, materialize, run_together
-from trendlake.sources.inputs import read_documents, read_with_empty_files
+from trendlake.schemas import CLEANSED_REGIONS, CLEANSED_TYPES, LANDING_COLUMNS
+from trendlake.session import fill_cores, materialize
+from trendlake.sources.executor_files import list_files
+from trendlake.sources.inputs import has_objects, read_documents, read_with_empty_files
 from trendlake.sources.lake import Lake
-from trendlake.sources.table import Table
+from trendlake.sources.large_csv import read_csv_parts
+from trendlake.sources.routed import ROUTE, Route, write_routed
 
 
 def with_region(files: DataFrame) -> DataFrame:
@@ -23,16 +25,13 @@ def with_region(files: DataFrame) -> DataFrame:
     return files.withColumn("region", key_region(F.col("object_key")))
 
 
-def convert_files(files: DataFrame, target: Table, quarantine: Table) -> DataFrame:
-    """Write the good records of files that have a `region`, typed, and set the bad ones aside."""
-    split = split_files(files.select("object_key", "region", "csv_text"))
-    records = bind_records(split, {name: name for name in LANDING_COLUMNS})
-    converted, _ = run_together(
-        target.spark,
-        lambda: target.write(cleanse(with_empty_text(records)), "overwrite"),
-        lambda: quarantine.write(bad_records(split), "overwrite", rebalance=True),
-    )
-    return converted
+def convert_files(split: DataFrame, lake: Lake) -> DataFrame:
+    """Write the good records of split files typed and by region, and set the bad ones aside, in one pass."""
+    records = with_empty_text(all_records(with_region(split), LANDING_COLUMNS))
+    origin = [name for name in ("object_key", "offset", "record_no", "record") if name in records.columns]
+    typed = cleanse(records, keep=[*origin, "is_whole"]).hint("rebalance", "region")
+    good, bad = Route("converted_statistics", list(CLEANSED_TYPES)), Route("bad_records", origin)
+    return write_routed(typed, F.col("is_whole"), good, bad, lake.table("conversion", [ROUTE, "region"]))[0]
 
 
 def landing_csv_to_parquet(
@@ -41,15 +40,20 @@ def landing_csv_to_parquet(
     lake: Lake | None = None,
     regions: Sequence[str] = CLEANSED_REGIONS,
 ) -> DataFrame:
-    """Convert the landed files of the chosen regions to typed Parquet, binding columns by header."""
+    """Convert the landed files of the chosen regions to typed Parquet, binding columns by header.
+
+    Real files are read in byte ranges, so they may be of any size.
+    """
     lake = lake or Lake.scratch(spark)
     in_folder = F.lit(False)
     for region in regions:
         in_folder |= F.col("object_key").startswith(f"region={region}/")
-    files = with_region(read_documents(spark, data_dir, "landing_files").where(in_folder))
-    return convert_files(
-        files, lake.table("converted_statistics", ["region"]), lake.table("bad_records")
-    )
+    if has_objects(spark, data_dir, "landing_files"):
+        folder = f"{data_dir}/landing_files"
+        split = read_csv_parts(list_files(spark, folder, "*.csv").where(in_folder), folder)
+    else:
+        split = split_files(read_documents(spark, data_dir, "landing_files").where(in_folder))
+    return convert_files(split, lake)
 
 
 def audit_files(files: DataFrame) -> DataFrame:

@@ -3,17 +3,20 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trendlake.functions.dates import format_trending_date
 from trendlake.functions.json import json_member, json_string
 from trendlake.functions.text import clean_text
 from trendlake.operators.csv_files import bind_records, split_files
 from trendlake.operators.joins import join_per_key
 from trendlake.plans.cleansing import cleanse
 from trendlake.plans.extraction import has_statistics, with_empty_text
+from trendlake.plans.history import by_period, with_period
 from trendlake.schemas import LANDING_COLUMNS
-from trendlake.session import materialize
+from trendlake.session import Steps, broadcast_if_few, materialize
 from trendlake.snapshots import dated_rows, total, with_snapshot_date
 from trendlake.sources.inputs import read_documents, read_input
 from trendlake.sources.lake import Lake
+from trendlake.sources.ledger import load_name
 from trendlake.sources.pages import page_items
 from trendlake.sources.table import LOAD_ID, Table
 
@@ -42,25 +45,37 @@ def _possible_regions(key: Column) -> Column:
     return F.when(key.startswith("region="), prefixes)
 
 
-def backfill(history: Table, files: DataFrame) -> DataFrame:
-    """Fill the history's missing days from landed files, and count what each such day now holds.
-
-    The added rows are one load of the table, which is swapped in whole and which a rerun replaces.
-    """
-    gaps = materialize(missing_days(history.stored().where(F.col(LOAD_ID) != _BACKFILL)))
+def _gap_records(files: DataFrame, gaps: DataFrame) -> DataFrame:
+    """The cleansed records that belong in the gaps. Only files that mention one of their days are split."""
+    as_written = format_trending_date(F.col("snapshot_date"))
+    days = gaps.groupBy("region").agg(F.collect_set(as_written).alias("days"))
+    mentioned = F.regexp_extract_all("csv_text", F.lit(r"\d\d\.\d\d\.\d\d"), 0)
     located = files.withColumn("region", F.explode(_possible_regions(F.col("object_key"))))
-    wanted = located.join(gaps.select("region").distinct(), "region", "semi")
-    records = with_empty_text(bind_records(split_files(wanted), {name: name for name in LANDING_COLUMNS}))
+    wanted = join_per_key(located, days, ["region"]).where(F.arrays_overlap(mentioned, "days")).drop("days")
+    records = with_empty_text(bind_records(split_files(wanted), LANDING_COLUMNS))
     found = dated_rows(records).join(gaps, _DAY, "semi")
     renamed = found.withColumnsRenamed({"landed_at": "loaded_at", "object_key": "source_key"})
-    repaired = history.add(cleanse(renamed, keep=["loaded_at", "source_key"]), _BACKFILL)
-    counts = with_snapshot_date(repaired.where(F.col(LOAD_ID) == _BACKFILL)).groupBy(*_DAY).agg(
+    return cleanse(renamed, keep=["loaded_at", "source_key"])
+
+
+def backfill(history: Table, files: DataFrame) -> DataFrame:
+    """Fill the days that the stored history lacks, and count what each day that ever lacked now holds.
+
+    Every repair is a load of its own, which is swapped in whole and never replaced. A day that has been
+    filled is no gap any more, so files that are re-sent or expire later change nothing.
+    """
+    stored, is_repair = history.stored(), F.col(LOAD_ID).startswith(_BACKFILL)
+    gaps = materialize(missing_days(stored))
+    if not gaps.isEmpty():
+        n_repairs = sum(load_id.startswith(_BACKFILL) for load_id in history.load_ids())
+        stored = history.add(_gap_records(files, gaps), f"{_BACKFILL}-{load_name(n_repairs + 1)}")
+    counts = with_snapshot_date(stored.where(is_repair)).groupBy(*_DAY).agg(
         F.count("*").alias("n_rows"),
         F.count_distinct("source_key").alias("n_files"),
         F.count_distinct(F.nullif("video_id", F.lit(""))).alias("n_videos"),
         total("views").alias("total_views"),
     )
-    return gaps.join(counts, _DAY, "left").fillna(0)
+    return gaps.join(counts, _DAY, "full").fillna(0)
 
 
 def backfill_missing_days(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
@@ -91,26 +106,48 @@ def removals(pages: DataFrame) -> DataFrame:
     )
 
 
-def flag_removed(statistics: DataFrame, pages: DataFrame) -> DataFrame:
-    """Set `video_error_or_removed` and `removed_since` on all rows of the videos that `pages` list."""
-    verdicts = materialize(removals(pages).withColumn("is_removed", F.col("since").isNotNull()))
-    earlier = F.col("removed_since") if "removed_since" in statistics.columns else F.lit(None)
-    flagged = join_per_key(statistics, verdicts, ["video_id"], "left").withColumns(
+def flag_removed(statistics: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """Set `video_error_or_removed` and `removed_since` on all rows of the videos of stored `removals`."""
+    verdicts = broadcast_if_few(verdicts).withColumn("is_removed", F.col("since").isNotNull())
+    flagged = statistics.join(verdicts, "video_id", "left").withColumns(
         {
             "video_error_or_removed": F.coalesce("is_removed", "video_error_or_removed"),
-            "removed_since": F.when(F.col("is_removed").isNull(), earlier).otherwise(F.col("since")),
+            "removed_since": F.nvl2("is_removed", "since", "removed_since"),
         }
     )
     return flagged.drop("is_removed", "since")
 
 
+def update_flags(history: Table, verdicts: DataFrame) -> DataFrame:
+    """Bring a stored history in line with `removals`, and return it.
+
+    Only ids and flags are read to find what has changed, and only the partitions with a change are
+    rewritten. Their rows meet just the changed videos, which are few enough to broadcast as a rule.
+    """
+    stored, since = history.read(), F.col("since")
+    is_flagged_alike = F.col("video_error_or_removed").eqNullSafe(since.isNotNull())
+    is_current = is_flagged_alike & F.col("removed_since").eqNullSafe(since)
+    outdated = stored.join(verdicts, "video_id").where(~is_current)
+    with Steps() as steps:
+        changes = steps.store(outdated.select(*history.partition_by, "video_id", "since").distinct())
+        if changes.isEmpty():
+            return stored
+        changed_videos = steps.store(changes.select("video_id", "since").distinct())
+        flagged = flag_removed(history.touched_by(changes), changed_videos)
+        return history.write(flagged, "overwrite_partitions", rebalance=False)
+
+
 def mark_removed_videos(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Flag the stored history's videos that were last listed without statistics as likely removed."""
-    history = (lake or Lake.scratch(spark)).table("flagged_statistics", ["region"])
-    stored = history.stored()
-    statistics = read_input(spark, data_dir, "video_statistics") if stored is None else stored
-    flagged = flag_removed(statistics, read_documents(spark, data_dir, "chart_pages"))
-    shown = (
+    history = (lake or Lake.scratch(spark)).table("flagged_statistics", by_period("month"))
+    with Steps() as steps:
+        verdicts = steps.store(removals(read_documents(spark, data_dir, "chart_pages")))
+        if history.stored() is None:
+            dated = with_period(with_snapshot_date(read_input(spark, data_dir, "video_statistics")), "month")
+            unflagged = dated.withColumn("removed_since", F.lit(None).cast("timestamp_ntz"))
+            flagged = history.write(flag_removed(unflagged, verdicts), "overwrite", rebalance=False)
+        else:
+            flagged = update_flags(history, verdicts)
+    return flagged.select(
         "region", "trending_date", "video_id", "views", "loaded_at", "video_error_or_removed", "removed_since"
     )
-    return history.write(flagged, "overwrite", rebalance=False).select(*shown)

@@ -1,4 +1,9 @@
-"""Landing one file per run and region under the run's own name, with a manifest of them."""
+"""Landing one file per run and region under the run's own name, with a manifest of them.
+
+A run is named by its latest response, so one that gains responses may change its name. Every name is
+therefore noted in `<manifest>_keys` before a file takes it, and stays reserved for its run. Wherever a
+job stops, a run has at most one file, and the manifest lists only files that are there in full.
+"""
 
 from collections.abc import Sequence
 
@@ -6,37 +11,49 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendlake.functions.keys import landing_key
-from trendlake.operators.joins import join_per_key
+from trendlake.operators.csv_files import bind_records
+from trendlake.operators.joins import join_per_key, with_keys_among
 from trendlake.plans.extraction import LINEAGE_COLUMNS, ItemRule, in_regions, landing_rows
-from trendlake.schemas import EXTRACTED_REGIONS, LANDING_COLUMNS, ddl
-from trendlake.session import materialize
-from trendlake.sources.formats import LANDING_CSV
-from trendlake.sources.inputs import read_documents
+from trendlake.schemas import EXTRACTED_REGIONS, LANDING_COLUMNS
+from trendlake.session import Steps
+from trendlake.sources.inputs import read_with_files
 from trendlake.sources.lake import Lake
-from trendlake.sources.named_files import write_named_files
+from trendlake.sources.large_csv import read_csv_parts
+from trendlake.sources.named_files import move_named_files, write_named_files
 from trendlake.sources.pages import parse_pages
 from trendlake.sources.table import Table
 
-_RUN = ["run_id", "region"]
+_RUN = ["run_id", "region_code"]
 
 
-def _new_runs(pages: DataFrame, landed: DataFrame | None) -> DataFrame:
-    """The runs that have no file yet, each with a key that no other run has."""
-    runs = (
-        parse_pages(pages)
-        .groupBy("run_id", "region_code", F.lower("region_code").alias("region"))
-        .agg(F.max("fetched_at").alias("run_at"), F.count_if(~F.col("is_usable")).alias("n_failed"))
-        .withColumn("usual_key", landing_key(F.col("region_code"), F.col("run_at")))
-    )
-    runs = materialize(runs if landed is None else runs.join(landed, _RUN, "anti"))
-    owners = runs.groupBy("usual_key").agg(F.min("run_id").alias("owner"))
-    if landed is not None:
-        owners = owners.join(landed, owners["usual_key"] == landed["object_key"], "anti")
-    numbered = F.regexp_replace("usual_key", F.lit(r"\.csv\z"), F.format_string("_%d.csv", "run_id"))
-    key = F.when(F.col("owner") == F.col("run_id"), F.col("usual_key")).otherwise(numbered)
-    return join_per_key(runs, owners, ["usual_key"], "left").select(
-        *_RUN, "run_at", key.alias("object_key"), "n_failed"
-    )
+def _due_runs(pages: DataFrame, landed: DataFrame | None) -> DataFrame:
+    """The runs that have not landed, or have gained responses since. No body is read to find them."""
+    runs = pages.groupBy(*_RUN).agg(F.max("fetched_at").alias("run_at"), F.count("*").alias("n_responses"))
+    if landed is None:
+        return runs
+    known = runs.join(landed.select(*_RUN, F.col("n_responses").alias("n_landed")), _RUN, "left")
+    return known.where(F.col("n_responses") > F.coalesce("n_landed", F.lit(0))).drop("n_landed")
+
+
+def _with_keys(runs: DataFrame, reserved: DataFrame | None) -> DataFrame:
+    """Give each run its usual key, unless another has reserved that or wants it and has a smaller id."""
+    runs = runs.withColumn("object_key", landing_key(F.col("region_code"), F.col("run_at")))
+    claims = runs.select("object_key", F.lit(True).alias("is_new"), "run_id")
+    if reserved is not None:
+        claims = claims.union(reserved.select("object_key", F.lit(False), "run_id"))
+    owners = claims.groupBy("object_key").agg(F.min(F.struct("is_new", "run_id"))["run_id"].alias("owner"))
+    numbered = F.regexp_replace("object_key", F.lit(r"\.csv\z"), F.format_string("_%d.csv", "run_id"))
+    key = F.when(F.col("owner") == F.col("run_id"), F.col("object_key")).otherwise(numbered)
+    return join_per_key(runs, owners, ["object_key"]).withColumn("object_key", key).drop("owner")
+
+
+def _withdraw(runs: DataFrame, reserved: DataFrame, folder: str, manifest: Table) -> None:
+    """Take the runs out of the manifest, and move the files that they have under other keys aside."""
+    landed = manifest.stored()
+    if landed is not None and not landed.join(runs, _RUN, "semi").isEmpty():
+        manifest.write(landed.join(runs, _RUN, "anti").select(*landed.columns), "overwrite", rebalance=True)
+    outdated = reserved.join(runs, _RUN, "semi").join(runs, "object_key", "anti")
+    move_named_files(outdated.select("object_key").distinct(), folder, f"{folder}_retired")
 
 
 def _record() -> Column:
@@ -49,39 +66,37 @@ def _record() -> Column:
     return F.concat(F.concat_ws(",", *fields), F.lit("\r\n"))
 
 
-def _counted(spark: SparkSession, runs: DataFrame, folder: str) -> DataFrame:
-    """Add each file's rows and videos, as read back."""
-    reader = spark.read.schema(
-        ddl(dict.fromkeys(LANDING_COLUMNS, "string"))
-    ).options(**LANDING_CSV.read_options)
-    first = runs.agg(F.min(F.date_format("run_at", "yyMMddHHmmss"))).first()[0]
-    name = F.col("_metadata.file_name")
-    # Files are named by time, so those of earlier runs need not be opened.
-    records = reader.csv(folder, recursiveFileLookup="true").where(name >= first)
-    counts = records.groupBy(name.alias("name")).agg(
-        F.count("*").alias("n_rows"), F.count_distinct(F.coalesce("video_id", F.lit(""))).alias("n_videos")
+def _write_files(runs: DataFrame, pages: DataFrame, folder: str) -> DataFrame:
+    """Write the runs' files, and return the rows and videos of those that have any, as read back."""
+    rows = landing_rows(pages, ItemRule(boolean_ids=False), keep=_RUN)
+    records = join_per_key(rows, runs.select(*_RUN, "object_key"), _RUN).select(
+        "object_key", F.struct(*LINEAGE_COLUMNS).alias("place"), _record().alias("text")
+    )
+    headers = runs.select("object_key", F.lit(",".join(LANDING_COLUMNS) + "\r\n").alias("text"))
+    files = write_named_files(headers.unionByName(records, allowMissingColumns=True), folder)
+    return bind_records(read_csv_parts(files, folder), ["video_id"]).groupBy("object_key").agg(
+        F.count("*").alias("n_rows"), F.count_distinct("video_id").alias("n_videos")
     )
-    named = runs.withColumn("name", F.substring_index("object_key", "/", -1))
-    return named.join(counts, "name", "left").drop("name").fillna(0, ["n_rows", "n_videos"])
 
 
 def land_runs(pages: DataFrame, folder: str, manifest: Table) -> DataFrame:
-    """Land a file for each run and region that the manifest lacks, and return the whole manifest.
+    """Land a file for each run and region that is new or has new responses, and return the whole manifest.
 
-    The manifest is written last. After a stop, the same files are written again under the same keys.
+    A file that is superseded under another key is kept in `<folder>_retired`.
     """
-    landed = manifest.stored()
-    runs = materialize(_new_runs(pages, landed))
-    if runs.isEmpty():
-        nothing = runs.withColumns(dict.fromkeys(("n_rows", "n_videos"), F.lit(0).cast("bigint")))
-        return manifest.write(nothing) if landed is None else landed
-    rows = landing_rows(pages, ItemRule(boolean_ids=False), keep=["run_id"])
-    records = join_per_key(rows, runs.select(*_RUN, "object_key"), _RUN).select(
-        "object_key", F.struct(*LINEAGE_COLUMNS).alias("place"), _record().alias("text")
-    )
-    headers = runs.select("object_key", F.lit(",".join(LANDING_COLUMNS) + "\r\n").alias("text"))
-    write_named_files(headers.unionByName(records, allowMissingColumns=True), folder)
-    return manifest.write(_counted(manifest.spark, runs, folder), rebalance=True)
+    keys = manifest.beside("keys")
+    reserved = keys.stored()
+    with Steps() as steps:
+        runs = steps.store(_with_keys(_due_runs(pages, manifest.stored()), reserved))
+        if manifest.has_files() and runs.isEmpty():
+            return manifest.read()
+        if reserved is not None:
+            _withdraw(runs, reserved, folder, manifest)
+        keys.write(runs.select(*_RUN, "object_key"))
+        pages = with_keys_among(pages, runs.select(*_RUN))
+        failures = parse_pages(pages).groupBy(*_RUN).agg(F.count_if(~F.col("is_usable")).alias("n_failed"))
+        counted = runs.join(failures, _RUN).join(_write_files(runs, pages, folder), "object_key", "left")
+        return manifest.write(counted.fillna(0).withColumn("region", F.lower("region_code")), rebalance=True)
 
 
 def land_run_files(
@@ -89,5 +104,6 @@ def land_run_files(
 ) -> DataFrame:
     """Land one CSV file per run and region below `landing_files`, and return the manifest of all runs."""
     lake = lake or Lake.scratch(spark)
-    pages = in_regions(read_documents(spark, data_dir, "chart_pages"), regions)
-    return land_runs(pages, f"{lake.root}/landing_files", lake.table("run_manifest"))
+    pages = in_regions(read_with_files(spark, data_dir, "chart_pages"), regions)
+    manifest = land_runs(pages, f"{lake.root}/landing_files", lake.table("run_manifest"))
+    return manifest.select("run_id", "region", "run_at", "object_key", "n_failed", "n_rows", "n_videos")

@@ -10,7 +10,7 @@ from trendlake.plans.extraction import in_regions
 from trendlake.plans.warehouse import cleanse_load, merge_dimensions, warehouse_rows
 from trendlake.schemas import CLEANSED_REGIONS, CLEANSED_TYPES, EXTRACTED_REGIONS
 from trendlake.session import run_together
-from trendlake.sources.inputs import read_documents
+from trendlake.sources.inputs import read_with_files
 from trendlake.sources.lake import Lake
 from trendlake.sources.ledger import Ledger, load_name
 from trendlake.sources.table import LOAD_ID, Table
@@ -76,7 +76,7 @@ def scheduled_warehouse_loads(
 ) -> DataFrame:
     """Catch up with one load per cut-off that has had none, then load everything that is left."""
     lake = lake or Lake.scratch(spark)
-    pages, documents = (read_documents(spark, data_dir, name) for name in ("chart_pages", "dimension_docs"))
+    pages, documents = (read_with_files(spark, data_dir, name) for name in ("chart_pages", "dimension_docs"))
     n_finished = int(_finished_loads(lake).next_load_id()) - 1
     for cut_off in cut_offs[n_finished:]:
         end = F.lit(cut_off).cast("timestamp_ntz")

@@ -21,7 +21,7 @@ from trendlake.schemas import CLEANSED_REGIONS, CLEANSED_TYPES, EXTRACTED_REGION
 from trendlake.session import materialize, run_together
 from trendlake.snapshots import with_snapshot_date
 from trendlake.sources.formats import LANDING_CSV
-from trendlake.sources.inputs import read_documents, read_input
+from trendlake.sources.inputs import read_documents, read_input, read_with_files
 from trendlake.sources.lake import Lake
 from trendlake.sources.ledger import Ledger
 from trendlake.sources.table import LOAD_ID, Table
@@ -120,14 +120,19 @@ def run_flow(
 
     The stages run in order and each reads what earlier ones stored, so an error stops all later
     ones. Each replaces its own earlier output for `load_id`, so a stopped load is simply run again.
-    A load takes only the responses that no other finished load has taken.
+    A load takes only the responses and documents that no other finished load has taken.
     """
-    ledger = Ledger(lake, "flow_pages", "page_id")
+    ledger, taken_documents = Ledger(lake, "flow_pages", "page_id"), Ledger(lake, "flow_documents")
+    documents = taken_documents.unseen(documents, load_id)
     new_pages = ledger.unseen(in_regions(pages, extracted_regions), load_id)
     cleansed = cleanse_load(new_pages, lake, "flow", load_id, cleansed_regions)
     joined = warehouse_rows(cleansed, *merge_dimensions(documents, lake, "flow"))
     warehouse = lake.table("flow_warehouse", ["region", LOAD_ID]).add(joined, load_id, rebalance=False)
-    ledger.record(new_pages, load_id)
+    run_together(
+        lake.spark,
+        lambda: ledger.record(new_pages, load_id),
+        lambda: taken_documents.record(documents, load_id),
+    )
     return warehouse
 
 
@@ -136,8 +141,8 @@ def pages_to_warehouse(
 ) -> DataFrame:
     """Extract, land, catalogue, cleanse, normalize the dimensions, join and load, in one call."""
     warehouse = run_flow(
-        read_documents(spark, data_dir, "chart_pages"),
-        read_documents(spark, data_dir, "dimension_docs"),
+        read_with_files(spark, data_dir, "chart_pages"),
+        read_with_files(spark, data_dir, "dimension_docs"),
         lake or Lake.scratch(spark),
         load_id,
     )

@@ -2,12 +2,14 @@
 
 import io
 import json
+import os
 import tempfile
 import threading
 import zipfile
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from pathlib import Path
 from typing import Any
 from uuid import uuid4
@@ -16,6 +18,7 @@ from weakref import WeakSet
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.datasource import DataSource
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from trendlake.functions.columns import column
@@ -28,6 +31,8 @@ _PACKAGE = Path(__file__).resolve().parent
 _SHIPPED = WeakSet()
 _SHIPPING = threading.Lock()
 
+_TEMPORARY: ContextVar[list | None] = ContextVar("temporary steps", default=None)
+
 
 def build_session(master: str | None = None, **settings: str) -> SparkSession:
     """Return a session with the settings the jobs are tuned for; `settings` override them."""
@@ -75,6 +80,23 @@ def ship_library(spark: SparkSession) -> None:
         _SHIPPED.add(context)
 
 
+def register_source(spark: SparkSession, source: type[DataSource]) -> None:
+    """Make a data source of this library available under its name."""
+    ship_library(spark)
+    # The process that finds a stream's offsets runs on this machine, but is not given shipped files.
+    with _SHIPPING:
+        context = spark.sparkContext
+        usual = context.environment
+        paths = filter(None, [usual.get("PYTHONPATH"), str(_PACKAGE.parent)])
+        context.environment = usual | {"PYTHONPATH": os.pathsep.join(paths)}
+        try:
+            spark.dataSource.register(source)
+        finally:
+            context.environment = usual
+    # Spark looks Python sources up in the thread's active session, and a new thread has none.
+    getattr(spark._jvm, "org.apache.spark.sql.SparkSession").setActiveSession(spark._jsparkSession)
+
+
 class Steps:
     """Stored intermediate results that are removed once they have served.
 
@@ -84,20 +106,31 @@ class Steps:
 
     def __init__(self) -> None:
         self._folders: list[FreshFolder] = []
+        if (temporary := _TEMPORARY.get()) is not None:
+            temporary.append(self)
 
     def __enter__(self) -> "Steps":
         return self
 
     def __exit__(self, *_: object) -> None:
+        self.clear()
+
+    def clear(self) -> None:
         self._keep_last(0)
 
-    def store(self, rows: DataFrame, **write_options: str) -> DataFrame:
-        """Compute `rows` once into the shared folder and return them as read from there."""
-        spark = rows.sparkSession
-        folder = FreshFolder(spark, f"{shared_folder(spark)}/trendlake_steps")
-        self._folders.append(folder)
-        rows.write.options(**write_options).parquet(folder.path)
-        return spark.read.schema(rows.schema).parquet(folder.path)
+    def new_folder(self, spark: SparkSession) -> FreshFolder:
+        """A place in the shared folder for one step."""
+        self._folders.append(FreshFolder(spark, f"{shared_folder(spark)}/trendlake_steps"))
+        return self._folders[-1]
+
+    def store(self, rows: DataFrame, read_by: SparkSession | None = None, **write_options: str) -> DataFrame:
+        """Compute `rows` once into the shared folder and return them as read from there.
+
+        A micro-batch belongs to a session with its stream's settings, and can be `read_by` another.
+        """
+        path = self.new_folder(rows.sparkSession).path
+        rows.write.options(**write_options).parquet(path)
+        return (read_by or rows.sparkSession).read.schema(rows.schema).parquet(path)
 
     def advance(self, rows: DataFrame) -> DataFrame:
         """Store `rows` in place of all earlier steps, so that a loop takes the room of two passes."""
@@ -110,6 +143,22 @@ class Steps:
             self._folders.pop(0).remove()
 
 
+@contextmanager
+def temporary_steps() -> Iterator[None]:
+    """Remove, at the end of the block, all that the calls within it have materialized.
+
+    A function that returns rows cannot know when their steps have served. Its caller does, once it has
+    stored those rows elsewhere.
+    """
+    token = _TEMPORARY.set(made := [])
+    try:
+        yield
+    finally:
+        _TEMPORARY.reset(token)
+        for steps in made:
+            steps.clear()
+
+
 def materialize(rows: DataFrame, **write_options: str) -> DataFrame:
     """Compute `rows` once into the shared folder and return them as read from there.
 
@@ -166,7 +215,8 @@ def fill_cores(rows: DataFrame) -> DataFrame:
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     """Run independent Spark actions side by side; return their results or raise their error."""
     with ThreadPoolExecutor(len(actions)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        inheriting = (inheritable_thread_target(spark)(action) for action in actions)
+        futures = [pool.submit(copy_context().run, action) for action in inheriting]
     return [future.result() for future in futures]
 
 
@@ -174,9 +224,12 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list:
 def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
     """Change one setting of the session for the length of a short `with` block."""
     with _SETTINGS_LOCK:
-        previous = spark.conf.get(key)
+        previous = spark.conf.get(key, None)
         spark.conf.set(key, value)
         try:
             yield
         finally:
-            spark.conf.set(key, previous)
+            if previous is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, previous)

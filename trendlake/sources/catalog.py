@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from trendlake.functions.columns import quote_name, quote_text
-from trendlake.sources.formats import FileFormat
+from trendlake.sources.formats import Buckets, FileFormat
 from trendlake.sources.storage import Storage
 
 
@@ -34,6 +34,7 @@ def create_table(
     schema: StructType,
     partition_by: Sequence[str],
     file_format: FileFormat,
+    buckets: Buckets | None = None,
 ) -> None:
     """Declare an external table over a path."""
     statement = f"CREATE TABLE {name} ({schema.toNullable().toDDL()}) USING {file_format.source}"
@@ -42,6 +43,10 @@ def create_table(
         statement += f" OPTIONS ({', '.join(options)})"
     if partition_by:
         statement += f" PARTITIONED BY ({', '.join(map(quote_name, partition_by))})"
+    if buckets:
+        order = ", ".join(map(quote_name, buckets.sort_by))
+        statement += f" CLUSTERED BY ({quote_name(buckets.column)}) SORTED BY ({order})"
+        statement += f" INTO {buckets.count:d} BUCKETS"
     spark.sql(f"{statement} LOCATION {quote_text(path)}")
 
 
@@ -78,37 +83,51 @@ def sync_partitions(spark: SparkSession, name: str) -> None:
     spark.sql(f"REPAIR TABLE {name} SYNC PARTITIONS")
 
 
-def change_partitions(spark: SparkSession, name: str, added: Collection[str], gone: Collection[str]) -> None:
-    """Register and forget partitions, given as folders such as 'region=us/load_id=7'."""
+def _spec(folder: str) -> str:
+    levels = (level.split("=") for level in folder.split("/"))
+    values = (f"{quote_name(column)} = {quote_text(unquote(value))}" for column, value in levels)
+    return f"PARTITION ({', '.join(values)})"
 
-    def spec(folder: str) -> str:
-        levels = (level.split("=") for level in folder.split("/"))
-        values = (f"{quote_name(column)} = {quote_text(unquote(value))}" for column, value in levels)
-        return f"PARTITION ({', '.join(values)})"
 
+def change_partitions(spark: SparkSession, name: str, added: Collection[str], gone: Collection[str]) -> None:
+    """Register and forget partitions, given as folders such as 'region=us/load_id=7'."""
     if added:
-        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(map(spec, added))}")
+        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(map(_spec, added))}")
     if gone:
-        spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {', '.join(map(spec, gone))}")
+        spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {', '.join(map(_spec, gone))}")
 
 
-def add_partitions_at(
-    spark: SparkSession, name: str, columns: Sequence[str], locations: Mapping[tuple, str]
-) -> None:
-    """Register partitions that lie in the given folders, by the values of their `columns`."""
+def add_partitions_at(spark: SparkSession, name: str, locations: Mapping[str, str]) -> None:
+    """Register partitions, named like folders, that lie elsewhere. Known ones stay where they are."""
+    placed = [f"{_spec(partition)} LOCATION {quote_text(path)}" for partition, path in locations.items()]
+    if placed:
+        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(placed)}")
+    spark.catalog.refreshTable(name)
 
-    def spec(values: tuple) -> str:
-        pairs = (f"{quote_name(column)} = {quote_text(value)}" for column, value in zip(columns, values))
-        return f"PARTITION ({', '.join(pairs)}) LOCATION {quote_text(locations[values])}"
 
-    if locations:
-        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(map(spec, locations))}")
-    spark.catalog.refreshTable(name)
+def point_partition_at(spark: SparkSession, name: str, partition: str, path: str) -> None:
+    """Have readers find a partition in another folder. This is one change of the catalog; no file moves."""
+    spark.sql(f"ALTER TABLE {name} {_spec(partition)} SET LOCATION {quote_text(path)}")
+
+
+def table_property(spark: SparkSession, name: str, key: str) -> str | None:
+    """A note that was left on a table's entry."""
+    return dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect()).get(key)
+
+
+def set_table_property(spark: SparkSession, name: str, key: str, value: str) -> None:
+    spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ({quote_text(key)} = {quote_text(value)})")
+
+
+def define_view(spark: SparkSession, name: str, statement: str) -> str:
+    """Define or redefine a view, and return its name."""
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS {statement}")
+    return name
 
 
 def create_view(
     spark: SparkSession, name: str, table: str, columns: Mapping[str, str], where: str = "true"
-) -> None:
+) -> str:
     """Define or redefine a view over a table from column names and their SQL expressions."""
     selection = ", ".join(f"{sql} AS {quote_name(column)}" for column, sql in columns.items())
-    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {selection} FROM {table} WHERE {where}")
+    return define_view(spark, name, f"SELECT {selection} FROM {table} WHERE {where}")

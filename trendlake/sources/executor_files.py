@@ -2,14 +2,16 @@
 
 import os
 from collections.abc import Iterator
+from contextlib import contextmanager
 from fnmatch import fnmatchcase
 from urllib.parse import urlparse
+from uuid import uuid4
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
-from trendlake.session import ship_library
+from trendlake.session import literal_rows, ship_library
 from trendlake.sources.storage import Storage
 
 
@@ -20,25 +22,45 @@ def file_system(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(path.replace("s3a://", "s3://", 1))
 
 
-def empty_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    """The `object_key` and `landed_at` of the visible zero-byte files; tasks list the subfolders."""
+@contextmanager
+def replacing(system: fs.FileSystem, path: str, pending_folder: str) -> Iterator[pa.NativeFile]:
+    """Write a file elsewhere and rename it when it is complete, so that it is never seen half written."""
+    pending = f"{pending_folder}/.pending-{uuid4().hex}"
+    system.create_dir(path.rpartition("/")[0])
+    with system.open_output_stream(pending, None, 1 << 16) as file:
+        yield file
+    system.move(pending, path)
+
+
+def files_at(system: fs.FileSystem, root: str, entry: str) -> dict[str, fs.FileInfo]:
+    """The file that an entry of a folder is, or all files below it, by their keys within the folder."""
+    files = [system.get_file_info(f"{root}/{entry}")]
+    if not files[0].is_file:
+        files = system.get_file_info(fs.FileSelector(files[0].path, allow_not_found=True, recursive=True))
+    return {file.path[len(root) + 1 :]: file for file in files if file.is_file}
+
+
+def list_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
+    """The `object_key`, `landed_at` and `n_bytes` of the files whose names match.
+
+    Tasks list the folder's visible entries. Unlike Spark's readers, they skip nothing within those.
+    """
     storage = Storage(spark, folder)
     address = storage.qualified_root()
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = file_system(address)
         for entry in (name for batch in batches for name in batch["entry"].to_pylist()):
-            files = [system.get_file_info(f"{root}/{entry}")]
-            if not files[0].is_file:
-                files = system.get_file_info(fs.FileSelector(files[0].path, recursive=True))
-            empty = {
-                file.path[len(root) + 1 :]: file.mtime_ns // 1_000_000 * 1_000
-                for file in files
-                if file.size == 0 and fnmatchcase(file.base_name, pattern) and file.base_name[0] not in "._"
-            }
-            columns = [pa.array(empty.keys(), pa.string()), pa.array(empty.values(), pa.timestamp("us"))]
-            yield pa.record_batch(columns, ["object_key", "landed_at"])
+            found = files_at(system, root, entry)
+            files = {key: file for key, file in found.items() if fnmatchcase(file.base_name, pattern)}
+            columns = [
+                pa.array(files.keys(), pa.string()),
+                pa.array((file.mtime_ns // 1_000_000 * 1_000 for file in files.values()), pa.timestamp("us")),
+                pa.array((file.size for file in files.values()), pa.int64()),
+            ]
+            yield pa.record_batch(columns, ["object_key", "landed_at", "n_bytes"])
 
     ship_library(spark)
-    entries = spark.createDataFrame([(entry,) for entry in storage.entries()], "entry string")
-    return entries.mapInArrow(listed, "object_key string, landed_at timestamp_ntz")
+    entries = literal_rows(spark, [{"entry": entry} for entry in storage.entries()], "entry string")
+    spread = entries.repartition(spark.sparkContext.defaultParallelism)
+    return spread.mapInArrow(listed, "object_key string, landed_at timestamp_ntz, n_bytes bigint")

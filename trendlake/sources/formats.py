@@ -1,16 +1,25 @@
 """The file formats of the lake, with the options that keep text intact."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 
 @dataclass(frozen=True)
 class FileFormat:
-    """A Spark data source and its options."""
+    """A Spark data source and its options. Formats are equal if they are read alike."""
 
     source: str
     read_options: Mapping[str, str] = field(default_factory=dict)
-    write_options: Mapping[str, str] = field(default_factory=dict)
+    write_options: Mapping[str, str] = field(default_factory=dict, compare=False)
+
+
+@dataclass(frozen=True)
+class Buckets:
+    """Rows are spread over `count` sets of files by a hash of `column`, and sorted within each file."""
+
+    column: str
+    count: int
+    sort_by: Sequence[str]
 
 
 PARQUET = FileFormat("parquet")

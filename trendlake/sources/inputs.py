@@ -8,10 +8,12 @@ files. Landed CSV files and JSON documents may instead lie there as they are, be
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trendlake.functions.keys import file_key
+from trendlake.operators.joins import INPUT_FILE, with_keys_among
 from trendlake.schemas import INPUT_SCHEMAS
-from trendlake.session import fill_cores, materialize
+from trendlake.session import fill_cores
 from trendlake.sources import catalog
-from trendlake.sources.executor_files import empty_files
+from trendlake.sources.executor_files import list_files
 from trendlake.sources.lake import Lake
 from trendlake.sources.storage import Storage
 from trendlake.sources.table import Table
@@ -23,9 +25,6 @@ OBJECT_INPUTS = {"landing_files": ("*.csv", "csv_text"), "dimension_docs": ("*.j
 # is taken however old its modification time makes it look.
 _STREAM_OPTIONS = {"maxBytesPerTrigger": str(512 << 30), "maxFileAge": "36500d"}
 
-# Up to this many keys are pushed into a scan, which then skips the files and row groups of others.
-_MAX_PUSHED_KEYS = 1_000
-
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -34,13 +33,14 @@ def input_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def _has_objects(spark: SparkSession, data_dir: str, name: str) -> bool:
+def has_objects(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether an input lies in the data folder as real files, and not as a table of them."""
     return name in OBJECT_INPUTS and Storage(spark, data_dir).is_folder(name)
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input, with its declared schema."""
-    if _has_objects(spark, data_dir, name):
+    if has_objects(spark, data_dir, name):
         return read_objects(spark, f"{data_dir}/{name}", *OBJECT_INPUTS[name])
     return spark.read.schema(INPUT_SCHEMAS[name]).parquet(input_path(data_dir, name))
 
@@ -48,12 +48,11 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_with_empty_files(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input of objects, including real files of zero bytes, which Spark's readers skip."""
     objects = read_input(spark, data_dir, name)
-    if not _has_objects(spark, data_dir, name):
+    if not has_objects(spark, data_dir, name):
         return objects
     pattern, text_column = OBJECT_INPUTS[name]
-    return objects.unionByName(
-        empty_files(spark, f"{data_dir}/{name}", pattern).withColumn(text_column, F.lit(""))
-    )
+    empty = list_files(spark, f"{data_dir}/{name}", f"[!._]{pattern}").where(F.col("n_bytes") == 0)
+    return objects.unionByName(empty.drop("n_bytes").withColumn(text_column, F.lit("")))
 
 
 def read_documents(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -61,18 +60,24 @@ def read_documents(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return fill_cores(read_input(spark, data_dir, name))
 
 
-def read_announced(spark: SparkSession, data_dir: str, name: str, keys: DataFrame) -> DataFrame | None:
-    """The objects of an input whose `object_key` is among the distinct `keys`; None if there are no keys."""
-    keys, objects = materialize(keys), read_input(spark, data_dir, name)
-    some = [key for (key,) in keys.limit(_MAX_PUSHED_KEYS + 1).collect()]
-    if len(some) > _MAX_PUSHED_KEYS:
-        return fill_cores(objects).join(keys, "object_key", "semi")
-    return fill_cores(objects.where(F.col("object_key").isin(some))) if some else None
+def with_input_file(scanned: DataFrame) -> DataFrame:
+    """Add each row's `input_file`, so that a choice of rows by their keys can skip all other files."""
+    return scanned.withColumn(INPUT_FILE, F.col("_metadata.file_path"))
+
+
+def read_with_files(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Like `read_documents`, for a job that takes only some of the rows."""
+    return fill_cores(with_input_file(read_input(spark, data_dir, name)))
+
+
+def read_announced(spark: SparkSession, data_dir: str, name: str, keys: DataFrame) -> DataFrame:
+    """The objects of an input whose `object_key` is among `keys`. No text of another file is read."""
+    return with_keys_among(read_with_files(spark, data_dir, name), keys)
 
 
 def stream_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input as a stream of the files that are added to it."""
-    if _has_objects(spark, data_dir, name):
+    if has_objects(spark, data_dir, name):
         return read_objects(spark, f"{data_dir}/{name}", *OBJECT_INPUTS[name], as_stream=True)
     path = input_path(data_dir, name)
     if not Storage(spark, path).is_folder():
@@ -106,10 +111,8 @@ def read_objects(
     files = reader.format("binaryFile").schema(BINARY_FILE_SCHEMA)
     root = Storage(spark, folder).qualified_root()
     since_epoch = F.make_dt_interval(secs=F.col("modificationTime").cast("decimal(18, 6)"))
-    # Spark opens no file whose key fails a filter, if the key is made from the file's metadata.
-    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
     return files.load(folder, pathGlobFilter=pattern, recursiveFileLookup="true").select(
-        F.substr(F.regexp_replace(path, "^(\\w+):///", "$1:/"), F.lit(len(root) + 2)).alias("object_key"),
+        file_key(root).alias("object_key"),
         (_epoch() + since_epoch).alias("landed_at"),
         F.make_valid_utf8(F.col("content").cast("string")).alias(text_column),
     )

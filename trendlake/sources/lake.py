@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from trendlake.session import shared_folder
 from trendlake.sources import catalog
+from trendlake.sources.bucketed import bucketed
 from trendlake.sources.formats import PARQUET, FileFormat
 from trendlake.sources.storage import Storage
 from trendlake.sources.table import Table
@@ -52,7 +53,7 @@ class Lake:
 
     def stored_table(self, name: str) -> Table:
         """A table of this lake that has files, laid out as they are."""
-        return Table.found_at(self.spark, self.name(name), f"{self.root}/{name}")
+        return bucketed(Table.found_at(self.spark, self.name(name), f"{self.root}/{name}"))
 
     def checkpoint(self, job: str) -> str:
         """The folder in which a streaming job records its progress."""

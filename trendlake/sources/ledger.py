@@ -1,11 +1,13 @@
 """Remembering which landed objects a job has already taken."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendlake.operators.joins import with_keys_among
+from trendlake.operators.joins import INPUT_FILE, with_keys_among
 from trendlake.sources.lake import Lake
-from trendlake.sources.table import LOAD_ID
+from trendlake.sources.table import LOAD_ID, Table
 
 
 def load_name(number: int) -> str:
@@ -13,20 +15,25 @@ def load_name(number: int) -> str:
     return f"{number:08d}"
 
 
+def next_load_id(table: Table) -> str:
+    """The id that follows the last of a table's numbered loads that holds rows."""
+    table.stored()
+    return load_name(max(map(int, table.load_ids()), default=0) + 1)
+
+
 class Ledger:
-    """A table of the keys of objects, or of other inputs, by load.
+    """A table of the keys of objects, or of other inputs, partitioned `by` some columns and by load.
 
     A job writes its outputs under a load's id and records the load here last. After a stop the
     load is missing from the ledger, so it runs again and replaces what the first attempt left.
     """
 
-    def __init__(self, lake: Lake, name: str, key: str = "object_key") -> None:
-        self._table, self._key = lake.table(name, [LOAD_ID]), key
+    def __init__(self, lake: Lake, name: str, key: str = "object_key", by: Sequence[str] = ()) -> None:
+        self._table, self._key, self._by = lake.table(name, [*by, LOAD_ID]), key, by
 
     def next_load_id(self) -> str:
         """The id that follows the last recorded load."""
-        self._table.stored()
-        return load_name(max(map(int, self._table.load_ids()), default=0) + 1)
+        return next_load_id(self._table)
 
     def unseen_keys(self, objects: DataFrame, load_id: str) -> DataFrame:
         """The key of each object that no other load has taken."""
@@ -38,9 +45,9 @@ class Ledger:
     def unseen(self, objects: DataFrame, load_id: str) -> DataFrame:
         """The objects that no other load has taken. Only their keys meet the ledger."""
         if self._table.stored() is None:
-            return objects
+            return objects.drop(INPUT_FILE)
         return with_keys_among(objects, self.unseen_keys(objects, load_id))
 
     def record(self, objects: DataFrame, load_id: str) -> None:
         """Mark the load as complete."""
-        self._table.add(objects.select(self._key), load_id)
+        self._table.add(objects.select(self._key, *self._by), load_id)

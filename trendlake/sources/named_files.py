@@ -2,20 +2,26 @@
 
 from collections.abc import Iterator
 from itertools import groupby
-from uuid import uuid4
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from trendlake.session import ship_library
-from trendlake.sources.executor_files import file_system
+from trendlake.session import materialize, ship_library
+from trendlake.sources.executor_files import file_system, replacing
+from trendlake.sources.storage import Storage
 
 
-def write_named_files(parts: DataFrame, folder: str) -> None:
+def _below(root: str, key: str) -> str:
+    if ".." in key.split("/"):
+        raise ValueError(f"The key {key!r} could lead out of its folder")
+    return f"{root}/{key}"
+
+
+def write_named_files(parts: DataFrame, folder: str) -> DataFrame:
     """Write one UTF-8 file per `object_key` below a folder: its `text`s in the order of their `place`.
 
-    Executors stream each file to a hidden name and rename it when it is complete. So a file is
-    never seen half written, and a retry replaces it whole.
+    A file is streamed and never seen half written, and a retry replaces it whole. Returns each
+    `object_key` with its `n_bytes`.
     """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -26,17 +32,28 @@ def write_named_files(parts: DataFrame, folder: str) -> None:
             for row in zip(batch["object_key"].to_pylist(), batch["text"].to_pylist())
         )
         for key, own in groupby(rows, lambda row: row[0]):
-            parent = f"{root}/{key}".rpartition("/")[0]
-            pending = f"{parent}/.pending-{uuid4().hex}"
-            system.create_dir(parent)
-            with system.open_output_stream(pending, None, 1 << 16) as file:
-                for _, text in own:
-                    file.write(text.encode())
-            system.move(pending, f"{root}/{key}")
-        yield from ()
+            with replacing(system, _below(root, key), root) as file:
+                n_bytes = sum(file.write(text.encode()) for _, text in own)
+            yield pa.record_batch({"object_key": [key], "n_bytes": [n_bytes]})
 
     ship_library(parts.sparkSession)
+    Storage(parts.sparkSession, folder).make_folder()
     ordered = parts.repartition("object_key").sortWithinPartitions("object_key", "place")
-    ordered.select("object_key", "text").mapInArrow(
-        write, "done boolean"
-    ).write.format("noop").mode("append").save()
+    texts = ordered.select("object_key", "text")
+    return materialize(texts.mapInArrow(write, "object_key string, n_bytes bigint"))
+
+
+def move_named_files(keys: DataFrame, folder: str, target_folder: str) -> None:
+    """Move the files of these distinct `object_key`s, as far as they exist, to another folder."""
+
+    def move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        (system, root), (_, target_root) = file_system(folder), file_system(target_folder)
+        for key in (key for batch in batches for key in batch["object_key"].to_pylist()):
+            source, target = _below(root, key), _below(target_root, key)
+            if system.get_file_info(source).is_file:
+                system.create_dir(target.rpartition("/")[0])
+                system.move(source, target)
+        yield from ()
+
+    ship_library(keys.sparkSession)
+    keys.select("object_key").mapInArrow(move, "done boolean").write.format("noop").mode("append").save()

@@ -4,6 +4,7 @@ Replaced data is moved aside and left to the lake's retention rules. All that ca
 `FreshFolder`, which makes up its own name.
 """
 
+import time
 from functools import cached_property
 from uuid import uuid4
 
@@ -41,6 +42,13 @@ class Storage:
         """The bytes of all files below a path; 0 if there is none."""
         return self._fs.getContentSummary(self._path(path)).getLength() if self.exists(path) else 0
 
+    def age(self, path: str) -> float:
+        """The seconds since a file or folder was last changed."""
+        return time.time() - self._fs.getFileStatus(self._path(path)).getModificationTime() / 1000
+
+    def make_folder(self, path: str = "") -> None:
+        self._fs.mkdirs(self._path(path))
+
     def entries(self, folder: str = "", depth: int = 1) -> list[str]:
         """The paths `depth` levels below a folder, relative to it, without hidden ones."""
         if not self.is_folder(folder):

@@ -184,8 +184,7 @@ class Table:
             data_file = self._storage.first_file()
             if data_file and _partition_columns(data_file) != self.partition_by:
                 raise ValueError(f"{self.name} is not partitioned by {self.partition_by}: it has {data_file}")
-            layout = (schema, self.partition_by, self.file_format)
-            catalog.create_table(self.spark, self.name, self.path, *layout)
+            self._declare(self.name, self.path, schema)
         if self.partition_by and self._storage.exists():
             catalog.sync_partitions(self.spark, self.name)
 
@@ -194,6 +193,10 @@ class Table:
         file = [F.col("_metadata.file_path"), F.col("_metadata.file_size").alias("n_bytes")]
         return self.read().groupBy(*self.partition_by, *file).agg(F.count("*").alias("n_rows"), *measures)
 
+    def beside(self, suffix: str, partition_by: Sequence[str] = ()) -> "Table":
+        """A Parquet table that belongs to this one, named `<name>_<suffix>`."""
+        return Table(self.spark, f"{self.name}_{suffix}", f"{self.path}_{suffix}", tuple(partition_by))
+
     def has_files(self) -> bool:
         """Whether the table's folder holds anything."""
         return bool(self._storage.entries())
@@ -207,6 +210,9 @@ class Table:
     def _storage(self) -> Storage:
         return Storage(self.spark, self.path)
 
+    def _declare(self, name: str, path: str, schema: StructType) -> None:
+        catalog.create_table(self.spark, name, path, schema, self.partition_by, self.file_format)
+
     def _rows_in(self, names: Sequence[str], partitions: Collection[tuple[str, ...]]) -> DataFrame:
         rows = self.spark.table(self.name)
         # A metastore can apply only plain lists of one column's values. Spark picks the combinations.
