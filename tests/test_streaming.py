@@ -2,9 +2,13 @@
 
 import random
 import time
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 
 import pytest
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from tests.building import document, notification, odd_tables, page, raw_row, snapshot
 from tests.comparing import assert_same_rows, duckdb_rows, local, rows_of
@@ -16,7 +20,7 @@ from trendlake.sources.lake import Lake
 from trendlake.sources.swap import Swap
 from trendlake.streaming import folding
 from trendlake.streaming.ingest import cleanse_incremental, normalize_on_arrival, stream_extract_pages
-from trendlake.streaming.serving import stream_latest_video_state
+from trendlake.streaming.serving import current_standing, stream_latest_video_state
 
 DEFINITIONS = sql_definitions()
 
@@ -84,34 +88,65 @@ def test_a_batch_that_stops_while_publishing_is_finished_by_the_next_run(spark,
     assert_same_rows(rows_of(again), duckdb_rows(DEFINITIONS[name], odd_data))
 
 
-def test_a_stream_with_an_interval_keeps_running_until_it_is_stopped(spark, inputs, lake):
-    inputs.add(raw_statistics=[raw_row("first")])
+@contextmanager
+def running(spark, job, *arguments) -> Iterator[tuple[StreamingQuery, Future]]:
+    """Keep a job's stream running during the block, and give the job's future result too."""
     with ThreadPoolExecutor(1) as pool:
-        running = pool.submit(cleanse_incremental, spark, inputs.path, lake, every="1 second")
-        while not spark.streams.active and not running.done():
+        result = pool.submit(job, spark, *arguments, every="1 second")
+        while not spark.streams.active and not result.done():
             time.sleep(0.1)
-        (query,) = spark.streams.active
+        (query,) = spark.streams.active or [result.result()]
         try:
             query.processAllAvailable()
-            inputs.add(raw_statistics=[raw_row("second")])
-            query.processAllAvailable()
+            yield query, result
         finally:
             query.stop()
-    assert sorted(row["video_id"] for row in rows_of(running.result())) == ["first", "second"]
 
 
-def test_micro_batches_leave_the_table_alone_until_they_are_folded(spark, lake, monkeypatch):
-    def greatest(stored, incoming):
-        return stored.unionByName(incoming).groupBy("key").max("n").toDF("key", "n")
+def test_a_stream_with_an_interval_keeps_running_until_it_is_stopped(spark, inputs, lake):
+    inputs.add(raw_statistics=[raw_row("first")])
+    with running(spark, cleanse_incremental, inputs.path, lake) as (query, result):
+        inputs.add(raw_statistics=[raw_row("second")])
+        query.processAllAvailable()
+    assert sorted(row["video_id"] for row in rows_of(result.result())) == ["first", "second"]
+
+
+@pytest.mark.parametrize(
+    ("name", "table"),
+    [
+        ("stream_warehouse_load", "live_warehouse"),
+        ("stream_latest_video_state", "video_state"),
+        ("stream_notification_lag", "notification_lags"),
+    ],
+)
+def test_the_catalog_shows_each_micro_batch_of_a_running_stream(spark, inputs, lake, name, table):
+    tables = odd_tables(seed=4)
+    streamed = {each: tables.pop(each) for each in STREAMS[name]}
+    inputs.add(**tables, **{each: rows[::2] for each, rows in streamed.items()})
+    with running(spark, JOBS[name], inputs.path, lake) as (query, _):
+        assert not spark.table(lake.name(table)).isEmpty()
+        inputs.add(**{each: rows[1::2] for each, rows in streamed.items()})
+        # The first wait may be ended by a look for input that began before the files came.
+        query.processAllAvailable()
+        query.processAllAvailable()
+        shown, expected = spark.table(lake.name(table)), duckdb_rows(DEFINITIONS[name], inputs.path)
+        shown = current_standing(shown) if table == "video_state" else shown
+        assert_same_rows(rows_of(shown.select(*expected[0])), expected)
+        assert not spark.table(lake.name(f"{table}_deltas")).isEmpty()
+
+
+def test_micro_batches_show_at_once_and_are_folded_by_number_or_age(spark, lake, monkeypatch):
+    schema = StructType.fromDDL("key string, n int")
+    live = folding.FoldedTable.of(lake.table("t", schema=schema), ["key"], {"n": "max(n)"})
+
+    def add(number: int) -> tuple[int, int]:
+        live.add(spark.createDataFrame([("a", number), ("a", -1)], schema), str(number))
+        return spark.table(lake.name("t")).first().n, live.table.read().first().n
 
     monkeypatch.setattr(folding, "FOLD_EVERY", 3)
-    live = folding.FoldedTable.of(lake, lake.table("t"), ["key"], greatest)
-    seen = []
-    for number in range(5):
-        live.add(spark.createDataFrame([("a", number), ("a", -1)], "key string, n int"), str(number))
-        seen.append(live.table.read().first().n)
-    assert seen == [0, 0, 0, 3, 3]
-    assert live.fold().collect() == [("a", 4)] and live.deltas.load_ids() == []
+    assert [add(number) for number in range(5)] == [(0, 0), (1, 0), (2, 0), (3, 3), (4, 3)]
+    monkeypatch.setattr(folding, "FOLD_AFTER_SECONDS", 0)
+    assert add(5) == (5, 5) and live.deltas.load_ids() == []
 
 
 def test_cleansing_does_not_read_a_file_twice(spark, inputs, lake):
@@ -150,3 +185,16 @@ def test_arrivals_report_bad_messages_and_documents_and_wait_for_missing_ones(sp
     bad_documents = spark.table(lake.name("announced_document_problems"))
     assert [row["object_key"] for row in rows_of(bad_documents)] == ["cut"]
     assert [row["message_id"] for row in rows_of(spark.table(lake.name("message_problems")))] == [2]
+
+
+def test_converted_keys_are_state_on_disk_and_a_redelivery_reads_no_document(spark, inputs, lake, reopen):
+    inputs.add(dimension_docs=[document("a", {"items": [{"id": 1}]})], arrival_events=[notification(1, "a")])
+    normalize_on_arrival(spark, inputs.path, lake)
+    # Made unreadable for the test: looking for the document again would fail the job.
+    next(local(inputs.path).glob("dimension_docs.parquet/*")).write_text("not parquet")
+    inputs.add(arrival_events=[notification(1, "a"), notification(2, "a")])
+    with running(spark, normalize_on_arrival, inputs.path, reopen(lake)) as (query, result):
+        (state,) = next(progress for progress in query.recentProgress if progress.numInputRows).stateOperators
+    assert state.customMetrics["numDroppedDuplicateRows"] == state.customMetrics["rocksdbGetCount"] == 2
+    assert result.result().count() == 1
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")

@@ -1,48 +1,86 @@
-"""Keeping a keyed table current from a stream without rewriting it for every micro-batch."""
+"""Keeping a keyed table current from a stream without rewriting it for every micro-batch.
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+A micro-batch is reduced and appended to `<name>_deltas`, and those are folded into `<name>_folded` from
+time to time. Readers query the view `<name>`, which combines both, and so see a micro-batch at once.
+"""
+
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from trendlake.sources.lake import Lake
+from trendlake.sources import catalog
+from trendlake.sources.storage import Storage
 from trendlake.sources.table import LOAD_ID, Table
 
-# Deltas are merged into their table once there are this many.
+# Deltas are folded once there are this many, or once the oldest is this old, to keep the view cheap.
 FOLD_EVERY = 24
+FOLD_AFTER_SECONDS = 24 * 3600
+
+
+def greatest_row(columns: Sequence[str], keys: Sequence[str], order_by: Sequence[str]) -> dict[str, str]:
+    """Aggregates that keep a key's greatest row by `order_by`; its other columns break further ties."""
+    values = [*order_by, *(name for name in columns if name not in (*keys, *order_by))]
+    return {name: f"max(struct({', '.join(values)})).{name}" for name in values}
 
 
 @dataclass(frozen=True)
 class FoldedTable:
     """A table, and the reduced micro-batches that have not been merged into it yet.
 
-    `combine(stored, incoming)` gives one row per key and must ignore rows that it has already seen,
-    so that every step can be repeated after a stop.
+    `aggregates` has the SQL that combines each other column over the rows of a key. A row that comes
+    twice must change nothing, so that every step can be repeated after a stop.
     """
 
     table: Table
     deltas: Table
     keys: Sequence[str]
-    combine: Callable[[DataFrame, DataFrame], DataFrame]
+    aggregates: Mapping[str, str]
 
     @classmethod
-    def of(cls, lake: Lake, table: Table, keys: Sequence[str], combine: Callable) -> "FoldedTable":
-        """The table with its deltas beside it, as `<name>_deltas`."""
-        return cls(table, lake.table(f"{table.name.rpartition('.')[2]}_deltas", [LOAD_ID]), keys, combine)
+    def of(cls, table: Table, keys: Sequence[str], aggregates: Mapping[str, str]) -> "FoldedTable":
+        """Publish the view under the name of `table`, which must have a declared schema."""
+        deltas = replace(table.beside("deltas", [LOAD_ID]), declared_schema=table.declared_schema)
+        folded = cls(replace(table, name=f"{table.name}_folded"), deltas, keys, aggregates)
+        for part in (folded.table, deltas):
+            if part.stored() is None:
+                part.register()
+        catalog.define_view(table.spark, table.name, folded._current_rows_sql())
+        return folded
+
+    def _current_rows_sql(self) -> str:
+        """Only the stored rows whose keys are among the deltas are combined again."""
+        keys, columns = ", ".join(self.keys), [*self.keys, *self.aggregates]
+        restored = (f"coalesce({c}, '') AS {c}" if c in self.table.partition_by else c for c in columns)
+        combined = ", ".join(f"{sql} AS {name}" for name, sql in self.aggregates.items())
+        return f"""
+            WITH stored AS (SELECT {", ".join(restored)} FROM {self.table.name}),
+                 pending AS (SELECT {", ".join(columns)} FROM {self.deltas.name})
+            SELECT * FROM stored ANTI JOIN pending USING ({keys})
+            UNION ALL
+            SELECT {keys}, {combined}
+            FROM (SELECT * FROM stored SEMI JOIN pending USING ({keys}) UNION ALL SELECT * FROM pending)
+            GROUP BY {keys}"""
+
+    def _combine(self, stored: DataFrame, incoming: DataFrame) -> DataFrame:
+        measures = (F.expr(sql).alias(name) for name, sql in self.aggregates.items())
+        return stored.unionByName(incoming).groupBy(*self.keys).agg(*measures)
 
     def add(self, batch: DataFrame, load_id: str) -> None:
         """Store a micro-batch, at a cost that depends on its own size except when deltas are folded."""
         if not self.table.has_files():
-            self.table.merge(batch, self.keys, self.combine)
+            self.table.merge(batch, self.keys, self._combine)
             return
-        self.deltas.add(self.combine(batch.limit(0), batch), load_id)
-        if len(self.deltas.load_ids()) >= FOLD_EVERY:
+        self.deltas.add(self._combine(batch.limit(0), batch), load_id)
+        loads, storage = self.deltas.load_ids(), Storage(self.deltas.spark, self.deltas.path)
+        if len(loads) >= FOLD_EVERY or (loads and storage.age(f"{LOAD_ID}={loads[0]}") >= FOLD_AFTER_SECONDS):
             self.fold()
 
     def fold(self) -> DataFrame:
         """Merge all deltas into the table, and return its rows."""
         pending = self.deltas.stored()
-        if pending is not None and self.deltas.has_files():
-            self.table.merge(pending.drop(LOAD_ID), self.keys, self.combine)
+        if self.deltas.has_files():
+            self.table.merge(pending.drop(LOAD_ID), self.keys, self._combine)
             self.deltas.write(pending.limit(0), "overwrite")
         return self.table.read()

@@ -9,15 +9,15 @@ from pyspark.sql.types import StructType
 from trendlake.plans.cleansing import cleanse, select_regions
 from trendlake.plans.extraction import BY_KEY, LINEAGE_COLUMNS, extract, in_regions, with_empty_text
 from trendlake.plans.normalizing import normalize, shown_fields
-from trendlake.schemas import CLEANSED_REGIONS, EXTRACTED_REGIONS, LANDING_COLUMNS, ddl
-from trendlake.session import fill_cores, run_together
-from trendlake.sources.documents import announcements, notification_records
+from trendlake.schemas import CLEANSED_REGIONS, EXTRACTED_REGIONS, LANDING_BUCKET, LANDING_COLUMNS, ddl
+from trendlake.session import Steps, fill_cores, run_together
+from trendlake.sources.documents import notification_records
 from trendlake.sources.formats import LANDING_CSV
 from trendlake.sources.inputs import read_announced, stream_input
 from trendlake.sources.lake import Lake
-from trendlake.sources.ledger import Ledger
+from trendlake.sources.ledger import load_name
 from trendlake.sources.table import LOAD_ID
-from trendlake.streaming.runner import run_batches
+from trendlake.streaming.runner import run_batches, run_first_arrivals
 
 
 def stream_extract_pages(
@@ -64,35 +64,48 @@ def cleanse_incremental(
     return table.read().select(*cleansed.columns)
 
 
+def _mentions(events: DataFrame) -> DataFrame:
+    """The announcements and the faulty records of notifications, each with a `subject` that repeats share."""
+    is_faulty = F.col("status") != "ok"
+    records = notification_records(events).where(is_faulty | (F.col("bucket_name") == LANDING_BUCKET))
+    faulty_record = F.concat_ws(" ", F.lit("message"), "message_id", "record_no", "status")
+    announced = F.concat(F.lit("object "), "object_key")
+    return records.withColumn("subject", F.when(is_faulty, faulty_record).otherwise(announced))
+
+
 def normalize_on_arrival(
     spark: SparkSession, data_dir: str, lake: Lake | None = None, every: str | None = None
 ) -> DataFrame:
     """Convert each JSON document to table rows when a notification first announces it.
 
-    A ledger of converted keys makes redeliveries harmless however late they come. An announced
-    document that is not there stays out of it, so a later announcement can still convert it.
+    The announced keys are the stream's state, which makes redeliveries harmless however late they come.
+    An announced document that is not there is listed in `awaited_documents`, and each later micro-batch
+    looks for it again.
     """
     lake = lake or Lake.scratch(spark)
-    ledger = Ledger(lake, "announced_documents")
     origin = StructType.fromDDL("object_key string, landed_at timestamp_ntz, item_no int")
     items = lake.table("announced_items", [LOAD_ID], schema=origin)
     document_problems = lake.table("announced_document_problems", [LOAD_ID])
     message_problems = lake.table("message_problems", [LOAD_ID])
-
-    def convert(records: DataFrame, load_id: str) -> None:
-        new_keys = ledger.unseen_keys(announcements(records).select("object_key").distinct(), load_id)
-        announced = read_announced(spark, data_dir, "dimension_docs", new_keys)
-        if announced is not None:
-            ledger.record(normalize(announced, items, document_problems, load_id=load_id).documents, load_id)
-
-    def handle(events: DataFrame, load_id: str) -> None:
-        records = notification_records(fill_cores(events))
-        run_together(
-            spark,
-            lambda: convert(records, load_id),
-            lambda: message_problems.add(records.where(F.col("status") != "ok"), load_id),
-        )
-
-    events = stream_input(spark, data_dir, "arrival_events")
-    run_batches(events, handle, lake.checkpoint("normalize_on_arrival"), every)
+    awaited = lake.table("awaited_documents", [LOAD_ID])
+
+    def convert(keys: DataFrame, load_id: str) -> None:
+        if (earlier := awaited.stored()) is not None:
+            keys = keys.union(earlier.where(F.col(LOAD_ID) == load_name(int(load_id) - 1)).drop(LOAD_ID))
+        if not keys.isEmpty():
+            announced = read_announced(spark, data_dir, "dimension_docs", keys)
+            converted = normalize(announced, items, document_problems, load_id=load_id).documents
+            awaited.add(keys.join(converted, "object_key", "anti"), load_id)
+
+    def handle(first_mentions: DataFrame, load_id: str) -> None:
+        with Steps() as steps:
+            records, is_faulty = steps.store(first_mentions, read_by=spark), F.col("status") != "ok"
+            run_together(
+                spark,
+                lambda: convert(records.where(~is_faulty).select("object_key"), load_id),
+                lambda: message_problems.add(records.where(is_faulty).drop("subject"), load_id),
+            )
+
+    mentions = _mentions(stream_input(spark, data_dir, "arrival_events"))
+    run_first_arrivals(mentions, "subject", handle, lake.checkpoint("normalize_on_arrival"), every)
     return shown_fields(items.read(), ("id", "snippet.title"))

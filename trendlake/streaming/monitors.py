@@ -1,7 +1,5 @@
 """Watching extraction and notifications for trouble."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -23,6 +21,13 @@ _LAG_SCHEMA = (
     "first_received_at timestamp_ntz, lag_seconds bigint"
 )
 
+# Announcements only ever add to what is known of a file, so its earliest one counts.
+_EARLIEST_LAG = {
+    "on_time": "max(on_time)",
+    "first_received_at": "min(first_received_at)",
+    "lag_seconds": "min(lag_seconds)",
+}
+
 
 def hourly_alerts(pages: DataFrame, failure_share: float) -> DataFrame:
     """Per region and hour: responses, failures and whether to alert; for a batch or a stream."""
@@ -88,18 +93,6 @@ def _notification_lags(sightings: DataFrame, period: str) -> DataFrame:
     )
 
 
-def _earliest_lags(period: str, stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Announcements only ever add to what is known of a file, so its earliest one counts."""
-    return (
-        stored.unionByName(incoming)
-        .groupBy("object_key", "landed_at", period)
-        .agg(
-            F.max("on_time").alias("on_time"),
-            *(F.min(name).alias(name) for name in ("first_received_at", "lag_seconds")),
-        )
-    )
-
-
 def stream_notification_lag(
     spark: SparkSession,
     data_dir: str,
@@ -115,8 +108,9 @@ def stream_notification_lag(
     """
     lake = lake or Lake.scratch(spark)
     seen = lake.table("landing_sightings", [period, LOAD_ID])
-    table = lake.table("notification_lags", [period], schema=StructType.fromDDL(_LAG_SCHEMA))
-    lags = FoldedTable.of(lake, table, ["object_key"], partial(_earliest_lags, period))
+    schema = StructType.fromDDL(_LAG_SCHEMA).add(period, "string")
+    table = lake.table("notification_lags", [period], schema=schema)
+    lags = FoldedTable.of(table, ["object_key", "landed_at", period], _EARLIEST_LAG)
     sightings = _sightings(
         stream_input(spark, data_dir, "landing_files"),
         stream_input(spark, data_dir, "arrival_events"),

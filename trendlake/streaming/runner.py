@@ -4,35 +4,82 @@ A stream processes the input that its checkpoint does not cover yet, and returns
 `every` such as '5 minutes', it keeps looking for input that often until it is stopped.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from contextlib import ExitStack
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from trendlake.session import session_setting
+from trendlake.session import session_setting, temporary_steps
 from trendlake.sources.ledger import load_name
 from trendlake.sources.table import Table
 
-# The only state kept in checkpoints is a row per region and day or hour, already aggregated within
+# The state of running totals is a row per region and day or hour, already aggregated within
 # each task. A few partitions hold it at any scale, and each one costs files in every micro-batch.
 STATE_PARTITIONS = 4
 
+# State that grows with the input lies on the executors' disks, and a micro-batch uploads only its changes.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
-def _start(writer: DataStreamWriter, checkpoint: str, every: str | None) -> StreamingQuery:
+BatchHandler = Callable[[DataFrame, str], object]
+
+
+def _start(
+    spark: SparkSession, writer: DataStreamWriter, checkpoint: str, every: str | None, settings: Mapping
+) -> StreamingQuery:
+    """A stream takes a copy of the session's settings, so its own need to hold only while it starts."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+    with ExitStack() as stack:
+        for key, value in settings.items():
+            stack.enter_context(session_setting(spark, key, value))
+        return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
-def run_batches(
-    rows: DataFrame, handle: Callable[[DataFrame, str], object], checkpoint: str, every: str | None = None
-) -> None:
+def _by_load(rows: DataFrame, handle: BatchHandler) -> DataStreamWriter:
+    def handle_and_tidy(batch: DataFrame, number: int) -> None:
+        with temporary_steps():
+            handle(batch, load_name(number))
+
+    return rows.writeStream.foreachBatch(handle_and_tidy)
+
+
+def run_batches(rows: DataFrame, handle: BatchHandler, checkpoint: str, every: str | None = None) -> None:
     """Call `handle` with each micro-batch and its `load_id`.
 
     Progress is recorded after it returns. A batch that was stopped comes again with the same rows
     and id, so `handle` must be safe to repeat.
     """
-    writer = rows.writeStream.foreachBatch(lambda batch, number: handle(batch, load_name(number)))
-    _start(writer, checkpoint, every).awaitTermination()
+    _start(rows.sparkSession, _by_load(rows, handle), checkpoint, every, {}).awaitTermination()
+
+
+def run_first_arrivals(
+    rows: DataFrame, key: str, handle: BatchHandler, checkpoint: str, every: str | None = None
+) -> None:
+    """Like `run_batches`, but a row comes only if no earlier one had its key, however long ago.
+
+    The keys are state in RocksDB, so a micro-batch looks up its own and reads no others. They are spread
+    over as many stores as there were cores at the first start. `handle` must compute all of its batch.
+    """
+    spark, writer = rows.sparkSession, _by_load(rows.dropDuplicates([key]), handle)
+    settings = _STATE_ON_DISK | {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    _start(spark, writer, checkpoint, every, settings).awaitTermination()
+
+
+def run_until_quiet(rows: DataFrame, handle: BatchHandler, checkpoint: str, every: str | None = None) -> None:
+    """Like `run_batches`, for a source that learns only from one micro-batch whether there is another."""
+    query = _start(rows.sparkSession, _by_load(rows, handle), checkpoint, every or "0 seconds", {})
+    if every:
+        query.awaitTermination()
+        return
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
 
 
 def run_totals(
@@ -44,6 +91,5 @@ def run_totals(
     does no harm. There is no watermark, so a row counts however late it comes.
     """
     writer = totals.writeStream.foreachBatch(lambda changed, _: table.upsert(changed, keys))
-    with session_setting(table.spark, "spark.sql.shuffle.partitions", str(STATE_PARTITIONS)):
-        query = _start(writer.outputMode("update"), checkpoint, every)
-    query.awaitTermination()
+    settings = {"spark.sql.shuffle.partitions": str(STATE_PARTITIONS)}
+    _start(table.spark, writer.outputMode("update"), checkpoint, every, settings).awaitTermination()

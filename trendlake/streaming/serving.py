@@ -1,12 +1,10 @@
 """Keeping the warehouse and dashboard tables current as rows arrive, in any order."""
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlake.operators.ranking import keep_greatest
 from trendlake.plans.cleansing import cleanse, select_regions
 from trendlake.plans.dimensions import with_category_title
 from trendlake.plans.history import by_period, with_period
@@ -21,12 +19,20 @@ from trendlake.snapshots import (
 )
 from trendlake.sources.inputs import read_input, stream_input
 from trendlake.sources.lake import Lake
-from trendlake.streaming.folding import FoldedTable
+from trendlake.streaming.folding import FoldedTable, greatest_row
 from trendlake.streaming.runner import run_batches, run_totals
 
 # A row is late if it is loaded at least this many days after its snapshot date.
 LATE_DAYS = 2
 
+# How the parts of a video's month or day combine.
+_PERIOD_STATE = {
+    "first_date": "min(first_date)",
+    "day_bits": "bit_or(day_bits)",
+    "peak_views": "max(peak_views)",
+    "latest": "max(latest)",
+}
+
 
 def stream_warehouse_load(
     spark: SparkSession,
@@ -46,12 +52,8 @@ def stream_warehouse_load(
     categories = read_input(spark, data_dir, "video_categories")
     rows = with_category_title(with_period(keyed, period), categories, "left")
     warehouse = lake.table("live_warehouse", by_period(period), schema=rows.schema)
-
-    def newest(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-        order = ["landed_at", "views", "category_id"]
-        return keep_greatest(stored.unionByName(incoming), SNAPSHOT_KEY, order)
-
-    live = FoldedTable.of(lake, warehouse, SNAPSHOT_KEY, newest)
+    newest = greatest_row(rows.columns, SNAPSHOT_KEY, ["landed_at", "views", "category_id"])
+    live = FoldedTable.of(warehouse, SNAPSHOT_KEY, newest)
     run_batches(rows, live.add, lake.checkpoint("warehouse"), every)
     return live.fold().select(*SNAPSHOT_KEY, "category_id", "category_title", "views", "landed_at")
 
@@ -83,17 +85,6 @@ def stream_daily_totals(
     return table.read()
 
 
-def _period_state(keys: Sequence[str], stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Combine parts of a video's month or day. Combining a part twice changes nothing."""
-    parts = stored.unionByName(incoming)
-    return parts.groupBy(*keys).agg(
-        F.min("first_date").alias("first_date"),
-        F.bit_or("day_bits").alias("day_bits"),
-        F.max("peak_views").alias("peak_views"),
-        F.max("latest").alias("latest"),
-    )
-
-
 def current_standing(state: DataFrame) -> DataFrame:
     """Per region and video: its days, its peak and its latest counts, from the stored state."""
     latest = F.max("latest")
@@ -116,7 +107,7 @@ def stream_latest_video_state(
     """Maintain each video's standing per region from repeated and unordered snapshots.
 
     The state table has one row of fixed size per region, video and `period`, with a bit for each day
-    seen. A micro-batch adds its own such rows, which are merged into the table from time to time.
+    seen. A micro-batch adds its own such rows, and the name `video_state` shows them at once.
     """
     lake = lake or Lake.scratch(spark)
     day, keys = F.col("snapshot_date"), (*by_period(period), "video_id")
@@ -129,6 +120,6 @@ def stream_latest_video_state(
         F.struct(day, "loaded_at", "views", "likes", "title").alias("latest"),
     )
     table = lake.table("video_state", by_period(period), schema=parts.schema)
-    state = FoldedTable.of(lake, table, keys, partial(_period_state, keys))
+    state = FoldedTable.of(table, keys, _PERIOD_STATE)
     run_batches(parts, state.add, lake.checkpoint("video_state"), every)
     return current_standing(state.fold())
