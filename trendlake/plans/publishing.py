@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from trendlake.plans.cleansing import as_history, select_regions
 from trendlake.session import materialize, run_together
+from trendlake.sources.clustering import Clustering
 from trendlake.sources.formats import PARQUET
 from trendlake.sources.inputs import read_input
 from trendlake.sources.lake import Lake
@@ -74,11 +75,14 @@ def write_manifest(spark: SparkSession, data_dir: str, lake: Lake | None = None)
     )
 
 
-def compact(table: Table, file_bytes: int = COMPACTED_FILE_BYTES) -> DataFrame:
+def compact(
+    table: Table, file_bytes: int = COMPACTED_FILE_BYTES, clustering: Clustering | None = None
+) -> DataFrame:
     """Rewrite each partition that has more files than its size needs, without changing a row.
 
-    The new files replace the old only if their row counts agree, and a stop at any point loses
-    nothing. Returns each partition's `n_rows`, `files_before` and `files_after`.
+    With a `clustering`, every partition is rewritten in its order. The new files replace the old only
+    if their row counts agree, and a stop at any point loses nothing. Returns each partition's `n_rows`,
+    `files_before` and `files_after`.
     """
     keys = list(table.partition_by)
     rows = table.stored()
@@ -90,7 +94,7 @@ def compact(table: Table, file_bytes: int = COMPACTED_FILE_BYTES) -> DataFrame:
         .groupBy(*keys)
         .agg(F.sum("n_rows").alias("n_rows"), F.count("*").alias("files_before"), needed.alias("_files"))
     )
-    fragmented = before.where(F.col("_files") < F.col("files_before"))
+    fragmented = before if clustering else before.where(F.col("_files") < F.col("files_before"))
 
     def check_counts(rewritten: DataFrame) -> None:
         counted = rewritten.groupBy(*keys).agg(F.count("*").alias("n_rewritten"))
@@ -99,7 +103,9 @@ def compact(table: Table, file_bytes: int = COMPACTED_FILE_BYTES) -> DataFrame:
             raise RuntimeError(f"Compacting {table.name} changed its row counts; it was left as it is")
 
     n_files = fragmented.agg(F.sum("_files")).first()[0]
-    if n_files:
+    if n_files and clustering:
+        clustering.write(table, rows, "overwrite_partitions", n_files, check_counts)
+    elif n_files:
         # A row's place in its old file picks its new file: even, and the same if a task is retried.
         place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
         placed = (
@@ -115,12 +121,15 @@ def compact(table: Table, file_bytes: int = COMPACTED_FILE_BYTES) -> DataFrame:
     return before.drop("_files").join(after, keys)
 
 
-def compact_table(spark: SparkSession, lake: Lake, table: str) -> DataFrame:
+def compact_table(
+    spark: SparkSession, lake: Lake, table: str, order: Sequence[str] = (), filters: Sequence[str] = ()
+) -> DataFrame:
     """Compact a partitioned Parquet table of the lake that many small appends have fragmented.
 
-    The loads that a stream has appended are first put together.
+    The loads that a stream has appended are first put together. Given an `order`, rows are clustered
+    by those columns, with Bloom `filters` on others, so that lookups by either skip most of the table.
     """
     stored = lake.stored_table(table)
     if stored.file_format == PARQUET and stored.partition_by:
         stored.fold_loads()
-    return compact(stored)
+    return compact(stored, clustering=Clustering(order, filters) if order else None)
