@@ -62,6 +62,10 @@ def too_wide(lake, table, column):
     return [value for (value,) in problems.select(column).collect()]
 
 
+def unplaced_values(lake, table):
+    return {row["path"][-1]: int(row["value"]) for row in rows_of(spark_table(lake, f"{table}_overflow"))}
+
+
 def spark_table(lake, name):
     return lake.spark.table(lake.name(name))
 
@@ -84,6 +88,7 @@ def test_a_very_wide_document_is_kept_whole_and_reported(spark, inputs, lake, jo
     wide, good = rows_of(spark_table(lake, table).orderBy("id"))
     assert (json.loads(wide["overflow"]), good["own"]) == ({"id": 1, **WIDE}, "3")
     assert too_wide(lake, problems, "object_key") == ["wide.json"]
+    assert unplaced_values(lake, table) == WIDE
 
 
 @pytest.mark.parametrize(
@@ -96,6 +101,13 @@ def test_a_very_wide_item_is_kept_whole_and_reported(spark, inputs, lake, job, t
     assert JOBS[job](spark, inputs.add(chart_pages=[page(1, {"items": items})]), lake).count() == 2
     assert f'"k{MAX_COLUMNS}":{MAX_COLUMNS}' in spark_table(lake, table).where("item_no = 1").first().overflow
     assert too_wide(lake, f"{table}_problems", "item_no") == [1]
+    assert unplaced_values(lake, table) == WIDE
+
+
+def test_names_that_collide_are_refused_also_if_they_get_no_column(spark, inputs):
+    inputs.add(chart_pages=[page(1, {"items": [{**WIDE, "K7": 0}]})])
+    with pytest.raises(ValueError, match="both flatten to 'k7'"):
+        JOBS["flatten_chart_items"](spark, inputs.path)
 
 
 def test_a_very_wide_header_is_profiled_kept_and_reported(spark, inputs, lake):
@@ -105,18 +117,22 @@ def test_a_very_wide_header_is_profiled_kept_and_reported(spark, inputs, lake):
     assert profile == {
         "views": ("bigint", 2, 2), "own": ("string", 1, 1)
     } | dict.fromkeys(WIDE, ("bigint", 1, 1))
-    assert spark_table(lake, "landed_text").where("views = '1'").first().overflow == {
+    assert spark_table(lake, "landed").where("views = 1").first().overflow == {
         k: str(v) for k, v in WIDE.items()
     }
-    assert too_wide(lake, "landed_problems", "object_key") == ["region=us/wide.csv"]
+    assert spark_table(lake, "landed_columns").where("view_column IS NULL").count() == len(WIDE)
+    statistics = JOBS["profile_landed_columns"](spark, inputs.path, lake)
+    assert statistics.where("column_name = 'k9'").collect() == [("us", "k9", "bigint", 1, 1, 9.0, 9.0)]
 
 
-def test_a_file_that_was_not_announced_is_never_opened(spark, tmp_path):
+@pytest.mark.parametrize("n_missing", [0, 5_000])
+def test_a_file_that_was_not_announced_is_never_opened(spark, tmp_path, n_missing):
     folder = tmp_path / "dimension_docs"
     folder.mkdir()
     for name in ("a +%é.json", "other.json"):
         (folder / name).write_text("{}")
-    keys = spark.createDataFrame([("a +%é.json",)], "object_key string")
+    missing = [(f"{number}.json",) for number in range(n_missing)]
+    keys = spark.createDataFrame([("a +%é.json",), *missing], "object_key string")
     announced = read_announced(spark, str(tmp_path), "dimension_docs", keys)
     # Hadoop refuses to open a file whose checksum is damaged.
     (local(str(folder)) / ".other.json.crc").write_bytes(b"crc\0\0\0\2\0\0\0\0\0")

@@ -128,10 +128,15 @@ def find_leaves(
     return Layout(sorted(map(leaf_of, chosen)), depth, len(chosen) == len(ranked) <= MAX_COLUMNS)
 
 
-def overflowing(rows: DataFrame, objects: str, layout: Layout, origin: Sequence[str]) -> DataFrame:
-    """The `origin` of the objects that have leaves without a column, and that `problem`."""
-    values = leaf_values(rows, objects, layout.depth, origin)
+def unplaced_leaves(rows: DataFrame, objects: str, layout: Layout, origin: Sequence[str]) -> DataFrame:
+    """One row per value whose leaf has no column: its `origin`, `path`, `kind` and `value` as text."""
+    values = leaf_values(rows.limit(0) if layout.is_complete else rows, objects, layout.depth, origin)
     unplaced = values.join(layout.as_rows(rows), ["path", "is_array"], "anti")
+    return unplaced.select(*origin, "path", "kind", json_text(F.col("node")).alias("value"))
+
+
+def too_wide(unplaced: DataFrame, origin: Sequence[str]) -> DataFrame:
+    """The `origin` of the records that have values without a column, and that `problem`."""
     return unplaced.select(*origin).distinct().withColumn("problem", F.lit("too_many_fields"))
 
 
@@ -151,6 +156,15 @@ def refuse_collisions(leaves: Iterable[Leaf]) -> None:
             raise ValueError(f"{other.source} and {leaf.source} both flatten to {name!r}")
 
 
+def colliding_leaves(rows: DataFrame, objects: str, layout: Layout) -> list[Leaf]:
+    """Few enough leaves for `refuse_collisions`, but among them a collision if any two leaves have one."""
+    if layout.is_complete:
+        return layout.leaves
+    paths = leaf_values(rows, objects, layout.depth).groupBy(F.lower(F.array_join("path", "_")))
+    extremes = paths.agg(F.min("path").alias("first"), F.max("path").alias("last")).select("first", "last")
+    return [Leaf(tuple(path)) for path in extremes.where(F.col("first") != F.col("last")).first() or ()]
+
+
 def flatten(
     rows: DataFrame,
     objects: str,

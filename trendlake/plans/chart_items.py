@@ -4,9 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendlake.functions.columns import column
-from trendlake.functions.json import is_json_object, json_member, json_members
+from trendlake.functions.json import is_json_object, json_kind, json_member, json_members, json_text
 from trendlake.operators.choice import observe_json_kinds, resolve_json_choices, value_of_kind
-from trendlake.operators.flatten import find_leaves, flatten, leaf_column, overflowing, refuse_collisions
+from trendlake.operators.flatten import (
+    colliding_leaves,
+    find_leaves,
+    flatten,
+    leaf_column,
+    refuse_collisions,
+    too_wide,
+    unplaced_leaves,
+)
 from trendlake.operators.naming import OVERFLOW, columns_by_source
 from trendlake.plans.extraction import LINEAGE_COLUMNS
 from trendlake.sources.inputs import read_documents
@@ -29,13 +37,16 @@ SHOWN_PATHS = (
 def write_wide_items(pages: DataFrame, target: Table, problems: Table) -> DataFrame:
     """Store every chart item with one lower-case column per leaf that occurs in any of them.
 
-    If there are more leaves than a table can take, `problems` lists the items that have the others.
+    If there are more leaves than a table can take, the others' values become rows of `<target>_overflow`,
+    and `problems` lists their items.
     """
     items = page_items(pages).select(*LINEAGE_COLUMNS, "item").where(is_json_object(F.col("item")))
     layout = find_leaves(items, "item", [*SHOWN_PATHS, "snippet.tags"])
-    refuse_collisions(layout)
-    if not layout.is_complete:
-        problems.write(overflowing(items, "item", layout, LINEAGE_COLUMNS), "overwrite")
+    refuse_collisions(colliding_leaves(items, "item", layout))
+    overflow = target.beside(OVERFLOW)
+    if not layout.is_complete or overflow.has_files():
+        unplaced = overflow.write(unplaced_leaves(items, "item", layout, LINEAGE_COLUMNS), "overwrite")
+        problems.write(too_wide(unplaced, LINEAGE_COLUMNS), "overwrite")
     return target.write(flatten(items, "item", layout, lower_case=True), "overwrite")
 
 
@@ -51,10 +62,18 @@ def flatten_chart_items(spark: SparkSession, data_dir: str, lake: Lake | None =
     )
 
 
+def _other_members(items: DataFrame, placed: list[str]) -> DataFrame:
+    members = items.select(*LINEAGE_COLUMNS, F.explode(json_members(F.col("statistics"))))
+    value = F.col("value")
+    described = F.array("key").alias("path"), json_kind(value).alias("kind"), json_text(value).alias("value")
+    return members.where(~F.col("key").isin(placed)).select(*LINEAGE_COLUMNS, *described)
+
+
 def resolve_choice_json(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Store the items' statistics with one field per JSON type, and show the view count's.
 
-    The table lists explicit nulls in `null_fields`, so they can be told from missing keys.
+    The table lists explicit nulls in `null_fields`, so they can be told from missing keys. The values of
+    keys for which it has no room become rows of `item_statistics_overflow`.
     """
     lake = lake or Lake.scratch(spark)
     counts = json_member(F.col("item"), ["statistics"])
@@ -69,11 +88,10 @@ def resolve_choice_json(spark: SparkSession, data_dir: str, lake: Lake | None =
         items.withColumn("null_fields", F.map_keys(nulls)), "statistics", kinds, is_complete
     )
     stored = lake.table("item_statistics").write(resolved, "overwrite")
-    if not is_complete:
-        too_wide = stored.where(F.col(OVERFLOW).isNotNull()).withColumn("problem", F.lit("too_many_fields"))
-        lake.table("item_statistics_problems").write(
-            too_wide.select(*LINEAGE_COLUMNS, "problem"), "overwrite"
-        )
+    overflow = lake.table(f"item_statistics_{OVERFLOW}")
+    if not is_complete or overflow.has_files():
+        unplaced = overflow.write(_other_members(items, list(kinds)), "overwrite")
+        lake.table("item_statistics_problems").write(too_wide(unplaced, LINEAGE_COLUMNS), "overwrite")
 
     view_kinds = kinds.get("viewCount", [])
     views = column(columns_by_source(stored.schema).get("viewCount", "viewCount"))

@@ -8,8 +8,16 @@ from pyspark.sql import functions as F
 
 from trendlake.functions.columns import quote_name
 from trendlake.functions.json import is_json_object, json_bigint
-from trendlake.operators.flatten import Layout, find_leaves, flatten, leaf_column, leaf_values, overflowing
-from trendlake.operators.naming import columns_by_source
+from trendlake.operators.flatten import (
+    Layout,
+    find_leaves,
+    flatten,
+    leaf_column,
+    leaf_values,
+    too_wide,
+    unplaced_leaves,
+)
+from trendlake.operators.naming import OVERFLOW, columns_by_source
 from trendlake.session import materialize, run_together
 from trendlake.sources import catalog
 from trendlake.sources.documents import document_problems, items_of, parsed_documents
@@ -66,8 +74,8 @@ def normalize(
     """Write one flat row per object in the documents' `items`, and report unusable documents.
 
     The bodies are read and parsed once. Fields that the table has not seen become new columns; if
-    they are too many, the rows also keep their whole objects and the documents are reported. With a
-    `load_id`, the rows replace those of an earlier attempt at the same load.
+    they are too many, the others' values become rows of `<target>_overflow` and their documents are
+    reported. With a `load_id`, the rows replace those of an earlier attempt at the same load.
     """
     parsed = materialize(parsed_documents(documents))
     items, stored = _object_items(parsed), target.stored()
@@ -75,8 +83,18 @@ def normalize(
     layout = find_leaves(items, "item", SHOWN_PATHS, existing)
     flat = flatten(items, "item", layout, existing=existing, reserved=[LOAD_ID])
     found = document_problems(parsed)
-    if not layout.is_complete:
-        found = found.unionByName(overflowing(items, "item", layout, ["object_key"]))
+    overflow = target.beside(OVERFLOW, target.partition_by)
+
+    def write_aside(table: Table, rows: DataFrame) -> None:
+        if load_id is None:
+            table.write(rows, mode, rebalance=True)
+        else:
+            table.add(rows, load_id)
+
+    if not layout.is_complete or overflow.has_files():
+        unplaced = unplaced_leaves(items, "item", layout, ["object_key", "item_no"])
+        found = found.unionByName(too_wide(unplaced, ["object_key"]))
+        write_aside(overflow, unplaced)
 
     def write_items() -> DataFrame:
         if load_id is not None:
@@ -85,13 +103,7 @@ def normalize(
         files = _files_of(target.write(flat, mode))
         return files.join(earlier, "file_path", "anti") if existing else files
 
-    def report() -> None:
-        if load_id is None:
-            problems.write(found, mode, rebalance=True)
-        else:
-            problems.add(found, load_id)
-
-    files, _ = run_together(target.spark, write_items, report)
+    files, _ = run_together(target.spark, write_items, lambda: write_aside(problems, found))
     logger.info("Wrote %d fields to %s at %s", len(layout.leaves), target.name, target.path)
     return Normalized(target, files, parsed, layout)
 
