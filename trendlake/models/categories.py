@@ -1,22 +1,18 @@
 """Guessing a video's category from its text, for videos that the category join would lose."""
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlake.session import collect_bounded, materialize
+from trendlake.session import Steps, broadcast_if_few, materialize
 from trendlake.sources.inputs import read_input
 
 TEXT_COLUMNS = ("title", "tags", "description", "channel_title")
 
-# The model holds one weight per category and hashed word, whatever the size of the data. With very
-# many categories, words share fewer features.
+# Words are gathered as hashes below this, which bounds a video's row however many texts it has had.
 N_FEATURES = 1 << 16
-MAX_WEIGHTS = 1 << 24
 
-# Words are gathered as hashes below this, which bounds a video's row however many texts it has had.
-_WORD_HASHES = 1 << 20
+# Weights are whole multiples of this, so that their sums do not depend on the order of the rows.
+_WEIGHT_UNIT = 1e-9
 
 
 def _words() -> Column:
@@ -48,34 +44,53 @@ def video_words(statistics: DataFrame) -> DataFrame:
     versions = statistics.where(F.col("video_id").isNotNull()).select("video_id", *TEXT_COLUMNS).distinct()
     words = versions.select("video_id", F.explode(F.array_distinct(_words())).alias("word"))
     return words.groupBy("video_id").agg(
-        F.collect_set(F.pmod(F.xxhash64("word"), F.lit(_WORD_HASHES))).alias("words")
+        F.collect_set(F.pmod(F.xxhash64("word"), F.lit(N_FEATURES))).alias("words")
     )
 
 
+def _weight(value: Column) -> Column:
+    return F.round(F.log(value) / _WEIGHT_UNIT).cast("bigint")
+
+
+def category_weights(counts: DataFrame) -> DataFrame:
+    """The model, from the stored `count` of videos by `word` and `category`: a row for each of those.
+
+    A video scores, for each of its words, minus the log of that word's smoothed share in all other
+    categories. Leaving out what all categories have in common, that is the category's `base`, plus a
+    `gain` if the category has the word. So the table is sparse, and any number of categories fits.
+    """
+    n_words = counts.agg(F.sum("count")).first()[0] or 0
+    words = counts.groupBy("word").agg(F.sum("count").alias("total"))
+    bases = counts.groupBy("category").agg(_weight(n_words - F.sum("count") + N_FEATURES).alias("base"))
+    gain = _weight((F.col("total") + 1) / (F.col("total") - F.col("count") + 1))
+    totalled = counts.join(words, "word").join(bases, "category")
+    return totalled.select("word", "category", "base", gain.alias("gain"))
+
+
 def predict_categories(statistics: DataFrame, test_from: str) -> DataFrame:
     """Train naive Bayes on the videos first loaded before `test_from`, and apply it to all.
 
     The complement form (Rennie et al., 2003) keeps a large category from drowning the small ones.
-    Training only counts words, so the model does not depend on how the rows are partitioned.
+    Training only counts words, so the model does not depend on how the rows are partitioned. Of
+    categories with equal scores the smallest is taken.
     """
     videos = materialize(labelled_videos(statistics, test_from).join(video_words(statistics), "video_id"))
-    shown = ("video_id", "known_category", "data_split")
-    is_train = F.col("data_split") == "train"
-    trained = videos.where(is_train).select("known_category").distinct()
-    categories = sorted(c for (c,) in collect_bounded(trained, MAX_WEIGHTS, "categories"))
-    if not categories:
-        return videos.select(*shown, F.lit(None).cast("bigint").alias("predicted_category"))
-
-    labels = F.lit(categories).cast("array<bigint>")
-    n_features = min(N_FEATURES, MAX_WEIGHTS // len(categories))
-    hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=n_features, binary=True)
-    examples = hashing.transform(videos)
-    label = F.array_position(labels, F.col("known_category")) - 1
-    model = NaiveBayes(modelType="complement", probabilityCol="", rawPredictionCol="").fit(
-        examples.where(is_train).withColumn("label", label)
+    words = videos.select("*", F.size("words").alias("n_words"), F.explode("words").alias("word"))
+    trained = words.where(F.col("data_split") == "train")
+    with Steps() as steps:
+        counts = steps.store(trained.groupBy("word", F.col("known_category").alias("category")).count())
+        weights = materialize(category_weights(counts))
+    # Of the categories that have none of a video's words, only that with the greatest base can win.
+    by_base = weights.select("category", "base").orderBy(F.desc("base"), "category")
+    fallback, base = by_base.first() or (None, 0)
+    scores = (
+        words.join(broadcast_if_few(weights), "word")
+        .groupBy("video_id", "category")
+        .agg((F.sum("gain") + F.max(F.col("n_words") * F.col("base"))).alias("score"))
+        .union(videos.select("video_id", F.lit(fallback), F.size("words").cast("bigint") * base))
     )
-    predicted = F.get(labels, F.col("prediction").cast("int"))
-    return model.transform(examples).select(*shown, predicted.alias("predicted_category"))
+    best = F.min(F.struct(-F.col("score"), "category"))["category"].alias("predicted_category")
+    return videos.drop("words").join(scores.groupBy("video_id").agg(best), "video_id")
 
 
 def predict_missing_category(
