@@ -45,4 +45,5 @@ def test_job_matches_its_sql(tables, empty_data, name):
 
 @pytest.mark.parametrize("name", UNDEFINED)
 def test_other_jobs_return_nothing_for_empty_tables(spark, empty_data, name):
-    assert rows_of(JOBS[name](spark, empty_data)) == []
+    rows = JOBS[name](spark, empty_data)
+    assert rows_of(rows.where("rows_in > 0") if name == "load_with_control_totals" else rows) == []

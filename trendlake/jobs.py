@@ -7,30 +7,38 @@ something also take a `Lake`; without one they write to a new lake in the shared
 from trendlake.models import categories as category_model
 from trendlake.models import forecast, longevity, segments
 from trendlake.plans import (
+    archive,
     arrivals,
     cataloguing,
     chart_items,
     cleansing,
+    column_statistics,
+    control_totals,
     dimensions,
     extraction,
+    fetching,
     history,
+    imports,
     in_place,
     landing,
     normalizing,
     paging,
     publishing,
     quality,
+    releasing,
     repairs,
     retention,
     run_files,
     schedule,
+    star,
     warehouse,
 )
-from trendlake.reports import adhoc, categories, channels, estimates, regions, tags, videos
-from trendlake.streaming import ingest, monitors, serving
+from trendlake.reports import adhoc, categories, channels, drill_downs, estimates, regions, tags, videos
+from trendlake.streaming import ingest, monitors, polling, serving
 
 JOB_GROUPS = {
     "Extract": (
+        fetching.fetch_and_land_charts,
         extraction.extract_chart_pages,
         run_files.land_run_files,
         extraction.landing_object_keys,
@@ -44,9 +52,12 @@ JOB_GROUPS = {
     "Land and catalogue": (
         cataloguing.crawl_landing_files,
         in_place.query_landing_in_place,
+        column_statistics.profile_landed_columns,
         cataloguing.register_landing_partitions,
         landing.audit_landing_files,
         landing.landing_csv_to_parquet,
+        imports.import_history_dump,
+        imports.import_response_log,
         arrivals.parse_arrival_events,
         arrivals.reconcile_arrivals,
     ),
@@ -55,6 +66,7 @@ JOB_GROUPS = {
         dimensions.upsert_category_dimension,
         normalizing.normalize_dimension_documents,
         normalizing.evolve_dimension_schema,
+        archive.archive_nested_documents,
     ),
     "Cleanse and check": (
         cleansing.cleanse_raw_statistics,
@@ -73,12 +85,16 @@ JOB_GROUPS = {
         schedule.scheduled_warehouse_loads,
         warehouse.trace_item_losses,
         warehouse.load_warehouse,
+        star.load_star_warehouse,
+        control_totals.load_with_control_totals,
         warehouse.join_categories_by_region,
         history.dedupe_snapshots,
         history.upsert_statistics,
         history.refresh_daily_summary,
         repairs.backfill_missing_days,
         repairs.mark_removed_videos,
+        releasing.publish_checked_release,
+        releasing.restore_release,
         publishing.write_with_modes,
         publishing.write_manifest,
         publishing.compact_table,
@@ -86,6 +102,7 @@ JOB_GROUPS = {
         extraction.export_quoted_lines,
     ),
     "Stream": (
+        polling.stream_chart_pages,
         ingest.stream_extract_pages,
         ingest.cleanse_incremental,
         ingest.normalize_on_arrival,
@@ -98,6 +115,7 @@ JOB_GROUPS = {
     "Report": (
         adhoc.adhoc_sql,
         adhoc.sql_video_search,
+        drill_downs.serve_drill_downs,
         categories.category_report,
         categories.category_report_from_pages,
         categories.engagement_report,
