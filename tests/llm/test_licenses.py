@@ -1,5 +1,10 @@
 """Licence scans. The notices are set into made-up texts."""
 
+import math
+import random
+import re
+from itertools import product
+
 import pytest
 
 from tests.comparing import rows_of
@@ -46,6 +51,28 @@ def test_a_notice_may_change_a_word_but_not_a_key_phrase(documents):
     assert (both["labels"], both["base_labels"]) == ("cc-by-nc,mit", "cc-by-nc")
 
 
+def test_labels_and_scores_equal_laying_every_template_over_every_place(documents):
+    pick = random.Random(1)
+
+    def altered(template: Template) -> str:
+        return " ".join(pick.choice([word] * 15 + ["other"]) for word in template.wording.split())
+
+    texts = [" and ".join(map(altered, pick.sample(TEMPLATES, 2))) for _ in range(300)]
+    split = [re.findall("[a-z0-9]+", text) for text in texts]
+    vocabulary = {word for template in TEMPLATES for word in template.wording.split()}
+    idf = {word: math.log(302 / (sum(word in words for words in split) + 1)) for word in vocabulary}
+    for words, row in zip(split, scanned(documents(texts)), strict=True):
+        found = []
+        for template, start in product(TEMPLATES, range(len(words))):
+            terms = template.wording.split()
+            standing = [term if term == word else "?" for term, word in zip(terms, words[start:])]
+            coverage = sum(idf.get(term, 0) for term in standing) / sum(map(idf.get, terms))
+            if coverage >= 0.8 and all(key in " ".join(standing) for key in template.key_phrases):
+                found.append((coverage, template.label))
+        assert row["labels"] == ",".join(sorted({label for _, label in found}))
+        assert row["score"] == pytest.approx(max(found, default=[0])[0])
+
+
 def test_own_templates_are_weighed_by_the_corpus(documents):
     docs, templates = (
         documents(["the end", "the wtfpl", "the"]), [phrase("own", "The WTFPL"), phrase("short", "end")]

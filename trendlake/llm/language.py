@@ -112,11 +112,17 @@ class LanguageModel(NamedTuple):
 
 
 def _sample(labelled: DataFrame, max_chars: int) -> pa.Table:
-    """Distinct whole texts drawn by their hash, up to an equal share of `max_chars` per language."""
-    sized = labelled.withColumns(
+    """Distinct texts drawn by their hash, up to an equal share of `max_chars` per language.
+
+    A text that would take much of the sample alone is cut into pieces, each of which can be drawn.
+    """
+    longest = max(max_chars // 8, 1)
+    pieces = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{longest}}}+"), 0)
+    text = F.explode_outer(F.when(F.octet_length("text") > longest, pieces).otherwise(F.array("text")))
+    sized = labelled.withColumn("text", text).withColumns(
         {"size": F.length("text"), "draw": F.pmod(F.xxhash64("text"), F.lit(2**53)) / 2**53}
     )
-    sized = sized.where(F.col("size").between(1, max_chars // 8))
+    sized = sized.where(F.col("size") > 0)
     totals = materialize(
         sized.groupBy("lang").agg(F.sum("size").alias("total"), F.min("draw").alias("first"))
     )
@@ -211,10 +217,10 @@ def train_language_model(
     text_column: str = "text",
     lang_column: str = "lang",
 ) -> LanguageModel:
-    """Fit a model on a sample of the whole texts whose language is not null.
+    """Fit a model on a sample of the texts, of any length, whose language is not null.
 
-    Each language fills an equal share of `max_sample_chars` and may pass it by one text, of at most
-    an eighth of that bound. Every fifth text is held back for calibration, and the model accepts a
+    Each language fills an equal share of `max_sample_chars` and may pass it by at most an eighth of
+    that bound. Every fifth text is held back for calibration, and the model accepts a
     text whose calibrated score reaches `min_confidence`. Without labelled text it knows only 'und'.
     """
     labelled = docs.select(
@@ -236,7 +242,8 @@ def identified_language(docs: DataFrame, model: LanguageModel, text_column: str
     """For each row of `docs`, a struct of the likeliest `lang`, its `score` and whether it is `accepted`.
 
     It depends on the whole text and on nothing else. A text that is null or has no letter is 'und',
-    scores 0 and is not accepted. Of equally likely languages the first by name is taken.
+    scores 0 and is not accepted. Of equally likely languages the first by name is taken. Repeated
+    rows get the same result, and no rows give no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 

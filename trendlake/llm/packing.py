@@ -75,8 +75,8 @@ def pack_documents(
     `sequence_id`, `offset` (in that sequence) and `ids`.
 
     Documents are packed in the order of the input. A null or empty text is the closing id alone.
-    Every row is packed, also one whose id is null or repeats. Other columns are ignored, and no
-    rows give no pieces.
+    A long text spans as many sequences as it needs. Every row is packed, also one whose id is null or
+    repeats. Other columns are ignored, and no rows give no pieces.
     """
     if sequence_length < 1:
         raise ValueError("sequence_length must be positive")

@@ -110,7 +110,8 @@ def quality_score(docs: DataFrame, model: BoostedTrees, text_column: str = "text
     """For each row of `docs`, the probability from 0 to 1 that its whole text is good.
 
     The score depends on the text alone, so null or repeated ids and other columns do not matter.
-    A null text is scored as an empty one, whose statistics are all 0.
+    A null text is scored as an empty one, whose statistics are all 0. A value equal to a threshold
+    goes left, and no rows give no rows.
     """
 
     def score_quality(texts: pa.Array) -> pa.Array:

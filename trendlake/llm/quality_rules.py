@@ -154,7 +154,8 @@ def apply_rules(
     """One row per input row: `doc_id`, its counts, `base_failed`, `kept` and the rejecting `rule`.
 
     A null or empty text has no words and so is below the floor. A value equal to a threshold is not
-    above it. Ids may be null or repeat, other columns are ignored, and no rows give no rows.
+    above it. Ids may be null or repeat, other columns are ignored, and no rows give no rows. A text
+    of any length is counted whole.
     """
     counts = F.col("counts")
     measured = docs.select(column(id_column).alias("doc_id"), text_counts(docs, text_column).alias("counts"))
