@@ -12,6 +12,7 @@ from sentencepiece import SentencePieceProcessor
 
 from tests.comparing import rows_of
 from tests.llm.corpus import odd_rows
+from trendlake.llm import pieces
 from trendlake.llm.pieces import PieceModel, decoded_text, sample_pieces
 from trendlake.llm.queries import PIECE_MODEL
 from trendlake.llm.tokenizing import tokenizer_file
@@ -60,13 +61,23 @@ def test_the_library_decodes_the_same_text(some_prose):
     assert LIBRARY.decode(MODEL.sample(pa.array([text]), np.arange(1), 0.3)[0].as_py()) == text
 
 
-def test_megabytes_without_a_space_are_segmented_in_whole_characters():
-    text = "xé日" * 400_000
+@pytest.mark.parametrize("unit", ["xé日", "the"])
+def test_megabytes_without_a_space_are_segmented_in_whole_characters(unit):
+    text = unit * 400_000
     ids = MODEL.sample(pa.array([text]), np.arange(1), 0.3)
     assert MODEL.decode(ids)[0].as_py() == text.encode()
     assert not any(map(LIBRARY.is_byte, np.unique(ids.flatten()).tolist()))
 
 
+def test_long_runs_are_drawn_as_if_nothing_were_cut(monkeypatch, some_prose):
+    runs = [some_prose(700).replace(" ", ""), "日本語のé𓀀text" * 150, "=" * 2_500, " " * 2_000 + "x"]
+    texts, keys = pa.array(runs * 25), np.arange(100)
+    monkeypatch.setattr(pieces, "_STRETCH_BYTES", 500)
+    drawn = MODEL.sample(texts, keys, 0.3)
+    monkeypatch.setattr(pieces, "LONG_WORD_BYTES", 10**9)
+    assert drawn == MODEL.sample(texts, keys, 0.3)
+
+
 def test_draws_depend_on_seed_and_key_but_not_on_partitions(documents, some_prose):
     texts = [some_prose(40)] * 6
 

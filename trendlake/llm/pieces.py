@@ -9,8 +9,10 @@ A draw is a hash of the seed, the row's key and the place in the text. A row thu
 in any partition, in any batch and on any retry.
 """
 
+import math
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -28,9 +30,10 @@ from trendlake.session import ship_library
 # The lattice takes some hundred bytes of memory for each byte of distinct words.
 _SLICE_BYTES = 2 << 20
 
-# The passes take one step per byte of the longest word. A longer run without a space is therefore
-# segmented in parts of this size, which costs it only the pieces that would span two parts.
-MAX_WORD_BYTES = 1_024
+# Words are worked on side by side, with one step per byte of the longest. A run of more bytes than this
+# is cut wherever no piece could span the cut, and what is still longer is worked on by itself.
+LONG_WORD_BYTES = 256
+_STRETCH_BYTES = 1 << 16
 
 _SPACE = ord(" ")
 _NO_PIECE = -1
@@ -39,12 +42,14 @@ _NO_PIECE = -1
 class Lattice(NamedTuple):
     """The edges that end at each byte of some words: from `first[byte]` to `first[byte + 1]`.
 
-    `cumulative` adds up the chance of each edge, given that a piece ends at its byte.
+    `cumulative` adds up the chance of each edge, given that a piece ends at its byte, as one can
+    wherever a byte `is_reached`.
     """
 
     first: np.ndarray
     pieces: np.ndarray
     cumulative: np.ndarray
+    is_reached: np.ndarray
 
 
 def _log_chances(scores: np.ndarray) -> np.ndarray:
@@ -55,20 +60,40 @@ def _log_chances(scores: np.ndarray) -> np.ndarray:
     return np.log(weights / weights.sum())
 
 
-def _word_beginnings(content: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
-    """Which bytes begin a word. A word takes the spaces before it, and never ends within a character."""
+def _word_beginnings(content: np.ndarray, text_starts: np.ndarray, may_adjoin: np.ndarray) -> np.ndarray:
+    """Which bytes begin a word. A word takes the spaces before it, and no piece spans two words."""
     begins = content == _SPACE
     begins[1:] &= content[:-1] != _SPACE
     begins[text_starts] = True
-    bounds = np.append(np.flatnonzero(begins), len(content))
-    for word in np.flatnonzero(np.diff(bounds) > MAX_WORD_BYTES):
-        cuts = np.arange(bounds[word], bounds[word + 1], MAX_WORD_BYTES)
-        while (is_inside := content[cuts] >> 6 == 0b10).any():
-            cuts[is_inside] -= 1
-        begins[cuts] = True
+    starts = np.flatnonzero(begins)
+    sizes = np.diff(starts, append=len(content))
+    inner = ranges(starts[sizes > LONG_WORD_BYTES] + 1, sizes[sizes > LONG_WORD_BYTES] - 1)
+    begins[inner] = ~may_adjoin[content[inner - 1], content[inner]]
     return begins
 
 
+def _forward_sums(first: list[int], spans: list[int], weights: list[float], earlier: list[float]) -> list:
+    """Carry one word's log sums on over further bytes, given a piece's length or more of earlier ones."""
+    reached = list(earlier)
+    for start, end in pairwise(first):
+        paths = [weights[edge] + reached[-spans[edge]] for edge in range(start, end)]
+        peak = max(paths, default=-math.inf)
+        if len(paths) > 1 and peak > -math.inf:
+            peak += math.log(sum([math.exp(path - peak) for path in paths]))
+        reached.append(peak)
+    return reached[len(earlier) :]
+
+
+def _draw(lattice: Lattice, lasts: np.ndarray, seeds: np.ndarray) -> np.ndarray:
+    """For each of some bytes of the lattice, the piece that ends there if one does."""
+    draws, edges = (mix(seeds) >> np.uint64(11)) / 2**53, lattice.first[lasts]
+    moving = np.flatnonzero(draws >= lattice.cumulative[edges])
+    while len(moving):
+        edges[moving] += 1
+        moving = moving[draws[moving] >= lattice.cumulative[edges[moving]]]
+    return lattice.pieces[edges]
+
+
 class PieceModel:
     """A SentencePiece model with byte fallback. Texts are not normalised, which keeps them lossless."""
 
@@ -92,6 +117,9 @@ class PieceModel:
             raise ValueError("The model has pieces that reach across words")
         encoded = {piece: text.encode() for piece, text in spelled.items()}
         self._build_trie(encoded)
+        self._may_adjoin = np.zeros((256, 256), bool)
+        for pair in {pair for text in encoded.values() for pair in pairwise(text)}:
+            self._may_adjoin[pair] = True
         encoded |= {piece: bytes([byte]) for byte, piece in enumerate(self._byte_pieces.tolist())}
         self.spellings = pa.array([encoded.get(piece, b"") for piece in ids])
         self.sizes = pc.binary_length(self.spellings).to_numpy()
@@ -139,19 +167,31 @@ class PieceModel:
             free[lasts] += 1
 
         weights, reached, cumulative = alpha * self.log_chances, np.zeros(len(content)), np.empty(len(pieces))
-        starts = offsets_of(sizes)[:-1]
-        for depth in range(sizes.max(initial=0)):
-            starts, sizes = starts[sizes > depth], sizes[sizes > depth]
-            lasts = starts + depth
+
+        def settle(lasts: np.ndarray, depths: np.ndarray) -> None:
+            """Work out the edges that end at these bytes, which lie so deep within their words."""
             counts = degrees[lasts]
             ending, bounds = ranges(first[lasts], counts), offsets_of(counts)[:-1]
             spans = self.sizes[pieces[ending]]
-            paths = weights[pieces[ending]] + np.where(
-                spans > depth, 0, reached[np.repeat(lasts, counts) - spans]
-            )
+            before = np.where(spans > np.repeat(depths, counts), 0, reached[np.repeat(lasts, counts) - spans])
+            paths = weights[pieces[ending]] + before
             reached[lasts] = _normalise(paths, bounds, counts)
             cumulative[ending] = paths
-        return Lattice(first, pieces, cumulative)
+
+        starts, is_long = offsets_of(sizes)[:-1], sizes > LONG_WORD_BYTES
+        for start, size in zip(starts[is_long], sizes[is_long]):
+            sums = [0.0]
+            for depths in np.array_split(np.arange(size), -(-size // _STRETCH_BYTES)):
+                bounds = first[start + depths[0] : start + depths[-1] + 2]
+                own = pieces[bounds[0] : bounds[-1]]
+                edges = (bounds - bounds[0], self.sizes[own], weights[own])
+                reached[start + depths] = sums = _forward_sums(*(each.tolist() for each in edges), sums)
+                settle(start + depths, depths)
+        starts, sizes = starts[~is_long], sizes[~is_long]
+        for depth in range(sizes.max(initial=0)):
+            starts, sizes = starts[sizes > depth], sizes[sizes > depth]
+            settle(starts + depth, np.full(len(starts), depth))
+        return Lattice(first, pieces, cumulative, reached > -np.inf)
 
     def sample(self, texts: pa.Array, keys: np.ndarray, alpha: float) -> pa.ListArray:
         """One drawn segmentation per text. As in SentencePiece, a text begins with an added space."""
@@ -160,7 +200,7 @@ class PieceModel:
             pc.if_else(pc.equal(filled, ""), "", pc.binary_join_element_wise(" ", filled, ""))
         )
         text_starts = offsets_of(sizes)
-        begins_word = _word_beginnings(content, text_starts[:-1][sizes > 0])
+        begins_word = _word_beginnings(content, text_starts[:-1][sizes > 0], self._may_adjoin)
         bounds = np.append(np.flatnonzero(begins_word), len(content))
         words = cut_bytes(content, bounds).dictionary_encode()
         lattice = self.filter_forward(words.dictionary, alpha)
@@ -172,14 +212,19 @@ class PieceModel:
         )[words.indices.to_numpy()] - bounds[:-1]
         salts = np.repeat(mix(keys) - text_starts[:-1].astype(np.uint64), count_runs(begins_word, sizes))
         chosen = np.full(len(content), _NO_PIECE, np.int32)
+        # In a long word a piece is drawn for every byte at once, and the walk only picks among them.
+        is_long = remaining > LONG_WORD_BYTES
+        for last, size, shift, salt in zip(*(each[is_long] for each in (places, remaining, shifts, salts))):
+            own, drawn = np.arange(last + 1 - size, last + 1), np.zeros(size, np.int32)
+            can_end = lattice.is_reached[own + shift]
+            drawn[can_end] = _draw(lattice, own[can_end] + shift, salt + own[can_end].astype(np.uint64))
+            spans, walk = self.sizes[drawn].tolist(), [int(size) - 1]
+            while (previous := walk[-1] - spans[walk[-1]]) >= 0:
+                walk.append(previous)
+            chosen[own[walk]] = drawn[walk]
+        places, remaining, shifts, salts = (each[~is_long] for each in (places, remaining, shifts, salts))
         while len(places):
-            draws = (mix(salts + places.astype(np.uint64)) >> np.uint64(11)) / 2**53
-            edges = lattice.first[places + shifts]
-            moving = np.flatnonzero(draws >= lattice.cumulative[edges])
-            while len(moving):
-                edges[moving] += 1
-                moving = moving[draws[moving] >= lattice.cumulative[edges[moving]]]
-            chosen[places] = pieces = lattice.pieces[edges]
+            chosen[places] = pieces = _draw(lattice, places + shifts, salts + places.astype(np.uint64))
             spans = self.sizes[pieces]
             goes_on = np.flatnonzero(remaining > spans)
             places, remaining = (places - spans)[goes_on], (remaining - spans)[goes_on]
@@ -236,6 +281,7 @@ def sample_pieces(
     decoding the ids again.
 
     A null text gives null ids and an empty one no ids. Invalid UTF-8 is first replaced by U+FFFD.
+    Texts, and runs without a space, may be of any length: every draw follows the whole lattice.
     Rows with the same id, or with none, share their random numbers. Other columns are ignored, and
     no rows give no rows.
     """
