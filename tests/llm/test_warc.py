@@ -145,3 +145,12 @@ def test_damage_fails_the_read_or_is_reported(spark, tmp_path):
         read_warc(spark, str(tmp_path)).collect()
     reported = read_warc(spark, str(tmp_path), onDamage="report").collect()
     assert [row.error for row in reported] == [None, None, "The file ends within a record"]
+    for where in ("record_type = 'response'", F.length("payload") == 4):
+        chosen = read_warc(spark, str(tmp_path), where, onDamage="report").collect()
+        assert [row.error for row in chosen] == [None, "The file ends within a record"]
+
+
+def test_a_header_of_any_length_is_read_whole():
+    uri = "http://a/" + "b:c" * 500_000
+    (record,) = records_in(encode_record({"WARC-Target-URI": uri}, b"body"))
+    assert record.headers == {"warc-target-uri": uri, "content-length": "4"}

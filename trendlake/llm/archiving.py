@@ -11,6 +11,7 @@ from trendlake.llm.batches import whole_text
 from trendlake.llm.warc_source import read_warc, register_warc
 from trendlake.operators.joins import join_per_key
 from trendlake.session import broadcast_if_few, materialize
+from trendlake.sources.storage import Storage
 
 # The values that the WARC standard prescribes for these records.
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisits/identical-payload-digest"
@@ -47,6 +48,7 @@ def archive_pages(
 ) -> None:
     """Add one record per row to the archives in the folder `path`, with the id in the header Page-ID.
 
+    Pages and URLs of any length are stored whole. A path without a scheme means what it does to Spark.
     Of pages with the same payload of at least `min_revisit_bytes`, the one with the least id is a
     response and the others are revisits of it, which store no payload. A null html is an empty
     payload, a null url is 'about:blank', and a null id has no header and counts as the greatest.
@@ -86,7 +88,7 @@ def archive_pages(
         F.when(is_revisit, http_head).otherwise(F.concat(http_head, "payload")).alias("block"),
     )
     register_warc(pages.sparkSession)
-    records.write.format("warc").mode("append").save(path)
+    records.write.format("warc").mode("append").save(Storage(pages.sparkSession, path).qualified_root())
 
 
 def archived_pages(spark: SparkSession, path: str, **options: str) -> DataFrame:

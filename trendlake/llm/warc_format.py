@@ -10,7 +10,7 @@ from urllib.parse import quote
 _GZIP_MAGIC = b"\x1f\x8b\x08"
 _RECORD_END = b"\r\n\r\n"
 _READ_BYTES = 4096
-_MAX_HEADER_BYTES = 1 << 20
+_SKIPPED_AT_ONCE = 1 << 20
 
 # A gzip header whose one extra field, 'sl', holds the member's stored and inflated size. Readers
 # that know the field can jump over a record; all others ignore it.
@@ -86,14 +86,14 @@ class _Member(io.RawIOBase):
 
 def _read_headers(stream: BinaryIO) -> dict[str, str] | None:
     """The next record's headers, or None at the end of the stream."""
-    while (line := stream.readline(_MAX_HEADER_BYTES)) in (b"\r\n", b"\n"):
+    while (line := stream.readline(_READ_BYTES)) in (b"\r\n", b"\n"):
         pass
     if not line:
         return None
-    if not line.startswith(b"WARC/"):
+    if not line.startswith(b"WARC/") or not line.endswith(b"\n"):
         raise DamagedArchive(f"A record begins with {line[:20]!r}")
     headers, name = {}, ""
-    while line := stream.readline(_MAX_HEADER_BYTES).decode(errors="replace").rstrip("\r\n"):
+    while line := stream.readline().decode(errors="replace").rstrip("\r\n"):
         if line[0] in " \t" and name:
             headers[name] += " " + line.strip(" \t")
         else:
@@ -116,8 +116,8 @@ def _skip_block(stream: BinaryIO, length: int) -> None:
     if stream.seekable() and length:
         stream.seek(length - 1, io.SEEK_CUR)
         length = 1
-    for start in range(0, length, _MAX_HEADER_BYTES):
-        _read_block(stream, min(_MAX_HEADER_BYTES, length - start))
+    for start in range(0, length, _SKIPPED_AT_ONCE):
+        _read_block(stream, min(_SKIPPED_AT_ONCE, length - start))
 
 
 def read_records(

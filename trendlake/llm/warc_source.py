@@ -31,8 +31,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BinaryType, IntegerType, LongType, MapType, StringType, StructField, StructType
 
 from trendlake.llm.warc_format import DamagedArchive, Record, encode_record, read_records, split_http
-from trendlake.session import ship_library
+from trendlake.session import register_source
 from trendlake.sources.executor_files import file_system
+from trendlake.sources.storage import Storage
 
 # The standard headers that have a column.
 HEADER_COLUMNS = {
@@ -157,8 +158,7 @@ class WarcReader(source.DataSourceReader):
             except DamagedArchive as error:
                 if not self._reports_damage:
                     raise DamagedArchive(f"{path}: {error}") from error
-                if self._wanted({}):
-                    yield {"file": path, "error": str(error)}
+                yield {"file": path, "error": str(error)}
 
     def read(self, partition: _Files) -> Iterator[pa.RecordBatch]:
         system, schema = file_system(self._path)[0], to_arrow_schema(self._schema)
@@ -248,19 +248,20 @@ class WarcSource(source.DataSource):
 
 def register_warc(spark: SparkSession) -> None:
     """Make `format("warc")` available, and turn on the filter pushdown that its reader needs."""
-    ship_library(spark)
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
-    spark.dataSource.register(WarcSource)
-    # Spark looks Python sources up in the thread's active session, and a new thread has none.
-    getattr(spark._jvm, "org.apache.spark.sql.SparkSession").setActiveSession(spark._jsparkSession)
+    register_source(spark, WarcSource)
 
 
 def read_warc(spark: SparkSession, path: str, where: Column | str = "true", **options: str) -> DataFrame:
     """The records of one archive, or of all below a folder. An empty file or folder has none.
 
-    What `where` asks of header columns is pushed into the scan; later filters are not.
+    What `where` asks of header columns is pushed into the scan; later filters are not. Reports of
+    damage come whatever `where` says, which Spark then applies itself.
     """
     register_warc(spark)
-    records = spark.read.format("warc").options(**options).option(_FIXED_FILTERS, "true").load(path)
+    reader = spark.read.format("warc").options(**options).option(_FIXED_FILTERS, "true")
+    records = reader.load(Storage(spark, path).qualified_root())
+    if {name.lower(): value for name, value in options.items()}.get("ondamage") == "report":
+        where = F.col("error").isNotNull() | (F.expr(where) if isinstance(where, str) else where)
     # This always holds, but Spark moves no filter past a condition that is not deterministic.
     return records.where(where).where(F.spark_partition_id() >= 0)
