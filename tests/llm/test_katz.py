@@ -10,7 +10,7 @@ import pytest
 
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpus import odd_rows, words_of
-from trendlake.llm.katz import score_texts, train_katz
+from trendlake.llm.katz import score_texts, tasks_by_shard, train_katz
 from trendlake.llm.katz_storage import load_katz, save_katz
 from trendlake.llm.shards import pack, unpack
 
@@ -131,6 +131,16 @@ def test_a_saved_model_scores_like_the_trained_one(spark, documents, tmp_path, o
         save_katz(model, path)
 
 
+def test_a_shard_gets_more_tasks_the_more_is_asked_of_it_and_scores_stay_the_same(documents):
+    training = zipf_texts(1, 70)
+    model = train_katz(documents(training), head_pairs=6, tokens_per_shard=250)
+    scored = [(number, text + " unseen" * 30) for number, text in enumerate(zipf_texts(2, 700))]
+    *others, hottest = sorted(tasks_by_shard(documents(scored), model, 1_000))
+    assert hottest > 15 and hottest > 4 * max(others) and sum(others) > len(others)
+    found, plain = score_texts(documents(scored), model, lookups_per_task=1_000), PlainKatz(training, 2)
+    assert_same_rows(rows_of(found.drop("perplexity")), [plain.row(*row) for row in scored])
+
+
 def test_blocks_keep_every_bit():
     integers, doubles = np.array([0, -1, 2**63 - 1]), np.array([0.1, -0.0, np.inf])
     first, second = unpack(pack([integers, doubles]))

@@ -8,7 +8,8 @@ ids. All other words go by their hash and are only ever in the tables.
 * Pairs that end in a head word are spread over all shards by their first word.
 * The commonest pairs are also held by every task and are scored where they occur.
 
-So nothing that is common in training is a hot key, and shards keep their size as the corpus grows.
+So nothing that is common in training is a hot key, and shards keep their size as the corpus grows. A
+shard that the scored texts ask much of, because they are many or repeat a rare word, gets several tasks.
 """
 
 from collections.abc import Iterable, Iterator, Mapping
@@ -19,25 +20,32 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendlake.functions.columns import column
-from trendlake.llm.arrays import count_runs, mix, owners_of, reduce_runs
+from trendlake.llm.arrays import count_runs, mix, offsets_of, owners_of, reduce_runs
 from trendlake.llm.batches import map_batches, text_slices, whole_text
 from trendlake.llm.katz_math import Unigrams, context_logs, freed_by_discounts, freed_from
 from trendlake.llm.katz_orders import factor_terms, train_factors
 from trendlake.llm.ngrams import Head, PairCounts, counts_of_words, hashed_tokens
 from trendlake.llm.shards import BLOCK_SCHEMA, block_rows, by_shard, pack, scatter, shard_blocks, unpack
 from trendlake.operators.joins import join_per_key
-from trendlake.session import Steps, materialize
+from trendlake.session import Steps, broadcast_if_few, materialize
 
 # The kinds of blocks, in the order in which a shard needs them.
 _PAIRS, _OCCURRENCES, _SUMS = range(3)
 
 _MERGE_ROWS = 1_500_000
 
+# One text in this many shows how much will be asked of each shard. That decides only the number of tasks.
+_PROBED_ONE_IN = 32
+_MIN_LOOKUPS_PER_TASK = 50_000
+
+# A task sends its tokens to at most this many of the copies of a shard, so that its blocks stay large.
+_COPIES_PER_SENDER = 8
+
 _PAIR_TABLE = f"{BLOCK_SCHEMA}, histogram array<struct<count long, n_pairs long>>"
 _CONTEXT_TABLE = "context long, log_total double, log_alpha double"
 
@@ -236,12 +244,41 @@ def _log_chances(
     return logs
 
 
-def _occurrences(
+def _lookups(
     head: Broadcast, shared: Broadcast, n_shards: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    common_pairs = PairCounts(*shared.value.pairs)
+    for batch in text_slices(batches):
+        contexts, words, _ = head.value.pairs(batch["text"])
+        sent = common_pairs.of_pairs(contexts, words) == 0
+        counted = np.unique(_pair_shards(contexts[sent], words[sent], n_shards), return_counts=True)
+        yield pa.record_batch(list(counted), ["shard", "count"])
+
+
+def tasks_by_shard(texts: DataFrame, model: KatzModel, lookups_per_task: int) -> np.ndarray:
+    """How many tasks each shard needs to score the rows of `doc_id` and `text`."""
+    probed = texts.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(_PROBED_ONE_IN)) == 0).select("text")
+    counting = partial(_lookups, model.head, model.common, model.n_shards)
+    counted = map_batches(probed, counting, "shard long, count long")
+    shards, counts = counted.groupBy("shard").sum("count").toArrow()
+    loads = _PROBED_ONE_IN * np.bincount(shards.to_numpy(), counts.to_numpy(), model.n_shards)
+    per_core = max(loads.sum() / texts.sparkSession.sparkContext.defaultParallelism, _MIN_LOOKUPS_PER_TASK)
+    return np.maximum(np.ceil(loads / min(lookups_per_task, per_core)), 1).astype(np.int64)
+
+
+def _copied_pairs(model: KatzModel, n_tasks: np.ndarray) -> DataFrame:
+    """The pair table with each block once per task of its shard, and that task's number as its `shard`."""
+    tasks = pa.table({"shard": owners_of(n_tasks), "task": np.arange(n_tasks.sum(), dtype=np.int32)})
+    numbered = broadcast_if_few(model.pairs.sparkSession.createDataFrame(tasks))
+    return model.pairs.join(numbered, "shard").select(F.col("task").alias("shard"), "kind", "block")
+
+
+def _occurrences(
+    head: Broadcast, shared: Broadcast, n_tasks: np.ndarray, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Score what the common parts of the model can, and send the other tokens to their shards."""
-    common = shared.value
-    common_pairs = PairCounts(*common.pairs)
+    common, first_tasks = shared.value, offsets_of(n_tasks)
+    common_pairs, first_turn = PairCounts(*common.pairs), TaskContext.get().partitionId() * _COPIES_PER_SENDER
     for batch in text_slices(batches):
         contexts, words, lengths = head.value.pairs(batch["text"])
         keys, in_head = batch["key"].to_numpy(), words >= 0
@@ -256,9 +293,11 @@ def _occurrences(
             count_runs(in_head, lengths),
             *(reduce_runs(np.add, each, lengths) for each in (base, scores)),
         )
-        yield block_rows(_shard_of(keys[:1], n_shards), _SUMS, [pack(sums)])
+        yield block_rows(_shard_of(keys[:1], first_tasks[-1]), _SUMS, [pack(sums)])
         sent = (keys[owners_of(lengths)[~here]], contexts[~here], words[~here])
-        yield scatter(_pair_shards(*sent[1:], n_shards), sent, _OCCURRENCES)
+        shards = _pair_shards(*sent[1:], len(n_tasks))
+        turns = (first_turn + sent[0] % _COPIES_PER_SENDER) % n_tasks[shards]
+        yield scatter(first_tasks[shards] + turns, sent, _OCCURRENCES)
 
 
 def _terms(keys: np.ndarray, **given: np.ndarray) -> pa.RecordBatch:
@@ -308,7 +347,12 @@ def _score_shard(
 
 
 def score_texts(
-    docs: DataFrame, model: KatzModel, *, id_column: str = "doc_id", text_column: str = "text"
+    docs: DataFrame,
+    model: KatzModel,
+    *,
+    lookups_per_task: int = 8_000_000,
+    id_column: str = "doc_id",
+    text_column: str = "text",
 ) -> DataFrame:
     """One row per input row: `doc_id`, `n_tokens`, `n_known`, `base_score`, `score` and `perplexity`.
 
@@ -320,11 +364,12 @@ def score_texts(
     """
     text = whole_text(text_column)
     texts = docs.select(column(id_column).alias("doc_id"), F.xxhash64(text).alias("key"), text.alias("text"))
+    n_tasks = tasks_by_shard(texts, model, lookups_per_task)
     sent = map_batches(
-        texts.drop("doc_id"), partial(_occurrences, model.head, model.common, model.n_shards), BLOCK_SCHEMA
+        texts.drop("doc_id"), partial(_occurrences, model.head, model.common, n_tasks), BLOCK_SCHEMA
     )
     schema = ", ".join(f"{name} {'double' if name.endswith('score') else 'long'}" for name in _TERMS)
-    shards = by_shard(model.pairs.unionByName(sent), model.n_shards)
+    shards = by_shard(_copied_pairs(model, n_tasks).unionByName(sent), int(n_tasks.sum()))
     terms = materialize(
         map_batches(shards, partial(_score_shard, model.head, model.common), schema), compression="zstd"
     )
