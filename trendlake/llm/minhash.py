@@ -5,6 +5,7 @@
 2. Nodes that agree on a whole band of the signature share a bucket.
 3. Within buckets, signatures are compared in full. What that connects is a cluster of candidates.
 4. Only the candidates' texts are read again, and within each cluster their full sets are compared.
+   A large cluster that only hangs together link by link is compared bucket by bucket instead.
 5. The confirmed links are joined into components by alternating large-star and small-star steps.
 
 No link is ever false. With the default bands, a pair at the threshold is missed with a chance of
@@ -34,6 +35,9 @@ from trendlake.session import Steps, broadcast_if_few, materialize
 # The chance that comparing signatures turns down a pair that is exactly at the threshold.
 _SIGNATURE_MISS = 1e-7
 
+# These first bands find most links of a sparse cluster, which spares most buckets of the others.
+_EARLY_BANDS = 3
+
 # How many shingles are hashed, or multiplied as a matrix, at a time.
 _HASHED_AT_ONCE, _MULTIPLIED_AT_ONCE = 512, 4096
 
@@ -203,6 +207,47 @@ def _sets_overlap(min_percent: int, left: list[bytes], right: list[bytes]) -> np
     return 100 * common >= min_percent * union
 
 
+def _undecided_buckets(placed: DataFrame, components: DataFrame) -> DataFrame:
+    """Each `node` of the buckets that span several components. Those with the same nodes are one `group`."""
+    component = F.coalesce("component", "node")
+    buckets = placed.join(components, "node", "left").groupBy("cluster", "bucket").agg(
+        (F.min(component) < F.max(component)).alias("is_open"), F.bit_xor(F.xxhash64("node")).alias("group")
+    )
+    undecided = join_per_key(placed, buckets.where("is_open"), ["cluster", "bucket"])
+    return undecided.select("group", "node").distinct()
+
+
+def _confirmed_links(members: DataFrame, sets: DataFrame, search: MinHash, steps: Steps) -> DataFrame:
+    """Links that connect what the full sets connect.
+
+    A cluster is sparse if fewer pairs share a bucket than it has pairs, as in a long chain of revisions.
+    Comparing all its members with each other would then be quadratic for nothing.
+    """
+
+    def confirmed(groups: DataFrame) -> DataFrame:
+        return spanning_links(groups, partial(_sets_overlap, search.min_percent), search.block_bytes)
+
+    sizes = members.groupBy("group").agg(F.count("*").alias("size"), F.sum("weight").alias("total"))
+    large = steps.store(sizes.where(F.col("total") > search.block_bytes))
+    if large.isEmpty():
+        return confirmed(members)
+    placed = members.join(large, "group").join(sets, "node").select(
+        "node", F.col("group").alias("cluster"), "size", F.posexplode("buckets").alias("band", "bucket")
+    )
+    n_pairs = F.sum(F.pow("count", 2)).alias("n_pairs")
+    mates = placed.groupBy("cluster", "size", "bucket").count().groupBy("cluster", "size").agg(n_pairs)
+    sparse = steps.store(mates.where(F.col("n_pairs") < F.pow("size", 2)).select("cluster"))
+    if sparse.isEmpty():
+        return confirmed(members)
+    links = steps.store(confirmed(members.join(sparse.toDF("group"), "group", "anti")))
+    placed, is_early = steps.store(placed.join(sparse, "cluster", "semi")), F.col("band") < _EARLY_BANDS
+    for bands in (is_early, ~is_early):
+        buckets = _undecided_buckets(placed.where(bands), components_of(links))
+        regrouped = steps.store(buckets.join(members.drop("group"), "node"))
+        links = links.unionByName(steps.store(confirmed(regrouped)))
+    return links
+
+
 def _search(
     docs: DataFrame, search: MinHash, id_column: str, text_column: str
 ) -> tuple[DataFrame, DataFrame]:
@@ -219,7 +264,7 @@ def _search(
         bucketed = steps.store(_bucket_members(sets))
         clusters = components_of(spanning_links(bucketed, agree, search.block_bytes))
         members = steps.advance(_cluster_members(texts, sets, clusters, search))
-        links = spanning_links(members, partial(_sets_overlap, search.min_percent), search.block_bytes)
+        links = _confirmed_links(members, sets, search, steps)
         return sketches, least_ids(sets.drop("signature", "buckets"), links)
 
 
@@ -234,7 +279,7 @@ def near_duplicates(
 
     A null or wordless text has an empty set and no link. Rows that share an id are judged each by
     its own text. A null id counts as greater than all others. Other columns are ignored, and no
-    rows give no rows.
+    rows give no rows. A text of any length is compared by its full set.
     """
     sketches, sets = _search(docs, search, id_column, text_column)
     labelled = join_per_key(sketches, sets.select("fingerprint", "component_id"), ["fingerprint"], "left")
