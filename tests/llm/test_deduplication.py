@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpus import components, least_id, odd_rows, prose, words_of
+from trendlake.llm import embeddings, tiles
 from trendlake.llm.embeddings import plan_tables, similar_vectors
 from trendlake.llm.minhash import MinHash, drop_near_duplicates, near_duplicates, shingle_sets, signatures
 from trendlake.llm.tiles import MIN_WEIGHT, components_of, deal_tiles, spanning_links
@@ -64,6 +65,20 @@ def test_components_are_those_of_all_pairs_however_groups_are_tiled(spark, docum
         assert_same_rows(rows_of(near_duplicates(documents(rows), search)), expected)
 
 
+def test_a_chain_of_revisions_costs_in_proportion_to_its_length(documents, monkeypatch):
+    def counted(dealt, *payload):
+        n_dealt[-1] += dealt.where(F.octet_length("payload") > search.n_hashes).count()
+        return gather(dealt, *payload)
+
+    n_dealt, gather, search = [], tiles.gather_tiles, MinHash(3, 85, block_bytes=40 * MIN_WEIGHT)
+    monkeypatch.setattr(tiles, "gather_tiles", counted)
+    for n_texts in (400, 1_600):
+        n_dealt.append(0)
+        chain = [" ".join(map(str, range(4 * number, 4 * number + 100))) for number in range(n_texts)]
+        assert near_duplicates(documents(chain), search).select("component_id").distinct().collect() == [(0,)]
+    assert n_dealt[1] < 5 * n_dealt[0] < 5 * 400 * 8
+
+
 def test_a_pair_exactly_at_the_threshold_is_linked(documents):
     texts = [
         " ".join(f"{letter}{i}" for i in range(n))
@@ -150,7 +165,7 @@ def vector_rows():
     ]
 
 
-@pytest.mark.parametrize("block_bytes", [1 << 21, 10 * MIN_WEIGHT])
+@pytest.mark.parametrize("block_bytes", [1 << 21, 20 << 10, 2 << 10], ids=["whole", "blocks", "coarse"])
 def test_vector_links_are_those_of_all_pairs(spark, block_bytes):
     rows = vector_rows()
 
@@ -172,6 +187,20 @@ def test_vector_links_are_those_of_all_pairs(spark, block_bytes):
     assert_same_rows(rows_of(similar_vectors(vectors, 0.93, block_bytes=block_bytes)), expected)
 
 
+@pytest.mark.parametrize(("spread", "n_copies"), [(9.0, 1), (0.001, 3)], ids=["scattered", "crowded"])
+def test_vectors_are_moved_once_unless_they_crowd(spark, monkeypatch, spread, n_copies):
+    def counted(dealt, *payload):
+        n_dealt.append(dealt.count())
+        return tiles.gather_tiles(dealt, *payload)
+
+    n_dealt, cloud = [], 1 + spread * np.random.default_rng(1).standard_normal((900, 32))
+    monkeypatch.setattr(embeddings, "gather_tiles", counted)
+    monkeypatch.setattr(embeddings, "_CROWD_SIZE", 320)
+    vectors = spark.createDataFrame([(n, row, 0, "", "") for n, row in enumerate(cloud.tolist())], VECTORS)
+    n_links = similar_vectors(vectors, 0.93).select("n_links").distinct().collect()
+    assert (n_dealt, n_links) == ([900 * n_copies], [(899 if n_copies > 1 else 0,)])
+
+
 @pytest.mark.parametrize("n_vectors", [0, 10**4, 10**9])
 def test_the_chance_of_a_miss_is_the_same_at_every_size(n_vectors):
     bits, n_tables = plan_tables(n_vectors, 0.93, 1e-6)

@@ -4,11 +4,17 @@ Each table hashes a vector to the signs of its projections on a few random hyper
 2002). Vectors of one label that share a bucket in any table are compared by their exact cosine.
 A pair counts only in the first table that it shares, so links are counted once without being
 listed, and a spanning forest of them is joined into components.
+
+Moving a vector costs far more than hashing it. So vectors travel in large blocks, and each task builds
+the tables for its own pair of blocks. A label that fits one block is moved once. Only when it has more
+blocks than coarse tables would make copies do such tables first decide which vectors meet at all.
 """
 
 import math
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise, product
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,99 +23,149 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendlake.functions.columns import column
-from trendlake.llm.arrays import ranges
 from trendlake.llm.batches import map_batches
-from trendlake.llm.tiles import (
-    BLOCK_BYTES,
-    MIN_WEIGHT,
-    Forest,
-    deal_tiles,
-    gather_tiles,
-    least_ids,
-    linked_rows,
-    tile_runs,
-)
+from trendlake.llm.tiles import Forest, deal_tiles, gather_tiles, least_ids, tile_runs
 from trendlake.operators.joins import join_per_key
-from trendlake.session import Steps, materialize
+from trendlake.session import broadcast_if_few, materialize
 
-# Comparing a vector with this many others costs about as much as moving it to one more table.
+# Comparing a vector with this many others costs about as much as sorting it into one more table.
 BUCKET_SIZE = 256
 MAX_BITS = 31
 
+# What a block takes in a task: its vectors as doubles, and for each some more for its codes.
+BLOCK_BYTES = 96 << 20
+_BYTES_BESIDE_VECTOR = 256
+
+# Near copies share their buckets in most tables, so a block takes only about this many of a crowd.
+_CROWD_SIZE = 4_096
+
+_ROWS_AT_ONCE = 1_024
+
+
+def _in_parts(rows: np.ndarray) -> list[np.ndarray]:
+    return [rows[start : start + _ROWS_AT_ONCE] for start in range(0, len(rows), _ROWS_AT_ONCE)]
+
+
+class Tables(NamedTuple):
+    """`count` tables of `bits` hyperplanes each."""
 
-def plan_tables(n_vectors: int, min_cosine: float, max_miss: float) -> tuple[int, int]:
+    bits: int
+    count: int
+
+    def codes(self, vectors: np.ndarray, seed: int) -> np.ndarray:
+        """Each vector's bucket in every table."""
+        planes = _hyperplanes(vectors.shape[1], self.count * self.bits, seed)
+        signs = ((part @ planes > 0).reshape(len(part), self.count, self.bits) for part in _in_parts(vectors))
+        return np.concatenate([each @ (1 << np.arange(self.bits, dtype=np.int32)) for each in signs])
+
+
+# The coarse table of labels that need none: all vectors share its one bucket.
+_ONE_BUCKET = Tables(0, 1)
+
+
+def plan_tables(n_vectors: int, min_cosine: float, max_miss: float, bucket_size: int = BUCKET_SIZE) -> Tables:
     """Bits per table for buckets of a steady size, and enough tables to keep to `max_miss`."""
-    bits = min(max(math.ceil(math.log2(max(n_vectors, 1) / BUCKET_SIZE)), 4), MAX_BITS)
+    bits = min(max(math.ceil(math.log2(max(n_vectors, 1) / bucket_size)), 4), MAX_BITS)
     shares_bucket = (1 - math.acos(min_cosine) / math.pi) ** bits
-    return bits, math.ceil(math.log(max_miss) / math.log1p(-shares_bucket))
+    return Tables(bits, math.ceil(math.log(max_miss) / math.log1p(-shares_bucket)))
 
 
-@lru_cache(8)
+@lru_cache(16)
 def _hyperplanes(dimension: int, count: int, seed: int) -> np.ndarray:
     return np.random.default_rng([seed, dimension]).standard_normal((dimension, count))
 
 
-def _unit_vectors(vectors: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-    """All components as doubles, scaled to vectors of length 1, and where each vector starts."""
-    lengths = pc.list_value_length(vectors).to_numpy()
-    values = vectors.flatten().to_numpy().astype(np.float64)
-    offsets = np.concatenate(([0], np.cumsum(lengths)))
+def _unit_vectors(vectors: pa.ListArray) -> np.ndarray:
+    """Vectors of one length as a matrix of doubles, scaled to the length 1."""
+    values = vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)
     # Scaling by the greatest component first keeps the squares from overflowing.
-    values /= np.repeat(np.maximum.reduceat(np.abs(values), offsets[:-1]), lengths)
-    values /= np.repeat(np.sqrt(np.add.reduceat(values * values, offsets[:-1])), lengths)
-    return values, offsets
+    values /= np.maximum(values.max(axis=1), -values.min(axis=1))[:, None]
+    values /= np.sqrt(np.einsum("ij,ij->i", values, values))[:, None]
+    return values
 
 
-def _with_codes(nodes: DataFrame, bits: int, n_tables: int, seed: int) -> DataFrame:
-    """Add each vector's sign code for every table."""
+def _with_codes(nodes: DataFrame, coarse: Tables, probe: Tables, seed: int) -> DataFrame:
+    """Add each vector's `codes` in the coarse tables, and its `probe` in a fine one that shows crowds."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (
-            whole[start : start + 2048] for whole in batches for start in range(0, len(whole), 2048)
-        ):
-            values, offsets = _unit_vectors(batch["vector"])
-            dimensions, codes = np.diff(offsets), np.zeros((batch.num_rows, n_tables), np.int32)
-            for dimension in np.unique(dimensions).tolist():
-                rows = np.flatnonzero(dimensions == dimension)
-                matrix = values[ranges(offsets[rows], dimensions[rows])].reshape(-1, dimension)
-                signs = matrix @ _hyperplanes(dimension, n_tables * bits, seed) > 0
-                codes[rows] = signs.reshape(-1, n_tables, bits) @ (1 << np.arange(bits))
-            bounds = np.arange(batch.num_rows + 1, dtype=np.int32) * n_tables
-            yield batch.append_column("codes", pa.ListArray.from_arrays(bounds, codes.ravel()))
-
-    return map_batches(nodes, encode, f"{nodes.schema.toDDL()}, codes array<int>")
-
-
-def _tile_findings(dealt: DataFrame, min_cosine: float) -> DataFrame:
+        for batch in batches:
+            lengths = pc.list_value_length(batch["vector"])
+            for alike in (batch.filter(pc.equal(lengths, length)) for length in lengths.unique()):
+                vectors = _unit_vectors(alike["vector"])
+                bounds = np.arange(alike.num_rows + 1, dtype=np.int32) * coarse.count
+                codes = pa.ListArray.from_arrays(bounds, coarse.codes(vectors, seed).ravel())
+                probes = pa.array(probe.codes(vectors, seed).ravel())
+                yield alike.append_column("codes", codes).append_column("probe", probes)
+
+    return map_batches(nodes, encode, f"{nodes.schema.toDDL()}, codes array<int>, probe int")
+
+
+def _bucket_links(
+    vectors: np.ndarray, codes: np.ndarray, n_left: int, min_cosine: float
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The linked rows that share a code, each pair once. If the tile has two sides, one from each."""
+    order = np.argsort(codes, kind="stable")
+    for start, end in pairwise([0, *(np.flatnonzero(np.diff(codes[order])) + 1).tolist(), len(codes)]):
+        rows = order[start:end]
+        sides = (rows, rows) if n_left == len(codes) else np.split(rows, [np.searchsorted(rows, n_left)])
+        for left, right in product(*map(_in_parts, sides)):
+            if left[0] < right[-1]:
+                a, b = np.nonzero((vectors[left] @ vectors[right].T >= min_cosine) & (left[:, None] < right))
+                yield left[a], right[b]
+
+
+def _tile_findings(
+    dealt: DataFrame, coarse: Tables, min_cosine: float, max_miss: float, seed: int
+) -> DataFrame:
     """For each linked node of a tile, a `parent` in its spanning forest and its `n_links` there."""
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, sides in tile_runs(batches):
-            values, offsets = _unit_vectors(batch["vector"])
-            codes = batch["codes"].flatten().to_numpy().reshape(batch.num_rows, -1)
-            nodes, tables, copies = (batch[name].to_numpy() for name in ("node", "table", "n_copies"))
-            forest, n_links = Forest(batch.num_rows), np.zeros(batch.num_rows, np.int64)
-            for left, right in sides:
-                first, second = (
-                    values[offsets[side.start] : offsets[side.stop]].reshape(side.stop - side.start, -1)
-                    for side in (left, right)
-                )
-                a, b = linked_rows(first @ second.T >= min_cosine, left, right)
-                for earlier in range(tables[left.start]):
+    def findings(tile: pa.RecordBatch, n_left: int) -> pa.RecordBatch:
+        vectors, n_earlier = _unit_vectors(tile["vector"]), tile["table"][0].as_py()
+        fine = plan_tables(n_left, min_cosine, max_miss)
+        tables = [*coarse.codes(vectors, seed).T[:n_earlier], *fine.codes(vectors, seed + 1).T.copy()]
+        nodes, copies = tile["node"].to_numpy(), tile["n_copies"].to_numpy()
+        forest, n_links = Forest(len(nodes)), np.zeros(len(nodes), np.int64)
+        for table in range(n_earlier, len(tables)):
+            for a, b in _bucket_links(vectors, tables[table], n_left, min_cosine):
+                for codes in tables[:table]:
                     if not len(a):
                         break
-                    apart = codes[a, earlier] != codes[b, earlier]
+                    apart = codes[a] != codes[b]
                     a, b = a[apart], b[apart]
-                forest.link(a, b)
-                np.add.at(n_links, a, copies[b])
-                np.add.at(n_links, b, copies[a])
-            findings = pa.record_batch({"node": nodes, "parent": nodes[forest.roots()], "n_links": n_links})
-            yield findings.filter(n_links > 0)
+                if len(a):
+                    forest.link(a, b)
+                    np.add.at(n_links, a, copies[b])
+                    np.add.at(n_links, b, copies[a])
+        found = pa.record_batch({"node": nodes, "parent": nodes[forest.roots()], "n_links": n_links})
+        return found.filter(n_links > 0)
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, sides in tile_runs(batches):
+            for left, right in sides:
+                yield findings(batch[left.start : right.stop], left.stop - left.start)
 
-    tiles = gather_tiles(dealt, "table", "n_copies", "vector", "codes")
+    tiles = gather_tiles(dealt, "table", "n_copies", "vector")
     return map_batches(tiles, compare, "node long, parent long, n_links long")
 
 
+def _findings(nodes: DataFrame, min_cosine: float, max_miss: float, seed: int, block_bytes: int) -> DataFrame:
+    """Deal the stored, distinct vectors to tiles and search these. Each level may miss half of `max_miss`."""
+    weight = F.least(8 * F.size("vector") + _BYTES_BESIDE_VECTOR, F.lit(block_bytes))
+    scopes = nodes.groupBy("scope").agg(F.count("*").alias("size"), F.sum(weight).alias("weight"))
+    largest, heaviest = (most or 0 for most in scopes.agg(F.max("size"), F.max("weight")).first())
+    coarse = plan_tables(heaviest, min_cosine, max_miss / 2, block_bytes)
+    coarse = coarse if coarse.count * block_bytes < heaviest else _ONE_BUCKET
+    coded = _with_codes(nodes, coarse, plan_tables(largest, min_cosine, max_miss)._replace(count=1), seed)
+    crowds = materialize(coded.groupBy("scope", "probe").count().where(F.col("count") > _CROWD_SIZE))
+    in_crowd = F.when(F.col("count").isNotNull(), block_bytes // _CROWD_SIZE)
+    members = (
+        coded.join(broadcast_if_few(crowds), ["scope", "probe"], "left")
+        .select("*", F.posexplode("codes").alias("table", "code"))
+        .withColumns({"group": F.xxhash64("scope", "table", "code"), "weight": F.greatest(weight, in_crowd)})
+    )
+    return _tile_findings(deal_tiles(members, block_bytes), coarse, min_cosine, max_miss / 2, seed)
+
+
 def _is_comparable(vector: Column) -> Column:
     finite = F.forall(vector, lambda value: F.coalesce(F.abs(value) < math.inf, F.lit(False)))
     return finite & F.exists(vector, lambda value: value != 0)
@@ -156,20 +212,8 @@ def similar_vectors(
         )
         .withColumn("node", F.monotonically_increasing_id())
     )
-    largest = nodes.groupBy("scope").count().agg(F.max("count")).first()[0] or 0
-    bits, n_tables = plan_tables(largest, min_cosine, max_miss)
-    steps = Steps()
-    coded = steps.store(
-        _with_codes(nodes.select("node", "scope", "n_copies", "vector"), bits, n_tables, seed)
-    )
-    members = coded.select("*", F.posexplode("codes").alias("table", "code")).withColumns(
-        {
-            "group": F.xxhash64("scope", "table", "code"),
-            "weight": F.greatest(F.lit(MIN_WEIGHT), 8 * F.size("vector") + 4 * n_tables),
-        }
-    )
-    findings = steps.advance(_tile_findings(deal_tiles(members, block_bytes), min_cosine))
-
+    searched = nodes.select("node", "scope", "n_copies", "vector")
+    findings = materialize(_findings(searched, min_cosine, max_miss, seed, block_bytes))
     to_others = findings.groupBy("node").agg(F.sum("n_links").alias("to_others"))
     labelled = least_ids(nodes.drop("vector", "scope"), findings).join(to_others, "node", "left")
     component_id = F.coalesce("component_id", "vec_id")
