@@ -1,42 +1,61 @@
 """From raw documents to packed training sequences.
 
 Each stage takes what the one before it kept, and learns whatever it needs from that. All but the
-last return the columns that they were given. A table without rows passes through every stage.
+last return the columns that they were given, whatever those are called. Texts of any length are
+judged whole, and a table without rows passes through every stage.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
-from trendlake.llm.language import keep_identified, train_language_model
+from trendlake.llm.language import UNDETERMINED, keep_identified, train_language_model
 from trendlake.llm.minhash import drop_near_duplicates
 from trendlake.llm.packing import pack_documents
 from trendlake.llm.quality_rules import keep_by_rules, learn_rules
 from trendlake.llm.queries import END_OF_DOCUMENT, WORD_TOKENIZER, read_table
 from trendlake.llm.statistics import labelled_examples
 from trendlake.llm.tokenizing import tokenizer_file
-from trendlake.session import Steps, fill_cores
+from trendlake.session import Steps, fill_cores, temporary_steps
+
+logger = logging.getLogger(__name__)
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose language is uncertain, and those that are null or have no letter.
 
-    A document need not have a `lang` to stay, but if none has one, nothing can be identified.
+    A document need not have a `lang` to stay. If none has one, nothing can be learned, and all that
+    have a letter stay. Repeated rows stay or go together.
     """
-    return keep_identified(fill_cores(docs), train_language_model(docs))
+    model = train_language_model(docs)
+    if model.languages == [UNDETERMINED]:
+        logger.warning("No document names its language, so only those without a letter are dropped")
+        return docs.where(docs["text"].rlike(r"\p{L}"))
+    return keep_identified(fill_cores(docs), model)
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are null, short or repetitive, or that a rule learned from `labels` rejects."""
+    """Drop documents that are null, short or repetitive, or that a rule learned from `labels` rejects.
+
+    Repeated rows stay or go together.
+    """
     docs = fill_cores(docs)
     return keep_by_rules(docs, learn_rules(*labelled_examples(docs, read_table(spark, sf_dir, "labels"))))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents that share 80 percent of their five-word shingles, keep one row with the least id."""
+    """Of documents that share 80 percent of their five-word shingles, keep one row with the least id.
+
+    Of repeated rows one stays. Null and wordless texts are like no other, and all stay.
+    """
     return drop_near_duplicates(fill_cores(docs))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut all rows into pieces of sequences of 2,048 tokens; a null text is packed as an empty one."""
+    """Cut all rows into pieces of sequences of 2,048 tokens; a null text is packed as an empty one.
+
+    A repeated row is packed as often as it comes.
+    """
     return pack_documents(fill_cores(docs), tokenizer_file(WORD_TOKENIZER), end_id=END_OF_DOCUMENT)
 
 
@@ -49,8 +68,9 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`, each through Parquet files that stay until the next are written."""
+    """Apply the stages to `documents`, each through Parquet files. Only those of the result are left."""
     docs, steps = read_table(spark, sf_dir, "documents"), Steps()
     for _, stage in STAGES:
-        docs = steps.advance(stage(spark, docs, sf_dir))
+        with temporary_steps():
+            docs = steps.advance(stage(spark, docs, sf_dir))
     return docs
