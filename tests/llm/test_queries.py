@@ -18,6 +18,8 @@ from trendlake.llm import __main__ as command_line
 from trendlake.llm import definitions, queries
 from trendlake.llm.packing import ID_TYPE
 from trendlake.llm.tokenizing import tokenizer_file
+from trendlake.session import shared_folder
+from trendlake.sources.storage import Storage
 
 
 @pytest.fixture(scope="module")
@@ -146,10 +148,31 @@ def test_the_language_stage_keeps_nearly_all_of_a_corpus_with_shared_passages(sp
     ).count() > 980
 
 
-def test_the_pipeline_packs_what_it_keeps(spark, sample_data):
+def test_the_pipeline_packs_what_it_keeps_and_leaves_only_that(spark, sample_data):
+    steps = Storage(spark, f"{shared_folder(spark)}/trendlake_steps")
+    n_before = len(steps.entries())
     pieces = corpus_pipeline.run(spark, sample_data("sf0.001"))
     assert pieces.where("start = 0").count() == pieces.select("doc_id").distinct().count() > 100
     assert pieces.groupBy("sequence_id").sum("length").where("`sum(length)` <> 2048").count() <= 1
+    assert len(steps.entries()) == n_before + 1
+
+
+def test_stages_treat_repeated_rows_and_very_long_texts_as_they_say(spark, data_dir):
+    clean = sql_rows(
+        "SELECT DISTINCT text FROM documents JOIN labels USING (doc_id) WHERE quality = 1 AND lang = 'en' "
+        "AND n_chars > 3000 AND NOT regexp_matches(text, '[|#!]') ORDER BY text",
+        data_dir,
+    )
+    first, long = clean[0]["text"], "\n".join(row["text"] for row in clean[1:]) * 4
+    assert len(long) > 300_000
+    rows = [(1, first, "en"), (1, first, "en"), (2, long, "en"), (3, None, None), (4, "", "en")]
+    given = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = [stage(spark, given, data_dir) for _, stage in corpus_pipeline.STAGES]
+    found[-1] = found[-1].where("start = 0")
+    kept = [sorted(doc_id for (doc_id,) in each.select("doc_id").collect()) for each in found]
+    assert kept == [[1, 1, 2], [1, 1], [1, 2, 3, 4], [1, 1, 2, 3, 4]]
+    unlabelled = given.withColumn("lang", F.lit(None))
+    assert corpus_pipeline.identify_languages(spark, unlabelled, data_dir).count() == 3
 
 
 @pytest.mark.parametrize("n_rows", [0, 99])
