@@ -19,6 +19,8 @@ QUERIES = {
         queries.sampled_segmentations,
         queries.packed_pieces,
         queries.page_archive,
+        queries.repaired_conversations,
+        queries.hard_negatives,
     )
 }
 

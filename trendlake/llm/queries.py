@@ -1,6 +1,6 @@
 """Each operator applied to its whole table of a data folder, with the parameters of production.
 
-The folder holds `documents`, `labels`, `embeddings` and `pages`, each as `<name>.parquet`.
+The folder holds `documents`, `labels`, `embeddings`, `pages` and `conversations`, each as `<name>.parquet`.
 """
 
 from uuid import uuid4
@@ -9,7 +9,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendlake.llm.archiving import archive_pages, archived_pages
+from trendlake.llm.conversations import repair_conversations
 from trendlake.llm.embeddings import similar_vectors
+from trendlake.llm.hard_negatives import mine_hard_negatives
 from trendlake.llm.html_extraction import extract_main_text
 from trendlake.llm.katz import score_texts, train_katz
 from trendlake.llm.language import identified_language, train_language_model
@@ -142,3 +144,13 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     model = fit_trees(*labelled_examples(docs, read_table(spark, data_dir, "labels").where(~is_held_out)))
     scored = docs.select("doc_id", is_held_out.alias("held_out"), quality_score(docs, model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def repaired_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each conversation's repaired turns, with the faults that it had and the edits that mended it."""
+    return repair_conversations(read_table(spark, data_dir, "conversations"))
+
+
+def hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training triplets for every hundredth embedding, mined from all of them."""
+    return mine_hard_negatives(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0)
