@@ -149,7 +149,7 @@ def _statistics(pick: random.Random) -> list[dict]:
         )
 
     rows = [row() for _ in range(900)]
-    return rows + rows[:60]
+    return rows + rows[:60] + [snapshot(video, "24.15.01") for video in ("", "hot", "v1")]
 
 
 def _raw_statistics(pick: random.Random) -> list[dict]:

@@ -55,7 +55,7 @@ def test_one_large_file_is_read_by_many_tasks_and_no_part_is_large(spark, tmp_pa
 
 
 def test_a_dump_is_imported_without_loss_and_its_bad_records_are_set_aside(spark, tmp_path, lake):
-    header = "region,title,tags,views,ratings_disabled,loaded_at\r\n"
+    header = "\ufeffregion,title,tags,views,ratings_disabled,loaded_at\r\n"
     good = 'us,""," a\n""b""\\",-7,true,2024-03-10 02:30:00.000001\r\n"",,"region,title\r\n",,,2024-01-01\r\n'
     (tmp_path / "a.csv").write_bytes(f'{header}us,short\r\n{good}ca,"open\r\n'.encode())
     nothing = dict.fromkeys(DUMP_TYPES)
@@ -67,8 +67,9 @@ def test_a_dump_is_imported_without_loss_and_its_bad_records_are_set_aside(spark
             | {"loaded_at": datetime(2024, 3, 10, 2, 30, 0, 1)},
         ]
     quarantine = spark.table(lake.name("history_quarantine")).select("object_key", "offset", "record")
+    start = len(header.encode())
     assert sorted(quarantine.collect()) == [
-        ("a.csv", len(header), "us,short"), ("a.csv", len(header) + 10 + len(good), 'ca,"open\r\n')
+        ("a.csv", start, "us,short"), ("a.csv", start + 10 + len(good), 'ca,"open\r\n')
     ]
     assert spark.sql(f"SHOW PARTITIONS {lake.name('imported_history')}").count() == 2
     with pytest.raises(FileNotFoundError):
@@ -76,7 +77,7 @@ def test_a_dump_is_imported_without_loss_and_its_bad_records_are_set_aside(spark
 
 
 def test_a_broken_line_costs_only_itself(spark, tmp_path, lake):
-    items = [{"id": "a"}, {"id": "a"}, {"id": "﷐"}, {"id": 1}, {"ID": "b"}, "c", None]
+    items = [{"id": "a"}, {"id": "a"}, {"id": "\ufdd0"}, {"id": 1}, {"ID": "b"}, "c", None]
     readable = {json.dumps({"items": items}): ("page", 7, 2), ' {"items": 1, "items": []} ': ("page", 0, 0)}
     readable |= dict.fromkeys(["{}", '{"items": "[1]"}', '{"Items": [1]}'], ("no_items", None, None))
     corrupt = ['{"items": [', " [{}] ", "{} {}", "{},{}", "null", '"{}"', "<html>\r", '{"a": NaN}', "{}, 1]"]
@@ -86,7 +87,7 @@ def test_a_broken_line_costs_only_itself(spark, tmp_path, lake):
     lines = import_response_log(spark, str(tmp_path), lake).collect()
     assert Counter(map(tuple, lines)) == Counter(("a b+é.jsonl", *line) for line in expected)
     third_ids = spark.sql(f"SELECT response:items[2].id::string FROM {lake.name('logged_responses')}")
-    assert third_ids.dropna().collect() == [("﷐",)]
+    assert third_ids.dropna().collect() == [("\ufdd0",)]
 
 
 def test_one_large_log_is_read_by_many_tasks(spark, tmp_path):

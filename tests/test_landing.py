@@ -355,7 +355,7 @@ def test_stops_and_late_pages_end_in_one_full_file_per_run(spark, inputs, lake):
     record_page(4, minutes=-9)
     land_run_files(spark, inputs.path, lake)
     assert files() == manifest() == {"region=us/240105120200_US_videos.csv": 4}
-    assert len(list((local(lake.root) / "landing_files_retired").glob("*/*"))) == 2
+    assert len(list((local(lake.root) / "landing_files_retired").glob("*/*/*"))) == 2
 
 
 def test_a_rerun_keeps_filled_days_whatever_became_of_their_files(spark, inputs, lake):

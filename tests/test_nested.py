@@ -65,7 +65,7 @@ def test_no_value_is_lost_however_little_room_the_schema_has(spark, inputs, limi
     def value(depth: int) -> object:
         shape = pick.randrange(3) if depth else 0
         if shape == 0:
-            return pick.choice([None, 1, "1", 1.0, -2.5e30, True, "﷐", 2**63, -(2**63), ""])
+            return pick.choice([None, 1, "1", 1.0, -2.5e30, True, "\ufdd0", 2**63, -(2**63), ""])
         members = [value(depth - 1) for _ in range(pick.randrange(4))]
         return members if shape == 1 else {pick.choice(keys): member for member in members}
 

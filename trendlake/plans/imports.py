@@ -32,7 +32,8 @@ def import_history_dump(
     if not Storage(spark, folder).is_folder():
         raise FileNotFoundError(f"There is no dump in {folder}")
     parts = read_csv_parts(list_files(spark, folder, "*.csv"), folder, range_bytes)
-    records = all_records(parts, list(DUMP_TYPES), empty_is_null=True)
+    header = F.transform("header", lambda name: F.ltrim(name, F.lit("\N{BYTE ORDER MARK}")))
+    records = all_records(parts.withColumn("header", header), list(DUMP_TYPES), empty_is_null=True)
     imported, _ = write_routed(
         apply_mapping(records, same_names(DUMP_TYPES | _QUARANTINE_TYPES | {"is_whole": "boolean"})),
         F.col("is_whole"),

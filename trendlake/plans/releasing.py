@@ -12,7 +12,7 @@ from trendlake.snapshots import total, with_snapshot_date
 from trendlake.sources.inputs import read_input
 from trendlake.sources.lake import Lake
 from trendlake.sources.ledger import load_name
-from trendlake.sources.releases import FOLDER, ReleasedTable
+from trendlake.sources.releases import FOLDER, ReleasedTable, many_small_partitions
 from trendlake.sources.table import LOAD_ID
 
 # A slice is one region's rows of one day. It is published, replaced or held as a whole.
@@ -98,7 +98,7 @@ def publish_checked_release(
     """Check reprocessed days against the live table, and put those that pass live without a gap.
 
     The cleansed history is release 1, and the landed rows of the chosen regions lead to `release`.
-    Returns its slices beside those of the release that it replaced.
+    Its slices, beside those of the release that it replaced, are stored as `release_comparison`.
     """
     if release < 2:
         raise ValueError("Release 1 is the history, so later ones are numbered from 2")
@@ -108,7 +108,9 @@ def publish_checked_release(
     release_checked(as_history(landed), lake, release)
     table = released_statistics(lake)
     releases = table.releases()
-    return compare_releases(table, release, releases[releases.index(release) - 1])
+    with many_small_partitions(spark):
+        compared = compare_releases(table, release, releases[releases.index(release) - 1])
+        return lake.table("release_comparison").write(compared, "overwrite")
 
 
 def restore_release(spark: SparkSession, lake: Lake, release: int) -> DataFrame:

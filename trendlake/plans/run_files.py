@@ -6,6 +6,7 @@ job stops, a run has at most one file, and the manifest lists only files that ar
 """
 
 from collections.abc import Sequence
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,12 +49,12 @@ def _with_keys(runs: DataFrame, reserved: DataFrame | None) -> DataFrame:
 
 
 def _withdraw(runs: DataFrame, reserved: DataFrame, folder: str, manifest: Table) -> None:
-    """Take the runs out of the manifest, and move the files that they have under other keys aside."""
+    """Take the runs out of the manifest, and move aside whatever files they have."""
     landed = manifest.stored()
     if landed is not None and not landed.join(runs, _RUN, "semi").isEmpty():
         manifest.write(landed.join(runs, _RUN, "anti").select(*landed.columns), "overwrite", rebalance=True)
-    outdated = reserved.join(runs, _RUN, "semi").join(runs, "object_key", "anti")
-    move_named_files(outdated.select("object_key").distinct(), folder, f"{folder}_retired")
+    outdated = reserved.join(runs, _RUN, "semi").select("object_key").distinct()
+    move_named_files(outdated, folder, f"{folder}_retired/{uuid4().hex}")
 
 
 def _record() -> Column:
@@ -82,7 +83,7 @@ def _write_files(runs: DataFrame, pages: DataFrame, folder: str) -> DataFrame:
 def land_runs(pages: DataFrame, folder: str, manifest: Table) -> DataFrame:
     """Land a file for each run and region that is new or has new responses, and return the whole manifest.
 
-    A file that is superseded under another key is kept in `<folder>_retired`.
+    A file that is superseded is kept below `<folder>_retired`.
     """
     keys = manifest.beside("keys")
     reserved = keys.stored()

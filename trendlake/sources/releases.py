@@ -11,11 +11,12 @@ whole, old or new, and can go on reading what they have begun. Earlier releases
 """
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
@@ -33,6 +34,20 @@ FOLDER = "folder"
 _APPLIED = "trendlake.appliedEntries"
 
 
+@contextmanager
+def many_small_partitions(spark: SparkSession) -> Iterator[None]:
+    """Within the block, have all cores write such partitions, and each task list many of them.
+
+    Spark would go by their bytes and write them in few tasks, and then start a task to list each.
+    """
+    n_tasks = str(2 * spark.sparkContext.defaultParallelism)
+    with (
+        session_setting(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1b"),
+        session_setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", n_tasks),
+    ):
+        yield
+
+
 class _Entry(NamedTuple):
     release: int
     manifest: str
@@ -53,11 +68,11 @@ class ReleasedTable:
     def stage(self, rows: DataFrame) -> DataFrame:
         """Write rows where no reader sees them, and return them as read back, each with its `folder`."""
         path = f"{self._path}/data/{uuid4().hex}"
-        # Every partition is a file of its own however small it is, so fewer tasks would only be slower.
-        with session_setting(self._spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1b"):
+        with many_small_partitions(self._spark):
             rows.hint("rebalance", *self.partition_by).write.partitionBy(*self.partition_by).parquet(path)
+            staged = self._spark.read.schema(rows.schema).parquet(path)
         folder = F.regexp_replace(file_key(f"{self._path}/data"), r"/[^/]*\z", "")
-        return self._restored(self._spark.read.schema(rows.schema).parquet(path).withColumn(FOLDER, folder))
+        return self._restored(staged.withColumn(FOLDER, folder))
 
     def manifest(self, release: int) -> DataFrame:
         """One row per partition of a release, with its `folder` and whatever else was noted of it."""
