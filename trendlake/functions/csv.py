@@ -39,7 +39,9 @@ def csv_first_record(text: Column) -> Column:
 
 def csv_fields(record: Column) -> Column:
     """The fields of a record, still quoted, for `is_whole_record` and `csv_value`."""
-    return F.regexp_extract_all(F.concat(record, F.lit(f",{_END_FIELD}")), F.lit(_NEXT_FIELD), 1)
+    ended = F.concat(record, F.lit(f",{_END_FIELD}"))
+    with_quotes = F.regexp_extract_all(ended, F.lit(_NEXT_FIELD), 1)
+    return F.when(record.contains('"'), with_quotes).otherwise(F.split(ended, ","))
 
 
 def is_whole_record(fields: Column, n_columns: Column) -> Column:

@@ -39,13 +39,14 @@ def all_records(files: DataFrame, names: Sequence[str], *, empty_is_null: bool =
         .withColumn("is_whole", is_whole_record(F.col("fields"), F.col("width")))
     )
 
-    def value(index: int) -> Column:
-        field = F.get("fields", F.col("at")[index])
-        is_given = F.col("is_whole") & (field != "") if empty_is_null else F.col("is_whole")
-        return F.when(is_given, csv_value(field))
-
-    values = (value(index).alias(name) for index, name in enumerate(names))
-    return records.select(*kept, *_RECORD_COLUMNS, *values)
+    def value(position: Column) -> Column:
+        field = F.get("fields", position)
+        return F.when(field != "", csv_value(field)) if empty_is_null else csv_value(field)
+
+    # As one loop, unquoting is not copied into each later cast, whose code would grow too large to compile.
+    texts = records.withColumn("texts", evaluated_once(F.when(F.col("is_whole"), F.transform("at", value))))
+    values = (F.get("texts", index).alias(name) for index, name in enumerate(names))
+    return texts.select(*kept, *_RECORD_COLUMNS, *values)
 
 
 def bind_records(files: DataFrame, names: Sequence[str]) -> DataFrame:
