@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from trendlake.operators.key_filter import split_by_keys
 from trendlake.operators.ranking import replace_rows
 from trendlake.sources import catalog
 from trendlake.sources.formats import FORMATS_BY_SUFFIX, PARQUET, FileFormat
@@ -20,10 +21,6 @@ WRITE_MODES = ("append", "overwrite", "overwrite_partitions")
 # The last partition column of a table whose loads can be repeated; see `Table.add`.
 LOAD_ID = "load_id"
 
-# A merge broadcasts its incoming keys up to this size, counting each one's text and its overhead.
-MAX_BROADCAST_KEY_BYTES = 64 << 20
-_BYTES_PER_KEY = 48
-
 Check = Callable[[DataFrame], None]
 
 
@@ -37,10 +34,10 @@ def _partition_columns(data_file: str) -> tuple[str, ...]:
     return tuple(folder.partition("=")[0] for folder in data_file.split("/")[:-1])
 
 
-def _per_partition(rows: DataFrame, names: Sequence[str], measure: Column) -> dict[tuple[str, ...], int]:
-    """One figure per partition: no more than the catalog holds about the table once they are written."""
-    measured = rows.groupBy(*(F.coalesce(name, F.lit("")) for name in names)).agg(measure)
-    return {tuple(values): figure for *values, figure in measured.collect()}
+def _partitions_of(rows: DataFrame, names: Sequence[str]) -> list[tuple[str, ...]]:
+    """The rows' partitions: no more than the catalog holds about the table once they are written."""
+    counted = rows.groupBy(*(F.coalesce(name, F.lit("")) for name in names)).count()
+    return [tuple(values) for *values, _ in counted.collect()]
 
 
 @dataclass(frozen=True)
@@ -144,9 +141,10 @@ class Table:
     ) -> DataFrame:
         """Merge rows by non-null `keys`: `combine(stored, incoming)` gives the new rows of those keys.
 
-        Only the partitions that `incoming` touches are read and rewritten. If its keys are few
-        enough to broadcast, the stored rows of other keys are copied without a shuffle. A merge
-        can be repeated after a stop if `combine` ignores rows that it has already seen.
+        Only the partitions that `incoming` touches are read and rewritten. Stored rows that a
+        Bloom filter of its keys rules out are copied without a shuffle. `combine` gets the rest,
+        and must return unchanged those for which nothing came. A merge can be repeated after a
+        stop if `combine` ignores rows that it has already seen.
         """
         stored = self.stored()
         if stored is None or not self._storage.entries():
@@ -154,16 +152,8 @@ class Table:
         if not self.partition_by:
             return self.write(combine(stored, incoming), "overwrite_partitions")
 
-        key_bytes = F.sum(F.octet_length(F.concat_ws("", *keys)) + _BYTES_PER_KEY)
-        touched = _per_partition(incoming, self.partition_by, key_bytes)
-        stored = self._rows_in(self.partition_by, touched)
-        if sum(touched.values()) > MAX_BROADCAST_KEY_BYTES:
-            return self.write(combine(stored, incoming), "overwrite_partitions")
-
-        arriving = F.broadcast(incoming.select(*keys))
-        merged = combine(stored.join(arriving, list(keys), "semi"), incoming)
-        others = stored.join(arriving, list(keys), "anti")
-        rows = merged.hint("rebalance", *self.partition_by).unionByName(others)
+        affected, others = split_by_keys(self.touched_by(incoming), incoming.select(*keys))
+        rows = combine(affected, incoming).hint("rebalance", *self.partition_by).unionByName(others)
         return self.write(rows, "overwrite_partitions", rebalance=False)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -173,7 +163,7 @@ class Table:
     def touched_by(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the partitions in which `rows` belong, by the partition columns they have."""
         names = [name for name in self.partition_by if name in rows.columns]
-        return self._rows_in(names, _per_partition(rows, names, F.count("*")))
+        return self._rows_in(names, _partitions_of(rows, names))
 
     def register(self, schema: StructType | None = None) -> None:
         """Create the catalog entry, or bring its columns and partitions up to date."""
