@@ -26,15 +26,23 @@ def join_per_key(
     return rows.join(hidden, list(keys), how)
 
 
+def in_files(rows: DataFrame, files: DataFrame) -> DataFrame:
+    """The scanned rows whose `input_file` is listed. No other file is opened.
+
+    The names are collected; they are no more than Spark itself lists for the scan.
+    """
+    names = ", ".join(quote_text(name) for (name,) in files.select(INPUT_FILE).distinct().collect())
+    return rows.where(F.expr(f"{INPUT_FILE} IN ({names or 'NULL'})"))
+
+
 def with_keys_among(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows whose key is listed. Wide rows stay where they are if the list can be broadcast.
 
     If the rows name their `input_file`, a scan of their keys alone finds the files that matter, and
-    the other columns are read only from those. They are no more than Spark itself lists for the scan.
+    the other columns are read only from those.
     """
     keys = materialize(keys)
     if INPUT_FILE in rows.columns:
         matched = rows.select(*keys.columns, INPUT_FILE).join(keys, keys.columns, "semi")
-        files = ", ".join(quote_text(file) for (file,) in matched.select(INPUT_FILE).distinct().collect())
-        rows = rows.where(F.expr(f"{INPUT_FILE} IN ({files or 'NULL'})")).drop(INPUT_FILE)
+        rows = in_files(rows, matched).drop(INPUT_FILE)
     return rows.join(keys, keys.columns, "semi")

@@ -17,6 +17,7 @@ from trendlake.plans.extraction import with_empty_text
 from trendlake.plans.landing import with_region
 from trendlake.schemas import CLEANSED_REGIONS, CLEANSED_TYPES, LANDING_COLUMNS
 from trendlake.session import literal_rows
+from trendlake.sources.bookmarks import unread_input
 from trendlake.sources.inputs import read_input, read_with_files
 from trendlake.sources.lake import Lake
 from trendlake.sources.ledger import Ledger, load_name, next_load_id
@@ -105,14 +106,16 @@ def load_with_control_totals(
     """Carry landed files into the warehouse, with totals per load and stage that account for every record.
 
     Load 1 takes the files that landed before `cut_off` and load 2 the rest. A later run makes a further
-    load if files have come since. Returns the totals of all loads.
+    load if files have come since, and opens only those. Returns the totals of all loads.
     """
     lake = lake or Lake.scratch(spark)
-    files = read_with_files(spark, data_dir, "landing_files")
-    categories, load_no = read_input(spark, data_dir, "video_categories"), _next_load_no(lake)
-    if load_no == 1:
-        early = files.where(F.col("landed_at") < F.lit(cut_off).cast("timestamp_ntz"))
+    categories, ledger = read_input(spark, data_dir, "video_categories"), _ledger(lake)
+    if _next_load_no(lake) == 1:
+        is_early = F.col("landed_at") < F.lit(cut_off).cast("timestamp_ntz")
+        early = read_with_files(spark, data_dir, "landing_files").where(is_early)
         load_counted(early, categories, lake, regions)
-    if load_no <= 2 or not _ledger(lake).unseen_keys(files, load_name(load_no)).isEmpty():
-        load_counted(files, categories, lake, regions)
+    load_no = _next_load_no(lake)
+    with unread_input(ledger, data_dir, "landing_files", load_name(load_no)) as files:
+        if load_no == 2 or not ledger.unseen_keys(files, load_name(load_no)).isEmpty():
+            load_counted(files, categories, lake, regions)
     return _control_table(lake).read().drop(LOAD_ID)

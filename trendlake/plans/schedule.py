@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from trendlake.plans.dimensions import with_category_title
 from trendlake.plans.extraction import in_regions
-from trendlake.plans.warehouse import cleanse_load, merge_dimensions, warehouse_rows
+from trendlake.plans.warehouse import (
+    cleanse_load,
+    flow_ledgers,
+    merge_dimensions,
+    unread_flow_inputs,
+    warehouse_rows,
+)
 from trendlake.schemas import CLEANSED_REGIONS, CLEANSED_TYPES, EXTRACTED_REGIONS
 from trendlake.session import run_together
 from trendlake.sources.inputs import read_with_files
@@ -41,9 +47,7 @@ def run_next_load(
     finished = _finished_loads(lake)
     load_id = finished.next_load_id()
     number = int(load_id)
-    taken_pages, taken_documents = (
-        Ledger(lake, f"{_PREFIX}_pages", "page_id"), Ledger(lake, f"{_PREFIX}_documents")
-    )
+    taken_pages, taken_documents = flow_ledgers(lake, _PREFIX)
     pages = taken_pages.unseen(in_regions(pages, extracted_regions), load_id)
     documents = taken_documents.unseen(documents, load_id)
 
@@ -74,13 +78,17 @@ def scheduled_warehouse_loads(
     lake: Lake | None = None,
     cut_offs: Sequence[str] = ("2024-02-19 00:00:00", "2024-02-26 00:00:00"),
 ) -> DataFrame:
-    """Catch up with one load per cut-off that has had none, then load everything that is left."""
+    """Catch up with one load per cut-off that has had none, then load everything that is left.
+
+    That last load leaves nothing in the input files, so later runs do not open them again.
+    """
     lake = lake or Lake.scratch(spark)
     pages, documents = (read_with_files(spark, data_dir, name) for name in ("chart_pages", "dimension_docs"))
     n_finished = int(_finished_loads(lake).next_load_id()) - 1
     for cut_off in cut_offs[n_finished:]:
         end = F.lit(cut_off).cast("timestamp_ntz")
         run_next_load(pages.where(F.col("fetched_at") < end), documents.where(F.col("landed_at") < end), lake)
-    run_next_load(pages, documents, lake)
+    with unread_flow_inputs(lake, _PREFIX, data_dir, _finished_loads(lake).next_load_id()) as unread:
+        run_next_load(*unread, lake)
     snapshot = ("region", "snapshot_date", "video_id", "category_id", "views")
     return _warehouse(lake).read().select(*snapshot, "category_title", "taken_in", "loaded_in")

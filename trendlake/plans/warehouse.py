@@ -1,6 +1,7 @@
 """Joining cleansed statistics to their dimensions and loading the warehouse."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,8 +21,9 @@ from trendlake.plans.extraction import FOR_TYPING, extract, in_regions, item_fie
 from trendlake.schemas import CLEANSED_REGIONS, CLEANSED_TYPES, EXTRACTED_REGIONS
 from trendlake.session import materialize, run_together
 from trendlake.snapshots import with_snapshot_date
+from trendlake.sources.bookmarks import unread_input
 from trendlake.sources.formats import LANDING_CSV
-from trendlake.sources.inputs import read_documents, read_input, read_with_files
+from trendlake.sources.inputs import read_documents, read_input
 from trendlake.sources.lake import Lake
 from trendlake.sources.ledger import Ledger
 from trendlake.sources.table import LOAD_ID, Table
@@ -108,6 +110,24 @@ def merge_dimensions(documents: DataFrame, lake: Lake, prefix: str) -> list[Data
     )
 
 
+def flow_ledgers(lake: Lake, prefix: str) -> tuple[Ledger, Ledger]:
+    """The ledgers of the responses and of the documents that a flow has taken."""
+    return Ledger(lake, f"{prefix}_pages", "page_id"), Ledger(lake, f"{prefix}_documents")
+
+
+@contextmanager
+def unread_flow_inputs(
+    lake: Lake, prefix: str, data_dir: str, load_id: str
+) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """The responses and documents of the files that are new to a flow over the usual regions."""
+    taken_pages, taken_documents = flow_ledgers(lake, prefix)
+    with (
+        unread_input(taken_pages, data_dir, "chart_pages", load_id, EXTRACTED_REGIONS) as pages,
+        unread_input(taken_documents, data_dir, "dimension_docs", load_id) as documents,
+    ):
+        yield pages, documents
+
+
 def run_flow(
     pages: DataFrame,
     documents: DataFrame,
@@ -122,7 +142,7 @@ def run_flow(
     ones. Each replaces its own earlier output for `load_id`, so a stopped load is simply run again.
     A load takes only the responses and documents that no other finished load has taken.
     """
-    ledger, taken_documents = Ledger(lake, "flow_pages", "page_id"), Ledger(lake, "flow_documents")
+    ledger, taken_documents = flow_ledgers(lake, "flow")
     documents = taken_documents.unseen(documents, load_id)
     new_pages = ledger.unseen(in_regions(pages, extracted_regions), load_id)
     cleansed = cleanse_load(new_pages, lake, "flow", load_id, cleansed_regions)
@@ -139,13 +159,13 @@ def run_flow(
 def pages_to_warehouse(
     spark: SparkSession, data_dir: str, lake: Lake | None = None, load_id: str = "initial"
 ) -> DataFrame:
-    """Extract, land, catalogue, cleanse, normalize the dimensions, join and load, in one call."""
-    warehouse = run_flow(
-        read_with_files(spark, data_dir, "chart_pages"),
-        read_with_files(spark, data_dir, "dimension_docs"),
-        lake or Lake.scratch(spark),
-        load_id,
-    )
+    """Extract, land, catalogue, cleanse, normalize the dimensions, join and load, in one call.
+
+    A new load opens only the input files that have arrived or changed since the earlier ones.
+    """
+    lake = lake or Lake.scratch(spark)
+    with unread_flow_inputs(lake, "flow", data_dir, load_id) as (pages, documents):
+        warehouse = run_flow(pages, documents, lake, load_id)
     snapshot = ("region", "snapshot_date", "video_id", "title", "category_id", "views", "likes")
     return warehouse.select(*snapshot, "category_title", "region_name")
 

@@ -65,6 +65,21 @@ def with_input_file(scanned: DataFrame) -> DataFrame:
     return scanned.withColumn(INPUT_FILE, F.col("_metadata.file_path"))
 
 
+def list_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The `input_file`, `n_bytes` and `modified_at` of each file that an input has now. None is opened."""
+    if has_objects(spark, data_dir, name):
+        path, pattern = f"{data_dir}/{name}", OBJECT_INPUTS[name][0]
+    else:
+        path, pattern = input_path(data_dir, name), "*"
+    reader = spark.read.format("binaryFile").schema(BINARY_FILE_SCHEMA)
+    files = reader.load(path, pathGlobFilter=pattern, recursiveFileLookup="true", ignoreMissingFiles="true")
+    return files.select(
+        F.col("_metadata.file_path").alias(INPUT_FILE),
+        F.col("_metadata.file_size").alias("n_bytes"),
+        F.col("_metadata.file_modification_time").alias("modified_at"),
+    )
+
+
 def read_with_files(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Like `read_documents`, for a job that takes only some of the rows."""
     return fill_cores(with_input_file(read_input(spark, data_dir, name)))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendlake.operators.joins import INPUT_FILE, with_keys_among
+from trendlake.operators.key_filter import split_by_keys
 from trendlake.sources.lake import Lake
 from trendlake.sources.table import LOAD_ID, Table
 
@@ -26,21 +27,28 @@ class Ledger:
 
     A job writes its outputs under a load's id and records the load here last. After a stop the
     load is missing from the ledger, so it runs again and replaces what the first attempt left.
+    The table `bookmarks` lists the input files that have nothing left; see `unread_input`.
     """
 
     def __init__(self, lake: Lake, name: str, key: str = "object_key", by: Sequence[str] = ()) -> None:
         self._table, self._key, self._by = lake.table(name, [*by, LOAD_ID]), key, by
+        self.bookmarks = self._table.beside("bookmarks", [LOAD_ID])
+
+    def has_load(self, load_id: str) -> bool:
+        """Whether any object is recorded as taken by this load."""
+        return self._table.stored() is not None and load_id in self._table.load_ids()
 
     def next_load_id(self) -> str:
         """The id that follows the last recorded load."""
         return next_load_id(self._table)
 
     def unseen_keys(self, objects: DataFrame, load_id: str) -> DataFrame:
-        """The key of each object that no other load has taken."""
+        """The key of each object that no other load has taken. Few other recorded keys are shuffled."""
         keys, recorded = objects.select(self._key), self._table.stored()
         if recorded is None:
             return keys
-        return keys.join(recorded.where(F.col(LOAD_ID) != load_id), self._key, "anti")
+        taken, _ = split_by_keys(recorded.where(F.col(LOAD_ID) != load_id), keys)
+        return keys.join(taken, self._key, "anti")
 
     def unseen(self, objects: DataFrame, load_id: str) -> DataFrame:
         """The objects that no other load has taken. Only their keys meet the ledger."""
