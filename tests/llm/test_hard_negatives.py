@@ -20,7 +20,7 @@ def plain_triplets(rows: list[tuple], every: int, mining: Mining) -> list[dict]:
     items = [
         (vec_id, [math.floor(mining.scale * x) for x in vector], label)
         for vec_id, vector, label in rows
-        if None not in (vec_id, vector, label) and all(x is not None and abs(x) < 1e9 for x in vector)
+        if None not in (vec_id, vector, label) and all(x is not None and math.isfinite(x) for x in vector)
     ]
     triplets = []
     for place, (anchor_id, anchor, own_label) in enumerate(items):
@@ -37,7 +37,7 @@ def plain_triplets(rows: list[tuple], every: int, mining: Mining) -> list[dict]:
             negatives = [
                 (vec_id, -score)
                 for score, vec_id, label in ranked
-                if label != own_label and low <= -100 * score <= high
+                if label != own_label and low <= -100 * score <= high and best < 1 << 63
             ]
             for rank, (negative_id, score) in enumerate(negatives[: mining.n_negatives], 1):
                 triplets.append((anchor_id, positive_id, rank, negative_id, best, score))
@@ -68,6 +68,24 @@ def test_lookups_give_the_exact_products(bound, dimension):
     assert (scores == candidates @ anchors.T).all()
 
 
+@pytest.mark.parametrize("bits", [(9, 50), (31, 31), (32, 33), (62, 9), (63, 64), (1_000, 200)])
+def test_lookups_stay_exact_beyond_64_bits(bits):
+    pick = random.Random(0)
+    anchors, candidates = (
+        np.array([[-(1 << n)] * 11, *([pick.randrange(-(1 << n), 1 << n) for _ in range(11)],) * 2], object)
+        for n in bits
+    )
+    scores = SubsetSums(unpack_planes(stacked(anchors))).scores(stacked(candidates))
+    assert scores.tolist() == (candidates @ anchors.T).tolist()
+
+
+def test_huge_vectors_take_part_as_anchors_positives_and_negatives(spark):
+    pick = random.Random(4)
+    sizes = pick.choices([1, 1e5, 1e7, 1e12, 3e38], [20, 3, 3, 3, 1], k=200)
+    rows = [(n, [size * pick.gauss(0, 1) for _ in range(5)], "ab"[n % 2]) for n, size in enumerate(sizes)]
+    assert_mined_plainly(spark, rows, 3)
+
+
 @pytest.mark.parametrize(
     "mining",
     [

@@ -3,6 +3,8 @@
 A vector is the sum of its bit planes, each times a power of two; in two's complement the highest
 counts negatively. One byte of a plane picks a subset of eight dimensions. So with the 256 subset
 sums of each eight components of an anchor at hand, a product takes only lookups, shifts and additions.
+
+Sums take the narrowest type that holds them, and are Python's own integers where 64 bits might not.
 """
 
 import numpy as np
@@ -12,14 +14,17 @@ from trendlake.llm.arrays import offsets_of, raw_bytes
 
 GROUP = 8
 
+# Components of at most this many bits can be added up in 64, however many a vector has.
+_NARROW_PLANES = 32
+
 
 def _integer_type(bound: int) -> type:
-    return next((kind for kind in (np.int16, np.int32) if bound <= np.iinfo(kind).max), np.int64)
+    return next((kind for kind in (np.int16, np.int32, np.int64) if bound <= np.iinfo(kind).max), object)
 
 
 def pack_planes(vectors: np.ndarray) -> np.ndarray:
-    """The bytes of a matrix of 64-bit integers by vector, plane and group, in as few planes as hold them."""
-    n_planes = int((vectors ^ (vectors >> 63)).max(initial=0)).bit_length() + 1
+    """The bytes of a matrix of integers by vector, plane and group, in as few planes as hold them."""
+    n_planes = int(np.maximum(vectors, ~vectors).max(initial=0)).bit_length() + 1
     planes = (((vectors >> plane) & 1).astype(np.uint8) for plane in range(n_planes))
     return np.stack([np.packbits(bits, axis=1, bitorder="little") for bits in planes], axis=1)
 
@@ -36,7 +41,7 @@ def stack_planes(packed: pa.Array, n_groups: np.ndarray) -> np.ndarray:
 def unpack_planes(planes: np.ndarray) -> np.ndarray:
     """The components of stacked planes, by group, place in the group and vector."""
     bits = np.unpackbits(planes[:, :, None], axis=2, bitorder="little")
-    components = -bits[-1].astype(np.int64)
+    components = -bits[-1].astype(np.int64 if len(planes) <= _NARROW_PLANES else object)
     for plane in bits[-2::-1]:
         components = 2 * components + plane
     return components
@@ -53,7 +58,7 @@ class SubsetSums:
             self._tables[:, 1 << bit : 2 << bit] = self._tables[:, : 1 << bit] + components[:, bit, None]
 
     def scores(self, planes: np.ndarray) -> np.ndarray:
-        """The inner products by candidate and anchor; each is exact if it fits into 64 bits."""
+        """The exact inner products by candidate and anchor."""
         total = None
         for plane in planes[::-1]:
             sums = self._tables[0].take(plane[0], axis=0)

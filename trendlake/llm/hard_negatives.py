@@ -26,8 +26,11 @@ from trendlake.llm.bit_planes import GROUP, SubsetSums, pack_planes, stack_plane
 from trendlake.operators.ranking import top_per_group
 from trendlake.session import Steps, broadcast_if_few, materialize
 
-# Vectors whose squared lengths lie below this have products that do too.
-_SCORE_LIMIT = 1 << 62
+# Scores are ranked as longs. Those of this size or more stand for all that a long cannot hold.
+_SCORE_LIMIT = (1 << 63) - 2
+
+# A vector with a larger component is packed and scored apart, so that its many planes slow no other down.
+_USUAL_COMPONENT = 1 << 24
 
 # How many anchors and candidates are scored at a time, so that tables and sums stay in the cache.
 _ANCHORS_AT_ONCE, _CANDIDATES_AT_ONCE = 128, 1024
@@ -58,30 +61,33 @@ class Mining:
 
 
 def _packed(rows: DataFrame, scale: int) -> DataFrame:
-    """Replace each usable `vector` by its `planes`, which are `n_groups` bytes wide."""
+    """Replace each usable `vector` by its `planes`, which are `n_groups` bytes wide, and `is_huge`."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lengths = pc.list_value_length(batch["vector"]).to_numpy().astype(np.int64)
             with np.errstate(over="ignore", invalid="ignore"):
                 values = np.floor(batch["vector"].flatten().to_numpy(zero_copy_only=False) * scale)
-                is_usable = reduce_runs(np.add, values * values, lengths) < _SCORE_LIMIT
+                peaks = reduce_runs(np.maximum, np.abs(values), lengths)
+            is_usable, is_huge = np.isfinite(peaks), peaks > _USUAL_COMPONENT
             widths, starts = np.maximum(-(-lengths // GROUP), 1), offsets_of(lengths)
-            for width in np.unique(widths[is_usable]).tolist():
-                chosen = np.flatnonzero(is_usable & (widths == width))
-                matrix = np.zeros((len(chosen), width * GROUP), np.int64)
+            for width, huge in sorted(set(zip(widths[is_usable].tolist(), is_huge[is_usable].tolist()))):
+                chosen = np.flatnonzero(is_usable & (widths == width) & (is_huge == huge))
+                matrix = np.zeros((len(chosen), width * GROUP))
                 is_filled = np.arange(width * GROUP) < lengths[chosen, None]
                 matrix[is_filled] = values[ranges(starts[chosen], lengths[chosen])]
-                planes = pack_planes(matrix)
+                planes = pack_planes(np.frompyfunc(int, 1, 1)(matrix) if huge else matrix.astype(np.int64))
                 offsets = np.arange(len(chosen) + 1) * planes[0].size
                 yield (
                     batch.drop_columns("vector")
                     .take(chosen)
                     .append_column("n_groups", pa.array(np.full(len(chosen), width, np.int32)))
                     .append_column("planes", cut_bytes(planes.ravel(), offsets))
+                    .append_column("is_huge", pa.array(is_huge[chosen]))
                 )
 
-    return map_batches(rows, pack, f"{rows.drop('vector').schema.toDDL()}, n_groups int, planes binary")
+    kept = rows.drop("vector").schema.toDDL()
+    return map_batches(rows, pack, f"{kept}, n_groups int, planes binary, is_huge boolean")
 
 
 def _planes(rows: pa.RecordBatch) -> np.ndarray:
@@ -115,7 +121,10 @@ class _Leaders:
         ids = candidates["id"].to_numpy()
         for start in range(0, len(ids), _CANDIDATES_AT_ONCE):
             part = slice(start, start + _CANDIDATES_AT_ONCE)
-            self._admit(tables.scores(planes[:, :, part]), theirs[part, None] != ours, ids[part])
+            scores = tables.scores(planes[:, :, part])
+            if scores.dtype == object:
+                scores = scores.clip(-_SCORE_LIMIT, _SCORE_LIMIT).astype(np.int64)
+            self._admit(scores, theirs[part, None] != ours, ids[part])
 
     def _admit(self, scores: np.ndarray, is_eligible: np.ndarray, ids: np.ndarray) -> None:
         candidate, anchor = np.nonzero(is_eligible & (scores >= self._floors.min(axis=1)))
@@ -139,12 +148,12 @@ class _Leaders:
 
 
 def _sides(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, bool, pa.RecordBatch]]:
-    """Runs of rows that belong to one tile, each with that tile and whether they are its candidates."""
+    """Runs of usual or of huge rows of one tile, each with that tile and whether they are its candidates."""
     for batch in filter(len, batches):
-        keys = np.column_stack([batch[name].to_numpy(zero_copy_only=False) for name in _SIDE])
+        keys = np.column_stack([batch[name].to_numpy(zero_copy_only=False) for name in (*_SIDE, "is_huge")])
         cuts = np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1
         for start, end in pairwise([0, *cuts.tolist(), batch.num_rows]):
-            *tile, is_candidate = keys[start].tolist()
+            *tile, is_candidate, _ = keys[start].tolist()
             yield tuple(tile), bool(is_candidate), batch[start:end]
 
 
@@ -174,7 +183,7 @@ def _tiles(
         both.join(broadcast_if_few(grid), "within")
         .withColumn("block", parts("n_blocks", ~is_candidate))
         .withColumn("shard", parts("n_shards", is_candidate))
-        .select(*_SIDE, "row", "id", "label", "n_groups", "planes", "bands")
+        .select(*_SIDE, "row", "id", "label", "n_groups", "planes", "is_huge", "bands")
     )
 
 
@@ -230,10 +239,11 @@ def mine_hard_negatives(
     other rows of its label. A positive's negatives are the first rows of other labels that score from
     `min_percent` to `max_percent` of it, so a positive that scores below zero has none.
 
-    A row takes no part if its id, label or vector is null, if a component is null or not finite, or if
-    the scaled vector is 2^31 or more long, so that its scores could overflow. Shorter vectors, and empty
-    ones, are padded with zeros. Repeated rows count each on its own. Other columns are ignored, and no
-    rows give no rows. The work grows with the number of anchors times the number of rows.
+    A row takes no part if its id, label or vector is null, or if a scaled component is null or not finite.
+    Components of any other size are scored exactly. A positive whose score is too large for a long
+    (2^63 - 2 or more in size) keeps its place but gives no triplet. Vectors with fewer components, and
+    empty ones, are padded with zeros. Repeated rows count each on its own. Other columns are ignored, and
+    no rows give no rows. The work grows with the number of anchors times the number of rows.
     """
     rows = vectors.select(
         column(id_column).cast("long").alias("id"),
@@ -258,7 +268,8 @@ def mine_hard_negatives(
         banded = steps.store(anchors.join(_bands_below(positives, mining), "row"))
         any_label = _tiles(banded, packed, F.lit(""), mining, steps)
         negatives = _search(any_label, mining.n_negatives, False, n_tasks)
-        pairs = positives.join(banded.select("row", F.col("id").alias("anchor_id")), "row").select(
+        fitting = positives.where(F.abs("score") < _SCORE_LIMIT)
+        pairs = fitting.join(banded.select("row", F.col("id").alias("anchor_id")), "row").select(
             "row",
             (F.col("place") - 1).alias("band"),
             "anchor_id",
