@@ -86,6 +86,28 @@ def test_markup_settles_what_entropy_cannot(spark):
     assert extracted(spark, pages) == [text for *_, text in pages]
 
 
+def test_unnamed_comments_within_the_article_are_told_by_their_heading(spark):
+    endings = {
+        "counted": ("<div><h3>12 Comments</h3><div><h4>Name</h4><p>{unique}</div></div>", 1),
+        "loose": ("<h2>Kommentare <b>(3)</b></h2>{unique}<h2>Leave a reply</h2><p>{legal}", 1),
+        "microdata": ("<div itemprop=comment>{unique}</div>", 1),
+        "usual": ("<h2>Comments</h2><p>{unique}", 12),
+    }
+    article = "<article>{title}{body}%s</article>"
+    pages = [page for host, (ending, n) in endings.items() for page in site(host, article % ending, n)]
+    assert extracted(spark, pages) == [text for *_, text in pages]
+
+
+def test_a_section_about_comments_stays_and_the_article_goes_on_after_real_ones(spark):
+    pages = site("manual", "<article>{title}{body}</article>", 8)
+    url, pick = pages[0][0], random.Random(5)
+    for address, heading in [(url, "Comments"), (url, "Comments"), (None, "Comments"), (url, "2 comments")]:
+        blocks = [prose(pick, 3), prose(pick, 40), heading, *(prose(pick, 9) for _ in range(4))]
+        page = "<article><h1>{}</h1><p>{}<h2>{}</h2><p>{}<h3>{}</h3><h2>{}</h2><p>{}".format(*blocks)
+        pages.append((address, page, "\n".join(blocks if heading == "Comments" else blocks[:2] + blocks[5:])))
+    assert extracted(spark, pages) == [text for *_, text in pages]
+
+
 def test_copies_do_not_make_an_article_a_template_and_a_bare_template_has_no_text(spark):
     pages = site("boxes", UNMARKED["boxes"], 30)
     url, page, _ = pages[0]
@@ -133,6 +155,7 @@ ODD_PAGES = [
     ("<table><tr><th>d<td>e</table><pre> f\n g</pre>", "d\ne\nf g"),
     ("</div></p><![if x]><![odd]><P TITLE='a>b'>1 < 2</P></html>after", "1 < 2\nafter"),
     ("<p>&#" + "0" * 5_000 + "65;&#" + "9" * 5_000 + ";&#xD800;", "A��"),
+    ("<h1>T</h1><p>By N<h4>3 comments</h4><p>story", "T\nBy N\n3 comments\nstory"),
     ("<div>" * 20_000 + "deep", "deep"),
     ("<p>" + "long " * 1_500_000, " ".join(["long"] * 1_500_000)),
 ]

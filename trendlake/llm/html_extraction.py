@@ -10,6 +10,7 @@ Pages with the same branches share one verdict, and their text is parsed once an
 
 A site with a single page has no entropy to go by, and readers' comments vary as much as articles do. So
 link text carries no importance, and neither does a branch whose markup calls it a menu, advert or the like.
+Comments without such markup are told by their heading, and by how many of the site's pages have it there.
 """
 
 from collections import Counter

@@ -2,10 +2,11 @@
 
 import re
 from collections import Counter, defaultdict
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from enum import IntEnum
 from functools import lru_cache
 from html.parser import HTMLParser
+from itertools import takewhile
 from typing import NamedTuple
 
 from xxhash import xxh3_64_intdigest
@@ -24,11 +25,15 @@ class Kind(IntEnum):
 
 
 class Cue(IntEnum):
-    """How plainly an element's own markup says that it is no part of the article."""
+    """How plainly an element's own markup says that it is no part of the article.
+
+    IF_USUAL leaves it to the site: the element is no part of the article if most pages have it there.
+    """
 
     NONE = 0
     LIKELY = 1
     CERTAIN = 2
+    IF_USUAL = 3
 
 
 # The HTML elements that begin a block, by their kind. All others only format text.
@@ -74,6 +79,21 @@ _SURROUNDING_WORDS = frozenset(
 )
 _ARTICLE_WORDS = frozenset("article content entry post story".split())
 
+# Headings over readers' comments, in English, German, French and Spanish. A count or an invitation leaves
+# no doubt, while the bare word may also head a section of the article.
+_COMMENTS = "(?:comments?|reply|replies|kommentare?|commentaires?|comentarios?)"
+_COMMENT_HEADING = re.compile(
+    rf"(?:(?P<bare>{_COMMENTS})|\d+ {_COMMENTS}|{_COMMENTS} ?\(\d+\)"
+    rf"|(?:leave a|post a|readers?'?|schreibe einen|laisser un|deja un) {_COMMENTS}):?",
+    re.IGNORECASE,
+)
+
+# With less text than this between the title and such a heading, it is taken for part of a byline.
+_BYLINE_CHARS = 100
+
+# Stands in for the element that a page leaves out around such a heading and what follows it.
+_IMPLIED = "#comments"
+
 # Names that describe a state or a topic, such as 'has-sidebar', and not the element itself.
 _QUALIFIER = re.compile(r"(?<!\S)(?:has|no|with|without|is|tag|category)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z]+")
@@ -136,12 +156,16 @@ def _described(tag: str, names: str, role: str, within: Kind) -> tuple[str, Kind
 
 @dataclass(slots=True)
 class _Open:
-    """An element that has not ended. It has no `branch` if it is not shown."""
+    """An element that has not ended. It has no `branch` if it is not shown.
+
+    An implied one has the tag of the `heading` that began it.
+    """
 
     tag: str
     branch: int | None
     within: Kind = Kind.BOX
     n_children: Counter | None = None
+    heading: str = ""
 
 
 class _Reader(HTMLParser):
@@ -171,14 +195,19 @@ class _Reader(HTMLParser):
     def _close_implied(self, tag: str) -> None:
         if self._open[-1].tag == "p":
             self._close(len(self._open) - 1)
+        if _KINDS[tag] in (Kind.HEADING, Kind.TITLE) and tag <= self._open[-1].heading:
+            self._close(len(self._open) - 1)
         if tag in _CLOSES:
             closed, boundary = map(self._innermost, _CLOSES[tag])
             if closed > boundary:
                 self._close(closed)
 
     def _opened(self, tag: str, attributes: dict[str, str]) -> _Open:
-        parent, names = self._open[-1], f"{attributes.get('id', '')} {attributes.get('class', '')}"
-        signature, kind, cue = _described(tag, names, attributes.get("role", ""), parent.within)
+        names = f"{attributes.get('id', '')} {attributes.get('class', '')} {attributes.get('itemprop', '')}"
+        return self._placed(tag, *_described(tag, names, attributes.get("role", ""), self._open[-1].within))
+
+    def _placed(self, tag: str, signature: str, kind: Kind, cue: Cue) -> _Open:
+        parent = self._open[-1]
         self.children[parent.branch].append(signature)
         step = signature
         if kind >= Kind.CELL:
@@ -193,6 +222,28 @@ class _Reader(HTMLParser):
             self.children.append([])
         return _Open(tag, place, max(parent.within, kind))
 
+    def _push(self, element: _Open) -> None:
+        self._depths[element.tag].append(len(self._open))
+        self._open.append(element)
+
+    def _follows_text(self) -> bool:
+        """Whether the last passage is a whole heading that lies more than a byline below the title."""
+        *earlier, heading = self.passages[-_BYLINE_CHARS - 1 :]
+        below_title = takewhile(lambda each: self.branches[each.branch].kind != Kind.TITLE, reversed(earlier))
+        n_chars = sum(len(passage.text) - passage.n_linked for passage in below_title)
+        return n_chars >= _BYLINE_CHARS and earlier[-1].branch != heading.branch
+
+    def _end_heading(self, tag: str) -> None:
+        """If it announces comments, these reach to the end of its parent or the next heading of its rank."""
+        n_earlier = len(self.passages)
+        self._close(self._depths[tag][-1])
+        found = len(self.passages) > n_earlier and _COMMENT_HEADING.fullmatch(self.passages[-1].text)
+        if found and self._follows_text():
+            cue = Cue.IF_USUAL if found["bare"] else Cue.CERTAIN
+            section = self._placed(_IMPLIED, f"{_IMPLIED} {cue:d}", Kind.BOX, cue)
+            self.passages[-1] = self.passages[-1]._replace(branch=section.branch)
+            self._push(replace(section, heading=tag))
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         attributes = {name: value or "" for name, value in attrs}
         if tag in _KINDS:
@@ -211,11 +262,12 @@ class _Reader(HTMLParser):
             if tag == "a" and "href" in attributes:
                 self._link_depth = len(self._open)
             return
-        self._depths[tag].append(len(self._open))
-        self._open.append(element)
+        self._push(element)
 
     def handle_endtag(self, tag: str) -> None:
-        if self._depths.get(tag):
+        if _KINDS.get(tag) is Kind.HEADING and self._depths.get(tag):
+            self._end_heading(tag)
+        elif self._depths.get(tag):
             self._close(self._depths[tag][-1])
         elif tag == "a":
             self._link_depth = 0

@@ -22,6 +22,7 @@ class Node(NamedTuple):
     kind: int
     cue: int
     label: int
+    n_pages: int
     n_styles: int
     presentation: float
     mean_chars: float
@@ -91,6 +92,14 @@ class _Weighed:
         return best
 
 
+def _settled(node: Node, parent: Node) -> Node:
+    """Decide a cue that depends on the site, by the share of its parent's pages that have the node."""
+    if node.cue != Cue.IF_USUAL:
+        return node
+    is_usual = node.n_pages > max(1, parent.n_pages / 2)
+    return node._replace(cue=Cue.CERTAIN if is_usual else Cue.NONE)
+
+
 def kept_branches(nodes: Sequence[Node], site_importance: float, min_importance: float) -> list[bool]:
     """Which branches belong to the article. Parents must come before their children.
 
@@ -98,6 +107,7 @@ def kept_branches(nodes: Sequence[Node], site_importance: float, min_importance:
     block goes if it has less than `min_importance` of the article's importance. If the article itself has
     less than that share of the site's, and is not marked up as one, the page has none.
     """
+    nodes = [_settled(node, nodes[node.parent]) for node in nodes]
     draft = _Weighed(nodes, [node.cue == Cue.CERTAIN for node in nodes])
     excluded = [
         node.cue == Cue.CERTAIN or (node.cue == Cue.LIKELY and not draft.wraps_page(place))
