@@ -1,11 +1,13 @@
 """Reading large CSV and JSON Lines files in parts. All files, damaged ones included, are made up here."""
 
+import gzip
 import json
 import random
 from collections import Counter, defaultdict
 from datetime import datetime
 from operator import itemgetter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from trendlake.plans.imports import DUMP_TYPES, import_history_dump, import_resp
 from trendlake.session import session_setting
 from trendlake.sources.executor_files import list_files
 from trendlake.sources.json_lines import read_json_lines
-from trendlake.sources.large_csv import read_csv_parts
+from trendlake.sources.large_csv import list_csv_files, read_csv_parts
 
 
 @pytest.mark.parametrize("range_bytes", [1, 7, 64, 1 << 20])
@@ -42,6 +44,39 @@ def test_files_give_the_same_records_wherever_they_are_cut(spark, tmp_path, rang
     assert by_file(parts, "offset", "record_no") == by_file(split_files(texts), "record_no")
 
 
+@pytest.mark.parametrize("range_bytes", [1, 50, 1 << 20])
+def test_compressed_files_give_the_records_of_plain_ones(spark, tmp_path, range_bytes):
+    pick, pieces = random.Random(range_bytes), ['"', '"', '""', ",", ",", "\n", "\r\n", "\r", "a", "é", " "]
+    endings = ["csv", "csv.gz", "csv.bz2", "csv.zst"]
+    for number in range(60):
+        text = "title,views\n" + "".join(pick.choices(pieces, k=pick.randrange(200))) if number else ""
+        for ending in [*endings, "csv.bak"]:
+            with pa.output_stream(str(tmp_path / f"{number}.{ending}")) as file:
+                file.write(text.encode())
+    parts = read_csv_parts(list_csv_files(spark, str(tmp_path)), str(tmp_path), range_bytes)
+    found = defaultdict(lambda: defaultdict(list))
+    for row in sorted(rows_of(all_records(parts, ["title"])), key=itemgetter("offset", "record_no")):
+        number, _, ending = row["object_key"].partition(".")
+        if row["is_continued"]:
+            found[ending][number][-1][0] += row["record"]
+        else:
+            found[ending][number].append([row["record"], row["is_whole"], row["title"]])
+    assert len(found["csv"]) > 50 and found == dict.fromkeys(endings, found["csv"])
+
+
+def test_a_compressed_dump_is_imported_unless_it_is_cut_off(spark, tmp_path, lake):
+    text = csv_text(["region", "views"], *(["us", views] for views in range(5_000))).encode()
+    # Tools that compress in parallel write several members.
+    content = gzip.compress(text[:999]) + gzip.compress(text[999:])
+    (tmp_path / "a.csv.gz").write_bytes(content)
+    import_history_dump(spark, str(tmp_path), lake)
+    (tmp_path / "a.csv.gz").write_bytes(content[:-100])
+    with pytest.raises(Exception, match="Truncated"):
+        import_history_dump(spark, str(tmp_path), lake)
+    imported = spark.table(lake.name("imported_history")).select("views").collect()
+    assert sorted(views for (views,) in imported) == list(range(5_000))
+
+
 def test_one_large_file_is_read_by_many_tasks_and_no_part_is_large(spark, tmp_path):
     records = [[number, f'line\r\nn,text\r\n{number},"x"\n'] for number in range(60_000)]
     unclosed = '1,"' + "never closed\n" * 50_000

@@ -7,10 +7,9 @@ from trendlake.functions.json import json_elements, json_member, variant_kind
 from trendlake.operators.csv_files import all_records
 from trendlake.operators.mapping import apply_mapping, same_names
 from trendlake.schemas import CLEANSED_TYPES
-from trendlake.sources.executor_files import list_files
 from trendlake.sources.json_lines import read_json_lines
 from trendlake.sources.lake import Lake
-from trendlake.sources.large_csv import RANGE_BYTES, read_csv_parts
+from trendlake.sources.large_csv import RANGE_BYTES, list_csv_files, read_csv_parts
 from trendlake.sources.routed import ROUTE, Route, write_routed
 from trendlake.sources.storage import Storage
 
@@ -27,11 +26,11 @@ def import_history_dump(
 
     Columns bind by each file's header. An empty field is null, and a quoted empty one ''. The rows
     replace the table `imported_history`. Records with an unclosed quote or the wrong number of fields go
-    to `history_quarantine`.
+    to `history_quarantine`. Files may be compressed, but each of those is read by a single task.
     """
     if not Storage(spark, folder).is_folder():
         raise FileNotFoundError(f"There is no dump in {folder}")
-    parts = read_csv_parts(list_files(spark, folder, "*.csv"), folder, range_bytes)
+    parts = read_csv_parts(list_csv_files(spark, folder), folder, range_bytes)
     header = F.transform("header", lambda name: F.ltrim(name, F.lit("\N{BYTE ORDER MARK}")))
     records = all_records(parts.withColumn("header", header), list(DUMP_TYPES), empty_is_null=True)
     imported, _ = write_routed(

@@ -13,10 +13,9 @@ from trendlake.plans.cleansing import cleanse
 from trendlake.plans.extraction import with_empty_text
 from trendlake.schemas import CLEANSED_REGIONS, CLEANSED_TYPES, LANDING_COLUMNS
 from trendlake.session import fill_cores, materialize
-from trendlake.sources.executor_files import list_files
 from trendlake.sources.inputs import has_objects, read_documents, read_with_empty_files
 from trendlake.sources.lake import Lake
-from trendlake.sources.large_csv import read_csv_parts
+from trendlake.sources.large_csv import list_csv_files, read_csv_parts
 from trendlake.sources.routed import ROUTE, Route, write_routed
 
 
@@ -42,7 +41,7 @@ def landing_csv_to_parquet(
 ) -> DataFrame:
     """Convert the landed files of the chosen regions to typed Parquet, binding columns by header.
 
-    Real files are read in byte ranges, so they may be of any size.
+    Real files are read in byte ranges, so they may be of any size. They may also be compressed.
     """
     lake = lake or Lake.scratch(spark)
     in_folder = F.lit(False)
@@ -50,7 +49,7 @@ def landing_csv_to_parquet(
         in_folder |= F.col("object_key").startswith(f"region={region}/")
     if has_objects(spark, data_dir, "landing_files"):
         folder = f"{data_dir}/landing_files"
-        split = read_csv_parts(list_files(spark, folder, "*.csv").where(in_folder), folder)
+        split = read_csv_parts(list_csv_files(spark, folder).where(in_folder), folder)
     else:
         split = split_files(read_documents(spark, data_dir, "landing_files").where(in_folder))
     return convert_files(split, lake)

@@ -9,23 +9,29 @@ file to one task. Here a file is cut into byte ranges, and read in two passes wi
 3. Tasks read the spans between those bounds and cut them into records.
 
 The dialect is that of `functions.csv`, and so are the records. A task holds one range, or one line or
-record if that is longer. Files must be uncompressed and must not change while they are read.
+record if that is longer. Files must not change while they are read.
+
+A compressed file cannot be entered in the middle. One task streams through it twice, for the same two
+passes, and holds no more of it at a time.
 """
 
 import io
+import re
 from collections.abc import Callable, Iterator
+from functools import cache, partial
 from itertools import pairwise
 from typing import BinaryIO, NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyarrow import fs
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from trendlake.functions.csv import csv_header
 from trendlake.session import materialize, ship_library
-from trendlake.sources.executor_files import file_system
+from trendlake.sources.executor_files import file_system, list_files
 from trendlake.sources.storage import Storage
 
 # Ranges have at most this size, and a task takes several. Little input is cut finer, to occupy all cores.
@@ -38,6 +44,12 @@ _PART_RECORDS = 1_000
 
 _QUOTE, _COMMA, _LINE_FEED = b'",\n'
 
+# The endings of the names of CSV files, and among them those that Arrow inflates.
+_COMPRESSED = r"\.(?:gz|bz2|zst)"
+_CSV_ENDING = rf"\.csv(?:{_COMPRESSED})?\z"
+
+_Opener = Callable[[], BinaryIO]
+
 _SUMMARY = pa.schema(
     {
         "object_key": pa.string(),
@@ -50,7 +62,13 @@ _SUMMARY = pa.schema(
     }
 )
 _PART = pa.schema(
-    {"object_key": pa.string(), "offset": pa.int64(), "header": pa.string(), "records": pa.list_(pa.string())}
+    {
+        "object_key": pa.string(),
+        "offset": pa.int64(),
+        "is_continued": pa.bool_(),
+        "header": pa.string(),
+        "records": pa.list_(pa.string()),
+    }
 )
 
 
@@ -90,18 +108,20 @@ def _record_text(content: bytes) -> str:
     return content.removesuffix(b"\n").removesuffix(b"\r").decode(errors="replace")
 
 
-def _summaries(file: BinaryIO, start: int, end: int) -> Iterator[dict]:
+def _summaries(open_file: _Opener, start: int, end: int) -> Iterator[dict]:
     """Describe the lines that begin in a range, if any do."""
-    if start:
-        file.seek(start - 1)
-        file.readline(end - start + 1)
-    start = file.tell()
-    if start < end:
-        lines = _Lines.of(file.read(end - start - 1) + file.readline())
+    with open_file() as file:
+        if start:
+            file.seek(start - 1)
+            file.readline(end - start + 1)
+        start = file.tell()
+        content = file.read(end - start - 1) + file.readline() if start < end else b""
+    if content:
+        lines = _Lines.of(content)
         outside, inside = (lines.record_ends(begins_inside)[-1:] for begins_inside in (False, True))
         yield {
             "start": start,
-            "end": file.tell(),
+            "end": start + len(content),
             "is_settled": bool(lines.is_settled[-1]),
             "is_flipped": bool(lines.is_flipped[-1]),
             "closed_if_outside": start + outside[0] if outside else None,
@@ -109,49 +129,87 @@ def _summaries(file: BinaryIO, start: int, end: int) -> Iterator[dict]:
         }
 
 
-def _header(file: BinaryIO) -> tuple[str, int]:
+def _header(open_file: _Opener) -> tuple[str, int]:
     """The first record of a file that has one, and where it ends."""
-    file.seek(0)
-    pending = []
-    for line in file:
-        pending.append(line)
-        if _Lines.of(line).record_ends(begins_inside=len(pending) > 1):
-            if text := _record_text(b"".join(pending)):
-                return text, file.tell()
-            pending = []
+    pending, end = [], 0
+    with open_file() as file:
+        for line in file:
+            pending.append(line)
+            end += len(line)
+            if _Lines.of(line).record_ends(begins_inside=len(pending) > 1):
+                if text := _record_text(b"".join(pending)):
+                    return text, end
+                pending = []
     raise OSError("A CSV file changed while it was being read")
 
 
-def _parts(file: BinaryIO, start: int, end: int, is_closed: bool) -> Iterator[dict]:
+def _closed_parts(content: bytes, start: int, read_header: Callable[[], tuple[str, int]]) -> Iterator[dict]:
     """Cut a span into records."""
-    file.seek(start)
-    content = file.read(end - start)
-    if not is_closed:
-        yield {"offset": start, "records": [content.decode(errors="replace")]}
-        return
     bounds = pairwise([0, *_Lines.of(content).record_ends()])
     found = [(start + first, text) for first, last in bounds if (text := _record_text(content[first:last]))]
     if found:
-        header, header_end = _header(file)
+        header, header_end = read_header()
         for first in range(int(found[0][0] < header_end), len(found), _PART_RECORDS):
             offsets, records = zip(*found[first : first + _PART_RECORDS])
-            yield {"offset": offsets[0], "header": header, "records": records}
+            yield {"offset": offsets[0], "is_continued": False, "header": header, "records": records}
+
+
+def _unclosed_part(content: bytes, start: int, is_continued: bool) -> dict:
+    return {"offset": start, "is_continued": is_continued, "records": [content.decode(errors="replace")]}
+
+
+def _parts(open_file: _Opener, start: int, end: int, last_closed: int) -> Iterator[dict]:
+    """The parts in one span of a plain file, whose last record with closed quotes ends at `last_closed`."""
+    with open_file() as file:
+        file.seek(start)
+        content = file.read(end - start)
+    if start < last_closed:
+        yield from _closed_parts(content, start, partial(_header, open_file))
+    else:
+        yield _unclosed_part(content, start, start > last_closed)
+
+
+def _line_runs(file: BinaryIO, start: int, step: int) -> Iterator[tuple[int, bytes]]:
+    """The rest of a stream in whole lines, about `step` bytes at a time, each run with its offset."""
+    while content := file.read(step - 1) + file.readline():
+        yield start, content
+        start += len(content)
+
+
+def _streamed_parts(open_file: _Opener, step: int) -> Iterator[dict]:
+    """The parts of a whole file that can only be read from its beginning."""
+    bounds, is_inside = [0], False
+    with open_file() as file:
+        for start, content in _line_runs(file, 0, step):
+            closed = _Lines.of(content).record_ends(is_inside)[-1:]
+            bounds += [start + end for end in closed]
+            is_inside = closed != [len(content)]
+    read_header = cache(partial(_header, open_file))
+    with open_file() as file:
+        for start, end in pairwise(bounds):
+            yield from _closed_parts(file.read(end - start), start, read_header)
+        for start, content in _line_runs(file, bounds[-1], step):
+            yield _unclosed_part(content, start, start > bounds[-1])
+
+
+def _open(system: fs.FileSystem, path: str) -> BinaryIO:
+    open_raw = system.open_input_stream if re.search(rf"{_COMPRESSED}\Z", path) else system.open_input_file
+    return io.BufferedReader(open_raw(path), 1 << 16)
 
 
 def _read_pieces(
     pieces: DataFrame, folder: str, n_tasks: int, read: Callable[..., Iterator[dict]], layout: pa.Schema
 ) -> DataFrame:
-    """Call `read` on the executors with each row's open file and its other columns."""
+    """Call `read` on the executors with a way to open each row's file, and with its other columns."""
 
     def read_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = file_system(folder)
         for piece in (row for batch in batches for row in batch.to_pylist()):
             key = piece.pop("object_key")
-            with io.BufferedReader(system.open_input_file(f"{root}/{key}"), 1 << 16) as file:
-                rows = [{"object_key": key, **row} for row in read(file, **piece)]
-            yield pa.RecordBatch.from_pylist(rows, layout)
+            for row in read(partial(_open, system, f"{root}/{key}"), **piece):
+                yield pa.RecordBatch.from_pylist([{"object_key": key, **row}], layout)
 
-    return pieces.repartition(n_tasks, "object_key", "start").mapInArrow(read_all, from_arrow_schema(layout))
+    return pieces.repartition(n_tasks, *pieces.columns).mapInArrow(read_all, from_arrow_schema(layout))
 
 
 def _spans(summaries: DataFrame) -> DataFrame:
@@ -171,10 +229,14 @@ def _spans(summaries: DataFrame) -> DataFrame:
         .withColumn("closed_before", F.coalesce(F.max(closed).over(earlier), F.lit(0)))
         .withColumn("last_closed", F.coalesce(F.max(closed).over(whole_file), F.lit(0)))
     )
-    ending = (F.col("closed_before"), closed, F.lit(True))
-    endless = (F.greatest("start", last_closed), F.col("end"), F.lit(False))
-    spans = F.stack(F.lit(2), *ending, *endless).alias("start", "end", "is_closed")
-    return scanned.select("object_key", spans).where(F.col("start") < F.col("end"))
+    ending, endless = (F.col("closed_before"), closed), (F.greatest("start", last_closed), F.col("end"))
+    spans = F.stack(F.lit(2), *ending, *endless).alias("start", "end")
+    return scanned.select("object_key", spans, last_closed).where(F.col("start") < F.col("end"))
+
+
+def list_csv_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The `object_key`, `landed_at` and `n_bytes` of the CSV files below a folder, plain or compressed."""
+    return list_files(spark, folder, "*.csv*").where(F.col("object_key").rlike(_CSV_ENDING))
 
 
 def read_csv_parts(files: DataFrame, folder: str, range_bytes: int = RANGE_BYTES) -> DataFrame:
@@ -182,17 +244,23 @@ def read_csv_parts(files: DataFrame, folder: str, range_bytes: int = RANGE_BYTES
 
     Each row is a part of a file: its `object_key`, the byte `offset` at which it begins, the file's `header`
     names and some `records`. A record whose quote is never closed may be most of a file, so it comes in
-    pieces. These have no header, which keeps them from passing for whole records.
+    pieces. These have no header, which keeps them from passing for whole records, and each but the first
+    `is_continued`. Files that end in .gz, .bz2 or .zst are inflated, and their offsets count inflated bytes.
     """
     spark, files = files.sparkSession, materialize(files.where(F.col("n_bytes") > 0))
-    n_bytes, n_cores = files.agg(F.sum("n_bytes")).first()[0] or 0, spark.sparkContext.defaultParallelism
-    n_tasks = max(n_cores, n_bytes // (_RANGES_PER_TASK * RANGE_BYTES))
+    is_compressed = F.col("object_key").rlike(rf"{_COMPRESSED}\z")
+    n_bytes, n_compressed = (n or 0 for n in files.agg(F.sum("n_bytes"), F.count_if(is_compressed)).first())
+    n_tasks = max(spark.sparkContext.defaultParallelism, n_bytes // (_RANGES_PER_TASK * RANGE_BYTES))
     step = min(range_bytes, max(n_bytes // (_RANGES_PER_TASK * n_tasks), _MIN_RANGE_BYTES))
     starts = F.explode(F.sequence(F.lit(0), F.col("n_bytes") - 1, F.lit(step)))
-    ranges = files.withColumn("start", starts).select(
+    ranges = files.where(~is_compressed).withColumn("start", starts).select(
         "object_key", "start", F.least(F.col("start") + step, "n_bytes").alias("end")
     )
     ship_library(spark)
     root = Storage(spark, folder).qualified_root()
     spans = _spans(_read_pieces(ranges, root, n_tasks, _summaries, _SUMMARY))
-    return _read_pieces(spans, root, n_tasks, _parts, _PART).withColumn("header", csv_header(F.col("header")))
+    parts = _read_pieces(spans, root, n_tasks, _parts, _PART)
+    if n_compressed:
+        streams = files.where(is_compressed).select("object_key", F.lit(step).alias("step"))
+        parts = parts.union(_read_pieces(streams, root, n_tasks, _streamed_parts, _PART))
+    return parts.withColumn("header", csv_header(F.col("header")))
