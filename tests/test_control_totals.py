@@ -1,6 +1,8 @@
 """Control totals against a count in plain Python. The damaged files are made up."""
 
+import gzip
 import re
+from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -9,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.building import NOON, csv_text, landed_file
 from tests.comparing import assert_same_rows, duckdb_rows, rows_of
 from tests.stopping import stopping_at
-from tests.test_landing import bound, damaged_files, integer, split
+from tests.test_landing import bound, damaged_files, integer, split, write_files
 from trendlake.plans.control_totals import STAGES, load_counted, load_with_control_totals
 from trendlake.sources.inputs import read_input
 from trendlake.sources.ledger import Ledger
@@ -70,6 +72,24 @@ def test_totals_appear_only_after_the_write_and_nothing_is_counted_twice(spark,
     assert {row[2:] for row in third.collect()} == {(1, 1, 0, 5)}
 
 
+def test_real_files_count_alike_whatever_their_size_and_name(spark, inputs, lake):
+    good = csv_text(["category_id", "views"], *([7, views] for views in range(3_000)))
+    unclosed = '7,"' + "never closed\n" * 80_000
+    more = {"region=us/_resent.csv": good, "region=gb/cut.csv": good + unclosed, "region=ca/a.csv.gz": good}
+    files = damaged_files() + [landed_file(key, text) for key, text in more.items()]
+    # The plain count takes no value of a megabyte, and the length of an unclosed one does not change it.
+    shortened = [file | {"csv_text": file["csv_text"].replace(unclosed, '7,"open')} for file in files]
+    inputs.add(landing_files=shortened, video_categories=[SEVEN])
+    expected, folder = plain_totals(inputs.path), Path(inputs.path) / "landing_files"
+    write_files(folder, files)
+    (folder / "region=ca/a.csv.gz").write_bytes(gzip.compress(good.encode()))
+    for _ in range(2):
+        assert_same_rows(rows_of(load_with_control_totals(spark, inputs.path, lake, "9999-01-01")), expected)
+    pieces = spark.table(lake.name("rejected_records")).where("object_key = 'region=gb/cut.csv'")
+    texts = [row.record for row in pieces.orderBy("offset").collect()]
+    assert len(texts) > 1 and "".join(texts) == unclosed
+
+
 def test_a_load_reads_each_text_once(spark, inputs, lake):
     inputs.add(landing_files=damaged_files(), video_categories=[SEVEN])
     files = read_input(spark, inputs.path, "landing_files")

@@ -1,11 +1,13 @@
 """Loading landed files with control totals: for each stage, the records that came in, went on and fell out.
 
 No stage drops a record. It only notes where the record fell out, so that all of them reach the write,
-where they are counted as they pass. Nothing is read a second time. And the counts are exact even if
+where they are counted as they pass. Nothing is read again to count. And the counts are exact even if
 executors are lost, because Spark counts a task of a job's last stage only once, however often it ran.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from contextlib import nullcontext
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -16,10 +18,11 @@ from trendlake.plans.dimensions import with_category_title
 from trendlake.plans.extraction import with_empty_text
 from trendlake.plans.landing import with_region
 from trendlake.schemas import CLEANSED_REGIONS, CLEANSED_TYPES, LANDING_COLUMNS
-from trendlake.session import literal_rows
+from trendlake.session import literal_rows, materialize
 from trendlake.sources.bookmarks import unread_input
-from trendlake.sources.inputs import read_input, read_with_files
+from trendlake.sources.inputs import has_objects, read_input, read_with_files
 from trendlake.sources.lake import Lake
+from trendlake.sources.large_csv import list_csv_files, read_csv_parts
 from trendlake.sources.ledger import Ledger, load_name, next_load_id
 from trendlake.sources.routed import ROUTE, Route, write_routed
 from trendlake.sources.table import LOAD_ID, Table
@@ -28,14 +31,19 @@ STAGES = ("read", "cleanse", "join")
 TOTALS = ("rows_in", "rows_out", "rows_rejected", "views_out")
 
 _LOADED = Route("controlled_warehouse", [*CLEANSED_TYPES, "category_title", "object_key"])
-_REJECTED = Route("rejected_records", ["object_key", "record_no", "record", "rejected_at"])
+_REJECTED = Route("rejected_records", ["object_key", "offset", "record_no", "record", "rejected_at"])
 
 
-def judged_records(files: DataFrame, categories: DataFrame, regions: Sequence[str]) -> DataFrame:
-    """Every record of the files, cleansed and titled, with the stage that it is `rejected_at`, if any."""
-    split = split_files(with_region(files.select("object_key", "csv_text")))
-    records = with_empty_text(all_records(split, LANDING_COLUMNS))
-    typed = cleanse(records, keep=["object_key", "record_no", "record", "is_whole"])
+def _whole_parts(files: DataFrame) -> DataFrame:
+    """Each text of a table of files as one part."""
+    place = (F.lit(0).cast("bigint").alias("offset"), F.lit(False).alias("is_continued"))
+    return split_files(files.select("object_key", *place, "csv_text"))
+
+
+def judged_records(parts: DataFrame, categories: DataFrame, regions: Sequence[str]) -> DataFrame:
+    """Every record of the parts, cleansed and titled, with the stage that it is `rejected_at`, if any."""
+    records = with_empty_text(all_records(with_region(parts), LANDING_COLUMNS))
+    typed = cleanse(records, keep=["object_key", "offset", "record_no", "record", "is_whole", "is_continued"])
     stage = (
         F.when(~F.col("is_whole"), "read")
         .when(F.col("region").isNull() | ~F.col("region").isin(*regions), "cleanse")
@@ -48,13 +56,14 @@ def _measures() -> list[Column]:
     def passes(stages: Sequence[str]) -> Column:
         return F.col("rejected_at").isNull() | ~F.col("rejected_at").isin(list(stages))
 
-    measures = []
+    # A long record whose quote is never closed is rejected in pieces, of which only the first counts.
+    measures, begins_record = [], ~F.col("is_continued")
     for place, stage in enumerate(STAGES):
         goes_on = passes(STAGES[: place + 1])
         totals = (
-            F.count_if(passes(STAGES[:place])),
+            F.count_if(begins_record & passes(STAGES[:place])),
             F.count_if(goes_on),
-            F.count_if(F.col("rejected_at") == stage),
+            F.count_if(begins_record & (F.col("rejected_at") == stage)),
             F.coalesce(F.sum(F.when(goes_on, F.col("views").cast("decimal(28)"))).cast("bigint"), F.lit(0)),
         )
         measures += [measure.alias(f"{stage}_{name}") for name, measure in zip(TOTALS, totals)]
@@ -74,16 +83,20 @@ def _ledger(lake: Lake) -> Ledger:
 
 
 def load_counted(
-    files: DataFrame, categories: DataFrame, lake: Lake, regions: Sequence[str] = CLEANSED_REGIONS
+    files: DataFrame,
+    categories: DataFrame,
+    lake: Lake,
+    regions: Sequence[str] = CLEANSED_REGIONS,
+    split: Callable[[DataFrame], DataFrame] = _whole_parts,
 ) -> None:
-    """Load the files that no earlier load took, and store the load's totals.
+    """Load the files that no earlier load took, `split` into parts, and store the load's totals.
 
     The totals are written last and mark the load as finished. Until then, running it again replaces it.
     """
     load_no, ledger, counts = _next_load_no(lake), _ledger(lake), Observation()
     load_id = load_name(load_no)
     files = ledger.unseen(files, load_id)
-    observed = judged_records(files, categories, regions).observe(counts, *_measures())
+    observed = judged_records(split(files), categories, regions).observe(counts, *_measures())
     shared = lake.table("controlled_loads", [ROUTE, "region", LOAD_ID])
     write_routed(observed, F.col("rejected_at").isNull(), _LOADED, _REJECTED, shared, load_id)
     ledger.record(files, load_id)
@@ -107,15 +120,22 @@ def load_with_control_totals(
 
     Load 1 takes the files that landed before `cut_off` and load 2 the rest. A later run makes a further
     load if files have come since, and opens only those. Returns the totals of all loads.
+
+    Real files may be compressed and of any size, and those with names that Spark's readers skip count too.
     """
     lake = lake or Lake.scratch(spark)
     categories, ledger = read_input(spark, data_dir, "video_categories"), _ledger(lake)
+    if are_real := has_objects(spark, data_dir, "landing_files"):
+        folder = f"{data_dir}/landing_files"
+        files, split = materialize(list_csv_files(spark, folder)), partial(read_csv_parts, folder=folder)
+    else:
+        files, split = read_with_files(spark, data_dir, "landing_files"), _whole_parts
     if _next_load_no(lake) == 1:
-        is_early = F.col("landed_at") < F.lit(cut_off).cast("timestamp_ntz")
-        early = read_with_files(spark, data_dir, "landing_files").where(is_early)
-        load_counted(early, categories, lake, regions)
-    load_no = _next_load_no(lake)
-    with unread_input(ledger, data_dir, "landing_files", load_name(load_no)) as files:
-        if load_no == 2 or not ledger.unseen_keys(files, load_name(load_no)).isEmpty():
-            load_counted(files, categories, lake, regions)
+        early = files.where(F.col("landed_at") < F.lit(cut_off).cast("timestamp_ntz"))
+        load_counted(early, categories, lake, regions, split)
+    load_id = load_name(_next_load_no(lake))
+    # The keys of real files come from their listing, so those need no bookmarks to stay closed.
+    with nullcontext(files) if are_real else unread_input(ledger, data_dir, "landing_files", load_id) as rest:
+        if load_id == load_name(2) or not ledger.unseen_keys(rest, load_id).isEmpty():
+            load_counted(rest, categories, lake, regions, split)
     return _control_table(lake).read().drop(LOAD_ID)
