@@ -6,9 +6,11 @@ from tests.building import raw_row, snapshot
 from tests.comparing import assert_same_rows, duckdb_rows, local, rows_of
 from tests.stopping import stopping_at
 from trendlake.definitions import sql_definitions
+from trendlake.plans.publishing import write_with_modes
 from trendlake.plans.releasing import publish_checked_release, released_statistics, restore_release
 from trendlake.sources import catalog
-from trendlake.sources.releases import ReleasedTable
+from trendlake.sources.releases import LAYER, ReleasedTable
+from trendlake.sources.storage import Storage
 
 # The videos that readers see on each day of January, in the two releases.
 FIRST = {1: "a", 2: "ab", 3: "a", 4: "a"}
@@ -90,3 +92,60 @@ def test_a_release_that_contradicts_the_table_does_not_count(spark, lake):
     with pytest.raises(TypeError, match="is int, not string"):
         table.publish(2, first, rows.withColumn("n", rows.part).schema)
     assert table.releases() == [1] and table.read().collect() == rows.collect()
+
+
+def videos(spark, *rows: tuple[str | None, str]):
+    return spark.createDataFrame(list(rows), "region string, video_id string")
+
+
+def by_region(table: ReleasedTable, spark) -> dict[str | None, str]:
+    joined = "array_join(sort_array(collect_list(video_id)), '')"
+    return dict(spark.sql(f"SELECT region, {joined} FROM {table.name} GROUP BY 1").collect())
+
+
+def test_every_mode_shows_each_region_as_some_release_had_it(spark, lake, monkeypatch):
+    table, views = ReleasedTable(lake, "released_statistics", ["region", LAYER]), []
+    table.write(videos(spark, ("us", "a"), ("gb", "b"), (None, "c")))
+    files = data_files(lake)
+
+    def watch(step: str) -> None:
+        change = getattr(catalog, step)
+
+        def watched(*arguments):
+            change(*arguments)
+            views.append(by_region(table, spark))
+
+        monkeypatch.setattr(catalog, step, watched)
+
+    for step in ("add_partitions_at", "change_partitions", "point_partition_at"):
+        watch(step)
+    table.write(videos(spark, ("us", "a"), ("", "d"), ("ca", "e")))
+    appended = views[-1]
+    assert appended == {"us": "aa", "gb": "b", None: "cd", "ca": "e"}
+    table.write(videos(spark, ("us", "x"), (None, "y")), "overwrite_partitions")
+    assert views[-1] == {"us": "x", "gb": "b", None: "y", "ca": "e"}
+    table.restore(2)
+    assert views[-1] == appended
+    table.write(videos(spark, ("us", "z")), "overwrite")
+    assert views[-1] == {"us": "z"}
+    assert {view["us"] for view in views} == {"a", "aa", "x", "z"}
+    assert files.items() < data_files(lake).items()
+
+
+@pytest.mark.parametrize(("owner", "step"), [(ReleasedTable, "_go_live"), (catalog, "add_partitions_at")])
+def test_a_numbered_append_counts_once_wherever_it_stops(spark, lake, owner, step):
+    table = ReleasedTable(lake, "t", [LAYER])
+    table.write(videos(spark, ("us", "a")))
+    with stopping_at(owner, step):
+        table.write(videos(spark, ("us", "b")), release=2)
+    for _ in range(2):
+        table.write(videos(spark, ("us", "b")), release=2)
+    assert by_region(table, spark) == {"us": "ab"}
+    assert table.write(videos(spark), "overwrite_partitions").count() == 2
+    assert table.write(videos(spark), "overwrite").count() == 0
+
+
+def test_writing_in_each_mode_renames_nothing(spark, odd_data, monkeypatch):
+    monkeypatch.delattr(Storage, "move")
+    expected = duckdb_rows(sql_definitions()["write_with_modes"], odd_data)
+    assert_same_rows(rows_of(write_with_modes(spark, odd_data)), expected)

@@ -12,13 +12,14 @@ from trendlake.sources.clustering import Clustering
 from trendlake.sources.formats import PARQUET
 from trendlake.sources.inputs import read_input
 from trendlake.sources.lake import Lake
+from trendlake.sources.releases import LAYER, ReleasedTable
 from trendlake.sources.table import WRITE_MODES, Table, check_write_mode
 
 # How many bytes of small files compaction puts into one new file.
 COMPACTED_FILE_BYTES = 256 << 20
 
 
-def write_batch(existing: DataFrame, batch: DataFrame, target: Table, mode: str) -> DataFrame:
+def write_batch(existing: DataFrame, batch: DataFrame, target: ReleasedTable, mode: str) -> DataFrame:
     """Store `existing`, write `batch` onto it in `mode`, and count what is left of each."""
     target.write(existing.withColumn("is_new", F.lit(False)), "overwrite", rebalance=False)
     written = target.write(batch.withColumn("is_new", F.lit(True)), mode)
@@ -33,16 +34,17 @@ def write_batch(existing: DataFrame, batch: DataFrame, target: Table, mode: str)
 def write_with_modes(
     spark: SparkSession, data_dir: str, lake: Lake | None = None, modes: Sequence[str] = WRITE_MODES
 ) -> DataFrame:
-    """Write the newly landed rows onto a copy of the history in each mode, and count the result."""
+    """Write the newly landed rows onto a copy of the history in each mode, and count the result.
+
+    Each write is a release: no folder is renamed, readers never miss a region, and it can be undone.
+    """
     for mode in modes:
         check_write_mode(mode)
     lake = lake or Lake.scratch(spark)
     history = read_input(spark, data_dir, "video_statistics")
     batch = as_history(select_regions(read_input(spark, data_dir, "raw_statistics")))
-    writes = (
-        partial(write_batch, history, batch, lake.table(f"statistics_{mode}", ["region"]), mode)
-        for mode in modes
-    )
+    targets = {mode: ReleasedTable(lake, f"statistics_after_{mode}", ["region", LAYER]) for mode in modes}
+    writes = (partial(write_batch, history, batch, target, mode) for mode, target in targets.items())
     return reduce(DataFrame.unionByName, run_together(spark, *writes))
 
 

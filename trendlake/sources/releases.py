@@ -12,7 +12,7 @@ whole, old or new, and can go on reading what they have begun. Earlier releases
 
 import json
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -21,15 +21,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from trendlake.functions.keys import file_key
-from trendlake.session import session_setting
+from trendlake.session import broadcast_if_few, session_setting
 from trendlake.sources import catalog
 from trendlake.sources.formats import PARQUET
 from trendlake.sources.lake import Lake
 from trendlake.sources.storage import Storage
+from trendlake.sources.table import check_write_mode
 
 # The column that names the folder of a row or of a partition, relative to `data`.
 FOLDER = "folder"
 
+# The last partition column of a table that can be appended to: 0 for a partition's first rows, then 1, 2...
+LAYER = "layer"
+
 # The table property that counts the log entries which the catalog has caught up with.
 _APPLIED = "trendlake.appliedEntries"
 
@@ -48,6 +52,10 @@ def many_small_partitions(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+def _parent(partition: str) -> str:
+    return partition.rpartition("/")[0]
+
+
 class _Entry(NamedTuple):
     release: int
     manifest: str
@@ -65,11 +73,45 @@ class ReleasedTable:
         """The releases in the order in which they were put live; the last is live now."""
         return [entry.release for entry in self._log()]
 
-    def stage(self, rows: DataFrame) -> DataFrame:
+    def write(
+        self, rows: DataFrame, mode: str = "append", *, release: int | None = None, rebalance: bool = True
+    ) -> DataFrame:
+        """Publish rows in a mode of `Table.write`, and return all live rows. No stored row is read or moved.
+
+        The last partition column must be `layer`. An append puts a layer on each partition that it touches,
+        and the other modes take the place of a partition's first. Meanwhile readers find each partition as
+        some release had it. A write that names its `release` can be repeated after a stop and counts once.
+        Columns may be added, but keep their types.
+        """
+        check_write_mode(mode)
+        if self.partition_by[-1:] != (LAYER,):
+            raise ValueError(f"{self.name} is not partitioned by {LAYER}")
+        earlier = self.releases()
+        if release in earlier:
+            return self.read()
+        live = self.manifest(earlier[-1]) if earlier and mode != "overwrite" else None
+        # As a struct, so that null values meet in a join; the constant serves a table with only layers.
+        partition = F.struct(F.lit(0), *self.partition_by[:-1]).alias("_partition")
+        rows = self._restored(rows.withColumn(LAYER, F.lit(0)))
+        if live is not None and mode == "append":
+            tops = broadcast_if_few(live.groupBy(partition).agg(F.max(LAYER).alias("_top")))
+            stacked = rows.select("*", partition).join(tops, "_partition", "left")
+            rows = stacked.withColumn(LAYER, F.coalesce(F.col("_top") + 1, LAYER)).drop("_partition", "_top")
+        folders = self.stage(rows, rebalance).groupBy(*self.partition_by, FOLDER)
+        manifest = folders.agg(F.count("*").alias("n_rows"))
+        if live is not None:
+            if mode == "overwrite_partitions":
+                live = live.select("*", partition).join(manifest.select(partition), "_partition", "anti")
+            manifest = manifest.union(live.select(*manifest.columns))
+        self.publish(max(earlier, default=0) + 1 if release is None else release, manifest, rows.schema)
+        return self.read()
+
+    def stage(self, rows: DataFrame, rebalance: bool = True) -> DataFrame:
         """Write rows where no reader sees them, and return them as read back, each with its `folder`."""
         path = f"{self._path}/data/{uuid4().hex}"
-        with many_small_partitions(self._spark):
-            rows.hint("rebalance", *self.partition_by).write.partitionBy(*self.partition_by).parquet(path)
+        with many_small_partitions(self._spark) if rebalance else nullcontext():
+            placed = rows.hint("rebalance", *self.partition_by) if rebalance else rows
+            placed.write.partitionBy(*self.partition_by).parquet(path)
             staged = self._spark.read.schema(rows.schema).parquet(path)
         folder = F.regexp_replace(file_key(f"{self._path}/data"), r"/[^/]*\z", "")
         return self._restored(staged.withColumn(FOLDER, folder))
@@ -158,13 +200,16 @@ class ReleasedTable:
             catalog.add_new_columns(spark, name, self._schema(entry))
         else:
             catalog.create_table(spark, name, self._path, self._schema(entry), self.partition_by, PARQUET)
-        new = {key: path for key, path in wanted.items() if not earlier or key not in earlier[0]}
-        catalog.add_partitions_at(spark, name, new if len(earlier) < 2 else wanted)
-        for partition, path in wanted.items():
-            if any(locations.get(partition, path) != path for locations in earlier):
-                catalog.point_partition_at(spark, name, partition, path)
+        new = [key for key in wanted if len(earlier) != 1 or key not in earlier[0]]
+        moved = {key for key, path in wanted.items() if any(old.get(key, path) != path for old in earlier)}
+        # Upper layers go before the first one changes and come after it, so that releases are never mixed.
+        changing = set(map(_parent, moved))
+        later = {key: wanted[key] for key in new if _parent(key) in changing and key not in moved}
+        catalog.add_partitions_at(spark, name, {key: wanted[key] for key in new if key not in later})
         catalog.change_partitions(spark, name, (), set().union(*earlier) - set(wanted))
-        spark.catalog.refreshTable(name)
+        for key in sorted(moved):
+            catalog.point_partition_at(spark, name, key, wanted[key])
+        catalog.add_partitions_at(spark, name, later)
 
     def _restored(self, rows: DataFrame) -> DataFrame:
         # Spark stores '' in the folder meant for null and reads it back as null.
