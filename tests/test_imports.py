@@ -12,10 +12,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.building import csv_text, landed_file
-from tests.comparing import rows_of
+from tests.comparing import assert_same_rows, rows_of
 from tests.test_landing import damaged_files, write_files
 from trendlake.operators.csv_files import all_records, split_files
 from trendlake.plans.imports import DUMP_TYPES, import_history_dump, import_response_log
+from trendlake.plans.landing import audit_files, audit_folder
 from trendlake.session import session_setting
 from trendlake.sources.executor_files import list_files
 from trendlake.sources.json_lines import read_json_lines
@@ -64,6 +65,29 @@ def test_compressed_files_give_the_records_of_plain_ones(spark, tmp_path, range_
     assert len(found["csv"]) > 50 and found == dict.fromkeys(endings, found["csv"])
 
 
+@pytest.mark.parametrize("range_bytes", [9, 1 << 20])
+def test_real_files_are_audited_like_their_texts_wherever_they_are_cut(spark, tmp_path, range_bytes):
+    pick, pieces = random.Random(range_bytes), ['"', '"', '""', ",", ",", "\n", "\r\n", "\r", "views", "é"]
+    soups = ["".join(pick.choices(pieces, k=pick.randrange(25))) for _ in range(200)]
+    alike = ["title\na\nb\n", "title\nb\na\n", "title\na\n\nb\n"]
+    texts = [*alike, "", "\r\n\n", "title,views", 'title,"a\nb",views,"tags\nx""y\n', *soups]
+    texts += [file["csv_text"] for file in damaged_files()[:20]]
+    files = {f"{number}.csv": text for number, text in enumerate(texts)}
+    for ending in ("csv", "csv.gz", "csv.zst"):
+        files |= {f"again/_{number}:00.{ending}": text for number, text in enumerate(texts[:10] + texts[-5:])}
+    (tmp_path / "again").mkdir()
+    for key, text in files.items():
+        with pa.output_stream(str(tmp_path / key)) as file:
+            file.write(text.encode())
+    expected = rows_of(audit_files(spark.createDataFrame(list(files.items()), ["object_key", "csv_text"])))
+    assert sum(row["copy_of"] is not None for row in expected) >= 9
+    assert_same_rows(rows_of(audit_folder(spark, str(tmp_path), range_bytes)), expected)
+
+
+def test_an_empty_folder_has_nothing_to_audit(spark, tmp_path):
+    assert audit_folder(spark, str(tmp_path)).collect() == []
+
+
 def test_a_compressed_dump_is_imported_unless_it_is_cut_off(spark, tmp_path, lake):
     text = csv_text(["region", "views"], *(["us", views] for views in range(5_000))).encode()
     # Tools that compress in parallel write several members.

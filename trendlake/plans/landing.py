@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendlake.functions.csv import csv_fields, is_whole_record
@@ -12,10 +12,10 @@ from trendlake.operators.joins import join_per_key
 from trendlake.plans.cleansing import cleanse
 from trendlake.plans.extraction import with_empty_text
 from trendlake.schemas import CLEANSED_REGIONS, CLEANSED_TYPES, LANDING_COLUMNS
-from trendlake.session import fill_cores, materialize
-from trendlake.sources.inputs import has_objects, read_documents, read_with_empty_files
+from trendlake.session import Steps, materialize
+from trendlake.sources.inputs import has_objects, read_documents
 from trendlake.sources.lake import Lake
-from trendlake.sources.large_csv import list_csv_files, read_csv_parts
+from trendlake.sources.large_csv import RANGE_BYTES, identify_files, list_csv_files, read_csv_parts
 from trendlake.sources.routed import ROUTE, Route, write_routed
 
 
@@ -55,9 +55,13 @@ def landing_csv_to_parquet(
     return convert_files(split, lake)
 
 
-def audit_files(files: DataFrame) -> DataFrame:
-    """Per file: how its header compares with the layout, its records, and which file it repeats."""
-    digested = files.select("object_key", "csv_text", F.sha2("csv_text", 256).alias("digest"))
+def _record_counts() -> dict[str, Column]:
+    good = F.filter("records", lambda record: is_whole_record(csv_fields(record), F.size("header")))
+    return {"n_good": F.size(good).cast("bigint"), "n_records": F.size("records")}
+
+
+def _findings(files: DataFrame) -> DataFrame:
+    """Judge files by their `header`, `digest`, `n_good` and `n_records`."""
     header, expected = F.col("header"), F.lit(list(LANDING_COLUMNS))
     n_missing = F.size(F.array_except(expected, header))
     status = (
@@ -66,15 +70,14 @@ def audit_files(files: DataFrame) -> DataFrame:
         .when((n_missing == 0) & (F.size(header) == len(LANDING_COLUMNS)), "reordered")
         .otherwise("different")
     )
-    good = F.filter("records", lambda record: is_whole_record(csv_fields(record), F.size(header)))
-    described = split_files(digested).select(
+    described = files.select(
         "object_key",
         "digest",
         status.alias("header_status"),
         n_missing.alias("n_missing"),
         F.size(F.filter(header, lambda name: ~name.isin(*LANDING_COLUMNS))).alias("n_unknown"),
-        F.size(good).cast("bigint").alias("n_good"),
-        F.size("records").alias("n_records"),
+        "n_good",
+        "n_records",
     )
 
     # Stored, so that finding the copies moves one short row per file and reads no text again.
@@ -97,6 +100,31 @@ def audit_files(files: DataFrame) -> DataFrame:
     )
 
 
+def audit_files(files: DataFrame) -> DataFrame:
+    """Per file: how its header compares with the layout, its records, and which file it repeats."""
+    digested = files.select("object_key", "csv_text", F.sha2("csv_text", 256).alias("digest"))
+    return _findings(split_files(digested).withColumns(_record_counts()))
+
+
+def audit_folder(spark: SparkSession, folder: str, range_bytes: int = RANGE_BYTES) -> DataFrame:
+    """The same audit of real files, read in byte ranges, so that they may be of any size.
+
+    A compressed file counts by its content, so it can be a copy of a plain one.
+    """
+    with Steps() as steps:
+        files = steps.store(list_csv_files(spark, folder))
+        parts = read_csv_parts(files, folder, range_bytes).where(~F.col("is_continued"))
+        sums = (F.sum(value).alias(name) for name, value in _record_counts().items())
+        counts = parts.groupBy("object_key").agg(*sums)
+        contents = identify_files(files, folder, range_bytes)
+        found = files.join(contents, "object_key", "left").join(counts, "object_key", "left").fillna(0)
+        header = F.coalesce("header", F.array().cast("array<string>"))
+        n_records = F.when(F.col("is_all_header"), 0).otherwise(F.col("n_records"))
+        return _findings(found.withColumns({"header": header, "n_records": n_records}))
+
+
 def audit_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every landed file against the 16-column layout; find broken, empty and re-sent ones."""
-    return audit_files(fill_cores(read_with_empty_files(spark, data_dir, "landing_files")))
+    if has_objects(spark, data_dir, "landing_files"):
+        return audit_folder(spark, f"{data_dir}/landing_files")
+    return audit_files(read_documents(spark, data_dir, "landing_files"))

@@ -15,21 +15,22 @@ A compressed file cannot be entered in the middle. One task streams through it t
 passes, and holds no more of it at a time.
 """
 
+import hashlib
 import io
 import re
 from collections.abc import Callable, Iterator
 from functools import cache, partial
-from itertools import pairwise
+from itertools import count, pairwise
 from typing import BinaryIO, NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from trendlake.functions.csv import csv_header
+from trendlake.functions.csv import csv_fields, csv_header, is_whole_record
 from trendlake.session import materialize, ship_library
 from trendlake.sources.executor_files import file_system, list_files
 from trendlake.sources.storage import Storage
@@ -70,6 +71,9 @@ _PART = pa.schema(
         "records": pa.list_(pa.string()),
     }
 )
+_BLOCK = pa.schema(
+    {"object_key": pa.string(), "start": pa.int64(), "digest": pa.string(), "header": pa.string()}
+)
 
 
 class _Lines(NamedTuple):
@@ -192,6 +196,34 @@ def _streamed_parts(open_file: _Opener, step: int) -> Iterator[dict]:
             yield _unclosed_part(content, start, start > bounds[-1])
 
 
+def _first_record(open_file: _Opener) -> str | None:
+    """A file's header, if it has one. One with an unclosed quote ends with the line in which that opens."""
+    start, end, position, is_inside = 0, 0, 0, False
+    with open_file() as file:
+        for line in file:
+            position += len(line)
+            if not is_inside and not _record_text(line):
+                start = position
+            elif not is_inside or _QUOTE in line.replace(b'""', b""):
+                end, is_inside = position, not _Lines.of(line).record_ends(is_inside)
+                if not is_inside:
+                    break
+    with open_file() as file:
+        return _record_text(file.read(end)[start:]) or None
+
+
+def _blocks(open_file: _Opener, start: int | None, step: int) -> Iterator[dict]:
+    """Digest the block at `start`, or without one every block of a stream. The first brings the header."""
+    with open_file() as file:
+        if start:
+            file.seek(start)
+        for offset in count(0, step) if start is None else [start]:
+            if not (content := file.read(step)):
+                return
+            header = None if offset else _first_record(open_file)
+            yield {"start": offset, "digest": hashlib.sha256(content).hexdigest(), "header": header}
+
+
 def _open(system: fs.FileSystem, path: str) -> BinaryIO:
     open_raw = system.open_input_stream if re.search(rf"{_COMPRESSED}\Z", path) else system.open_input_file
     return io.BufferedReader(open_raw(path), 1 << 16)
@@ -212,6 +244,14 @@ def _read_pieces(
     return pieces.repartition(n_tasks, *pieces.columns).mapInArrow(read_all, from_arrow_schema(layout))
 
 
+def _is_compressed() -> Column:
+    return F.col("object_key").rlike(rf"{_COMPRESSED}\z")
+
+
+def _n_tasks(spark: SparkSession, n_bytes: int) -> int:
+    return max(spark.sparkContext.defaultParallelism, n_bytes // (_RANGES_PER_TASK * RANGE_BYTES))
+
+
 def _spans(summaries: DataFrame) -> DataFrame:
     """The prefix scan. Each range takes the records that end in it, and its share of one that never ends."""
     whole_file = Window.partitionBy("object_key")
@@ -248,9 +288,9 @@ def read_csv_parts(files: DataFrame, folder: str, range_bytes: int = RANGE_BYTES
     `is_continued`. Files that end in .gz, .bz2 or .zst are inflated, and their offsets count inflated bytes.
     """
     spark, files = files.sparkSession, materialize(files.where(F.col("n_bytes") > 0))
-    is_compressed = F.col("object_key").rlike(rf"{_COMPRESSED}\z")
+    is_compressed = _is_compressed()
     n_bytes, n_compressed = (n or 0 for n in files.agg(F.sum("n_bytes"), F.count_if(is_compressed)).first())
-    n_tasks = max(spark.sparkContext.defaultParallelism, n_bytes // (_RANGES_PER_TASK * RANGE_BYTES))
+    n_tasks = _n_tasks(spark, n_bytes)
     step = min(range_bytes, max(n_bytes // (_RANGES_PER_TASK * n_tasks), _MIN_RANGE_BYTES))
     starts = F.explode(F.sequence(F.lit(0), F.col("n_bytes") - 1, F.lit(step)))
     ranges = files.where(~is_compressed).withColumn("start", starts).select(
@@ -264,3 +304,27 @@ def read_csv_parts(files: DataFrame, folder: str, range_bytes: int = RANGE_BYTES
         streams = files.where(is_compressed).select("object_key", F.lit(step).alias("step"))
         parts = parts.union(_read_pieces(streams, root, n_tasks, _streamed_parts, _PART))
     return parts.withColumn("header", csv_header(F.col("header")))
+
+
+def identify_files(files: DataFrame, folder: str, block_bytes: int = RANGE_BYTES) -> DataFrame:
+    """The `header` names of each listed file with any content, and a `digest` that equal contents share.
+
+    Blocks are hashed by many tasks, and the digest is the SHA-256 of their hashes in order. So it depends
+    on `block_bytes`, but not on whether or how a file is compressed. A file `is_all_header` if its header
+    opens a quote that is never closed.
+    """
+    spark, files = files.sparkSession, files.where(F.col("n_bytes") > 0)
+    starts = F.when(~_is_compressed(), F.sequence(F.lit(0), F.col("n_bytes") - 1, F.lit(block_bytes)))
+    pieces = files.select("object_key", F.explode_outer(starts).alias("start"))
+    n_tasks = _n_tasks(spark, files.agg(F.sum("n_bytes")).first()[0] or 0)
+    ship_library(spark)
+    root = Storage(spark, folder).qualified_root()
+    blocks = _read_pieces(pieces, root, n_tasks, partial(_blocks, step=block_bytes), _BLOCK)
+    in_order = F.sort_array(F.collect_list(F.struct("start", "digest")))["digest"]
+    first = F.max("header")
+    is_closed = is_whole_record(csv_fields(first), F.size(csv_header(first)))
+    return blocks.groupBy("object_key").agg(
+        csv_header(first).alias("header"),
+        (first.isNotNull() & ~is_closed).alias("is_all_header"),
+        F.sha2(F.array_join(in_order, ""), 256).alias("digest"),
+    )
