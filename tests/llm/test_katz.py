@@ -10,9 +10,10 @@ import pytest
 
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpus import odd_rows, words_of
+from trendlake.llm.batches import map_batches
 from trendlake.llm.katz import score_texts, tasks_by_shard, train_katz
 from trendlake.llm.katz_storage import load_katz, save_katz
-from trendlake.llm.shards import pack, unpack
+from trendlake.llm.shards import BLOCK_SCHEMA, Routes, pack, unpack
 
 END, UNKNOWN = "", " "
 
@@ -141,6 +142,30 @@ def test_a_shard_gets_more_tasks_the_more_is_asked_of_it_and_scores_stay_the_sam
     assert_same_rows(rows_of(found.drop("perplexity")), [plain.row(*row) for row in scored])
 
 
+def test_scores_stay_the_same_when_counts_and_tokens_go_through_relays(documents):
+    training, scored = [*zipf_texts(1, 70), None], [*enumerate(zipf_texts(2, 60)), (None, None), (0, "new")]
+    sizes = {"head_words": 12, "head_pairs": 6, "tokens_per_shard": 150}
+    model = train_katz(documents(training), direct_shards=1, **sizes)
+    found, plain = score_texts(documents(scored), model, direct_shards=1), PlainKatz(training, 2)
+    assert model.n_shards > 4
+    assert_same_rows(rows_of(found.drop("perplexity")), [plain.row(*row) for row in scored])
+
+
+def test_relays_deliver_every_row_while_a_sender_makes_few_blocks(spark):
+    n_senders, n_rows, routes = 9, 600, Routes(30, direct_shards=8)
+
+    def send(batches):
+        for sender in (number for batch in batches for number in batch["id"].to_pylist()):
+            values = np.arange(n_rows) + sender * n_rows
+            yield routes.send(values % routes.n_shards, [values], kind=2)
+
+    sent = map_batches(spark.range(0, n_senders, 1, n_senders), send, BLOCK_SCHEMA)
+    assert sent.count() == n_senders * 5
+    blocks = routes.deliver(sent).collect()
+    arrived = sorted((value, shard, kind) for shard, kind, block in blocks for value in unpack(block)[0])
+    assert arrived == [(value, value % 30, 2) for value in range(n_senders * n_rows)]
+
+
 def test_blocks_keep_every_bit():
     integers, doubles = np.array([0, -1, 2**63 - 1]), np.array([0.1, -0.0, np.inf])
     first, second = unpack(pack([integers, doubles]))

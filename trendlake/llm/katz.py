@@ -30,7 +30,7 @@ from trendlake.llm.batches import map_batches, text_slices, whole_text
 from trendlake.llm.katz_math import Unigrams, context_logs, freed_by_discounts, freed_from
 from trendlake.llm.katz_orders import factor_terms, train_factors
 from trendlake.llm.ngrams import Head, PairCounts, counts_of_words, hashed_tokens
-from trendlake.llm.shards import BLOCK_SCHEMA, block_rows, by_shard, pack, scatter, shard_blocks, unpack
+from trendlake.llm.shards import BLOCK_SCHEMA, DIRECT_SHARDS, Routes, block_rows, pack, shard_blocks, unpack
 from trendlake.operators.joins import join_per_key
 from trendlake.session import Steps, broadcast_if_few, materialize
 
@@ -132,12 +132,12 @@ def _head_and_unigrams(texts: DataFrame, head_words: int) -> tuple[Head, Unigram
 
 
 def _count_pairs(
-    head: Broadcast, n_shards: int, batches: Iterator[pa.RecordBatch]
+    head: Broadcast, routes: Routes, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches):
         contexts, words, _ = head.value.pairs(batch["text"])
         counted = PairCounts.summed(contexts, words, np.ones(len(words), np.int64))
-        yield scatter(_pair_shards(*counted[:2], n_shards), counted)
+        yield routes.send(_pair_shards(*counted[:2], routes.n_shards), counted)
 
 
 def _merge_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -167,13 +167,13 @@ def _summed_by(ids: np.ndarray, values: Iterable[np.ndarray]) -> list[np.ndarray
 
 
 def _context_parts(
-    head: Broadcast, unigrams: Unigrams, freed: np.ndarray, n_shards: int, batches: Iterator[pa.RecordBatch]
+    head: Broadcast, unigrams: Unigrams, freed: np.ndarray, routes: Routes, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """What each shard of pairs adds to its contexts' total, freed and lower-order mass."""
     for contexts, words, counts in _stored_pairs(batches):
         word_counts = counts_of_words(words, *PairCounts(contexts, words, counts).word_counts(head.value))
         parts = _summed_by(contexts, (counts, freed_from(counts, freed), unigrams.chances(word_counts)))
-        yield scatter(_shard_of(parts[0], n_shards), parts)
+        yield routes.send(_shard_of(parts[0], routes.n_shards), parts)
 
 
 def _merge_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -196,13 +196,14 @@ def train_katz(
     head_words: int = 1 << 20,
     head_pairs: int = 1 << 19,
     tokens_per_shard: int = 4_000_000,
+    direct_shards: int = DIRECT_SHARDS,
     text_column: str = "text",
 ) -> KatzModel:
     """Count all n-grams of up to `order` words in all texts. No count is pruned.
 
     A to Z are lower-cased, words end at ASCII white space, and each text has one more token, its
-    end; a null text has only that. The three sizes decide where counts are kept and change no score.
-    A model of no rows gives every token the probability 1, as the unknown word.
+    end; a null text has only that. The four sizes decide where counts are kept and how they get there,
+    and change no score. A model of no rows gives every token the probability 1, as the unknown word.
 
     Pairs travel as compressed blocks, and longer n-grams as rows, which cost several times as much.
     """
@@ -212,14 +213,15 @@ def train_katz(
     texts = docs.select(whole_text(text_column).alias("text"))
     head, unigrams = _head_and_unigrams(texts, head_words)
     n_shards, shared_head = unigrams.n_tokens // tokens_per_shard + 1, broadcast(head)
+    routes = Routes(n_shards, direct_shards)
 
-    counted = map_batches(texts, partial(_count_pairs, shared_head, n_shards), BLOCK_SCHEMA)
-    pairs = materialize(map_batches(by_shard(counted, n_shards), _merge_pairs, _PAIR_TABLE))
+    counted = map_batches(texts, partial(_count_pairs, shared_head, routes), BLOCK_SCHEMA)
+    pairs = materialize(map_batches(routes.deliver(counted), _merge_pairs, _PAIR_TABLE))
     histogram = dict(pairs.select(F.inline("histogram")).groupBy("count").sum("n_pairs").collect())
     pairs, freed = pairs.drop("histogram"), freed_by_discounts(histogram)
 
-    parts = map_batches(pairs, partial(_context_parts, shared_head, unigrams, freed, n_shards), BLOCK_SCHEMA)
-    contexts = materialize(map_batches(by_shard(parts, n_shards), _merge_contexts, _CONTEXT_TABLE))
+    parts = map_batches(pairs, partial(_context_parts, shared_head, unigrams, freed, routes), BLOCK_SCHEMA)
+    contexts = materialize(map_batches(routes.deliver(parts), _merge_contexts, _CONTEXT_TABLE))
 
     of_head = contexts.where(F.col("context") >= 0).toArrow().sort_by("context")
     common_pairs = partial(_common_pairs, _least_kept_count(histogram, head_pairs))
@@ -274,7 +276,7 @@ def _copied_pairs(model: KatzModel, n_tasks: np.ndarray) -> DataFrame:
 
 
 def _occurrences(
-    head: Broadcast, shared: Broadcast, n_tasks: np.ndarray, batches: Iterator[pa.RecordBatch]
+    head: Broadcast, shared: Broadcast, n_tasks: np.ndarray, routes: Routes, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Score what the common parts of the model can, and send the other tokens to their shards."""
     common, first_tasks = shared.value, offsets_of(n_tasks)
@@ -297,7 +299,7 @@ def _occurrences(
         sent = (keys[owners_of(lengths)[~here]], contexts[~here], words[~here])
         shards = _pair_shards(*sent[1:], len(n_tasks))
         turns = (first_turn + sent[0] % _COPIES_PER_SENDER) % n_tasks[shards]
-        yield scatter(first_tasks[shards] + turns, sent, _OCCURRENCES)
+        yield routes.send(first_tasks[shards] + turns, sent, _OCCURRENCES)
 
 
 def _terms(keys: np.ndarray, **given: np.ndarray) -> pa.RecordBatch:
@@ -351,6 +353,7 @@ def score_texts(
     model: KatzModel,
     *,
     lookups_per_task: int = 8_000_000,
+    direct_shards: int = DIRECT_SHARDS,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
@@ -365,11 +368,12 @@ def score_texts(
     text = whole_text(text_column)
     texts = docs.select(column(id_column).alias("doc_id"), F.xxhash64(text).alias("key"), text.alias("text"))
     n_tasks = tasks_by_shard(texts, model, lookups_per_task)
+    routes = Routes(int(n_tasks.sum()), direct_shards)
     sent = map_batches(
-        texts.drop("doc_id"), partial(_occurrences, model.head, model.common, n_tasks), BLOCK_SCHEMA
+        texts.drop("doc_id"), partial(_occurrences, model.head, model.common, n_tasks, routes), BLOCK_SCHEMA
     )
     schema = ", ".join(f"{name} {'double' if name.endswith('score') else 'long'}" for name in _TERMS)
-    shards = by_shard(_copied_pairs(model, n_tasks).unionByName(sent), int(n_tasks.sum()))
+    shards = routes.deliver(sent, _copied_pairs(model, n_tasks))
     terms = materialize(
         map_batches(shards, partial(_score_shard, model.head, model.common), schema), compression="zstd"
     )

@@ -2,21 +2,30 @@
 
 A corpus has hundreds of n-grams per document. As Spark rows, each would cost several times the text
 that it stands for, in bytes and in time. Here a task sends one block to each shard instead.
+
+With very many shards those blocks would shrink to single rows again, so `Routes` sends them in two hops.
 """
 
+import math
 from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass
 from itertools import groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendlake.llm.arrays import offsets_of
+from trendlake.llm.batches import map_batches
 
 BLOCK_SCHEMA = "shard int, kind int, block binary"
 
+# Up to this many shards, blocks are large enough to go straight to them.
+DIRECT_SHARDS = 2_048
+
 _MAX_TASKS = 50_000
 _CODEC = pa.Codec("zstd", 1)
 
@@ -90,3 +99,40 @@ def shard_blocks(
 
     rows = (row for batch in batches for row in batch.to_pylist())
     return ((shard, by_kind(own)) for shard, own in groupby(rows, itemgetter("shard")))
+
+
+@dataclass(frozen=True)
+class Routes:
+    """How rows reach their shards: directly, or through relays if there are more than `direct_shards`.
+
+    The shards are then laid out as a square, with a relay in the place of each. A sender makes one block
+    per line of the square and addresses it to the relay in its own column. That puts the rows of many
+    senders together and deals them out along its line. Both make blocks for only the root of the number
+    of shards, and a relay gets about as many rows as a shard. The same rows arrive either way.
+    """
+
+    n_shards: int
+    direct_shards: int = DIRECT_SHARDS
+
+    def send(self, shards: np.ndarray, columns: Sequence[np.ndarray], kind: int = 0) -> pa.RecordBatch:
+        """Within a task: the blocks for some rows. Those for a relay have their kind's bits inverted."""
+        if self.n_shards <= self.direct_shards:
+            return scatter(shards, columns, kind)
+        width = math.isqrt(self.n_shards - 1) + 1
+        relays = shards // width * width + TaskContext.get().partitionId() % width
+        return scatter(relays, [shards.astype(np.int64), *columns], ~kind)
+
+    def deliver(self, sent: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+        """What tasks have `sent`, and `stored` blocks that name their shards already, laid out `by_shard`."""
+        if self.n_shards > self.direct_shards:
+            sent = map_batches(by_shard(sent, self.n_shards), _relayed, BLOCK_SCHEMA)
+        return by_shard(sent if stored is None else stored.unionByName(sent), self.n_shards)
+
+
+def _relayed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for shard, blocks in shard_blocks(batches):
+        for kind, columns in blocks:
+            if kind < 0:
+                yield scatter(columns[0], columns[1:], ~kind)
+            else:
+                yield block_rows([shard], kind, [pack(columns)])
