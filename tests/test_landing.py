@@ -198,6 +198,17 @@ def test_folders_added_later_become_partitions(spark, inputs, lake):
     assert sorted(row[0] for row in partitions) == ["region=US", "region=us"]
 
 
+def test_real_files_of_any_name_are_registered_without_being_opened(spark, tmp_path, lake):
+    folder = tmp_path / "landing_files"
+    keys = ["us/a.csv", "us/_resent.csv", "us/.b.csv", "us/_old/d.csv", "us/10:00.csv", "gb/e.txt"]
+    files = [landed_file(f"region={key}", "é\n") for key in keys]
+    for some in (files[:2], files):
+        data_dir = write_files(folder, some)
+        spoil_checksum(folder / "region=us/a.csv")
+        regions = register_landing_partitions(spark, data_dir, lake)
+    assert sorted(regions.select("region", "n_files", "n_bytes").collect()) == [("gb", 1, 3), ("us", 5, 15)]
+
+
 def test_real_files_serve_as_input_in_batches_and_streams(spark, inputs):
     inputs.add(arrival_events=[])
     folder = Path(inputs.path) / "landing_files"

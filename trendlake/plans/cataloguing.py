@@ -14,9 +14,8 @@ from trendlake.plans.landing import with_region
 from trendlake.schemas import LANDING_COLUMNS
 from trendlake.session import fill_cores, literal_rows
 from trendlake.sources import catalog
-from trendlake.sources.inputs import read_with_empty_files
 from trendlake.sources.lake import Lake
-from trendlake.sources.landing_area import catalogue_landed_texts
+from trendlake.sources.landing_area import catalogue_landed_texts, list_landed
 from trendlake.sources.ledger import Ledger
 from trendlake.sources.table import LOAD_ID, Table
 
@@ -112,15 +111,8 @@ def register_partitions(files: DataFrame, inventory: Table) -> DataFrame:
     if listed is not None:
         files = with_keys_among(files, files.select("object_key").join(listed, "object_key", "anti"))
     entries = with_region(files).where(F.col("region").isNotNull())
-    listed = inventory.write(
-        entries.select(
-            "object_key",
-            F.octet_length("csv_text").cast("bigint").alias("n_bytes"),
-            key_run_time(F.col("object_key")).alias("run_at"),
-            "landed_at",
-            "region",
-        )
-    )
+    run_at = key_run_time(F.col("object_key")).alias("run_at")
+    listed = inventory.write(entries.select("object_key", "n_bytes", run_at, "landed_at", "region"))
     return listed.groupBy("region").agg(
         F.count("*").alias("n_files"),
         F.sum("n_bytes").alias("n_bytes"),
@@ -136,4 +128,4 @@ def register_landing_partitions(
 ) -> DataFrame:
     """Discover the landing area's region folders, register them and show how fresh each is."""
     inventory = (lake or Lake.scratch(spark)).table("landing_inventory", ["region"])
-    return register_partitions(read_with_empty_files(spark, data_dir, "landing_files"), inventory)
+    return register_partitions(list_landed(spark, data_dir), inventory)

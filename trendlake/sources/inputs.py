@@ -13,7 +13,6 @@ from trendlake.operators.joins import INPUT_FILE, with_keys_among
 from trendlake.schemas import INPUT_SCHEMAS
 from trendlake.session import fill_cores
 from trendlake.sources import catalog
-from trendlake.sources.executor_files import list_files
 from trendlake.sources.lake import Lake
 from trendlake.sources.storage import Storage
 from trendlake.sources.table import Table
@@ -45,16 +44,6 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_SCHEMAS[name]).parquet(input_path(data_dir, name))
 
 
-def read_with_empty_files(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input of objects, including real files of zero bytes, which Spark's readers skip."""
-    objects = read_input(spark, data_dir, name)
-    if not has_objects(spark, data_dir, name):
-        return objects
-    pattern, text_column = OBJECT_INPUTS[name]
-    empty = list_files(spark, f"{data_dir}/{name}", f"[!._]{pattern}").where(F.col("n_bytes") == 0)
-    return objects.unionByName(empty.drop("n_bytes").withColumn(text_column, F.lit("")))
-
-
 def read_documents(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input whose rows are whole responses or files, ready to be parsed on all cores."""
     return fill_cores(read_input(spark, data_dir, name))

@@ -13,6 +13,7 @@ from hashlib import sha256
 from urllib.parse import quote
 
 import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 from pyspark.sql.types import StructType
@@ -24,7 +25,7 @@ from trendlake.session import register_source
 from trendlake.sources import catalog
 from trendlake.sources.executor_files import file_system, files_at, list_files
 from trendlake.sources.formats import FileFormat
-from trendlake.sources.inputs import BINARY_FILE_SCHEMA, has_objects, register_input
+from trendlake.sources.inputs import BINARY_FILE_SCHEMA, has_objects, read_input, register_input
 from trendlake.sources.lake import Lake
 from trendlake.sources.storage import Storage
 
@@ -84,6 +85,18 @@ def _unusual_files_sql(lake: Lake, root: str, region: str) -> str:
     return f"SELECT {quote_text(region)}, object_key, object_key, content FROM {lake.name(name)}"
 
 
+def _listed(spark: SparkSession, folder: str) -> DataFrame:
+    return list_files(spark, folder).where(~F.col("object_key").rlike(_CHECKSUM_KEY))
+
+
+def list_landed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The `object_key`, `landed_at` and `n_bytes` of all that has landed. No real file is opened."""
+    if has_objects(spark, data_dir, "landing_files"):
+        return _listed(spark, f"{data_dir}/landing_files")
+    n_bytes = F.octet_length("csv_text").cast("bigint").alias("n_bytes")
+    return read_input(spark, data_dir, "landing_files").select("object_key", "landed_at", n_bytes)
+
+
 def catalogue_folder(lake: Lake, folder: str) -> str:
     """Register the landing area in `folder`, or refresh it, and return the name of the view of its texts.
 
@@ -96,7 +109,7 @@ def catalogue_folder(lake: Lake, folder: str) -> str:
         schema = StructType.fromDDL(f"{BINARY_FILE_SCHEMA}, region string, folder string")
         catalog.create_table(spark, table, root, schema, ("region", "folder"), FileFormat("binaryFile"))
     key = F.col("object_key")
-    files = list_files(spark, root).where((F.col("n_bytes") > 0) & ~key.rlike(_CHECKSUM_KEY))
+    files = _listed(spark, root).where(F.col("n_bytes") > 0)
     parent = F.when(~key.rlike(_UNUSUAL_KEY), F.regexp_extract(key, "(?s)(.*/)", 1))
     places = files.select(key_region(key), parent).distinct().collect()
     locations = {
