@@ -6,6 +6,7 @@ from pathlib import Path
 from tests.building import NOON, csv_text, document, landed_file, page
 from tests.test_landing import write_files
 from trendlake.plans.control_totals import load_with_control_totals
+from trendlake.plans.run_files import land_run_files
 from trendlake.plans.schedule import scheduled_warehouse_loads
 from trendlake.plans.warehouse import pages_to_warehouse
 from trendlake.sources.bookmarks import unread_input
@@ -52,6 +53,20 @@ def test_a_counted_load_opens_no_old_file(spark, inputs, lake):
     assert [row.views_out for row in totals.where("stage = 'join'").orderBy("load_no").collect()] == [5, 0, 9]
 
 
+def test_landing_reopens_only_the_old_files_of_runs_that_gain_pages(spark, inputs, lake, reopen):
+    def landed(lake, *pages: tuple[int, int]) -> dict[int, int]:
+        if pages:
+            inputs.add(chart_pages=[chart(number) | {"run_id": run_id} for number, run_id in pages])
+        return dict(land_run_files(spark, inputs.path, lake).select("run_id", "n_rows").collect())
+
+    assert landed(lake, (1, 10)) == {10: 1}
+    ruin(inputs.path, "*/*.parquet")
+    assert landed(lake, (2, 20)) == {10: 1, 20: 1}
+    assert landed(reopen(lake), (3, 20), (4, 30)) == {10: 1, 20: 2, 30: 1}
+    ruin(inputs.path, "*/*.parquet")
+    assert landed(reopen(lake)) == {10: 1, 20: 2, 30: 1}
+
+
 def test_a_file_is_read_again_if_it_changes_or_the_scope_does(spark, tmp_path, lake):
     def unread(load_id: str, *scope: str) -> list[str]:
         with unread_input(Ledger(lake, "taken"), str(tmp_path), "landing_files", load_id, scope) as rows:

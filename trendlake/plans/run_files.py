@@ -13,23 +13,28 @@ from pyspark.sql import functions as F
 
 from trendlake.functions.keys import landing_key
 from trendlake.operators.csv_files import bind_records
-from trendlake.operators.joins import join_per_key, with_keys_among
+from trendlake.operators.joins import INPUT_FILE, in_files, join_per_key, with_keys_among
 from trendlake.plans.extraction import LINEAGE_COLUMNS, ItemRule, in_regions, landing_rows
 from trendlake.schemas import EXTRACTED_REGIONS, LANDING_COLUMNS
 from trendlake.session import Steps
+from trendlake.sources.bookmarks import index_input
 from trendlake.sources.inputs import read_with_files
 from trendlake.sources.lake import Lake
 from trendlake.sources.large_csv import read_csv_parts
 from trendlake.sources.named_files import move_named_files, write_named_files
 from trendlake.sources.pages import parse_pages
-from trendlake.sources.table import Table
+from trendlake.sources.table import LOAD_ID, Table
 
 _RUN = ["run_id", "region_code"]
 
 
-def _due_runs(pages: DataFrame, landed: DataFrame | None) -> DataFrame:
-    """The runs that have not landed, or have gained responses since. No body is read to find them."""
-    runs = pages.groupBy(*_RUN).agg(F.max("fetched_at").alias("run_at"), F.count("*").alias("n_responses"))
+def _run_at() -> Column:
+    return F.max("fetched_at").alias("run_at")
+
+
+def _due_runs(contents: DataFrame, landed: DataFrame | None) -> DataFrame:
+    """The runs that have not landed, or have gained responses since."""
+    runs = contents.groupBy(*_RUN).agg(F.max("run_at").alias("run_at"), F.sum("n_rows").alias("n_responses"))
     if landed is None:
         return runs
     known = runs.join(landed.select(*_RUN, F.col("n_responses").alias("n_landed")), _RUN, "left")
@@ -80,20 +85,25 @@ def _write_files(runs: DataFrame, pages: DataFrame, folder: str) -> DataFrame:
     )
 
 
-def land_runs(pages: DataFrame, folder: str, manifest: Table) -> DataFrame:
+def land_runs(pages: DataFrame, folder: str, manifest: Table, contents: DataFrame | None = None) -> DataFrame:
     """Land a file for each run and region that is new or has new responses, and return the whole manifest.
 
+    `contents` gives the `n_rows` and latest `run_at` of each run in each `input_file` of the pages, so that
+    only files with pages of those runs are opened. Without it, the keys of all pages are scanned.
     A file that is superseded is kept below `<folder>_retired`.
     """
+    if contents is None:
+        contents = pages.groupBy(INPUT_FILE, *_RUN).agg(F.count("*").alias("n_rows"), _run_at())
     keys = manifest.beside("keys")
     reserved = keys.stored()
     with Steps() as steps:
-        runs = steps.store(_with_keys(_due_runs(pages, manifest.stored()), reserved))
+        runs = steps.store(_with_keys(_due_runs(contents, manifest.stored()), reserved))
         if manifest.has_files() and runs.isEmpty():
             return manifest.read()
         if reserved is not None:
             _withdraw(runs, reserved, folder, manifest)
         keys.write(runs.select(*_RUN, "object_key"))
+        pages = in_files(pages, contents.join(runs, _RUN, "semi")).drop(INPUT_FILE)
         pages = with_keys_among(pages, runs.select(*_RUN))
         failures = parse_pages(pages).groupBy(*_RUN).agg(F.count_if(~F.col("is_usable")).alias("n_failed"))
         counted = runs.join(failures, _RUN).join(_write_files(runs, pages, folder), "object_key", "left")
@@ -105,6 +115,8 @@ def land_run_files(
 ) -> DataFrame:
     """Land one CSV file per run and region below `landing_files`, and return the manifest of all runs."""
     lake = lake or Lake.scratch(spark)
+    index = lake.table("run_manifest_inputs", [LOAD_ID])
+    contents = in_regions(index_input(index, data_dir, "chart_pages", _RUN, _run_at()), regions)
     pages = in_regions(read_with_files(spark, data_dir, "chart_pages"), regions)
-    manifest = land_runs(pages, f"{lake.root}/landing_files", lake.table("run_manifest"))
+    manifest = land_runs(pages, f"{lake.root}/landing_files", lake.table("run_manifest"), contents)
     return manifest.select("run_id", "region", "run_at", "object_key", "n_failed", "n_rows", "n_videos")

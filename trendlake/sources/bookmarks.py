@@ -3,19 +3,21 @@
 The ledger decides which objects a load takes, but to ask it the load must read their keys, and so
 open every file that ever arrived. A bookmark says that a file has nothing left for the job. It is
 written after the load has finished and only saves work: without it the file is looked at once more.
+
+A job that may have to return to old rows keeps an index of the files instead, which says where they are.
 """
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trendlake.operators.joins import in_files
+from trendlake.operators.joins import INPUT_FILE, in_files
 from trendlake.session import fill_cores
 from trendlake.sources.inputs import list_input, read_input, with_input_file
-from trendlake.sources.ledger import Ledger
-from trendlake.sources.table import LOAD_ID
+from trendlake.sources.ledger import Ledger, next_load_id
+from trendlake.sources.table import LOAD_ID, Table
 
 
 @contextmanager
@@ -40,3 +42,20 @@ def unread_input(
         rows = in_files(rows, files)
     yield fill_cores(rows)
     ledger.bookmarks.add(files, load_id)
+
+
+def index_input(index: Table, data_dir: str, name: str, keys: Sequence[str], *measures: Column) -> DataFrame:
+    """What an input's files hold now: per `input_file` and value of the `keys`, `n_rows` and the `measures`.
+
+    Only files that are new or have changed are opened; the others are known from `index`, a table that is
+    partitioned by load. Files that are gone do not count.
+    """
+    files, known = list_input(index.spark, data_dir, name), index.stored()
+    unread, rows = files, with_input_file(read_input(index.spark, data_dir, name))
+    if known is not None:
+        unread = files.join(known, files.columns, "anti")
+        rows = in_files(rows, unread)
+    if known is None or not unread.isEmpty():
+        found = rows.groupBy(INPUT_FILE, *keys).agg(F.count("*").alias("n_rows"), *measures)
+        known = index.add(unread.join(found, INPUT_FILE, "left"), next_load_id(index))
+    return known.join(files, files.columns, "semi").where(F.col("n_rows") > 0)
