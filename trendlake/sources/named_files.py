@@ -1,14 +1,39 @@
-"""Writing files under names that the data chooses, which Spark's own writers cannot do."""
+"""Writing files under names that the data chooses, which Spark's own writers cannot do.
 
+Many tasks share the work on a large file:
+
+1. Each task writes the texts that it has for a file, behind the header, as a hidden piece.
+2. A prefix sum of their sizes places the pieces, and tasks copy them side by side behind the first.
+3. The first piece, which is now the whole file, is renamed.
+
+HDFS and object stores cannot write into the middle of a file. There, one task streams its pieces together.
+"""
+
+import math
+import shutil
 from collections.abc import Iterator
-from itertools import groupby
+from functools import partial
+from itertools import groupby, islice
+from typing import BinaryIO
+from uuid import uuid4
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyarrow import fs
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from trendlake.session import materialize, ship_library
+from trendlake.session import Steps, materialize, ship_library
 from trendlake.sources.executor_files import file_system, replacing
-from trendlake.sources.storage import Storage
+from trendlake.sources.storage import FreshFolder, Storage
+
+# About how much text one task puts in order, or copies.
+TASK_BYTES = 128 << 20
+
+_PIECE = pa.schema(
+    {"object_key": pa.string(), "task": pa.int32(), "piece": pa.string(), "n_bytes": pa.int64()}
+)
 
 
 def _below(root: str, key: str) -> str:
@@ -17,30 +42,132 @@ def _below(root: str, key: str) -> str:
     return f"{root}/{key}"
 
 
-def write_named_files(parts: DataFrame, folder: str) -> DataFrame:
-    """Write one UTF-8 file per `object_key` below a folder: its `text`s in the order of their `place`.
+def _allows_random_writes(address: str) -> bool:
+    return address.startswith("file:")
+
+
+def _n_tasks(spark: SparkSession, n_bytes: int, task_bytes: int) -> int:
+    return max(spark.sparkContext.defaultParallelism, math.ceil(n_bytes / task_bytes))
+
+
+def _arranged(parts: DataFrame, steps: Steps, task_bytes: int) -> DataFrame:
+    """Bring each task's texts of a file together. If they have places, those rise from task to task."""
+    if "place" not in parts.columns:
+        return parts.sortWithinPartitions("object_key")
+    stored = steps.store(parts.select("object_key", "place", "text"))
+    n_bytes = stored.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    # Where they are stored tells texts of one place apart, so that those can span several ranges too.
+    origin = F.xxhash64("_metadata.file_path", "_metadata.row_index")
+    ranged = stored.withColumn("origin", origin).repartitionByRange(
+        _n_tasks(parts.sparkSession, n_bytes, task_bytes), "object_key", "place", "origin"
+    )
+    return ranged.sortWithinPartitions("object_key", "place")
+
+
+def _encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
+    for batch in batches:
+        yield from zip(batch["object_key"].to_pylist(), map(str.encode, batch["text"].to_pylist()))
+
+
+def _write_pieces(pending: str, header: bytes, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each attempt at a task has a folder of its own. A piece's `n_bytes` leave out the header."""
+    system, root = file_system(pending)
+    task, attempt = TaskContext.get().partitionId(), uuid4().hex
+    system.create_dir(f"{root}/{attempt}")
+
+    def written() -> Iterator[dict]:
+        for number, (key, own) in enumerate(groupby(_encoded(batches), lambda row: row[0])):
+            piece = f"{attempt}/{number}"
+            with system.open_output_stream(f"{root}/{piece}", None, 1 << 16) as file:
+                file.write(header)
+                n_bytes = sum(file.write(content) for _, content in own)
+            yield {"object_key": key, "task": task, "piece": piece, "n_bytes": n_bytes}
 
-    A file is streamed and never seen half written, and a retry replaces it whole. Returns each
+    pieces = written()
+    while some := list(islice(pieces, 1_000)):
+        yield pa.RecordBatch.from_pylist(some, _PIECE)
+
+
+def _copy(system: fs.FileSystem, path: str, start: int, target: BinaryIO) -> None:
+    with system.open_input_file(path) as source:
+        source.seek(start)
+        shutil.copyfileobj(source, target, 1 << 20)
+
+
+def _extend_first_pieces(pieces: DataFrame, pending: str, header: bytes, task_bytes: int) -> None:
+    """Copy every later piece to its offset in the first of its file. Doing so twice does no harm."""
+
+    def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, root = file_system(pending)
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            with open(f"{root}/{row['first']}", "r+b") as file:
+                file.seek(len(header) + row["offset"])
+                _copy(system, f"{root}/{row['piece']}", len(header), file)
+        yield from ()
+
+    so_far = Window.partitionBy("object_key").orderBy("task")
+    offset = F.sum("n_bytes").over(so_far) - F.col("n_bytes")
+    placed = pieces.withColumns({"first": F.first("piece").over(so_far), "offset": offset})
+    later = placed.where(F.col("piece") != F.col("first"))
+    if n_bytes := later.agg(F.sum("n_bytes")).first()[0]:
+        spread = later.repartition(_n_tasks(pieces.sparkSession, n_bytes, task_bytes))
+        spread.mapInArrow(extend, "done boolean").write.format("noop").mode("append").save()
+
+
+def _publish(
+    folder: str, pending: str, header: bytes, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Give each file its name, after joining its `pieces` if it still has several."""
+    (system, root), (_, pending_root) = file_system(folder), file_system(pending)
+    for batch in batches:
+        for row in batch.to_pylist():
+            paths = [f"{pending_root}/{piece}" for piece in row["pieces"]]
+            target = _below(root, row["object_key"])
+            if len(paths) > 1:
+                with replacing(system, target, pending_root) as file:
+                    file.write(header)
+                    for path in paths:
+                        _copy(system, path, len(header), file)
+            # An earlier attempt at this task may have renamed the piece already.
+            elif system.get_file_info(paths[0]).is_file or not system.get_file_info(target).is_file:
+                system.create_dir(target.rpartition("/")[0])
+                system.move(paths[0], target)
+        yield batch.select(["object_key", "n_bytes"])
+
+
+def write_named_files(
+    parts: DataFrame, folder: str, header: str = "", task_bytes: int = TASK_BYTES
+) -> DataFrame:
+    """Write one UTF-8 file per `object_key` below a folder: the `header`, then its `text`s.
+
+    Texts come in the order of their `place`. Without that column they come in any order, and none is
+    shuffled. A file is streamed and never seen half written, and a retry replaces it whole. Returns each
     `object_key` with its `n_bytes`.
     """
-
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = file_system(folder)
-        rows = (
-            row
-            for batch in batches
-            for row in zip(batch["object_key"].to_pylist(), batch["text"].to_pylist())
-        )
-        for key, own in groupby(rows, lambda row: row[0]):
-            with replacing(system, _below(root, key), root) as file:
-                n_bytes = sum(file.write(text.encode()) for _, text in own)
-            yield pa.record_batch({"object_key": [key], "n_bytes": [n_bytes]})
-
-    ship_library(parts.sparkSession)
-    Storage(parts.sparkSession, folder).make_folder()
-    ordered = parts.repartition("object_key").sortWithinPartitions("object_key", "place")
-    texts = ordered.select("object_key", "text")
-    return materialize(texts.mapInArrow(write, "object_key string, n_bytes bigint"))
+    spark, head = parts.sparkSession, header.encode()
+    ship_library(spark)
+    storage = Storage(spark, folder)
+    storage.make_folder()
+    scratch = FreshFolder(spark, f"{folder}/.pending")
+    root, pending = storage.qualified_root(), scratch.qualified_root()
+    try:
+        with Steps() as steps:
+            texts = _arranged(parts, steps, task_bytes).select("object_key", "text")
+            write = partial(_write_pieces, pending, head)
+            pieces = steps.advance(texts.mapInArrow(write, from_arrow_schema(_PIECE)))
+            if _allows_random_writes(root):
+                _extend_first_pieces(pieces, pending, head, task_bytes)
+                needed = F.array(F.min_by("piece", "task"))
+            else:
+                needed = F.sort_array(F.collect_list(F.struct("task", "piece")))["piece"]
+            by_file = pieces.repartition(spark.sparkContext.defaultParallelism, "object_key")
+            files = by_file.groupBy("object_key").agg(
+                needed.alias("pieces"), (F.sum("n_bytes") + len(head)).alias("n_bytes")
+            )
+            publish = partial(_publish, root, pending, head)
+            return materialize(files.mapInArrow(publish, "object_key string, n_bytes bigint"))
+    finally:
+        scratch.remove()
 
 
 def move_named_files(keys: DataFrame, folder: str, target_folder: str) -> None:
