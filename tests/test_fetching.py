@@ -15,7 +15,10 @@ from tests.test_landing import split
 from tests.test_streaming import forget_last_commit
 from trendlake.plans import fetching
 from trendlake.plans.fetching import fetch_and_land, fetch_and_land_charts
-from trendlake.sources.chart_service import Cursor, Response, Retrying
+from trendlake.sources import chart_service
+from trendlake.sources.chart_service import Cursor, Recorded, Response, Retrying
+from trendlake.sources.inputs import read_input
+from trendlake.sources.storage import Storage
 from trendlake.streaming.polling import poll_charts
 
 CHARTS = "run_id bigint, region_code string"
@@ -108,6 +111,37 @@ def test_a_stream_gives_up_a_request_that_keeps_failing_and_goes_on_with_other_r
     assert service.requests() == Counter("US: US:a US:a CA: CA:x".split())
 
 
+def test_a_stream_shares_the_charts_of_one_region_among_the_cores(spark, lake, service):
+    n_cores = spark.sparkContext.defaultParallelism
+    charts = spark.createDataFrame([(run_id, "CA") for run_id in range(3 * n_cores)], CHARTS)
+    log = poll_charts(charts, service.limited(), lake)
+    by_task = log.groupBy("_metadata.file_name").agg(F.count_distinct("run_id"))
+    assert [n_charts for _, n_charts in by_task.collect()] == [3] * n_cores
+    assert service.requests() == {"CA:": 3 * n_cores, "CA:x": 3 * n_cores}
+
+
+@pytest.mark.parametrize("latest_first", [False, True])
+def test_a_recording_answers_many_requests_from_each_read(spark, inputs, tmp_path, latest_first):
+    tokens = [None, "", "a", "\uffff", "\U0001f600"]
+    requests = [(run, region, token) for region in ("CA", "US") for run in range(-5, 55) for token in tokens]
+    pages = [
+        page(2 * number + attempt, f"{number}/{attempt} " * 1_000)
+        | dict(zip(("run_id", "region_code", "page_token"), request))
+        for number, request in enumerate(requests)
+        for attempt in range(2)
+    ]
+    logged = read_input(spark, inputs.add(chart_pages=pages), "chart_pages")
+    recorded = Recorded.of(logged, Storage(spark, tmp_path / "recording"), latest_first=latest_first)
+    chart_service._row_group.cache_clear()
+    for number, request in enumerate(requests):
+        expected = [(row["page_id"], row["body"]) for row in pages[2 * number : 2 * number + 2]]
+        answers = [(response.page_id, response.body) for response in recorded(*request)]
+        assert answers == sorted(expected, reverse=latest_first)
+    assert chart_service._row_group.cache_info().misses < len(requests) / 4
+    for unknown in [(1, "AA", None), (1, "CA", "b"), (55, "US", None), (None, "US", None), (1, None, None)]:
+        assert list(recorded(*unknown)) == []
+
+
 @pytest.mark.parametrize("body", [None, "", "[]", "{} {}", '{"a": NaN}', "[" * 100_000], ids=range(6))
 def test_only_one_json_object_is_a_page(body):
     cursor = Cursor(1, "US")

@@ -77,7 +77,8 @@ def fetch_charts(
     with Steps() as steps:
         while not moving.isEmpty():
             cursors = steps.advance(_cursors(chart_progress(moving, responses), responses))
-            spread = cursors.repartition(max(n_cores, cursors.count() // _CHARTS_PER_TASK), *CHAIN)
+            n_tasks, order = max(n_cores, cursors.count() // _CHARTS_PER_TASK), ("region_code", "run_id")
+            spread = cursors.repartitionByRange(n_tasks, *order).sortWithinPartitions(*order)
             load_id = next_load_id(log)
             responses = log.add(spread.mapInArrow(follow, FETCHED_SCHEMA), load_id, rebalance=False)
             fetched = responses.where((F.col(LOAD_ID) == load_id) & F.col("is_usable"))

@@ -8,16 +8,19 @@ holds no client and no credentials: `Retrying` makes a service of yours, and `Re
 import json
 import math
 import time
-import zlib
+from bisect import bisect_right
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 from functools import lru_cache
+from itertools import accumulate, groupby
+from operator import itemgetter
 from typing import NamedTuple
 from uuid import uuid4
 
 import pyarrow as pa
 import pyarrow.dataset as ds
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -46,7 +49,8 @@ FETCHED_SCHEMA = from_arrow_schema(_FETCHED, prefer_timestamp_ntz=True)
 
 _BATCH_BYTES = 4 << 20
 
-# A recording is kept in files of about this many responses, and in row groups of a few.
+# A recording is sorted by request, in files of about this many responses and in row groups of a few.
+_REQUEST = ("region_code", "run_id", "page_token")
 _RESPONSES_PER_SHARD = 2_000
 _SMALL_ROW_GROUPS = {"parquet.block.size": str(256 << 10), "parquet.page.size.row.check.min": "10"}
 
@@ -80,45 +84,85 @@ class Retrying:
             yield Response(uuid4().int % (2**63 - 1), now, status, body)
 
 
-@lru_cache(64)
-def _shard(folder: str, number: int) -> ds.Dataset | None:
-    system, root = file_system(folder)
-    try:
-        return ds.dataset(f"{root}/shard={number}", filesystem=system)
-    except FileNotFoundError:
-        return None
+def _sort_key(region_code: str, run_id: int, page_token: str | None) -> tuple:
+    """Requests compare as Spark sorts them, with a chart's first page before its others."""
+    return region_code, run_id, page_token is not None, page_token or ""
+
+
+def _sort_keys(rows: pa.RecordBatch | pa.Table) -> Iterator[tuple]:
+    return map(_sort_key, *(rows[name].to_pylist() for name in _REQUEST))
+
+
+class _Shard:
+    """One file of a recording, and the rows in it that answer each request."""
+
+    def __init__(self, address: str) -> None:
+        self._system, self._path = file_system(address)
+        self._rows, end = {}, 0
+        with pq.ParquetFile(self._path, filesystem=self._system) as file:
+            self._metadata = file.metadata
+            batches = file.iter_batches(columns=_REQUEST, use_threads=False)
+            for key, attempts in groupby(key for batch in batches for key in _sort_keys(batch)):
+                start, end = end, end + sum(1 for _ in attempts)
+                self._rows[key] = range(start, end)
+        sizes = (self._metadata.row_group(group).num_rows for group in range(self._metadata.num_row_groups))
+        self._starts = list(accumulate(sizes, initial=0))
+
+    def read(self, group: int) -> list[Response]:
+        with pq.ParquetFile(self._path, metadata=self._metadata, filesystem=self._system) as file:
+            rows = file.read_row_group(group, Response._fields, use_threads=False)
+        return list(map(Response, *(rows[name].to_pylist() for name in Response._fields)))
+
+    def responses(self, key: tuple) -> Iterator[Response]:
+        for row in self._rows.get(key, ()):
+            group = bisect_right(self._starts, row) - 1
+            yield _row_group(self, group)[row - self._starts[group]]
+
+
+_shard = lru_cache(8)(_Shard)
+_row_group = lru_cache(8)(_Shard.read)
+
+
+@lru_cache(4)
+def _shard_index(folder: str) -> list[tuple[tuple, str]]:
+    """The first request and the name of each file of a recording, in order."""
+    system, root = file_system(f"{folder}/index")
+    firsts = ds.dataset(root, filesystem=system).to_table(use_threads=False)
+    return sorted(zip(_sort_keys(firsts), firsts["file_name"].to_pylist()))
 
 
 @dataclass(frozen=True)
 class Recorded:
-    """A service that replays logged responses. Each request reads a few of them from one file."""
+    """A service that replays logged responses.
+
+    They lie in the order of region and run, so that one read of a few of them serves a whole chart and
+    the charts that follow it. A task that asks in that order opens each of its files once.
+    """
 
     folder: str
-    n_shards: int
 
     @classmethod
     def of(cls, pages: DataFrame, folder: Storage, *, latest_first: bool = False) -> "Recorded":
         """Lay rows of `chart_pages` out in a new folder. Attempts get them in the order of their fetching."""
-        n_cores = pages.sparkSession.sparkContext.defaultParallelism
-        n_shards = max(math.ceil(pages.count() / _RESPONSES_PER_SHARD), n_cores)
-        request, direction = ("run_id", "region_code", "page_token"), F.desc if latest_first else F.asc
-        sharded = pages.withColumn("shard", (F.crc32(F.concat_ws("/", *request)) % n_shards).cast("int"))
-        ordered = sharded.repartitionById(n_shards, "shard").sortWithinPartitions(
-            "shard", *request, direction("fetched_at"), direction("page_id")
+        spark, root = pages.sparkSession, folder.qualified_root()
+        pages = pages.dropna(subset=["region_code", "run_id"]).select(*_REQUEST, *Response._fields)
+        n_shards = max(math.ceil(pages.count() / _RESPONSES_PER_SHARD), spark.sparkContext.defaultParallelism)
+        direction = F.desc if latest_first else F.asc
+        ordered = pages.repartitionByRange(n_shards, *_REQUEST).sortWithinPartitions(
+            *_REQUEST, direction("fetched_at"), direction("page_id")
         )
-        ordered.write.options(**_SMALL_ROW_GROUPS).partitionBy("shard").parquet(folder.qualified_root())
-        return cls(folder.qualified_root(), n_shards)
+        ordered.write.options(**_SMALL_ROW_GROUPS).parquet(f"{root}/shards")
+        shards = spark.read.schema(pages.schema).parquet(f"{root}/shards")
+        firsts = shards.groupBy("_metadata.file_name").agg(F.min(F.struct(*_REQUEST)).alias("first"))
+        firsts.select("file_name", "first.*").write.parquet(f"{root}/index")
+        return cls(root)
 
     def __call__(self, run_id: int, region_code: str, page_token: str | None) -> Iterator[Response]:
-        request = "/".join(str(part) for part in (run_id, region_code, page_token) if part is not None)
-        shard = _shard(self.folder, zlib.crc32(request.encode()) % self.n_shards)
-        if shard is None:
+        if run_id is None or region_code is None:
             return
-        token = ds.field("page_token")
-        in_chart = (ds.field("run_id") == run_id) & (ds.field("region_code") == region_code)
-        wanted = in_chart & (token.is_null() if page_token is None else token == page_token)
-        for batch in shard.to_batches(columns=list(Response._fields), filter=wanted, use_threads=False):
-            yield from (Response(**row) for row in batch.to_pylist())
+        key, index = _sort_key(region_code, run_id, page_token), _shard_index(self.folder)
+        if n_begun := bisect_right(index, key, key=itemgetter(0)):
+            yield from _shard(f"{self.folder}/shards/{index[n_begun - 1][1]}").responses(key)
 
 
 def _refuse(constant: str) -> None:

@@ -1,8 +1,8 @@
-"""The streaming data source `chart_service`: its offsets are page tokens, and each region is a partition.
+"""The streaming data source `chart_service`: its offsets are page tokens, and all cores share the charts.
 
 A token is known only once the page before it has been fetched, and that happens on the executors. So an
-offset holds the cursors that its micro-batch starts from. Each task leaves a note of where its region's
-charts stopped, and the next offset is made of those notes and of the runs that have been scheduled since.
+offset holds the cursors that its micro-batch starts from. Each task takes a share of one region's charts and
+leaves a note of where they stopped. The next offset is made of those notes and of the runs scheduled since.
 
 A chart whose request fails keeps its token and is tried again in later micro-batches, until it is given
 up. A micro-batch must be computed only once, so store it before using it. Its pages are asked for again
@@ -10,11 +10,12 @@ only if it stops before that.
 """
 
 import base64
-import heapq
 import json
+import math
 from collections.abc import Iterator, Mapping
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.dataset as ds
 from pyspark import cloudpickle
@@ -32,20 +33,29 @@ _LAST_OFFSET = "offset"
 
 
 @dataclass
-class _Region(InputPartition):
-    """One region's charts in a micro-batch, each as its `cursor` and its `n_waits` at that token."""
+class _Share(InputPartition):
+    """One task's charts in a micro-batch, each as its `cursor` and its `n_waits` at that token."""
 
     batch: int
     number: int
     charts: list[dict]
 
 
+def _shares(charts: list[dict], n_tasks: int) -> list[list[dict]]:
+    """Cut each region's charts into spans of runs, so that a busy region holds no micro-batch up."""
+    regions, size = {}, math.ceil(len(charts) / n_tasks)
+    for chart in charts:
+        regions.setdefault(chart["cursor"]["region_code"], []).append(chart)
+    shares = (own[first : first + size] for own in regions.values() for first in range(0, len(own), size))
+    return sorted(shares, key=len, reverse=True)
+
+
 class ChartReader(DataSourceStreamReader):
     def __init__(self, options: Mapping[str, str]) -> None:
         self._service = cloudpickle.loads(base64.b64decode(options["service"]))
         self._schedule, self._notes = options["schedule"], options["notes"]
-        self._max_runs, self._max_pages, self._max_waits = (
-            int(options[name]) for name in ("maxRuns", "maxPages", "maxWaits")
+        self._max_runs, self._max_pages, self._max_waits, self._n_tasks = (
+            int(options[name]) for name in ("maxRuns", "maxPages", "maxWaits", "tasks")
         )
 
     def _note(self, name: str | int) -> dict | None:
@@ -64,9 +74,9 @@ class ChartReader(DataSourceStreamReader):
     def _next_charts(self, last_run: int | None) -> list[tuple[int, str]]:
         system, root = file_system(self._schedule)
         schedule = ds.dataset(root, _SCHEDULE, filesystem=system)
-        is_new, runs = None if last_run is None else ds.field("run_id") > last_run, []
+        is_new, runs = None if last_run is None else ds.field("run_id") > last_run, np.empty(0, np.int64)
         for batch in schedule.to_batches(columns=["run_id"], filter=is_new):
-            runs = heapq.nsmallest(self._max_runs, {*runs, *batch["run_id"].to_pylist()})
+            runs = np.union1d(runs, batch["run_id"].to_numpy())[: self._max_runs]
         charts = schedule.to_table(filter=ds.field("run_id").isin(pa.array(runs, pa.int64())))
         return sorted(set(zip(*charts.to_pydict().values())))
 
@@ -80,32 +90,29 @@ class ChartReader(DataSourceStreamReader):
             return last
         new = self._next_charts(last["last_run"])
         charts = [chart for note in notes for chart in note["charts"]]
-        charts += [{"cursor": asdict(Cursor(*chart)), "n_waits": 0} for chart in new]
+        charts += [{"cursor": vars(Cursor(*chart)), "n_waits": 0} for chart in new]
         if not charts:
             return last
-        regions = {}
-        for chart in charts:
-            regions.setdefault(chart["cursor"]["region_code"], []).append(chart)
         last_run = new[-1][0] if new else last["last_run"]
-        offset = {"batch": last["batch"] + 1, "last_run": last_run, "regions": list(regions.values())}
+        offset = {"batch": last["batch"] + 1, "last_run": last_run, "regions": _shares(charts, self._n_tasks)}
         self._leave_note(_LAST_OFFSET, offset)
         return offset
 
-    def partitions(self, start: dict, end: dict) -> list[_Region]:
-        return [_Region(end["batch"], number, charts) for number, charts in enumerate(end["regions"])]
+    def partitions(self, start: dict, end: dict) -> list[_Share]:
+        return [_Share(end["batch"], number, charts) for number, charts in enumerate(end["regions"])]
 
-    def _responses(self, region: _Region) -> Iterator[dict]:
+    def _responses(self, share: _Share) -> Iterator[dict]:
         unfinished = []
-        for chart in region.charts:
+        for chart in share.charts:
             cursor = Cursor(**chart["cursor"])
             n_before = len(cursor.fetched)
             yield from cursor.follow(self._service, self._max_pages)
             n_waits = (chart["n_waits"] if len(cursor.fetched) == n_before else 0) + bool(cursor.outcome)
             if cursor.outcome in (None, "waiting") and n_waits <= self._max_waits:
-                unfinished.append({"cursor": asdict(cursor), "n_waits": n_waits})
-        self._leave_note(region.number, {"batch": region.batch, "charts": unfinished})
+                unfinished.append({"cursor": vars(cursor), "n_waits": n_waits})
+        self._leave_note(share.number, {"batch": share.batch, "charts": unfinished})
 
-    def read(self, partition: _Region | None) -> Iterator[pa.RecordBatch]:
+    def read(self, partition: _Share | None) -> Iterator[pa.RecordBatch]:
         return fetched_batches(self._responses(partition) if partition else ())
 
 
@@ -143,5 +150,6 @@ def stream_responses(
         service=base64.b64encode(cloudpickle.dumps(service)).decode(),
         schedule=Storage(spark, schedule).qualified_root(),
         notes=Storage(spark, notes).qualified_root(),
+        tasks=spark.sparkContext.defaultParallelism,
     )
     return reader.options(maxRuns=max_runs, maxPages=max_pages, maxWaits=max_waits).load()
