@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.building import snapshot
 from tests.comparing import assert_same_rows, duckdb_rows, local, rows_of
+from tests.measuring import most_rows_shuffled_to_a_task
 from tests.stopping import Stopped, stopping_at
 from trendlake.definitions import sql_definitions
 from trendlake.plans.publishing import compact, compact_table, write_manifest, write_with_modes
@@ -218,6 +219,23 @@ def test_compaction_splits_a_large_partition(fragmented):
     assert fragmented.read().count() == 24_035
 
 
+def test_compaction_gives_each_new_file_a_task_of_its_own(spark, lake):
+    table = lake.table("t", ["region"])
+    regions = spark.range(0, 20_000, 1, 2).withColumn("region", F.format_string("r%d", F.col("id") % 20))
+    table.write(regions, rebalance=False)
+    assert most_rows_shuffled_to_a_task(spark, lambda: compact(table)) == 1_000
+    assert len(table.read().inputFiles()) == 20
+
+
+def test_compaction_spreads_rows_that_inflate_unless_their_files_are_small(spark, lake):
+    rows = spark.range(0, 4_000, 1, 8).withColumns({"text": F.lit("x" * 900), "region": F.lit("us")})
+    table = lake.table("t", ["region"])
+    table.write(rows, rebalance=False)
+    assert most_rows_shuffled_to_a_task(spark, lambda: compact(table, 1_000_000, unsplit_bytes=1_000)) < 1_200
+    assert compact(table, 1_000_000).select("files_before", "files_after").collect() == [(4, 1)]
+    assert_same_rows(rows_of(table.read()), rows_of(rows))
+
+
 def test_compaction_that_would_lose_rows_changes_nothing(fragmented, monkeypatch):
     files, save = sorted(fragmented.read().inputFiles()), Table._save
     monkeypatch.setattr(Table, "_save", lambda self, rows, path: save(self, rows.limit(10), path))

@@ -3,11 +3,11 @@
 from collections.abc import Sequence
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trendlake.plans.cleansing import as_history, select_regions
-from trendlake.session import materialize, run_together
+from trendlake.session import materialize, row_bytes, run_together
 from trendlake.sources.clustering import Clustering
 from trendlake.sources.formats import PARQUET
 from trendlake.sources.inputs import read_input
@@ -18,6 +18,10 @@ from trendlake.sources.table import WRITE_MODES, Table, check_write_mode
 # How many bytes of small files compaction puts into one new file.
 COMPACTED_FILE_BYTES = 256 << 20
 
+# One task writes each new file, and its rows may be many times larger than they were on disk. They are then
+# spread over more files, but over no more than one for every so many stored bytes.
+UNSPLIT_BYTES = 64 << 20
+
 
 def write_batch(existing: DataFrame, batch: DataFrame, target: ReleasedTable, mode: str) -> DataFrame:
     """Store `existing`, write `batch` onto it in `mode`, and count what is left of each."""
@@ -78,10 +82,16 @@ def write_manifest(spark: SparkSession, data_dir: str, lake: Lake | None = None)
 
 
 def compact(
-    table: Table, file_bytes: int = COMPACTED_FILE_BYTES, clustering: Clustering | None = None
+    table: Table,
+    file_bytes: int = COMPACTED_FILE_BYTES,
+    clustering: Clustering | None = None,
+    unsplit_bytes: int = UNSPLIT_BYTES,
 ) -> DataFrame:
     """Rewrite each partition that has more files than its size needs, without changing a row.
 
+    A new file takes at most `file_bytes` of old ones. Beyond `unsplit_bytes` of those, its rows must fit
+    into `file_bytes` uncompressed as well.
+
     With a `clustering`, every partition is rewritten in its order. The new files replace the old only
     if their row counts agree, and a stop at any point loses nothing. Returns each partition's `n_rows`,
     `files_before` and `files_after`.
@@ -90,9 +100,11 @@ def compact(
     rows = table.stored()
     if rows is None or not keys or table.file_format != PARQUET:
         raise ValueError(f"{table.name} is not a stored, partitioned Parquet table")
-    needed = F.least(F.ceil(F.sum("n_bytes") / file_bytes), F.count("*"))
+    stored, inflated = F.sum("n_bytes"), F.sum("_inflated")
+    wanted = F.greatest(stored / file_bytes, F.least(inflated / file_bytes, stored / unsplit_bytes))
+    needed = F.least(F.ceil(wanted), F.count("*"))
     before = materialize(
-        table.manifest()
+        table.manifest(F.sum(row_bytes(rows.schema)).alias("_inflated"))
         .groupBy(*keys)
         .agg(F.sum("n_rows").alias("n_rows"), F.count("*").alias("files_before"), needed.alias("_files"))
     )
@@ -110,12 +122,15 @@ def compact(
     elif n_files:
         # A row's place in its old file picks its new file: even, and the same if a task is retried.
         place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
+        # The new files are numbered through, for a hash would give several of them to one task.
+        first = F.sum("_files").over(Window.orderBy(*keys)) - F.col("_files")
         placed = (
             table.touched_by(fragmented)
             .withColumn("_place", place)
-            .join(fragmented.select(*keys, "_files"), keys)
+            .join(F.broadcast(fragmented.select(*keys, "_files", first.alias("_first"))), keys)
         )
-        regrouped = placed.repartition(2 * n_files, *keys, F.pmod("_place", "_files"))
+        task = F.col("_first") + F.pmod("_place", "_files")
+        regrouped = placed.repartitionById(n_files, task.cast("int"))
         table.write(
             regrouped.select(*rows.columns), "overwrite_partitions", rebalance=False, check=check_counts
         )

@@ -185,6 +185,13 @@ def _varying_sizes(value: Column, kind: DataType) -> list[Column]:
     return [F.octet_length(value)] if isinstance(kind, (StringType, BinaryType)) else []
 
 
+def row_bytes(schema: StructType) -> Column:
+    """About how many bytes a row takes in a task or a shuffle, however well its file is compressed."""
+    sizes = (size for field in schema for size in _varying_sizes(column(field.name), field.dataType))
+    known = F.array_compact(F.array(F.lit(8 * len(schema)), *sizes))
+    return F.aggregate(known, F.lit(0).cast("bigint"), lambda total, size: total + size)
+
+
 def broadcast_if_few(stored: DataFrame, max_rows: int = 1_000_000, max_bytes: int = 64 << 20) -> DataFrame:
     """Mark stored rows for broadcast if they are few, and their texts, binaries and lists are short.
 
