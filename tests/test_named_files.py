@@ -1,11 +1,15 @@
 """Writing files under names that the data chooses."""
 
+import tracemalloc
+
 import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from tests.measuring import most_rows_shuffled_to_a_task
+from trendlake.session import session_setting
 from trendlake.sources import named_files
+from trendlake.sources.executor_files import file_system, files_at, list_files
 from trendlake.sources.named_files import write_named_files
 
 N_LINES = 20_000
@@ -56,6 +60,52 @@ def test_texts_without_places_are_not_shuffled(spark, folder, lines):
     assert files == {key: ("né\n", sorted(texts)) for key, texts in EXPECTED.items()}
 
 
+def test_python_holds_little_of_a_tasks_text_at_a_time(spark, tmp_path, monkeypatch):
+    write_pieces, report = named_files._write_pieces, tmp_path / "peak"
+
+    def watched(*arguments):
+        tracemalloc.start()
+        try:
+            yield from write_pieces(*arguments)
+            report.write_text(str(tracemalloc.get_traced_memory()[1]))
+        finally:
+            tracemalloc.stop()
+
+    monkeypatch.setattr(named_files, "_write_pieces", watched)
+    text = "x" * 99_996 + "\U0001f600"
+    parts = spark.range(0, 400, 1, 1).select(
+        F.format_string("%d.txt", F.col("id") % 3).alias("object_key"), F.lit(text).alias("text")
+    )
+    with session_setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", "64m"):
+        write_named_files(parts, str(tmp_path / "files"))
+    assert int(report.read_text()) < 20 << 20
+    assert written(tmp_path / "files") == {f"{at}.txt": [text * n] for at, n in enumerate([134, 133, 133])}
+
+
+def test_an_empty_text_gives_an_empty_file_and_a_null_one_is_refused(spark, tmp_path):
+    parts = spark.sql("SELECT 'empty.txt' AS object_key, '' AS text")
+    assert dict(write_named_files(parts, str(tmp_path)).collect()) == {"empty.txt": 0}
+    with pytest.raises(PythonException, match="null text"):
+        write_named_files(parts.withColumn("text", F.lit(None).cast("string")), str(tmp_path))
+    assert written(tmp_path) == {"empty.txt": []}
+
+
+def test_a_large_folder_is_listed_whole_without_being_held(spark, tmp_path):
+    (tmp_path / "many" / "below").mkdir(parents=True)
+    sizes = {f"many/{number}.csv": number % 5 for number in range(3_500)} | {"many/below/_a:b.csv": 7}
+    for key, size in sizes.items():
+        (tmp_path / key).write_bytes(b"x" * size)
+    system, root = file_system(str(tmp_path))
+    tracemalloc.start()
+    try:
+        assert sum(1 for _ in files_at(system, root, "many")) == len(sizes)
+        assert tracemalloc.get_traced_memory()[1] < 100_000
+    finally:
+        tracemalloc.stop()
+    listed = list_files(spark, str(tmp_path)).select("object_key", "n_bytes").collect()
+    assert sorted(map(tuple, listed)) == sorted(sizes.items())
+
+
 def test_a_key_cannot_lead_out_of_the_folder(tmp_path, lines):
     with pytest.raises(PythonException, match="could lead out"):
         write_named_files(lines.withColumn("object_key", F.lit("../out")), str(tmp_path / "in"))

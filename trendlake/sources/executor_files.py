@@ -2,8 +2,9 @@
 
 import os
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from fnmatch import fnmatchcase
+from itertools import islice
 from urllib.parse import urlparse
 from uuid import uuid4
 
@@ -32,12 +33,22 @@ def replacing(system: fs.FileSystem, path: str, pending_folder: str) -> Iterator
     system.move(pending, path)
 
 
-def files_at(system: fs.FileSystem, root: str, entry: str) -> dict[str, fs.FileInfo]:
-    """The file that an entry of a folder is, or all files below it, by their keys within the folder."""
-    files = [system.get_file_info(f"{root}/{entry}")]
-    if not files[0].is_file:
-        files = system.get_file_info(fs.FileSelector(files[0].path, allow_not_found=True, recursive=True))
-    return {file.path[len(root) + 1 :]: file for file in files if file.is_file}
+def _walk(system: fs.FileSystem, path: str) -> Iterator[fs.FileInfo]:
+    """Arrow lists a folder all at once, so one that is mounted here is read name by name instead."""
+    found = system.get_file_info(path)
+    if found.is_file:
+        yield found
+    elif not isinstance(system, fs.LocalFileSystem):
+        yield from system.get_file_info(fs.FileSelector(found.path, allow_not_found=True, recursive=True))
+    elif found.type == fs.FileType.Directory:
+        with suppress(FileNotFoundError), os.scandir(path) as entries:
+            for entry in entries:
+                yield from _walk(system, entry.path)
+
+
+def files_at(system: fs.FileSystem, root: str, entry: str) -> Iterator[tuple[str, fs.FileInfo]]:
+    """The file that an entry of a folder is, or all files below it, each after its key within the folder."""
+    return ((file.path[len(root) + 1 :], file) for file in _walk(system, f"{root}/{entry}") if file.is_file)
 
 
 def list_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
@@ -50,9 +61,10 @@ def list_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFram
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = file_system(address)
-        for entry in (name for batch in batches for name in batch["entry"].to_pylist()):
-            found = files_at(system, root, entry)
-            files = {key: file for key, file in found.items() if fnmatchcase(file.base_name, pattern)}
+        names = (name for batch in batches for name in batch["entry"].to_pylist())
+        found = (pair for name in names for pair in files_at(system, root, name))
+        matching = ((key, file) for key, file in found if fnmatchcase(file.base_name, pattern))
+        while files := dict(islice(matching, 1_000)):
             columns = [
                 pa.array(files.keys(), pa.string()),
                 pa.array((file.mtime_ns // 1_000_000 * 1_000 for file in files.values()), pa.timestamp("us")),

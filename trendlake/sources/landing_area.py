@@ -48,7 +48,7 @@ class _UnusualReader(DataSourceReader):
 
     def partitions(self) -> list[_Keys]:
         planned, n_bytes = [_Keys([])], 0
-        for key, file in files_at(*file_system(self._root), f"region={self._region}").items():
+        for key, file in files_at(*file_system(self._root), f"region={self._region}"):
             if re.search(_UNUSUAL_KEY, key) and not re.search(_CHECKSUM_KEY, key):
                 if n_bytes >= _PARTITION_BYTES:
                     planned.append(_Keys([]))

@@ -24,13 +24,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from trendlake.session import Steps, materialize, ship_library
+from trendlake.session import Steps, materialize, session_setting, ship_library
 from trendlake.sources.executor_files import file_system, replacing
 from trendlake.sources.storage import FreshFolder, Storage
 
 # About how much text one task puts in order, or copies.
 TASK_BYTES = 128 << 20
 
+# About how much of it Python is sent at a time. Spark's own batches are up to 16 times as large.
+_BATCH_BYTES = 4 << 20
+
 _PIECE = pa.schema(
     {"object_key": pa.string(), "task": pa.int32(), "piece": pa.string(), "n_bytes": pa.int64()}
 )
@@ -64,9 +67,18 @@ def _arranged(parts: DataFrame, steps: Steps, task_bytes: int) -> DataFrame:
     return ranged.sortWithinPartitions("object_key", "place")
 
 
-def _encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
+def _encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Buffer]]:
+    """Each run of one key in a batch, with the part of the batch's UTF-8 that holds its texts."""
     for batch in batches:
-        yield from zip(batch["object_key"].to_pylist(), map(str.encode, batch["text"].to_pylist()))
+        texts, start = batch["text"].cast(pa.large_binary()), 0
+        if texts.null_count:
+            raise ValueError("A null text cannot be written to a file")
+        _, offsets, content = texts.buffers()
+        bounds = pa.Array.from_buffers(pa.int64(), len(texts) + 1, [None, offsets], offset=texts.offset)
+        for key, run in groupby(batch["object_key"].to_pylist()):
+            end = start + len(list(run))
+            yield key, content[bounds[start].as_py() : bounds[end].as_py()]
+            start = end
 
 
 def _write_pieces(pending: str, header: bytes, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -154,7 +166,8 @@ def write_named_files(
         with Steps() as steps:
             texts = _arranged(parts, steps, task_bytes).select("object_key", "text")
             write = partial(_write_pieces, pending, head)
-            pieces = steps.advance(texts.mapInArrow(write, from_arrow_schema(_PIECE)))
+            with session_setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", str(_BATCH_BYTES)):
+                pieces = steps.advance(texts.mapInArrow(write, from_arrow_schema(_PIECE)))
             if _allows_random_writes(root):
                 _extend_first_pieces(pieces, pending, head, task_bytes)
                 needed = F.array(F.min_by("piece", "task"))
