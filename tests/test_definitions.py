@@ -24,7 +24,8 @@ def tables(request, spark, sample_data, odd_data, empty_data):
     Small jobs mostly wait, so they run side by side.
     """
     data_dir = {"sample": sample_data("sf0.01"), "odd": odd_data, "empty": empty_data}[request.param]
-    selected = (item.callspec.params for item in request.session.items if "tables" in item.fixturenames)
+    own = (item for item in request.session.items if item.path == request.path)
+    selected = (item.callspec.params for item in own if "tables" in item.fixturenames)
     names = {params["name"] for params in selected if params["tables"] == request.param}
 
     def run(name):
