@@ -1,13 +1,12 @@
-"""How much single tasks take on, from the task metrics that a session keeps."""
+"""How much tasks take on, from the task metrics that a session keeps."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 
-def most_rows_shuffled_to_a_task(spark: SparkSession, action: Callable[[], object]) -> int:
-    """Run an action, and return the most rows that any of its tasks read from a shuffle."""
+def _task_metrics(spark: SparkSession, action: Callable[[], object]) -> Iterator:
     context, tag = spark.sparkContext, uuid4().hex
     context.addJobTag(tag)
     try:
@@ -16,12 +15,20 @@ def most_rows_shuffled_to_a_task(spark: SparkSession, action: Callable[[], objec
         context.removeJobTag(tag)
     scala_context = context._jsc.sc()
     scala_context.listenerBus().waitUntilEmpty()
-    most = 0
-    for job in scala_context.statusTracker().getJobIdsForTag(tag):
-        for stage in context.statusTracker().getJobInfo(job).stageIds:
-            tasks = scala_context.statusStore().taskList(stage, 0, 10_000).iterator()
-            while tasks.hasNext():
-                metrics = tasks.next().taskMetrics()
-                if metrics.isDefined():
-                    most = max(most, metrics.get().shuffleReadMetrics().recordsRead())
-    return most
+    jobs = scala_context.statusTracker().getJobIdsForTag(tag)
+    for stage in {stage for job in jobs for stage in context.statusTracker().getJobInfo(job).stageIds}:
+        tasks = scala_context.statusStore().taskList(stage, 0, 10_000).iterator()
+        while tasks.hasNext():
+            metrics = tasks.next().taskMetrics()
+            if metrics.isDefined():
+                yield metrics.get()
+
+
+def most_rows_shuffled_to_a_task(spark: SparkSession, action: Callable[[], object]) -> int:
+    """Run an action, and return the most rows that any of its tasks read from a shuffle."""
+    return max((task.shuffleReadMetrics().recordsRead() for task in _task_metrics(spark, action)), default=0)
+
+
+def rows_scanned(spark: SparkSession, action: Callable[[], object]) -> int:
+    """Run an action, and return how many rows all its tasks read from files."""
+    return sum(task.inputMetrics().recordsRead() for task in _task_metrics(spark, action))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.building import snapshot
 from tests.comparing import assert_same_rows, duckdb_rows, local, rows_of
-from tests.measuring import most_rows_shuffled_to_a_task
+from tests.measuring import most_rows_shuffled_to_a_task, rows_scanned
 from tests.stopping import Stopped, stopping_at
 from trendlake.definitions import sql_definitions
 from trendlake.plans.publishing import compact, compact_table, write_manifest, write_with_modes
@@ -213,6 +213,25 @@ def test_compaction_keeps_every_row_and_skips_what_is_compact(spark, lake, fragm
     assert set(compact_file) < set(fragmented.read().inputFiles())
 
 
+def test_compaction_reads_rows_only_to_plan_rewrite_and_verify(spark, fragmented):
+    assert rows_scanned(spark, lambda: compact(fragmented).collect()) // 24_000 == 3
+    assert rows_scanned(spark, lambda: compact(fragmented).collect()) // 24_000 == 1
+
+
+def test_compaction_reports_the_files_that_are_there_afterwards(fragmented):
+    def check(files_before: dict[str, int]) -> dict[str, int]:
+        report = compact(fragmented, file_bytes=50_000)
+        files = dict(fragmented.manifest().groupBy("region").count().collect())
+        assert report.columns == ["region", "n_rows", "files_before", "files_after"]
+        assert sorted(report.collect()) == [
+            (region, n_rows, files_before[region], files[region])
+            for region, n_rows in [("", 30), ("ca", 5), ("us", 24_000)]
+        ]
+        return files
+
+    check(check({"": 3, "ca": 1, "us": 12}))
+
+
 def test_compaction_splits_a_large_partition(fragmented):
     report = {row["region"]: row for row in rows_of(compact(fragmented, file_bytes=50_000))}
     assert 1 < report["us"]["files_after"] <= 5

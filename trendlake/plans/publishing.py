@@ -109,17 +109,25 @@ def compact(
         .agg(F.sum("n_rows").alias("n_rows"), F.count("*").alias("files_before"), needed.alias("_files"))
     )
     fragmented = before if clustering else before.where(F.col("_files") < F.col("files_before"))
+    counted = None
 
     def check_counts(rewritten: DataFrame) -> None:
-        counted = rewritten.groupBy(*keys).agg(F.count("*").alias("n_rewritten"))
+        # The pass that verifies the new files also counts them, so the table is not read again for that.
+        nonlocal counted
+        files = rewritten.groupBy(*keys, "_metadata.file_path").agg(F.count("*").alias("n_rows"))
+        counted = materialize(
+            files.groupBy(*keys).agg(F.sum("n_rows").alias("n_rewritten"), F.count("*").alias("files_after"))
+        )
         both = fragmented.join(counted, keys, "full")
         if not both.where(~F.equal_null("n_rows", "n_rewritten")).isEmpty():
             raise RuntimeError(f"Compacting {table.name} changed its row counts; it was left as it is")
 
     n_files = fragmented.agg(F.sum("_files")).first()[0]
-    if n_files and clustering:
+    if not n_files:
+        return before.drop("_files").withColumn("files_after", F.col("files_before"))
+    if clustering:
         clustering.write(table, rows, "overwrite_partitions", n_files, check_counts)
-    elif n_files:
+    else:
         # A row's place in its old file picks its new file: even, and the same if a task is retried.
         place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
         # The new files are numbered through, for a hash would give several of them to one task.
@@ -134,8 +142,8 @@ def compact(
         table.write(
             regrouped.select(*rows.columns), "overwrite_partitions", rebalance=False, check=check_counts
         )
-    after = table.manifest().groupBy(*keys).agg(F.count("*").alias("files_after"))
-    return before.drop("_files").join(after, keys)
+    report = before.join(counted, keys, "left").drop("_files", "n_rewritten")
+    return report.withColumn("files_after", F.coalesce("files_after", "files_before"))
 
 
 def compact_table(
