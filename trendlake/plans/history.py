@@ -51,7 +51,8 @@ def dedupe_snapshots(spark: SparkSession, data_dir: str, lake: Lake | None = Non
     target = (lake or Lake.scratch(spark)).table("snapshots", ["region"])
     winners = newest_snapshots(read_input(spark, data_dir, "video_statistics"))
     counts = ("views", "likes", "dislikes", "comment_count")
-    return target.write(winners, "overwrite").select(
+    # The winners are already spread evenly by their key and sorted by region, so they need no second shuffle.
+    return target.write(winners, "overwrite", rebalance=False).select(
         *SNAPSHOT_KEY, "title", "category_id", *counts, "loaded_at", "n_rows"
     )
 
