@@ -218,6 +218,18 @@ def test_compaction_reads_rows_only_to_plan_rewrite_and_verify(spark, fragmented
     assert rows_scanned(spark, lambda: compact(fragmented).collect()) // 24_000 == 1
 
 
+def test_compaction_measures_null_and_repeated_values_without_another_pass(spark, fragmented):
+    measures = [F.count_distinct("n").alias("n_values"), F.count_if(F.isnull("n")).alias("n_nulls")]
+    expected = rows_of(fragmented.read().groupBy("region").agg(F.count("*").alias("n_rows"), *measures))
+
+    def check() -> None:
+        report = compact(fragmented, measures=measures).drop("files_before")
+        assert_same_rows(rows_of(report), [{**row, "files_after": 1} for row in expected])
+
+    assert rows_scanned(spark, check) // 24_000 == 3
+    assert rows_scanned(spark, check) // 24_000 == 2
+
+
 def test_compaction_reports_the_files_that_are_there_afterwards(fragmented):
     def check(files_before: dict[str, int]) -> dict[str, int]:
         report = compact(fragmented, file_bytes=50_000)

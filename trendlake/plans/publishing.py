@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trendlake.plans.cleansing import as_history, select_regions
@@ -86,6 +86,7 @@ def compact(
     file_bytes: int = COMPACTED_FILE_BYTES,
     clustering: Clustering | None = None,
     unsplit_bytes: int = UNSPLIT_BYTES,
+    measures: Sequence[Column] = (),
 ) -> DataFrame:
     """Rewrite each partition that has more files than its size needs, without changing a row.
 
@@ -94,7 +95,7 @@ def compact(
 
     With a `clustering`, every partition is rewritten in its order. The new files replace the old only
     if their row counts agree, and a stop at any point loses nothing. Returns each partition's `n_rows`,
-    `files_before` and `files_after`.
+    `files_before` and `files_after`, and the aggregate `measures` of its rows as they are stored afterwards.
     """
     keys = list(table.partition_by)
     rows = table.stored()
@@ -108,21 +109,25 @@ def compact(
         .groupBy(*keys)
         .agg(F.sum("n_rows").alias("n_rows"), F.count("*").alias("files_before"), needed.alias("_files"))
     )
-    fragmented = before if clustering else before.where(F.col("_files") < F.col("files_before"))
-    counted = None
+    is_fragmented = F.lit(True) if clustering else F.col("_files") < F.col("files_before")
+    fragmented, counted = before.where(is_fragmented), None
+
+    def measured(stored_rows: DataFrame) -> DataFrame:
+        files = F.count_if(F.col("_metadata.row_index") == 0).alias("files_after")
+        return stored_rows.groupBy(*keys).agg(F.count("*").alias("n_rewritten"), files, *measures)
 
     def check_counts(rewritten: DataFrame) -> None:
-        # The pass that verifies the new files also counts them, so the table is not read again for that.
+        # The pass that verifies the new files also measures them, so the table is not read again for that.
         nonlocal counted
-        files = rewritten.groupBy(*keys, "_metadata.file_path").agg(F.count("*").alias("n_rows"))
-        counted = materialize(
-            files.groupBy(*keys).agg(F.sum("n_rows").alias("n_rewritten"), F.count("*").alias("files_after"))
-        )
-        both = fragmented.join(counted, keys, "full")
+        counted = materialize(measured(rewritten))
+        both = fragmented.join(counted.select(*keys, "n_rewritten"), keys, "full")
         if not both.where(~F.equal_null("n_rows", "n_rewritten")).isEmpty():
             raise RuntimeError(f"Compacting {table.name} changed its row counts; it was left as it is")
 
-    n_files = fragmented.agg(F.sum("_files")).first()[0]
+    new_files = F.when(is_fragmented, F.col("_files"))
+    n_files, n_kept = before.agg(F.sum(new_files), F.count_if(~is_fragmented)).first()
+    if not n_files and measures:
+        return before.join(measured(rows), keys).drop("_files", "n_rewritten")
     if not n_files:
         return before.drop("_files").withColumn("files_after", F.col("files_before"))
     if clustering:
@@ -142,6 +147,8 @@ def compact(
         table.write(
             regrouped.select(*rows.columns), "overwrite_partitions", rebalance=False, check=check_counts
         )
+    if n_kept and measures:
+        counted = counted.unionByName(measured(table.touched_by(before.where(~is_fragmented))))
     report = before.join(counted, keys, "left").drop("_files", "n_rewritten")
     return report.withColumn("files_after", F.coalesce("files_after", "files_before"))
 
